@@ -15,34 +15,42 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsift.operators.clauses import is_pinned, score_leaves
+from postsift.operators.clauses import score_leaves
 from postsift.operators.index import Index
-from postsift.operators.joins import Measured, lookup_join, measure
-from postsift.operators.keyword_search import FIELD_WEIGHTS, Weights, weight_of
+from postsift.operators.joins import lookup_join, measure
+from postsift.operators.keyword_search import FIELD_WEIGHTS, Weights
 from postsift.session import checkpoint
 
 # The plan of a very deep tree is cut after this many levels.
 _LEVELS_PER_PLAN = 8
 
+_DOCUMENT = ["search_id", "doc", "id"]
+
 
 def score_searches(index: Index, clauses: DataFrame, weights: Weights = FIELD_WEIGHTS) -> DataFrame:
     """``search_id, doc, id, score`` for every document that a search matches."""
     reachable, depth = _reachable(clauses)
-    nodes = measure(_nodes(reachable))
-    leaves = lookup_join(
-        score_leaves(index, reachable, weights),
-        nodes.narrowed(lambda frame: frame.select("clause_id", "search_id", "pinned")),
-        "clause_id",
+    nodes = measure(_with_required(reachable))
+    # A leaf's boost is part of its score already.
+    boost = "IF(kind = 'group', coalesce(boost, 1), 1) AS boost"
+    links = nodes.narrowed(
+        lambda rows: rows.selectExpr("clause_id", "parent_id", "depth", "occur", "required", boost)
+    )
+    searches = nodes.narrowed(lambda rows: rows.select("clause_id", "search_id"))
+    leaves = lookup_join(score_leaves(index, nodes.frame, weights), searches, "clause_id")
+    # Each branch has a column of scores, which is null where the branch does not match.
+    branches = {f"{field}_score": field for field in weights}
+    in_branch = (
+        F.when(F.col("pinned") | (F.col("field") == field), F.col("score")).alias(branch)
+        for branch, field in branches.items()
     )
-    branches = F.when(F.col("pinned"), F.lit(list(weights))).otherwise(F.array("field"))
-    matches = leaves.withColumn("branch", F.explode(branches)).drop("field", "pinned")
-    links = nodes.narrowed(lambda frame: frame.drop("search_id", "pinned"))
+    matches = leaves.select(*_DOCUMENT, "clause_id", *in_branch)
     for level in range(depth, 0, -1):
-        matches = _close_groups(matches, links, level)
-        if level % _LEVELS_PER_PLAN == 0:
+        matches = _close_groups(lookup_join(matches, links, "clause_id"), list(branches), level)
+        if level > 1 and (level % _LEVELS_PER_PLAN == 0 or not links.is_small):
             matches = checkpoint(matches)
-    score = F.sum(weight_of("branch", weights) * F.col("score"))
-    return matches.groupBy("search_id", "doc", "id").agg(score.alias("score"))
+    score = sum(weights[field] * F.zeroifnull(branch) for branch, field in branches.items())
+    return matches.select(*_DOCUMENT, score.alias("score"))
 
 
 def _reachable(clauses: DataFrame) -> tuple[DataFrame, int]:
@@ -58,36 +66,36 @@ def _reachable(clauses: DataFrame) -> tuple[DataFrame, int]:
     return reduce(DataFrame.unionByName, numbered), len(levels)
 
 
-def _nodes(reachable: DataFrame) -> DataFrame:
-    """Each clause's place in its tree; ``required`` counts the required members of its group."""
+def _with_required(reachable: DataFrame) -> DataFrame:
+    """Add to each clause the number of ``required`` members in the group that it belongs to."""
     # A struct, because the null parent of the top level would not join with itself.
     members = reachable.withColumn("group", F.struct("search_id", "parent_id"))
-    required = members.groupBy("group").agg(F.count_if(F.col("occur") == "must").alias("required"))
-    return lookup_join(members, required, "group").select(
-        "clause_id",
-        "search_id",
-        "parent_id",
-        "depth",
-        "occur",
-        "required",
-        F.coalesce("boost", F.lit(1.0)).alias("boost"),
-        is_pinned().alias("pinned"),
-    )
+    required = members.groupBy("group").agg(F.expr("count_if(occur = 'must') AS required"))
+    return lookup_join(members, required, "group").drop("group")
 
 
-def _close_groups(matches: DataFrame, links: Measured, level: int) -> DataFrame:
+def _close_groups(linked: DataFrame, branches: list[str], level: int) -> DataFrame:
     """Replace the matching clauses at one depth by their groups, where those match.
 
     Shallower clauses pass through as groups of one. That keeps all rows in a single chain of
     aggregations, which reuse the partitioning by document instead of shuffling once per level.
     """
-    linked = lookup_join(matches, links, "clause_id")
-    closing = F.col("depth") == level
-    node = F.when(closing, F.col("parent_id")).otherwise(F.col("clause_id"))
-    groups = linked.groupBy("search_id", "branch", "doc", "id", node.alias("clause_id")).agg(
-        F.sum(F.col("score") * F.when(closing, F.col("boost")).otherwise(1.0)).alias("score"),
-        F.count_if(closing & (F.col("occur") == "must")).alias("present"),
-        F.max(F.when(closing, F.col("required")).otherwise(0)).alias("required"),
-        F.bool_or(closing & (F.col("occur") == "must_not")).alias("banned"),
+    members = linked.selectExpr(
+        *_DOCUMENT,
+        *branches,
+        f"IF(depth = {level}, parent_id, clause_id) AS clause_id",
+        f"IF(depth = {level}, boost, 1) AS boost",
+        f"IF(depth = {level}, required, 0) AS required",
+        f"depth = {level} AND occur = 'must' AS must",
+        f"depth = {level} AND occur = 'must_not' AS banned",
+    )
+    scores = (
+        F.expr(
+            f"""IF(count_if(must AND {branch} IS NOT NULL) = max(required)
+                   AND NOT bool_or(banned AND {branch} IS NOT NULL),
+                   sum(boost * {branch}), NULL) AS {branch}"""
+        )
+        for branch in branches
     )
-    return groups.where("present = required AND NOT banned").drop("present", "required", "banned")
+    groups = members.groupBy(*_DOCUMENT, "clause_id").agg(*scores)
+    return groups.where(F.coalesce(*branches).isNotNull())

@@ -29,8 +29,7 @@ from postsift.operators.spelling import close_terms
 SCORED_KINDS = {"term", "fuzzy"}
 POSITIONAL_KINDS = {"phrase", "near"}
 PATTERN_KINDS = {"prefix", "wildcard", "regex", "range"}
-CONSTANT_KINDS = PATTERN_KINDS | {"all"}
-LEAF_KINDS = SCORED_KINDS | POSITIONAL_KINDS | CONSTANT_KINDS
+LEAF_KINDS = SCORED_KINDS | POSITIONAL_KINDS | PATTERN_KINDS | {"all"}
 
 # A fuzzy clause stands for this many of its closest terms in each field.
 FUZZY_VARIANTS = 50
@@ -38,7 +37,8 @@ FUZZY_VARIANTS = 50
 # Patterns are joined to the dictionary on up to this many code points of their literal start.
 _START_LENGTH = 3
 
-_MATCH = ["clause_id", "field", "doc", "id"]
+_LEAF = ["clause_id", "kind", "pinned", "field", "boost"]
+_MATCH = ["doc", "id", "clause_id", "pinned", "field"]
 
 
 def match_clauses(index: Index, clauses: DataFrame, weights: Weights = FIELD_WEIGHTS) -> DataFrame:
@@ -47,13 +47,9 @@ def match_clauses(index: Index, clauses: DataFrame, weights: Weights = FIELD_WEI
     A search runs once per default field, so a clause that names a field counts with the sum of
     all field weights.
     """
-    pinned = F.when(F.col("pinned"), float(sum(weights.values())))
-    factor = F.coalesce(pinned, weight_of("field", weights)) * F.coalesce("boost", F.lit(1.0))
-    placed = _in_each_field(clauses.withColumn("pinned", is_pinned()), weights)
-    factors = placed.select("clause_id", "field", factor.alias("factor"))
-    leaves = lookup_join(score_leaves(index, clauses, weights), factors, ["clause_id", "field"])
-    scores = leaves.groupBy("clause_id", "doc", "id").agg(F.expr("sum(factor * score) AS score"))
-    return once_per_post(scores, "clause_id")
+    weight = F.when(F.col("pinned"), sum(weights.values())).otherwise(weight_of("field", weights))
+    leaves = score_leaves(index, clauses, weights).groupBy("clause_id", "doc", "id")
+    return once_per_post(leaves.agg(F.sum(weight * F.col("score")).alias("score")), "clause_id")
 
 
 def once_per_post(scores: DataFrame, by: str) -> DataFrame:
@@ -63,25 +59,21 @@ def once_per_post(scores: DataFrame, by: str) -> DataFrame:
 
 
 def score_leaves(index: Index, clauses: DataFrame, weights: Weights = FIELD_WEIGHTS) -> DataFrame:
-    """``clause_id, field, doc, id, score`` for every matching field, before weights and boosts."""
-    leaves = measure(_in_each_field(_of_kinds(clauses, LEAF_KINDS), weights)).frame
+    """``clause_id, pinned, field, doc, id, score`` for every field that matches a clause.
+
+    The score has the clause's boost but no field weight. ``pinned`` clauses name their field.
+    """
+    placed = _in_each_field(_of_kinds(clauses, LEAF_KINDS), weights)
+    leaves = measure(placed, kinds="concat_ws(' ', collect_set(kind))")
     # Only the kinds in use get a branch in the plan.
-    kinds = set(leaves.agg(F.collect_set("kind")).first()[0]) or {"term"}
-    matches = index.matches(_probes(index, leaves, kinds))
-    scorers = (
-        (SCORED_KINDS, _sum_term_scores),
-        (CONSTANT_KINDS, _constant_scores),
-        (POSITIONAL_KINDS, _phrase_scores),
-    )
+    kinds = set(leaves.totals["kinds"].split()) or {"term"}
+    probes = _probes(index, leaves.frame, kinds)
+    matches = index.matches(probes, positions=bool(kinds & POSITIONAL_KINDS))
+    scorers = ((POSITIONAL_KINDS, _phrase_scores), (LEAF_KINDS - POSITIONAL_KINDS, _term_scores))
     scored = (score(_of_kinds(matches, served)) for served, score in scorers if served & kinds)
     return reduce(DataFrame.unionByName, scored)
 
 
-def is_pinned() -> Column:
-    """Whether a clause names its field. A match-all clause ignores the one it names."""
-    return F.isnotnull("field") & (F.col("kind") != "all")
-
-
 def _of_kinds(rows: DataFrame, kinds: set[str]) -> DataFrame:
     return rows.where(F.col("kind").isin(sorted(kinds)))
 
@@ -89,19 +81,21 @@ def _of_kinds(rows: DataFrame, kinds: set[str]) -> DataFrame:
 def _in_each_field(clauses: DataFrame, weights: Weights) -> DataFrame:
     """One row per clause and field it applies to: the one it names, if that exists, or all."""
     every = F.lit(list(weights))
-    fields = F.when(is_pinned(), F.array_intersect(every, F.array("field"))).otherwise(every)
-    return clauses.withColumn("field", F.explode(fields))
+    pinned = F.expr("field IS NOT NULL AND kind != 'all'")
+    fields = F.when(F.col("pinned"), F.array_intersect(every, F.array("field"))).otherwise(every)
+    marked = clauses.withColumns({"pinned": pinned, "boost": F.expr("coalesce(boost, 1)")})
+    return marked.withColumn("field", F.explode(fields))
 
 
 def _probes(index: Index, leaves: DataFrame, kinds: set[str]) -> DataFrame:
     parts = [_token_probes(_of_kinds(leaves, {"term", "all"} | POSITIONAL_KINDS))]
     if kinds & (PATTERN_KINDS | {"fuzzy"}):
-        dictionary = index.dictionary().select("field", "term", "df")
-        lowered = leaves.withColumns({name: F.lower(name) for name in ("operand", "upper_bound")})
+        vocabulary = index.vocabulary()
+        lowered = leaves.withColumns({c: F.lower(c) for c in ("operand", "upper_bound")})
         if kinds & PATTERN_KINDS:
-            parts.append(_pattern_probes(dictionary, _of_kinds(lowered, PATTERN_KINDS), kinds))
+            parts.append(_pattern_probes(vocabulary, _of_kinds(lowered, PATTERN_KINDS), kinds))
         if "fuzzy" in kinds:
-            parts.append(_fuzzy_probes(dictionary, _of_kinds(lowered, {"fuzzy"})))
+            parts.append(_fuzzy_probes(vocabulary, _of_kinds(lowered, {"fuzzy"})))
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
@@ -111,9 +105,7 @@ def _token_probes(leaves: DataFrame) -> DataFrame:
     tokens = F.when(F.col("kind") == "all", everything).otherwise(standard_tokens("operand"))
     slop = F.when(F.col("kind") == "near", F.greatest("slop", F.lit(0))).otherwise(0)
     return leaves.select("*", computed_once(tokens=tokens)).select(
-        "clause_id",
-        "kind",
-        "field",
+        *_LEAF,
         F.posexplode("tokens").alias("word", "term"),
         F.size("tokens").alias("words"),
         slop.alias("slop"),
@@ -122,7 +114,7 @@ def _token_probes(leaves: DataFrame) -> DataFrame:
     )
 
 
-def _pattern_probes(dictionary: DataFrame, leaves: DataFrame, kinds: set[str]) -> DataFrame:
+def _pattern_probes(vocabulary: DataFrame, leaves: DataFrame, kinds: set[str]) -> DataFrame:
     """The terms that fit each pattern. A pattern meets only the terms that start as it does."""
     kind, term = F.col("kind"), F.col("term")
     operand, upper = F.col("operand"), F.col("upper_bound")
@@ -140,7 +132,7 @@ def _pattern_probes(dictionary: DataFrame, leaves: DataFrame, kinds: set[str]) -
         }
     )
     candidates = lookup_join(
-        dictionary.withColumn("start", F.explode(_starts(term))), keyed, ["field", "start"]
+        vocabulary.withColumn("start", F.explode(_starts(term))), keyed, ["field", "start"]
     )
     in_range = _beyond(term, operand, "include_lower") & _beyond(upper, term, "include_upper")
     fits = (
@@ -152,7 +144,7 @@ def _pattern_probes(dictionary: DataFrame, leaves: DataFrame, kinds: set[str]) -
     if "regex" in kinds:
         typed = candidates.where(kind == "regex")
         found = found.unionByName(typed.where(patterns.fits_regex(term, operand)))
-    return found.select("clause_id", "kind", "field", "term")
+    return found.select(*_LEAF, "term")
 
 
 def _starts(text: Column) -> Column:
@@ -165,32 +157,31 @@ def _beyond(high: Column, low: Column, inclusive: str) -> Column:
     return high.isNull() | low.isNull() | (high > low) | touches
 
 
-def _fuzzy_probes(dictionary: DataFrame, leaves: DataFrame) -> DataFrame:
+def _fuzzy_probes(vocabulary: DataFrame, leaves: DataFrame) -> DataFrame:
     """The closest terms. They share one ``df``, so a rare misspelling cannot outrank the word."""
     reach = F.greatest(F.least("max_edits", F.lit(MAX_EDITS)), F.lit(0))
     words = leaves.where(F.col("operand") != "").select(
-        "clause_id", "kind", "field", F.col("operand").alias("word"), reach.alias("max_edits")
+        *_LEAF, F.col("operand").alias("word"), reach.alias("max_edits")
     )
     weight = 1 - F.col("edits") / F.least(F.length("word"), F.length("term"))
-    variants = close_terms(dictionary, words, on=["field"]).withColumn("weight", weight)
+    variants = close_terms(vocabulary, words, on=["field"]).withColumn("weight", weight)
     group, heaviest = ["clause_id", "field"], [F.desc("weight"), "term"]
     kept = top_k(variants.where(F.col("weight") > 0), group, heaviest, FUZZY_VARIANTS)
     shared_df = F.max("df").over(Window.partitionBy(*group))
-    return kept.select(*group, "kind", "term", "weight", shared_df.alias("shared_df"))
+    return kept.select(*_LEAF, "term", "weight", shared_df.alias("shared_df"))
 
 
-def _sum_term_scores(matches: DataFrame) -> DataFrame:
+def _term_scores(matches: DataFrame) -> DataFrame:
+    """Add up the scores of a clause's terms; a pattern scores the same however many terms fit."""
+    points = F.when(F.col("kind").isin(sorted(SCORED_KINDS)), F.col("weight") * tfidf())
+    score = F.coalesce(F.sum(points), F.lit(1.0)) * F.max("boost")
     shared = matches.withColumn("df", F.coalesce("shared_df", "df"))
-    return shared.groupBy(*_MATCH).agg(F.sum(F.col("weight") * tfidf()).alias("score"))
-
-
-def _constant_scores(matches: DataFrame) -> DataFrame:
-    return matches.select(*_MATCH).distinct().withColumn("score", F.lit(1.0))
+    return shared.groupBy(*_MATCH).agg(score.alias("score"))
 
 
 def _phrase_scores(matches: DataFrame) -> DataFrame:
     """Gather one position list per word of the phrase, and look only at fields that have all."""
-    gathered = matches.groupBy(*_MATCH, "len", "words", "slop").agg(
+    gathered = matches.groupBy(*_MATCH, "boost", "len", "words", "slop").agg(
         F.sort_array(F.collect_list(F.struct("word", "positions")))["positions"].alias("positions"),
         F.sum(idf(F.col("df"), F.col("n"))).alias("idf"),
     )
@@ -198,7 +189,7 @@ def _phrase_scores(matches: DataFrame) -> DataFrame:
     tf = F.when(slop == 0, phrase_frequency(positions)).otherwise(sloppy_frequency(positions, slop))
     return (
         gathered.where(F.size(positions) == F.col("words"))
-        .select(*_MATCH, "len", "idf", computed_once(tf=tf))
+        .select(*_MATCH, "boost", "len", "idf", computed_once(tf=tf))
         .where(F.col("tf") > 0)
-        .selectExpr(*_MATCH, "sqrt(tf / len) * idf AS score")
+        .selectExpr(*_MATCH, "boost * sqrt(tf / len) * idf AS score")
     )

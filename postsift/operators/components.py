@@ -4,6 +4,11 @@ The number of steps grows with the logarithm of a component's size rather than w
 and each step is an aggregation and a join, so no node's neighbours are ever gathered.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,14 +21,27 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns, the ends of each link.
     """
-    one, other = links.columns
-    ordered = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    edges = checkpoint(ordered.where("high != low").distinct())
+    ends = links.toDF("high", "low")
+    edges = checkpoint(ends.mapInArrow(_local_stars, ends.schema.toNullable()).distinct())
     while not _only_stars(edges):
         edges = checkpoint(_small_star(checkpoint(_large_star(edges))))
     return edges.toDF("node", "root")
 
 
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Before any shuffle, replace the links of each batch by stars that connect the same nodes."""
+    for batch in batches:
+        nodes = pa.concat_arrays(batch.columns).unique().sort()
+        ends = np.stack([pc.index_in(column, nodes).to_numpy() for column in batch.columns])
+        roots = np.arange(len(nodes))
+        while (roots[ends[0]] != roots[ends[1]]).any():
+            np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+        followers = np.flatnonzero(roots != np.arange(len(nodes)))
+        yield pa.record_batch({"high": nodes.take(followers), "low": nodes.take(roots[followers])})
+
+
 def _least_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("least"))
 

@@ -38,8 +38,7 @@ def tag_pairs(sets: DataFrame, narrow: int = NARROW_SET) -> DataFrame:
         pairs = _add_wide_sets(checkpoint(pairs), wide.frame, narrow)
     pairs, counts = pairs.where(F.col("n_both") >= 2), measure(tag_counts(sets))
     for side in "ab":
-        named = counts.narrowed(lambda frame: frame.toDF(f"tag_{side}", f"n_{side}"))
-        pairs = lookup_join(pairs, named, f"tag_{side}")
+        pairs = lookup_join(pairs, counts.renamed(f"tag_{side}", f"n_{side}"), f"tag_{side}")
     jaccard = F.expr("n_both / (n_a + n_b - n_both)")
     return pairs.select(*_PAIR, "n_both", "n_a", "n_b", jaccard.alias("jaccard"))
 
@@ -63,7 +62,7 @@ def _add_wide_sets(pairs: DataFrame, wide: DataFrame, narrow: int) -> DataFrame:
     lone = measure(uses.where("n_posts = 1").select("tag", "set"))
     located = pairs
     for side in "ab":
-        named = lone.narrowed(lambda frame: frame.toDF(f"tag_{side}", f"set_{side}"))
+        named = lone.renamed(f"tag_{side}", f"set_{side}")
         located = lookup_join(located, named, f"tag_{side}", "left")
     looked_up = located.selectExpr(
         *_PAIR, "coalesce(set_a, set_b) AS set", "IF(set_a IS NULL, tag_a, tag_b) AS tag"

@@ -1,5 +1,7 @@
 """The positional index as searches see it, whether it is saved or derived on demand."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,9 +10,11 @@ from postsift.operators.analysis import (
     Fields,
     build_postings,
     count_terms,
+    field_tokens,
     is_one_of,
+    post_fields,
 )
-from postsift.operators.joins import Measured, lookup_join, measure
+from postsift.operators.joins import lookup_join, measure
 from postsift.session import checkpoint, shuffle_partitions
 
 TERM_KEY = ["field", "term"]
@@ -42,28 +46,39 @@ class Index:
         terms = self.term_counts.where(F.col("term") != WHOLE_FIELD)
         return terms.join(F.broadcast(self.field_totals()), "field")
 
-    def matches(self, probes: DataFrame | Measured) -> DataFrame:
-        """Join ``probes(field, term, ...)`` with their postings and their dictionary entries.
+    def vocabulary(self) -> DataFrame:
+        """``field, term, df`` for every term."""
+        return self.term_counts.where(F.col("term") != WHOLE_FIELD).drop("cf")
+
+    def matches(self, probes: DataFrame, positions: bool = False) -> DataFrame:
+        """Join ``probes(field, term, ...)`` with their postings, ``df``, ``n`` and ``avg_len``.
 
         The postings are shuffled by document before they meet the probes. That key is never hot,
         the shuffle does not grow with the number of queries that share a term, and grouping the
         result by anything that includes ``doc`` needs no further shuffle.
         """
-        probes = measure(probes)
-        partitions = shuffle_partitions(self.postings.sparkSession)
-        if probes.is_small and probes.rows <= MAX_FILTER_TERMS:
-            terms = sorted({row.term for row in probes.frame.select("term").collect()})
-            part = self._restricted_to(terms)
+        measured = measure(probes)
+        partitions = shuffle_partitions(probes.sparkSession)
+        if measured.is_small and measured.rows <= MAX_FILTER_TERMS:
+            terms = sorted({row.term for row in measured.frame.select("term").collect()})
+            part = self._restricted_to(terms, positions)
             postings = part.postings.where(is_one_of("term", terms)).repartition(partitions, "doc")
-            # Neither broadcast can have more terms than the probes that were just measured.
-            described = probes.frame.join(F.broadcast(part.dictionary()), TERM_KEY, "left")
+            # These counts are as few as the probes just measured. The whole field's row sorts first.
+            counts = part.term_counts.coalesce(1).selectExpr(
+                *TERM_KEY,
+                "df",
+                "first(df) OVER (PARTITION BY field ORDER BY term) AS n",
+                "first(try_divide(cf, df)) OVER (PARTITION BY field ORDER BY term) AS avg_len",
+            )
+            described = counts.join(F.broadcast(measured.frame), TERM_KEY)
             return postings.join(F.broadcast(described), TERM_KEY)
-        whole = self._restricted_to(None)
-        wanted = probes.narrowed(lambda frame: frame.select(*TERM_KEY).distinct())
-        postings = lookup_join(whole.postings, wanted, TERM_KEY, "left_semi")
-        entries = lookup_join(whole.dictionary(), wanted, TERM_KEY, "left_semi")
-        described = measure(lookup_join(probes.frame, entries, TERM_KEY, "left"))
+        whole = self._restricted_to(None, positions)
+        wanted = measured.narrowed(lambda frame: frame.select(*TERM_KEY).distinct())
+        counts = lookup_join(whole.term_counts.drop("cf"), wanted, TERM_KEY, "left_semi")
+        counts = counts.join(F.broadcast(whole.field_totals()), "field")
+        described = measure(lookup_join(measured.frame, counts, TERM_KEY))
         if described.is_small:
+            postings = lookup_join(whole.postings, wanted, TERM_KEY, "left_semi")
             return lookup_join(postings.repartition(partitions, "doc"), described, TERM_KEY)
         return lookup_join(whole.postings, described, TERM_KEY).repartition(partitions, "doc")
 
@@ -71,12 +86,12 @@ class Index:
         """Add stored columns to hits. Done after the top-k, this never shuffles the texts."""
         return lookup_join(self.documents.select("doc", *columns), hits, "doc")
 
-    def _restricted_to(self, terms: list[str] | None) -> "Index":
+    def _restricted_to(self, terms: list[str] | None, positions: bool) -> "Index":
         """An index that is cheap to read more than once and has at least these terms, or all."""
-        if terms is None:
-            return self
-        counts = self.term_counts.where(is_one_of("term", [WHOLE_FIELD, *terms]))
-        return Index(self.documents, self.postings, counts)
+        counts = self.term_counts
+        if terms is not None:
+            counts = counts.where(is_one_of("term", [WHOLE_FIELD, *terms]))
+        return Index(self.documents, _trimmed(self.postings, positions), counts)
 
 
 class UnsavedIndex(Index):
@@ -86,24 +101,37 @@ class UnsavedIndex(Index):
     """
 
     def __init__(self, posts: DataFrame, fields: Fields | None = None):
-        documents = posts.withColumn("doc", F.monotonically_increasing_id())
-        postings = build_postings(documents, fields)
-        super().__init__(documents, postings, count_terms(postings))
+        self.documents = posts.withColumn("doc", F.monotonically_increasing_id())
         self._posts = posts
-        self._fields = fields
+        self._fields = fields or post_fields()
 
-    def dictionary(self) -> DataFrame:
-        return Index(self.documents, self.postings, checkpoint(self.term_counts)).dictionary()
+    @cached_property
+    def postings(self) -> DataFrame:
+        return build_postings(self.documents, self._fields)
+
+    @cached_property
+    def term_counts(self) -> DataFrame:
+        return checkpoint(count_terms(self.postings))
+
+    def vocabulary(self) -> DataFrame:
+        fields = field_tokens(self._posts, fields=self._fields)
+        held = fields.selectExpr("field", "explode(array_distinct(tokens)) AS term")
+        return checkpoint(held.groupBy(*TERM_KEY).agg(F.count("*").alias("df")))
 
     def fetch(self, hits: DataFrame, *columns: str) -> DataFrame:
         # Document numbers last for one pass only, so posts are found by id.
         return fetch_by_id(hits, self._posts, *columns)
 
-    def _restricted_to(self, terms: list[str] | None) -> Index:
-        postings = checkpoint(build_postings(self.documents, self._fields, only=terms))
+    def _restricted_to(self, terms: list[str] | None, positions: bool) -> Index:
+        found = build_postings(self.documents, self._fields, only=terms)
+        postings = checkpoint(_trimmed(found, positions))
         return Index(self.documents, postings, count_terms(postings))
 
 
 def fetch_by_id(hits: DataFrame, posts: DataFrame, *columns: str) -> DataFrame:
     """Add columns of ``posts`` to ranked hits. Copies of a post do not multiply a hit."""
     return lookup_join(posts.select("id", *columns), hits, "id").distinct()
+
+
+def _trimmed(postings: DataFrame, positions: bool) -> DataFrame:
+    return postings if positions else postings.drop("positions")

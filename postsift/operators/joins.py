@@ -1,11 +1,10 @@
 """The join used wherever one side may be small and a key may be hot."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import or_
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,25 +26,31 @@ class Measured:
     frame: DataFrame
     rows: int
     is_small: bool
+    totals: Mapping[str, Any]
 
     def narrowed(self, change: Callable[[DataFrame], DataFrame]) -> "Measured":
-        """The table after a filter, renaming or other change that cannot enlarge it."""
-        return replace(self, frame=change(self.frame))
+        """The table after a change that cannot enlarge it. A large one is measured again."""
+        changed = change(self.frame)
+        return replace(self, frame=changed) if self.is_small else measure(changed)
 
+    def renamed(self, *columns: str) -> "Measured":
+        return replace(self, frame=self.frame.toDF(*columns))
 
-def measure(frame: DataFrame | Measured) -> Measured:
-    """Compute a table once, adding up its size on the executors as it is checkpointed."""
+
+def measure(frame: DataFrame | Measured, **totals: str) -> Measured:
+    """Compute a table once, adding up its size on the executors as it is checkpointed.
+
+    ``totals`` are further SQL aggregates, of bounded size, to take in the same pass.
+    """
     if isinstance(frame, Measured):
         return frame
-    row_size = sum(
-        (_variable_size(f) for f in frame.schema if not _has_fixed_size(f.dataType)),
-        F.lit(8 * (len(frame.columns) + 1)).cast("bigint"),
-    )
+    row_size = " + ".join(["8L", *map(_size_of, frame.schema)])
+    wanted = {"rows": "count(*)", "bytes": f"coalesce(sum({row_size}), 0)", **totals}
     seen = Observation()
-    pinned = checkpoint(frame.observe(seen, F.count("*").alias("n"), F.sum(row_size).alias("size")))
-    totals = seen.get
+    pinned = checkpoint(frame.observe(seen, *(F.expr(f"{v} AS {k}") for k, v in wanted.items())))
+    found = seen.get
     limit = int(frame.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
-    return Measured(pinned, totals["n"], (totals["size"] or 0) <= limit)
+    return Measured(pinned, found["rows"], found["bytes"] <= limit, found)
 
 
 def lookup_join(
@@ -65,34 +70,30 @@ def lookup_join(
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1")
-    hot = F.broadcast(checkpoint(counts.orderBy(F.desc("_rows"), *keys).limit(SALTED_KEYS)))
-    # Null keys match nothing, but an outer join would still send them all to one reducer.
-    is_hot = reduce(or_, (F.isnull(key) for key in keys), F.isnotnull("_rows"))
-    salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
+    # A sketch finds the commonest keys in one pass, without shuffling the others.
+    leading = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(SALTED_KEYS))
+    hot = [key["item"] for key in rows.agg(leading).first()[0] if key["count"] > 1]
+    partitions = shuffle_partitions(rows.sparkSession)
+    salts = F.when(F.xxhash64(*keys).isin(hot), partitions).otherwise(1)
     # The salt is the input partition: unlike a hash of the row it separates exact copies, and
     # unlike a random number it is the same when a lost task runs again.
-    dealt = rows.join(hot, keys, "left").withColumn("_salt", F.spark_partition_id() % salts)
-    copied = (
-        lookup.dropna(subset=keys)
-        .join(hot, keys, "left")
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    )
-    joined = dealt.drop("_rows").join(copied.drop("_rows").hint("merge"), [*keys, "_salt"], how)
-    return joined.drop("_salt")
-
-
-def _has_fixed_size(kind: T.DataType) -> bool:
-    return isinstance(kind, (T.NumericType, T.BooleanType, T.DateType, T.TimestampType))
-
-
-def _variable_size(field: T.StructField) -> Column:
-    kind = field.dataType
+    dealt = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    # Equal keys hash alike only if they have the same type.
+    aligned = lookup.withColumns({k: F.col(k).try_cast(rows.schema[k].dataType) for k in keys})
+    copied = aligned.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _size_of(field: T.StructField) -> str:
+    """SQL for the bytes that a column takes in a row, erring on the high side."""
+    fixed = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
+    kind, name = field.dataType, f"`{field.name}`"
+    if isinstance(kind, fixed):
+        return "8"
     if isinstance(kind, (T.StringType, T.BinaryType)):
-        size = F.octet_length(field.name)
-    elif isinstance(kind, T.ArrayType) and _has_fixed_size(kind.elementType):
-        size = 8 * F.array_size(field.name)
+        content = f"octet_length({name})"
+    elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, fixed):
+        content = f"8L * array_size({name})"
     else:
-        # Nested values take up to a few times their text, for offsets and padding.
-        size = 4 * F.octet_length(F.col(field.name).cast("string"))
-    return F.coalesce(size, F.lit(0))
+        content = f"8L * octet_length(string({name}))"
+    return f"16 + coalesce({content}, 0)"

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from postsift.operators.analysis import WHOLE_FIELD, Fields, build_postings, count_terms
 from postsift.operators.index import TERM_KEY, Index
 from postsift.operators.joins import lookup_join, measure
-from postsift.session import side_by_side
 from postsift.sources.folder import Commit, Snapshot
 from postsift.sources.keyed_table import KeyedTable
 
@@ -47,14 +46,13 @@ def remove_from_index(commit: Commit, documents: DataFrame) -> int:
     index = load_index(commit)
     lost = count_terms(lookup_join(index.postings, gone, "doc", "left_semi"))
     negated = lost.withColumns({"df": -F.col("df"), "cf": -F.col("cf")})
-    counts = TERM_COUNTS.combine(index.term_counts.unionByName(negated)).where("df > 0")
-    kept_documents = lookup_join(index.documents, gone, "doc", "left_anti")
-    kept_postings = lookup_join(index.postings, gone, "doc", "left_anti")
-    side_by_side(
-        commit.spark,
-        lambda: commit.replace(DOCUMENTS, kept_documents),
-        lambda: commit.replace(POSTINGS, kept_postings),
-        lambda: TERM_COUNTS.create(commit, counts),
+    counts = TERM_COUNTS.combine(index.term_counts.unionByName(negated))
+    commit.replace_all(
+        {
+            DOCUMENTS: lookup_join(index.documents, gone, "doc", "left_anti"),
+            POSTINGS: _by_term(lookup_join(index.postings, gone, "doc", "left_anti")),
+            TERM_COUNTS.name: counts.where((F.col("df") > 0) | (F.col("term") == WHOLE_FIELD)),
+        }
     )
     return gone.rows
 

@@ -1,10 +1,11 @@
 """Widening query terms through a directed synonym list."""
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsift.operators.joins import lookup_join, measure
-from postsift.session import checkpoint
 
 
 def synonym_links(synonyms: DataFrame) -> DataFrame:
@@ -31,13 +32,11 @@ def shortest_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
     """``start, term, links``: a breadth-first search from all starts at once, to any depth."""
     edges = measure(links)
     reached = starts.select(F.col("term").alias("start"), "term", F.lit(0).alias("links"))
-    frontier, depth = reached, 0
-    while depth == 0 or not frontier.isEmpty():
-        depth += 1
-        stepped = lookup_join(frontier, edges, "term").select(
-            "start", F.col("synonym").alias("term"), F.lit(depth).alias("links")
-        )
+    for depth in itertools.count(1):
+        frontier = lookup_join(reached.where(f"links = {depth - 1}"), edges, "term")
+        stepped = frontier.selectExpr("start", "synonym AS term", f"{depth} AS links")
         chains = reached.unionByName(stepped).groupBy("start", "term")
-        reached = checkpoint(chains.agg(F.min("links").alias("links")))
-        frontier = reached.where(F.col("links") == depth)
-    return reached
+        shortest = measure(chains.agg(F.expr("min(links) AS links")), longest="max(links)")
+        reached = shortest.frame
+        if shortest.totals["longest"] != depth:
+            return reached

@@ -38,7 +38,7 @@ def context_vectors(texts: DataFrame, min_count: int, width: int = 256) -> DataF
     once = pairs.where(F.col("offset") == _OFFSETS[0])
     counts = once.groupBy("term").agg(F.sum("n").alias("n_uses"))
     common = measure(counts.where(F.col("n_uses") >= min_count))
-    contexts = common.narrowed(lambda frame: frame.toDF("context", "context_uses"))
+    contexts = common.renamed("context", "context_uses")
     known = lookup_join(lookup_join(pairs.where("n > 1"), common, "term"), contexts, "context")
     chance = F.col("n_uses") / once.agg(F.sum("n")).scalar() * F.col("context_uses")
     weight = F.greatest(F.ln(F.col("n") / chance), F.lit(0.0)) * F.ln("n")
@@ -76,7 +76,7 @@ def propose_synonyms(
     numbered = number_rows(words, ["term"]).select(F.col("ordinal").alias("id"), "term", "embedding")
     close = nearest_neighbours(numbered, k).where(F.col("score") >= min_similarity)
     names = measure(numbered.select("id", "term"))
-    others = names.narrowed(lambda frame: frame.toDF("related_id", "synonym"))
+    others = names.renamed("related_id", "synonym")
     named = lookup_join(lookup_join(close, names, "id"), others, "related_id")
     new = lookup_join(named, synonym_links(synonyms), ["term", "synonym"], "left_anti")
     ranked = top_k(new.drop("rank"), ["term"], best_first("synonym"), k)

@@ -101,22 +101,17 @@ def cloud_weights(
     A significant pair becomes an entry of its own, and its count is taken off both its words.
     """
     entries = checkpoint(fold_spellings(spellings, by))
-    pairs = _significant_pairs(entries, by, threshold).select(
-        *by, "term", "word", "freq", F.posexplode(F.array("stem", "first", "second"))
-    )
-    itself = F.col("pos") == 0
-    changes = pairs.select(
-        *by,
-        F.col("col").alias("stem"),
-        *(F.when(itself, F.col(name)).alias(name) for name in ("term", "word")),
-        F.when(itself, F.col("freq")).otherwise(-F.col("freq")).alias("freq"),
+    pairs = measure(_significant_pairs(entries, by, threshold))
+    taken = pairs.narrowed(
+        lambda rows: rows.selectExpr(*by, "explode(array(first, second)) AS stem", "freq")
+        .groupBy(*by, "stem")
+        .agg(F.sum("freq").alias("taken"))
     )
+    words = lookup_join(entries.where(~F.col("term").contains(" ")), taken, [*by, "stem"], "left")
     remaining = (
-        entries.where(~F.col("term").contains(" "))
-        .unionByName(changes)
-        .groupBy("stem", *by)
-        .agg(F.max("term").alias("term"), F.max("word").alias("word"), F.sum("freq").alias("freq"))
+        words.selectExpr(*by, "term", "word", "freq - zeroifnull(taken) AS freq")
         .where(F.col("freq") > 0)
+        .unionByName(pairs.frame.select(*by, "term", "word", "freq"))
     )
     leading = top_k(remaining, by, [F.desc("freq"), "term"], max_words)
     weight = F.col("freq") / F.max("freq").over(Window.partitionBy(*by))
@@ -125,40 +120,40 @@ def cloud_weights(
 
 def _significant_pairs(entries: DataFrame, by: Sequence[str], threshold: float) -> DataFrame:
     is_pair = F.col("term").contains(" ")
-    # No word is empty, so the row of the empty stem can hold the cloud's total.
     words = entries.where(~is_pair).select(*by, "stem", "freq")
-    totals = words.groupBy(*by).agg(F.lit("").alias("stem"), F.sum("freq").alias("freq"))
-    counts = measure(words.unionByName(totals))
-    pairs = entries.where(is_pair).withColumns(
-        {
-            "first": _stem(F.substring_index("term", " ", 1)),
-            "second": _stem(F.substring_index("term", " ", -1)),
-            "whole": F.lit(""),
-        }
-    )
-    for key in ("first", "second", "whole"):
-        named = counts.narrowed(lambda frame: frame.toDF(*by, key, f"{key}_freq"))
-        pairs = lookup_join(pairs, named, [*by, key])
-    score = _likelihood_ratio(*map(F.col, ("freq", "first_freq", "second_freq", "whole_freq")))
-    return pairs.withColumn("score", score).where(F.col("score") > threshold)
-
-
-def _likelihood_ratio(both: Column, first: Column, second: Column, total: Column) -> Column:
-    """How much better dependence explains a pair's count than chance does (Dunning, 1993)."""
-
-    def log_likelihood(hits: Column, trials: Column, rate: Column) -> Column:
-        floor = F.lit(1e-10)
-        misses = trials - hits
-        return hits * F.ln(F.greatest(rate, floor)) + misses * F.ln(F.greatest(1 - rate, floor))
-
-    elsewhere, others, chance = second - both, total - first, second / total
-    ratio = (
-        log_likelihood(both, first, both / first)
-        + log_likelihood(elsewhere, others, elsewhere / others)
-        - log_likelihood(both, first, chance)
-        - log_likelihood(elsewhere, others, chance)
+    sizes = words.groupBy(*by).agg(F.expr("struct(sum(freq) AS total, max(freq) AS most) AS size"))
+    pairs = entries.where(is_pair)
+    pairs = lookup_join(pairs, sizes, by) if by else pairs.withColumn("size", sizes.scalar())
+    # For a given pair count, the ratio is largest when both words are as rare, or both as common,
+    # as they can be. That rules out nearly all pairs of a small cloud before they are joined.
+    extremes = ", ".join(_likelihood_ratio(count, count) for count in ("freq", "size.most"))
+    pairs = pairs.where(
+        f"IF(2 * size.most < size.total, greatest({extremes}) > {threshold - 1e-3}, true)"
     )
-    return F.when((first == total) | (second == total), 0.0).otherwise(2 * ratio)
+    counts = measure(words)
+    for key, place in (("first", 1), ("second", -1)):
+        keyed = pairs.withColumn(key, _stem(F.substring_index("term", " ", place)))
+        pairs = lookup_join(keyed, counts.renamed(*by, key, f"{key}_freq"), [*by, key])
+    score = _likelihood_ratio("first_freq", "second_freq")
+    scored = pairs.selectExpr(*by, "term", "word", "freq", "first", "second", f"{score} AS score")
+    return scored.where(F.col("score") > threshold)
+
+
+def _likelihood_ratio(first: str, second: str, both: str = "freq", total: str = "size.total") -> str:
+    """SQL for how much better dependence explains a pair's count than chance (Dunning, 1993)."""
+
+    def log_likelihood(hits: str, trials: str, rate: str) -> str:
+        return (
+            f"({hits} * ln(greatest({rate}, 1e-10))"
+            f" + ({trials} - {hits}) * ln(greatest(1 - {rate}, 1e-10)))"
+        )
+
+    elsewhere, others, chance = f"({second} - {both})", f"({total} - {first})", f"{second} / {total}"
+    return f"""IF({total} IN ({first}, {second}), 0, 2 * (
+        {log_likelihood(both, first, f"{both} / {first}")}
+        + {log_likelihood(elsewhere, others, f"{elsewhere} / {others}")}
+        - {log_likelihood(both, first, chance)}
+        - {log_likelihood(elsewhere, others, chance)}))"""
 
 
 def _stem(form: Column) -> Column:

@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Every batch of a stream and every step of an iteration compiles much the same code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Long-running streams checkpoint small tables in every batch; let Spark drop the old ones.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every Column costs more than building the Column.

@@ -20,6 +20,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(located).isDirectory()
 
 
+def extent(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or below a path, and their total size in bytes."""
+    system, located = _locate(spark, path)
+    summary = system.getContentSummary(located)
+    return summary.getFileCount(), summary.getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, located = _locate(spark, folder)
     return sorted(entry.getPath().getName() for entry in system.listStatus(located))

@@ -27,19 +27,22 @@ SCHEMAS = {
     "stop_words": "word string",
 }
 
+_SPLIT_BYTES = 128 * 2**20
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read one input table; ``spread`` is for jobs that do much work per row."""
-    table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    return spread_if_few(table) if spread else table
 
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one input table.
 
-def spread_if_few(scan: DataFrame) -> DataFrame:
-    """Deal a scan of a few small files out over all cores. A larger one is left as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores:
-        return scan.repartition(cores)
-    return scan
+    ``spread`` is for jobs that do much work per row. It deals a table of a few small files out
+    over all cores, and leaves alone any table that is large enough to occupy them by itself.
+    """
+    path = f"{data_dir}/{name}.parquet"
+    table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    if spread:
+        cores, (count, size) = spark.sparkContext.defaultParallelism, files.extent(spark, path)
+        if count < cores and size < cores * _SPLIT_BYTES:
+            return table.repartition(cores)
+    return table
 
 
 def stream_table(

@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from postsift.sources.folder import Batch, Commit, Snapshot, TableFolder
-from postsift.sources.tables import spread_if_few
 
 Consumer = Callable[[Commit, DataFrame], None]
 
@@ -34,7 +33,7 @@ def consume(
         batch = Batch(source, number)
         if not folder.holds(batch) and not until(folder):
             with folder.commit(batch) as commit:
-                consumer(commit, spread_if_few(rows))
+                consumer(commit, _spread(rows))
 
     if until(folder):
         return
@@ -54,3 +53,9 @@ def consume(
         # Nothing has ever arrived. Readers should find empty tables rather than none.
         with folder.commit() as commit:
             consumer(commit, stream.sparkSession.createDataFrame([], stream.schema))
+
+
+def _spread(rows: DataFrame) -> DataFrame:
+    """Deal a batch of a few small files out over all cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
