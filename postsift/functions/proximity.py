@@ -72,7 +72,8 @@ def _spread_from(positions: Column, anchor: Column, start: Column) -> Column:
     """Give each later word its first free place that implies ``start`` or a later start."""
 
     def place_next(taken: Column, places: Column) -> Column:
-        free = F.filter(places, lambda p: (p - F.size(taken) >= start) & ~F.array_contains(taken, p))
+        word = F.size(taken)
+        free = F.filter(places, lambda p: (p - word >= start) & ~F.array_contains(taken, p))
         return let(F.get(free, 0), lambda p: F.when(p.isNotNull(), F.array_append(taken, p)))
 
     later_words = F.slice(positions, 2, F.size(positions))

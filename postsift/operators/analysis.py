@@ -92,4 +92,4 @@ def is_one_of(name: str, values: Iterable[str]) -> str:
     ``Column.isin`` gives the same filter, but calls into the JVM once per value.
     """
     literals = ", ".join(f"string(X'{value.encode().hex()}')" for value in values)
-    return f"{name} IN ({literals or 'NULL'})"
+    return f"{name} IN ({literals})" if literals else "false"

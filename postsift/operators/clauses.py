@@ -67,8 +67,7 @@ def score_leaves(index: Index, clauses: DataFrame, weights: Weights = FIELD_WEIG
     leaves = measure(placed, kinds="concat_ws(' ', collect_set(kind))")
     # Only the kinds in use get a branch in the plan.
     kinds = set(leaves.totals["kinds"].split()) or {"term"}
-    probes = _probes(index, leaves.frame, kinds)
-    matches = index.matches(probes, positions=bool(kinds & POSITIONAL_KINDS))
+    matches = index.matches(_probes(index, leaves.frame, kinds))
     scorers = ((POSITIONAL_KINDS, _phrase_scores), (LEAF_KINDS - POSITIONAL_KINDS, _term_scores))
     scored = (score(_of_kinds(matches, served)) for served, score in scorers if served & kinds)
     return reduce(DataFrame.unionByName, scored)
@@ -109,6 +108,7 @@ def _token_probes(leaves: DataFrame) -> DataFrame:
         F.posexplode("tokens").alias("word", "term"),
         F.size("tokens").alias("words"),
         slop.alias("slop"),
+        F.col("kind").isin(sorted(POSITIONAL_KINDS)).alias("positional"),
         F.lit(1.0).alias("weight"),
         F.lit(None).cast("bigint").alias("shared_df"),
     )
@@ -181,14 +181,19 @@ def _term_scores(matches: DataFrame) -> DataFrame:
 
 def _phrase_scores(matches: DataFrame) -> DataFrame:
     """Gather one position list per word of the phrase, and look only at fields that have all."""
-    gathered = matches.groupBy(*_MATCH, "boost", "len", "words", "slop").agg(
-        F.sort_array(F.collect_list(F.struct("word", "positions")))["positions"].alias("positions"),
-        F.sum(idf(F.col("df"), F.col("n"))).alias("idf"),
+    in_order = Window.partitionBy("doc", "clause_id", "field").orderBy("word")
+    phrase = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = matches.where(F.isnotnull("positions")).withColumn("found", F.count("*").over(phrase))
+    gathered = placed.where("found = words").withColumns(
+        {
+            "positions": F.collect_list("positions").over(phrase),
+            "idf": F.sum(idf(F.col("df"), F.col("n"))).over(phrase),
+        }
     )
     positions, slop = F.col("positions"), F.col("slop")
     tf = F.when(slop == 0, phrase_frequency(positions)).otherwise(sloppy_frequency(positions, slop))
     return (
-        gathered.where(F.size(positions) == F.col("words"))
+        gathered.where("word = 0")
         .select(*_MATCH, "boost", "len", "idf", computed_once(tf=tf))
         .where(F.col("tf") > 0)
         .selectExpr(*_MATCH, "boost * sqrt(tf / len) * idf AS score")

@@ -24,6 +24,9 @@ _SEED_SAMPLE = 2048
 # A task's sums are sent in pieces of this many numbers, so that many reducers share the adding.
 _PIECE = 16384
 
+# The scores of this many rows fit the processor's cache.
+_CACHED_ROWS = 256
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -64,12 +67,15 @@ def fit(
 
 def assign(matrix: np.ndarray, codebook: np.ndarray) -> np.ndarray:
     """For each row and slice, the number of the nearest centre."""
-    parts = np.split(matrix, len(codebook), axis=1)
-    nearest = [
-        np.argmax(part @ centres.T - (centres**2).sum(axis=1) / 2, axis=1)
-        for part, centres in zip(parts, codebook)
-    ]
-    return np.column_stack(nearest)
+    # The nearest centre c has the largest x·c - |c|²/2, one product once x has a 1 appended.
+    biased = np.dstack([codebook, (codebook**2).sum(axis=2) / -2])
+    codes = np.empty((len(matrix), len(codebook)), dtype=np.int64)
+    for number, part in enumerate(np.split(matrix, len(codebook), axis=1)):
+        extended = np.column_stack([part, np.ones(len(part))])
+        for start in range(0, len(part), _CACHED_ROWS):
+            rows = slice(start, start + _CACHED_ROWS)
+            codes[rows, number] = np.argmax(extended[rows] @ biased[number].T, axis=1)
+    return codes
 
 
 def with_clusters(vectors: DataFrame, clustering: Clustering) -> DataFrame:

@@ -75,7 +75,7 @@ class TokenMeanEncoder:
     def _encode_by_join(self, rows: DataFrame, tokens: Column) -> DataFrame:
         keyed = with_row_key(rows, "_row")
         exploded = keyed.select("_row", F.explode(tokens).alias("token"))
-        mean = F.array(*(F.avg(F.col("vector")[i]) for i in range(self.width)))
+        mean = F.array(*(F.expr(f"sum(vector[{i}]) / count(*)") for i in range(self.width)))
         pooled = (
             lookup_join(exploded, self._table, "token")
             .groupBy("_row")

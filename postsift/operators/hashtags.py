@@ -45,7 +45,7 @@ def tag_pairs(sets: DataFrame, narrow: int = NARROW_SET) -> DataFrame:
 
 def _count_pairs(blocks: DataFrame) -> DataFrame:
     """Add up ``n`` for each ascending pair from two short arrays, ``firsts`` and ``seconds``."""
-    pairs = blocks.withColumn("tag_a", F.explode("firsts")).withColumn("tag_b", F.explode("seconds"))
+    pairs = blocks.selectExpr("n", "explode(firsts) AS tag_a", "explode(seconds) AS tag_b")
     return pairs.where("tag_a < tag_b").groupBy(*_PAIR).agg(F.sum("n").alias("n_both"))
 
 
@@ -96,7 +96,7 @@ def tag_groups(sets: DataFrame, min_jaccard: float = 0.1) -> DataFrame:
 
 
 def facets(posts: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """``query_id, rank, tag, n_posts, share``: the commonest tags among all of a query's matches."""
+    """``query_id, rank, tag, n_posts, share``: the commonest tags among a query's matches."""
     # A null tag stands for the post itself, so one aggregation also counts the matches.
     tags = F.array_prepend(F.coalesce(tag_set("hashtags"), F.array()), F.lit(None).cast("string"))
     analysed = posts.select(tags.alias("tags"), tokens_of_both_fields().alias("tokens"))

@@ -50,20 +50,26 @@ class Index:
         """``field, term, df`` for every term."""
         return self.term_counts.where(F.col("term") != WHOLE_FIELD).drop("cf")
 
-    def matches(self, probes: DataFrame, positions: bool = False) -> DataFrame:
+    def matches(self, probes: DataFrame) -> DataFrame:
         """Join ``probes(field, term, ...)`` with their postings, ``df``, ``n`` and ``avg_len``.
 
         The postings are shuffled by document before they meet the probes. That key is never hot,
         the shuffle does not grow with the number of queries that share a term, and grouping the
         result by anything that includes ``doc`` needs no further shuffle.
+
+        ``positions`` may be null unless the probe is marked in a boolean column ``positional``.
         """
-        measured = measure(probes)
+        if "positional" not in probes.columns:
+            probes = probes.withColumn("positional", F.lit(False))
+        measured = measure(probes, positional="count_if(positional)")
         partitions = shuffle_partitions(probes.sparkSession)
         if measured.is_small and measured.rows <= MAX_FILTER_TERMS:
-            terms = sorted({row.term for row in measured.frame.select("term").collect()})
-            part = self._restricted_to(terms, positions)
+            asked = measured.frame.select("term", "positional").collect()
+            terms = sorted({row.term for row in asked})
+            placed = sorted({row.term for row in asked if row.positional})
+            part = self._restricted_to(terms, is_one_of("term", placed))
             postings = part.postings.where(is_one_of("term", terms)).repartition(partitions, "doc")
-            # These counts are as few as the probes just measured. The whole field's row sorts first.
+            # The counts are as few as the probes just measured. The whole field's row sorts first.
             counts = part.term_counts.coalesce(1).selectExpr(
                 *TERM_KEY,
                 "df",
@@ -72,7 +78,7 @@ class Index:
             )
             described = counts.join(F.broadcast(measured.frame), TERM_KEY)
             return postings.join(F.broadcast(described), TERM_KEY)
-        whole = self._restricted_to(None, positions)
+        whole = self._restricted_to(None, "true" if measured.totals["positional"] else "false")
         wanted = measured.narrowed(lambda frame: frame.select(*TERM_KEY).distinct())
         counts = lookup_join(whole.term_counts.drop("cf"), wanted, TERM_KEY, "left_semi")
         counts = counts.join(F.broadcast(whole.field_totals()), "field")
@@ -86,12 +92,15 @@ class Index:
         """Add stored columns to hits. Done after the top-k, this never shuffles the texts."""
         return lookup_join(self.documents.select("doc", *columns), hits, "doc")
 
-    def _restricted_to(self, terms: list[str] | None, positions: bool) -> "Index":
-        """An index that is cheap to read more than once and has at least these terms, or all."""
+    def _restricted_to(self, terms: list[str] | None, placed: str) -> "Index":
+        """An index that is cheap to read more than once and has at least these terms, or all.
+
+        Only the postings that meet the SQL condition ``placed`` keep their positions.
+        """
         counts = self.term_counts
         if terms is not None:
             counts = counts.where(is_one_of("term", [WHOLE_FIELD, *terms]))
-        return Index(self.documents, _trimmed(self.postings, positions), counts)
+        return Index(self.documents, _trimmed(self.postings, placed), counts)
 
 
 class UnsavedIndex(Index):
@@ -122,9 +131,9 @@ class UnsavedIndex(Index):
         # Document numbers last for one pass only, so posts are found by id.
         return fetch_by_id(hits, self._posts, *columns)
 
-    def _restricted_to(self, terms: list[str] | None, positions: bool) -> Index:
+    def _restricted_to(self, terms: list[str] | None, placed: str) -> Index:
         found = build_postings(self.documents, self._fields, only=terms)
-        postings = checkpoint(_trimmed(found, positions))
+        postings = checkpoint(_trimmed(found, placed))
         return Index(self.documents, postings, count_terms(postings))
 
 
@@ -133,5 +142,5 @@ def fetch_by_id(hits: DataFrame, posts: DataFrame, *columns: str) -> DataFrame:
     return lookup_join(posts.select("id", *columns), hits, "id").distinct()
 
 
-def _trimmed(postings: DataFrame, positions: bool) -> DataFrame:
-    return postings if positions else postings.drop("positions")
+def _trimmed(postings: DataFrame, placed: str) -> DataFrame:
+    return postings.withColumn("positions", F.expr(f"IF({placed}, positions, NULL)"))

@@ -10,6 +10,8 @@ until it finds enough of those.
 """
 
 import logging
+import math
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,13 +29,24 @@ _AUDITED = 256
 _FIRST_PROBES = 4
 
 
-def nearest_neighbours(
-    vectors: DataFrame, k: int, recall: float = 0.9, cell_size: int = 512, fan_out: int = 1024
-) -> DataFrame:
+@dataclass(frozen=True)
+class Effort:
+    """How hard to look.
+
+    The search must find the share ``recall`` of the true neighbours that score at least
+    ``min_score``. ``fan_out`` is the most leaders at the top, and per leader of the level above.
+    """
+
+    recall: float = 0.9
+    min_score: float = -math.inf
+    cell_size: int = 512
+    fan_out: int = 1024
+
+
+def nearest_neighbours(vectors: DataFrame, k: int, effort: Effort = Effort()) -> DataFrame:
     """``id, rank, related_id, score``: about the ``k`` largest inner products of each vector.
 
     ``vectors(id, embedding)`` has unique ids. Scores are exact; only the choice is approximate.
-    ``fan_out`` is the most leaders at the top, and per leader of the level above.
     """
     fingerprint = F.concat_ws(":", F.xxhash64("embedding"), F.hash("embedding"))
     marked = checkpoint(vectors.select("id", "embedding", fingerprint.alias("fingerprint")))
@@ -44,7 +57,7 @@ def nearest_neighbours(
     points = measure(copies.withColumn("asks", F.col("rank") == 1).drop("rank"))
     # Drawn by id, so that a vector with very many copies is all but sure to be answered exactly.
     audited = members.orderBy(F.xxhash64("id")).limit(_AUDITED).select("fingerprint")
-    lists = _checked_lists(points, audited, k + 1, recall, points.rows // cell_size, fan_out)
+    lists = _checked_lists(points, audited, k + 1, effort)
     named = lists.join(_askers(points.frame).select("query_id", "fingerprint"), "query_id")
     related = named.select("fingerprint", F.col("id").alias("related_id"), "score")
     others = lookup_join(members, related, "fingerprint").where("id != related_id")
@@ -56,20 +69,18 @@ def _askers(points: DataFrame) -> DataFrame:
     return points.where("asks").withColumnRenamed("id", "query_id")
 
 
-def _checked_lists(
-    points: Measured, audited: DataFrame, k: int, recall: float, cells: int, fan_out: int
-) -> DataFrame:
+def _checked_lists(points: Measured, audited: DataFrame, k: int, effort: Effort) -> DataFrame:
     """``query_id, id, score``: a full list of ``k`` points for each asker, possibly with itself."""
     everything, askers = points.frame.select("id", "embedding"), _askers(points.frame)
-    probes, truth = _FIRST_PROBES, None
-    while probes < cells:
+    cells, probes, truth = points.rows // effort.cell_size, _FIRST_PROBES, None
+    while 2 * probes <= cells:
         if truth is None:
             trial = askers.join(F.broadcast(audited), "fingerprint", "left_semi")
             truth = checkpoint(nearest(everything, trial, k))
-        found = checkpoint(_search_cells(points, k, probes, cells, fan_out))
-        reached = _recall(found, truth)
+        found = checkpoint(_search_cells(points, k, probes, cells, effort.fan_out))
+        reached = _recall(found, truth.where(F.col("score") >= effort.min_score))
         log.info("%d of %d cells hold %.3f of the true neighbours", probes, cells, reached)
-        if reached >= recall:
+        if reached >= effort.recall:
             return _completed(found, truth, everything, askers, k)
         probes *= 2
     return nearest(everything, askers, k)
@@ -116,7 +127,7 @@ def _recall(found: DataFrame, truth: DataFrame) -> float:
         .select(F.lit(1).alias("good"))
     )
     both = good.unionByName(bars.select("wanted"), allowMissingColumns=True)
-    return both.selectExpr("coalesce(sum(good) / sum(wanted), 0.0)").first()[0]
+    return both.selectExpr("coalesce(count(good) / sum(wanted), 1)").first()[0]
 
 
 def _completed(

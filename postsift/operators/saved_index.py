@@ -71,7 +71,7 @@ def indexing_steps(tables: Snapshot) -> DataFrame:
 
 
 def _write_documents(write, commit: Commit, posts: DataFrame, first_doc: int) -> DataFrame:
-    """Number and save the posts. Postings are built from the saved rows, whose numbers are final."""
+    """Number and save the posts. Postings come from the saved rows, whose numbers are final."""
     seen = Observation()
     numbered = posts.withColumn("doc", F.monotonically_increasing_id() + first_doc)
     saved = write(DOCUMENTS, numbered.observe(seen, (F.max("doc") + 1).alias("next_doc")))

@@ -12,7 +12,7 @@ _HLL_BITS = 14
 
 
 def vocabulary_growth(posts: DataFrame, day: str) -> DataFrame:
-    """Per field and ``day``: exact ``n_tokens``, and estimated ``n_terms`` and ``n_terms_so_far``."""
+    """Per field and ``day``: exact ``n_tokens``, estimated ``n_terms`` and ``n_terms_so_far``."""
     tokens = field_tokens(posts, day).select("field", day, F.explode("tokens").alias("term"))
     daily = tokens.groupBy("field", day).agg(
         F.count("*").alias("n_tokens"), F.hll_sketch_agg("term", _HLL_BITS).alias("sketch")

@@ -25,11 +25,13 @@ def words_seen(text: Column | str) -> Column:
     return F.array_distinct(standard_tokens(blank_hashtags(text)))
 
 
-def train(commit: Commit, posts: DataFrame, labels: int, caution: float = 200.0) -> None:
+def train(
+    commit: Commit, posts: DataFrame, labels: int, caution: float = 200.0, min_count: int = 10
+) -> None:
     """Learn the commonest ``labels`` tags of ``posts(text, tags)`` and save the model.
 
     A word is treated as if it had also been seen ``caution`` times with labels in their usual
-    shares, so that rare words say little.
+    shares, so that rare words say little. One seen fewer than ``min_count`` times says nothing.
     """
     uses = posts.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count("*").alias("n"))
     commit.replace(LABELS, top_k(uses, [], [F.desc("n"), "tag"], labels))
@@ -55,7 +57,8 @@ def train(commit: Commit, posts: DataFrame, labels: int, caution: float = 200.0)
             (F.zeroifnull(F.col("seen")[tag]) / share + caution) / (F.col("total") + caution)
         ),
     )
-    commit.replace(EVIDENCE, words.select("token", evidence.cast("array<float>").alias("embedding")))
+    known = words.where(F.col("total") >= min_count).withColumn("evidence", evidence)
+    commit.replace(EVIDENCE, known.selectExpr("token", "evidence::array<float> AS embedding"))
 
 
 def suggest(tables: Snapshot, posts: DataFrame, count: int) -> DataFrame:
@@ -74,7 +77,7 @@ def suggest(tables: Snapshot, posts: DataFrame, count: int) -> DataFrame:
 
 
 def success_rates(tables: Snapshot, suggestions: DataFrame, count: int) -> DataFrame:
-    """How often a labelled post gets one of its own ``tags``, against always naming the commonest."""
+    """How often a labelled post gets one of its ``tags``, against always naming the commonest."""
     names, _ = _labels(tables)
 
     def has_any(tags: Column) -> Column:

@@ -7,7 +7,7 @@ from postsift.functions.binding import computed_once, let
 from postsift.functions.text import blank_hashtags, standard_tokens
 from postsift.functions.vectors import norm
 from postsift.operators.joins import lookup_join, measure
-from postsift.operators.neighbours import nearest_neighbours
+from postsift.operators.neighbours import Effort, nearest_neighbours
 from postsift.operators.ranking import best_first, number_rows, top_k
 from postsift.operators.synonyms import synonym_links
 from postsift.session import checkpoint
@@ -73,8 +73,9 @@ def propose_synonyms(
     vectors = context_vectors(texts.select("text").distinct(), min_count)
     stops = stop_words.select(F.lower("word").alias("term"))
     words = lookup_join(vectors.where(~F.col("term").rlike(r"\p{Nd}")), stops, "term", "left_anti")
-    numbered = number_rows(words, ["term"]).select(F.col("ordinal").alias("id"), "term", "embedding")
-    close = nearest_neighbours(numbered, k).where(F.col("score") >= min_similarity)
+    numbered = number_rows(words, ["term"]).selectExpr("ordinal AS id", "term", "embedding")
+    alike = nearest_neighbours(numbered, k, Effort(min_score=min_similarity))
+    close = alike.where(F.col("score") >= min_similarity)
     names = measure(numbered.select("id", "term"))
     others = names.renamed("related_id", "synonym")
     named = lookup_join(lookup_join(close, names, "id"), others, "related_id")

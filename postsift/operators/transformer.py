@@ -81,5 +81,5 @@ def _mean_states(model, pieces: list[list[int]], width: int) -> pa.Array:
         states = model.run(None, inputs)[0]
         if states.shape[-1] != width:
             raise ValueError(f"the model's vectors have {states.shape[-1]} elements, not {width}")
-        vectors[texts] = states.mean(axis=1, where=mask[:, :, None], dtype=np.float64)
+        vectors[texts] = (mask[:, None].astype(states.dtype) @ states)[:, 0] / lengths[texts, None]
     return as_encoded(lengths, vectors)

@@ -47,4 +47,4 @@ def _digest() -> Column:
 
 def _encoded(rows: DataFrame, encoder: Encoder, update: int) -> DataFrame:
     encoded = checked(encoder.encode(rows, "text"), encoder.width)
-    return encoded.select("id", "digest", "added_in", F.lit(update).alias("encoded_in"), "embedding")
+    return encoded.withColumn("encoded_in", F.lit(update)).drop("text", "n_tokens")

@@ -121,25 +121,25 @@ def cloud_weights(
 def _significant_pairs(entries: DataFrame, by: Sequence[str], threshold: float) -> DataFrame:
     is_pair = F.col("term").contains(" ")
     words = entries.where(~is_pair).select(*by, "stem", "freq")
-    sizes = words.groupBy(*by).agg(F.expr("struct(sum(freq) AS total, max(freq) AS most) AS size"))
+    sizes = words.groupBy(*by).agg(F.sum("freq").alias("total"), F.max("freq").alias("most"))
+    # Nearly all pairs occur once. Such a pair scores highest when both its words are as rare, or
+    # both as common, as they can be; in a small cloud even that is too little, so none is joined.
+    extremes = ", ".join(_likelihood_ratio("1", count, count) for count in ("1", "most"))
+    hopeless = f"IF(2 * most < total, greatest({extremes}) < {threshold - 1e-3}, false)"
+    sizes = sizes.selectExpr(*by, f"struct(total, IF({hopeless}, 2, 1) AS needed) AS cloud")
     pairs = entries.where(is_pair)
-    pairs = lookup_join(pairs, sizes, by) if by else pairs.withColumn("size", sizes.scalar())
-    # For a given pair count, the ratio is largest when both words are as rare, or both as common,
-    # as they can be. That rules out nearly all pairs of a small cloud before they are joined.
-    extremes = ", ".join(_likelihood_ratio(count, count) for count in ("freq", "size.most"))
-    pairs = pairs.where(
-        f"IF(2 * size.most < size.total, greatest({extremes}) > {threshold - 1e-3}, true)"
-    )
+    pairs = lookup_join(pairs, sizes, by) if by else pairs.withColumn("cloud", sizes.scalar())
+    pairs = pairs.where("freq >= cloud.needed").select("*", "cloud.total")
     counts = measure(words)
     for key, place in (("first", 1), ("second", -1)):
         keyed = pairs.withColumn(key, _stem(F.substring_index("term", " ", place)))
         pairs = lookup_join(keyed, counts.renamed(*by, key, f"{key}_freq"), [*by, key])
-    score = _likelihood_ratio("first_freq", "second_freq")
+    score = _likelihood_ratio("freq", "first_freq", "second_freq")
     scored = pairs.selectExpr(*by, "term", "word", "freq", "first", "second", f"{score} AS score")
     return scored.where(F.col("score") > threshold)
 
 
-def _likelihood_ratio(first: str, second: str, both: str = "freq", total: str = "size.total") -> str:
+def _likelihood_ratio(both: str, first: str, second: str) -> str:
     """SQL for how much better dependence explains a pair's count than chance (Dunning, 1993)."""
 
     def log_likelihood(hits: str, trials: str, rate: str) -> str:
@@ -148,8 +148,8 @@ def _likelihood_ratio(first: str, second: str, both: str = "freq", total: str =
             f" + ({trials} - {hits}) * ln(greatest(1 - {rate}, 1e-10)))"
         )
 
-    elsewhere, others, chance = f"({second} - {both})", f"({total} - {first})", f"{second} / {total}"
-    return f"""IF({total} IN ({first}, {second}), 0, 2 * (
+    elsewhere, others, chance = f"({second} - {both})", f"(total - {first})", f"{second} / total"
+    return f"""IF(total IN ({first}, {second}), 0, 2 * (
         {log_likelihood(both, first, f"{both} / {first}")}
         + {log_likelihood(elsewhere, others, f"{elsewhere} / {others}")}
         - {log_likelihood(both, first, chance)}

@@ -36,7 +36,7 @@ def load_post_archives(
 def repair_post_archives(
     spark: SparkSession, data_dir: str, *, input_dir: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
-    """Make one sound JSON store of all files, salvaging what cut or concatenated ones still hold."""
+    """Make one sound JSON store of all files, salvaging what cut or concatenated ones hold."""
     archives = Archives.parse(_files(spark, data_dir, input_dir), salvage=True)
     posts = archives.posts()
     with TableFolder(spark, out_dir).commit() as commit:

@@ -1,10 +1,18 @@
 """What the jobs in ``archives`` return, in DuckDB SQL, where SQL can say it."""
 
-from postsift.plans.shared_sql import BEST_FIRST, best, index, json_string, lexical, query_terms
+from postsift.plans.shared_sql import (
+    BEST_FIRST,
+    best,
+    index,
+    json_string,
+    lexical,
+    query_terms,
+    strict_json,
+)
 
 _ARCHIVED = f"""elements AS (
     SELECT file_id, unnest(parsed -> '$[*]') AS e
-    FROM (SELECT *, (CASE WHEN json_valid(body) THEN body END)::JSON AS parsed FROM archive_files)
+    FROM (SELECT *, {strict_json("body")} AS parsed FROM archive_files)
     WHERE json_type(parsed) = 'ARRAY'),
 records AS (
     SELECT file_id,

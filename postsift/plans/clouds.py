@@ -63,7 +63,8 @@ def feed_to_word_clouds(
         index = save_index(commit, posts.drop("place"))
         found = keyword_search.search_by_content(index, terms, k, stored=["text"], ties=["text"])
         hits = commit.replace("query_hits", found.select(*by, "rank", "id", "score", "text"))
-        clouds = word_clouds.cloud_weights(word_clouds.count_hit_spellings(hits, stop_words, by), by)
+        spellings = word_clouds.count_hit_spellings(hits, stop_words, by)
+        clouds = word_clouds.cloud_weights(spellings, by)
         sizes = hits.groupBy(*by).agg(F.max("rank").alias("n_hits"))
         return commit.replace("query_clouds", clouds.join(sizes, by))
 

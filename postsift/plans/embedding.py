@@ -60,7 +60,8 @@ def embed_queries(
     encoder = encoder or inputs.token_encoder(spark, data_dir)
     requests = read_table(spark, data_dir, "search_requests").where(F.isnotnull("query_text"))
     encoded = encoder.encode(requests.select("query_text").distinct(), "query_text")
-    return lookup_join(requests, encoded, "query_text").select("request_id", "n_tokens", "embedding")
+    answered = lookup_join(requests, encoded, "query_text")
+    return answered.select("request_id", "n_tokens", "embedding")
 
 
 def embed_and_search(
@@ -81,7 +82,11 @@ def embed_and_search(
 
 
 def update_dense_index(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, encoder: Encoder | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    encoder: Encoder | None = None,
 ) -> DataFrame:
     """Bring the table of one vector per post up to date with the feed's latest texts.
 

@@ -60,7 +60,7 @@ def assign_chunks(spark: SparkSession, data_dir: str, *, chunk_size: int = CHUNK
     numbered = number_rows(valid.select("delivery_id"), ["delivery_id"])
     chunk = feed.chunk_number(chunk_size)
     size = F.least(F.lit(chunk_size), F.col("n_rows") - chunk * chunk_size).cast("int")
-    return numbered.select("delivery_id", "ordinal", chunk.alias("chunk"), size.alias("chunk_posts"))
+    return numbered.withColumns({"chunk": chunk, "chunk_posts": size}).drop("n_rows")
 
 
 def progress_curve(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:

@@ -71,7 +71,7 @@ def search_with_synonyms(spark: SparkSession, data_dir: str, *, k: int = 10) ->
 def search_synonym_chains(
     spark: SparkSession, data_dir: str, *, k: int = 10, decay: float = 0.5
 ) -> DataFrame:
-    """Search for synonyms of synonyms too, to any depth, each link costing a factor of ``decay``."""
+    """Search for synonyms of synonyms too, to any depth, each link costing a factor ``decay``."""
     listed = read_table(spark, data_dir, "term_synonyms")
     terms = synonyms.add_synonym_chains(inputs.saved_query_terms(spark, data_dir), listed, decay)
     return _best_posts(data_dir, terms, k)
@@ -108,7 +108,7 @@ def hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     matches = having_any_word(posts.select(tokens_of_both_fields().alias("tokens")), queries)
     counts = matches.groupBy("query_id").agg(F.count("*").alias("n_matches"))
     counted = queries.join(counts, "query_id", "left").fillna({"n_matches": 0})
-    return counted.selectExpr("query_text", "n_requests", "n_matches", "n_matches = 0 AS no_results")
+    return counted.drop("query_id").withColumn("no_results", F.col("n_matches") == 0)
 
 
 def suggest_spellings(spark: SparkSession, data_dir: str) -> DataFrame:

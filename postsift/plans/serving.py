@@ -20,7 +20,11 @@ _HIT = ("request_id", "rank", "engine", "id", "score", *_STORED)
 
 
 def serve_search_requests(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, encoder: Encoder | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    encoder: Encoder | None = None,
 ) -> DataFrame:
     """Answer every request by its own engine and number of hits, from the saved index and vectors.
 
@@ -42,9 +46,13 @@ def serve_search_requests(
 
 
 def request_word_clouds(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, encoder: Encoder | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    encoder: Encoder | None = None,
 ) -> DataFrame:
-    """Save what a results page shows, each request's hits and their word cloud; return the clouds."""
+    """Save what a results page shows, each request's hits and their cloud; return the clouds."""
     folder = TableFolder(spark, out_dir)
     requests = read_table(spark, data_dir, "search_requests", spread=True)
     service = inputs.search_service(folder, data_dir, encoder)
@@ -74,7 +82,7 @@ def search_hybrid(
     k: int = 10,
     depth: int = 50,
 ) -> DataFrame:
-    """Fuse the first ``depth`` hits of both engines by their ranks, as their scores do not compare."""
+    """Fuse the first ``depth`` hits of both engines by rank, as their scores do not compare."""
     queries = inputs.saved_query_texts(spark, data_dir)
     fused = fusion.fuse(*_both_rankings(queries, data_dir, encoder, depth), k)
     return fused.select("query_id", "rank", "id", "score", "lexical_rank", "dense_rank")

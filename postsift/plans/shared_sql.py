@@ -42,12 +42,19 @@ def instant(text: str) -> str:
                 + try_cast({text}[20] || {text}[24:25] AS INT)) END"""
 
 
+def strict_json(text: str) -> str:
+    """The text as JSON, or null. DuckDB alone would accept trailing commas, NaN and Infinity."""
+    outside_strings = rf"""regexp_replace({text}, '"(\\.|[^"\\])*"', '0', 'g')"""
+    lenient = rf"regexp_matches({outside_strings}, '(?i),\s*[\]}}]|nan|inf')"
+    return f"(CASE WHEN json_valid({text}) AND NOT {lenient} THEN {text} END)::JSON"
+
+
 def json_string(value: str) -> str:
     return f"CASE WHEN json_type({value}) = 'VARCHAR' THEN ({value}) ->> '$' END"
 
 
 def place_columns(text: str) -> str:
-    place = f"(CASE WHEN json_valid({text}) THEN {text} END)::JSON"
+    place = strict_json(text)
     point = f"({place} -> '$.coordinates.coordinates')"
     other = "lambda x: coalesce(json_type(x), '') NOT IN ('DOUBLE', 'BIGINT', 'UBIGINT')"
     return f"""coalesce(json_type({place}) = 'OBJECT', false) AS has_place,

@@ -47,7 +47,8 @@ def upsert_feed_into_store(
     folder = TableFolder(spark, out_dir)
     if not folder.has(CURRENT_POSTS.name):
         posts = read_table(spark, data_dir, "posts").distinct()
-        folder.replace(CURRENT_POSTS.name, posts.selectExpr("*", "bigint(NULL) AS last_delivery_id"))
+        untouched = posts.selectExpr("*", "bigint(NULL) AS last_delivery_id")
+        folder.replace(CURRENT_POSTS.name, untouched)
     deliveries = read_table(spark, data_dir, "feed_posts", spread=True)
     first, last = deliveries.agg(F.min("delivery_id"), F.max("delivery_id")).first()
     if first is not None:

@@ -116,8 +116,8 @@ def stream_index_updates(
     consume(stream, folder, partial(indexing.index_posts, rules=rules), "indexer", pace.follow)
     index = load_index(folder)
     counted = lookup_join(index.postings, index.dictionary().select(*TERM_KEY, "df"), TERM_KEY)
-    postings = lookup_join(counted, index.documents.select("doc", "delivery_id"), "doc")
-    return postings.selectExpr("delivery_id", *TERM_KEY, "id", "bigint(tf) AS tf", "positions", "df")
+    named = lookup_join(counted, index.documents.select("doc", "delivery_id"), "doc")
+    return named.selectExpr("delivery_id", *TERM_KEY, "id", "bigint(tf) AS tf", "positions", "df")
 
 
 def stream_embed_posts(

@@ -89,7 +89,7 @@ def search_operator_strings(
     index_dir: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Answer typed queries made of signs, quotes, fields, prefixes and boosts; quarantine others."""
+    """Answer typed queries with signs, quotes, fields, prefixes and boosts; quarantine others."""
     index, read = _index(spark, data_dir, index_dir), typed_queries.read_operator_strings
     return _answer_typed(TableFolder(spark, out_dir), data_dir, index, read, k)
 

@@ -80,7 +80,12 @@ def search_dense_cosine(
 
 
 def search_dense_feedback(
-    spark: SparkSession, data_dir: str, *, k: int = 5, refinements: int = 3, width: int = MODEL_WIDTH
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = 5,
+    refinements: int = 3,
+    width: int = MODEL_WIDTH,
 ) -> DataFrame:
     """Search after moving each query, several times, half way to the mean of its own hits."""
     vectors, queries = _distinct_vectors(spark, data_dir, width), _queries(spark, data_dir, width)

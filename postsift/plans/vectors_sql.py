@@ -3,7 +3,8 @@
 from postsift.plans.shared_sql import best, dot, usable
 
 SOUND = f"""v AS (SELECT * FROM post_vectors WHERE {usable("embedding")}),
-q AS (SELECT query_id, embedding::DOUBLE[] AS asked FROM saved_queries WHERE {usable("embedding")})"""
+q AS (
+    SELECT query_id, embedding::DOUBLE[] AS asked FROM saved_queries WHERE {usable("embedding")})"""
 
 PRODUCT = dot("embedding", "asked")
 

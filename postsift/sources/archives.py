@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from postsift.functions import json_values
 from postsift.functions.binding import computed_once, let
-from postsift.session import checkpoint
+from postsift.session import checkpoint, settings
 
 RECORD = (
     T.StructType()
@@ -31,6 +31,8 @@ _PLACE = T.StructType().add("place_id", T.StringType())
 
 POST_COLUMNS = ("id", "created_at", "author_id", "text", "hashtags", "place", "place_id")
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 # What may stand before the first element of a file, and between two elements.
 _SPACE = r"[ \t\r\n]*"
 _OPENING = rf"(?:{_SPACE}\[{_SPACE}\])*+{_SPACE}\[{_SPACE}"
@@ -49,7 +51,9 @@ def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
     The id comes from a folder named ``file_id=<id>``, or else is a hash of the path.
     """
     reader = spark.read.schema("body string")
-    files = reader.text(folder, wholetext=True, recursiveFileLookup=True)
+    # Left alone, Spark lists a tree of small folders with one task per folder.
+    with settings(spark, {_LISTING_TASKS: str(2 * spark.sparkContext.defaultParallelism)}):
+        files = reader.text(folder, wholetext=True, recursiveFileLookup=True)
     path = F.col("_metadata.file_path")
     named = F.regexp_extract(path, r"/file_id=(-?\d+)/[^/]*\z", 1).try_cast("bigint")
     file_id = F.coalesce(named, F.xxhash64(path))
@@ -91,7 +95,8 @@ class Archives:
         )
         raw = F.when(flaw.isNotNull(), F.to_json("element"))
         columns = [*labels, "damage", "pos", flaw.alias("flaw"), raw.alias("raw"), "record.*"]
-        return cls(checkpoint(records.select(*columns)))
+        # Small files make many nearly empty partitions, which would become as many output files.
+        return cls(checkpoint(records.select(*columns).hint("rebalance")))
 
     def posts(self) -> DataFrame:
         """The good records: ``file_id, pos``, the post, and whether the file was ``repaired``."""
@@ -113,14 +118,15 @@ class Archives:
 
 
 def _record(element: Column) -> Column:
-    return let(
-        json_values.typed(element, RECORD),
-        lambda stored: F.struct(
+    def as_post(stored: Column) -> Column:
+        place = F.nullif(F.to_json(stored["place"]), F.lit("null"))
+        return F.struct(
             *(stored[key].alias(key.lower()) for key in RECORD.names if key != "place"),
-            F.coalesce(F.nullif(F.to_json(stored["place"]), F.lit("null")), F.lit("[]")).alias("place"),
+            F.coalesce(place, F.lit("[]")).alias("place"),
             json_values.typed(stored["place"], _PLACE)["place_id"].alias("place_id"),
-        ),
-    )
+        )
+
+    return let(json_values.typed(element, RECORD), as_post)
 
 
 def _salvage(bodies: pa.Array) -> pa.Array:

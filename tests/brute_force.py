@@ -3,11 +3,15 @@
 import json
 import math
 from collections import Counter, defaultdict
+from contextlib import suppress
 from functools import cache
 from itertools import product
 
 import regex
 
+from postsift.functions.query_syntax import clauses_of
+from tests.support import records
+
 TOKEN = regex.compile(
     r"(?:[\p{L}\p{M}]+(?:['’.:][\p{L}\p{M}]+)*|\p{Nd}+(?:['’.,;]\p{Nd}+)*|_+)+"
 )
@@ -241,3 +245,56 @@ def _array(text: str) -> list | None:
     except ValueError:
         return None
     return value if isinstance(value, list) else None
+
+
+def _corpus(data_dir: str) -> Corpus:
+    return Corpus(records(data_dir, "posts"))
+
+
+def _typed_texts(data_dir: str) -> set[str]:
+    return {request["query_text"] for request in records(data_dir, "search_requests")} - {None}
+
+
+def clause_matches(data_dir: str, kind: str) -> list[tuple]:
+    alone = {"parent_id": None, "occur": "should"}
+    clauses = [c for c in records(data_dir, "query_clauses") if c["kind"] == kind]
+    return _corpus(data_dir).all_matches({c["clause_id"]: [c | alone] for c in clauses})
+
+
+def boolean_matches(data_dir: str) -> list[tuple]:
+    plain = {
+        key: clauses
+        for key, clauses in by_search(records(data_dir, "query_clauses")).items()
+        if all(c["kind"] == "term" and c["parent_id"] is None for c in clauses)
+    }
+    return _corpus(data_dir).all_matches(plain)
+
+
+def tree_hits(data_dir: str) -> list[tuple]:
+    return _corpus(data_dir).ten_best(by_search(records(data_dir, "query_clauses")))
+
+
+def operator_hits(data_dir: str) -> list[tuple]:
+    searches = {text: operator_clauses(text) or [] for text in _typed_texts(data_dir)}
+    return _corpus(data_dir).ten_best(searches)
+
+
+def syntax_hits(data_dir: str) -> list[tuple]:
+    """Takes the reading of each query on trust, as that has tests of its own."""
+    searches = {}
+    for text in _typed_texts(data_dir):
+        with suppress(ValueError):
+            searches[text] = [
+                clause | {"clause_id": clause["number"], "parent_id": clause["parent"]}
+                for clause in clauses_of(text)
+                if clause["kind"] not in ("term", "near") or tokens(clause["operand"])
+            ]
+    return _corpus(data_dir).ten_best(searches)
+
+
+def spellings(data_dir: str) -> list[tuple]:
+    return _corpus(data_dir).spelling_suggestions(_typed_texts(data_dir))
+
+
+def repaired_archives(data_dir: str) -> list[tuple]:
+    return [row for file in records(data_dir, "archive_files") for row in salvaged_records(**file)]

@@ -4,7 +4,10 @@ import pytest
 
 from postsift.operators.joins import BROADCAST_LIMIT
 from postsift.session import create_session
-from tests.support import DataFolder, settings
+from tests.odd_tables import add_odd_tables
+from tests.support import DataFolder
+
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=768m"
 
 
 @pytest.fixture(scope="session")
@@ -12,8 +15,9 @@ def spark():
     session = create_session(
         "local[4]",
         {
-            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.shuffle.partitions": "3",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -27,9 +31,14 @@ def sample_dir():
     return lambda scale: os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return add_odd_tables(DataFolder(tmp_path_factory.mktemp("odd"))).path
+
+
 @pytest.fixture
-def data(tmp_path):
-    """A data folder whose tables are all empty until a test adds rows."""
+def data(spark, tmp_path):
+    """A data folder to which a test adds the tables it needs."""
     return DataFolder(tmp_path / "data")
 
 
@@ -38,9 +47,18 @@ def out(tmp_path):
     return str(tmp_path / "out")
 
 
-@pytest.fixture(params=["broadcast", "shuffle"])
-def either_join(request, spark):
-    """Runs a test twice: as usual, and as if no table were small enough to broadcast."""
-    limits = {BROADCAST_LIMIT: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, limits if request.param == "shuffle" else {}):
-        yield request.param
+@pytest.fixture(scope="session")
+def no_broadcast(spark):
+    """A session in which no table counts as small, so every join takes its large-data path."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT, "-1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # No result may depend on the time zone either.
+    session.conf.set("spark.sql.session.timeZone", "Pacific/Chatham")
+    return session
+
+
+@pytest.fixture(params=["spark", "no_broadcast"])
+def either(request):
+    """Runs a test in both sessions."""
+    return request.getfixturevalue(request.param)

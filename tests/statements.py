@@ -1,4 +1,6 @@
-"""Each job whose result SQL can state, with that SQL."""
+"""Each job with an exact result, and a second way to get it: SQL, or else brute force."""
+
+from functools import partial
 
 from postsift.plans import (
     archives,
@@ -26,6 +28,7 @@ from postsift.plans import (
     vectors,
     vectors_sql,
 )
+from tests import brute_force
 
 STATEMENTS = {
     feed.validate_feed_text: feed_sql.TEXT_STATUS,
@@ -101,3 +104,14 @@ STATEMENTS = {
     streams.stream_hashtag_counts: streams_sql.HOURLY_HASHTAG_COUNTS,
     streams.stream_word_clouds: streams_sql.DAILY_CLOUDS,
 }
+
+MODELS = {
+    archives.repair_post_archives: brute_force.repaired_archives,
+    keywords.suggest_spellings: brute_force.spellings,
+    structured.match_near: partial(brute_force.clause_matches, kind="near"),
+    structured.match_fuzzy: partial(brute_force.clause_matches, kind="fuzzy"),
+    structured.match_boolean: brute_force.boolean_matches,
+    structured.search_clause_trees: brute_force.tree_hits,
+    structured.search_operator_strings: brute_force.operator_hits,
+    structured.search_query_syntax: brute_force.syntax_hits,
+}

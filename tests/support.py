@@ -4,7 +4,6 @@ import datetime
 import math
 import os
 import time
-from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
@@ -66,18 +65,6 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-@contextmanager
-def settings(spark, changes: dict[str, str]):
-    before = {key: spark.conf.get(key, None) for key in changes}
-    for key, value in changes.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 def rows(result) -> list[tuple]:
     """The rows of a DataFrame, an Arrow table or a list, as tuples in a fixed order."""
     if isinstance(result, DataFrame):
@@ -92,7 +79,7 @@ def assert_same_rows(actual, expected) -> None:
     actual, expected = rows(actual), rows(expected)
     for got, wanted in zip(actual, expected):
         assert _close(got, wanted), f"{got!r:.600} != {wanted!r:.600}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
 def assert_agrees_with_sql(result: DataFrame, data_dir: str, sql: str) -> int:
