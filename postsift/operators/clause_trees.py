@@ -19,6 +19,7 @@ from postsift.operators.clauses import score_leaves
 from postsift.operators.index import Index
 from postsift.operators.joins import lookup_join, measure
 from postsift.operators.keyword_search import FIELD_WEIGHTS, Weights
+from postsift.operators.ranking import best_first, top_k
 from postsift.session import checkpoint
 
 # The plan of a very deep tree is cut after this many levels.
@@ -27,6 +28,11 @@ _LEVELS_PER_PLAN = 8
 _DOCUMENT = ["search_id", "doc", "id"]
 
 
+def best_matches(index: Index, clauses: DataFrame, k: int) -> DataFrame:
+    """``search_id, doc, id, score, rank``: the ``k`` best documents of each search."""
+    return top_k(score_searches(index, clauses), ["search_id"], best_first(), k)
+
+
 def score_searches(index: Index, clauses: DataFrame, weights: Weights = FIELD_WEIGHTS) -> DataFrame:
     """``search_id, doc, id, score`` for every document that a search matches."""
     reachable, depth = _reachable(clauses)

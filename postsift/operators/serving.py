@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsift.operators import keyword_search
+from postsift.operators.clause_trees import best_matches
 from postsift.operators.encoders import Encoder
 from postsift.operators.index import Index
 from postsift.operators.joins import lookup_join
 from postsift.operators.ranking import SHALLOW_K, with_row_key
+from postsift.operators.typed_queries import read_full_syntax
 from postsift.operators.vector_search import nearest
 from postsift.session import checkpoint, side_by_side
 
@@ -50,11 +52,16 @@ def for_each_request(requests: DataFrame, per_page: DataFrame, how: str = "inner
 
 @dataclass(frozen=True)
 class SearchService:
-    """Both engines over one collection; ``vectors`` has the ``doc`` numbers of the index."""
+    """Both engines over one collection; ``vectors`` has the ``doc`` numbers of the index.
+
+    With ``syntax``, the lexical engine obeys operators and finds nothing for a broken query.
+    Without it, a query is just its words.
+    """
 
     index: Index
     vectors: DataFrame
     encoder: Encoder
+    syntax: bool = False
 
     def pages(self, requests: DataFrame) -> DataFrame:
         """``PAGE, rank, doc, id, score``: the hits of each distinct valid request."""
@@ -64,7 +71,7 @@ class SearchService:
         search = ["query_text", "engine", "deep"]
         searches = with_row_key(pages.select(*search).distinct(), "query_id")
         runs = [
-            partial(self._search, searches.where(_is(engine=engine, deep=deep)), engine, k)
+            partial(self._search, searches.where(_in_run(engine, deep)), engine, k)
             for engine, deep, k in pages.groupBy("engine", "deep").max("top_k").collect()
         ]
         found = side_by_side(pages.sparkSession, *runs) or [self._search(searches, "lexical", 1)]
@@ -73,13 +80,16 @@ class SearchService:
         return hits.where("rank <= top_k").select(*PAGE, "rank", "doc", "id", "score")
 
     def _search(self, queries: DataFrame, engine: str, k: int) -> DataFrame:
+        if engine == "lexical" and self.syntax:
+            clauses, _ = read_full_syntax(queries.withColumnRenamed("query_id", "search_id"))
+            return best_matches(self.index, clauses, k).withColumnRenamed("search_id", "query_id")
         if engine == "lexical":
             return keyword_search.search(self.index, keyword_search.query_terms(queries), k)
         encoded = self.encoder.encode(queries, "query_text").select("query_id", "embedding")
         return nearest(self.vectors, encoded, k)
 
 
-def _is(engine: str, deep: bool) -> Column:
+def _in_run(engine: str, deep: bool) -> Column:
     return (F.col("engine") == engine) & (F.col("deep") == deep)
 
 

@@ -40,7 +40,9 @@ def token_encoder(
     return TokenMeanEncoder(read_table(spark, data_dir, "token_vectors"), width, max_tokens)
 
 
-def search_service(folder: TableFolder, data_dir: str, encoder: Encoder | None) -> SearchService:
+def search_service(
+    folder: TableFolder, data_dir: str, encoder: Encoder | None, syntax: bool = False
+) -> SearchService:
     """Both engines over the index in ``folder``, with vectors saved for its current documents.
 
     A folder must always be served with the same encoder.
@@ -54,7 +56,7 @@ def search_service(folder: TableFolder, data_dir: str, encoder: Encoder | None)
         with folder.commit() as commit:
             commit.replace(_DOCUMENT_VECTORS, vectors)
             commit.facts["encoded_documents"] = documents
-    return SearchService(index, folder.read(_DOCUMENT_VECTORS), encoder)
+    return SearchService(index, folder.read(_DOCUMENT_VECTORS), encoder, syntax)
 
 
 def saved_query_terms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postsift.functions.query_syntax import clauses_of
 from postsift.operators import fusion, keyword_search, serving, word_clouds
 from postsift.operators.encoders import Encoder
 from postsift.operators.joins import measure
@@ -31,18 +32,41 @@ def serve_search_requests(
     It saves the hits, the invalid requests with a reason, and the valid ones that found nothing.
     """
     folder, requests = TableFolder(spark, out_dir), read_table(spark, data_dir, "search_requests")
-    service = inputs.search_service(folder, data_dir, encoder)
-    pages = measure(service.index.fetch(service.pages(requests), *_STORED))
-    answered = pages.narrowed(lambda hits: hits.where(F.col("rank") == 1).select(*PAGE))
-    with folder.commit() as commit:
-        commit.replace_all(
-            {
-                HITS: for_each_request(requests, pages).select(*_HIT),
-                "invalid_requests": serving.invalid_requests(requests),
-                "empty_requests": for_each_request(requests, answered, "left_anti"),
-            }
-        )
-    return folder.read(HITS)
+    return _serve(folder, inputs.search_service(folder, data_dir, encoder), requests)
+
+
+def serve_typed_requests(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    encoder: Encoder | None = None,
+) -> DataFrame:
+    """Answer every request as a search form does, obeying the operators typed in a lexical one."""
+    folder, requests = TableFolder(spark, out_dir), read_table(spark, data_dir, "search_requests")
+    return _serve(folder, inputs.search_service(folder, data_dir, encoder, syntax=True), requests)
+
+
+def search_posts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    query: str,
+    engine: str = "lexical",
+    k: int = 10,
+    out_dir: str | None = None,
+    encoder: Encoder | None = None,
+) -> DataFrame:
+    """Answer one query from the saved index and vectors, which are built if there are none."""
+    if engine not in ("lexical", "dense"):
+        raise ValueError(f"the engine is lexical or dense, not {engine!r}")
+    if engine == "lexical":
+        # Tell the user about broken syntax before any work is done.
+        clauses_of(query)
+    service = inputs.search_service(TableFolder(spark, out_dir), data_dir, encoder, syntax=True)
+    request = spark.range(1).select(F.lit(query), F.lit(engine), F.lit(k)).toDF(*PAGE)
+    hits = service.index.fetch(service.pages(request), *_STORED, "hashtags")
+    return hits.select("rank", "id", "score", *_STORED, "hashtags").orderBy("rank")
 
 
 def request_word_clouds(
@@ -104,6 +128,20 @@ def rerank_lexical_by_dense(
     return hits.select("query_id", "rank", "id", "score", "lexical_score")
 
 
+def _serve(folder: TableFolder, service: serving.SearchService, requests: DataFrame) -> DataFrame:
+    pages = measure(service.index.fetch(service.pages(requests), *_STORED))
+    answered = pages.narrowed(lambda hits: hits.where(F.col("rank") == 1).select(*PAGE))
+    with folder.commit() as commit:
+        commit.replace_all(
+            {
+                HITS: for_each_request(requests, pages).select(*_HIT),
+                "invalid_requests": serving.invalid_requests(requests),
+                "empty_requests": for_each_request(requests, answered, "left_anti"),
+            }
+        )
+    return folder.read(HITS)
+
+
 def _both_rankings(
     queries: DataFrame, data_dir: str, encoder: Encoder | None, k: int
 ) -> list[DataFrame]:

@@ -48,6 +48,7 @@ def collect_feed_stream(
     *,
     out_dir: str | None = None,
     rules: Sequence[str] = DEFAULT_RULES,
+    posts_per_file: int = 0,
     pace: Pace = ALL_AT_ONCE,
 ) -> DataFrame:
     """The collector: append the deliveries that meet a rule to the JSON store.
@@ -56,7 +57,8 @@ def collect_feed_stream(
     """
     folder = TableFolder(spark, out_dir)
     stream = stream_table(spark, data_dir, "feed_posts", pace.files_per_batch)
-    consume(stream, folder, partial(collector.collect, rules=rules), "collector", pace.follow)
+    consumer = partial(collector.collect, rules=rules, posts_per_file=posts_per_file)
+    consume(stream, folder, consumer, "collector", pace.follow)
     return read_store(folder)
 
 

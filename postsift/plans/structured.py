@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsift.operators import typed_queries
-from postsift.operators.clause_trees import score_searches
+from postsift.operators.clause_trees import best_matches, score_searches
 from postsift.operators.clauses import match_clauses, once_per_post
 from postsift.operators.index import Index
-from postsift.operators.ranking import best_first, top_k, with_row_key
+from postsift.operators.ranking import with_row_key
 from postsift.operators.saved_index import load_index
 from postsift.plans import inputs
 from postsift.session import side_by_side
@@ -78,7 +78,8 @@ def search_clause_trees(
     With ``index_dir`` they are answered from the index saved there instead of from ``posts``.
     """
     clauses = read_table(spark, data_dir, "query_clauses")
-    return _best(_index(spark, data_dir, index_dir), clauses, k)
+    hits = best_matches(_index(spark, data_dir, index_dir), clauses, k)
+    return hits.select("search_id", "rank", "id", "score")
 
 
 def search_operator_strings(
@@ -118,11 +119,6 @@ def _index(spark: SparkSession, data_dir: str, index_dir: str | None) -> Index:
     return inputs.post_index(spark, data_dir)
 
 
-def _best(index: Index, clauses: DataFrame, k: int) -> DataFrame:
-    hits = top_k(score_searches(index, clauses), ["search_id"], best_first(), k)
-    return hits.select("search_id", "rank", "id", "score")
-
-
 def _answer_typed(
     folder: TableFolder,
     data_dir: str,
@@ -135,7 +131,7 @@ def _answer_typed(
     clauses, rejected = read(searches)
     hits, _ = side_by_side(
         folder.spark,
-        lambda: _best(index, clauses, k),
+        lambda: best_matches(index, clauses, k),
         lambda: folder.replace("rejected_queries", rejected.drop("search_id")),
     )
     return hits.join(searches, "search_id").select("query_text", "rank", "id", "score")

@@ -54,10 +54,12 @@ def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
     # Left alone, Spark lists a tree of small folders with one task per folder.
     with settings(spark, {_LISTING_TASKS: str(2 * spark.sparkContext.defaultParallelism)}):
         files = reader.text(folder, wholetext=True, recursiveFileLookup=True)
-    path = F.col("_metadata.file_path")
-    named = F.regexp_extract(path, r"/file_id=(-?\d+)/[^/]*\z", 1).try_cast("bigint")
-    file_id = F.coalesce(named, F.xxhash64(path))
-    return files.select(file_id.alias("file_id"), path.alias("path"), "body")
+    bodies = files.select(F.input_file_name().alias("path"), "body")
+    # Spark lists a file of no bytes but gives no row for it, and it must not vanish unreported.
+    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
+    every = bodies.join(listed, "path", "full").fillna({"body": ""})
+    named = F.regexp_extract("path", r"/file_id=(-?\d+)/[^/]*\z", 1).try_cast("bigint")
+    return every.select(F.coalesce(named, F.xxhash64("path")).alias("file_id"), "path", "body")
 
 
 @dataclass(frozen=True)
@@ -95,8 +97,7 @@ class Archives:
         )
         raw = F.when(flaw.isNotNull(), F.to_json("element"))
         columns = [*labels, "damage", "pos", flaw.alias("flaw"), raw.alias("raw"), "record.*"]
-        # Small files make many nearly empty partitions, which would become as many output files.
-        return cls(checkpoint(records.select(*columns).hint("rebalance")))
+        return cls(checkpoint(records.select(*columns)))
 
     def posts(self) -> DataFrame:
         """The good records: ``file_id, pos``, the post, and whether the file was ``repaired``."""

@@ -15,8 +15,10 @@ def create_store(commit: Commit, posts: DataFrame) -> None:
     commit.replace(STORE, _with_stored_keys(posts), JSON_LINES)
 
 
-def append_to_store(commit: Commit, posts: DataFrame) -> None:
-    commit.append(STORE, _with_stored_keys(posts), JSON_LINES)
+def append_to_store(commit: Commit, posts: DataFrame, posts_per_file: int = 0) -> None:
+    """Add new files to the store, of at most ``posts_per_file`` posts unless that is 0."""
+    layout = {**JSON_LINES, "maxRecordsPerFile": posts_per_file}
+    commit.append(STORE, _with_stored_keys(posts), layout)
 
 
 def read_store(tables: Snapshot) -> DataFrame:

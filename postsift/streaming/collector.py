@@ -22,12 +22,14 @@ UNIQUE_POSTS = KeyedTable("unique_posts", ["id"], sums=["n_deliveries"], earlies
 SIZE_BUDGET = 512 * 2**20
 
 
-def collect(commit: Commit, deliveries: DataFrame, rules: Sequence[str]) -> None:
+def collect(
+    commit: Commit, deliveries: DataFrame, rules: Sequence[str], posts_per_file: int = 0
+) -> None:
     """Append the accepted deliveries to the store, and set those with unusable text aside."""
     posts = feed.as_stored_posts(feed.accepted_deliveries(deliveries, rules))
     side_by_side(
         commit.spark,
-        lambda: append_to_store(commit, posts),
+        lambda: append_to_store(commit, posts, posts_per_file),
         lambda: commit.append(feed.REJECTED, feed.rejected_deliveries(deliveries)),
     )
 
@@ -86,6 +88,7 @@ class CappedCollector:
             lambda: commit.append(LEDGER, ledger.where(stored).withColumn("chunk", chunk)),
         )
         commit.facts["stored_bytes"] = last["running_bytes"] if last else bytes_before
+        commit.facts["budget"] = self.budget
         if self.is_full(commit):
             log.info("the store has reached its budget of %d bytes", self.budget)
 

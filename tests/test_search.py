@@ -133,6 +133,16 @@ def test_invalid_and_fruitless_requests_are_listed(spark, five, out):
     assert reasons == [(2, "no query text"), (3, "top_k below 1"), (4, "no engine")]
 
 
+def test_typed_requests_obey_operators_only_in_the_lexical_engine(spark, five):
+    asked = [(text, 2, "lexical") for text in SCORES] + [("-job", 2, "dense")]
+    five.add("search_requests", [(n, START, *row) for n, row in enumerate(asked)])
+    five.add("token_vectors", [("job", [0.5] * 32)])
+    lists = [*SCORES.values(), [(1, 8.0), (2, 8.0)]]
+    expected = [(n, *hit) for n, hits in enumerate(lists) for hit in hits[:2]]
+    hits = serving.serve_typed_requests(spark, five.path)
+    assert_same_rows(hits.selectExpr("request_id", "id", "round(score, 6)"), expected)
+
+
 def test_a_folder_of_archives_is_indexed_and_searched(spark, tmp_path, out):
     mixed, sound, cut = archive_bodies()[:3]
     files = tmp_path / "files"
