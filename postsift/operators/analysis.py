@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postsift.functions.literals import MAX_FILTER_KEYS, is_one_of
 from postsift.functions.text import format_hashtags, standard_tokens
 
 # Each searchable field, with the expression that gives its tokens.
@@ -47,7 +48,8 @@ def build_postings(
     """
     placed = "arrays_zip(term, pos)"
     if only is not None:
-        placed = f"filter({placed}, token -> {is_one_of('token.term', [WHOLE_FIELD, *only])})"
+        wanted = is_one_of("token.term", [WHOLE_FIELD, *only], per_list=MAX_FILTER_KEYS)
+        placed = f"filter({placed}, token -> {wanted})"
     return (
         field_tokens(documents, "doc", "id", fields=fields)
         .selectExpr(
@@ -84,12 +86,3 @@ def count_terms(postings: DataFrame) -> DataFrame:
     return postings.groupBy("field", "term").agg(
         F.count_if(F.col("tf") > 0).alias("df"), F.sum("tf").alias("cf")
     )
-
-
-def is_one_of(name: str, values: Iterable[str]) -> str:
-    """SQL for ``name IN values``, with the values in hexadecimal so that none needs quoting.
-
-    ``Column.isin`` gives the same filter, but calls into the JVM once per value.
-    """
-    literals = ", ".join(f"string(X'{value.encode().hex()}')" for value in values)
-    return f"{name} IN ({literals})" if literals else "false"

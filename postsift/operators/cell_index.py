@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postsift.functions.literals import is_one_of
 from postsift.functions.matrices import as_lists, as_matrix
 from postsift.operators import clustering
 from postsift.operators.joins import measure
@@ -59,7 +60,7 @@ def search_cell_index(
     routed = F.explode(nearest_cells(tables.spark, centres, count))
     probes = measure(queries.select("query_id", "embedding", routed.alias("cell")))
     wanted = probes.frame.agg(F.collect_set("cell")).first()[0]
-    return nearest(tables.read(MEMBERS).where(F.col("cell").isin(wanted)), probes, k).drop("cell")
+    return nearest(tables.read(MEMBERS).where(is_one_of("cell", wanted)), probes, k).drop("cell")
 
 
 def nearest_cells(spark: SparkSession, centres: np.ndarray, count: int) -> Column:

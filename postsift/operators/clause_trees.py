@@ -50,25 +50,34 @@ def score_searches(index: Index, clauses: DataFrame, weights: Weights = FIELD_WE
         F.when(F.col("pinned") | (F.col("field") == field), F.col("score")).alias(branch)
         for branch, field in branches.items()
     )
-    matches = leaves.select(*_DOCUMENT, "clause_id", *in_branch)
-    for level in range(depth, 0, -1):
-        matches = _close_groups(lookup_join(matches, links, "clause_id"), list(branches), level)
-        if level > 1 and (level % _LEVELS_PER_PLAN == 0 or not links.is_small):
-            matches = checkpoint(matches)
+    scored = leaves.select(*_DOCUMENT, "clause_id", "nested", *in_branch)
+
+    def close(matches: DataFrame, level: int) -> DataFrame:
+        return _close_groups(lookup_join(matches, links, "clause_id"), list(branches), level)
+
+    top_level = scored.where("NOT nested").drop("nested")
+    if depth > 1:
+        inner = scored.where("nested").drop("nested")
+        for level in range(depth, 1, -1):
+            inner = close(inner, level)
+            if level % _LEVELS_PER_PLAN == 0 or not links.is_small:
+                inner = checkpoint(inner)
+        top_level = top_level.unionByName(inner)
     score = sum(weights[field] * F.zeroifnull(branch) for branch, field in branches.items())
-    return matches.select(*_DOCUMENT, score.alias("score"))
+    return close(top_level, 1).select(*_DOCUMENT, score.alias("score"))
 
 
 def _reachable(clauses: DataFrame) -> tuple[DataFrame, int]:
     """The clauses that hang from the top of their search, with their ``depth``, and the largest."""
-    levels = [clauses.where(F.isnull("parent_id"))]
-    while True:
-        groups = levels[-1].where(F.col("kind") == "group")
-        parents = measure(groups.select("search_id", F.col("clause_id").alias("parent_id")))
-        if parents.rows == 0:
-            break
-        levels.append(lookup_join(clauses, parents, ["search_id", "parent_id"], "left_semi"))
-    numbered = (level.withColumn("depth", F.lit(n)) for n, level in enumerate(levels, start=1))
+    groups = "count_if(kind = 'group')"
+    levels = [measure(clauses.where(F.isnull("parent_id")), groups=groups)]
+    while levels[-1].totals["groups"]:
+        parents = levels[-1].narrowed(
+            lambda rows: rows.where("kind = 'group'").selectExpr("search_id", "clause_id parent_id")
+        )
+        members = lookup_join(clauses, parents, ["search_id", "parent_id"], "left_semi")
+        levels.append(measure(members, groups=groups))
+    numbered = (level.frame.withColumn("depth", F.lit(n)) for n, level in enumerate(levels, 1))
     return reduce(DataFrame.unionByName, numbered), len(levels)
 
 

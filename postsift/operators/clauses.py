@@ -1,7 +1,7 @@
 """Matching and scoring single search clauses.
 
-A clause is a row of ``clause_id, kind, field, operand, boost``, with ``slop`` for ``near``,
-``max_edits`` for ``fuzzy`` and ``upper_bound, include_lower, include_upper`` for ``range``.
+A clause is a row of ``clause_id, parent_id, kind, field, operand, boost``. A ``near`` clause adds
+``slop``, a ``fuzzy`` one ``max_edits`` and a ``range`` its upper end and which ends count.
 
 Every kind is first rewritten into probes, the dictionary terms it stands for. Patterns are thus
 tried once per distinct term, not once per occurrence, and all clauses share one pass over the
@@ -37,8 +37,8 @@ FUZZY_VARIANTS = 50
 # Patterns are joined to the dictionary on up to this many code points of their literal start.
 _START_LENGTH = 3
 
-_LEAF = ["clause_id", "kind", "pinned", "field", "boost"]
-_MATCH = ["doc", "id", "clause_id", "pinned", "field"]
+_LEAF = ["clause_id", "nested", "kind", "pinned", "field", "boost"]
+_MATCH = ["doc", "id", "clause_id", "nested", "pinned", "field"]
 
 
 def match_clauses(index: Index, clauses: DataFrame, weights: Weights = FIELD_WEIGHTS) -> DataFrame:
@@ -59,9 +59,10 @@ def once_per_post(scores: DataFrame, by: str) -> DataFrame:
 
 
 def score_leaves(index: Index, clauses: DataFrame, weights: Weights = FIELD_WEIGHTS) -> DataFrame:
-    """``clause_id, pinned, field, doc, id, score`` for every field that matches a clause.
+    """``clause_id, nested, pinned, field, doc, id, score`` for every field that matches a clause.
 
-    The score has the clause's boost but no field weight. ``pinned`` clauses name their field.
+    The score has the clause's boost but no field weight. ``pinned`` clauses name their field, and
+    ``nested`` ones stand in a group.
     """
     placed = _in_each_field(_of_kinds(clauses, LEAF_KINDS), weights)
     leaves = measure(placed, kinds="concat_ws(' ', collect_set(kind))")
@@ -82,7 +83,9 @@ def _in_each_field(clauses: DataFrame, weights: Weights) -> DataFrame:
     every = F.lit(list(weights))
     pinned = F.expr("field IS NOT NULL AND kind != 'all'")
     fields = F.when(F.col("pinned"), F.array_intersect(every, F.array("field"))).otherwise(every)
-    marked = clauses.withColumns({"pinned": pinned, "boost": F.expr("coalesce(boost, 1)")})
+    marked = clauses.withColumns(
+        {"pinned": pinned, "nested": F.isnotnull("parent_id"), "boost": F.expr("ifnull(boost, 1)")}
+    )
     return marked.withColumn("field", F.explode(fields))
 
 
@@ -181,7 +184,7 @@ def _term_scores(matches: DataFrame) -> DataFrame:
 
 def _phrase_scores(matches: DataFrame) -> DataFrame:
     """Gather one position list per word of the phrase, and look only at fields that have all."""
-    in_order = Window.partitionBy("doc", "clause_id", "field").orderBy("word")
+    in_order = Window.partitionBy(*_MATCH).orderBy("word")
     phrase = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     placed = matches.where(F.isnotnull("positions")).withColumn("found", F.count("*").over(phrase))
     gathered = placed.where("found = words").withColumns(

@@ -1,27 +1,19 @@
 """The positional index as searches see it, whether it is saved or derived on demand."""
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsift.operators.analysis import (
-    WHOLE_FIELD,
-    Fields,
-    build_postings,
-    count_terms,
-    field_tokens,
-    is_one_of,
-    post_fields,
-)
-from postsift.operators.joins import lookup_join, measure
+from postsift.functions.literals import MAX_FILTER_KEYS, is_one_of
+from postsift.operators import analysis
+from postsift.operators.analysis import WHOLE_FIELD, Fields
+from postsift.operators.joins import Measured, lookup_join, measure, point_lookup
 from postsift.session import checkpoint, shuffle_partitions
 
 TERM_KEY = ["field", "term"]
 
-# The terms of up to this many probes become a filter on the scan; more are found by a join alone.
-MAX_FILTER_TERMS = 5000
-
 
 class Index:
     """Three tables that describe a collection.
@@ -36,15 +28,9 @@ class Index:
         self.postings = postings
         self.term_counts = term_counts
 
-    def field_totals(self) -> DataFrame:
-        """``field, n, avg_len`` over the documents that have a token in the field."""
-        whole = self.term_counts.where(F.col("term") == WHOLE_FIELD)
-        return whole.selectExpr("field", "df AS n", "try_divide(cf, df) AS avg_len")
-
     def dictionary(self) -> DataFrame:
-        """``field, term, df, cf, n, avg_len`` for every term."""
-        terms = self.term_counts.where(F.col("term") != WHOLE_FIELD)
-        return terms.join(F.broadcast(self.field_totals()), "field")
+        """``field, term, df, cf`` for every term, with its field's ``n`` and ``avg_len``."""
+        return _with_field_totals(self.term_counts).where(F.col("term") != WHOLE_FIELD)
 
     def vocabulary(self) -> DataFrame:
         """``field, term, df`` for every term."""
@@ -61,46 +47,56 @@ class Index:
         """
         if "positional" not in probes.columns:
             probes = probes.withColumn("positional", F.lit(False))
-        measured = measure(probes, positional="count_if(positional)")
-        partitions = shuffle_partitions(probes.sparkSession)
-        if measured.is_small and measured.rows <= MAX_FILTER_TERMS:
-            asked = measured.frame.select("term", "positional").collect()
-            terms = sorted({row.term for row in asked})
-            placed = sorted({row.term for row in asked if row.positional})
-            part = self._restricted_to(terms, is_one_of("term", placed))
-            postings = part.postings.where(is_one_of("term", terms)).repartition(partitions, "doc")
-            # The counts are as few as the probes just measured. The whole field's row sorts first.
-            counts = part.term_counts.coalesce(1).selectExpr(
-                *TERM_KEY,
-                "df",
-                "first(df) OVER (PARTITION BY field ORDER BY term) AS n",
-                "first(try_divide(cf, df)) OVER (PARTITION BY field ORDER BY term) AS avg_len",
-            )
-            described = counts.join(F.broadcast(measured.frame), TERM_KEY)
-            return postings.join(F.broadcast(described), TERM_KEY)
-        whole = self._restricted_to(None, "true" if measured.totals["positional"] else "false")
-        wanted = measured.narrowed(lambda frame: frame.select(*TERM_KEY).distinct())
-        counts = lookup_join(whole.term_counts.drop("cf"), wanted, TERM_KEY, "left_semi")
-        counts = counts.join(F.broadcast(whole.field_totals()), "field")
-        described = measure(lookup_join(measured.frame, counts, TERM_KEY))
-        if described.is_small:
-            postings = lookup_join(whole.postings, wanted, TERM_KEY, "left_semi")
-            return lookup_join(postings.repartition(partitions, "doc"), described, TERM_KEY)
-        return lookup_join(whole.postings, described, TERM_KEY).repartition(partitions, "doc")
+        measured = measure(probes)
+        if measured.is_small and measured.rows <= MAX_FILTER_KEYS:
+            return self._matches_by_filter(measured.frame)
+        return self._matches_by_join(measured)
 
     def fetch(self, hits: DataFrame, *columns: str) -> DataFrame:
-        """Add stored columns to hits. Done after the top-k, this never shuffles the texts."""
-        return lookup_join(self.documents.select("doc", *columns), hits, "doc")
+        """Add stored columns to hits. Done after the top-k, this reads few texts and moves none."""
+        return point_lookup(self.documents.select("doc", *columns), hits, "doc")
+
+    def _matches_by_filter(self, probes: DataFrame) -> DataFrame:
+        asked = probes.select("term", "positional").collect()
+        terms = {row.term for row in asked}
+        positional = is_one_of("term", (row.term for row in asked if row.positional))
+        needed = terms | {WHOLE_FIELD}
+        postings, counts = self._restricted(
+            _keep_positions(self._postings_of(needed), positional),
+            lambda table: table.where(is_one_of("term", needed)),
+        )
+        # The counts are as few as the probes. In each field the whole field's row sorts first.
+        totals = counts.coalesce(1).selectExpr(
+            *TERM_KEY,
+            "df",
+            "first(df) OVER (PARTITION BY field ORDER BY term) AS n",
+            "first(try_divide(cf, df)) OVER (PARTITION BY field ORDER BY term) AS avg_len",
+        )
+        if WHOLE_FIELD not in terms:
+            postings = postings.where(F.col("term") > WHOLE_FIELD)
+        described = totals.join(F.broadcast(probes), TERM_KEY)
+        return _by_document(postings).join(F.broadcast(described), TERM_KEY)
+
+    def _matches_by_join(self, probes: Measured) -> DataFrame:
+        listed = probes.frame.withColumn("term", F.explode(F.array("term", F.lit(WHOLE_FIELD))))
+        needed = measure(listed.groupBy("term").agg(F.max("positional").alias("placed")))
+        postings, counts = self._restricted(
+            _keep_positions(lookup_join(self.postings, needed, "term"), "placed").drop("placed"),
+            lambda table: lookup_join(table, needed, "term", "left_semi"),
+        )
+        described = measure(lookup_join(probes.frame, _with_field_totals(counts), TERM_KEY))
+        if described.is_small:
+            return lookup_join(_by_document(postings), described, TERM_KEY)
+        return _by_document(lookup_join(postings, described, TERM_KEY))
 
-    def _restricted_to(self, terms: list[str] | None, placed: str) -> "Index":
-        """An index that is cheap to read more than once and has at least these terms, or all.
+    def _postings_of(self, terms: set[str]) -> DataFrame:
+        return self.postings.where(is_one_of("term", terms))
 
-        Only the postings that meet the SQL condition ``placed`` keep their positions.
-        """
-        counts = self.term_counts
-        if terms is not None:
-            counts = counts.where(is_one_of("term", [WHOLE_FIELD, *terms]))
-        return Index(self.documents, _trimmed(self.postings, placed), counts)
+    def _restricted(
+        self, postings: DataFrame, select_counts: Callable[[DataFrame], DataFrame]
+    ) -> tuple[DataFrame, DataFrame]:
+        """Some terms' postings, in a form that can be read again, and those terms' counts."""
+        return postings, select_counts(self.term_counts)
 
 
 class UnsavedIndex(Index):
@@ -112,18 +108,18 @@ class UnsavedIndex(Index):
     def __init__(self, posts: DataFrame, fields: Fields | None = None):
         self.documents = posts.withColumn("doc", F.monotonically_increasing_id())
         self._posts = posts
-        self._fields = fields or post_fields()
+        self._fields = fields or analysis.post_fields()
 
     @cached_property
     def postings(self) -> DataFrame:
-        return build_postings(self.documents, self._fields)
+        return analysis.build_postings(self.documents, self._fields)
 
     @cached_property
     def term_counts(self) -> DataFrame:
-        return checkpoint(count_terms(self.postings))
+        return checkpoint(analysis.count_terms(self.postings))
 
     def vocabulary(self) -> DataFrame:
-        fields = field_tokens(self._posts, fields=self._fields)
+        fields = analysis.field_tokens(self._posts, fields=self._fields)
         held = fields.selectExpr("field", "explode(array_distinct(tokens)) AS term")
         return checkpoint(held.groupBy(*TERM_KEY).agg(F.count("*").alias("df")))
 
@@ -131,16 +127,31 @@ class UnsavedIndex(Index):
         # Document numbers last for one pass only, so posts are found by id.
         return fetch_by_id(hits, self._posts, *columns)
 
-    def _restricted_to(self, terms: list[str] | None, placed: str) -> Index:
-        found = build_postings(self.documents, self._fields, only=terms)
-        postings = checkpoint(_trimmed(found, placed))
-        return Index(self.documents, postings, count_terms(postings))
+    def _postings_of(self, terms: set[str]) -> DataFrame:
+        return analysis.build_postings(self.documents, self._fields, only=terms)
+
+    def _restricted(
+        self, postings: DataFrame, select_counts: Callable[[DataFrame], DataFrame]
+    ) -> tuple[DataFrame, DataFrame]:
+        saved = checkpoint(postings)
+        return saved, analysis.count_terms(saved)
 
 
 def fetch_by_id(hits: DataFrame, posts: DataFrame, *columns: str) -> DataFrame:
     """Add columns of ``posts`` to ranked hits. Copies of a post do not multiply a hit."""
-    return lookup_join(posts.select("id", *columns), hits, "id").distinct()
+    return point_lookup(posts.select("id", *columns), hits, "id").distinct()
+
+
+def _with_field_totals(counts: DataFrame) -> DataFrame:
+    whole = counts.where(F.col("term") == WHOLE_FIELD)
+    one_per_field = whole.selectExpr("field", "df AS n", "try_divide(cf, df) AS avg_len")
+    return counts.join(F.broadcast(one_per_field), "field")
+
+
+def _keep_positions(postings: DataFrame, condition: str) -> DataFrame:
+    return postings.withColumn("positions", F.expr(f"IF({condition}, positions, NULL)"))
 
 
-def _trimmed(postings: DataFrame, placed: str) -> DataFrame:
-    return postings.withColumn("positions", F.expr(f"IF({placed}, positions, NULL)"))
+def _by_document(rows: DataFrame) -> DataFrame:
+    # With the number given, Spark will not merge partitions that the join is about to multiply.
+    return rows.repartition(shuffle_partitions(rows.sparkSession), "doc")

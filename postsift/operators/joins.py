@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postsift.functions.literals import MAX_FILTER_KEYS, is_one_of
 from postsift.session import checkpoint, shuffle_partitions
 
 # The session setting for the largest table, in bytes, that is sent to every executor.
@@ -69,9 +70,19 @@ def lookup_join(
     return _salted_join(rows, lookup.frame, keys, how)
 
 
+def point_lookup(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Join a saved table with a few rows, reading only the pages that can hold their keys."""
+    measured = measure(wanted)
+    if measured.rows <= MAX_FILTER_KEYS:
+        keys = [row[key] for row in measured.frame.select(key).collect()]
+        table = table.where(is_one_of(key, keys))
+    return lookup_join(table, measured, key)
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     # A sketch finds the commonest keys in one pass, without shuffling the others.
-    leading = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(SALTED_KEYS))
+    listed, tracked = F.lit(SALTED_KEYS), F.lit(16 * SALTED_KEYS)
+    leading = F.call_function("approx_top_k", F.xxhash64(*keys), listed, tracked)
     hot = [key["item"] for key in rows.agg(leading).first()[0] if key["count"] > 1]
     partitions = shuffle_partitions(rows.sparkSession)
     salts = F.when(F.xxhash64(*keys).isin(hot), partitions).otherwise(1)

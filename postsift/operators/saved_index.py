@@ -5,6 +5,8 @@ term. Building it therefore shuffles nothing but the term counts, the commonest
 all files, and Parquet's statistics still let a search skip the pages without its terms.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from postsift.operators.joins import lookup_join, measure
 from postsift.sources.folder import Commit, Snapshot
 from postsift.sources.keyed_table import KeyedTable
 
+log = logging.getLogger(__name__)
+
 DOCUMENTS = "documents"
 POSTINGS = "postings"
 TERM_COUNTS = KeyedTable("term_counts", keys=TERM_KEY, sums=("df", "cf"))
@@ -27,7 +31,8 @@ def save_index(commit: Commit, posts: DataFrame, fields: Fields | None = None) -
     """Index every row of ``posts`` and store all its columns, in place of any earlier index."""
     documents = _write_documents(commit.replace, commit, posts, first_doc=0)
     postings = commit.replace(POSTINGS, _by_term(build_postings(documents, fields)))
-    TERM_COUNTS.create(commit, count_terms(postings))
+    commit.replace(TERM_COUNTS.name, _by_term(count_terms(postings)))
+    log.info("indexed %d documents", commit.count(DOCUMENTS))
     return load_index(commit)
 
 
@@ -36,6 +41,7 @@ def add_to_index(commit: Commit, posts: DataFrame, fields: Fields | None = None)
     documents = _write_documents(commit.append, commit, posts, commit.facts.get("next_doc", 0))
     postings = commit.append(POSTINGS, _by_term(build_postings(documents, fields)), tidy=_by_term)
     TERM_COUNTS.merge(commit, count_terms(postings))
+    log.info("the index now holds %d documents", commit.count(DOCUMENTS))
 
 
 def remove_from_index(commit: Commit, documents: DataFrame) -> int:

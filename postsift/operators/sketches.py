@@ -10,6 +10,8 @@ from postsift.operators.analysis import field_tokens
 # 2**14 registers give a standard error below 1%.
 _HLL_BITS = 14
 
+_MERGERS = 256
+
 
 def vocabulary_growth(posts: DataFrame, day: str) -> DataFrame:
     """Per field and ``day``: exact ``n_tokens``, estimated ``n_terms`` and ``n_terms_so_far``."""
@@ -35,10 +37,15 @@ def heavy_terms(posts: DataFrame, share: float) -> DataFrame:
     # The sketch overestimates a count by at most 3.5 / tracked of all tokens, here share / 8.
     tracked, listed = math.ceil(28 / share), math.ceil(2 / share)
     tokens = field_tokens(posts).select("field", F.explode("tokens").alias("term"))
-    leading = F.call_function("approx_top_k", F.col("term"), F.lit(listed), F.lit(tracked))
+    # Sketches are merged in two steps, so that no task has to read those of all the others.
+    merger = F.spark_partition_id() % _MERGERS
     return (
-        tokens.groupBy("field")
-        .agg(leading.alias("leading"), F.count("*").alias("n_tokens"))
+        tokens.withColumn("merger", merger)
+        .groupBy("field", "merger")
+        .agg(F.expr(f"approx_top_k_accumulate(term, {tracked}) AS sketch"), F.count("*").alias("n"))
+        .groupBy("field")
+        .agg(F.expr("approx_top_k_combine(sketch) AS sketch"), F.sum("n").alias("n_tokens"))
+        .withColumn("leading", F.expr(f"approx_top_k_estimate(sketch, {listed})"))
         .select("field", F.inline("leading").alias("term", "approx_cf"), "n_tokens")
         .where(F.col("approx_cf") >= 0.75 * share * F.col("n_tokens"))
     )

@@ -74,7 +74,7 @@ def propose_synonyms(
     stops = stop_words.select(F.lower("word").alias("term"))
     words = lookup_join(vectors.where(~F.col("term").rlike(r"\p{Nd}")), stops, "term", "left_anti")
     numbered = number_rows(words, ["term"]).selectExpr("ordinal AS id", "term", "embedding")
-    alike = nearest_neighbours(numbered, k, Effort(min_score=min_similarity))
+    alike = nearest_neighbours(numbered, k, Effort(recall=0.8, min_score=min_similarity))
     close = alike.where(F.col("score") >= min_similarity)
     names = measure(numbered.select("id", "term"))
     others = names.renamed("related_id", "synonym")

@@ -1,7 +1,6 @@
 """Jobs over the JSON files that earlier collector runs left behind.
 
-Each reads the folder ``input_dir``. Without one, the table ``archive_files`` is first unpacked into
-a new folder of such files.
+Each reads the folder ``input_dir`` or, without one, the files kept in the table ``archive_files``.
 """
 
 import time
@@ -13,8 +12,8 @@ from postsift.functions.text import format_hashtags
 from postsift.operators import keyword_search
 from postsift.operators.progress import save_progress
 from postsift.operators.saved_index import indexing_steps, save_index
-from postsift.session import new_work_folder, side_by_side
-from postsift.sources.archives import Archives, read_archive_folder, unpack_archives
+from postsift.session import side_by_side
+from postsift.sources.archives import Archives, read_archive_folder
 from postsift.sources.folder import TableFolder
 from postsift.sources.post_store import create_store
 from postsift.sources.tables import read_table
@@ -80,6 +79,5 @@ def index_and_search_archives(
 
 def _files(spark: SparkSession, data_dir: str, input_dir: str | None) -> DataFrame:
     if input_dir is None:
-        input_dir = new_work_folder(spark)
-        unpack_archives(read_table(spark, data_dir, "archive_files", spread=True), input_dir)
+        return read_table(spark, data_dir, "archive_files", spread=True)
     return read_archive_folder(spark, input_dir)

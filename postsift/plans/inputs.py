@@ -18,8 +18,10 @@ TOKEN_WIDTH = 32
 _DOCUMENT_VECTORS = "document_vectors"
 
 
-def post_index(spark: SparkSession, data_dir: str) -> Index:
-    """An index of ``posts`` for one job."""
+def post_index(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> Index:
+    """The index saved in ``index_dir``, or else one derived from ``posts`` for a single job."""
+    if index_dir:
+        return saved_index.load_index(TableFolder(spark, index_dir))
     return UnsavedIndex(read_table(spark, data_dir, "posts", spread=True))
 
 

@@ -1,6 +1,9 @@
-"""Jobs that answer plain keyword queries, and that help users to ask better ones."""
+"""Jobs that answer plain keyword queries, and that help users to ask better ones.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+A job that takes ``index_dir`` answers from the index saved there, or else analyses ``posts``.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsift.functions.scoring import bm25, tfidf
@@ -20,7 +23,6 @@ from postsift.operators.keyword_search import (
 from postsift.operators.ranking import with_row_key
 from postsift.operators.word_matching import having_any_word, tokens_of_both_fields
 from postsift.plans import inputs
-from postsift.session import checkpoint
 from postsift.sources.folder import TableFolder
 from postsift.sources.tables import read_table
 
@@ -41,40 +43,61 @@ def search_lexical(
     return index.fetch(hits, "text", "hashtags").select(*_HIT, "text", "hashtags")
 
 
-def score_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_tfidf(spark: SparkSession, data_dir: str, *, index_dir: str | None = None) -> DataFrame:
     """Score every post that holds a word of a saved query, showing each field's part."""
-    index, terms = inputs.post_index(spark, data_dir), inputs.saved_query_terms(spark, data_dir)
+    index = inputs.post_index(spark, data_dir, index_dir)
+    terms = inputs.saved_query_terms(spark, data_dir)
     scores = once_per_post(score_documents(index, terms), "query_id")
     return scores.select("query_id", "id", "text_score", "hashtags_score", "score")
 
 
-def search_quantized_lengths(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
+def search_quantized_lengths(
+    spark: SparkSession, data_dir: str, *, index_dir: str | None = None, k: int = 10
+) -> DataFrame:
     """Rank by TF-IDF over one-byte field lengths, as a compact index would."""
     terms = inputs.saved_query_terms(spark, data_dir)
-    return _best_posts(data_dir, terms, k, tfidf(quantize=True))
+    index = inputs.post_index(spark, data_dir, index_dir)
+    return search(index, terms, k, similarity=tfidf(quantize=True)).select(*_HIT)
 
 
 def search_bm25(
-    spark: SparkSession, data_dir: str, *, k: int = 10, k1: float = 1.4, b: float = 0.4
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    index_dir: str | None = None,
+    k: int = 10,
+    k1: float = 1.4,
+    b: float = 0.4,
 ) -> DataFrame:
     """Rank by BM25, under which repeating a word soon stops paying."""
-    return _best_posts(data_dir, inputs.saved_query_terms(spark, data_dir), k, bm25(k1, b))
+    terms = inputs.saved_query_terms(spark, data_dir)
+    index = inputs.post_index(spark, data_dir, index_dir)
+    return search(index, terms, k, similarity=bm25(k1, b)).select(*_HIT)
 
 
-def search_with_synonyms(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
+def search_with_synonyms(
+    spark: SparkSession, data_dir: str, *, index_dir: str | None = None, k: int = 10
+) -> DataFrame:
     """Search for each query word and for its direct synonyms."""
     listed = read_table(spark, data_dir, "term_synonyms")
     terms = synonyms.add_direct_synonyms(inputs.saved_query_terms(spark, data_dir), listed)
-    return _best_posts(data_dir, terms, k)
+    index = inputs.post_index(spark, data_dir, index_dir)
+    return search(index, terms, k).select(*_HIT)
 
 
 def search_synonym_chains(
-    spark: SparkSession, data_dir: str, *, k: int = 10, decay: float = 0.5
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    index_dir: str | None = None,
+    k: int = 10,
+    decay: float = 0.5,
 ) -> DataFrame:
     """Search for synonyms of synonyms too, to any depth, each link costing a factor ``decay``."""
     listed = read_table(spark, data_dir, "term_synonyms")
     terms = synonyms.add_synonym_chains(inputs.saved_query_terms(spark, data_dir), listed, decay)
-    return _best_posts(data_dir, terms, k)
+    index = inputs.post_index(spark, data_dir, index_dir)
+    return search(index, terms, k).select(*_HIT)
 
 
 def search_with_authors(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
@@ -87,9 +110,11 @@ def search_with_authors(spark: SparkSession, data_dir: str, *, k: int = 10) -> D
     return index.fetch(hits, "screen_name").select(*_HIT, "screen_name")
 
 
-def concat_hit_text(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
+def concat_hit_text(
+    spark: SparkSession, data_dir: str, *, index_dir: str | None = None, k: int = 10
+) -> DataFrame:
     """Join the texts of each saved query's hits into one, best first."""
-    index = inputs.post_index(spark, data_dir)
+    index = inputs.post_index(spark, data_dir, index_dir)
     hits = index.fetch(search(index, inputs.saved_query_terms(spark, data_dir), k), "text")
     texts = F.sort_array(F.collect_list(F.struct("rank", "text")))["text"]
     joined = hits.groupBy("query_id").agg(
@@ -111,11 +136,11 @@ def hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.drop("query_id").withColumn("no_results", F.col("n_matches") == 0)
 
 
-def suggest_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_spellings(
+    spark: SparkSession, data_dir: str, *, index_dir: str | None = None
+) -> DataFrame:
     """For each word that users typed, offer a commoner term within two typing errors."""
-    posts = read_table(spark, data_dir, "posts", spread=True)
-    held = posts.select(F.explode(F.array_distinct(standard_tokens("text"))).alias("term"))
-    dictionary = checkpoint(held.groupBy("term").agg(F.count("*").alias("df")))
+    dictionary = inputs.post_index(spark, data_dir, index_dir).vocabulary().where("field = 'text'")
     requests = read_table(spark, data_dir, "search_requests")
     words = requests.select(F.explode(standard_tokens("query_text")).alias("word"))
     return spelling.suggest_spellings(dictionary, words).withColumnRenamed("word", "token")
@@ -137,10 +162,3 @@ def learn_synonyms(
         read_table(spark, data_dir, name) for name in ("posts", "term_synonyms", "stop_words")
     )
     return term_similarity.propose_synonyms(posts, listed, stop_words, k, min_count, min_similarity)
-
-
-def _best_posts(
-    data_dir: str, terms: DataFrame, k: int, similarity: Column | None = None
-) -> DataFrame:
-    index = inputs.post_index(terms.sparkSession, data_dir)
-    return search(index, terms, k, similarity=similarity).select(*_HIT)

@@ -1,84 +1,90 @@
-"""Jobs for searches with structure: fields, phrases, patterns, typing errors, AND, OR and NOT."""
+"""Jobs for searches with structure: fields, phrases, patterns, typing errors, AND, OR and NOT.
+
+Each answers from the index saved in ``index_dir``, or without one analyses ``posts`` itself.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsift.operators import typed_queries
 from postsift.operators.clause_trees import best_matches, score_searches
 from postsift.operators.clauses import match_clauses, once_per_post
 from postsift.operators.index import Index
 from postsift.operators.ranking import with_row_key
-from postsift.operators.saved_index import load_index
+from postsift.operators.typed_queries import read_full_syntax, read_operator_strings
 from postsift.plans import inputs
 from postsift.session import side_by_side
 from postsift.sources.folder import TableFolder
 from postsift.sources.tables import read_table
 
 
-def match_field_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_field_terms(
+    spark: SparkSession, data_dir: str, *, index_dir: str | None = None
+) -> DataFrame:
     """Score the posts that hold the words of each term clause, which may name a field and boost."""
-    return _match_kind(spark, data_dir, "term")
+    return _match_kind(spark, data_dir, index_dir, "term")
 
 
-def match_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_prefix(spark: SparkSession, data_dir: str, *, index_dir: str | None = None) -> DataFrame:
     """Find the posts with a token that starts with each prefix clause."""
-    return _match_kind(spark, data_dir, "prefix")
+    return _match_kind(spark, data_dir, index_dir, "prefix")
 
 
-def match_wildcard(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_wildcard(
+    spark: SparkSession, data_dir: str, *, index_dir: str | None = None
+) -> DataFrame:
     """Find the posts with a token that fits each pattern of ``?`` and ``*``."""
-    return _match_kind(spark, data_dir, "wildcard")
+    return _match_kind(spark, data_dir, index_dir, "wildcard")
 
 
-def match_regex(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_regex(spark: SparkSession, data_dir: str, *, index_dir: str | None = None) -> DataFrame:
     """Find the posts with a token that fits each regular expression as a whole."""
-    return _match_kind(spark, data_dir, "regex")
+    return _match_kind(spark, data_dir, index_dir, "regex")
 
 
-def match_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_range(spark: SparkSession, data_dir: str, *, index_dir: str | None = None) -> DataFrame:
     """Find the posts with a token inside each alphabetical range."""
-    return _match_kind(spark, data_dir, "range")
+    return _match_kind(spark, data_dir, index_dir, "range")
 
 
-def match_all_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_all_posts(
+    spark: SparkSession, data_dir: str, *, index_dir: str | None = None
+) -> DataFrame:
     """Give every post, even an empty one, the constant score of each match-all clause."""
-    return _match_kind(spark, data_dir, "all")
+    return _match_kind(spark, data_dir, index_dir, "all")
 
 
-def match_phrase(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_phrase(spark: SparkSession, data_dir: str, *, index_dir: str | None = None) -> DataFrame:
     """Score the posts that hold each phrase exactly."""
-    return _match_kind(spark, data_dir, "phrase")
+    return _match_kind(spark, data_dir, index_dir, "phrase")
 
 
-def match_near(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_near(spark: SparkSession, data_dir: str, *, index_dir: str | None = None) -> DataFrame:
     """Score the posts in which the words of each phrase stand within its slop."""
-    return _match_kind(spark, data_dir, "near")
+    return _match_kind(spark, data_dir, index_dir, "near")
 
 
-def match_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_fuzzy(spark: SparkSession, data_dir: str, *, index_dir: str | None = None) -> DataFrame:
     """Score the posts with a token within one or two typing errors of each word."""
-    return _match_kind(spark, data_dir, "fuzzy")
+    return _match_kind(spark, data_dir, index_dir, "fuzzy")
 
 
-def match_boolean(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_boolean(spark: SparkSession, data_dir: str, *, index_dir: str | None = None) -> DataFrame:
     """Give all matches of the searches that combine plain terms by OR, AND and NOT, unnested."""
     clauses = read_table(spark, data_dir, "query_clauses")
     others = clauses.where("kind != 'term' OR parent_id IS NOT NULL").select("search_id")
     plain = clauses.join(others, "search_id", "left_anti")
-    return once_per_post(score_searches(inputs.post_index(spark, data_dir), plain), "search_id")
+    scores = score_searches(inputs.post_index(spark, data_dir, index_dir), plain)
+    return once_per_post(scores, "search_id")
 
 
 def search_clause_trees(
     spark: SparkSession, data_dir: str, *, k: int = 10, index_dir: str | None = None
 ) -> DataFrame:
-    """Return the best posts for searches that nest clauses of every kind.
-
-    With ``index_dir`` they are answered from the index saved there instead of from ``posts``.
-    """
+    """Return the best posts for searches that nest clauses of every kind."""
     clauses = read_table(spark, data_dir, "query_clauses")
-    hits = best_matches(_index(spark, data_dir, index_dir), clauses, k)
+    hits = best_matches(inputs.post_index(spark, data_dir, index_dir), clauses, k)
     return hits.select("search_id", "rank", "id", "score")
 
 
@@ -91,8 +97,8 @@ def search_operator_strings(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Answer typed queries with signs, quotes, fields, prefixes and boosts; quarantine others."""
-    index, read = _index(spark, data_dir, index_dir), typed_queries.read_operator_strings
-    return _answer_typed(TableFolder(spark, out_dir), data_dir, index, read, k)
+    index = inputs.post_index(spark, data_dir, index_dir)
+    return _answer_typed(TableFolder(spark, out_dir), data_dir, index, read_operator_strings, k)
 
 
 def search_query_syntax(
@@ -104,19 +110,13 @@ def search_query_syntax(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Answer typed queries in the full syntax, brackets and all; quarantine the broken ones."""
-    index, read = _index(spark, data_dir, index_dir), typed_queries.read_full_syntax
-    return _answer_typed(TableFolder(spark, out_dir), data_dir, index, read, k)
+    index = inputs.post_index(spark, data_dir, index_dir)
+    return _answer_typed(TableFolder(spark, out_dir), data_dir, index, read_full_syntax, k)
 
 
-def _match_kind(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+def _match_kind(spark: SparkSession, data_dir: str, index_dir: str | None, kind: str) -> DataFrame:
     clauses = read_table(spark, data_dir, "query_clauses").where(F.col("kind") == kind)
-    return match_clauses(inputs.post_index(spark, data_dir), clauses)
-
-
-def _index(spark: SparkSession, data_dir: str, index_dir: str | None) -> Index:
-    if index_dir:
-        return load_index(TableFolder(spark, index_dir))
-    return inputs.post_index(spark, data_dir)
+    return match_clauses(inputs.post_index(spark, data_dir, index_dir), clauses)
 
 
 def _answer_typed(

@@ -10,6 +10,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from postsift.functions.literals import KEYS_PER_LIST
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 DEFAULT_SETTINGS = {
@@ -17,6 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Lets a search skip the pages of an index that hold none of its terms or hits.
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(KEYS_PER_LIST),
     # Every batch of a stream and every step of an iteration compiles much the same code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Long-running streams checkpoint small tables in every batch; let Spark drop the old ones.

@@ -40,26 +40,22 @@ _BEFORE_FIRST = re.compile(_OPENING)
 _BETWEEN = re.compile(rf"{_SPACE}(?:,{_SPACE}|\]{_OPENING})")
 
 
-def unpack_archives(archives: DataFrame, folder: str) -> None:
-    """Write a table ``file_id, body`` to a new folder, as ``file_id=<id>/<one file>``."""
-    archives.write.partitionBy("file_id").text(folder)
-
-
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``file_id, path, body`` for every file at or below ``folder``.
 
-    The id comes from a folder named ``file_id=<id>``, or else is a hash of the path.
+    A file's id is the number after ``file_id=`` in its path, or else a hash of the path.
     """
-    reader = spark.read.schema("body string")
     # Left alone, Spark lists a tree of small folders with one task per folder.
     with settings(spark, {_LISTING_TASKS: str(2 * spark.sparkContext.defaultParallelism)}):
-        files = reader.text(folder, wholetext=True, recursiveFileLookup=True)
-    bodies = files.select(F.input_file_name().alias("path"), "body")
+        scan = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
     # Spark lists a file of no bytes but gives no row for it, and it must not vanish unreported.
-    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
-    every = bodies.join(listed, "path", "full").fillna({"body": ""})
-    named = F.regexp_extract("path", r"/file_id=(-?\d+)/[^/]*\z", 1).try_cast("bigint")
-    return every.select(F.coalesce(named, F.xxhash64("path")).alias("file_id"), "path", "body")
+    listed = spark.createDataFrame(pa.table({"path": pa.array(scan.inputFiles(), pa.string())}))
+    every = scan.select(F.input_file_name().alias("path"), "content").join(listed, "path", "full")
+    named = F.regexp_extract("path", r"/file_id=(-?\d+)", 1).try_cast("bigint")
+    # A file may be cut in the middle of a character.
+    body = F.coalesce(F.make_valid_utf8(F.col("content").cast("string")), F.lit(""))
+    file_id = F.coalesce(named, F.xxhash64("path"))
+    return every.select(file_id.alias("file_id"), "path", body.alias("body"))
 
 
 @dataclass(frozen=True)
@@ -69,14 +65,14 @@ class Archives:
     elements: DataFrame
 
     @classmethod
-    def parse(cls, files: DataFrame, salvage: bool = False) -> "Archives":
-        """Parse ``files(file_id, body, ...)`` once.
+    def parse(cls, bodies: DataFrame, salvage: bool = False) -> "Archives":
+        """Parse ``bodies(file_id, body, ...)`` once.
 
         With ``salvage``, a damaged file yields the elements that were complete before the damage.
         """
-        json_values.allow_repeated_keys(files.sparkSession)
+        json_values.allow_repeated_keys(bodies.sparkSession)
         whole = json_values.elements(json_values.parse_whole(F.col("body")))
-        parsed = files.select("*", computed_once(whole=whole))
+        parsed = bodies.select("*", computed_once(whole=whole))
         elements = F.col("whole")
         if salvage:
             damaged_body = F.when(F.isnull("whole"), F.col("body"))
@@ -84,7 +80,7 @@ class Archives:
             parsed = parsed.withColumn("salvaged", texts)
             elements = F.coalesce("whole", F.transform("salvaged", lambda t: F.try_parse_json(t)))
         damage = F.when(F.col("body").rlike(r"\S"), "not one JSON array").otherwise("empty file")
-        labels = [name for name in files.columns if name != "body"]
+        labels = [name for name in bodies.columns if name != "body"]
         listed = parsed.select(
             *labels, F.when(F.isnull("whole"), damage).alias("damage"), elements.alias("elements")
         ).select(*labels, "damage", F.posexplode_outer("elements").alias("pos", "element"))

@@ -1,4 +1,4 @@
-"""Small marker files, on whichever file system Spark is configured to reach."""
+"""Listings and small files, on whichever file system Spark is configured to reach."""
 
 import uuid
 

@@ -24,17 +24,13 @@ class KeyedTable:
     latest: str | None = None
     earliest: str | None = None
 
-    def create(self, commit: Commit, rows: DataFrame) -> DataFrame:
-        """Start the table afresh from ``rows``."""
-        return commit.replace(self.name, self.combine(rows))
-
     def merge(self, commit: Commit, rows: DataFrame) -> DataFrame:
         """Merge ``rows`` in, and return them as written, one per key."""
-        return commit.append(self.name, self.combine(rows), tidy=self.combine)
+        return commit.append(self.name, self.combine(rows), tidy=self._tidied)
 
     def compact(self, commit: Commit) -> None:
         """Rewrite the table as one part, after which reading it is a plain scan."""
-        commit.replace(self.name, self.read(commit))
+        commit.replace(self.name, self.read(commit).sortWithinPartitions(*self.keys))
 
     def read(self, tables: Snapshot) -> DataFrame:
         """The current rows. Of the oldest and largest part, only keys seen again are regrouped."""
@@ -56,3 +52,7 @@ class KeyedTable:
         winner = pick(F.struct(*others), F.struct(self.latest or self.earliest)).alias("winner")
         grouped = rows.groupBy(*self.keys).agg(winner, *totals)
         return grouped.select(*self.keys, *self.sums, "winner.*").select(*rows.columns)
+
+    def _tidied(self, rows: DataFrame) -> DataFrame:
+        """Sorted, so that a reader who asks for some keys can skip the pages of the others."""
+        return self.combine(rows).sortWithinPartitions(*self.keys)

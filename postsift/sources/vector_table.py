@@ -1,17 +1,23 @@
 """The saved table of post vectors. A vector of the wrong width never gets into it."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsift.functions.vectors import require_width
 from postsift.sources.folder import Commit, Snapshot
 
+log = logging.getLogger(__name__)
+
 VECTORS = "vectors"
 
 
 def save_vectors(commit: Commit, vectors: DataFrame, width: int) -> DataFrame:
     """Replace the table, and return it read back."""
-    return commit.replace(VECTORS, checked(vectors, width))
+    saved = commit.replace(VECTORS, checked(vectors, width))
+    log.info("saved %d vectors of width %d", commit.count(VECTORS), width)
+    return saved
 
 
 def append_vectors(commit: Commit, vectors: DataFrame, width: int) -> None:

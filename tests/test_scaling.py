@@ -79,7 +79,7 @@ def test_a_search_filters_the_scan_and_shuffles_only_postings_and_hits(spark, od
     index = inputs.saved_post_index(TableFolder(spark, out), odd_dir)
     hits = keyword_search.search(index, inputs.saved_query_terms(spark, odd_dir), 10)
     plan = plan_of(hits)
-    assert "PushedFilters: [In(term" in plan and "positions" not in plan
+    assert re.search(r"PushedFilters: .*In\(term", plan) and "positions:" not in plan
     assert re.search(r"WindowGroupLimit .* Partial", plan) and "Python" not in plan
     assert shuffle_keys(hits) == ["query_id", "doc"]
     trees = score_searches(index, read_table(spark, odd_dir, "query_clauses"))

@@ -58,7 +58,7 @@ def test_typed_queries_get_the_scores_worked_out_by_hand(spark, five, out):
 
 
 def test_more_probes_than_a_scan_filter_takes(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr("postsift.operators.index.MAX_FILTER_TERMS", 3)
+    monkeypatch.setattr("postsift.operators.index.MAX_FILTER_KEYS", 3)
     assert_same_rows(structured.search_clause_trees(spark, odd_dir), brute_force.tree_hits(odd_dir))
 
 
@@ -172,3 +172,11 @@ def test_repair_writes_a_sound_store_and_reports_the_damage(spark, data, out):
     stored = spark.read.json(folder.paths("posts"))
     assert stored.columns == ["Hashtags", "author_id", "created_at", "id", "place", "text"]
     assert stored.count() == 9
+
+
+def test_a_file_cut_inside_a_character_is_salvaged(spark, tmp_path):
+    whole = archive_bodies()[1].encode()
+    file = tmp_path / "a run.json"
+    file.write_bytes(whole[: whole.rindex("é".encode()) + 1])
+    repaired = archives.repair_post_archives(spark, "", input_dir=str(file))
+    assert rows(repaired.select("id", "repaired")) == [(1, True)]
