@@ -69,8 +69,15 @@ def score_leaves(index: Index, clauses: DataFrame, weights: Weights = FIELD_WEIG
     # Only the kinds in use get a branch in the plan.
     kinds = set(leaves.totals["kinds"].split()) or {"term"}
     matches = index.matches(_probes(index, leaves.frame, kinds))
-    scorers = ((POSITIONAL_KINDS, _phrase_scores), (LEAF_KINDS - POSITIONAL_KINDS, _term_scores))
-    scored = (score(_of_kinds(matches, served)) for served, score in scorers if served & kinds)
+    # Most clauses are one plain word, whose postings need no grouping.
+    one_word = F.expr("kind = 'term' AND words <=> 1")
+    scored = []
+    if "term" in kinds:
+        scored.append(_word_scores(matches.where(one_word)))
+    if kinds - POSITIONAL_KINDS:
+        scored.append(_term_scores(_of_kinds(matches.where(~one_word), kinds - POSITIONAL_KINDS)))
+    if kinds & POSITIONAL_KINDS:
+        scored.append(_phrase_scores(_of_kinds(matches, POSITIONAL_KINDS)))
     return reduce(DataFrame.unionByName, scored)
 
 
@@ -174,6 +181,10 @@ def _fuzzy_probes(vocabulary: DataFrame, leaves: DataFrame) -> DataFrame:
     return kept.select(*_LEAF, "term", "weight", shared_df.alias("shared_df"))
 
 
+def _word_scores(matches: DataFrame) -> DataFrame:
+    return matches.select(*_MATCH, (F.col("boost") * tfidf()).alias("score"))
+
+
 def _term_scores(matches: DataFrame) -> DataFrame:
     """Add up the scores of a clause's terms; a pattern scores the same however many terms fit."""
     points = F.when(F.col("kind").isin(sorted(SCORED_KINDS)), F.col("weight") * tfidf())

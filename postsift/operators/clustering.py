@@ -5,7 +5,7 @@ ordinary set of centres. With many it is a product quantizer, all of whose slice
 the same passes; MLlib's ``KMeans`` would need a run for each.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -57,9 +57,9 @@ def fit(
         return Clustering(origin, origin)
     dividers = _seed(vectors.frame, vectors.rows, centres, slices, seed)
     means, _ = _one_pass(vectors.frame, dividers, None)
-    for _ in range(max_passes - 1):
-        better, moved = _one_pass(vectors.frame, means, dividers)
-        if moved <= tolerance * vectors.rows * slices:
+    for passes_left in reversed(range(max_passes - 1)):
+        better, moved = _one_pass(vectors.frame, means, dividers if passes_left else None)
+        if passes_left and moved <= tolerance * vectors.rows * slices:
             break
         dividers, means = means, better
     return Clustering(dividers, means)
@@ -97,7 +97,7 @@ def codebook_table(spark: SparkSession, codebook: np.ndarray) -> DataFrame:
     slices, centres = np.indices(codebook.shape[:2], dtype=np.int32).reshape(2, -1)
     embeddings = as_lists(codebook.reshape(-1, codebook.shape[2]))
     table = pa.table({"slice": slices, "centre": centres, "embedding": embeddings})
-    return spark.createDataFrame(table)
+    return spark.createDataFrame(table).coalesce(1)
 
 
 def read_codebook(table: DataFrame) -> np.ndarray:
@@ -107,6 +107,22 @@ def read_codebook(table: DataFrame) -> np.ndarray:
     return matrix.reshape(rows["slice"][-1].as_py() + 1, -1, matrix.shape[1])
 
 
+def sum_over(vectors: DataFrame, summarise: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Add up ``summarise(matrix)``, a flat array of fixed size, over all batches of vectors."""
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = sum(summarise(as_matrix(batch["embedding"])) for batch in batches)
+        if np.ndim(totals):
+            pieces = np.split(totals, range(_PIECE, len(totals), _PIECE))
+            yield pa.record_batch({"piece": np.arange(len(pieces)), "values": pieces})
+
+    added = vector_to_array(Summarizer.sum(array_to_vector(F.col("values"))))
+    schema = "piece long, values array<double>"
+    partial = vectors.select("embedding").mapInArrow(partial_sums, schema)
+    pieces = partial.groupBy("piece").agg(added.alias("values")).toArrow().sort_by("piece")
+    return pieces["values"].combine_chunks().flatten().to_numpy()
+
+
 def _seed(vectors: DataFrame, count: int, centres: int, slices: int, seed: int) -> np.ndarray:
     """k-means++ (Arthur and Vassilvitskii, 2007) on a sample of bounded size."""
     size = max(_SEED_SAMPLE, 4 * centres)
@@ -129,19 +145,8 @@ def _one_pass(
 ) -> tuple[np.ndarray, int]:
     """The mean of each centre's vectors, and how many had another centre under ``previous``."""
     shared = vectors.sparkSession.sparkContext.broadcast((codebook, previous))
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = sum(_totals(as_matrix(batch["embedding"]), *shared.value) for batch in batches)
-        if np.ndim(totals):
-            pieces = np.split(totals, range(_PIECE, len(totals), _PIECE))
-            yield pa.record_batch({"piece": np.arange(len(pieces)), "values": pieces})
-
-    added = vector_to_array(Summarizer.sum(array_to_vector(F.col("values"))))
-    schema = "piece long, values array<double>"
-    partial = vectors.select("embedding").mapInArrow(partial_sums, schema)
-    pieces = partial.groupBy("piece").agg(added.alias("values")).toArrow().sort_by("piece")
+    totals = sum_over(vectors, lambda matrix: _totals(matrix, *shared.value))
     shared.destroy()
-    totals = pieces["values"].combine_chunks().flatten().to_numpy()
     sums = totals[: codebook.size].reshape(codebook.shape)
     sizes = totals[codebook.size : -1].reshape(*codebook.shape[:2], 1)
     return np.where(sizes > 0, sums / np.maximum(sizes, 1), codebook), int(totals[-1])

@@ -8,23 +8,29 @@ from postsift.functions.text import blank_hashtags, standard_tokens
 from postsift.functions.vectors import norm
 from postsift.operators.joins import lookup_join, measure
 from postsift.operators.neighbours import Effort, nearest_neighbours
-from postsift.operators.ranking import best_first, number_rows, top_k
+from postsift.operators.ranking import best_first, top_k, with_row_key
 from postsift.operators.synonyms import synonym_links
 from postsift.session import checkpoint
 
 # The places, relative to a term, that make up its context.
 _OFFSETS = (-2, -1, 1, 2)
 
+# The weight of an imagined context that no other term shares.
+_DOUBT = 4.0
+
 # Links and mentions are names of things, not words with synonyms.
 _LINK_OR_MENTION = r"(?:https?://|@)\S+"
 
 
 def context_vectors(texts: DataFrame, min_count: int, width: int = 256) -> DataFrame:
-    """``term, n_uses, embedding``: a unit vector for each term used at least ``min_count`` times.
+    """``term, n_uses, embedding``: a vector for each term used at least ``min_count`` times.
 
     A context is a neighbouring term and its offset. It weighs its positive pointwise mutual
     information with the term, discounted if they met rarely, and is hashed with a random sign to
     one of ``width`` elements, which nearly preserves cosines (Weinberger and others, 2009).
+
+    A vector's length nears 1 as the evidence for it grows. So two terms that merely met the same
+    neighbour twice are not taken to be alike.
     """
     prose = blank_hashtags(F.regexp_replace("text", _LINK_OR_MENTION, " "))
     uses = (
@@ -41,7 +47,7 @@ def context_vectors(texts: DataFrame, min_count: int, width: int = 256) -> DataF
     contexts = common.renamed("context", "context_uses")
     known = lookup_join(lookup_join(pairs.where("n > 1"), common, "term"), contexts, "context")
     chance = F.col("n_uses") / once.agg(F.sum("n")).scalar() * F.col("context_uses")
-    weight = F.greatest(F.ln(F.col("n") / chance), F.lit(0.0)) * F.ln("n")
+    weight = F.greatest(F.ln((F.col("n") + 1) / (chance + 1)), F.lit(0.0)) * F.ln("n")
     code = F.xxhash64("context", "offset")
     elements = known.groupBy("term", "n_uses", F.pmod(code, width).cast("int").alias("at")).agg(
         F.sum(weight * F.signum(code)).alias("value")
@@ -49,13 +55,13 @@ def context_vectors(texts: DataFrame, min_count: int, width: int = 256) -> DataF
     sparse = F.map_from_entries(F.collect_list(F.struct("at", "value"))).alias("sparse")
     gathered = elements.where("value != 0").groupBy("term", "n_uses").agg(sparse)
     embedding = let(
-        norm(F.map_values("sparse")),
+        F.hypot(norm(F.map_values("sparse")), F.lit(_DOUBT)),
         lambda length: F.transform(
             F.sequence(F.lit(0), F.lit(width - 1)),
             lambda at: (F.zeroifnull(F.col("sparse")[at]) / length).cast("float"),
         ),
     )
-    return gathered.select("term", "n_uses", embedding.alias("embedding"))
+    return gathered.select("term", "n_uses", computed_once(embedding=embedding))
 
 
 def propose_synonyms(
@@ -72,8 +78,10 @@ def propose_synonyms(
     """
     vectors = context_vectors(texts.select("text").distinct(), min_count)
     stops = stop_words.select(F.lower("word").alias("term"))
-    words = lookup_join(vectors.where(~F.col("term").rlike(r"\p{Nd}")), stops, "term", "left_anti")
-    numbered = number_rows(words, ["term"]).selectExpr("ordinal AS id", "term", "embedding")
+    # No product with a vector can exceed its length.
+    promising = (norm("embedding") >= min_similarity) & ~F.col("term").rlike(r"\p{Nd}")
+    words = lookup_join(vectors.where(promising), stops, "term", "left_anti")
+    numbered = with_row_key(checkpoint(words).orderBy("term"), "id")
     alike = nearest_neighbours(numbered, k, Effort(recall=0.8, min_score=min_similarity))
     close = alike.where(F.col("score") >= min_similarity)
     names = measure(numbered.select("id", "term"))

@@ -1,20 +1,24 @@
-"""Product quantization (Jégou, Douze and Schmid, 2011): one byte per slice of a vector."""
+"""Product quantization (Jégou, Douze and Schmid, 2011): one byte per slice of a vector.
+
+Sentence vectors vary along few directions. They are first rotated so that those directions are
+dealt out evenly over the slices (Ge and others, 2013), which makes the codes far more exact.
+"""
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsift.functions.matrices import as_matrix
+from postsift.functions.matrices import as_lists, as_matrix
 from postsift.operators import clustering
-from postsift.operators.joins import measure
+from postsift.operators.joins import Measured, measure
 from postsift.operators.ranking import SCORE_SCALE
 from postsift.operators.vector_search import Metric, nearest
-from postsift.session import side_by_side
 from postsift.sources.folder import Commit, Snapshot
 
 CODEBOOK = "codebook"
 CODES = "codes"
+AXES = "code_axes"
 
 _VALUES_PER_BYTE = 256
 
@@ -22,8 +26,10 @@ _VALUES_PER_BYTE = 256
 def save_codes(
     commit: Commit, vectors: DataFrame, width: int, code_bytes: int, passes: int = 2
 ) -> None:
-    """Learn a codebook from ``vectors(id, embedding)``; save it and one ``code`` per vector."""
-    measured = measure(vectors)
+    """Learn a coding from ``vectors(id, embedding)``; save it and one ``code`` per vector."""
+    original = measure(vectors)
+    axes = _principal_axes(original, width, code_bytes)
+    measured = measure(_rotated(original.frame, axes))
     fitted = clustering.fit(measured, width, _VALUES_PER_BYTE, code_bytes, max_passes=passes)
     shared = commit.spark.sparkContext.broadcast(fitted.means)
 
@@ -33,10 +39,12 @@ def save_codes(
         return pa.Array.from_buffers(pa.binary(code_bytes), len(codes), buffers).cast(pa.binary())
 
     codes = measured.frame.select("id", F.arrow_udf(encode, "binary")("embedding").alias("code"))
-    side_by_side(
-        commit.spark,
-        lambda: commit.replace(CODEBOOK, clustering.codebook_table(commit.spark, fitted.means)),
-        lambda: commit.replace(CODES, codes),
+    commit.replace_all(
+        {
+            AXES: clustering.codebook_table(commit.spark, axes[None]),
+            CODEBOOK: clustering.codebook_table(commit.spark, fitted.means),
+            CODES: codes,
+        }
     )
 
 
@@ -53,5 +61,25 @@ def search_codes(tables: Snapshot, queries: DataFrame, k: int) -> DataFrame:
     codes = tables.read(CODES).withColumnRenamed("code", "embedding")
     # The estimate is given to the precision at which it was ranked.
     estimate = F.rint(F.col("score") * SCORE_SCALE) / SCORE_SCALE
-    hits = nearest(codes, queries, k, Metric(vectors=decode))
+    (axes,) = clustering.read_codebook(tables.read(AXES))
+    hits = nearest(codes, _rotated(queries, axes), k, Metric(vectors=decode))
     return hits.select("query_id", "rank", "id", estimate.alias("approx_score"))
+
+
+def _principal_axes(vectors: Measured, width: int, slices: int) -> np.ndarray:
+    """Orthonormal rows, ordered so that each slice gets one of the strongest, then of the next."""
+    if vectors.rows == 0:
+        return np.eye(width)
+    moments = clustering.sum_over(vectors.frame, lambda matrix: (matrix.T @ matrix).ravel())
+    strongest_first = np.linalg.eigh(moments.reshape(width, width)).eigenvectors.T[::-1]
+    return strongest_first[np.argsort(np.arange(width) % slices, kind="stable")]
+
+
+def _rotated(vectors: DataFrame, axes: np.ndarray) -> DataFrame:
+    """The vectors along other axes, which leaves all inner products as they are."""
+    shared = vectors.sparkSession.sparkContext.broadcast(axes)
+
+    def rotate(embeddings: pa.Array) -> pa.Array:
+        return as_lists(as_matrix(embeddings) @ shared.value.T)
+
+    return vectors.withColumn("embedding", F.arrow_udf(rotate, "array<double>")("embedding"))

@@ -13,7 +13,7 @@ JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeC
 @pytest.fixture(scope="session")
 def spark():
     session = create_session(
-        "local[4]",
+        "local[*]",
         {
             "spark.sql.shuffle.partitions": "3",
             "spark.driver.memory": "6g",
