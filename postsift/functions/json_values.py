@@ -1,7 +1,7 @@
 """Strict JSON reading.
 
-``from_json`` ignores whatever follows the first value and turns numbers and objects into strings
-on request. Telling damaged input from sound input needs both to be noticed.
+Left to itself, ``from_json`` ignores whatever follows the first value and turns a number into a
+string on request. Telling damaged input from sound input needs both to be noticed.
 """
 
 from pyspark.sql import Column, SparkSession
@@ -10,6 +10,8 @@ from pyspark.sql import types as T
 
 from postsift.functions.binding import let
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 # The variant types that each declared scalar type accepts.
 _ACCEPTED = {
     T.LongType(): "^BIGINT",
@@ -24,22 +26,24 @@ def allow_repeated_keys(spark: SparkSession) -> None:
 
 
 def parse_whole(text: Column) -> Column:
-    """The variant that ``text`` holds if, white space aside, it is exactly one JSON value.
+    """The variant that ``text`` holds if, white space aside, it is exactly one JSON value."""
+    items = parse_whole_array(F.concat(F.lit("["), text, F.lit("]")))
+    return let(items, lambda values: F.when(F.size(values) == 1, F.get(values, 0)))
+
+
+def parse_whole_array(text: Column) -> Column:
+    """The elements, each a variant, of a text that is exactly one JSON array of any length.
 
-    The text is parsed as the first of two array elements. The second is a hash of the text, which
-    the parser reaches only if nothing stands between the two.
+    The text is parsed as the first of two lists. The second holds a hash of the text, and the
+    parser reaches it in second place only if nothing stands between the two.
     """
     seal = F.xxhash64(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    return let(
-        elements(pair),
-        lambda items: F.when(F.get(items, 1).try_cast("bigint") == seal, F.get(items, 0)),
-    )
+    sealed = F.concat(F.lit("["), text, F.lit(",["), seal.cast("string"), F.lit("]]"))
 
+    def first_if_sealed(lists: Column) -> Column:
+        return F.when(F.get(F.get(lists, 1), 0).try_cast("bigint") == seal, F.get(lists, 0))
 
-def elements(value: Column) -> Column:
-    """The elements of a JSON array; null for any other value."""
-    return F.try_variant_get(value, "$", "array<variant>")
+    return let(F.from_json(sealed, "array<array<variant>>", _STRICT), first_if_sealed)
 
 
 def typed(value: Column, declared: T.DataType) -> Column:
@@ -59,8 +63,9 @@ def typed(value: Column, declared: T.DataType) -> Column:
             ),
         )
     if isinstance(declared, T.ArrayType):
+        elements = F.try_variant_get(value, "$", "array<variant>")
         return let(
-            F.transform(elements(value), lambda item: typed(item, declared.elementType)),
+            F.transform(elements, lambda item: typed(item, declared.elementType)),
             lambda items: F.when(F.forall(items, F.isnotnull), items),
         )
     return F.when(F.schema_of_variant(value).rlike(_ACCEPTED[declared]), value.try_cast(declared))

@@ -22,7 +22,10 @@ ENCODED = "n_tokens int, embedding array<float>"
 
 
 class Encoder(Protocol):
+    """Encoders with the same ``fingerprint`` give the same vectors."""
+
     width: int
+    fingerprint: str
 
     def encode(self, rows: DataFrame, text: Column | str) -> DataFrame:
         """Add ``embedding``, of ``width`` floats, and ``n_tokens``, the tokens pooled into it."""
@@ -47,7 +50,9 @@ class TokenMeanEncoder:
         self.max_tokens = max_tokens
         self._analyzer = analyzer
         usable = token_vectors.where(is_usable(F.col("embedding"), width))
-        self._table = measure(usable.select("token", F.col("embedding").alias("vector")))
+        table = usable.select("token", F.col("embedding").alias("vector"))
+        self._table = measure(table, digest="bit_xor(xxhash64(token, vector))")
+        self.fingerprint = f"{self._table.totals['digest']}/{analyzer.__name__}/{max_tokens}"
         if self._table.is_small:
             context = token_vectors.sparkSession.sparkContext
             self._shared = context.broadcast(self._table.frame.toArrow())

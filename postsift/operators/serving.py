@@ -55,12 +55,12 @@ class SearchService:
     """Both engines over one collection; ``vectors`` has the ``doc`` numbers of the index.
 
     With ``syntax``, the lexical engine obeys operators and finds nothing for a broken query.
-    Without it, a query is just its words.
+    Without it, a query is just its words. Lexical requests need no vectors and no encoder.
     """
 
     index: Index
-    vectors: DataFrame
-    encoder: Encoder
+    vectors: DataFrame | None = None
+    encoder: Encoder | None = None
     syntax: bool = False
 
     def pages(self, requests: DataFrame) -> DataFrame:

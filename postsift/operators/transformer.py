@@ -3,6 +3,7 @@
 This needs ``onnxruntime`` and ``tokenizers`` on the executors. They are imported only there.
 """
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +35,7 @@ class TransformerEncoder:
         # A model does not grow with the data, and the ONNX format limits its file to 2 GB.
         names = ("model.onnx", "tokenizer.json")
         contents = [files.read_bytes(spark, f"{model_dir}/{name}") for name in names]
+        self.fingerprint = f"{hashlib.sha256(b''.join(contents)).hexdigest()}/{max_tokens}"
         self._shared = spark.sparkContext.broadcast(contents)
 
     def encode(self, rows: DataFrame, text: Column | str) -> DataFrame:

@@ -1,21 +1,44 @@
-"""A vector table with one row per post id that is kept current without encoding a text twice."""
+"""Vector tables that are kept current without encoding a text twice."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsift.operators.encoders import Encoder
 from postsift.operators.joins import lookup_join, measure
-from postsift.sources.folder import Commit
+from postsift.operators.saved_index import DOCUMENTS
+from postsift.sources.folder import Commit, TableFolder
 from postsift.sources.keyed_table import KeyedTable
-from postsift.sources.vector_table import checked
+from postsift.sources.vector_table import checked, require_same_encoder
 
-# Beside its vector a row has a digest of the encoded text, and the numbers of the updates that
-# added it and that last encoded it. The first load is update 0.
+# One row per post id. Beside its vector it has a digest of the encoded text, and the numbers of the
+# updates that added it and that last encoded it. The first load is update 0.
 CURRENT_VECTORS = KeyedTable("current_vectors", keys=["id"], latest="encoded_in")
 
+DOCUMENT_VECTORS = "document_vectors"
+
+
+def vectors_for_index(folder: TableFolder, encoder: Encoder) -> DataFrame:
+    """``doc, id, embedding`` for the documents of the folder's index, saved beside it.
+
+    Documents added since the last call are encoded and appended. If the older ones have been
+    rewritten, or the encoder is another one, all are encoded afresh.
+    """
+    wanted = [encoder.fingerprint, *folder.paths(DOCUMENTS)]
+    done = folder.facts.get(DOCUMENT_VECTORS, [])
+    if done != wanted:
+        extends = bool(done) and done == wanted[: len(done)]
+        documents = folder.read(DOCUMENTS, slice(len(done) - 1 if extends else 0, None))
+        encoded = encoder.encode(documents.select("doc", "id", "text"), "text")
+        with folder.commit() as commit:
+            write = commit.append if extends else commit.replace
+            write(DOCUMENT_VECTORS, checked(encoded, encoder.width).drop("text", "n_tokens"))
+            commit.facts[DOCUMENT_VECTORS] = wanted
+    return folder.read(DOCUMENT_VECTORS)
+
 
 def create_vectors(commit: Commit, texts: DataFrame, encoder: Encoder) -> None:
     """Encode ``texts(id, text)``, whose ids are unique, into a new table."""
+    require_same_encoder(commit, CURRENT_VECTORS.name, encoder.fingerprint)
     commit.facts["vector_updates"] = 0
     rows = texts.select("id", "text", _digest().alias("digest"), F.lit(0).alias("added_in"))
     commit.replace(CURRENT_VECTORS.name, _encoded(rows, encoder, update=0))
@@ -23,6 +46,7 @@ def create_vectors(commit: Commit, texts: DataFrame, encoder: Encoder) -> None:
 
 def upsert_vectors(commit: Commit, texts: DataFrame, encoder: Encoder) -> int:
     """Encode those of ``texts(id, text)`` that are new or changed, and return their number."""
+    require_same_encoder(commit, CURRENT_VECTORS.name, encoder.fingerprint)
     update = commit.facts["vector_updates"] + 1
     offered = measure(texts.select("id", "text", _digest().alias("digest")))
     ids = offered.narrowed(lambda frame: frame.select("id"))

@@ -58,7 +58,7 @@ def feed_to_word_clouds(
     folder, by = TableFolder(spark, out_dir), ["query_id"]
     posts = collect_feed_stream(spark, data_dir, out_dir=folder.path, rules=rules)
     terms = inputs.saved_query_terms(spark, data_dir)
-    stop_words = read_table(spark, data_dir, "stop_words")
+    stop_words = inputs.stop_words(spark, data_dir)
     with folder.commit() as commit:
         index = save_index(commit, posts.drop("place"))
         found = keyword_search.search_by_content(index, terms, k, stored=["text"], ties=["text"])
@@ -71,4 +71,4 @@ def feed_to_word_clouds(
 
 def _spellings(spark: SparkSession, data_dir: str, by: Sequence[str] = ()) -> DataFrame:
     posts = read_table(spark, data_dir, "posts", spread=True).dropna(subset=["text", *by])
-    return word_clouds.count_spellings(posts, read_table(spark, data_dir, "stop_words"), by)
+    return word_clouds.count_spellings(posts, inputs.stop_words(spark, data_dir), by)

@@ -1,5 +1,6 @@
 """What several jobs derive from the input tables before they start on their own work."""
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,15 +9,14 @@ from postsift.operators.encoders import MAX_TOKENS, Encoder, TokenMeanEncoder
 from postsift.operators.index import Index, UnsavedIndex
 from postsift.operators.keyword_search import query_terms
 from postsift.operators.serving import SearchService
+from postsift.operators.vector_updates import vectors_for_index
+from postsift.sources import files
 from postsift.sources.folder import TableFolder
-from postsift.sources.tables import read_table
-from postsift.sources.vector_table import checked
+from postsift.sources.tables import read_table, table_path
 
 # The width of the vectors in the table token_vectors.
 TOKEN_WIDTH = 32
 
-_DOCUMENT_VECTORS = "document_vectors"
-
 
 def post_index(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> Index:
     """The index saved in ``index_dir``, or else one derived from ``posts`` for a single job."""
@@ -45,20 +45,18 @@ def token_encoder(
 def search_service(
     folder: TableFolder, data_dir: str, encoder: Encoder | None, syntax: bool = False
 ) -> SearchService:
-    """Both engines over the index in ``folder``, with vectors saved for its current documents.
-
-    A folder must always be served with the same encoder.
-    """
+    """Both engines over the index in ``folder``; what is missing there is built first."""
     encoder = encoder or token_encoder(folder.spark, data_dir)
     index = saved_post_index(folder, data_dir)
-    documents = folder.paths(saved_index.DOCUMENTS)
-    if folder.facts.get("encoded_documents") != documents:
-        encoded = encoder.encode(index.documents.select("doc", "id", "text"), "text")
-        vectors = checked(encoded.select("doc", "id", "embedding"), encoder.width)
-        with folder.commit() as commit:
-            commit.replace(_DOCUMENT_VECTORS, vectors)
-            commit.facts["encoded_documents"] = documents
-    return SearchService(index, folder.read(_DOCUMENT_VECTORS), encoder, syntax)
+    return SearchService(index, vectors_for_index(folder, encoder), encoder, syntax)
+
+
+def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``stop_words`` or, in a data folder without one, Spark's English list."""
+    if files.exists(spark, table_path(data_dir, "stop_words")):
+        return read_table(spark, data_dir, "stop_words")
+    english = StopWordsRemover.loadDefaultStopWords("english")
+    return spark.createDataFrame([(word,) for word in english], "word string")
 
 
 def saved_query_terms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -158,7 +158,6 @@ def learn_synonyms(
 
     Such words are not always equal in meaning, so the proposals are for a person to accept.
     """
-    posts, listed, stop_words = (
-        read_table(spark, data_dir, name) for name in ("posts", "term_synonyms", "stop_words")
-    )
+    posts, listed = (read_table(spark, data_dir, name) for name in ("posts", "term_synonyms"))
+    stop_words = inputs.stop_words(spark, data_dir)
     return term_similarity.propose_synonyms(posts, listed, stop_words, k, min_count, min_similarity)

@@ -60,10 +60,13 @@ def search_posts(
     """Answer one query from the saved index and vectors, which are built if there are none."""
     if engine not in ("lexical", "dense"):
         raise ValueError(f"the engine is lexical or dense, not {engine!r}")
+    folder = TableFolder(spark, out_dir)
     if engine == "lexical":
         # Tell the user about broken syntax before any work is done.
         clauses_of(query)
-    service = inputs.search_service(TableFolder(spark, out_dir), data_dir, encoder, syntax=True)
+        service = serving.SearchService(inputs.saved_post_index(folder, data_dir), syntax=True)
+    else:
+        service = inputs.search_service(folder, data_dir, encoder)
     request = spark.range(1).select(F.lit(query), F.lit(engine), F.lit(k)).toDF(*PAGE)
     hits = service.index.fetch(service.pages(request), *_STORED, "hashtags")
     return hits.select("rank", "id", "score", *_STORED, "hashtags").orderBy("rank")
@@ -81,7 +84,7 @@ def request_word_clouds(
     requests = read_table(spark, data_dir, "search_requests", spread=True)
     service = inputs.search_service(folder, data_dir, encoder)
     pages = measure(service.index.fetch(service.pages(requests), *_STORED))
-    stop_words = read_table(spark, data_dir, "stop_words")
+    stop_words = inputs.stop_words(spark, data_dir)
     spellings = word_clouds.count_hit_spellings(pages.frame, stop_words, PAGE)
     clouds = for_each_request(requests, word_clouds.cloud_weights(spellings, PAGE)).drop(*PAGE)
     hits = for_each_request(requests, pages).select(*_HIT)

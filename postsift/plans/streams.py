@@ -205,7 +205,7 @@ def stream_word_clouds(
     pace: Pace = ALL_AT_ONCE,
 ) -> DataFrame:
     """Keep a word cloud for each day of the feed, revising past days for late posts."""
-    folder, stop_words = TableFolder(spark, out_dir), read_table(spark, data_dir, "stop_words")
+    folder, stop_words = TableFolder(spark, out_dir), inputs.stop_words(spark, data_dir)
     consumer = partial(summaries.update_daily_clouds, rules=rules, stop_words=stop_words)
     stream = stream_table(spark, data_dir, "feed_posts", pace.files_per_batch)
     consume(stream, folder, consumer, "daily_clouds", pace.follow)

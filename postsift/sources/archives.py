@@ -1,8 +1,8 @@
 """Post archives: files that each hold one JSON array of posts, unless they are damaged.
 
 Spark's JSON reader would accept the first of two arrays, and a number where a text belongs, without
-notice. So each file is read whole and checked against the declared record type. Files are small,
-one flush of a collector each, and are spread over the cluster one by one.
+notice. So each file is read whole and checked against the declared record type. A JSON array
+cannot be split, so one task cuts a file into its elements; all later work is done per element.
 """
 
 import json
@@ -50,7 +50,8 @@ def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
         scan = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
     # Spark lists a file of no bytes but gives no row for it, and it must not vanish unreported.
     listed = spark.createDataFrame(pa.table({"path": pa.array(scan.inputFiles(), pa.string())}))
-    every = scan.select(F.input_file_name().alias("path"), "content").join(listed, "path", "full")
+    read = scan.select(F.input_file_name().alias("path"), "content")
+    every = read.unionByName(listed.join(read, "path", "left_anti"), allowMissingColumns=True)
     named = F.regexp_extract("path", r"/file_id=(-?\d+)", 1).try_cast("bigint")
     # A file may be cut in the middle of a character.
     body = F.coalesce(F.make_valid_utf8(F.col("content").cast("string")), F.lit(""))
@@ -71,7 +72,7 @@ class Archives:
         With ``salvage``, a damaged file yields the elements that were complete before the damage.
         """
         json_values.allow_repeated_keys(bodies.sparkSession)
-        whole = json_values.elements(json_values.parse_whole(F.col("body")))
+        whole = json_values.parse_whole_array(F.col("body"))
         parsed = bodies.select("*", computed_once(whole=whole))
         elements = F.col("whole")
         if salvage:
@@ -84,7 +85,9 @@ class Archives:
         listed = parsed.select(
             *labels, F.when(F.isnull("whole"), damage).alias("damage"), elements.alias("elements")
         ).select(*labels, "damage", F.posexplode_outer("elements").alias("pos", "element"))
-        records = listed.select("*", computed_once(record=_record(F.col("element"))))
+        # One file may hold most of the records, so they are dealt out before they are checked.
+        dealt = listed.hint("rebalance")
+        records = dealt.select("*", computed_once(record=_record(F.col("element"))))
         flaw = (
             F.when(F.isnull("pos"), None)
             .when(F.isnull("record.id"), "no integer id")

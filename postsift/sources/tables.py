@@ -30,13 +30,17 @@ SCHEMAS = {
 _SPLIT_BYTES = 128 * 2**20
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read one input table.
 
     ``spread`` is for jobs that do much work per row. It deals a table of a few small files out
     over all cores, and leaves alone any table that is large enough to occupy them by itself.
     """
-    path = f"{data_dir}/{name}.parquet"
+    path = table_path(data_dir, name)
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
     if spread:
         cores, (count, size) = spark.sparkContext.defaultParallelism, files.extent(spark, path)
@@ -49,7 +53,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read one input table as a stream; files that land in its folder later join the stream."""
-    path = f"{data_dir}/{name}.parquet"
+    path = table_path(data_dir, name)
     if not files.is_folder(spark, path):
         # The file source watches a folder or a pattern, so a single file is given as a pattern.
         path = f"{data_dir}/{{{name}.parquet}}"

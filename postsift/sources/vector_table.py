@@ -24,6 +24,12 @@ def append_vectors(commit: Commit, vectors: DataFrame, width: int) -> None:
     commit.append(VECTORS, checked(vectors, width))
 
 
+def require_same_encoder(commit: Commit, table: str, fingerprint: str) -> None:
+    """Refuse to add to a table that another encoder began: their vectors do not compare."""
+    if commit.facts.setdefault(f"{table}_encoder", fingerprint) != fingerprint:
+        raise ValueError(f"{table} in {commit.path} was made by another encoder")
+
+
 def load_vectors(tables: Snapshot) -> DataFrame:
     return tables.read(VECTORS)
 

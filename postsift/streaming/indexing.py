@@ -15,7 +15,7 @@ from postsift.operators.vector_search import nearest, usable
 from postsift.operators.word_matching import having_all_words
 from postsift.sources.folder import Commit
 from postsift.sources.keyed_table import KeyedTable
-from postsift.sources.vector_table import append_vectors
+from postsift.sources.vector_table import VECTORS, append_vectors, require_same_encoder
 
 ANSWERS = "answers"
 BEST_HITS = "best_hits"
@@ -31,6 +31,8 @@ def index_posts(commit: Commit, deliveries: DataFrame, rules: Sequence[str]) ->
 def embed_posts(
     commit: Commit, deliveries: DataFrame, rules: Sequence[str], encoder: Encoder
 ) -> None:
+    """Append a vector for each accepted delivery."""
+    require_same_encoder(commit, VECTORS, encoder.fingerprint)
     accepted = feed.accepted_deliveries(deliveries, rules).select("delivery_id", "id", "text")
     encoded = encoder.encode(accepted, "text").select("delivery_id", "id", "embedding")
     append_vectors(commit, encoded, encoder.width)

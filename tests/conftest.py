@@ -13,7 +13,8 @@ JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeC
 @pytest.fixture(scope="session")
 def spark():
     session = create_session(
-        "local[*]",
+        # Two attempts per task, so that tests can make the first one fail.
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "3",
             "spark.driver.memory": "6g",

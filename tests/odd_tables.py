@@ -56,6 +56,9 @@ PLACES = [
     '{"coordinates":[1,2]}',
     '[{"place_id":"listed"}]',
     '"{"',
+    "{'place_id':'quoted'}",
+    '{"place_id":"a"},{}',
+    '{"place_id":"a"}],[1',
     None,
 ]
 TAGS = [

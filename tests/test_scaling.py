@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from postsift.operators import hashtags, keyword_search
@@ -13,6 +14,7 @@ from postsift.operators.clause_trees import score_searches
 from postsift.operators.components import connected_components
 from postsift.operators.joins import BROADCAST_LIMIT, lookup_join, measure
 from postsift.operators.ranking import number_rows, top_k
+from postsift.operators.saved_index import save_index
 from postsift.plans import inputs, store, vectors
 from postsift.session import settings
 from postsift.sources.folder import TableFolder
@@ -94,6 +96,21 @@ def test_counting_posts_reads_only_their_ids(spark, odd_dir):
     assert "ReadSchema: struct<id:bigint>" in plan_of(store.corpus_counts(spark, odd_dir))
 
 
+def test_tasks_that_fail_half_way_lose_and_double_nothing(spark, out):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("this executor is lost")
+
+    posts = spark.range(900, numPartitions=3).selectExpr("id", "'a b' text", "array('#c') hashtags")
+    shaky = posts.mapInArrow(fail_once, posts.schema)
+    assert measure(shaky).rows == 900
+    with TableFolder(spark, out).commit() as commit:
+        index = save_index(commit, shaky)
+    assert commit.count("documents") == index.documents.select("doc").distinct().count() == 900
+    assert [df for _, _, df in rows(index.vocabulary())] == [900] * 3
+
+
 def test_components_that_span_partitions(either):
     chance = random.Random(0)
     chain, star = chance.sample(range(300), 300), range(300, 400)

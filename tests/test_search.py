@@ -1,19 +1,16 @@
 """Search on five posts, with scores worked out by hand, and the life of a saved index."""
 
-import csv
-from pathlib import Path
-
 import pytest
 
 from postsift.functions.text import whitespace_tokens
 from postsift.operators import keyword_search, saved_index
 from postsift.operators.analysis import post_fields
 from postsift.operators.index import UnsavedIndex
-from postsift.plans import archives, indexing, keywords, serving, structured
+from postsift.plans import indexing, keywords, serving, structured
 from postsift.sources.folder import TableFolder
 from postsift.sources.tables import read_table
 from tests import brute_force
-from tests.odd_tables import START, archive_bodies, deliveries
+from tests.odd_tables import START, deliveries
 from tests.support import assert_same_rows, frame, rows
 
 FIVE_POSTS = [
@@ -115,6 +112,23 @@ def test_a_purge_removes_postings_and_texts_once(spark, five, out):
     assert rows(served.select("rank", "id")) == [(1, 2), (2, 4), (3, 5)]
 
 
+def test_served_vectors_follow_the_index_and_the_encoder(spark, five, out):
+    def best() -> list[tuple]:
+        hits = serving.search_posts(spark, five.path, query="a", engine="dense", k=1, out_dir=out)
+        return rows(hits.select("id", "score"))
+
+    five.add("token_vectors", [("a", [1.0] * 32)])
+    assert best() == [(1, 0.0)]
+    first_part = TableFolder(spark, out).paths("document_vectors")
+    five.add("feed_posts", [{"delivery_id": 1, "id": 6, "text_bytes": b"a career"}])
+    indexing.update_lexical_index(spark, five.path, out_dir=out)
+    assert best() == [(6, 32.0)]
+    assert TableFolder(spark, out).paths("document_vectors")[:-1] == first_part
+    five.add("token_vectors", [("weather", [2.0] * 32)])
+    assert best() == [(4, 64.0)]
+    assert TableFolder(spark, out).count("document_vectors") == 6
+
+
 def test_invalid_and_fruitless_requests_are_listed(spark, five, out):
     asked = [
         ("job", 1, "lexical"),
@@ -141,42 +155,3 @@ def test_typed_requests_obey_operators_only_in_the_lexical_engine(spark, five):
     expected = [(n, *hit) for n, hits in enumerate(lists) for hit in hits[:2]]
     hits = serving.serve_typed_requests(spark, five.path)
     assert_same_rows(hits.selectExpr("request_id", "id", "round(score, 6)"), expected)
-
-
-def test_a_folder_of_archives_is_indexed_and_searched(spark, tmp_path, out):
-    mixed, sound, cut = archive_bodies()[:3]
-    files = tmp_path / "files"
-    files.mkdir()
-    for name, body in dict(mixed=mixed, sound=sound, cut=cut, blank="\n", nil="").items():
-        (files / f"{name}.json").write_text(body, encoding="utf-8")
-    hits = archives.index_and_search_archives(
-        spark, "", input_dir=str(files), query="B", out_dir=out
-    )
-    assert rows(hits.select("id", "hashtags", "text")) == [(12, "['#job']", "remote job b")]
-
-    folder = TableFolder(spark, out)
-    quarantined = folder.read(archives.QUARANTINE).collect()
-    whole = {Path(row.path).stem: row.reason for row in quarantined if row.pos is None}
-    assert whole == {"cut": "not one JSON array", "blank": "empty file", "nil": "empty file"}
-    assert sum(row.raw is not None for row in quarantined) == 11
-    (series,) = Path(*folder.paths("progress")).glob("*.csv")
-    header, *points = csv.reader(series.read_text().splitlines())
-    assert header == ["x", "y"] and int(points[-1][0]) == 7 and 0 < float(points[-1][1]) < 600
-
-
-def test_repair_writes_a_sound_store_and_reports_the_damage(spark, data, out):
-    data.add("archive_files", list(enumerate(archive_bodies()[1:5])))
-    archives.repair_post_archives(spark, data.path, out_dir=out)
-    folder = TableFolder(spark, out)
-    assert rows(folder.read("damaged_files").drop("reason")) == [(1, 1), (2, 2), (3, 4)]
-    stored = spark.read.json(folder.paths("posts"))
-    assert stored.columns == ["Hashtags", "author_id", "created_at", "id", "place", "text"]
-    assert stored.count() == 9
-
-
-def test_a_file_cut_inside_a_character_is_salvaged(spark, tmp_path):
-    whole = archive_bodies()[1].encode()
-    file = tmp_path / "a run.json"
-    file.write_bytes(whole[: whole.rindex("é".encode()) + 1])
-    repaired = archives.repair_post_archives(spark, "", input_dir=str(file))
-    assert rows(repaired.select("id", "repaired")) == [(1, True)]

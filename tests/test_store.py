@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from postsift.plans import feed, store, store_sql
+from postsift.session import settings
 from postsift.sources.folder import TableFolder
 from postsift.sources.post_store import STORED_KEYS
 from tests.odd_tables import deliveries
@@ -50,3 +51,20 @@ def test_merging_is_indifferent_to_order_and_repeats(spark, data, out):
         data.add("feed_posts", part)
         merged = store.upsert_feed_into_store(spark, data.path, out_dir=out, batches=3)
         assert_agrees_with_sql(merged, data.path, store_sql.UPSERTED_STORE)
+
+
+def test_typed_posts_lie_in_one_folder_per_day_and_a_rerun_replaces_them(spark, data, out):
+    data.add("posts", [(1, "2024-02-09 23:30:00-08:00"), (2, "None")])
+    assert [store.parse_stored_posts(spark, data.path, out_dir=out).count() for _ in "ab"] == [2, 2]
+    (current,) = TableFolder(spark, out).paths("typed_posts")
+    days = sorted(day.name for day in Path(current).glob("post_date=*"))
+    assert days == ["post_date=2024-02-10", "post_date=__HIVE_DEFAULT_PARTITION__"]
+
+
+def test_the_progress_files_are_in_order(spark, odd_dir, out):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        feed.progress_curve(spark, odd_dir, out_dir=out)
+    parts = sorted(Path(*TableFolder(spark, out).paths("progress")).glob("*.csv"))
+    lines = [part.read_text().splitlines() for part in parts]
+    assert len(parts) > 1 and {header for header, *_ in lines} == {"x,y"}
+    assert [int(line.split(",")[0]) for _, *body in lines for line in body] == list(range(1, 61))

@@ -143,6 +143,9 @@ def test_only_new_and_changed_texts_are_encoded(spark, data, out):
         expected = [(1, "kept", 1), (2, "changed", 0), (3, "changed", 0), (4, "added", 1)]
         assert rows(updated.selectExpr("id", "status", "embedding[0]")) == expected
         assert TableFolder(spark, out).count("current_vectors") == 3 + 3
+    data.add("token_vectors", [("other", [2.0] * 32)])
+    with pytest.raises(ValueError, match="another encoder"):
+        embedding.update_dense_index(spark, data.path, out_dir=out)
 
 
 def test_a_vector_of_the_wrong_width_is_never_saved(spark, odd_dir, out):
