@@ -43,13 +43,13 @@ _SUFFIXES = rf"(?P<suffixes>(?:\s*(?:~(?:{_NUMBER})?|\^{_NUMBER}))*)"
 _CLOSE = re.compile(rf"\s*\){_SUFFIXES}")
 _CLAUSE = re.compile(
     rf"""\s*(?:(?P<joint>AND|OR|&&|\|\|){_WORD_END}\s*)?+
-    (?:(?P<sign>[-+!]|NOT{_WORD_END})\s*)?+
+    (?:(?P<sign>[-+!](?!\s)|NOT{_WORD_END})\s*)?+
     (?:(?P<field>{_WORD})\s*:\s*)?+
     (?:(?P<open>\()
       |(?:"(?P<phrase>(?:\\.|[^"\\])*)"
          |/(?P<regex>(?:\\.|[^/\\])*)/
          |(?P<from>[\[{{])\s*(?P<low>{_BOUND})\s+TO\s+(?P<high>{_BOUND})\s*(?P<to>[\]}}])
-         |(?!(?:AND|OR|NOT|&&|\|\|){_WORD_END})(?P<word>{_WORD})
+         |(?!(?:AND|OR|NOT|&&|\|\|){_WORD_END})(?P<word>{_WORD}|[-+!](?=\s))
        ){_SUFFIXES})""",
     re.VERBOSE | re.DOTALL,
 )

@@ -12,7 +12,7 @@ from postsift.functions.matrices import as_lists, as_matrix
 from postsift.operators import clustering
 from postsift.operators.joins import measure
 from postsift.operators.vector_search import nearest
-from postsift.session import checkpoint, side_by_side
+from postsift.session import side_by_side
 from postsift.sources.folder import Commit, Snapshot
 
 CENTRES = "cell_centres"
@@ -31,20 +31,16 @@ def build_cell_index(commit: Commit, vectors: DataFrame, width: int, recall: flo
     measured = measure(vectors)
     cells = min(max(math.isqrt(measured.rows), 1), MAX_CELLS)
     fitted = clustering.fit(measured, width, cells, max_passes=2)
-    placed = checkpoint(clustering.with_clusters(measured.frame, fitted))
-    # With the id in the range key, a crowded cell is spread over many files.
-    members = commit.replace(
-        MEMBERS,
-        placed.select(F.col("cluster_id").alias("cell"), "id", "embedding")
-        .repartitionByRange("cell", "id")
-        .sortWithinPartitions("cell"),
-    )
+    placed = clustering.with_clusters(measured.frame, fitted)
+    # Rebalancing brings a cell's vectors together, yet spreads a crowded cell over many files.
+    by_cell = placed.selectExpr("cluster_id AS cell", "id", "embedding").hint("rebalance", "cell")
+    members = commit.replace(MEMBERS, by_cell.sortWithinPartitions("cell"))
     sizes = members.groupBy(F.col("cell").alias("centre")).agg(F.count("*").alias("size"))
     centres = clustering.codebook_table(commit.spark, fitted.means)
     _, commit.facts["cells_to_read"] = side_by_side(
         commit.spark,
         lambda: commit.replace(CENTRES, centres.join(sizes, "centre", "left").fillna(0)),
-        lambda: _cells_needed(members, fitted.means[0], recall),
+        lambda: _cells_needed(members, measured.rows, fitted.means[0], recall),
     )
 
 
@@ -74,15 +70,14 @@ def nearest_cells(spark: SparkSession, centres: np.ndarray, count: int) -> Colum
     return F.arrow_udf(route, "array<int>")("embedding")
 
 
-def _cells_needed(members: DataFrame, centres: np.ndarray, recall: float) -> int:
+def _cells_needed(members: DataFrame, count: int, centres: np.ndarray, recall: float) -> int:
     """How far down a query's ranking of the cells that share of its true neighbours lies."""
-    spark, count = members.sparkSession, members.count()
     trial = members.sample(min(1.0, _TUNING_QUERIES / max(count, 1)), seed=0)
-    ranking = nearest_cells(spark, centres, len(centres)).alias("ranking")
+    ranking = nearest_cells(members.sparkSession, centres, len(centres)).alias("ranking")
     queries = measure(trial.select(F.col("id").alias("query_id"), "embedding", ranking))
     # A zero vector ties with everything, so any cell holds its best neighbours.
     truth = nearest(members, queries, _TUNING_K + 1).where("id != query_id AND score != 0")
     depth = F.percentile(F.array_position("ranking", F.col("cell")), recall)
     needed = truth.join(queries.frame.drop("embedding"), "query_id").agg(depth).first()[0]
     # Real queries lie further from the centres than the vectors that shaped them.
-    return 2 * math.ceil(needed or 1)
+    return min(2 * math.ceil(needed or 1), len(centres))

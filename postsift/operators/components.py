@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsift.operators.joins import lookup_join
-from postsift.session import checkpoint
+from postsift.session import checkpoint, written
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.toDF("high", "low")
     edges = checkpoint(ends.mapInArrow(_local_stars, ends.schema.toNullable()).distinct())
     while not _only_stars(edges):
-        edges = checkpoint(_small_star(checkpoint(_large_star(edges))))
+        edges = written(_small_star(checkpoint(_large_star(edges))))
     return edges.toDF("node", "root")
 
 

@@ -1,6 +1,5 @@
 """The positional index as searches see it, whether it is saved or derived on demand."""
 
-from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -61,10 +60,8 @@ class Index:
         terms = {row.term for row in asked}
         positional = is_one_of("term", (row.term for row in asked if row.positional))
         needed = terms | {WHOLE_FIELD}
-        postings, counts = self._restricted(
-            _keep_positions(self._postings_of(needed), positional),
-            lambda table: table.where(is_one_of("term", needed)),
-        )
+        postings, counts = self._with_counts(_keep_positions(self._postings_of(needed), positional))
+        counts = counts.where(is_one_of("term", needed))
         # The counts are as few as the probes. In each field the whole field's row sorts first.
         totals = counts.coalesce(1).selectExpr(
             *TERM_KEY,
@@ -80,10 +77,9 @@ class Index:
     def _matches_by_join(self, probes: Measured) -> DataFrame:
         listed = probes.frame.withColumn("term", F.explode(F.array("term", F.lit(WHOLE_FIELD))))
         needed = measure(listed.groupBy("term").agg(F.max("positional").alias("placed")))
-        postings, counts = self._restricted(
-            _keep_positions(lookup_join(self.postings, needed, "term"), "placed").drop("placed"),
-            lambda table: lookup_join(table, needed, "term", "left_semi"),
-        )
+        found = _keep_positions(lookup_join(self.postings, needed, "term"), "placed")
+        postings, counts = self._with_counts(found.drop("placed"))
+        counts = lookup_join(counts, needed, "term", "left_semi")
         described = measure(lookup_join(probes.frame, _with_field_totals(counts), TERM_KEY))
         if described.is_small:
             return lookup_join(_by_document(postings), described, TERM_KEY)
@@ -92,11 +88,9 @@ class Index:
     def _postings_of(self, terms: set[str]) -> DataFrame:
         return self.postings.where(is_one_of("term", terms))
 
-    def _restricted(
-        self, postings: DataFrame, select_counts: Callable[[DataFrame], DataFrame]
-    ) -> tuple[DataFrame, DataFrame]:
-        """Some terms' postings, in a form that can be read again, and those terms' counts."""
-        return postings, select_counts(self.term_counts)
+    def _with_counts(self, postings: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Some terms' postings, in a form that can be read again, and counts that cover them."""
+        return postings, self.term_counts
 
 
 class UnsavedIndex(Index):
@@ -130,9 +124,7 @@ class UnsavedIndex(Index):
     def _postings_of(self, terms: set[str]) -> DataFrame:
         return analysis.build_postings(self.documents, self._fields, only=terms)
 
-    def _restricted(
-        self, postings: DataFrame, select_counts: Callable[[DataFrame], DataFrame]
-    ) -> tuple[DataFrame, DataFrame]:
+    def _with_counts(self, postings: DataFrame) -> tuple[DataFrame, DataFrame]:
         saved = checkpoint(postings)
         return saved, analysis.count_terms(saved)
 

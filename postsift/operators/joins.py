@@ -71,7 +71,7 @@ def lookup_join(
 
 
 def point_lookup(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Join a saved table with a few rows, reading only the pages that can hold their keys."""
+    """Join a table with a few rows, reading only the pages that can hold their keys."""
     measured = measure(wanted)
     if measured.rows <= MAX_FILTER_KEYS:
         keys = [row[key] for row in measured.frame.select(key).collect()]

@@ -11,7 +11,7 @@ from postsift.functions.scoring import tfidf
 from postsift.functions.text import standard_tokens
 from postsift.operators.analysis import WHOLE_FIELD
 from postsift.operators.index import Index
-from postsift.operators.joins import lookup_join
+from postsift.operators.joins import point_lookup
 from postsift.operators.ranking import best_first, top_k
 
 Weights = Mapping[str, float]
@@ -74,9 +74,9 @@ def search_by_content(
     """``search`` with ``stored`` columns attached, where one id may stand for different texts.
 
     Documents equal in score and id are ordered by ``ties``. A first ranking settles which ids
-    make the list, so that only their documents have to be fetched.
+    make the list, so that only their documents have to be scored again and fetched.
     """
     scores = score_documents(index, terms).select("query_id", "doc", "id", "score")
-    listed = top_k(scores, ["query_id"], best_first(), k).select("query_id", "id")
-    candidates = index.fetch(lookup_join(scores, listed, ["query_id", "id"], "left_semi"), *stored)
+    listed = top_k(scores, ["query_id"], best_first(), k).select("id").distinct()
+    candidates = index.fetch(point_lookup(scores, listed, "id"), *stored)
     return top_k(candidates, ["query_id"], best_first("id", *ties), k)

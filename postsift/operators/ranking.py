@@ -27,9 +27,11 @@ def top_k(rows: DataFrame, by: Sequence[str], order: Order, k: int) -> DataFrame
     """The first ``k`` rows of each group, with their ``rank`` from 1."""
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
+    if k <= SHALLOW_K and not by:
+        # Each task sends its own first k rows, and these are merged into one sorted partition.
+        first = rows.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
+        return first.withColumn("rank", (F.monotonically_increasing_id() + 1).cast("int"))
     if k <= SHALLOW_K:
-        if not by:
-            rows = rows.orderBy(*order).limit(k)
         rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
         return rows.withColumn("rank", rank).where(F.col("rank") <= k)
     numbered, before = number_rows(rows, [*by, *order]), F.lit(0)

@@ -114,8 +114,9 @@ def cloud_weights(
         .unionByName(pairs.frame.select(*by, "term", "word", "freq"))
     )
     leading = top_k(remaining, by, [F.desc("freq"), "term"], max_words)
-    weight = F.col("freq") / F.max("freq").over(Window.partitionBy(*by))
-    return leading.select(*by, "term", "word", "freq", weight.alias("weight"))
+    most = F.max("freq")
+    largest = most.over(Window.partitionBy(*by)) if by else remaining.agg(most).scalar()
+    return leading.select(*by, "term", "word", "freq", (F.col("freq") / largest).alias("weight"))
 
 
 def _significant_pairs(entries: DataFrame, by: Sequence[str], threshold: float) -> DataFrame:

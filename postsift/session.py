@@ -68,6 +68,16 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def written(frame: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table, for loops that join a table with itself.
+
+    A checkpoint keeps the planner's size estimate, whose digits multiply in every such join.
+    """
+    path = new_work_folder(frame.sparkSession)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

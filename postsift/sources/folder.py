@@ -154,8 +154,10 @@ class TableFolder(Snapshot):
         if batch:
             state["batches"][batch.source] = batch.number
         yield Commit(self.spark, self.path, state)
-        files.publish(self.spark, self._commit_path(state["version"]), json.dumps(state).encode())
-        self._state = state
+        if any(state[key] != self._state[key] for key in ("tables", "batches", "facts")):
+            content = json.dumps(state).encode()
+            files.publish(self.spark, self._commit_path(state["version"]), content)
+            self._state = state
 
     def replace(self, name: str, rows: DataFrame, layout: Layout = PARQUET) -> DataFrame:
         """Replace one table in a commit of its own, and return it read back."""

@@ -37,9 +37,10 @@ def test_replacing_leaves_earlier_readers_and_other_files_alone(spark, out):
 
 
 def test_the_slower_of_two_writers_fails(spark, out):
-    with pytest.raises(FileExistsError), TableFolder(spark, out).commit():
+    with pytest.raises(FileExistsError), TableFolder(spark, out).commit() as slower:
+        slower.replace("b", spark.range(1))
         TableFolder(spark, out).replace("a", spark.range(1))
-    assert TableFolder(spark, out).has("a")
+    assert TableFolder(spark, out).has("a") and not TableFolder(spark, out).has("b")
 
 
 def test_a_missing_table_is_named(spark, out):

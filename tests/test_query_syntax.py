@@ -41,6 +41,7 @@ def outline(text: str) -> str:
         ("a AND (b OR (c -d)) e", "+a +(b (c -d)) e"),
         ("(a b) AND c", "+(a b) +c"),
         ("Hashtags:(a Context:b) c", "(hashtags:a text:b) c"),
+        ("nurse - night", "nurse - night"),
         ("full-time C++", "full-time C++"),
         (r"a\:b \(c\) \AND", "a:b (c) AND"),
     ],

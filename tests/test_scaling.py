@@ -111,13 +111,13 @@ def test_tasks_that_fail_half_way_lose_and_double_nothing(spark, out):
     assert [df for _, _, df in rows(index.vocabulary())] == [900] * 3
 
 
-def test_components_that_span_partitions(either):
-    chance = random.Random(0)
-    chain, star = chance.sample(range(300), 300), range(300, 400)
-    links = [*zip(chain, chain[1:]), *((350, node) for node in star)]
-    found = connected_components(frame(either, "a int, b int", links).repartition(7))
-    expected = [(node, 0) for node in range(1, 300)] + [(node, 300) for node in star[1:]]
-    assert rows(found) == expected
+@pytest.mark.parametrize("session, length", [("spark", 20_000), ("no_broadcast", 50)])
+def test_components_that_span_partitions(request, session, length):
+    chain, star = random.Random(0).sample(range(length), length), range(-100, 0)
+    links = [*zip(chain, chain[1:]), *((-50, node) for node in star)]
+    table = frame(request.getfixturevalue(session), "a int, b int", links)
+    expected = [(node, -100) for node in star[1:]] + [(node, 0) for node in range(1, length)]
+    assert rows(connected_components(table.repartition(7))) == expected
 
 
 def test_posts_with_very_many_tags_count_in_full(spark):
