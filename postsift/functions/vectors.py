@@ -43,7 +43,8 @@ def dot(left: Column | str, right: Column | str) -> Column:
 
 
 def norm(vector: Column | str) -> Column:
-    return F.sqrt(dot(vector, vector))
+    """The Euclidean length in double precision."""
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
 
 
 def weighted_sum(vectors: Column, weights: Column, width: Column) -> Column:

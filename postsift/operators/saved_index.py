@@ -24,7 +24,7 @@ TERM_COUNTS = KeyedTable("term_counts", keys=TERM_KEY, sums=("df", "cf"))
 
 
 def load_index(tables: Snapshot) -> Index:
-    return Index(tables.read(DOCUMENTS), tables.read(POSTINGS), TERM_COUNTS.read(tables))
+    return Index(tables.read(DOCUMENTS), tables.read(POSTINGS), tables.read(TERM_COUNTS.name))
 
 
 def save_index(commit: Commit, posts: DataFrame, fields: Fields | None = None) -> Index:
@@ -40,7 +40,7 @@ def add_to_index(commit: Commit, posts: DataFrame, fields: Fields | None = None)
     """Index more posts without reading the old ones."""
     documents = _write_documents(commit.append, commit, posts, commit.facts.get("next_doc", 0))
     postings = commit.append(POSTINGS, _by_term(build_postings(documents, fields)), tidy=_by_term)
-    TERM_COUNTS.merge(commit, count_terms(postings))
+    commit.merge(TERM_COUNTS, count_terms(postings))
     log.info("the index now holds %d documents", commit.count(DOCUMENTS))
 
 
@@ -65,7 +65,7 @@ def remove_from_index(commit: Commit, documents: DataFrame) -> int:
 
 def added_term_counts(tables: Snapshot) -> DataFrame:
     """The term counts of the documents added since the index was last written as a whole."""
-    return TERM_COUNTS.combine(tables.read(TERM_COUNTS.name, slice(1, None)))
+    return TERM_COUNTS.combine(tables.read_parts(TERM_COUNTS.name, slice(1, None)))
 
 
 def indexing_steps(tables: Snapshot) -> DataFrame:

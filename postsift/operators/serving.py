@@ -15,15 +15,18 @@ from postsift.operators import keyword_search
 from postsift.operators.clause_trees import best_matches
 from postsift.operators.encoders import Encoder
 from postsift.operators.index import Index
-from postsift.operators.joins import lookup_join
-from postsift.operators.ranking import SHALLOW_K, with_row_key
+from postsift.operators.joins import lookup_join, measure
+from postsift.operators.ranking import SHALLOW_K
 from postsift.operators.typed_queries import read_full_syntax
 from postsift.operators.vector_search import nearest
-from postsift.session import checkpoint, side_by_side
+from postsift.session import side_by_side
 
 # Requests that are equal in these columns get the same hits.
 PAGE = ["query_text", "engine", "top_k"]
 
+# The searches of one run are answered together, by this engine.
+_RUNS = {"lexical": "lexical", "lexical_deep": "lexical", "dense": "dense", "dense_deep": "dense"}
+
 
 def rejection_reason() -> Column:
     """Why a request cannot be answered, or null if it can."""
@@ -65,17 +68,22 @@ class SearchService:
 
     def pages(self, requests: DataFrame) -> DataFrame:
         """``PAGE, rank, doc, id, score``: the hits of each distinct valid request."""
-        pages = valid_requests(requests).select(*PAGE).distinct()
         # Very long lists are searched apart, or they would keep all others from being trimmed.
-        pages = checkpoint(pages.withColumn("deep", F.col("top_k") > SHALLOW_K))
-        search = ["query_text", "engine", "deep"]
-        searches = with_row_key(pages.select(*search).distinct(), "query_id")
-        runs = [
-            partial(self._search, searches.where(_in_run(engine, deep)), engine, k)
-            for engine, deep, k in pages.groupBy("engine", "deep").max("top_k").collect()
-        ]
-        found = side_by_side(pages.sparkSession, *runs) or [self._search(searches, "lexical", 1)]
-        wanted = lookup_join(pages, searches, search).select("query_id", *PAGE)
+        run = F.expr(f"engine || IF(top_k > {SHALLOW_K}, '_deep', '')").alias("run")
+        distinct = valid_requests(requests).select(*PAGE, run).distinct()
+        searches = measure(
+            distinct.groupBy("query_text", "engine", "run")
+            .agg(F.collect_list("top_k").alias("sizes"))
+            .withColumn("query_id", F.monotonically_increasing_id()),
+            **{name: f"max(IF(run = '{name}', array_max(sizes), 0))" for name in _RUNS},
+        )
+        depths = {name: searches.totals[name] for name in _RUNS if searches.totals[name]}
+        runs = (
+            partial(self._search, searches.frame.where(F.col("run") == name), _RUNS[name], k)
+            for name, k in (depths or {"lexical": 1}).items()
+        )
+        found = side_by_side(requests.sparkSession, *runs)
+        wanted = searches.frame.withColumn("top_k", F.explode("sizes")).select("query_id", *PAGE)
         hits = lookup_join(reduce(DataFrame.unionByName, found), wanted, "query_id")
         return hits.where("rank <= top_k").select(*PAGE, "rank", "doc", "id", "score")
 
@@ -89,10 +97,6 @@ class SearchService:
         return nearest(self.vectors, encoded, k)
 
 
-def _in_run(engine: str, deep: bool) -> Column:
-    return (F.col("engine") == engine) & (F.col("deep") == deep)
-
-
 def summarise_answers(requests: DataFrame, pages: DataFrame) -> DataFrame:
     """``request_id, status, hit_ids, top_score``: exactly one row for every request."""
     lists = pages.groupBy(*PAGE).agg(

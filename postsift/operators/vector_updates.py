@@ -27,7 +27,7 @@ def vectors_for_index(folder: TableFolder, encoder: Encoder) -> DataFrame:
     done = folder.facts.get(DOCUMENT_VECTORS, [])
     if done != wanted:
         extends = bool(done) and done == wanted[: len(done)]
-        documents = folder.read(DOCUMENTS, slice(len(done) - 1 if extends else 0, None))
+        documents = folder.read_parts(DOCUMENTS, slice(len(done) - 1 if extends else 0, None))
         encoded = encoder.encode(documents.select("doc", "id", "text"), "text")
         with folder.commit() as commit:
             write = commit.append if extends else commit.replace
@@ -50,7 +50,7 @@ def upsert_vectors(commit: Commit, texts: DataFrame, encoder: Encoder) -> int:
     update = commit.facts["vector_updates"] + 1
     offered = measure(texts.select("id", "text", _digest().alias("digest")))
     ids = offered.narrowed(lambda frame: frame.select("id"))
-    known = lookup_join(CURRENT_VECTORS.read(commit), ids, "id", "left_semi").select(
+    known = lookup_join(commit.read(CURRENT_VECTORS.name), ids, "id", "left_semi").select(
         "id", F.col("digest").alias("known_digest"), "added_in"
     )
     differing = measure(
@@ -60,7 +60,7 @@ def upsert_vectors(commit: Commit, texts: DataFrame, encoder: Encoder) -> int:
     )
     if differing.rows:
         commit.facts["vector_updates"] = update
-        CURRENT_VECTORS.merge(commit, _encoded(differing.frame, encoder, update))
+        commit.merge(CURRENT_VECTORS, _encoded(differing.frame, encoder, update))
     return differing.rows
 
 

@@ -94,8 +94,8 @@ def update_dense_index(
     encoded; ``status`` tells whether a post was ``added``, ``changed`` or ``kept`` since then.
     """
     encoder = encoder or inputs.token_encoder(spark, data_dir)
-    folder, table = TableFolder(spark, out_dir), vector_updates.CURRENT_VECTORS
-    if not folder.has(table.name):
+    folder, table = TableFolder(spark, out_dir), vector_updates.CURRENT_VECTORS.name
+    if not folder.has(table):
         stored = read_table(spark, data_dir, "posts").select("id", "text").distinct()
         with folder.commit() as commit:
             vector_updates.create_vectors(commit, stored, encoder)
@@ -104,7 +104,7 @@ def update_dense_index(
     with folder.commit() as commit:
         vector_updates.upsert_vectors(commit, latest, encoder)
     status = F.when(F.col("added_in") > 0, "added").when(F.col("encoded_in") > 0, "changed")
-    return table.read(folder).select("id", status.otherwise("kept").alias("status"), "embedding")
+    return folder.read(table).select("id", status.otherwise("kept").alias("status"), "embedding")
 
 
 def mean_pool_states(spark: SparkSession, data_dir: str, *, width: int = 32) -> DataFrame:

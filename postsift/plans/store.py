@@ -58,8 +58,8 @@ def upsert_feed_into_store(
             accepted = feed.accepted_deliveries(deliveries.where(stretch))
             rows = feed.as_stored_posts(accepted, F.col("delivery_id").alias("last_delivery_id"))
             with folder.commit() as commit:
-                CURRENT_POSTS.merge(commit, rows)
-    return CURRENT_POSTS.read(folder)
+                commit.merge(CURRENT_POSTS, rows)
+    return folder.read(CURRENT_POSTS.name)
 
 
 def parse_stored_posts(

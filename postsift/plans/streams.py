@@ -101,7 +101,7 @@ def stream_unique_posts(
     folder, consumer = TableFolder(spark, out_dir), partial(collector.collect_unique, rules=rules)
     stream = stream_table(spark, data_dir, "feed_posts", pace.files_per_batch)
     consume(stream, folder, consumer, "unique_posts", pace.follow)
-    return collector.UNIQUE_POSTS.read(folder)
+    return folder.read(collector.UNIQUE_POSTS.name)
 
 
 def stream_index_updates(
@@ -148,7 +148,7 @@ def stream_query_alerts(
     consumer = partial(indexing.raise_alerts, queries=queries)
     stream = stream_table(spark, data_dir, "feed_posts", pace.files_per_batch)
     consume(stream, folder, consumer, "alerts", pace.follow)
-    return indexing.ALERTS.read(folder)
+    return folder.read(indexing.ALERTS.name)
 
 
 def stream_search_requests(
@@ -193,7 +193,7 @@ def stream_hashtag_counts(
     folder = TableFolder(spark, out_dir)
     stream = stream_table(spark, data_dir, "feed_posts", pace.files_per_batch)
     consume(stream, folder, summaries.count_hashtags, "hashtag_counts", pace.follow)
-    return summaries.HASHTAG_COUNTS.read(folder)
+    return folder.read(summaries.HASHTAG_COUNTS.name)
 
 
 def stream_word_clouds(

@@ -15,6 +15,7 @@ import logging
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import asdict
 from functools import partial
 from typing import Any, NamedTuple
 
@@ -24,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from postsift.session import new_work_folder, side_by_side
 from postsift.sources import files
+from postsift.sources.keyed_table import KeyedTable
 
 log = logging.getLogger(__name__)
 
@@ -62,14 +64,23 @@ class Snapshot:
         return name in self._state["tables"]
 
     def count(self, name: str) -> int:
-        """The number of rows in a table, as counted while they were written."""
+        """The number of rows in a table's parts, as counted while they were written."""
         return sum(part["rows"] for part in self._table(name)["parts"])
 
     def paths(self, name: str) -> list[str]:
         """The folders of ordinary files that make up a table, oldest first."""
         return [f"{self.path}/{name}/{part['name']}" for part in self._table(name)["parts"]]
 
-    def read(self, name: str, parts: slice = slice(None)) -> DataFrame:
+    def read(self, name: str) -> DataFrame:
+        """The current rows of a table."""
+        keyed = self._table(name).get("keyed")
+        if not keyed or len(self.paths(name)) == 1:
+            return self.read_parts(name, slice(None))
+        oldest, newer = self.read_parts(name, slice(1)), self.read_parts(name, slice(1, None))
+        return KeyedTable(**keyed).current(oldest, newer)
+
+    def read_parts(self, name: str, parts: slice) -> DataFrame:
+        """The rows of some of a table's parts, as they were written."""
         table = self._table(name)
         schema = StructType.fromJson(table["schema"])
         return self.spark.read.load(self.paths(name)[parts], schema=schema, **table["layout"])
@@ -106,13 +117,24 @@ class Commit(Snapshot):
         """
         parts = self._state["tables"].setdefault(name, _describe(rows, layout, []))["parts"]
         parts.append(self._write(name, rows, layout, generation=0))
-        added = self.read(name, slice(-1, None))
+        added = self.read_parts(name, slice(-1, None))
         newest, generation = slice(-PARTS_PER_GENERATION, None), 0
         while [p["generation"] for p in parts[newest]] == [generation] * PARTS_PER_GENERATION:
             generation += 1
-            parts[newest] = [self._write(name, tidy(self.read(name, newest)), layout, generation)]
+            together = tidy(self.read_parts(name, newest))
+            parts[newest] = [self._write(name, together, layout, generation)]
+        return added
+
+    def merge(self, table: KeyedTable, rows: DataFrame) -> DataFrame:
+        """Merge ``rows`` into a keyed table, and return only them, read back, one per key."""
+        added = self.append(table.name, table.combine(rows), tidy=table.tidied)
+        self._table(table.name)["keyed"] = asdict(table)
         return added
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table as one part, which holds its current rows and nothing else."""
+        self.replace(name, self.read(name), self._table(name)["layout"])
+
     def _write(self, name: str, rows: DataFrame, layout: Layout, generation: int | None) -> dict:
         part = f"{self._state['version']:08d}-{uuid.uuid4().hex[:12]}"
         written = Observation()

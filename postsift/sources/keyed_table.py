@@ -6,16 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsift.sources.folder import Commit, Snapshot
-
 
 @dataclass(frozen=True)
 class KeyedTable:
     """How the rows of one key combine, in whatever order and batches they arrive.
 
     The columns in ``sums`` add up. All others come from the row with the largest ``latest``
-    column, or else the smallest ``earliest`` column. A merge writes only its own rows, so it
-    costs the same however large the table has grown; a reader combines them with the older ones.
+    column, or else the smallest ``earliest`` column. ``Commit.merge`` writes only the new rows,
+    so it costs the same however large the table has grown; reading combines them with the old.
     """
 
     name: str
@@ -24,20 +22,9 @@ class KeyedTable:
     latest: str | None = None
     earliest: str | None = None
 
-    def merge(self, commit: Commit, rows: DataFrame) -> DataFrame:
-        """Merge ``rows`` in, and return them as written, one per key."""
-        return commit.append(self.name, self.combine(rows), tidy=self._tidied)
-
-    def compact(self, commit: Commit) -> None:
-        """Rewrite the table as one part, after which reading it is a plain scan."""
-        commit.replace(self.name, self.read(commit).sortWithinPartitions(*self.keys))
-
-    def read(self, tables: Snapshot) -> DataFrame:
-        """The current rows. Of the oldest and largest part, only keys seen again are regrouped."""
-        oldest = tables.read(self.name, slice(1))
-        if len(tables.paths(self.name)) == 1:
-            return oldest
-        keys, newer = list(self.keys), tables.read(self.name, slice(1, None))
+    def current(self, oldest: DataFrame, newer: DataFrame) -> DataFrame:
+        """One row per key. Of ``oldest``, which has that already, only keys seen again regroup."""
+        keys = list(self.keys)
         touched = newer.select(*keys)
         changed = self.combine(oldest.join(touched, keys, "left_semi").unionByName(newer))
         return oldest.join(touched, keys, "left_anti").unionByName(changed).select(*oldest.columns)
@@ -53,6 +40,6 @@ class KeyedTable:
         grouped = rows.groupBy(*self.keys).agg(winner, *totals)
         return grouped.select(*self.keys, *self.sums, "winner.*").select(*rows.columns)
 
-    def _tidied(self, rows: DataFrame) -> DataFrame:
-        """Sorted, so that a reader who asks for some keys can skip the pages of the others."""
+    def tidied(self, rows: DataFrame) -> DataFrame:
+        """Combined and sorted, so that a reader of some keys can skip the pages of the others."""
         return self.combine(rows).sortWithinPartitions(*self.keys)

@@ -42,7 +42,7 @@ def collect_unique(commit: Commit, deliveries: DataFrame, rules: Sequence[str])
     posts = feed.accepted_deliveries(deliveries, rules).selectExpr(
         "id", "delivery_id", "created_at", "author_id", "text", "1L AS n_deliveries"
     )
-    UNIQUE_POSTS.merge(commit, posts)
+    commit.merge(UNIQUE_POSTS, posts)
 
 
 @dataclass(frozen=True)

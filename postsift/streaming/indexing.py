@@ -42,7 +42,7 @@ def raise_alerts(commit: Commit, deliveries: DataFrame, queries: DataFrame) -> N
     """Record, once per query and post, the first delivery that holds all the query's words."""
     tokens = standard_tokens("text").alias("tokens")
     posts = feed.valid_deliveries(deliveries).select("id", "delivery_id", tokens)
-    ALERTS.merge(commit, having_all_words(posts, queries))
+    commit.merge(ALERTS, having_all_words(posts, queries))
 
 
 def answer_requests(commit: Commit, requests: DataFrame, service: SearchService) -> None:

@@ -31,7 +31,7 @@ def count_hashtags(commit: Commit, deliveries: DataFrame) -> None:
     rows = uses.select("*", F.posexplode("tags").alias("pos", "tag")).selectExpr(
         "hour_start", "tag", "1 AS n_uses", "IF(tag = get(tags, pos - 1), 0, 1) AS n_deliveries"
     )
-    HASHTAG_COUNTS.merge(commit, rows)
+    commit.merge(HASHTAG_COUNTS, rows)
 
 
 def update_daily_clouds(
@@ -40,9 +40,9 @@ def update_daily_clouds(
     """Add the batch to the daily word counts, and weigh again the days it touched, only those."""
     dated = feed.accepted_deliveries(deliveries.where(F.isnotnull("created_at")), rules)
     texts = dated.select(utc_date("created_at").alias("post_date"), "text")
-    added = DAILY_SPELLINGS.merge(commit, count_spellings(texts, stop_words, ["post_date"]))
+    added = commit.merge(DAILY_SPELLINGS, count_spellings(texts, stop_words, ["post_date"]))
     touched = F.col("post_date").isin(added.agg(F.collect_set("post_date")).first()[0])
-    clouds = cloud_weights(DAILY_SPELLINGS.read(commit).where(touched), ["post_date"])
+    clouds = cloud_weights(commit.read(DAILY_SPELLINGS.name).where(touched), ["post_date"])
     if commit.has(DAILY_CLOUDS):
         clouds = clouds.unionByName(commit.read(DAILY_CLOUDS).where(~touched))
     commit.replace(DAILY_CLOUDS, clouds)

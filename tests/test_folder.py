@@ -54,13 +54,13 @@ def test_many_merges_leave_few_parts_and_the_same_rows(spark, out, monkeypatch):
     for at in (3, None, 6, 1, 5, 2, 4):
         batch = [(0, 1, at, f"seen {at}"), (at or 9, 1, at, None)]
         with folder.commit() as commit:
-            table.merge(commit, frame(spark, "key int, n bigint, at int, note string", batch))
+            commit.merge(table, frame(spark, "key int, n bigint, at int, note string", batch))
     expected = [(0, 7, 6, "seen 6"), *((n, 1, n, None) for n in range(1, 7)), (9, 1, None, None)]
     assert len(folder.paths("t")) == 3
-    assert rows(table.read(TableFolder(spark, out))) == expected
+    assert rows(TableFolder(spark, out).read("t")) == expected
     with folder.commit() as commit:
-        table.compact(commit)
-    assert rows(folder.read("t")) == expected
+        commit.compact("t")
+    assert rows(spark.read.parquet(*folder.paths("t"))) == expected
 
 
 def test_a_cluster_must_name_its_shared_folder():
