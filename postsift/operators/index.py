@@ -77,7 +77,9 @@ class Index:
     def _matches_by_join(self, probes: Measured) -> DataFrame:
         listed = probes.frame.withColumn("term", F.explode(F.array("term", F.lit(WHOLE_FIELD))))
         needed = measure(listed.groupBy("term").agg(F.max("positional").alias("placed")))
-        found = _keep_positions(lookup_join(self.postings, needed, "term"), "placed")
+        # Document numbers must be final before a shuffle, or a repeated task could change them.
+        every = self.postings if needed.is_small else self._with_counts(self.postings)[0]
+        found = _keep_positions(lookup_join(every, needed, "term"), "placed")
         postings, counts = self._with_counts(found.drop("placed"))
         counts = lookup_join(counts, needed, "term", "left_semi")
         described = measure(lookup_join(probes.frame, _with_field_totals(counts), TERM_KEY))

@@ -1,11 +1,11 @@
 """Widening query terms through a directed synonym list."""
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postsift.operators.joins import lookup_join, measure
+from postsift.operators.joins import Measured, lookup_join, measure
+
+_STEPS_PER_STAGE = 5
 
 
 def synonym_links(synonyms: DataFrame) -> DataFrame:
@@ -31,12 +31,27 @@ def add_synonym_chains(terms: DataFrame, synonyms: DataFrame, decay: float = 0.5
 def shortest_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
     """``start, term, links``: a breadth-first search from all starts at once, to any depth."""
     edges = measure(links)
-    reached = starts.select(F.col("term").alias("start"), "term", F.lit(0).alias("links"))
-    for depth in itertools.count(1):
-        frontier = lookup_join(reached.where(f"links = {depth - 1}"), edges, "term")
-        stepped = frontier.selectExpr("start", "synonym AS term", f"{depth} AS links")
-        chains = reached.unionByName(stepped).groupBy("start", "term")
-        shortest = measure(chains.agg(F.expr("min(links) AS links")), longest="max(links)")
-        reached = shortest.frame
-        if shortest.totals["longest"] != depth:
-            return reached
+    reached = starts.selectExpr("term AS start", "term", "0 AS links", "true AS fresh")
+    while True:
+        if edges.is_small:
+            # Broadcast links leave each start's rows in place, so several steps share one stage.
+            reached = reached.repartition("start")
+        for _ in range(_STEPS_PER_STAGE if edges.is_small else 1):
+            reached = _one_link_further(reached, edges)
+        pinned = measure(reached, fresh="count_if(fresh)")
+        reached = pinned.frame
+        if not pinned.totals["fresh"]:
+            return reached.drop("fresh")
+
+
+def _one_link_further(reached: DataFrame, edges: Measured) -> DataFrame:
+    """Follow the links of the ``fresh`` terms; the terms new to a start are the next fresh ones."""
+    own = "struct(term, links, false AS fresh)"
+    linked = "struct(IF(fresh, synonym, NULL) AS term, links + 1 AS links, true AS fresh)"
+    return (
+        lookup_join(reached, edges, "term", "left")
+        .selectExpr("start", f"inline(array({own}, {linked}))")
+        .where("term IS NOT NULL")
+        .groupBy("start", "term")
+        .agg(F.min("links").alias("links"), F.min("fresh").alias("fresh"))
+    )

@@ -36,7 +36,8 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
     system, located = _locate(spark, path)
     stream = system.open(located)
     try:
-        return bytes(stream.readAllBytes())
+        # In pieces, because a whole model file would be copied several times inside the JVM.
+        return b"".join(iter(lambda: bytes(stream.readNBytes(2**22)), b""))
     finally:
         stream.close()
 

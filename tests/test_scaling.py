@@ -15,6 +15,7 @@ from postsift.operators.components import connected_components
 from postsift.operators.joins import BROADCAST_LIMIT, lookup_join, measure
 from postsift.operators.ranking import number_rows, top_k
 from postsift.operators.saved_index import save_index
+from postsift.operators.synonyms import shortest_chains
 from postsift.plans import inputs, store, vectors
 from postsift.session import settings
 from postsift.sources.folder import TableFolder
@@ -120,6 +121,14 @@ def test_components_that_span_partitions(request, session, length):
     assert rows(connected_components(table.repartition(7))) == expected
 
 
+def test_synonym_chains_are_followed_to_any_depth(spark):
+    ring = [(f"t{n}", f"t{(n + 1) % 23}") for n in range(23)]
+    links = frame(spark, "term string, synonym string", [*ring, ("t1", "t4")])
+    chains = shortest_chains(frame(spark, "term string", [("t0",), ("alone",)]), links)
+    expected = [("t0", f"t{n}", n if n < 4 else n - 2) for n in range(23)]
+    assert_same_rows(chains, [*expected, ("alone", "alone", 0)])
+
+
 def test_posts_with_very_many_tags_count_in_full(spark):
     chance = random.Random(0)
     sizes = [2, 3, 4] * 40 + [15, 20, 25]
