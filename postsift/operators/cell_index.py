@@ -48,6 +48,7 @@ def search_cell_index(
     tables: Snapshot, queries: DataFrame, k: int, cells_to_read: int | None = None
 ) -> DataFrame:
     """The best ``k`` vectors, with their true scores, in the cells nearest to each query."""
+    # There are at most MAX_CELLS centres, and so at most that many wanted cells below.
     saved = tables.read(CENTRES).toArrow().sort_by("centre")
     centres, sizes = as_matrix(saved["embedding"]), saved["size"].to_numpy()
     # However small the cells that a query is sent to, together they must fill its list.

@@ -93,7 +93,7 @@ def with_clusters(vectors: DataFrame, clustering: Clustering) -> DataFrame:
 
 
 def codebook_table(spark: SparkSession, codebook: np.ndarray) -> DataFrame:
-    """``slice, centre, embedding``: a codebook in a form that can be saved."""
+    """``slice, centre, embedding``: a codebook in a form that is saved as one small file."""
     slices, centres = np.indices(codebook.shape[:2], dtype=np.int32).reshape(2, -1)
     embeddings = as_lists(codebook.reshape(-1, codebook.shape[2]))
     table = pa.table({"slice": slices, "centre": centres, "embedding": embeddings})

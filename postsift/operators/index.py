@@ -56,6 +56,7 @@ class Index:
         return point_lookup(self.documents.select("doc", *columns), hits, "doc")
 
     def _matches_by_filter(self, probes: DataFrame) -> DataFrame:
+        """For probes that measured few: their terms become a filter on the scan."""
         asked = probes.select("term", "positional").collect()
         terms = {row.term for row in asked}
         positional = is_one_of("term", (row.term for row in asked if row.positional))
@@ -75,6 +76,7 @@ class Index:
         return _by_document(postings).join(F.broadcast(described), TERM_KEY)
 
     def _matches_by_join(self, probes: Measured) -> DataFrame:
+        """For any number of probes."""
         listed = probes.frame.withColumn("term", F.explode(F.array("term", F.lit(WHOLE_FIELD))))
         needed = measure(listed.groupBy("term").agg(F.max("positional").alias("placed")))
         # Document numbers must be final before a shuffle, or a repeated task could change them.
@@ -132,8 +134,10 @@ class UnsavedIndex(Index):
 
 
 def fetch_by_id(hits: DataFrame, posts: DataFrame, *columns: str) -> DataFrame:
-    """Add columns of ``posts`` to ranked hits. Copies of a post do not multiply a hit."""
-    return point_lookup(posts.select("id", *columns), hits, "id").distinct()
+    """Add columns of ``posts`` to hits. Copies of a post are merged before they meet them."""
+    wanted = measure(hits)
+    found = point_lookup(posts.select("id", *columns), wanted, "id", "left_semi")
+    return lookup_join(found.distinct(), wanted, "id")
 
 
 def _with_field_totals(counts: DataFrame) -> DataFrame:

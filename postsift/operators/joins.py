@@ -70,13 +70,15 @@ def lookup_join(
     return _salted_join(rows, lookup.frame, keys, how)
 
 
-def point_lookup(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Join a table with a few rows, reading only the pages that can hold their keys."""
+def point_lookup(
+    table: DataFrame, wanted: DataFrame | Measured, key: str, how: str = "inner"
+) -> DataFrame:
+    """Join or semi-join a table with a few rows, reading only the pages that can hold them."""
     measured = measure(wanted)
     if measured.rows <= MAX_FILTER_KEYS:
         keys = [row[key] for row in measured.frame.select(key).collect()]
         table = table.where(is_one_of(key, keys))
-    return lookup_join(table, measured, key)
+    return lookup_join(table, measured, key, how)
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:

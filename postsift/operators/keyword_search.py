@@ -77,6 +77,9 @@ def search_by_content(
     make the list, so that only their documents have to be scored again and fetched.
     """
     scores = score_documents(index, terms).select("query_id", "doc", "id", "score")
-    listed = top_k(scores, ["query_id"], best_first(), k).select("id").distinct()
-    candidates = index.fetch(point_lookup(scores, listed, "id"), *stored)
+    listed = top_k(scores, ["query_id"], best_first(), k).select("id")
+    documents = point_lookup(index.documents, listed, "id", "left_semi")
+    # Of many copies of one text, no more than k can be listed.
+    few = top_k(documents, ["id", *stored], ["doc"], k).select("doc", *stored)
+    candidates = point_lookup(scores, few, "doc")
     return top_k(candidates, ["query_id"], best_first("id", *ties), k)

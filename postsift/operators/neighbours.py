@@ -25,6 +25,7 @@ from postsift.session import checkpoint
 
 log = logging.getLogger(__name__)
 
+# The vectors that are answered exactly, and the cells that the first attempt looks into.
 _AUDITED = 256
 _FIRST_PROBES = 4
 
@@ -49,14 +50,14 @@ def nearest_neighbours(vectors: DataFrame, k: int, effort: Effort = Effort()) ->
     ``vectors(id, embedding)`` has unique ids. Scores are exact; only the choice is approximate.
     """
     fingerprint = F.concat_ws(":", F.xxhash64("embedding"), F.hash("embedding"))
-    marked = checkpoint(vectors.select("id", "embedding", fingerprint.alias("fingerprint")))
-    members = marked.select("id", "fingerprint")
+    marked = measure(vectors.select("id", "embedding", fingerprint.alias("fingerprint")))
+    members = marked.frame.select("id", "fingerprint")
     # Equal vectors have equal neighbours, so one of them asks for all. And only their k + 1
     # smallest ids can be listed as anyone's neighbours.
-    copies = top_k(marked, ["fingerprint"], ["id"], k + 1)
+    copies = top_k(marked.frame, ["fingerprint"], ["id"], k + 1)
     points = measure(copies.withColumn("asks", F.col("rank") == 1).drop("rank"))
     # Drawn by id, so that a vector with very many copies is all but sure to be answered exactly.
-    audited = members.orderBy(F.xxhash64("id")).limit(_AUDITED).select("fingerprint")
+    audited = _draw(members, marked.rows, _AUDITED, seed=1).select("fingerprint")
     lists = _checked_lists(points, audited, k + 1, effort)
     named = lists.join(_askers(points.frame).select("query_id", "fingerprint"), "query_id")
     related = named.select("fingerprint", F.col("id").alias("related_id"), "score")
@@ -65,6 +66,12 @@ def nearest_neighbours(vectors: DataFrame, k: int, effort: Effort = Effort()) ->
     return ranked.select("id", "rank", "related_id", "score")
 
 
+def _draw(rows: DataFrame, total: int, count: int, seed: int) -> DataFrame:
+    """At most ``count`` rows, few enough to broadcast, drawn at random from all ``total``."""
+    plenty = rows.sample(min(1.0, 4 * count / max(total, 1)), seed)
+    return plenty.orderBy(F.xxhash64("id", F.lit(seed))).limit(count)
+
+
 def _askers(points: DataFrame) -> DataFrame:
     return points.where("asks").withColumnRenamed("id", "query_id")
 
@@ -94,7 +101,7 @@ def _search_cells(points: Measured, k: int, probes: int, cells: int, fan_out: in
 def _with_closest_leaders(points: Measured, probes: int, leaders: int, fan_out: int) -> DataFrame:
     """The points with ``cells``: the closest of about that many leaders, closest first."""
     if leaders <= fan_out:
-        first = points.frame.select("id").orderBy(F.hash("id"), "id").limit(leaders)
+        first = _draw(points.frame.select("id"), points.rows, leaders, seed=2)
         top = points.frame.join(F.broadcast(first), "id", "left_semi").toArrow().sort_by("id")
         closest = nearest_cells(first.sparkSession, as_unit_matrix(top["embedding"]), probes)
         return checkpoint(points.frame.withColumn("cells", closest))

@@ -44,6 +44,7 @@ def train(
         .select("token", F.explode("labels").alias("tag"))
     )
     counts = checkpoint(pairs.groupBy("token", "tag").agg(F.count("*").alias("n")))
+    # One row per label.
     totals = dict(counts.groupBy("tag").sum("n").collect())
     shares = [(totals.get(name, 0) + 1) / (sum(totals.values()) + len(names)) for name in names]
     words = counts.groupBy("token").agg(

@@ -47,6 +47,7 @@ def field_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     lengths = checkpoint(sized.where(F.col("len") > 0))
     totals = lengths.groupBy("field").agg(F.count("*").alias("n"), F.avg("len").alias("avg_len"))
     stored = one_byte_length(F.col("len")).alias("stored_len")
+    # The totals have one row per field.
     described = lengths.distinct().join(F.broadcast(totals), "field")
     return described.select("id", "field", "len", stored, "n", "avg_len")
 

@@ -46,6 +46,7 @@ def raise_alerts(commit: Commit, deliveries: DataFrame, queries: DataFrame) -> N
 
 
 def answer_requests(commit: Commit, requests: DataFrame, service: SearchService) -> None:
+    """Append one answer for each request, valid or not."""
     commit.append(ANSWERS, summarise_answers(requests, service.pages(requests)))
 
 
