@@ -1,14 +1,18 @@
-"""An inverted-file index: vectors saved by cell, of which a search reads only a few."""
+"""An inverted-file index: vectors saved by cell, of which a search reads only a few.
+
+A query reads every cell whose centre scores within a ``margin`` of its best centre. So a query on
+one subject reads two or three cells, while a vague one, to which many look alike, reads them all.
+"""
 
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsift.functions.literals import is_one_of
-from postsift.functions.matrices import as_lists, as_matrix
+from postsift.functions.matrices import as_lists, as_matrix, as_unit_matrix
 from postsift.operators import clustering
 from postsift.operators.joins import measure
 from postsift.operators.vector_search import nearest
@@ -21,13 +25,15 @@ MEMBERS = "cell_members"
 # The centres go to every executor, so their number is limited.
 MAX_CELLS = 4096
 
-# The number of cells to read is tuned on this many of the indexed vectors, taken as queries.
+# The margin is tuned on about this many of the indexed vectors, taken as queries. It is then
+# widened, because real queries lie further from the centres than the vectors that shaped them.
 _TUNING_QUERIES = 200
 _TUNING_K = 10
+_WIDENING = 1.2
 
 
 def build_cell_index(commit: Commit, vectors: DataFrame, width: int, recall: float = 0.98) -> None:
-    """Save ``vectors(id, embedding)`` by cell, and how many cells a search needs for ``recall``."""
+    """Save ``vectors(id, embedding)`` by cell, and the margin a search needs for ``recall``."""
     measured = measure(vectors)
     cells = min(max(math.isqrt(measured.rows), 1), MAX_CELLS)
     fitted = clustering.fit(measured, width, cells, max_passes=2)
@@ -37,48 +43,61 @@ def build_cell_index(commit: Commit, vectors: DataFrame, width: int, recall: flo
     members = commit.replace(MEMBERS, by_cell.sortWithinPartitions("cell"))
     sizes = members.groupBy(F.col("cell").alias("centre")).agg(F.count("*").alias("size"))
     centres = clustering.codebook_table(commit.spark, fitted.means)
-    _, commit.facts["cells_to_read"] = side_by_side(
+    _, commit.facts["cell_margin"] = side_by_side(
         commit.spark,
         lambda: commit.replace(CENTRES, centres.join(sizes, "centre", "left").fillna(0)),
-        lambda: _cells_needed(members, measured.rows, fitted.means[0], recall),
+        lambda: _margin_needed(members, measured.rows, fitted.means[0], recall),
     )
 
 
-def search_cell_index(
-    tables: Snapshot, queries: DataFrame, k: int, cells_to_read: int | None = None
-) -> DataFrame:
-    """The best ``k`` vectors, with their true scores, in the cells nearest to each query."""
-    # There are at most MAX_CELLS centres, and so at most that many wanted cells below.
-    saved = tables.read(CENTRES).toArrow().sort_by("centre")
-    centres, sizes = as_matrix(saved["embedding"]), saved["size"].to_numpy()
-    # However small the cells that a query is sent to, together they must fill its list.
-    enough = int(np.searchsorted(np.sort(sizes).cumsum(), k)) + 1
-    count = max(cells_to_read or tables.facts["cells_to_read"], enough)
-    routed = F.explode(nearest_cells(tables.spark, centres, count))
-    probes = measure(queries.select("query_id", "embedding", routed.alias("cell")))
+def search_cell_index(tables: Snapshot, queries: DataFrame, k: int) -> DataFrame:
+    """The best ``k`` vectors, with their true scores, in the cells that each query reads."""
+    probes = measure(cells_to_read(tables, queries, k))
+    # There are at most MAX_CELLS of these.
     wanted = probes.frame.agg(F.collect_set("cell")).first()[0]
     return nearest(tables.read(MEMBERS).where(is_one_of("cell", wanted)), probes, k).drop("cell")
 
 
-def nearest_cells(spark: SparkSession, centres: np.ndarray, count: int) -> Column:
-    """The row numbers of the centres with the largest products with ``embedding``, best first."""
-    shared = spark.sparkContext.broadcast(centres)
+def cells_to_read(tables: Snapshot, queries: DataFrame, k: int) -> DataFrame:
+    """``query_id, embedding, cell``: the cells within the margin, and more if ``k`` needs them."""
+    saved, margin = tables.read(CENTRES).toArrow().sort_by("centre"), tables.facts["cell_margin"]
+    shared = tables.spark.sparkContext.broadcast(as_matrix(saved["embedding"]))
+    sizes = saved["size"].to_numpy()
+
+    def choose(embeddings: pa.Array) -> pa.Array:
+        gaps = _gaps(embeddings, shared.value)
+        order = np.argsort(gaps, axis=1, kind="stable").astype(np.int32)
+        read_before = sizes[order].cumsum(axis=1) - sizes[order]
+        chosen = (np.take_along_axis(gaps, order, axis=1) <= margin) | (read_before < k)
+        return pa.ListArray.from_arrays(np.r_[0, chosen.sum(axis=1).cumsum()], order[chosen])
+
+    cells = F.arrow_udf(choose, "array<int>")("embedding")
+    return queries.select("query_id", "embedding", F.explode(cells).alias("cell"))
+
+
+def _gaps(embeddings: pa.Array, centres: np.ndarray) -> np.ndarray:
+    """By how much each centre scores below the best one, for each query scaled to length 1.
+
+    A zero query ties with every vector, so it has no cell that it needs: its gaps are infinite.
+    """
+    directions = as_unit_matrix(embeddings)
+    products = directions @ centres.T
+    gaps = products.max(axis=1, keepdims=True) - products
+    gaps[~directions.any(axis=1)] = np.inf
+    return gaps
 
-    def route(embeddings: pa.Array) -> pa.Array:
-        order = np.argsort(as_matrix(embeddings) @ -shared.value.T, axis=1, kind="stable")
-        return as_lists(order[:, :count].astype(np.int32))
 
-    return F.arrow_udf(route, "array<int>")("embedding")
+def _margin_needed(members: DataFrame, count: int, centres: np.ndarray, recall: float) -> float:
+    """The gap within which that share of some trial queries' true neighbours lies."""
+    shared = members.sparkSession.sparkContext.broadcast(centres)
 
+    def all_gaps(embeddings: pa.Array) -> pa.Array:
+        return as_lists(_gaps(embeddings, shared.value))
 
-def _cells_needed(members: DataFrame, count: int, centres: np.ndarray, recall: float) -> int:
-    """How far down a query's ranking of the cells that share of its true neighbours lies."""
     trial = members.sample(min(1.0, _TUNING_QUERIES / max(count, 1)), seed=0)
-    ranking = nearest_cells(members.sparkSession, centres, len(centres)).alias("ranking")
-    queries = measure(trial.select(F.col("id").alias("query_id"), "embedding", ranking))
-    # A zero vector ties with everything, so any cell holds its best neighbours.
-    truth = nearest(members, queries, _TUNING_K + 1).where("id != query_id AND score != 0")
-    depth = F.percentile(F.array_position("ranking", F.col("cell")), recall)
-    needed = truth.join(queries.frame.drop("embedding"), "query_id").agg(depth).first()[0]
-    # Real queries lie further from the centres than the vectors that shaped them.
-    return min(2 * math.ceil(needed or 1), len(centres))
+    gaps = F.arrow_udf(all_gaps, "array<double>")("embedding").alias("gaps")
+    queries = measure(trial.select(F.col("id").alias("query_id"), "embedding", gaps))
+    truth = nearest(members, queries, _TUNING_K + 1).where("id != query_id")
+    gap = F.col("gaps")[F.col("cell")]
+    located = truth.join(queries.frame.drop("embedding"), "query_id").where(gap < math.inf)
+    return _WIDENING * (located.agg(F.percentile(gap, recall)).first()[0] or 0.0)

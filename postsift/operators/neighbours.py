@@ -13,11 +13,12 @@ import logging
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsift.functions.matrices import as_unit_matrix
-from postsift.operators.cell_index import nearest_cells
+from postsift.functions.matrices import as_lists, as_matrix, as_unit_matrix
 from postsift.operators.joins import Measured, lookup_join, measure
 from postsift.operators.ranking import best_first, top_k
 from postsift.operators.vector_search import COSINE, nearest
@@ -103,7 +104,7 @@ def _with_closest_leaders(points: Measured, probes: int, leaders: int, fan_out:
     if leaders <= fan_out:
         first = _draw(points.frame.select("id"), points.rows, leaders, seed=2)
         top = points.frame.join(F.broadcast(first), "id", "left_semi").toArrow().sort_by("id")
-        closest = nearest_cells(first.sparkSession, as_unit_matrix(top["embedding"]), probes)
+        closest = _closest_rows(first.sparkSession, as_unit_matrix(top["embedding"]), probes)
         return checkpoint(points.frame.withColumn("cells", closest))
     above = _with_closest_leaders(points, probes, max(leaders // fan_out, fan_out), fan_out)
     drawn = above.sample(leaders / points.rows, seed=leaders)
@@ -113,6 +114,17 @@ def _with_closest_leaders(points: Measured, probes: int, leaders: int, fan_out:
     return checkpoint(points.frame.join(closest.withColumnRenamed("query_id", "id"), "id"))
 
 
+def _closest_rows(spark: SparkSession, directions: np.ndarray, count: int) -> Column:
+    """The numbers of the rows that have the largest products with ``embedding``, best first."""
+    shared = spark.sparkContext.broadcast(directions)
+
+    def route(embeddings: pa.Array) -> pa.Array:
+        order = np.argsort(as_matrix(embeddings) @ -shared.value.T, axis=1, kind="stable")
+        return as_lists(order[:, :count].astype(np.int32))
+
+    return F.arrow_udf(route, "array<int>")("embedding")
+
+
 def _at_home(routed: DataFrame) -> DataFrame:
     return routed.select("id", "embedding", F.col("cells")[0].alias("cell"))
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from postsift.operators import neighbours, vector_search
+from postsift.operators import cell_index, neighbours, vector_search
 from postsift.operators.transformer import TransformerEncoder
 from postsift.plans import embedding, vectors
 from postsift.session import settings
@@ -47,8 +47,24 @@ def test_the_cell_index_finds_nearly_all_true_hits(spark, tables, out):
     assert share_as_good_as_exact(hits, queries, posts, 10) >= 0.9
     folder = TableFolder(spark, out)
     assert folder.count("cell_members") == len(posts)
-    if len(posts) > 100:
-        assert folder.facts["cells_to_read"] < folder.count("cell_centres")
+
+
+def test_the_cell_index_reads_few_cells_unless_a_query_is_vague(spark, sample_dir, out):
+    data_dir = sample_dir("sf0.1")
+    vectors.search_dense_approx(spark, data_dir, out_dir=out)
+    folder, posts = TableFolder(spark, out), usable_vectors(data_dir, "post_vectors", "id")
+
+    def share_of_cells_read(queries: dict) -> float:
+        table = frame(spark, "query_id bigint, embedding array<double>", queries.items())
+        hits = cell_index.search_cell_index(folder, table, 10)
+        listed = hits.select("query_id", "rank", "id", "score")
+        assert share_as_good_as_exact(listed, queries, posts, 10) >= 0.9
+        read = cell_index.cells_to_read(folder, table, 10).count()
+        return read / len(queries) / folder.count("cell_centres")
+
+    noise = dict(enumerate(np.random.default_rng(0).normal(size=(30, 768))))
+    saved = usable_vectors(data_dir, "saved_queries", "query_id")
+    assert share_of_cells_read(saved) < 0.2 < share_of_cells_read(noise)
 
 
 def test_codes_shortlist_the_true_best(spark, tables, out, data):
