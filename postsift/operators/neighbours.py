@@ -5,8 +5,8 @@ vector joins the cell of its closest leader, and it is compared with the members
 cells. A crowded region draws more leaders, so cells stay small. When there are too many leaders to
 broadcast, the closest ones are found in the same way, among leaders of leaders.
 
-The search checks itself against exact answers for some vectors, and looks into twice as many cells
-until it finds enough of those.
+Exact answers for a few vectors show how many cells must be looked into to find enough neighbours.
+If that is more than half of them, as with few or formless vectors, the search is exact instead.
 """
 
 import logging
@@ -26,9 +26,9 @@ from postsift.session import checkpoint
 
 log = logging.getLogger(__name__)
 
-# The vectors that are answered exactly, and the cells that the first attempt looks into.
+# The vectors that are answered exactly, and the closest cells that are first listed for each.
 _AUDITED = 256
-_FIRST_PROBES = 4
+_FIRST_REACH = 8
 
 
 @dataclass(frozen=True)
@@ -80,25 +80,22 @@ def _askers(points: DataFrame) -> DataFrame:
 def _checked_lists(points: Measured, audited: DataFrame, k: int, effort: Effort) -> DataFrame:
     """``query_id, id, score``: a full list of ``k`` points for each asker, possibly with itself."""
     everything, askers = points.frame.select("id", "embedding"), _askers(points.frame)
-    cells, probes, truth = points.rows // effort.cell_size, _FIRST_PROBES, None
-    while 2 * probes <= cells:
+    cells, reach, truth = points.rows // effort.cell_size, _FIRST_REACH, None
+    while 2 * reach <= cells:
         if truth is None:
             trial = askers.join(F.broadcast(audited), "fingerprint", "left_semi")
             truth = checkpoint(nearest(everything, trial, k))
-        found = checkpoint(_search_cells(points, k, probes, cells, effort.fan_out))
-        reached = _recall(found, truth.where(F.col("score") >= effort.min_score))
-        log.info("%d of %d cells hold %.3f of the true neighbours", probes, cells, reached)
-        if reached >= effort.recall:
+        routed = _with_closest_leaders(points, reach, cells, effort.fan_out)
+        probes = _probes_needed(routed, truth, effort)
+        if probes <= reach:
+            log.info("looking for neighbours in %d of %d cells", probes, cells)
+            near = routed.where("asks").withColumn("cells", F.slice("cells", 1, int(probes)))
+            found = checkpoint(nearest(_at_home(routed), _visiting(near), k).drop("cell"))
             return _completed(found, truth, everything, askers, k)
-        probes *= 2
+        reach *= 2
     return nearest(everything, askers, k)
 
 
-def _search_cells(points: Measured, k: int, probes: int, cells: int, fan_out: int) -> DataFrame:
-    routed = _with_closest_leaders(points, probes, cells, fan_out)
-    return nearest(_at_home(routed), _visiting(routed.where("asks")), k).drop("cell")
-
-
 def _with_closest_leaders(points: Measured, probes: int, leaders: int, fan_out: int) -> DataFrame:
     """The points with ``cells``: the closest of about that many leaders, closest first."""
     if leaders <= fan_out:
@@ -133,20 +130,15 @@ def _visiting(routed: DataFrame) -> DataFrame:
     return routed.selectExpr("id AS query_id", "embedding", "explode(cells) AS cell")
 
 
-def _recall(found: DataFrame, truth: DataFrame) -> float:
-    """Of the audited askers' true neighbours, the share that was found or equalled."""
-    bars = (
-        truth.where("id != query_id")
-        .groupBy("query_id")
-        .agg(F.min("score").alias("bar"), F.count("*").alias("wanted"))
-    )
-    good = (
-        found.join(F.broadcast(bars), "query_id")
-        .where("id != query_id AND score >= bar - 1e-9")
-        .select(F.lit(1).alias("good"))
-    )
-    both = good.unionByName(bars.select("wanted"), allowMissingColumns=True)
-    return both.selectExpr("coalesce(count(good) / sum(wanted), 1)").first()[0]
+def _probes_needed(routed: DataFrame, truth: DataFrame, effort: Effort) -> float:
+    """How far down the audited askers' lists of cells enough of their true neighbours live."""
+    pairs = truth.where((F.col("id") != F.col("query_id")) & (F.col("score") >= effort.min_score))
+    # Both broadcasts have at most k rows per audited asker.
+    homes = _at_home(routed).join(F.broadcast(pairs), "id").select("query_id", "cell")
+    routes = _askers(routed).join(F.broadcast(homes), "query_id")
+    place = F.array_position("cells", F.col("cell"))
+    depth = F.when(place > 0, place).otherwise(math.inf)
+    return routes.agg(F.percentile_approx(depth, effort.recall)).first()[0] or 1
 
 
 def _completed(

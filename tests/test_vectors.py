@@ -99,10 +99,10 @@ def test_neighbours_from_cells_with_a_third_of_all_vectors_equal(spark, fan_out,
     with caplog.at_level("INFO", logger=neighbours.__name__):
         effort = neighbours.Effort(cell_size=16, fan_out=fan_out)
         found = neighbours.nearest_neighbours(table, 5, effort)
-    probes, cells, recall = caplog.records[-1].args
-    assert recall >= 0.9 and probes < cells / 4
+    probes, cells = caplog.records[-1].args
+    assert probes < cells / 4
     posts = dict(enumerate(points.astype(float)))
-    assert share_as_good_as_exact(found, posts, posts, 5, skip_self=True) >= 0.85
+    assert share_as_good_as_exact(found, posts, posts, 5, skip_self=True) >= 0.9
 
 
 def test_clusters_are_tight_and_distances_are_to_their_means(spark, tables):
