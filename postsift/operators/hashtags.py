@@ -58,30 +58,35 @@ def _add_wide_sets(pairs: DataFrame, wide: DataFrame, narrow: int) -> DataFrame:
     """
     uses = wide.select("set", "n", F.explode("tags").alias("tag"))
     uses = checkpoint(lookup_join(uses, tag_counts(wide), "tag"))
-    # A tag of a single wide post names that post, so each known pair has one place to look in.
+    lone, shared = _pairs_with_a_lone_tag(pairs, uses), _pairs_of_shared_tags(uses, narrow)
+    every = pairs.unionByName(lone).unionByName(shared)
+    return every.groupBy(*_PAIR).agg(F.sum("n_both").alias("n_both"))
+
+
+def _pairs_with_a_lone_tag(known: DataFrame, uses: DataFrame) -> DataFrame:
+    """A tag of a single wide post names that post, so a known pair has one place to look in."""
     lone = measure(uses.where("n_posts = 1").select("tag", "set"))
-    located = pairs
     for side in "ab":
         named = lone.renamed(f"tag_{side}", f"set_{side}")
-        located = lookup_join(located, named, f"tag_{side}", "left")
-    looked_up = located.selectExpr(
+        known = lookup_join(known, named, f"tag_{side}", "left")
+    partners = known.selectExpr(
         *_PAIR, "coalesce(set_a, set_b) AS set", "IF(set_a IS NULL, tag_a, tag_b) AS tag"
-    ).join(uses, ["set", "tag"], "left_semi")
+    )
+    return partners.join(uses, ["set", "tag"], "left_semi").selectExpr(*_PAIR, "1 AS n_both")
+
 
+def _pairs_of_shared_tags(uses: DataFrame, block: int) -> DataFrame:
     shared = uses.where("n_posts > 1").groupBy("set", "n")
-    starts = F.sequence(F.lit(1), F.size("tags"), F.lit(narrow))
+    starts = F.sequence(F.lit(1), F.size("tags"), F.lit(block))
     blocks = shared.agg(F.sort_array(F.collect_list("tag")).alias("tags")).select(
-        "set", "n", F.explode(F.transform(starts, lambda at: F.slice("tags", at, narrow)))
+        "set", "n", F.explode(F.transform(starts, lambda at: F.slice("tags", at, block)))
     )
     tiles = (
         blocks.toDF("set", "n", "firsts")
         .join(blocks.toDF("set", "n", "seconds"), ["set", "n"])
         .where("firsts[0] <= seconds[0]")
-        .repartition(shuffle_partitions(wide.sparkSession))
     )
-    parts = [looked_up.select(*_PAIR, F.lit(1).alias("n_both")), _count_pairs(tiles)]
-    every = pairs.unionByName(parts[0]).unionByName(parts[1])
-    return every.groupBy(*_PAIR).agg(F.sum("n_both").alias("n_both"))
+    return _count_pairs(tiles.repartition(shuffle_partitions(uses.sparkSession)))
 
 
 def tag_groups(sets: DataFrame, min_jaccard: float = 0.1) -> DataFrame:

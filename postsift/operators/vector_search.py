@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -122,7 +122,7 @@ def _score(
     return left.cogroup(right).applyInArrow(score_tile, schema)
 
 
-def _tiles(vectors: DataFrame, queries: DataFrame):
+def _tiles(vectors: DataFrame, queries: DataFrame) -> tuple[GroupedData, GroupedData]:
     """Group both sides so that, within a cell, each slice of one meets each slice of the other."""
 
     def slices(rows: DataFrame, name: str) -> DataFrame:
@@ -134,7 +134,7 @@ def _tiles(vectors: DataFrame, queries: DataFrame):
     def every(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    def grouped(rows: DataFrame, row_tile: Column, query_tile: Column):
+    def grouped(rows: DataFrame, row_tile: Column, query_tile: Column) -> GroupedData:
         # Fresh aliases, because both sides may descend from the same table.
         columns = (F.col(name).alias(name) for name in rows.columns)
         tiled = lookup_join(rows, grid, "_cell").select(
@@ -153,6 +153,7 @@ def _tiles(vectors: DataFrame, queries: DataFrame):
 def _products(
     batches: Iterable[pa.RecordBatch], queries: pa.Table, k: int | None, metric: Metric
 ) -> Iterator[pa.RecordBatch]:
+    """One task's work: score its vectors, cell by cell, and emit all pairs or the contenders."""
     query_ids = queries["query_id"].to_numpy().astype(np.int64)
     query_matrix = metric.queries(queries["embedding"])
     cell_queries = _rows_by_cell(queries["_cell"].to_numpy(), query_ids)
@@ -163,7 +164,8 @@ def _products(
             matrix = metric.vectors(batch["embedding"].take(rows)) if len(members) else None
             for start in range(0, len(members), _QUERY_BLOCK):
                 block = members[start : start + _QUERY_BLOCK]
-                scores = query_matrix[block] @ matrix.T
+                # Adding zero turns the -0.0 of a zero vector into 0.0.
+                scores = query_matrix[block] @ matrix.T + 0.0
                 if k is None:
                     kept = np.ones(scores.shape, dtype=bool)
                 else:
@@ -173,7 +175,7 @@ def _products(
                     batch.drop_columns(["embedding", "_cell"])
                     .take(rows[vector])
                     .append_column("query_id", pa.array(query_ids[block[query]]))
-                    .append_column("score", pa.array(scores[kept] + 0.0))
+                    .append_column("score", pa.array(scores[kept]))
                 )
 
 

@@ -32,6 +32,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(located))
 
 
+def last_name(spark: SparkSession, pattern: str) -> str | None:
+    """Of the files that match a pattern, the name that sorts last."""
+    system, located = _locate(spark, pattern)
+    found = system.globStatus(located)
+    return found[len(found) - 1].getPath().getName() if found else None
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     system, located = _locate(spark, path)
     stream = system.open(located)

@@ -154,13 +154,13 @@ class TableFolder(Snapshot):
         self.refresh()
 
     def refresh(self) -> None:
-        """Move on to the latest commit, probing in doubling steps rather than listing them all."""
-        version, step = self._state["version"], 1
-        while step:
-            if files.exists(self.spark, self._commit_path(version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
+        """Move on to the latest commit. Only a folder that was empty so far has to be listed."""
+        version = self._state["version"]
+        if version == 0:
+            newest = files.last_name(self.spark, f"{self.path}/_commits/*.json")
+            version = int(newest.removesuffix(".json")) if newest else 0
+        while files.exists(self.spark, self._commit_path(version + 1)):
+            version += 1
         if version != self._state["version"]:
             self._state = json.loads(files.read_bytes(self.spark, self._commit_path(version)))
 

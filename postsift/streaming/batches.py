@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from postsift.sources import files
 from postsift.sources.folder import Batch, Commit, Snapshot, TableFolder
 
 Consumer = Callable[[Commit, DataFrame], None]
@@ -28,6 +29,10 @@ def consume(
     The stream is stopped as soon as ``until`` is true of the folder.
     """
     source = f"_streams/{name}"
+    progress = f"{folder.path}/{source}"
+    if folder.holds(Batch(source)) and not files.exists(folder.spark, progress):
+        # Spark would number its batches from 0 again, and they would pass for repeats.
+        raise FileNotFoundError(f"the stream's checkpoint {progress} is gone; use a new folder")
 
     def apply_once(rows: DataFrame, number: int) -> None:
         batch = Batch(source, number)
@@ -39,7 +44,7 @@ def consume(
         return
     query = (
         stream.writeStream.foreachBatch(apply_once)
-        .option("checkpointLocation", f"{folder.path}/{source}")
+        .option("checkpointLocation", progress)
         .trigger(**({"processingTime": follow} if follow else {"availableNow": True}))
         .start()
     )

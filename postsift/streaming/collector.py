@@ -51,7 +51,8 @@ class CappedCollector:
 
     Batches count in the order in which they arrive, and their rows by ``delivery_id``. Whether a
     chunk is stored is settled when it begins, so a chunk that spans batches needs no buffer: the
-    numbers of posts and bytes stored so far are all that has to be remembered.
+    numbers of posts and bytes stored so far are all that has to be remembered. What arrives once
+    the store is full is not kept, as if the feed had been disconnected.
     """
 
     budget: int = SIZE_BUDGET

@@ -43,6 +43,14 @@ def test_the_slower_of_two_writers_fails(spark, out):
     assert TableFolder(spark, out).has("a") and not TableFolder(spark, out).has("b")
 
 
+def test_only_the_newest_commit_file_is_needed(spark, out):
+    for size in (1, 2, 3):
+        TableFolder(spark, out).replace("a", spark.range(size))
+    for old in sorted(Path(out, "_commits").glob("*.json"))[:-1]:
+        old.unlink()
+    assert TableFolder(spark, out).count("a") == 3
+
+
 def test_a_missing_table_is_named(spark, out):
     with pytest.raises(FileNotFoundError, match="postings"):
         TableFolder(spark, out).read("postings")

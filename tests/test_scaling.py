@@ -12,6 +12,7 @@ from postsift.operators import hashtags, keyword_search
 from postsift.operators.analysis import build_postings
 from postsift.operators.clause_trees import score_searches
 from postsift.operators.components import connected_components
+from postsift.operators.index import fetch_by_id
 from postsift.operators.joins import BROADCAST_LIMIT, lookup_join, measure
 from postsift.operators.ranking import number_rows, top_k
 from postsift.operators.saved_index import save_index
@@ -54,6 +55,12 @@ def test_a_large_lookup_is_not_broadcast_and_a_hot_key_is_spread(no_broadcast):
         assert largest_partition(joined) <= 12_000 / 5
 
 
+def test_copies_of_a_post_are_merged_before_they_meet_its_hits(spark):
+    copies = spark.range(1_000_000).selectExpr("7L AS id", "'text' AS text")
+    hits = spark.range(100_000).selectExpr("id AS query_id", "7L AS id")
+    assert fetch_by_id(hits, copies, "text").count() == 100_000
+
+
 def test_numbering_splits_a_run_of_equal_rows(spark):
     table = spark.range(9000, numPartitions=9).selectExpr("IF(id < 10, id, 10) AS at", "2 AS size")
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):

@@ -77,6 +77,13 @@ def test_the_whole_chain_can_be_run_again_after_a_crash(spark, odd_dir, out, cra
     assert TableFolder(spark, out).count("rejected_deliveries") == 10
 
 
+def test_a_store_without_its_checkpoint_is_not_resumed(spark, odd_dir, out, tmp_path):
+    streams.collect_feed_stream(spark, odd_dir, out_dir=out)
+    incomplete = shutil.copytree(out, tmp_path / "copy", ignore=shutil.ignore_patterns("_streams"))
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        streams.collect_feed_stream(spark, odd_dir, out_dir=str(incomplete))
+
+
 def test_a_streamed_index_is_searchable_after_every_batch(spark, data, out):
     terms = frame(spark, "query_id int, term string, weight double", [(1, "fair", 1.0)])
     for batches in (1, 2):
