@@ -1,12 +1,16 @@
 """Search on five posts, with scores worked out by hand, and the life of a saved index."""
 
+import random
+
 import pytest
 
 from postsift.functions.text import whitespace_tokens
 from postsift.operators import keyword_search, saved_index
 from postsift.operators.analysis import post_fields
+from postsift.operators.clause_trees import score_searches
+from postsift.operators.clauses import LEAF_KINDS
 from postsift.operators.index import UnsavedIndex
-from postsift.plans import indexing, keywords, serving, structured
+from postsift.plans import indexing, inputs, keywords, serving, structured
 from postsift.sources.folder import TableFolder
 from postsift.sources.tables import read_table
 from tests import brute_force
@@ -59,6 +63,45 @@ def test_more_probes_than_a_scan_filter_takes(spark, odd_dir, monkeypatch):
     assert_same_rows(structured.search_clause_trees(spark, odd_dir), brute_force.tree_hits(odd_dir))
 
 
+def test_random_trees_on_a_saved_index_agree_with_brute_force(spark, data, out):
+    chance = random.Random(0)
+
+    def words(most: int) -> list[str]:
+        lengths = chance.choices(range(1, 6), [9, 4, 2, 2, 2], k=chance.randint(0, most))
+        return ["".join(chance.choices("abc", k=length)) for length in lengths]
+
+    def grow(search_id: int, parent_id: int | None, depth: int) -> None:
+        for _ in range(chance.randint(1, 3)):
+            kind = chance.choice(sorted(LEAF_KINDS) + ["term"] * 3 + ["group"] * 2 * depth)
+            glue = {"wildcard": chance.choice("*?"), "regex": chance.choice("|*.")}.get(kind, " ")
+            clause = {
+                "clause_id": len(clauses),
+                "search_id": search_id,
+                "parent_id": parent_id,
+                "occur": chance.choice(["should"] * 3 + ["must", "must_not"]),
+                "kind": kind,
+                "field": chance.choice([None, None, "text", "hashtags"]),
+                "operand": glue.join(words(3)),
+                "boost": chance.choice([None, 0.5, 3.0]),
+                "slop": chance.randint(0, 4),
+                "upper_bound": "".join(words(1)) or None,
+            }
+            clauses.append(clause)
+            if kind == "group":
+                grow(search_id, clause["clause_id"], depth - 1)
+
+    clauses = []
+    for search_id in range(120):
+        grow(search_id, None, depth=4)
+    posts = [{"id": n, "text": " ".join(words(12)), "hashtags": words(3)} for n in range(150)]
+    data.add("posts", posts).add("query_clauses", clauses)
+    index = inputs.saved_post_index(TableFolder(spark, out), data.path)
+    scores = score_searches(index, read_table(spark, data.path, "query_clauses")).drop("doc")
+    expected = brute_force.Corpus(posts).all_matches(brute_force.by_search(clauses))
+    assert len(expected) > 5000
+    assert_same_rows(scores, expected)
+
+
 def test_hits_and_weights_are_settings(spark, five):
     hits = keywords.search_lexical(spark, five.path, k=1, weights={"text": 3})
     assert rows(hits.selectExpr("id", "round(score, 6)")) == [(1, 3.700752)]
