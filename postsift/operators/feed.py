@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,12 +72,17 @@ def filter_by_rules(posts: DataFrame, rules: Sequence[str] = DEFAULT_RULES) -> D
             return F.array_contains("_tokens", word)
         return F.col("_lowered").contains(word)
 
+    split = [rule.lower().split() for rule in rules]
     met = [
-        F.when(reduce(and_, map(has, rule.lower().split())), rule_id).otherwise(0)
-        for rule_id, rule in enumerate(rules, start=1)
+        F.when(reduce(and_, map(has, words)), rule_id).otherwise(0)
+        for rule_id, words in enumerate(split, start=1)
     ]
+    # Tokenising is the costly step, so a text that has no rule's first word anywhere is spared it.
+    firsts = sorted({words[0] for words in split})
     return (
-        posts.select("*", computed_once(_lowered=F.lower("text"), _tokens=standard_tokens("text")))
+        posts.select("*", computed_once(_lowered=F.lower("text")))
+        .where(reduce(or_, map(F.col("_lowered").contains, firsts)))
+        .select("*", computed_once(_tokens=standard_tokens("text")))
         .select(*posts.columns, F.array_remove(F.array(*met), 0).alias("rule_ids"))
         .where(F.size("rule_ids") > 0)
     )

@@ -10,6 +10,7 @@ from postsift.operators.index import Index, UnsavedIndex
 from postsift.operators.keyword_search import query_terms
 from postsift.operators.serving import SearchService
 from postsift.operators.vector_updates import vectors_for_index
+from postsift.session import side_by_side
 from postsift.sources import files
 from postsift.sources.folder import TableFolder
 from postsift.sources.tables import read_table, table_path
@@ -46,8 +47,11 @@ def search_service(
     folder: TableFolder, data_dir: str, encoder: Encoder | None, syntax: bool = False
 ) -> SearchService:
     """Both engines over the index in ``folder``; what is missing there is built first."""
-    encoder = encoder or token_encoder(folder.spark, data_dir)
-    index = saved_post_index(folder, data_dir)
+    index, encoder = side_by_side(
+        folder.spark,
+        lambda: saved_post_index(folder, data_dir),
+        lambda: encoder or token_encoder(folder.spark, data_dir),
+    )
     return SearchService(index, vectors_for_index(folder, encoder), encoder, syntax)
 
 
