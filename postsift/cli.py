@@ -44,6 +44,7 @@ def jobs() -> dict[str, Callable]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, described by its docstring."""
     parser = argparse.ArgumentParser(prog="postsift")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
@@ -57,6 +58,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and show or write its result."""
     settings = vars(build_parser().parse_args(arguments))
     job, target = jobs()[settings.pop("job")], settings.pop("result")
     logging.basicConfig(format="%(asctime)s %(message)s")

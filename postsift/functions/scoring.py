@@ -13,6 +13,7 @@ _LENGTH_BITS = 4
 
 
 def idf(df: Column, n: Column) -> Column:
+    """The rarity of a term that ``df`` of ``n`` documents hold; never below 1."""
     return 1 + F.ln((n + 1) / (df + 1))
 
 

@@ -41,6 +41,7 @@ def extract_hashtags(text: Column | str) -> Column:
 
 
 def blank_hashtags(text: Column | str) -> Column:
+    """The text with a space in place of each hashtag."""
     return F.regexp_replace(text, HASHTAG, " ")
 
 

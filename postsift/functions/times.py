@@ -26,4 +26,5 @@ def format_created_at(instant: Column | str) -> Column:
 
 
 def utc_date(instant: Column | str) -> Column:
+    """The day on which an instant falls in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))

@@ -27,6 +27,7 @@ def vector_status(vector: Column, width: int) -> Column:
 
 
 def is_usable(vector: Column, width: int) -> Column:
+    """Whether a vector has exactly ``width`` elements, all finite; never null."""
     return F.array_size(vector).eqNullSafe(width) & all_finite(vector)
 
 
@@ -60,6 +61,7 @@ def weighted_sum(vectors: Column, weights: Column, width: Column) -> Column:
 
 
 def mask_total(mask: Column) -> Column:
+    """The number of tokens that a mask marks."""
     return F.aggregate(mask, F.lit(0).cast("bigint"), lambda total, flag: total + flag)
 
 

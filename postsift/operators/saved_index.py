@@ -24,6 +24,7 @@ TERM_COUNTS = KeyedTable("term_counts", keys=TERM_KEY, sums=("df", "cf"))
 
 
 def load_index(tables: Snapshot) -> Index:
+    """Open the index of a folder. Nothing is read until it is searched."""
     return Index(tables.read(DOCUMENTS), tables.read(POSTINGS), tables.read(TERM_COUNTS.name))
 
 

@@ -39,6 +39,7 @@ def rejection_reason() -> Column:
 
 
 def invalid_requests(requests: DataFrame) -> DataFrame:
+    """The requests that cannot be answered, with the ``reason``."""
     return requests.withColumn("reason", rejection_reason()).where(F.isnotnull("reason"))
 
 

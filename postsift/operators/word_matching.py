@@ -14,6 +14,7 @@ from postsift.operators.joins import lookup_join
 
 
 def tokens_of_both_fields() -> Column:
+    """The tokens of a post's ``text`` and ``hashtags`` together."""
     return standard_tokens(F.concat_ws(" ", "text", "hashtags"))
 
 

@@ -165,6 +165,7 @@ class TableFolder(Snapshot):
             self._state = json.loads(files.read_bytes(self.spark, self._commit_path(version)))
 
     def holds(self, batch: Batch) -> bool:
+        """Whether a batch has been published already."""
         return self._state["batches"].get(batch.source, -1) >= batch.number
 
     @contextmanager

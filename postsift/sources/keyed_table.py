@@ -30,6 +30,7 @@ class KeyedTable:
         return oldest.join(touched, keys, "left_anti").unionByName(changed).select(*oldest.columns)
 
     def combine(self, rows: DataFrame) -> DataFrame:
+        """Reduce rows to one per key."""
         totals = [F.sum(name).alias(name) for name in self.sums]
         others = [name for name in rows.columns if name not in (*self.keys, *self.sums)]
         if not others:

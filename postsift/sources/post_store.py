@@ -12,6 +12,7 @@ STORED_KEYS = ("id", "created_at", "author_id", "text", "Hashtags", "place")
 
 
 def create_store(commit: Commit, posts: DataFrame) -> None:
+    """Start the store afresh with these posts."""
     commit.replace(STORE, _with_stored_keys(posts), JSON_LINES)
 
 
@@ -22,6 +23,7 @@ def append_to_store(commit: Commit, posts: DataFrame, posts_per_file: int = 0) -
 
 
 def read_store(tables: Snapshot) -> DataFrame:
+    """All stored posts, read with the schema they were written with."""
     return tables.read(STORE).toDF(*(key.lower() for key in STORED_KEYS))
 
 

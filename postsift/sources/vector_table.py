@@ -35,4 +35,5 @@ def load_vectors(tables: Snapshot) -> DataFrame:
 
 
 def checked(vectors: DataFrame, width: int) -> DataFrame:
+    """The same rows; an ``embedding`` of another width fails the job that writes them."""
     return vectors.withColumn("embedding", require_width(F.col("embedding"), width))

@@ -60,6 +60,7 @@ class CappedCollector:
     rules: Sequence[str] = feed.DEFAULT_RULES
 
     def is_full(self, tables: Snapshot) -> bool:
+        """Whether the last chunk is complete and has taken the store to its budget."""
         if not tables.has(LEDGER):
             return False
         whole_chunks = tables.count(LEDGER) % self.chunk_size == 0
