@@ -28,16 +28,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.toDF("node", "root")
 
 
+def least_reachable(count: int, ends: np.ndarray) -> np.ndarray:
+    """Inside a task: the root of each of ``count`` nodes, given links as the columns of ``ends``."""
+    roots = np.arange(count)
+    while (roots[ends[0]] != roots[ends[1]]).any():
+        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
 def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Before any shuffle, replace the links of each batch by stars that connect the same nodes."""
     for batch in batches:
         nodes = pa.concat_arrays(batch.columns).unique().sort()
         ends = np.stack([pc.index_in(column, nodes).to_numpy() for column in batch.columns])
-        roots = np.arange(len(nodes))
-        while (roots[ends[0]] != roots[ends[1]]).any():
-            np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
-            while (roots != roots[roots]).any():
-                roots = roots[roots]
+        roots = least_reachable(len(nodes), ends)
         followers = np.flatnonzero(roots != np.arange(len(nodes)))
         yield pa.record_batch({"high": nodes.take(followers), "low": nodes.take(roots[followers])})
 

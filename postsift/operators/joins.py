@@ -67,7 +67,7 @@ def lookup_join(
     lookup = measure(lookup)
     if lookup.is_small:
         return rows.join(F.broadcast(lookup.frame), keys, how)
-    return _salted_join(rows, lookup.frame, keys, how)
+    return salted_join(rows, lookup.frame, keys, hot_keys(rows, keys), how)
 
 
 def point_lookup(
@@ -81,11 +81,23 @@ def point_lookup(
     return lookup_join(table, measured, key, how)
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    # A sketch finds the commonest keys in one pass, without shuffling the others.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Hashes of the commonest keys. A sketch finds them in one pass, without any shuffle."""
     listed, tracked = F.lit(SALTED_KEYS), F.lit(16 * SALTED_KEYS)
     leading = F.call_function("approx_top_k", F.xxhash64(*keys), listed, tracked)
-    hot = [key["item"] for key in rows.agg(leading).first()[0] if key["count"] > 1]
+    return [key["item"] for key in rows.agg(leading).first()[0] if key["count"] > 1]
+
+
+def hot_keys_of_counts(counts: DataFrame, keys: Sequence[str], count: str) -> list[int]:
+    """Like ``hot_keys``, from a table whose column ``count`` already tells each key's rows."""
+    leading = counts.where(F.col(count) > 1).orderBy(F.desc(count)).limit(SALTED_KEYS)
+    return [key for key, in leading.select(F.xxhash64(*keys)).collect()]
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: list[int], how: str = "inner"
+) -> DataFrame:
+    """A shuffled equi-join that spreads the ``rows`` of the ``hot`` keys over all reducers."""
     partitions = shuffle_partitions(rows.sparkSession)
     salts = F.when(F.xxhash64(*keys).isin(hot), partitions).otherwise(1)
     # The salt is the input partition: unlike a hash of the row it separates exact copies, and

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postsift.functions.literals import KEYS_PER_LIST
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -69,12 +70,14 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def written(frame: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as a Parquet table, for loops that join a table with itself.
+    """Like ``checkpoint``, but as a Parquet table: compressed, and readable column by column.
 
-    A checkpoint keeps the planner's size estimate, whose digits multiply in every such join.
+    It also suits loops that join a table with itself, where a checkpoint would keep a size estimate
+    whose digits multiply. Spark frees the shuffle files behind the table as soon as it is written.
     """
     path = new_work_folder(frame.sparkSession)
-    frame.write.parquet(path)
+    with settings(frame.sparkSession, {_FREE_SHUFFLE_FILES: "true"}):
+        frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

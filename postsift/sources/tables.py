@@ -40,8 +40,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     ``spread`` is for jobs that do much work per row. It deals a table of a few small files out
     over all cores, and leaves alone any table that is large enough to occupy them by itself.
     """
-    path = table_path(data_dir, name)
-    table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    return read_parquet(spark, table_path(data_dir, name), SCHEMAS[name], spread)
+
+
+def read_parquet(spark: SparkSession, path: str, schema: str, spread: bool = False) -> DataFrame:
+    """Like ``read_table``, for any path and schema."""
+    table = spark.read.schema(schema).parquet(path)
     if spread:
         cores, (count, size) = spark.sparkContext.defaultParallelism, files.extent(spark, path)
         if count < cores and size < cores * _SPLIT_BYTES:

@@ -55,9 +55,9 @@ def records(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
-def run_sql(data_dir: str, sql: str) -> pa.Table:
+def run_sql(data_dir: str, sql: str, tables=SCHEMAS) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in tables:
             path = f"{data_dir}/{name}.parquet"
             if os.path.exists(path):
                 files = f"{path}/*.parquet" if os.path.isdir(path) else path
