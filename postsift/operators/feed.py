@@ -12,6 +12,7 @@ from postsift.functions import json_values
 from postsift.functions.binding import computed_once
 from postsift.functions.text import extract_hashtags, standard_tokens
 from postsift.functions.times import format_created_at
+from postsift.session import require_settings
 
 # The keyword rules that select posts about work.
 DEFAULT_RULES = (
@@ -116,7 +117,7 @@ def with_parsed_place(rows: DataFrame, column: str) -> DataFrame:
 
     Only a complete JSON object is a place; the empty marker ``[]`` and cut text are not.
     """
-    json_values.allow_repeated_keys(rows.sparkSession)
+    require_settings(rows.sparkSession)
     text = F.col(column)
     place = F.when(text.contains("{"), json_values.typed(json_values.parse_whole(text), PLACE))
     return rows.select("*", computed_once(_place=place)).select(

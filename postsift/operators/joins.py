@@ -55,19 +55,27 @@ def measure(frame: DataFrame | Measured, **totals: str) -> Measured:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame | Measured, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame | Measured,
+    on: str | Sequence[str],
+    how: str = "inner",
+    count: str | None = None,
 ) -> DataFrame:
     """Equi-join ``rows``, of any size and skew, with ``lookup``.
 
     A lookup that measures small is broadcast, and ``rows`` stay where they are. Otherwise both
     sides are shuffled, with the commonest keys of ``rows`` spread over all reducers. ``how`` is
     ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+
+    If the lookup has a column ``count`` that tells how common each key is, ``rows`` need not be
+    computed an extra time to find that out.
     """
     keys = [on] if isinstance(on, str) else list(on)
     lookup = measure(lookup)
     if lookup.is_small:
         return rows.join(F.broadcast(lookup.frame), keys, how)
-    return salted_join(rows, lookup.frame, keys, hot_keys(rows, keys), how)
+    hot = hot_keys_of_counts(lookup.frame, keys, count) if count else hot_keys(rows, keys)
+    return salted_join(rows, lookup.frame, keys, hot, how)
 
 
 def point_lookup(

@@ -1,27 +1,36 @@
 """The series from which throughput is plotted: items done against seconds elapsed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postsift.operators.ranking import number_rows
 from postsift.sources.folder import CSV, Commit
 
 PROGRESS = "progress"
+VECTOR_PROGRESS = "vector_progress"
 
 
-def save_progress(commit: Commit, steps: DataFrame, started: float | None = None) -> DataFrame:
+def save_progress(commit: Commit, steps: DataFrame) -> DataFrame:
     """Replace the CSV table ``x, y``, sorted by ``x``, and return it read back.
 
-    ``steps`` has a time ``at`` and, unless each step is one item, the ``items`` done in it.
-    Seconds count from ``started``, in Unix time, or else from the first step.
+    Each row of ``steps`` is one item, done at the time ``at``. Seconds count from the first.
     """
-    weighted = "items" in steps.columns
-    numbered = number_rows(steps, ["at"], accumulate="items" if weighted else None)
     micros = F.unix_micros("at")
-    origin = steps.agg(F.min(micros)).scalar() if started is None else int(started * 1e6)
-    series = numbered.select(
-        F.col("running_total" if weighted else "ordinal").alias("x"),
-        (F.greatest(micros - origin, F.lit(0)) / 1e6).alias("y"),
+    seconds = F.greatest(micros - steps.agg(F.min(micros)).scalar(), F.lit(0)) / 1e6
+    series = number_rows(steps, ["at"]).select(F.col("ordinal").alias("x"), seconds.alias("y"))
+    return commit.replace(PROGRESS, series, CSV)
+
+
+def save_build_progress(commit: Commit, name: str, saved: DataFrame, started: float) -> None:
+    """Like ``save_progress``, for a table just written, with one point for each of its files.
+
+    Each row of ``saved`` is one item. Seconds count from ``started``, in Unix time.
+    """
+    finished = F.unix_micros(F.max("_metadata.file_modification_time")) / 1e6
+    steps = saved.groupBy(F.col("_metadata.file_path").alias("file")).agg(
+        F.count("*").alias("items"), F.round(F.greatest(finished - started, F.lit(0)), 3).alias("y")
     )
-    # Plain numbering leaves the rows in order; a running total does not.
-    return commit.replace(PROGRESS, series.orderBy("x") if weighted else series, CSV)
+    # One small row per file makes one small CSV file.
+    together = steps.coalesce(1).withColumn("part", F.spark_partition_id())
+    done = F.sum("items").over(Window.partitionBy("part").orderBy("y", "file"))
+    commit.replace(name, together.select(done.alias("x"), "y").sortWithinPartitions("x"), CSV)

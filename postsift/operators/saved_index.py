@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from postsift.operators.analysis import WHOLE_FIELD, Fields, build_postings, count_terms
 from postsift.operators.index import TERM_KEY, Index
 from postsift.operators.joins import lookup_join, measure
+from postsift.operators.progress import PROGRESS, save_build_progress
 from postsift.sources.folder import Commit, Snapshot
 from postsift.sources.keyed_table import KeyedTable
 
@@ -69,12 +70,10 @@ def added_term_counts(tables: Snapshot) -> DataFrame:
     return TERM_COUNTS.combine(tables.read_parts(TERM_COUNTS.name, slice(1, None)))
 
 
-def indexing_steps(tables: Snapshot) -> DataFrame:
-    """``at, items``: when each file of postings was finished, and the documents it covers."""
+def save_indexing_progress(commit: Commit, started: float) -> None:
+    """Save when each file of postings was finished, and how many documents were done by then."""
     one_per_document = (F.col("term") == WHOLE_FIELD) & (F.col("field") == "text")
-    by_file = tables.read(POSTINGS).where(one_per_document).groupBy("_metadata.file_path")
-    finished = F.max("_metadata.file_modification_time")
-    return by_file.agg(finished.alias("at"), F.count("*").alias("items")).select("at", "items")
+    save_build_progress(commit, PROGRESS, commit.read(POSTINGS).where(one_per_document), started)
 
 
 def _write_documents(write, commit: Commit, posts: DataFrame, first_doc: int) -> DataFrame:

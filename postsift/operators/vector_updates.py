@@ -18,22 +18,27 @@ DOCUMENT_VECTORS = "document_vectors"
 
 
 def vectors_for_index(folder: TableFolder, encoder: Encoder) -> DataFrame:
-    """``doc, id, embedding`` for the documents of the folder's index, saved beside it.
+    """``doc, id, embedding`` for the documents of the folder's index, saved beside it."""
+    with folder.commit() as commit:
+        return encode_documents(commit, encoder).drop("n_tokens")
+
+
+def encode_documents(commit: Commit, encoder: Encoder) -> DataFrame:
+    """Bring the vectors beside an index up to date, and return them with their ``n_tokens``.
 
     Documents added since the last call are encoded and appended. If the older ones have been
     rewritten, or the encoder is another one, all are encoded afresh.
     """
-    wanted = [encoder.fingerprint, *folder.paths(DOCUMENTS)]
-    done = folder.facts.get(DOCUMENT_VECTORS, [])
+    wanted = [encoder.fingerprint, *commit.paths(DOCUMENTS)]
+    done = commit.facts.get(DOCUMENT_VECTORS, [])
     if done != wanted:
         extends = bool(done) and done == wanted[: len(done)]
-        documents = folder.read_parts(DOCUMENTS, slice(len(done) - 1 if extends else 0, None))
+        documents = commit.read_parts(DOCUMENTS, slice(len(done) - 1 if extends else 0, None))
         encoded = encoder.encode(documents.select("doc", "id", "text"), "text")
-        with folder.commit() as commit:
-            write = commit.append if extends else commit.replace
-            write(DOCUMENT_VECTORS, checked(encoded, encoder.width).drop("text", "n_tokens"))
-            commit.facts[DOCUMENT_VECTORS] = wanted
-    return folder.read(DOCUMENT_VECTORS)
+        write = commit.append if extends else commit.replace
+        write(DOCUMENT_VECTORS, checked(encoded, encoder.width).drop("text"))
+        commit.facts[DOCUMENT_VECTORS] = wanted
+    return commit.read(DOCUMENT_VECTORS)
 
 
 def create_vectors(commit: Commit, texts: DataFrame, encoder: Encoder) -> None:

@@ -119,6 +119,12 @@ def cloud_weights(
     return leading.select(*by, "term", "word", "freq", (F.col("freq") / largest).alias("weight"))
 
 
+def ranked(clouds: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Number the entries of each finished cloud from 1, the most frequent first."""
+    heaviest_first = Window.partitionBy(*by).orderBy(F.desc("freq"), "term")
+    return clouds.withColumn("rank", F.row_number().over(heaviest_first))
+
+
 def _significant_pairs(entries: DataFrame, by: Sequence[str], threshold: float) -> DataFrame:
     is_pair = F.col("term").contains(" ")
     words = entries.where(~is_pair).select(*by, "stem", "freq")
@@ -129,12 +135,16 @@ def _significant_pairs(entries: DataFrame, by: Sequence[str], threshold: float)
     hopeless = f"IF(2 * most < total, greatest({extremes}) < {threshold - 1e-3}, false)"
     sizes = sizes.selectExpr(*by, f"struct(total, IF({hopeless}, 2, 1) AS needed) AS cloud")
     pairs = entries.where(is_pair)
-    pairs = lookup_join(pairs, sizes, by) if by else pairs.withColumn("cloud", sizes.scalar())
+    if by:
+        pairs = lookup_join(pairs, sizes, by, count="cloud.total")
+    else:
+        pairs = pairs.withColumn("cloud", sizes.scalar())
     pairs = pairs.where("freq >= cloud.needed").select("*", "cloud.total")
     counts = measure(words)
     for key, place in (("first", 1), ("second", -1)):
         keyed = pairs.withColumn(key, _stem(F.substring_index("term", " ", place)))
-        pairs = lookup_join(keyed, counts.renamed(*by, key, f"{key}_freq"), [*by, key])
+        freq = f"{key}_freq"
+        pairs = lookup_join(keyed, counts.renamed(*by, key, freq), [*by, key], count=freq)
     score = _likelihood_ratio("freq", "first_freq", "second_freq")
     scored = pairs.selectExpr(*by, "term", "word", "freq", "first", "second", f"{score} AS score")
     return scored.where(F.col("score") > threshold)

@@ -1,6 +1,7 @@
 """Jobs over the JSON files that earlier collector runs left behind.
 
 Each reads the folder ``input_dir`` or, without one, the files kept in the table ``archive_files``.
+The folder may also be a store that the collector or ``repair_post_archives`` has written.
 """
 
 import time
@@ -10,10 +11,9 @@ from pyspark.sql import functions as F
 
 from postsift.functions.text import format_hashtags
 from postsift.operators import keyword_search
-from postsift.operators.progress import save_progress
-from postsift.operators.saved_index import indexing_steps, save_index
+from postsift.operators.saved_index import save_index, save_indexing_progress
 from postsift.session import side_by_side
-from postsift.sources.archives import Archives, read_archive_folder
+from postsift.sources.archives import Archives
 from postsift.sources.folder import TableFolder
 from postsift.sources.post_store import create_store
 from postsift.sources.tables import read_table
@@ -25,7 +25,7 @@ def load_post_archives(
     spark: SparkSession, data_dir: str, *, input_dir: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Load the good records of the sound files into a table, and quarantine everything else."""
-    archives = Archives.parse(_files(spark, data_dir, input_dir))
+    archives = _archives(spark, data_dir, input_dir)
     posts = archives.posts().drop("pos", "place", "repaired")
     with TableFolder(spark, out_dir).commit() as commit:
         commit.replace_all({"archived_posts": posts, QUARANTINE: archives.quarantine()})
@@ -36,13 +36,14 @@ def repair_post_archives(
     spark: SparkSession, data_dir: str, *, input_dir: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Make one sound JSON store of all files, salvaging what cut or concatenated ones hold."""
-    archives = Archives.parse(_files(spark, data_dir, input_dir), salvage=True)
+    archives = _archives(spark, data_dir, input_dir, salvage=True)
     posts = archives.posts()
     with TableFolder(spark, out_dir).commit() as commit:
         side_by_side(
             spark,
             lambda: create_store(commit, posts),
             lambda: commit.replace("damaged_files", archives.damage_report()),
+            lambda: commit.replace(QUARANTINE, archives.quarantine()),
         )
     return posts.select("file_id", "pos", "id", "text", "hashtags", "repaired")
 
@@ -60,24 +61,25 @@ def index_and_search_archives(
 
     Beside the index it saves the quarantine, and a CSV of documents indexed against time.
     """
-    files, started = _files(spark, data_dir, input_dir), time.time()
-    archives = Archives.parse(files)
+    started, archives = time.time(), _archives(spark, data_dir, input_dir)
     asked = spark.range(1, numPartitions=1).toDF("query_id").withColumn("query_text", F.lit(query))
     terms, shown_tags = keyword_search.query_terms(asked), format_hashtags("hashtags")
     with TableFolder(spark, out_dir).commit() as commit:
-        index = save_index(commit, archives.posts().select("id", "text", "hashtags"))
+        index = save_index(commit, archives.documents())
         hits, *_ = side_by_side(
             spark,
             lambda: keyword_search.search_by_content(
                 index, terms, k, stored=["text", "hashtags"], ties=["text", shown_tags]
             ),
             lambda: commit.replace(QUARANTINE, archives.quarantine()),
-            lambda: save_progress(commit, indexing_steps(commit), started),
+            lambda: save_indexing_progress(commit, started),
         )
     return hits.select("rank", "id", "score", shown_tags.alias("hashtags"), "text")
 
 
-def _files(spark: SparkSession, data_dir: str, input_dir: str | None) -> DataFrame:
+def _archives(
+    spark: SparkSession, data_dir: str, input_dir: str | None, salvage: bool = False
+) -> Archives:
     if input_dir is None:
-        return read_table(spark, data_dir, "archive_files", spread=True)
-    return read_archive_folder(spark, input_dir)
+        return Archives.parse(read_table(spark, data_dir, "archive_files", spread=True), salvage)
+    return Archives.read(spark, input_dir, salvage)

@@ -3,6 +3,8 @@
 Those that take an ``encoder`` use, without one, the mean of the vectors in ``token_vectors``.
 """
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from postsift.operators import feed, vector_updates
 from postsift.operators.encoders import MAX_TOKENS, Encoder
 from postsift.operators.index import fetch_by_id
 from postsift.operators.joins import lookup_join
+from postsift.operators.progress import VECTOR_PROGRESS, save_build_progress
 from postsift.operators.transformer import TransformerEncoder
 from postsift.operators.vector_search import MODEL_WIDTH, nearest
 from postsift.plans import inputs
@@ -31,12 +34,16 @@ def build_dense_index(
 ) -> DataFrame:
     """Encode every post, save the vectors in place of any earlier ones, and read them back.
 
-    ``width`` and ``max_tokens`` set up the default encoder; any other brings its own.
+    ``width`` and ``max_tokens`` set up the default encoder; any other brings its own. Beside the
+    vectors it saves a CSV of posts encoded against time.
     """
+    started = time.time()
     encoder = encoder or inputs.token_encoder(spark, data_dir, width, max_tokens)
     posts = read_table(spark, data_dir, "posts", spread=True).select("id", "text")
     with TableFolder(spark, out_dir).commit() as commit:
-        return save_vectors(commit, encoder.encode(posts, "text").drop("text"), encoder.width)
+        saved = save_vectors(commit, encoder.encode(posts, "text").drop("text"), encoder.width)
+        save_build_progress(commit, VECTOR_PROGRESS, saved, started)
+    return saved
 
 
 def embed_posts_transformer(

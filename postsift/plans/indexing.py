@@ -1,5 +1,7 @@
 """Jobs that analyse the posts, and that build and maintain the keyword index."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from postsift.session import checkpoint
 from postsift.sources.folder import TableFolder
 from postsift.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def index_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the two searchable fields of each post as text, the way a result list shows them."""
@@ -90,13 +94,17 @@ def purge_lexical_index(
 ) -> DataFrame:
     """Remove the posts of accounts that cannot be looked up, and return the dictionary left.
 
-    An index that does not exist is first built from ``posts``.
+    An index that does not exist is first built from ``posts``. The library deletes no files, so the
+    job names the replaced parts that still hold the removed posts, in the table ``stale_paths``.
     """
     folder = TableFolder(spark, out_dir)
     documents = inputs.saved_post_index(folder, data_dir).documents.select("doc", "author_id")
     orphaned = without_known_author(documents, read_table(spark, data_dir, "authors"))
     with folder.commit() as commit:
-        saved_index.remove_from_index(commit, orphaned)
+        removed = saved_index.remove_from_index(commit, orphaned)
+    if stale := folder.stale_paths():
+        folder.replace("stale_paths", spark.tvf.explode(F.lit(stale)).toDF("path"))
+        log.warning("removed %d posts; %d replaced parts remain on disk", removed, len(stale))
     return saved_index.load_index(folder).dictionary().select(*TERM_KEY, "df", "cf", "n")
 
 

@@ -1,10 +1,16 @@
-"""The Spark session and the shared folder in which jobs keep intermediate results."""
+"""The Spark session and the shared folder in which jobs keep intermediate results.
+
+This is also the only module that changes a running session's settings: ``REQUIRED_SETTINGS`` for
+good, and the two that ``written`` and ``few_listing_tasks`` need while their blocks run.
+"""
 
 import tempfile
+import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -14,8 +20,16 @@ from postsift.functions.literals import KEYS_PER_LIST
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+# Results depend on these, and Spark reads them only when a result is computed.
+REQUIRED_SETTINGS = {
+    # The last of a JSON object's repeated keys wins; by default Spark rejects the object.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
 
 DEFAULT_SETTINGS = {
+    **REQUIRED_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -30,6 +44,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each session and setting: its own value, then those of the ``settings`` blocks now running.
+_held_values: dict[tuple[SparkSession, str], list[str | None]] = defaultdict(list)
+_held_values_lock = threading.Lock()
+
 
 def create_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None
@@ -81,20 +99,41 @@ def written(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def require_settings(spark: SparkSession) -> None:
+    """Give ``REQUIRED_SETTINGS`` to a session that ``create_session`` did not start."""
+    for key, value in REQUIRED_SETTINGS.items():
+        spark.conf.set(key, value)
+
+
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
+    """Left alone, Spark lists a tree of small folders with one task per folder."""
+    return settings(spark, {_LISTING_TASKS: str(2 * spark.sparkContext.defaultParallelism)})
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in changes}
-    for key, value in changes.items():
-        spark.conf.set(key, value)
+    """Change session settings for the length of a block.
+
+    Blocks in several threads may overlap; the last one to end restores the session's own value.
+    """
+    with _held_values_lock:
+        for key, value in changes.items():
+            held = _held_values[spark, key]
+            held += [value] if held else [spark.conf.get(key, None), value]
+            spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _held_values_lock:
+            for key, value in changes.items():
+                own, *others = _held_values.pop((spark, key))
+                others.remove(value)
+                if others:
+                    _held_values[spark, key] = [own, *others]
+                if (current := [own, *others][-1]) is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, current)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

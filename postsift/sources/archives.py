@@ -3,6 +3,9 @@
 Spark's JSON reader would accept the first of two arrays, and a number where a text belongs, without
 notice. So each file is read whole and checked against the declared record type. A JSON array
 cannot be split, so one task cuts a file into its elements; all later work is done per element.
+
+The stores that the collector and the repair job write are read as well. Their files hold one post
+per line, so they can be of any size.
 """
 
 import json
@@ -16,7 +19,10 @@ from pyspark.sql import types as T
 
 from postsift.functions import json_values
 from postsift.functions.binding import computed_once, let
-from postsift.session import checkpoint, settings
+from postsift.session import checkpoint, few_listing_tasks, require_settings
+from postsift.sources import files
+from postsift.sources.folder import TableFolder
+from postsift.sources.post_store import STORE
 
 RECORD = (
     T.StructType()
@@ -30,8 +36,11 @@ RECORD = (
 _PLACE = T.StructType().add("place_id", T.StringType())
 
 POST_COLUMNS = ("id", "created_at", "author_id", "text", "hashtags", "place", "place_id")
+DOCUMENT_COLUMNS = ("id", "created_at", "author_id", "text", "hashtags", "place_id")
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# The names of files with one record per line, as a glob and as a regular expression.
+_LINES_GLOB = "{*.jsonl,part-*-c[0-9]*.json}"
+_LINES_NAME = r"^(.*\.jsonl|part-.*-c[0-9].*\.json)$"
 
 # What may stand before the first element of a file, and between two elements.
 _SPACE = r"[ \t\r\n]*"
@@ -40,25 +49,6 @@ _BEFORE_FIRST = re.compile(_OPENING)
 _BETWEEN = re.compile(rf"{_SPACE}(?:,{_SPACE}|\]{_OPENING})")
 
 
-def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_id, path, body`` for every file at or below ``folder``.
-
-    A file's id is the number after ``file_id=`` in its path, or else a hash of the path.
-    """
-    # Left alone, Spark lists a tree of small folders with one task per folder.
-    with settings(spark, {_LISTING_TASKS: str(2 * spark.sparkContext.defaultParallelism)}):
-        scan = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
-    # Spark lists a file of no bytes but gives no row for it, and it must not vanish unreported.
-    listed = spark.createDataFrame(pa.table({"path": pa.array(scan.inputFiles(), pa.string())}))
-    read = scan.select(F.input_file_name().alias("path"), "content")
-    every = read.unionByName(listed.join(read, "path", "left_anti"), allowMissingColumns=True)
-    named = F.regexp_extract("path", r"/file_id=(-?\d+)", 1).try_cast("bigint")
-    # A file may be cut in the middle of a character.
-    body = F.coalesce(F.make_valid_utf8(F.col("content").cast("string")), F.lit(""))
-    file_id = F.coalesce(named, F.xxhash64("path"))
-    return every.select(file_id.alias("file_id"), "path", body.alias("body"))
-
-
 @dataclass(frozen=True)
 class Archives:
     """Parsed files: one row per array element, or one without ``pos`` for a file that has none."""
@@ -71,38 +61,46 @@ class Archives:
 
         With ``salvage``, a damaged file yields the elements that were complete before the damage.
         """
-        json_values.allow_repeated_keys(bodies.sparkSession)
-        whole = json_values.parse_whole_array(F.col("body"))
-        parsed = bodies.select("*", computed_once(whole=whole))
-        elements = F.col("whole")
-        if salvage:
-            damaged_body = F.when(F.isnull("whole"), F.col("body"))
-            texts = F.arrow_udf(_salvage, "array<string>")(damaged_body)
-            parsed = parsed.withColumn("salvaged", texts)
-            elements = F.coalesce("whole", F.transform("salvaged", lambda t: F.try_parse_json(t)))
-        damage = F.when(F.col("body").rlike(r"\S"), "not one JSON array").otherwise("empty file")
-        labels = [name for name in bodies.columns if name != "body"]
-        listed = parsed.select(
-            *labels, F.when(F.isnull("whole"), damage).alias("damage"), elements.alias("elements")
-        ).select(*labels, "damage", F.posexplode_outer("elements").alias("pos", "element"))
-        # One file may hold most of the records, so they are dealt out before they are checked.
-        dealt = listed.hint("rebalance")
-        records = dealt.select("*", computed_once(record=_record(F.col("element"))))
-        flaw = (
-            F.when(F.isnull("pos"), None)
-            .when(F.isnull("record.id"), "no integer id")
-            .when(F.isnull("record.text"), "no text")
-            .when(F.isnull("record.hashtags"), "no list of hashtags")
+        return cls(_judged(_array_elements(bodies, salvage)))
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str, salvage: bool = False) -> "Archives":
+        """Parse every file at or below ``folder`` or, if it is a store, the store's current files.
+
+        A file's id is the number after ``file_id=`` in its path, or else a hash of the path.
+        """
+        tables = TableFolder(spark, folder)
+        paths = tables.paths(STORE) if tables.has(STORE) else [folder]
+        with few_listing_tasks(spark):
+            every = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+            lines = spark.read.text(paths, pathGlobFilter=_LINES_GLOB, recursiveFileLookup=True)
+        arrays = every.where(~F.col("_metadata.file_name").rlike(_LINES_NAME))
+        # A file may be cut in the middle of a character.
+        body = F.make_valid_utf8(F.col("content").cast("string")).alias("body")
+        labels = _labels(F.input_file_name())
+        elements = _judged(
+            _array_elements(arrays.select(*labels, body), salvage).unionByName(
+                _line_elements(lines.select(*labels, F.make_valid_utf8("value").alias("line")))
+            )
         )
-        raw = F.when(flaw.isNotNull(), F.to_json("element"))
-        columns = [*labels, "damage", "pos", flaw.alias("flaw"), raw.alias("raw"), "record.*"]
-        return cls(checkpoint(records.select(*columns)))
+        # Spark lists a file of no bytes but gives no row for it, and it must not vanish unreported.
+        unseen = (
+            files.listed_by(every)
+            .where(~F.substring_index("path", "/", -1).rlike(_LINES_NAME))
+            .join(elements.where("pos IS NULL OR pos = 0"), "path", "left_anti")
+            .select(*_labels(F.col("path")), F.lit("empty file").alias("damage"))
+        )
+        return cls(elements.unionByName(unseen, allowMissingColumns=True))
 
     def posts(self) -> DataFrame:
         """The good records: ``file_id, pos``, the post, and whether the file was ``repaired``."""
         good = self.elements.where("pos IS NOT NULL AND flaw IS NULL")
         return good.select("file_id", "pos", *POST_COLUMNS, F.isnotnull("damage").alias("repaired"))
 
+    def documents(self) -> DataFrame:
+        """The good records, with the columns that an index stores."""
+        return self.posts().select(*DOCUMENT_COLUMNS)
+
     def quarantine(self) -> DataFrame:
         """What gave no post, with a ``reason``: whole files, and records with their JSON text."""
         lost = self.elements.where("flaw IS NOT NULL OR (pos IS NULL AND damage IS NOT NULL)")
@@ -117,13 +115,63 @@ class Archives:
         )
 
 
-def _record(element: Column) -> Column:
+def _labels(path: Column) -> list[Column]:
+    named = F.regexp_extract(path, r"/file_id=(-?\d+)", 1).try_cast("bigint")
+    return [F.coalesce(named, F.xxhash64(path)).alias("file_id"), path.alias("path")]
+
+
+def _array_elements(bodies: DataFrame, salvage: bool) -> DataFrame:
+    whole = json_values.parse_whole_array(F.col("body"))
+    parsed = bodies.select("*", computed_once(whole=whole))
+    elements = F.col("whole")
+    if salvage:
+        damaged_body = F.when(F.isnull("whole"), F.col("body"))
+        parsed = parsed.withColumn("salvaged", F.arrow_udf(_salvage, "array<string>")(damaged_body))
+        elements = F.coalesce("whole", F.transform("salvaged", lambda t: F.try_parse_json(t)))
+    damage = F.when(F.col("body").rlike(r"\S"), "not one JSON array").otherwise("empty file")
+    labels = [name for name in bodies.columns if name != "body"]
+    listed = parsed.select(
+        *labels, F.when(F.isnull("whole"), damage).alias("damage"), elements.alias("elements")
+    ).select(*labels, "damage", F.posexplode_outer("elements").alias("pos", "element"))
+    # One file may hold most of the records, so they are dealt out before they are checked.
+    return listed.hint("rebalance").withColumn("line", F.lit(None).cast("string"))
+
+
+def _line_elements(lines: DataFrame) -> DataFrame:
+    """A file of lines is read in pieces, so a line's ``pos`` is unknown and given as -1."""
+    element = json_values.parse_whole(F.col("line"))
+    return lines.where(F.col("line").rlike(r"\S")).withColumns(
+        {"damage": F.lit(None).cast("string"), "pos": F.lit(-1), "element": element}
+    )
+
+
+def _judged(elements: DataFrame) -> DataFrame:
+    """Each ``element`` as the columns of a post, or with its ``flaw`` and ``raw`` text; pinned."""
+    require_settings(elements.sparkSession)
+    record = _record(F.col("element"), F.isnotnull("line"))
+    flaw = (
+        F.when(F.isnull("pos"), None)
+        .when(F.isnull("record.id"), "no integer id")
+        .when(F.isnull("record.text"), "no text")
+        .when(F.isnull("record.hashtags"), "no list of hashtags")
+    )
+    raw = F.when(flaw.isNotNull(), F.coalesce("line", F.to_json("element")))
+    labels = [name for name in elements.columns if name not in ("element", "line")]
+    records = elements.select("*", computed_once(record=record))
+    return checkpoint(records.select(*labels, flaw.alias("flaw"), raw.alias("raw"), "record.*"))
+
+
+def _record(element: Column, is_line: Column) -> Column:
     def as_post(stored: Column) -> Column:
-        place = F.nullif(F.to_json(stored["place"]), F.lit("null"))
+        # A store keeps the place as JSON text, and an archive as the value itself.
+        text = F.when(is_line, json_values.typed(stored["place"], T.StringType()))
+        parsed = F.when(text.contains("{"), json_values.parse_whole(text))
+        place = F.coalesce(text, F.nullif(F.to_json(stored["place"]), F.lit("null")), F.lit("[]"))
+        place_id = json_values.typed(F.coalesce(parsed, stored["place"]), _PLACE)["place_id"]
         return F.struct(
             *(stored[key].alias(key.lower()) for key in RECORD.names if key != "place"),
-            F.coalesce(place, F.lit("[]")).alias("place"),
-            json_values.typed(stored["place"], _PLACE)["place_id"].alias("place_id"),
+            place.alias("place"),
+            place_id.alias("place_id"),
         )
 
     return let(json_values.typed(element, RECORD), as_post)

@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -32,6 +32,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(located))
 
 
+def listed_by(scan: DataFrame) -> DataFrame:
+    """The ``path`` of each file that Spark has listed for a scan. The list stays in the JVM."""
+    spark = scan.sparkSession
+    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    paths = sequences.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark).toDF("path")
+
+
 def last_name(spark: SparkSession, pattern: str) -> str | None:
     """Of the files that match a pattern, the name that sorts last."""
     system, located = _locate(spark, pattern)

@@ -5,7 +5,7 @@ import json
 import random
 from pathlib import Path
 
-from postsift.plans import archives
+from postsift.plans import archives, flows, serving, streams
 from postsift.sources.folder import TableFolder
 from tests import brute_force
 from tests.odd_tables import archive_bodies
@@ -43,6 +43,46 @@ def test_repair_writes_a_sound_store_and_reports_the_damage(spark, data, out):
     assert stored.count() == 9
 
 
+def test_a_repaired_store_that_the_collector_extends_loads_with_its_places(spark, data, out):
+    data.add("archive_files", [(0, archive_bodies()[0][:-1])])
+    data.add("feed_posts", [{"id": 1, "text_bytes": b"job", "geo": '{"place_id"'}])
+    data.add("feed_posts", [{"id": 2, "text_bytes": b"a job fair", "geo": '{"place_id": "p2"}'}])
+    assert archives.repair_post_archives(spark, data.path, out_dir=out).count() == 5
+    assert streams.collect_feed_stream(spark, data.path, out_dir=out).count() == 7
+    for folder in (out, f"{out}/posts"):
+        loaded = archives.load_post_archives(spark, "", input_dir=folder)
+        assert rows(loaded.select("place_id")) == [("p1",), ("p2",)] + [(None,)] * 5
+    hits = archives.index_and_search_archives(spark, "", input_dir=out, query="fair")
+    assert rows(hits.select("id")) == [(2,)]
+
+    archives.repair_post_archives(spark, data.path, out_dir=out)
+    assert archives.load_post_archives(spark, "", input_dir=out).count() == 5
+
+
+def test_only_files_of_lines_may_hold_bare_records(spark, tmp_path, out):
+    record, files = json.dumps({"id": 1, "text": "a", "Hashtags": []}), tmp_path / "files"
+    files.mkdir()
+    for name in ("lines.jsonl", "archive.json"):
+        (files / name).write_text(f"{record}\n\n{record[:9]}")
+    loaded = archives.load_post_archives(spark, "", input_dir=str(files), out_dir=out)
+    assert loaded.count() == 1
+    quarantined = TableFolder(spark, out).read(archives.QUARANTINE).select("reason", "raw")
+    assert rows(quarantined) == [("no integer id", record[:9]), ("not one JSON array", None)]
+
+
+def test_both_builds_record_their_progress_and_can_be_served(spark, data, out):
+    data.add("archive_files", list(enumerate(archive_bodies()[:3])))
+    data.add("token_vectors", [("b", [1.0] * 32)])
+    assert flows.repair_and_build_indexes(spark, data.path, out_dir=out).count() == 8
+    for name in ("progress", "vector_progress"):
+        (series,) = Path(*TableFolder(spark, out).paths(name)).glob("*.csv")
+        header, *points = csv.reader(series.read_text().splitlines())
+        done = [int(x) for x, _ in points]
+        assert header == ["x", "y"] and done == sorted(done) and done[-1] == 8
+    hits = serving.search_posts(spark, data.path, query="b", engine="dense", k=1, out_dir=out)
+    assert rows(hits.select("text")) == [("remote job b",)]
+
+
 def test_a_file_cut_inside_a_character_is_salvaged(spark, tmp_path):
     whole = archive_bodies()[1].encode()
     file = tmp_path / "a run.json"
