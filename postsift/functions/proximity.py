@@ -3,15 +3,14 @@
 ``positions`` holds, for each word of the phrase in order, the ascending places of that word.
 """
 
+import heapq
+import math
+from bisect import bisect_left
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from postsift.functions.binding import let
-
-# Occurrences of the first word are handled this many at a time, each run seeing only the places
-# around it. This keeps a long text that repeats one word cheap.
-_RUN = 64
-
 
 def phrase_frequency(positions: Column) -> Column:
     """The number of places at which the exact phrase starts, overlapping ones too."""
@@ -26,56 +25,50 @@ def sloppy_frequency(positions: Column, slop: Column) -> Column:
     those places imply, so an exact phrase has 0 and two swapped words have 2. Each occurrence of
     the first word counts with its closest alignment.
     """
+    return F.arrow_udf(_sloppy_frequencies, "double")(positions, slop)
 
-    def closeness(nearby: Column, anchor: Column) -> Column:
-        distance = let(_around(nearby, anchor, anchor, slop), lambda p: _least_distance(p, anchor))
-        return let(distance, lambda d: F.when(d <= slop, 1 / (1 + d)).otherwise(0.0))
 
-    def run_total(anchors: Column) -> Column:
-        return let(
-            _around(positions, anchors[0], F.array_max(anchors), slop),
-            lambda nearby: F.aggregate(anchors, F.lit(0.0), lambda t, a: t + closeness(nearby, a)),
-        )
+def _sloppy_frequencies(fields: pa.Array, slops: pa.Array) -> pa.Array:
+    cases = zip(fields.to_pylist(), slops.to_pylist())
+    return pa.array([places and _sweep(places, slop) for places, slop in cases], pa.float64())
 
-    run_starts = F.sequence(F.lit(1), F.size(positions[0]), F.lit(_RUN))
-    return F.aggregate(
-        run_starts,
-        F.lit(0.0),
-        lambda total, start: total + let(F.slice(positions[0], start, _RUN), run_total),
-    )
 
+def _sweep(positions: list[list[int]], slop: int) -> float:
+    """Visit the first word's places in order, in time nearly linear in the field's length.
 
-def _around(positions: Column, first: Column, last: Column, slop: Column) -> Column:
-    """The places whose implied start lies within the slop of the stretch from first to last."""
-    return F.transform(
-        positions,
-        lambda places, word: F.filter(
-            places, lambda p: F.greatest(first - (p - word), p - word - last) <= slop
-        ),
-    )
-
-
-def _least_distance(positions: Column, anchor: Column) -> Column:
-    """Try every start that could be an alignment's earliest; null if there is no alignment."""
-    starts = F.transform(positions, lambda places, word: F.transform(places, lambda p: p - word))
-    earliest = F.filter(F.array_distinct(F.flatten(starts)), lambda start: start <= anchor)
-    return F.aggregate(
-        F.sort_array(earliest, asc=False),
-        F.lit(None).cast("int"),
-        lambda best, start: F.when(best <= anchor - start, best).otherwise(
-            F.least(best, _spread_from(positions, anchor, start))
-        ),
-    )
-
-
-def _spread_from(positions: Column, anchor: Column, start: Column) -> Column:
+    The tightest alignment of the other words is worked out once for each possible earliest start.
+    Its spread bounds what that start can offer any anchor, so a heap of these bounds lets an anchor
+    look only at the few starts that can still beat its best.
+    """
+    starts = sorted({p - word for word, own in enumerate(positions) for p in own}, reverse=True)
+    bounds, total = [], 0.0
+    for anchor in positions[0]:
+        while starts and starts[-1] <= anchor:
+            start = starts.pop()
+            heapq.heappush(bounds, (_latest_start(positions, start) - start, -start))
+        best, tried = slop + 1, []
+        while bounds and bounds[0][0] < best:
+            bound, start = bounds[0][0], -bounds[0][1]
+            if anchor - start > bound:
+                heapq.heapreplace(bounds, (anchor - start, -start))
+            else:
+                tried.append(heapq.heappop(bounds))
+                best = min(best, max(anchor, _latest_start(positions, start, anchor)) - start)
+        for entry in tried:
+            heapq.heappush(bounds, entry)
+        total += 1 / (1 + best) if best <= slop else 0
+    return total
+
+
+def _latest_start(positions: list[list[int]], start: int, anchor: int | None = None) -> float:
     """Give each later word its first free place that implies ``start`` or a later start."""
-
-    def place_next(taken: Column, places: Column) -> Column:
-        word = F.size(taken)
-        free = F.filter(places, lambda p: (p - word >= start) & ~F.array_contains(taken, p))
-        return let(F.get(free, 0), lambda p: F.when(p.isNotNull(), F.array_append(taken, p)))
-
-    later_words = F.slice(positions, 2, F.size(positions))
-    alignment = F.aggregate(later_words, F.array(anchor), place_next)
-    return F.array_max(F.transform(alignment, lambda p, word: p - word)) - start
+    taken, latest = {anchor}, start
+    for word, places in enumerate(positions[1:], start=1):
+        at = bisect_left(places, start + word)
+        while at < len(places) and places[at] in taken:
+            at += 1
+        if at == len(places):
+            return math.inf
+        taken.add(places[at])
+        latest = max(latest, places[at] - word)
+    return latest

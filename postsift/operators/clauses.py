@@ -20,7 +20,7 @@ from postsift.functions.proximity import phrase_frequency, sloppy_frequency
 from postsift.functions.scoring import idf, tfidf
 from postsift.functions.text import standard_tokens
 from postsift.operators.analysis import WHOLE_FIELD
-from postsift.operators.index import Index
+from postsift.operators.index import Index, by_document
 from postsift.operators.joins import lookup_join, measure
 from postsift.operators.keyword_search import FIELD_WEIGHTS, Weights, weight_of
 from postsift.operators.ranking import top_k
@@ -77,7 +77,7 @@ def score_leaves(index: Index, clauses: DataFrame, weights: Weights = FIELD_WEIG
     if kinds - POSITIONAL_KINDS:
         scored.append(_term_scores(_of_kinds(matches.where(~one_word), kinds - POSITIONAL_KINDS)))
     if kinds & POSITIONAL_KINDS:
-        scored.append(_phrase_scores(_of_kinds(matches, POSITIONAL_KINDS)))
+        scored.append(_phrase_scores(_of_kinds(matches, POSITIONAL_KINDS), "near" in kinds))
     return reduce(DataFrame.unionByName, scored)
 
 
@@ -193,7 +193,7 @@ def _term_scores(matches: DataFrame) -> DataFrame:
     return shared.groupBy(*_MATCH).agg(score.alias("score"))
 
 
-def _phrase_scores(matches: DataFrame) -> DataFrame:
+def _phrase_scores(matches: DataFrame, any_slop: bool) -> DataFrame:
     """Gather one position list per word of the phrase, and look only at fields that have all."""
     in_order = Window.partitionBy(*_MATCH).orderBy("word")
     phrase = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -205,10 +205,14 @@ def _phrase_scores(matches: DataFrame) -> DataFrame:
         }
     )
     positions, slop = F.col("positions"), F.col("slop")
-    tf = F.when(slop == 0, phrase_frequency(positions)).otherwise(sloppy_frequency(positions, slop))
-    return (
+    tf = F.when(slop == 0, phrase_frequency(positions))
+    if any_slop:
+        tf = tf.otherwise(sloppy_frequency(F.when(slop > 0, positions), slop))
+    scores = (
         gathered.where("word = 0")
         .select(*_MATCH, "boost", "len", "idf", computed_once(tf=tf))
         .where(F.col("tf") > 0)
         .selectExpr(*_MATCH, "boost * sqrt(tf / len) * idf AS score")
     )
+    # Spark forgets the partitioning after a Python step, and would shuffle all other matches too.
+    return by_document(scores) if any_slop else scores

@@ -9,7 +9,7 @@ from postsift.functions.literals import MAX_FILTER_KEYS, is_one_of
 from postsift.operators import analysis
 from postsift.operators.analysis import WHOLE_FIELD, Fields
 from postsift.operators.joins import Measured, lookup_join, measure, point_lookup
-from postsift.session import checkpoint, shuffle_partitions
+from postsift.session import checkpoint, shuffle_partitions, written
 
 TERM_KEY = ["field", "term"]
 
@@ -73,7 +73,7 @@ class Index:
         if WHOLE_FIELD not in terms:
             postings = postings.where(F.col("term") > WHOLE_FIELD)
         described = totals.join(F.broadcast(probes), TERM_KEY)
-        return _by_document(postings).join(F.broadcast(described), TERM_KEY)
+        return by_document(postings).join(F.broadcast(described), TERM_KEY)
 
     def _matches_by_join(self, probes: Measured) -> DataFrame:
         """For any number of probes."""
@@ -86,8 +86,8 @@ class Index:
         counts = lookup_join(counts, needed, "term", "left_semi")
         described = measure(lookup_join(probes.frame, _with_field_totals(counts), TERM_KEY))
         if described.is_small:
-            return lookup_join(_by_document(postings), described, TERM_KEY)
-        return _by_document(lookup_join(postings, described, TERM_KEY))
+            return lookup_join(by_document(postings), described, TERM_KEY)
+        return by_document(lookup_join(postings, described, TERM_KEY))
 
     def _postings_of(self, terms: set[str]) -> DataFrame:
         return self.postings.where(is_one_of("term", terms))
@@ -106,19 +106,25 @@ class UnsavedIndex(Index):
     def __init__(self, posts: DataFrame, fields: Fields | None = None):
         self.documents = posts.withColumn("doc", F.monotonically_increasing_id())
         self._posts = posts
-        self._fields = fields or analysis.post_fields()
+        # The rows that postings are made from, and the expression for each field's tokens in them.
+        self._source = (self.documents, fields or analysis.post_fields())
 
     @cached_property
     def postings(self) -> DataFrame:
-        return analysis.build_postings(self.documents, self._fields)
+        return analysis.build_postings(*self._source)
 
     @cached_property
     def term_counts(self) -> DataFrame:
         return checkpoint(analysis.count_terms(self.postings))
 
     def vocabulary(self) -> DataFrame:
-        fields = analysis.field_tokens(self._posts, fields=self._fields)
-        held = fields.selectExpr("field", "explode(array_distinct(tokens)) AS term")
+        # The postings of some of these terms are read next, so the tokens are kept for that pass.
+        rows, fields = self._source
+        rows = written(rows.select("doc", "id", *(fields[name].alias(name) for name in fields)))
+        fields = {name: F.col(name) for name in fields}
+        self._source = (rows, fields)
+        tokens = analysis.field_tokens(rows, fields=fields)
+        held = tokens.selectExpr("field", "explode(array_distinct(tokens)) AS term")
         return checkpoint(held.groupBy(*TERM_KEY).agg(F.count("*").alias("df")))
 
     def fetch(self, hits: DataFrame, *columns: str) -> DataFrame:
@@ -126,7 +132,7 @@ class UnsavedIndex(Index):
         return fetch_by_id(hits, self._posts, *columns)
 
     def _postings_of(self, terms: set[str]) -> DataFrame:
-        return analysis.build_postings(self.documents, self._fields, only=terms)
+        return analysis.build_postings(*self._source, only=terms)
 
     def _with_counts(self, postings: DataFrame) -> tuple[DataFrame, DataFrame]:
         saved = checkpoint(postings)
@@ -150,6 +156,7 @@ def _keep_positions(postings: DataFrame, condition: str) -> DataFrame:
     return postings.withColumn("positions", F.expr(f"IF({condition}, positions, NULL)"))
 
 
-def _by_document(rows: DataFrame) -> DataFrame:
+def by_document(rows: DataFrame) -> DataFrame:
+    """The partitioning that all matches have."""
     # With the number given, Spark will not merge partitions that the join is about to multiply.
     return rows.repartition(shuffle_partitions(rows.sparkSession), "doc")

@@ -2,6 +2,7 @@
 
 import fnmatch
 import random
+import time
 from itertools import product
 
 import pytest
@@ -125,6 +126,14 @@ def test_phrase_frequencies_agree_with_trying_every_alignment(spark):
     assert [tf for pair in found for tf in pair] == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("fairs", [[0], [2500], range(2500), range(0, 5000, 2)], ids=str)
+def test_a_huge_slop_on_a_long_repetitive_post_takes_seconds(spark, fairs):
+    jobs, began = sorted({*range(5000)} - {*fairs}), time.monotonic()
+    cases = [([jobs, jobs, list(fairs)], 5000)]
+    (tf,) = evaluate(spark, "places array<array<int>>, slop int", cases, proximity.sloppy_frequency)
+    assert tf > 5 and time.monotonic() - began < 10
+
+
 def test_wildcards_agree_with_shell_patterns(spark):
     cases = list(product(words_up_to("a.𝐇", 4), words_up_to("a.*?", 4)))
     cases.append(("a" * 20_000, "*a*a*a*a*a*b"))
