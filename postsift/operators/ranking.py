@@ -1,7 +1,8 @@
 """Top-k and row numbering that never gather a large group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from postsift.session import checkpoint
 # Scores are compared in millionths, so that the order of a floating-point sum decides no rank.
 SCORE_SCALE = 1e6
 
-# Up to this k, Spark trims every group to its k best rows before it shuffles them.
-SHALLOW_K = 1000
+# Lists up to this long are trimmed by Spark itself, and merged in one task each.
+SHORT_LIST = 1000
 
 Order = Sequence[Column | str]
 
@@ -23,23 +24,53 @@ def best_first(*ties: Column | str) -> list[Column | str]:
     return [F.rint(F.col("score") * SCORE_SCALE).desc(), *(ties or ["id"])]
 
 
-def top_k(rows: DataFrame, by: Sequence[str], order: Order, k: int) -> DataFrame:
-    """The first ``k`` rows of each group, with their ``rank`` from 1."""
+def top_k(
+    rows: DataFrame, by: Sequence[str], order: Order, k: int, own_k: str | None = None
+) -> DataFrame:
+    """The first ``k`` rows of each group, with their ``rank`` from 1.
+
+    The column ``own_k`` may give a group a smaller number. At any depth, each task shuffles only its
+    own first rows of a group. Long lists are then merged by a sort that all tasks share.
+    """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    if k <= SHALLOW_K and not by:
+    limit = F.least(F.col(own_k), F.lit(k)) if own_k else F.lit(k)
+    if own_k or k > SHORT_LIST:
+        rows = first_in_each_task(rows, by, order, limit)
+    if k <= SHORT_LIST and not (by or own_k):
         # Each task sends its own first k rows, and these are merged into one sorted partition.
         first = rows.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
         return first.withColumn("rank", (F.monotonically_increasing_id() + 1).cast("int"))
-    if k <= SHALLOW_K:
+    if k <= SHORT_LIST:
         rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-        return rows.withColumn("rank", rank).where(F.col("rank") <= k)
-    numbered, before = number_rows(rows, [*by, *order]), F.lit(0)
+        return rows.withColumn("rank", rank).where(F.col("rank") <= limit)
+    numbered, before = number_rows(checkpoint(rows), [*by, *order]), F.lit(0)
     if by:
         starts = numbered.groupBy(*by).agg((F.min("ordinal") - 1).alias("_before"))
         numbered, before = lookup_join(numbered, starts, by), F.col("_before")
     rank = F.col("ordinal") - before
-    return numbered.where(rank <= k).select(*rows.columns, rank.cast("int").alias("rank"))
+    return numbered.where(rank <= limit).select(*rows.columns, rank.cast("int").alias("rank"))
+
+
+def first_in_each_task(
+    rows: DataFrame, by: Sequence[str], order: Order, limit: Column
+) -> DataFrame:
+    """The first ``limit`` rows of each group in each partition. Nothing is shuffled."""
+
+    def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_group, last_count = None, 0
+        for batch in filter(len, batches):
+            groups = batch["_group"].dictionary_encode("encode").indices.to_numpy()
+            places = np.arange(len(batch)) - groups.searchsorted(groups)
+            places[groups == 0] += last_count if batch["_group"][0] == last_group else 0
+            last_group, last_count = batch["_group"][-1], places[-1] + 1
+            wanted = places < batch["_limit"].to_numpy()
+            yield batch.drop_columns(["_group", "_limit"]).filter(wanted)
+
+    is_number = len(by) == 1 and dict(rows.dtypes)[by[0]] == "bigint"
+    group = F.col(by[0]) if is_number else F.to_json(F.struct(F.lit(0), *by))
+    marked = rows.sortWithinPartitions(*by, *order).withColumns({"_group": group, "_limit": limit})
+    return marked.mapInArrow(trim, rows.schema.toNullable())
 
 
 def number_rows(rows: DataFrame, order: Order, accumulate: str | None = None) -> DataFrame:

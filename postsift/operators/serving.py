@@ -11,12 +11,13 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postsift.operators import keyword_search
-from postsift.operators.clause_trees import best_matches
+from postsift.functions.query_syntax import read_query
+from postsift.operators.clause_trees import score_searches
 from postsift.operators.encoders import Encoder
 from postsift.operators.index import Index
-from postsift.operators.joins import lookup_join, measure
-from postsift.operators.ranking import SHALLOW_K
+from postsift.operators.joins import Measured, lookup_join, measure
+from postsift.operators.keyword_search import query_terms, score_documents
+from postsift.operators.ranking import best_first, top_k
 from postsift.operators.typed_queries import read_full_syntax
 from postsift.operators.vector_search import nearest
 from postsift.session import side_by_side
@@ -24,8 +25,7 @@ from postsift.session import side_by_side
 # Requests that are equal in these columns get the same hits.
 PAGE = ["query_text", "engine", "top_k"]
 
-# The searches of one run are answered together, by this engine.
-_RUNS = {"lexical": "lexical", "lexical_deep": "lexical", "dense": "dense", "dense_deep": "dense"}
+ENGINES = ("lexical", "dense")
 
 
 def rejection_reason() -> Column:
@@ -49,6 +49,14 @@ def valid_requests(requests: DataFrame) -> DataFrame:
     return requests.where(rejection_reason().isNull()).withColumn("engine", engine)
 
 
+def malformed_requests(requests: DataFrame) -> DataFrame:
+    """The valid lexical requests whose operators cannot be read, with the ``reason``."""
+    lexical = valid_requests(requests).where(F.col("engine") == "lexical")
+    read = lexical.select("query_text").distinct().withColumn("read", read_query("query_text"))
+    broken = read.selectExpr("query_text", "read.error AS reason").where(F.isnotnull("reason"))
+    return lookup_join(lexical, broken, "query_text").select(*requests.columns, "reason")
+
+
 def for_each_request(requests: DataFrame, per_page: DataFrame, how: str = "inner") -> DataFrame:
     """Hand rows that were computed per page to every valid request for that page."""
     return lookup_join(valid_requests(requests).select("request_id", *PAGE), per_page, PAGE, how)
@@ -58,7 +66,7 @@ def for_each_request(requests: DataFrame, per_page: DataFrame, how: str = "inner
 class SearchService:
     """Both engines over one collection; ``vectors`` has the ``doc`` numbers of the index.
 
-    With ``syntax``, the lexical engine obeys operators and finds nothing for a broken query.
+    With ``syntax``, the lexical engine obeys operators and refuses a broken query.
     Without it, a query is just its words. Lexical requests need no vectors and no encoder.
     """
 
@@ -67,35 +75,45 @@ class SearchService:
     encoder: Encoder | None = None
     syntax: bool = False
 
+    def refused(self, requests: DataFrame) -> DataFrame:
+        """The requests that this service cannot answer, with the ``reason``."""
+        invalid = invalid_requests(requests)
+        return invalid.unionByName(malformed_requests(requests)) if self.syntax else invalid
+
     def pages(self, requests: DataFrame) -> DataFrame:
-        """``PAGE, rank, doc, id, score``: the hits of each distinct valid request."""
-        # Very long lists are searched apart, or they would keep all others from being trimmed.
-        run = F.expr(f"engine || IF(top_k > {SHALLOW_K}, '_deep', '')").alias("run")
-        distinct = valid_requests(requests).select(*PAGE, run).distinct()
+        """``PAGE, rank, doc, id, score``: the hits of each distinct valid request.
+
+        Each search goes only as deep as its own largest ``top_k``, whatever others ask for.
+        """
+        distinct = valid_requests(requests).select(*PAGE).distinct()
         searches = measure(
-            distinct.groupBy("query_text", "engine", "run")
-            .agg(F.collect_list("top_k").alias("sizes"))
+            distinct.groupBy("query_text", "engine")
+            .agg(F.collect_list("top_k").alias("sizes"), F.max("top_k").alias("depth"))
             .withColumn("query_id", F.monotonically_increasing_id()),
-            **{name: f"max(IF(run = '{name}', array_max(sizes), 0))" for name in _RUNS},
-        )
-        depths = {name: searches.totals[name] for name in _RUNS if searches.totals[name]}
-        runs = (
-            partial(self._search, searches.frame.where(F.col("run") == name), _RUNS[name], k)
-            for name, k in (depths or {"lexical": 1}).items()
+            **{engine: f"max(IF(engine = '{engine}', depth, 0))" for engine in ENGINES},
         )
+        engines = [engine for engine in ENGINES if searches.totals[engine]] or ["lexical"]
+        runs = (partial(self._search, searches, engine) for engine in engines)
         found = side_by_side(requests.sparkSession, *runs)
         wanted = searches.frame.withColumn("top_k", F.explode("sizes")).select("query_id", *PAGE)
         hits = lookup_join(reduce(DataFrame.unionByName, found), wanted, "query_id")
         return hits.where("rank <= top_k").select(*PAGE, "rank", "doc", "id", "score")
 
-    def _search(self, queries: DataFrame, engine: str, k: int) -> DataFrame:
-        if engine == "lexical" and self.syntax:
+    def _search(self, searches: Measured, engine: str) -> DataFrame:
+        queries = searches.frame.where(F.col("engine") == engine)
+        deepest = searches.totals[engine] or 1
+        if engine == "dense":
+            encoded = self.encoder.encode(queries, "query_text")
+            asked = encoded.select("query_id", "embedding", "depth")
+            return nearest(self.vectors, asked, deepest, own_k="depth")
+        if self.syntax:
             clauses, _ = read_full_syntax(queries.withColumnRenamed("query_id", "search_id"))
-            return best_matches(self.index, clauses, k).withColumnRenamed("search_id", "query_id")
-        if engine == "lexical":
-            return keyword_search.search(self.index, keyword_search.query_terms(queries), k)
-        encoded = self.encoder.encode(queries, "query_text").select("query_id", "embedding")
-        return nearest(self.vectors, encoded, k)
+            scores = score_searches(self.index, clauses).withColumnRenamed("search_id", "query_id")
+        else:
+            scores = score_documents(self.index, query_terms(queries))
+        depths = searches.narrowed(lambda rows: rows.select("query_id", "depth"))
+        scores = lookup_join(scores.select("query_id", "doc", "id", "score"), depths, "query_id")
+        return top_k(scores, ["query_id"], best_first(), deepest, "depth").drop("depth")
 
 
 def summarise_answers(requests: DataFrame, pages: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 Both readers take ``search_id, query_text`` and return the clauses and the texts they reject.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,19 +46,37 @@ def read_operator_strings(searches: DataFrame) -> tuple[DataFrame, DataFrame]:
 def read_full_syntax(searches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Read the whole syntax of ``functions.query_syntax``, brackets and all.
 
-    A word or phrase without tokens, such as a stray ``&``, is left out as if it were not typed.
+    A word or phrase without tokens, such as a stray ``&``, is left out as if it were not typed, and
+    so is a group of nothing else.
     """
     read = checkpoint(searches.select("*", read_query("query_text").alias("reading")))
     # A query's clauses come out in order, so a parent's id follows from its distance in the list.
-    numbered = read.select("search_id", F.inline("reading.clauses")).withColumn(
-        "clause_id", F.monotonically_increasing_id()
+    numbered = (
+        read.select("search_id", "reading", _meaningful(F.col("reading.clauses")).alias("numbers"))
+        .select("search_id", "numbers", F.inline("reading.clauses"))
+        .withColumn("clause_id", F.monotonically_increasing_id())
+        .withColumn("counts", F.array_contains("numbers", F.col("number")))
     )
-    wordless = F.col("kind").isin("term", "near") & (F.size(standard_tokens("operand")) == 0)
     clauses = (
-        checkpoint(numbered)
+        checkpoint(numbered.drop("numbers"))
         .withColumn("parent_id", F.col("clause_id") - F.col("number") + F.col("parent"))
-        .where(~wordless)
-        .drop("number", "parent")
+        .where("counts")
+        .drop("number", "parent", "counts")
     )
     rejected = read.select(*searches.columns, F.col("reading.error").alias("reason"))
     return clauses, rejected.where(F.isnotnull("reason"))
+
+
+def _meaningful(clauses: Column) -> Column:
+    """The numbers of the clauses that search for something. Members follow their groups."""
+
+    def add(numbers: Column, clause: Column) -> Column:
+        counts = (
+            F.when(clause.kind == "group", F.array_contains(numbers, clause.number))
+            .when(clause.kind.isin("term", "near"), F.size(standard_tokens(clause.operand)) > 0)
+            .otherwise(True)
+        )
+        with_parent = F.array(clause.number, F.coalesce(clause.parent, clause.number))
+        return F.when(counts, F.concat(numbers, with_parent)).otherwise(numbers)
+
+    return F.aggregate(F.reverse(clauses), F.array().cast("array<int>"), add)

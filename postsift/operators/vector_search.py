@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from postsift.functions.matrices import as_matrix, as_unit_matrix
 from postsift.functions.vectors import is_usable, weighted_sum
 from postsift.operators.joins import Measured, lookup_join, measure
-from postsift.operators.ranking import SCORE_SCALE, SHALLOW_K, best_first, top_k
+from postsift.operators.ranking import SCORE_SCALE, best_first, top_k
 from postsift.session import checkpoint, shuffle_partitions
 
 # The width of the sentence model's vectors.
@@ -34,9 +34,12 @@ TILE_ROWS = 8192
 # The queries in one matrix product, which bounds the size of the score matrix.
 _QUERY_BLOCK = 256
 
-# A task remembers the k best scores of each query, unless those would be more than this many.
+# The most scores that a task remembers between batches. Lists too long for their share of these
+# are trimmed batch by batch instead.
 _REMEMBERED_SCORES = 2**24
 
+_EVERY_PAIR = 2**62
+
 Decoder = Callable[[pa.Array], np.ndarray]
 
 
@@ -57,17 +60,28 @@ def usable(rows: DataFrame, width: int = MODEL_WIDTH) -> DataFrame:
     return rows.where(is_usable(F.col("embedding"), width))
 
 
-def all_scores(vectors: DataFrame, queries: DataFrame) -> DataFrame:
+def all_scores(
+    vectors: DataFrame, queries: DataFrame | Measured, metric: Metric = INNER_PRODUCT
+) -> DataFrame:
     """Every vector's other columns with each ``query_id`` and its ``score``."""
-    return _score(vectors, queries, None, INNER_PRODUCT)
+    return _score(vectors, queries, F.lit(_EVERY_PAIR), metric).drop("_k")
 
 
 def nearest(
-    vectors: DataFrame, queries: DataFrame | Measured, k: int, metric: Metric = INNER_PRODUCT
+    vectors: DataFrame,
+    queries: DataFrame | Measured,
+    k: int,
+    metric: Metric = INNER_PRODUCT,
+    own_k: str | None = None,
 ) -> DataFrame:
-    """The ``k`` best vectors of each query, exactly, with ``score`` and ``rank``."""
-    candidates = _score(vectors, queries, k if 0 < k <= SHALLOW_K else None, metric)
-    return top_k(candidates, ["query_id"], best_first(), k)
+    """The ``k`` best vectors of each query, exactly, with ``score`` and ``rank``.
+
+    The column ``own_k`` of the queries may give each of them a smaller number.
+    """
+    if k < 1:
+        raise ValueError(f"k must be at least 1, not {k}")
+    candidates = _score(vectors, queries, F.col(own_k) if own_k else F.lit(k), metric)
+    return top_k(candidates, ["query_id"], best_first(), k, own_k and "_k").drop("_k")
 
 
 def refine_queries(
@@ -98,24 +112,24 @@ def nearest_with_feedback(
 
 
 def _score(
-    vectors: DataFrame, queries: DataFrame | Measured, k: int | None, metric: Metric
+    vectors: DataFrame, queries: DataFrame | Measured, k: Column, metric: Metric
 ) -> DataFrame:
     measured = measure(queries)
     by_cell = "cell" in measured.frame.columns
     cell = F.col("cell") if by_cell else F.lit(0)
-    queries = measured.frame.select("query_id", "embedding", cell.alias("_cell"))
+    queries = measured.frame.select("query_id", "embedding", cell.alias("_cell"), k.alias("_k"))
     schema = StructType([field for field in vectors.schema if field.name != "embedding"])
-    schema = schema.add("query_id", "long").add("score", "double").toNullable()
+    schema = schema.add("query_id", "long").add("score", "double").add("_k", "long").toNullable()
     vectors = vectors.withColumn("_cell", cell)
-    if measured.is_small and measured.rows * (k or 1) <= _REMEMBERED_SCORES:
+    if measured.is_small:
         shared = vectors.sparkSession.sparkContext.broadcast(queries.toArrow())
-        return vectors.mapInArrow(lambda rows: _products(rows, shared.value, k, metric), schema)
+        return vectors.mapInArrow(lambda rows: _products(rows, shared.value, metric), schema)
 
     empty = to_arrow_schema(schema).empty_table()
 
     def score_tile(left: pa.Table, right: pa.Table) -> pa.Table:
         batches = left.drop_columns(["_row_tile", "_query_tile"]).to_batches()
-        scored = list(_products(batches, right, k, metric))
+        scored = list(_products(batches, right, metric))
         return pa.Table.from_batches(scored) if scored else empty
 
     left, right = _tiles(vectors, queries)
@@ -151,49 +165,56 @@ def _tiles(vectors: DataFrame, queries: DataFrame) -> tuple[GroupedData, Grouped
 
 
 def _products(
-    batches: Iterable[pa.RecordBatch], queries: pa.Table, k: int | None, metric: Metric
+    batches: Iterable[pa.RecordBatch], queries: pa.Table, metric: Metric
 ) -> Iterator[pa.RecordBatch]:
-    """One task's work: score its vectors, cell by cell, and emit all pairs or the contenders."""
-    query_ids = queries["query_id"].to_numpy().astype(np.int64)
+    """One task's work: score its vectors, cell by cell, and emit the contenders."""
+    query_ids, depths = (queries[name].to_numpy().astype(np.int64) for name in ("query_id", "_k"))
     query_matrix = metric.queries(queries["embedding"])
-    cell_queries = _rows_by_cell(queries["_cell"].to_numpy(), query_ids)
-    best_keys = np.full((len(queries), k or 0), -np.inf)
+    cell_queries, best_keys = _rows_by_cell(queries["_cell"].to_numpy(), depths), {}
     for batch in batches:
         for cell, rows in _rows_by_cell(batch["_cell"].to_numpy(), batch["id"].to_numpy()).items():
-            members = cell_queries.get(cell, ())
-            matrix = metric.vectors(batch["embedding"].take(rows)) if len(members) else None
-            for start in range(0, len(members), _QUERY_BLOCK):
-                block = members[start : start + _QUERY_BLOCK]
+            if cell not in cell_queries:
+                continue
+            matrix = metric.vectors(batch["embedding"].take(rows))
+            for block in _blocks(cell_queries[cell], depths):
                 # Adding zero turns the -0.0 of a zero vector into 0.0.
-                scores = query_matrix[block] @ matrix.T + 0.0
-                if k is None:
-                    kept = np.ones(scores.shape, dtype=bool)
-                else:
-                    kept, best_keys[block] = _contenders(scores, best_keys[block])
+                scores, k = query_matrix[block] @ matrix.T + 0.0, int(depths[block[0]])
+                kept, best = _contenders(scores, best_keys.get(block[0], scores[:, :0]), k)
+                if k * len(queries) <= _REMEMBERED_SCORES:
+                    best_keys[block[0]] = best.copy()
                 query, vector = np.nonzero(kept)
                 yield (
                     batch.drop_columns(["embedding", "_cell"])
                     .take(rows[vector])
                     .append_column("query_id", pa.array(query_ids[block[query]]))
                     .append_column("score", pa.array(scores[kept]))
+                    .append_column("_k", pa.array(depths[block[query]]))
                 )
 
 
-def _rows_by_cell(cells: np.ndarray, ids: np.ndarray) -> dict[int, np.ndarray]:
-    """The row numbers of each cell, by ascending id."""
-    order = np.lexsort((ids, cells))
+def _rows_by_cell(cells: np.ndarray, order_by: np.ndarray) -> dict[int, np.ndarray]:
+    """The row numbers of each cell, in ascending order of ``order_by``."""
+    order = np.lexsort((order_by, cells))
     names, starts = np.unique(cells[order], return_index=True)
     return dict(zip(names.tolist(), np.split(order, starts[1:])))
 
 
-def _contenders(scores: np.ndarray, best_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _blocks(members: np.ndarray, depths: np.ndarray) -> Iterator[np.ndarray]:
+    """Queries, sorted by depth, in runs of one depth that are small enough for one product."""
+    for alike in np.split(members, np.flatnonzero(np.diff(depths[members])) + 1):
+        yield from np.split(alike, range(_QUERY_BLOCK, len(alike), _QUERY_BLOCK))
+
+
+def _contenders(scores: np.ndarray, best_keys: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Which scores can still be among a query's k best, and the k best seen with them included.
 
     The columns are in id order, so of many equal scores only the first k can matter.
     """
-    k = best_keys.shape[1]
     keys = np.rint(scores * SCORE_SCALE)
-    best_keys = np.partition(np.hstack([best_keys, keys]), -k, axis=1)[:, -k:]
+    best_keys = np.hstack([best_keys, keys])
+    if best_keys.shape[1] <= k:
+        return np.ones(scores.shape, dtype=bool), best_keys
+    best_keys = np.partition(best_keys, -k, axis=1)[:, -k:]
     floor = best_keys[:, :1]
     kept = keys >= floor
     crowded = np.flatnonzero(np.count_nonzero(kept, axis=1) > 2 * k)

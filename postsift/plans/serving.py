@@ -1,12 +1,14 @@
 """Jobs that use both engines: to answer the request log, or to compare and combine their hits."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsift.functions.query_syntax import clauses_of
 from postsift.operators import fusion, keyword_search, serving, word_clouds
 from postsift.operators.encoders import Encoder
-from postsift.operators.joins import measure
+from postsift.operators.joins import Measured, lookup_join, measure
 from postsift.operators.serving import PAGE, for_each_request
 from postsift.operators.vector_search import nearest
 from postsift.plans import inputs
@@ -15,6 +17,9 @@ from postsift.sources.folder import TableFolder
 from postsift.sources.tables import read_table
 
 HITS = "request_hits"
+CLOUDS = "request_clouds"
+REFUSED = "invalid_requests"
+FRUITLESS = "empty_requests"
 
 _STORED = ("created_at", "author_id", "text")
 _HIT = ("request_id", "rank", "engine", "id", "score", *_STORED)
@@ -42,11 +47,50 @@ def serve_typed_requests(
     out_dir: str | None = None,
     encoder: Encoder | None = None,
 ) -> DataFrame:
-    """Answer every request as a search form does, obeying the operators typed in a lexical one."""
+    """Answer every request as a search form does, obeying the operators typed in a lexical one.
+
+    A request whose operators cannot be read is saved among the invalid ones, with the reason.
+    """
     folder, requests = TableFolder(spark, out_dir), read_table(spark, data_dir, "search_requests")
     return _serve(folder, inputs.search_service(folder, data_dir, encoder, syntax=True), requests)
 
 
+def typed_results_pages(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    encoder: Encoder | None = None,
+) -> DataFrame:
+    """Make the whole results page of every request: its hits, their hashtags and their word cloud.
+
+    Operators in lexical requests are obeyed. A row's ``kind`` is ``hit`` or ``word``; a request
+    without hits has one row of rank 0 that says ``invalid``, ``malformed`` or ``no_results``. Hits,
+    clouds, refused requests and fruitless ones are saved together, as four tables.
+    """
+    folder = TableFolder(spark, out_dir)
+    requests = read_table(spark, data_dir, "search_requests", spread=True)
+    service = inputs.search_service(folder, data_dir, encoder, syntax=True)
+    pages = measure(service.index.fetch(service.pages(requests), *_STORED, "hashtags"))
+    clouds = word_clouds.ranked(_page_clouds(pages, data_dir), PAGE)
+    tables = _outcomes(service, requests, pages, "hashtags")
+    with folder.commit() as commit:
+        commit.replace_all({**tables, CLOUDS: for_each_request(requests, clouds)})
+
+    is_invalid = serving.rejection_reason().isNotNull()
+    refused = folder.read(REFUSED).select(
+        "request_id",
+        F.when(is_invalid, "invalid").otherwise("malformed").alias("kind"),
+        F.when(~is_invalid, F.col("engine")).alias("engine"),
+    )
+    kinds = {HITS: "hit", CLOUDS: "word", FRUITLESS: "no_results"}
+    parts = [folder.read(name).withColumn("kind", F.lit(kind)) for name, kind in kinds.items()]
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [*parts, refused])
+    return rows.fillna({"rank": 0}).select(
+        "request_id", "kind", *_HIT[1:], "hashtags", "term", "word", "freq", "weight"
+    )
+
+
 def search_posts(
     spark: SparkSession,
     data_dir: str,
@@ -58,7 +102,7 @@ def search_posts(
     encoder: Encoder | None = None,
 ) -> DataFrame:
     """Answer one query from the saved index and vectors, which are built if there are none."""
-    if engine not in ("lexical", "dense"):
+    if engine not in serving.ENGINES:
         raise ValueError(f"the engine is lexical or dense, not {engine!r}")
     folder = TableFolder(spark, out_dir)
     if engine == "lexical":
@@ -84,13 +128,11 @@ def request_word_clouds(
     requests = read_table(spark, data_dir, "search_requests", spread=True)
     service = inputs.search_service(folder, data_dir, encoder)
     pages = measure(service.index.fetch(service.pages(requests), *_STORED))
-    stop_words = inputs.stop_words(spark, data_dir)
-    spellings = word_clouds.count_hit_spellings(pages.frame, stop_words, PAGE)
-    clouds = for_each_request(requests, word_clouds.cloud_weights(spellings, PAGE)).drop(*PAGE)
+    clouds = for_each_request(requests, _page_clouds(pages, data_dir)).drop(*PAGE)
     hits = for_each_request(requests, pages).select(*_HIT)
     with folder.commit() as commit:
-        commit.replace_all({HITS: hits, "request_clouds": clouds})
-    return folder.read("request_clouds")
+        commit.replace_all({HITS: hits, CLOUDS: clouds})
+    return folder.read(CLOUDS)
 
 
 def engine_overlap(
@@ -133,18 +175,30 @@ def rerank_lexical_by_dense(
 
 def _serve(folder: TableFolder, service: serving.SearchService, requests: DataFrame) -> DataFrame:
     pages = measure(service.index.fetch(service.pages(requests), *_STORED))
-    answered = pages.narrowed(lambda hits: hits.where(F.col("rank") == 1).select(*PAGE))
     with folder.commit() as commit:
-        commit.replace_all(
-            {
-                HITS: for_each_request(requests, pages).select(*_HIT),
-                "invalid_requests": serving.invalid_requests(requests),
-                "empty_requests": for_each_request(requests, answered, "left_anti"),
-            }
-        )
+        commit.replace_all(_outcomes(service, requests, pages))
     return folder.read(HITS)
 
 
+def _outcomes(
+    service: serving.SearchService, requests: DataFrame, pages: Measured, *more_stored: str
+) -> dict[str, DataFrame]:
+    """Three tables, of which each request is in exactly one."""
+    answered = pages.narrowed(lambda hits: hits.where(F.col("rank") == 1).select(*PAGE))
+    refused = service.refused(requests)
+    fruitless = for_each_request(requests, answered, "left_anti")
+    if service.syntax:
+        fruitless = lookup_join(fruitless, refused.select("request_id"), "request_id", "left_anti")
+    hits = for_each_request(requests, pages).select(*_HIT, *more_stored)
+    return {HITS: hits, REFUSED: refused, FRUITLESS: fruitless}
+
+
+def _page_clouds(pages: Measured, data_dir: str) -> DataFrame:
+    stop_words = inputs.stop_words(pages.frame.sparkSession, data_dir)
+    spellings = word_clouds.count_hit_spellings(pages.frame, stop_words, PAGE)
+    return word_clouds.cloud_weights(spellings, PAGE)
+
+
 def _both_rankings(
     queries: DataFrame, data_dir: str, encoder: Encoder | None, k: int
 ) -> list[DataFrame]:

@@ -7,10 +7,13 @@ from contextlib import suppress
 from functools import cache
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
 import regex
 
 from postsift.functions.query_syntax import clauses_of
-from tests.support import records
+from postsift.plans import serving_sql, shared_sql, streams_sql
+from tests.support import records, run_sql
 
 TOKEN = regex.compile(
     r"(?:[\p{L}\p{M}]+(?:['’.:][\p{L}\p{M}]+)*|\p{Nd}+(?:['’.,;]\p{Nd}+)*|_+)+"
@@ -221,7 +224,7 @@ def is_good_record(element) -> bool:
     return whole_id and all(isinstance(text, str) for text in texts)
 
 
-def salvaged_records(file_id: int, body: str) -> list[tuple]:
+def salvaged_elements(body: str) -> list:
     """Find, by trial, the longest start of each array that a closing bracket would complete."""
     elements, rest = [], body
     while rest:
@@ -231,10 +234,14 @@ def salvaged_records(file_id: int, body: str) -> list[tuple]:
             elements += next((found for e in ends[::-1] if (found := _array(rest[:e] + "]"))), [])
             break
         elements, rest = elements + _array(rest[:closed]), rest[closed:]
+    return elements
+
+
+def salvaged_records(file_id: int, body: str) -> list[tuple]:
     repaired = _array(body) is None
     return [
         (file_id, pos, element["id"], element["text"], element["Hashtags"], repaired)
-        for pos, element in enumerate(elements)
+        for pos, element in enumerate(salvaged_elements(body))
         if is_good_record(element)
     ]
 
@@ -279,22 +286,135 @@ def operator_hits(data_dir: str) -> list[tuple]:
     return _corpus(data_dir).ten_best(searches)
 
 
+def typed_clauses(text: str) -> list[dict]:
+    """Takes the reading of a query on trust, as that has tests of its own, and prunes it."""
+    read = [c | {"clause_id": c["number"], "parent_id": c["parent"]} for c in clauses_of(text)]
+
+    def searches_for_something(clause: dict) -> bool:
+        if clause["kind"] == "group":
+            return any(searches_for_something(c) for c in read if c["parent"] == clause["number"])
+        return clause["kind"] not in ("term", "near") or bool(tokens(clause["operand"]))
+
+    return list(filter(searches_for_something, read))
+
+
 def syntax_hits(data_dir: str) -> list[tuple]:
-    """Takes the reading of each query on trust, as that has tests of its own."""
     searches = {}
     for text in _typed_texts(data_dir):
         with suppress(ValueError):
-            searches[text] = [
-                clause | {"clause_id": clause["number"], "parent_id": clause["parent"]}
-                for clause in clauses_of(text)
-                if clause["kind"] not in ("term", "near") or tokens(clause["operand"])
-            ]
+            searches[text] = typed_clauses(text)
     return _corpus(data_dir).ten_best(searches)
 
 
+@cache
+def _typed_outcomes(data_dir: str) -> list[dict]:
+    """Every request's hits, or why it has none. Dense hits come from their SQL statement."""
+    posts, corpus, outcomes = records(data_dir, "posts"), _corpus(data_dir), []
+    by_id, dense = {post["id"]: post for post in posts}, defaultdict(list)
+    for hit in run_sql(data_dir, f"{serving_sql.REQUEST_HITS} ORDER BY rank").to_pylist():
+        dense[hit["request_id"]].append((hit["id"], hit["score"]))
+
+    @cache
+    def lexical(text: str) -> list[tuple] | None:
+        with suppress(ValueError):
+            hits = [(corpus.ids[doc], s) for doc, s in corpus.search(typed_clauses(text)).items()]
+            return sorted(hits, key=lambda hit: (-round(hit[1], 6), hit[0]))
+
+    for request in records(data_dir, "search_requests"):
+        text, k = request["query_text"], request["top_k"]
+        row = {"request_id": request["request_id"], "rank": 0}
+        if None in (text, k, request["engine"]) or k < 1:
+            outcomes.append(row | {"kind": "invalid"})
+            continue
+        row["engine"] = "lexical" if request["engine"] == "lexical" else "dense"
+        hits = lexical(text) if row["engine"] == "lexical" else dense[row["request_id"]]
+        if not hits:
+            outcomes.append(row | {"kind": "malformed" if hits is None else "no_results"})
+        for rank, (post, score) in enumerate((hits or [])[:k], start=1):
+            outcomes.append(by_id[post] | row | {"kind": "hit", "rank": rank, "score": score})
+    return outcomes
+
+
+def typed_request_hits(data_dir: str) -> list[tuple]:
+    columns = "request_id rank engine id score created_at author_id text".split()
+    return [tuple(map(row.get, columns)) for row in _typed_outcomes(data_dir) if row["rank"]]
+
+
+def typed_pages(data_dir: str) -> list[tuple]:
+    outcomes, texts = list(_typed_outcomes(data_dir)), defaultdict(str)
+    engines = {row["request_id"]: row.get("engine") for row in outcomes}
+    for row in outcomes:
+        texts[row["request_id"]] += f"{row.get('text') or ''} "
+    columns = [pa.array(texts.keys(), pa.int64()), pa.array(texts.values(), pa.string())]
+    clouds = f"""WITH {shared_sql.cloud("pages")}
+        SELECT *, row_number() OVER (PARTITION BY grp ORDER BY freq DESC, term) AS rank
+        FROM cloud"""
+    for entry in run_sql(data_dir, clouds, pages=pa.table(columns, ["grp", "text"])).to_pylist():
+        request = entry["grp"]
+        outcomes.append(entry | {"request_id": request, "kind": "word", "engine": engines[request]})
+    names = """request_id kind rank engine id score created_at author_id text hashtags
+        term word freq weight""".split()
+    return [tuple(map(row.get, names)) for row in outcomes]
+
+
 def spellings(data_dir: str) -> list[tuple]:
     return _corpus(data_dir).spelling_suggestions(_typed_texts(data_dir))
 
 
 def repaired_archives(data_dir: str) -> list[tuple]:
     return [row for file in records(data_dir, "archive_files") for row in salvaged_records(**file)]
+
+
+def _if_of_type(value, kind: type):
+    return value if type(value) is kind else None
+
+
+def _repaired_posts(data_dir: str) -> list[dict]:
+    return [
+        {
+            "id": element["id"],
+            "created_at": _if_of_type(element.get("created_at"), str),
+            "author_id": _if_of_type(element.get("author_id"), int),
+            "text": element["text"],
+            "hashtags": element["Hashtags"],
+            "place_id": _place_id(element.get("place")),
+        }
+        for file in records(data_dir, "archive_files")
+        for element in filter(is_good_record, salvaged_elements(file["body"]))
+    ]
+
+
+def _place_id(place) -> str | None:
+    return _if_of_type(place.get("place_id"), str) if isinstance(place, dict) else None
+
+
+def store_hits(data_dir: str) -> list[tuple]:
+    """The hits among repaired and collected posts. The latter come from their SQL statement."""
+    posts, hits = _repaired_posts(data_dir), []
+    for post in run_sql(data_dir, streams_sql.COLLECTED_POSTS).to_pylist():
+        place, *more = _array(f"[{post.pop('place')}]") or [None]
+        posts.append(post | {"place_id": None if more else _place_id(place)})
+    corpus, ties = Corpus(posts), ("id", "text", "hashtags", "created_at", "author_id", "place_id")
+
+    def order(hit: tuple) -> tuple:
+        return -round(hit[1], 6), [(tie is not None, tie) for tie in map(posts[hit[0]].get, ties)]
+
+    for query in records(data_dir, "saved_queries"):
+        words = {"kind": "term", "occur": "should", "operand": query["query_text"]}
+        for rank, (doc, score) in enumerate(sorted(corpus.search([words]).items(), key=order)[:10]):
+            post_id, *stored = posts[doc].values()
+            hits.append((query["query_id"], rank + 1, post_id, score, *stored, len(posts)))
+    return hits
+
+
+def indexed_records(data_dir: str) -> list[tuple]:
+    listed = records(data_dir, "token_vectors")
+    table = {row["token"]: np.array(row["embedding"] or [], float) for row in listed}
+    sound = {token: v for token, v in table.items() if len(v) == 32 and np.isfinite(v).all()}
+    rows = []
+    for post in _repaired_posts(data_dir):
+        words, tags = tokens(post["text"]), tokens(" ".join(post["hashtags"]))
+        vectors = [sound[word] for word in words[:512] if word in sound]
+        mean = np.mean(vectors or [np.zeros(32)], axis=0).tolist()
+        rows.append((*post.values(), len(words), len(tags), len(vectors), mean))
+    return rows

@@ -11,6 +11,7 @@ from postsift.plans import (
     embedding_sql,
     feed,
     feed_sql,
+    flows,
     hashtags,
     hashtags_sql,
     indexing,
@@ -107,7 +108,11 @@ STATEMENTS = {
 
 MODELS = {
     archives.repair_post_archives: brute_force.repaired_archives,
+    flows.collect_index_and_search: brute_force.store_hits,
+    flows.repair_and_build_indexes: brute_force.indexed_records,
     keywords.suggest_spellings: brute_force.spellings,
+    serving.serve_typed_requests: brute_force.typed_request_hits,
+    serving.typed_results_pages: brute_force.typed_pages,
     structured.match_near: partial(brute_force.clause_matches, kind="near"),
     structured.match_fuzzy: partial(brute_force.clause_matches, kind="fuzzy"),
     structured.match_boolean: brute_force.boolean_matches,

@@ -55,8 +55,10 @@ def records(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
-def run_sql(data_dir: str, sql: str, tables=SCHEMAS) -> pa.Table:
+def run_sql(data_dir: str, sql: str, tables=SCHEMAS, **in_memory: pa.Table) -> pa.Table:
     with duckdb.connect() as connection:
+        for name, table in in_memory.items():
+            connection.register(name, table)
         for name in tables:
             path = f"{data_dir}/{name}.parquet"
             if os.path.exists(path):

@@ -8,15 +8,16 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from postsift.operators import hashtags, keyword_search
+from postsift.operators import hashtags, keyword_search, ranking
 from postsift.operators.analysis import build_postings
 from postsift.operators.clause_trees import score_searches
 from postsift.operators.components import connected_components
 from postsift.operators.index import fetch_by_id
 from postsift.operators.joins import BROADCAST_LIMIT, lookup_join, measure
-from postsift.operators.ranking import number_rows, top_k
+from postsift.operators.ranking import first_in_each_task, number_rows, top_k
 from postsift.operators.saved_index import save_index
 from postsift.operators.synonyms import shortest_chains
+from postsift.operators.vector_search import nearest
 from postsift.plans import inputs, store, vectors
 from postsift.session import settings
 from postsift.sources.folder import TableFolder
@@ -79,6 +80,41 @@ def test_top_k_at_any_depth(spark, by, k):
     assert_same_rows(best, [row for row in ranked if row[2] <= k])
 
 
+def test_each_group_is_trimmed_to_its_own_depth_before_any_shuffle(spark):
+    table = spark.range(40_000, numPartitions=4).selectExpr("nullif(id % 3, 2) AS part", "id")
+    table = table.withColumn("depth", F.expr("IF(part = 1, 1500, 5)"))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "700"}):
+        trimmed = first_in_each_task(table, ["part"], ["id"], F.col("depth"))
+        assert "Exchange" not in plan_of(trimmed)
+        assert rows(trimmed.groupBy("part").count()) == [(0, 20), (1, 6000), (None, 20)]
+
+
+@pytest.mark.parametrize("count", [20_000, 200_000])
+def test_a_deep_vector_search_sorts_as_many_rows_however_many_vectors(spark, monkeypatch, count):
+    sorted_rows = []
+
+    def counting(table, order):
+        sorted_rows.append(table.count())
+        return number_rows(table, order)
+
+    monkeypatch.setattr(ranking, "number_rows", counting)
+    table = spark.range(count, numPartitions=2).selectExpr("id", "array(float(id)) AS embedding")
+    asked = [(1, [1], 5000), (2, [1], 3)]
+    queries = frame(spark, "query_id long, embedding array<float>, k int", asked)
+    best = nearest(table, queries, 5000, own_k="k").groupBy("query_id").agg(F.min("id"))
+    assert rows(best) == [(1, count - 5000), (2, count - 3)]
+    assert sorted_rows == [2 * 5003]
+
+
+def test_overlapping_blocks_restore_a_setting(spark):
+    first, second = (settings(spark, {BROADCAST_LIMIT: "1"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(BROADCAST_LIMIT) == "1"
+    assert spark.conf.get(BROADCAST_LIMIT, None) is None
+
+
 def test_postings_are_built_without_a_shuffle_and_tokenised_once(spark, odd_dir):
     plan = plan_of(build_postings(read_table(spark, odd_dir, "posts").selectExpr("*", "id AS doc")))
     assert "Exchange" not in plan and "Python" not in plan

@@ -10,12 +10,12 @@ from postsift.operators.analysis import post_fields
 from postsift.operators.clause_trees import score_searches
 from postsift.operators.clauses import LEAF_KINDS
 from postsift.operators.index import UnsavedIndex
-from postsift.plans import indexing, inputs, keywords, serving, structured
+from postsift.plans import indexing, inputs, keywords, serving, serving_sql, structured
 from postsift.sources.folder import TableFolder
 from postsift.sources.tables import read_table
 from tests import brute_force
 from tests.odd_tables import START, deliveries
-from tests.support import assert_same_rows, frame, rows
+from tests.support import assert_agrees_with_sql, assert_same_rows, frame, rows
 
 FIVE_POSTS = [
     {"id": 1, "author_id": 1, "text": "remote job #job", "hashtags": ["#job"]},
@@ -31,6 +31,8 @@ SCORES = {
     "job -remote": [(1, 2.810930), (2, 0.872276)],
     "remote AND job": [(1, 2.105860)],
     "remote AND job AND &": [(1, 2.105860)],
+    "remote AND job AND (&)": [(1, 2.105860)],
+    'remote AND (job AND ((&) ""))': [(1, 2.105860)],
     "text:job": [(1, 3.700752), (2, 2.616827)],
     '"hiring remote"': [(3, 5.507909)],
     "jo*": [(1, 3.0), (2, 1.0)],
@@ -190,11 +192,28 @@ def test_invalid_and_fruitless_requests_are_listed(spark, five, out):
     assert reasons == [(2, "no query text"), (3, "top_k below 1"), (4, "no engine")]
 
 
-def test_typed_requests_obey_operators_only_in_the_lexical_engine(spark, five):
+def test_typed_requests_obey_operators_only_in_the_lexical_engine(spark, five, out):
     asked = [(text, 2, "lexical") for text in SCORES] + [("-job", 2, "dense")]
     five.add("search_requests", [(n, START, *row) for n, row in enumerate(asked)])
     five.add("token_vectors", [("job", [0.5] * 32)])
     lists = [*SCORES.values(), [(1, 8.0), (2, 8.0)]]
     expected = [(n, *hit) for n, hits in enumerate(lists) for hit in hits[:2]]
-    hits = serving.serve_typed_requests(spark, five.path)
+    hits = serving.serve_typed_requests(spark, five.path, out_dir=out)
     assert_same_rows(hits.selectExpr("request_id", "id", "round(score, 6)"), expected)
+
+    folder = TableFolder(spark, out)
+    refused = rows(folder.read("invalid_requests").select("query_text", "reason"))
+    assert refused == [('"unclosed', "cannot read the query from character 0")]
+    fruitless = rows(folder.read("empty_requests").select("query_text"))
+    assert fruitless == [("",), ("-job",), ("absent",)]
+
+
+def test_requests_of_any_depth_are_answered_exactly(spark, data):
+    texts = ("job " * (n % 7) + "fair " * (n % 11) for n in range(6000))
+    data.add("posts", [{"id": n, "text": text} for n, text in enumerate(texts)])
+    data.add("token_vectors", [("job", [0.5] * 32), ("fair", [-0.25] * 32)])
+    sizes = [("job", 5), ("job", 1001), ("fair", 5000), ("job fair", 3), ("fair job", 2**31 - 1)]
+    asked = [(*size, engine) for size in sizes for engine in ("lexical", "dense")]
+    data.add("search_requests", [(n, START, *request) for n, request in enumerate(asked)])
+    hits = serving.serve_search_requests(spark, data.path)
+    assert assert_agrees_with_sql(hits, data.path, serving_sql.REQUEST_HITS) > 20_000
