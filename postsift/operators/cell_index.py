@@ -1,103 +1,193 @@
-"""An inverted-file index: vectors saved by cell, of which a search reads only a few.
+"""An inverted-file index in two levels: vectors saved by cell, of which a search reads only a few.
 
-A query reads every cell whose centre scores within a ``margin`` of its best centre. So a query on
-one subject reads two or three cells, while a vague one, to which many look alike, reads them all.
+k-means over all vectors forms regions, whose centres go to every executor. A region is dealt into
+shards of bounded size, and each shard is clustered into cells by one task. So cells stay small at
+any scale; their centres are a table like any other.
+
+A query opens every region, and in those reads every cell, whose centre scores within a margin of the
+best. A query on one subject reads a few cells, while a vague one, to which many look alike, reads
+many.
 """
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postsift.functions.literals import is_one_of
 from postsift.functions.matrices import as_lists, as_matrix, as_unit_matrix
 from postsift.operators import clustering
-from postsift.operators.joins import measure
-from postsift.operators.vector_search import nearest
-from postsift.session import side_by_side
+from postsift.operators.joins import lookup_join, measure, point_lookup
+from postsift.operators.ranking import top_k
+from postsift.operators.vector_search import Metric, all_scores, nearest
+from postsift.session import checkpoint, written
 from postsift.sources.folder import Commit, Snapshot
 
+REGIONS = "cell_regions"
 CENTRES = "cell_centres"
 MEMBERS = "cell_members"
 
-# The centres go to every executor, so their number is limited.
-MAX_CELLS = 4096
-
-# The margin is tuned on about this many of the indexed vectors, taken as queries. It is then
-# widened, because real queries lie further from the centres than the vectors that shaped them.
-_TUNING_QUERIES = 200
-_TUNING_K = 10
+# The margins are widened, because real queries lie further from the centres than the vectors that
+# shaped them.
 _WIDENING = 1.2
+_TUNING_K = 10
+
+# Scores of queries scaled to length 1, so that one margin suits them all.
+_BY_DIRECTION = Metric(queries=as_unit_matrix)
 
 
-def build_cell_index(commit: Commit, vectors: DataFrame, width: int, recall: float = 0.98) -> None:
-    """Save ``vectors(id, embedding)`` by cell, and the margin a search needs for ``recall``."""
-    measured = measure(vectors)
-    cells = min(max(math.isqrt(measured.rows), 1), MAX_CELLS)
-    fitted = clustering.fit(measured, width, cells, max_passes=2)
-    placed = clustering.with_clusters(measured.frame, fitted)
-    # Rebalancing brings a cell's vectors together, yet spreads a crowded cell over many files.
-    by_cell = placed.selectExpr("cluster_id AS cell", "id", "embedding").hint("rebalance", "cell")
-    members = commit.replace(MEMBERS, by_cell.sortWithinPartitions("cell"))
-    sizes = members.groupBy(F.col("cell").alias("centre")).agg(F.count("*").alias("size"))
-    centres = clustering.codebook_table(commit.spark, fitted.means)
-    _, commit.facts["cell_margin"] = side_by_side(
-        commit.spark,
-        lambda: commit.replace(CENTRES, centres.join(sizes, "centre", "left").fillna(0)),
-        lambda: _margin_needed(members, measured.rows, fitted.means[0], recall),
+@dataclass(frozen=True)
+class Design:
+    """How an index is built.
+
+    A cell holds ``cell_size`` vectors on average, and never more than twice as many. One task
+    clusters about ``shard_size``. At most ``fan_out`` centres are broadcast. The margins are set so
+    that ``trial_queries`` indexed vectors find the share ``recall`` of their true neighbours.
+    """
+
+    cell_size: int = 64
+    shard_size: int = 8192
+    fan_out: int = 1024
+    recall: float = 0.98
+    trial_queries: int = 500
+    max_passes: int = clustering.MAX_PASSES
+
+
+def build_cell_index(
+    commit: Commit, vectors: DataFrame, width: int, design: Design = Design()
+) -> None:
+    """Save all of ``vectors(id, embedding)`` by cell, and the margins that a search needs."""
+    measured = measure(vectors.select("id", "embedding"))
+    count = min(math.isqrt(measured.rows // design.cell_size) + 1, design.fan_out)
+    fitted = clustering.fit(measured, width, count, max_passes=design.max_passes)
+    placed = checkpoint(clustering.with_clusters(measured.frame, fitted))
+    sizes = measure(placed.groupBy("cluster_id").agg(F.count("*").alias("size")))
+    shard = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / design.shard_size))
+    cells = written(
+        lookup_join(placed, sizes, "cluster_id", count="size")
+        .withColumn("shard", shard * count + F.col("cluster_id"))
+        .groupBy("shard")
+        .applyInArrow(
+            lambda rows: _split_into_cells(rows, design.cell_size),
+            f"""region int, cell bigint, size int, centre array<double>,
+                members array<{measured.frame.schema.simpleString()}>""",
+        )
+    )
+    regions = clustering.codebook_table(commit.spark, fitted.means)
+    commit.replace_all(
+        {
+            REGIONS: regions.join(sizes.frame.toDF("centre", "size"), "centre", "left").fillna(0),
+            CENTRES: cells.selectExpr("region", "cell", "size", "centre AS embedding"),
+            MEMBERS: cells.select("region", "cell", F.inline("members")),
+        }
     )
+    commit.facts["cell_margins"] = _margins_needed(commit, design)
 
 
 def search_cell_index(tables: Snapshot, queries: DataFrame, k: int) -> DataFrame:
     """The best ``k`` vectors, with their true scores, in the cells that each query reads."""
     probes = measure(cells_to_read(tables, queries, k))
-    # There are at most MAX_CELLS of these.
-    wanted = probes.frame.agg(F.collect_set("cell")).first()[0]
-    return nearest(tables.read(MEMBERS).where(is_one_of("cell", wanted)), probes, k).drop("cell")
+    wanted = probes.frame.select("cell").distinct()
+    members = point_lookup(tables.read(MEMBERS).drop("region"), wanted, "cell", "left_semi")
+    return nearest(members, probes, k).drop("cell")
 
 
 def cells_to_read(tables: Snapshot, queries: DataFrame, k: int) -> DataFrame:
-    """``query_id, embedding, cell``: the cells within the margin, and more if ``k`` needs them."""
-    saved, margin = tables.read(CENTRES).toArrow().sort_by("centre"), tables.facts["cell_margin"]
-    shared = tables.spark.sparkContext.broadcast(as_matrix(saved["embedding"]))
-    sizes = saved["size"].to_numpy()
-
-    def choose(embeddings: pa.Array) -> pa.Array:
-        gaps = _gaps(embeddings, shared.value)
-        order = np.argsort(gaps, axis=1, kind="stable").astype(np.int32)
-        read_before = sizes[order].cumsum(axis=1) - sizes[order]
-        chosen = (np.take_along_axis(gaps, order, axis=1) <= margin) | (read_before < k)
-        return pa.ListArray.from_arrays(np.r_[0, chosen.sum(axis=1).cumsum()], order[chosen])
-
-    cells = F.arrow_udf(choose, "array<int>")("embedding")
-    return queries.select("query_id", "embedding", F.explode(cells).alias("cell"))
+    """``query_id, embedding, cell``: the cells within the margins, and more if ``k`` needs them."""
+    region_margin, cell_margin = tables.facts["cell_margins"]
+    gaps = checkpoint(_cell_gaps(tables, _in_regions(tables, queries, region_margin, k)))
+    closest_first = [F.col("gap"), "cell"]
+    before = F.sum("size").over(Window.partitionBy("query_id").orderBy("rank")) - F.col("size")
+    needed = top_k(gaps, ["query_id"], closest_first, k).withColumn("before", before)
+    chosen = gaps.where(F.col("gap") <= cell_margin).unionByName(
+        needed.where((F.col("before") < k) & (F.col("gap") > cell_margin)).select(*gaps.columns)
+    )
+    asked = queries.select("query_id", "embedding")
+    return lookup_join(chosen, asked, "query_id").select("query_id", "embedding", "cell")
+
+
+def _split_into_cells(shard: pa.Table, cell_size: int) -> pa.Table:
+    """One row per cell of a shard. A cluster that comes out too large, as of copies, is cut up."""
+    shard = shard.sort_by("id")
+    points = as_matrix(shard["embedding"])
+    count = math.ceil(len(points) / cell_size)
+    centres = clustering.fit_in_memory(points, np.ones(len(points)), count, seed=0)
+    clusters = clustering.assign(points, centres[None])[:, 0]
+    cells = [
+        part
+        for rows in (np.flatnonzero(clusters == cluster) for cluster in np.unique(clusters))
+        for part in np.array_split(rows, math.ceil(len(rows) / (2 * cell_size)))
+    ]
+    sizes = np.array([len(rows) for rows in cells], np.int32)
+    members = shard.select(["id", "embedding"]).take(np.concatenate(cells)).to_struct_array()
+    return pa.table(
+        {
+            "region": pa.repeat(shard["cluster_id"][0], len(cells)),
+            "cell": shard["shard"][0].as_py() << 24 | np.arange(len(cells)),
+            "size": sizes,
+            "centre": as_lists(np.stack([points[rows].mean(axis=0) for rows in cells])),
+            "members": pa.ListArray.from_arrays(np.r_[0, sizes.cumsum()], members.combine_chunks()),
+        }
+    )
 
 
-def _gaps(embeddings: pa.Array, centres: np.ndarray) -> np.ndarray:
-    """By how much each centre scores below the best one, for each query scaled to length 1.
+def _region_gaps(tables: Snapshot) -> tuple[Column, list[int]]:
+    """By how much each region's centre scores below the best for ``embedding``; their sizes.
 
-    A zero query ties with every vector, so it has no cell that it needs: its gaps are infinite.
+    A zero query ties with every vector, so it has no region that it needs: its gaps are infinite.
     """
-    directions = as_unit_matrix(embeddings)
-    products = directions @ centres.T
-    gaps = products.max(axis=1, keepdims=True) - products
-    gaps[~directions.any(axis=1)] = np.inf
-    return gaps
-
-
-def _margin_needed(members: DataFrame, count: int, centres: np.ndarray, recall: float) -> float:
-    """The gap within which that share of some trial queries' true neighbours lies."""
-    shared = members.sparkSession.sparkContext.broadcast(centres)
+    saved = tables.read(REGIONS).toArrow().sort_by("centre")
+    shared = tables.spark.sparkContext.broadcast(as_matrix(saved["embedding"]))
 
     def all_gaps(embeddings: pa.Array) -> pa.Array:
-        return as_lists(_gaps(embeddings, shared.value))
-
-    trial = members.sample(min(1.0, _TUNING_QUERIES / max(count, 1)), seed=0)
-    gaps = F.arrow_udf(all_gaps, "array<double>")("embedding").alias("gaps")
-    queries = measure(trial.select(F.col("id").alias("query_id"), "embedding", gaps))
-    truth = nearest(members, queries, _TUNING_K + 1).where("id != query_id")
-    gap = F.col("gaps")[F.col("cell")]
-    located = truth.join(queries.frame.drop("embedding"), "query_id").where(gap < math.inf)
-    return _WIDENING * (located.agg(F.percentile(gap, recall)).first()[0] or 0.0)
+        directions = as_unit_matrix(embeddings)
+        products = directions @ shared.value.T
+        gaps = products.max(axis=1, keepdims=True) - products
+        gaps[~directions.any(axis=1)] = np.inf
+        return as_lists(gaps)
+
+    return F.arrow_udf(all_gaps, "array<double>")("embedding"), saved["size"].to_pylist()
+
+
+def _in_regions(tables: Snapshot, queries: DataFrame, margin: float, k: int) -> DataFrame:
+    """Each query once per ``region`` within the margin, or that it needs to have ``k`` vectors."""
+    gaps, sizes = _region_gaps(tables)
+    listed = queries.select("query_id", F.posexplode(gaps).alias("region", "gap"))
+    # A query has one row per region, and a setting bounds those.
+    size = F.from_json(F.lit(str(sizes)), "array<bigint>")[F.col("region")]
+    before = F.sum(size).over(Window.partitionBy("query_id").orderBy("gap", "region")) - size
+    opened = listed.withColumn("before", before).where(f"gap <= {margin}D OR before < {k}")
+    return opened.join(queries, "query_id").select("query_id", "embedding", "region")
+
+
+def _cell_gaps(tables: Snapshot, opened: DataFrame) -> DataFrame:
+    """``query_id, cell, size, gap`` for the cells of the opened regions."""
+    centres = tables.read(CENTRES).selectExpr("region AS cell", "cell AS id", "size", "embedding")
+    asked = opened.withColumnRenamed("region", "cell")
+    scores = checkpoint(all_scores(centres, asked, _BY_DIRECTION))
+    is_zero = F.max(F.abs("score")) == 0
+    best = scores.groupBy("query_id").agg(
+        F.when(is_zero, math.inf).otherwise(F.max("score")).alias("best")
+    )
+    compared = lookup_join(scores, best, "query_id")
+    return compared.selectExpr("query_id", "id AS cell", "size", "best - score AS gap")
+
+
+def _margins_needed(tables: Snapshot, design: Design) -> list[float]:
+    """The gaps of region and cell within which nearly all true neighbours of the trial lie."""
+    members = tables.read(MEMBERS)
+    drawn = members.orderBy(F.xxhash64("id", F.lit(1))).limit(design.trial_queries)
+    trial = measure(drawn.selectExpr("id AS query_id", "embedding"))
+    truth = checkpoint(nearest(members, trial, _TUNING_K + 1).where("id != query_id"))
+
+    def margin(located: DataFrame, gap: Column) -> float:
+        # Each of the two levels may lose half of what the recall allows.
+        needed = located.where(gap < math.inf).agg(F.percentile(gap, (1 + design.recall) / 2))
+        return _WIDENING * (needed.first()[0] or 0.0)
+
+    by_region = trial.frame.select("query_id", _region_gaps(tables)[0].alias("gaps"))
+    region_margin = margin(truth.join(by_region, "query_id"), F.col("gaps")[F.col("region")])
+    by_cell = _cell_gaps(tables, _in_regions(tables, trial.frame, region_margin, _TUNING_K))
+    return [region_margin, margin(truth.join(by_cell, ["query_id", "cell"]), F.col("gap"))]

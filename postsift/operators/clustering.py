@@ -3,8 +3,12 @@
 A codebook is an array of shape ``(slices, centres, slice width)``. With one slice it is an
 ordinary set of centres. With many it is a product quantizer, all of whose slices are learned in
 the same passes; MLlib's ``KMeans`` would need a run for each.
+
+Seeding is k-means|| (Bahmani and others, 2012). A few passes draw candidates from all the vectors,
+favouring those far from the earlier ones, so even a tiny distant group gets a centre.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -18,8 +22,11 @@ from pyspark.sql import functions as F
 from postsift.functions.matrices import as_lists, as_matrix
 from postsift.operators.joins import Measured
 
-# The first centres are drawn from a sample of about this many vectors, or four per centre.
-_SEED_SAMPLE = 2048
+# Seeding draws candidates in this many passes, in each one per centre and at least this many.
+_SEED_PASSES = 4
+_LEAST_DRAWN = 64
+
+MAX_PASSES = 100
 
 # A task's sums are sent in pieces of this many numbers, so that many reducers share the adding.
 _PIECE = 16384
@@ -41,30 +48,58 @@ def fit(
     width: int,
     centres: int,
     slices: int = 1,
-    max_passes: int = 100,
+    max_passes: int = MAX_PASSES,
     tolerance: float = 0.02,
     seed: int = 0,
 ) -> Clustering:
-    """Run Lloyd's algorithm over all the vectors.
+    """Run Lloyd's algorithm over all of ``vectors(id, embedding)``.
 
     It stops once fewer than ``tolerance`` of the vectors are nearer to another group's mean than
-    to their own. There may be fewer centres than asked for if there are few distinct vectors.
+    to their own. A centre that loses all its vectors starts again at a far one. There may be fewer
+    centres than asked for if there are few distinct vectors.
     """
     if width % slices:
         raise ValueError(f"vectors of width {width} cannot be cut into {slices} equal slices")
     if vectors.rows == 0:
         origin = np.zeros((slices, 1, width // slices))
         return Clustering(origin, origin)
-    dividers = _seed(vectors.frame, vectors.rows, centres, slices, seed)
-    means, _ = _one_pass(vectors.frame, dividers, None)
-    for passes_left in reversed(range(max_passes - 1)):
-        better, moved = _one_pass(vectors.frame, means, dividers if passes_left else None)
-        if passes_left and moved <= tolerance * vectors.rows * slices:
+    dividers = np.stack(np.split(_seed(vectors.frame, centres, seed), slices, axis=1))
+    means, sizes, _ = _one_pass(vectors.frame, dividers, None)
+    for number in range(1, max_passes):
+        if (unused := np.flatnonzero(~sizes.any(axis=0))).size:
+            whole = np.hstack(means)
+            fresh = _draw_far(vectors.frame, whole, unused.size, seed + _SEED_PASSES + number)
+            whole[unused[: len(fresh)]] = fresh
+            means = np.stack(np.split(whole, slices, axis=1))
+        better, sizes, moved = _one_pass(vectors.frame, means, dividers)
+        if moved <= tolerance * vectors.rows * slices and not sizes[:, unused].any():
             break
         dividers, means = means, better
     return Clustering(dividers, means)
 
 
+def fit_in_memory(points: np.ndarray, weights: np.ndarray, centres: int, seed: int) -> np.ndarray:
+    """Centres for a bounded number of weighted points: greedy k-means++, then Lloyd's algorithm."""
+    squares, random = (points**2).sum(axis=1), np.random.default_rng(seed)
+    chosen, gaps, chances = [], np.full(len(points), np.inf), weights
+    while len(chosen) < centres and chances.any():
+        tried = random.choice(len(points), 4 + int(math.log(centres)), p=chances / chances.sum())
+        left = np.minimum(gaps, squares - 2 * points[tried] @ points.T + squares[tried, None])
+        best = np.argmin(left @ weights)
+        chosen.append(tried[best])
+        gaps = np.where(left[best] > 1e-12 * squares, left[best], 0)
+        chances = gaps * weights
+    means, groups = points[chosen], None
+    for _ in range(MAX_PASSES):
+        before, groups = groups, assign(points, means[None])[:, 0]
+        if np.array_equal(before, groups):
+            break
+        shares = (groups == np.arange(len(means))[:, None]) * weights
+        sizes = shares.sum(axis=1, keepdims=True)
+        means = np.divide(shares @ points, sizes, out=means, where=sizes > 0)
+    return means
+
+
 def assign(matrix: np.ndarray, codebook: np.ndarray) -> np.ndarray:
     """For each row and slice, the number of the nearest centre."""
     # The nearest centre c has the largest x·c - |c|²/2, one product once x has a 1 appended.
@@ -123,33 +158,45 @@ def sum_over(vectors: DataFrame, summarise: Callable[[np.ndarray], np.ndarray])
     return pieces["values"].combine_chunks().flatten().to_numpy()
 
 
-def _seed(vectors: DataFrame, count: int, centres: int, slices: int, seed: int) -> np.ndarray:
-    """k-means++ (Arthur and Vassilvitskii, 2007) on a sample of bounded size."""
-    size = max(_SEED_SAMPLE, 4 * centres)
-    sample = vectors.select("embedding").sample(min(1.0, size / count), seed).limit(2 * size)
-    pool = as_matrix(sample.toArrow()["embedding"])
-    squares, random = (pool**2).sum(axis=1), np.random.default_rng(seed)
-    chosen, gaps = [random.integers(len(pool))], np.full(len(pool), np.inf)
-    while len(chosen) < centres:
-        last = chosen[-1]
-        gaps = np.minimum(gaps, squares - 2 * (pool @ pool[last]) + squares[last])
-        gaps[gaps <= 1e-12 * squares] = 0
-        if not gaps.any():
-            break
-        chosen.append(random.choice(len(pool), p=gaps / gaps.sum()))
-    return np.stack(np.split(pool[chosen], slices, axis=1))
+def _seed(vectors: DataFrame, centres: int, seed: int) -> np.ndarray:
+    """Draw candidates, weigh each by the vectors nearest to it, and cluster the candidates."""
+    count = max(centres, _LEAST_DRAWN)
+    first = vectors.orderBy(F.xxhash64("id", F.lit(seed))).limit(count)
+    pool = as_matrix(first.toArrow()["embedding"])
+    for number in range(1, _SEED_PASSES):
+        pool = np.vstack([pool, _draw_far(vectors, pool, count, seed + number)])
+    (means,), (sizes,), _ = _one_pass(vectors, pool[None], None)
+    return fit_in_memory(means, sizes, centres, seed)
+
+
+def _draw_far(vectors: DataFrame, known: np.ndarray, count: int, seed: int) -> np.ndarray:
+    """Up to ``count`` vectors, drawn in proportion to their squared gap to ``known``."""
+    shared = vectors.sparkSession.sparkContext.broadcast(known)
+
+    def squared_gaps(embeddings: pa.Array) -> pa.Array:
+        matrix = as_matrix(embeddings)
+        gaps = ((matrix - shared.value[assign(matrix, shared.value[None])[:, 0]]) ** 2).sum(axis=1)
+        return pa.array(gaps, mask=gaps <= 1e-12 * (matrix**2).sum(axis=1))
+
+    # The smallest of exponential waits over weights are a weighted draw, and need no total.
+    wait = -F.ln((F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 11) + 1) / 2**53)
+    raced = vectors.withColumn("time", wait / F.arrow_udf(squared_gaps, "double")("embedding"))
+    winners = raced.orderBy(F.asc_nulls_last("time")).limit(count).toArrow().drop_null()
+    shared.destroy()
+    return as_matrix(winners["embedding"]).reshape(-1, known.shape[1])
 
 
 def _one_pass(
     vectors: DataFrame, codebook: np.ndarray, previous: np.ndarray | None
-) -> tuple[np.ndarray, int]:
-    """The mean of each centre's vectors, and how many had another centre under ``previous``."""
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """The mean and number of each centre's vectors, and how many had another under ``previous``."""
     shared = vectors.sparkSession.sparkContext.broadcast((codebook, previous))
     totals = sum_over(vectors, lambda matrix: _totals(matrix, *shared.value))
     shared.destroy()
     sums = totals[: codebook.size].reshape(codebook.shape)
     sizes = totals[codebook.size : -1].reshape(*codebook.shape[:2], 1)
-    return np.where(sizes > 0, sums / np.maximum(sizes, 1), codebook), int(totals[-1])
+    means = np.where(sizes > 0, sums / np.maximum(sizes, 1), codebook)
+    return means, sizes[:, :, 0], int(totals[-1])
 
 
 def _totals(matrix: np.ndarray, codebook: np.ndarray, previous: np.ndarray | None) -> np.ndarray:

@@ -1,12 +1,13 @@
 """The nearest neighbours of every vector, without comparing all pairs.
 
-This is cluster pruning (Chierichetti and others, 2007). Some vectors are drawn as leaders, every
-vector joins the cell of its closest leader, and it is compared with the members of its few closest
-cells. A crowded region draws more leaders, so cells stay small. When there are too many leaders to
-broadcast, the closest ones are found in the same way, among leaders of leaders.
-
-Exact answers for a few vectors show how many cells must be looked into to find enough neighbours.
-If that is more than half of them, as with few or formless vectors, the search is exact instead.
+The lists are improved in passes, the same way at every size. In each pass some vectors are drawn as
+leaders, and every vector joins the cell of its closest one (Chierichetti and others, 2007). It is
+then compared with the members of its few closest cells, and with those of the cells of its best
+neighbours so far, since a neighbour's neighbour is likely to be one too (Dong and others, 2011).
+
+A crowded region draws more leaders, so a pass scores about the same number of pairs per vector
+however many there are. When there are too many leaders to broadcast, the closest ones are found
+among leaders of leaders. Exact lists for a few vectors tell when enough has been found.
 """
 
 import logging
@@ -19,30 +20,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsift.functions.matrices import as_lists, as_matrix, as_unit_matrix
+from postsift.functions.vectors import norm
 from postsift.operators.joins import Measured, lookup_join, measure
 from postsift.operators.ranking import best_first, top_k
 from postsift.operators.vector_search import COSINE, nearest
-from postsift.session import checkpoint
+from postsift.session import checkpoint, written
 
 log = logging.getLogger(__name__)
 
-# The vectors that are answered exactly, and the closest cells that are first listed for each.
-_AUDITED = 256
-_FIRST_REACH = 8
+_LIST = ("query_id", "id", "score")
 
 
 @dataclass(frozen=True)
 class Effort:
     """How hard to look.
 
-    The search must find the share ``recall`` of the true neighbours that score at least
-    ``min_score``. ``fan_out`` is the most leaders at the top, and per leader of the level above.
+    The search goes on until it has the share ``recall`` of those true neighbours of ``audited``
+    vectors that score at least ``min_score``. If ``max_passes`` are not enough, as for very many
+    vectors without any structure, it warns with the share it has reached.
+
+    In a pass, a vector visits its ``probes`` closest cells of about ``cell_size`` members, and the
+    cells of as many neighbours. At most ``fan_out`` leaders are broadcast.
     """
 
     recall: float = 0.9
     min_score: float = -math.inf
-    cell_size: int = 512
+    cell_size: int = 64
+    probes: int = 4
     fan_out: int = 1024
+    audited: int = 256
+    max_passes: int = 50
 
 
 def nearest_neighbours(vectors: DataFrame, k: int, effort: Effort = Effort()) -> DataFrame:
@@ -51,15 +58,15 @@ def nearest_neighbours(vectors: DataFrame, k: int, effort: Effort = Effort()) ->
     ``vectors(id, embedding)`` has unique ids. Scores are exact; only the choice is approximate.
     """
     fingerprint = F.concat_ws(":", F.xxhash64("embedding"), F.hash("embedding"))
-    marked = measure(vectors.select("id", "embedding", fingerprint.alias("fingerprint")))
-    members = marked.frame.select("id", "fingerprint")
+    marked = checkpoint(vectors.select("id", "embedding", fingerprint.alias("fingerprint")))
+    members = marked.select("id", "fingerprint")
     # Equal vectors have equal neighbours, so one of them asks for all. And only their k + 1
     # smallest ids can be listed as anyone's neighbours.
-    copies = top_k(marked.frame, ["fingerprint"], ["id"], k + 1)
+    copies = top_k(marked, ["fingerprint"], ["id"], k + 1)
     points = measure(copies.withColumn("asks", F.col("rank") == 1).drop("rank"))
     # Drawn by id, so that a vector with very many copies is all but sure to be answered exactly.
-    audited = _draw(members, marked.rows, _AUDITED, seed=1).select("fingerprint")
-    lists = _checked_lists(points, audited, k + 1, effort)
+    audited = _draw(members, effort.audited, seed=0).select("fingerprint")
+    lists = _improved_lists(points, audited, k + 1, effort)
     named = lists.join(_askers(points.frame).select("query_id", "fingerprint"), "query_id")
     related = named.select("fingerprint", F.col("id").alias("related_id"), "score")
     others = lookup_join(members, related, "fingerprint").where("id != related_id")
@@ -67,45 +74,66 @@ def nearest_neighbours(vectors: DataFrame, k: int, effort: Effort = Effort()) ->
     return ranked.select("id", "rank", "related_id", "score")
 
 
-def _draw(rows: DataFrame, total: int, count: int, seed: int) -> DataFrame:
-    """At most ``count`` rows, few enough to broadcast, drawn at random from all ``total``."""
-    plenty = rows.sample(min(1.0, 4 * count / max(total, 1)), seed)
-    return plenty.orderBy(F.xxhash64("id", F.lit(seed))).limit(count)
+def _draw(rows: DataFrame, count: int, seed: int) -> DataFrame:
+    """At most ``count`` rows, few enough to broadcast, drawn at random from all."""
+    return rows.orderBy(F.xxhash64("id", F.lit(seed))).limit(count)
 
 
 def _askers(points: DataFrame) -> DataFrame:
     return points.where("asks").withColumnRenamed("id", "query_id")
 
 
-def _checked_lists(points: Measured, audited: DataFrame, k: int, effort: Effort) -> DataFrame:
+def _improved_lists(points: Measured, audited: DataFrame, k: int, effort: Effort) -> DataFrame:
     """``query_id, id, score``: a full list of ``k`` points for each asker, possibly with itself."""
     everything, askers = points.frame.select("id", "embedding"), _askers(points.frame)
-    cells, reach, truth = points.rows // effort.cell_size, _FIRST_REACH, None
-    while 2 * reach <= cells:
-        if truth is None:
-            trial = askers.join(F.broadcast(audited), "fingerprint", "left_semi")
-            truth = checkpoint(nearest(everything, trial, k))
-        routed = _with_closest_leaders(points, reach, cells, effort.fan_out)
-        probes = _probes_needed(routed, truth, effort)
-        if probes <= reach:
-            log.info("looking for neighbours in %d of %d cells", probes, cells)
-            near = routed.where("asks").withColumn("cells", F.slice("cells", 1, int(probes)))
-            found = checkpoint(nearest(_at_home(routed), _visiting(near), k).drop("cell"))
-            return _completed(found, truth, everything, askers, k)
-        reach *= 2
-    return nearest(everything, askers, k)
-
-
-def _with_closest_leaders(points: Measured, probes: int, leaders: int, fan_out: int) -> DataFrame:
+    trial = askers.join(F.broadcast(audited), "fingerprint", "left_semi")
+    truth = checkpoint(nearest(everything, trial, k))
+    # The longest vectors have large products with many others, and they fill every list at once.
+    longest = checkpoint(everything.withColumn("length", norm("embedding")).drop("embedding"))
+    first = F.broadcast(longest.orderBy(F.desc("length"), "id").limit(max(k, effort.cell_size)))
+    lists = written(nearest(checkpoint(everything.join(first, "id", "left_semi")), askers, k))
+    leaders, recall = math.ceil(points.rows / effort.cell_size), 1.0
+    for number in range(1, effort.max_passes + 1 if leaders else 0):
+        routed = _with_closest_leaders(points, leaders, effort, seed=number)
+        found = nearest(_at_home(routed), _visiting(routed, lists, effort.probes), k)
+        lists = written(_merged(lists, found, k))
+        recall = _recall(lists, truth, effort.min_score)
+        log.info("pass %d has found %.3f of the audited neighbours", number, recall)
+        if recall >= effort.recall:
+            break
+    if recall < effort.recall:
+        log.warning("only %.3f of neighbours were found in %d passes", recall, effort.max_passes)
+    return _merged(lists, truth, k)
+
+
+def _merged(lists: DataFrame, more: DataFrame, k: int) -> DataFrame:
+    both = lists.select(*_LIST).union(more.select(*_LIST)).repartition("query_id")
+    distinct = both.groupBy("query_id", "id").agg(F.max("score").alias("score"))
+    return top_k(distinct, ["query_id"], best_first(), k)
+
+
+def _recall(lists: DataFrame, truth: DataFrame, min_score: float) -> float:
+    """The share of the audited askers' true neighbours that are listed, or replaced by as good."""
+    counts = (F.col("id") != F.col("query_id")) & (F.col("score") >= min_score)
+    bars = truth.where(counts).groupBy("query_id").agg(
+        F.min("score").alias("bar"), F.count("*").alias("wanted")
+    )
+    # There is one bar per audited asker at most.
+    reached = lists.join(F.broadcast(bars), "query_id").groupBy("query_id", "wanted")
+    good = reached.agg(F.count_if(counts & (F.col("score") >= F.col("bar") - 1e-9)).alias("good"))
+    return good.selectExpr("coalesce(sum(least(good, wanted)) / sum(wanted), 1.0D)").first()[0]
+
+
+def _with_closest_leaders(points: Measured, leaders: int, effort: Effort, seed: int) -> DataFrame:
     """The points with ``cells``: the closest of about that many leaders, closest first."""
-    if leaders <= fan_out:
-        first = _draw(points.frame.select("id"), points.rows, leaders, seed=2)
-        top = points.frame.join(F.broadcast(first), "id", "left_semi").toArrow().sort_by("id")
-        closest = _closest_rows(first.sparkSession, as_unit_matrix(top["embedding"]), probes)
+    if leaders <= effort.fan_out:
+        top = as_unit_matrix(_draw(points.frame, leaders, seed).toArrow()["embedding"])
+        closest = _closest_rows(points.frame.sparkSession, top, effort.probes)
         return checkpoint(points.frame.withColumn("cells", closest))
-    above = _with_closest_leaders(points, probes, max(leaders // fan_out, fan_out), fan_out)
-    drawn = above.sample(leaders / points.rows, seed=leaders)
-    routes = nearest(_at_home(drawn), _visiting(above), probes, COSINE)
+    fewer = max(math.isqrt(leaders), leaders // effort.fan_out)
+    above = _with_closest_leaders(points, fewer, effort, seed)
+    drawn = above.where(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(points.rows)) < leaders)
+    routes = nearest(_at_home(drawn), _in_each_cell(above), effort.probes, COSINE)
     in_order = F.sort_array(F.collect_list(F.struct("rank", "id")))["id"]
     closest = routes.groupBy("query_id").agg(in_order.alias("cells"))
     return checkpoint(points.frame.join(closest.withColumnRenamed("query_id", "id"), "id"))
@@ -126,27 +154,14 @@ def _at_home(routed: DataFrame) -> DataFrame:
     return routed.select("id", "embedding", F.col("cells")[0].alias("cell"))
 
 
-def _visiting(routed: DataFrame) -> DataFrame:
+def _in_each_cell(routed: DataFrame) -> DataFrame:
     return routed.selectExpr("id AS query_id", "embedding", "explode(cells) AS cell")
 
 
-def _probes_needed(routed: DataFrame, truth: DataFrame, effort: Effort) -> float:
-    """How far down the audited askers' lists of cells enough of their true neighbours live."""
-    pairs = truth.where((F.col("id") != F.col("query_id")) & (F.col("score") >= effort.min_score))
-    # Both broadcasts have at most k rows per audited asker.
-    homes = _at_home(routed).join(F.broadcast(pairs), "id").select("query_id", "cell")
-    routes = _askers(routed).join(F.broadcast(homes), "query_id")
-    place = F.array_position("cells", F.col("cell"))
-    depth = F.when(place > 0, place).otherwise(math.inf)
-    return routes.agg(F.percentile_approx(depth, effort.recall)).first()[0] or 1
-
-
-def _completed(
-    found: DataFrame, truth: DataFrame, everything: DataFrame, askers: DataFrame, k: int
-) -> DataFrame:
-    """Use exact lists where they are known, and compute them where the cells held too few."""
-    audited = F.broadcast(truth.select("query_id"))
-    full = found.where(F.col("rank") == k).select("query_id").join(audited, "query_id", "left_anti")
-    lists = truth.unionByName(found.join(full, "query_id", "left_semi"))
-    short = measure(askers.join(full, "query_id", "left_anti").join(audited, "query_id", "anti"))
-    return lists.unionByName(nearest(everything, short, k)) if short.rows else lists
+def _visiting(routed: DataFrame, lists: DataFrame, probes: int) -> DataFrame:
+    """Each asker in its closest cells, and in the homes of its ``probes`` best neighbours."""
+    best = lists.where(F.col("rank") <= probes)
+    homes = lookup_join(best, _at_home(routed).drop("embedding"), "id")
+    near = homes.groupBy(F.col("query_id").alias("id")).agg(F.collect_set("cell").alias("homes"))
+    cells = F.array_union("cells", F.coalesce("homes", "cells"))
+    return _in_each_cell(routed.where("asks").join(near, "id", "left").withColumn("cells", cells))

@@ -19,19 +19,19 @@ from postsift.sources.folder import Commit, Snapshot
 LABELS = "tag_labels"
 EVIDENCE = "tag_evidence"
 
+CAUTION = 200.0
+
 
 def words_seen(text: Column | str) -> Column:
     """What the model knows of a post: its distinct tokens, without the hashtags themselves."""
     return F.array_distinct(standard_tokens(blank_hashtags(text)))
 
 
-def train(
-    commit: Commit, posts: DataFrame, labels: int, caution: float = 200.0, min_count: int = 10
-) -> None:
+def train(commit: Commit, posts: DataFrame, labels: int, caution: float = CAUTION) -> None:
     """Learn the commonest ``labels`` tags of ``posts(text, tags)`` and save the model.
 
     A word is treated as if it had also been seen ``caution`` times with labels in their usual
-    shares, so that rare words say little. One seen fewer than ``min_count`` times says nothing.
+    shares, so that rare words say little. Every word is kept.
     """
     uses = posts.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count("*").alias("n"))
     commit.replace(LABELS, top_k(uses, [], [F.desc("n"), "tag"], labels))
@@ -58,7 +58,7 @@ def train(
             (F.zeroifnull(F.col("seen")[tag]) / share + caution) / (F.col("total") + caution)
         ),
     )
-    known = words.where(F.col("total") >= min_count).withColumn("evidence", evidence)
+    known = words.withColumn("evidence", evidence)
     commit.replace(EVIDENCE, known.selectExpr("token", "evidence::array<float> AS embedding"))
 
 

@@ -16,7 +16,7 @@ from postsift.session import checkpoint
 _OFFSETS = (-2, -1, 1, 2)
 
 # The weight of an imagined context that no other term shares.
-_DOUBT = 4.0
+_DOUBT = 5.0
 
 # Links and mentions are names of things, not words with synonyms.
 _LINK_OR_MENTION = r"(?:https?://|@)\S+"
@@ -45,9 +45,9 @@ def context_vectors(texts: DataFrame, min_count: int, width: int = 256) -> DataF
     counts = once.groupBy("term").agg(F.sum("n").alias("n_uses"))
     common = measure(counts.where(F.col("n_uses") >= min_count))
     contexts = common.renamed("context", "context_uses")
-    known = lookup_join(lookup_join(pairs.where("n > 1"), common, "term"), contexts, "context")
+    known = lookup_join(lookup_join(pairs, common, "term"), contexts, "context")
     chance = F.col("n_uses") / once.agg(F.sum("n")).scalar() * F.col("context_uses")
-    weight = F.greatest(F.ln((F.col("n") + 1) / (chance + 1)), F.lit(0.0)) * F.ln("n")
+    weight = F.greatest(F.ln((F.col("n") + 1) / (chance + 1)), F.lit(0.0)) * F.log1p("n")
     code = F.xxhash64("context", "offset")
     elements = known.groupBy("term", "n_uses", F.pmod(code, width).cast("int").alias("at")).agg(
         F.sum(weight * F.signum(code)).alias("value")
@@ -71,22 +71,29 @@ def propose_synonyms(
     k: int,
     min_count: int,
     min_similarity: float,
+    with_numbers: bool = False,
 ) -> DataFrame:
-    """``term, rank, synonym, similarity``: among each word's ``k`` most alike, the unlisted ones.
+    """``term, rank, synonym, similarity``: the ``k`` most alike of each word's unlisted terms.
 
     Copies of a text count once, so that a much reposted sentence teaches no more than any other.
+    Terms without a letter serve as contexts only, unless ``with_numbers`` asks for them too.
     """
     vectors = context_vectors(texts.select("text").distinct(), min_count)
     stops = stop_words.select(F.lower("word").alias("term"))
     # No product with a vector can exceed its length.
-    promising = (norm("embedding") >= min_similarity) & ~F.col("term").rlike(r"\p{Nd}")
+    promising = norm("embedding") >= min_similarity
+    if not with_numbers:
+        promising &= F.col("term").rlike(r"\p{L}")
     words = lookup_join(vectors.where(promising), stops, "term", "left_anti")
     numbered = with_row_key(checkpoint(words).orderBy("term"), "id")
-    alike = nearest_neighbours(numbered, k, Effort(recall=0.8, min_score=min_similarity))
+    # The lists must be long enough to leave k when all of a word's listed synonyms are in them.
+    listed = measure(synonym_links(synonyms))
+    most_listed = listed.frame.groupBy("term").count().agg(F.max("count")).first()[0] or 0
+    alike = nearest_neighbours(numbered, k + most_listed, Effort(min_score=min_similarity))
     close = alike.where(F.col("score") >= min_similarity)
     names = measure(numbered.select("id", "term"))
     others = names.renamed("related_id", "synonym")
     named = lookup_join(lookup_join(close, names, "id"), others, "related_id")
-    new = lookup_join(named, synonym_links(synonyms), ["term", "synonym"], "left_anti")
+    new = lookup_join(named, listed, ["term", "synonym"], "left_anti")
     ranked = top_k(new.drop("rank"), ["term"], best_first("synonym"), k)
     return ranked.select("term", "rank", "synonym", F.col("score").alias("similarity"))

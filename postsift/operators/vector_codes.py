@@ -24,13 +24,17 @@ _VALUES_PER_BYTE = 256
 
 
 def save_codes(
-    commit: Commit, vectors: DataFrame, width: int, code_bytes: int, passes: int = 2
+    commit: Commit,
+    vectors: DataFrame,
+    width: int,
+    code_bytes: int,
+    max_passes: int = clustering.MAX_PASSES,
 ) -> None:
     """Learn a coding from ``vectors(id, embedding)``; save it and one ``code`` per vector."""
     original = measure(vectors)
     axes = _principal_axes(original, width, code_bytes)
     measured = measure(_rotated(original.frame, axes))
-    fitted = clustering.fit(measured, width, _VALUES_PER_BYTE, code_bytes, max_passes=passes)
+    fitted = clustering.fit(measured, width, _VALUES_PER_BYTE, code_bytes, max_passes)
     shared = commit.spark.sparkContext.broadcast(fitted.means)
 
     def encode(embeddings: pa.Array) -> pa.Array:

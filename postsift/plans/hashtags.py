@@ -37,6 +37,7 @@ def suggest_hashtags(
     out_dir: str | None = None,
     labels: int = 50,
     count: int = 3,
+    caution: float = tag_model.CAUTION,
 ) -> DataFrame:
     """Learn the commonest tags from the words around them, and suggest some for every post.
 
@@ -47,7 +48,7 @@ def suggest_hashtags(
     held_out = (F.col("id") % 5 == 0).alias("held_out")
     posts = checkpoint(distinct.select("id", held_out, "text", tag_set("hashtags").alias("tags")))
     with TableFolder(spark, out_dir).commit() as commit:
-        tag_model.train(commit, posts.where("NOT held_out"), labels)
+        tag_model.train(commit, posts.where("NOT held_out"), labels, caution)
         predicted = tag_model.suggest(commit, posts, count).drop("text")
         suggestions = commit.replace("tag_suggestions", predicted)
         rates = tag_model.success_rates(commit, suggestions.where("held_out"), count)

@@ -153,6 +153,7 @@ def learn_synonyms(
     k: int = 5,
     min_count: int = 10,
     min_similarity: float = 0.6,
+    with_numbers: bool = False,
 ) -> DataFrame:
     """Propose additions to the synonym list: words that the posts use in the same contexts.
 
@@ -160,4 +161,6 @@ def learn_synonyms(
     """
     posts, listed = (read_table(spark, data_dir, name) for name in ("posts", "term_synonyms"))
     stop_words = inputs.stop_words(spark, data_dir)
-    return term_similarity.propose_synonyms(posts, listed, stop_words, k, min_count, min_similarity)
+    return term_similarity.propose_synonyms(
+        posts, listed, stop_words, k, min_count, min_similarity, with_numbers
+    )

@@ -7,7 +7,7 @@ from postsift.functions.vectors import norm, vector_status
 from postsift.operators import cell_index, clustering, vector_codes, vector_search
 from postsift.operators.index import fetch_by_id
 from postsift.operators.joins import lookup_join, measure
-from postsift.operators.neighbours import nearest_neighbours
+from postsift.operators.neighbours import Effort, nearest_neighbours
 from postsift.operators.vector_search import COSINE, MODEL_WIDTH, nearest, usable
 from postsift.sources.folder import TableFolder
 from postsift.sources.tables import read_table
@@ -101,12 +101,21 @@ def search_dense_approx(
     k: int = 10,
     width: int = MODEL_WIDTH,
     rebuild: bool = False,
+    cell_size: int = cell_index.Design.cell_size,
+    trial_queries: int = cell_index.Design.trial_queries,
+    max_passes: int = clustering.MAX_PASSES,
 ) -> DataFrame:
-    """Find nearly the best posts from a saved cell index, which is built if there is none."""
+    """Find nearly the best posts from a saved cell index, which is built if there is none.
+
+    Training covers all vectors and runs until it converges, for ``max_passes`` at most. How widely
+    to search is then measured by exact search for ``trial_queries`` of them.
+    """
     folder = TableFolder(spark, out_dir)
     if rebuild or not folder.has(cell_index.MEMBERS):
+        vectors = _distinct_vectors(spark, data_dir, width)
+        design = cell_index.Design(cell_size, trial_queries=trial_queries, max_passes=max_passes)
         with folder.commit() as commit:
-            cell_index.build_cell_index(commit, _distinct_vectors(spark, data_dir, width), width)
+            cell_index.build_cell_index(commit, vectors, width, design)
     return cell_index.search_cell_index(folder, _queries(spark, data_dir, width), k).select(*_HIT)
 
 
@@ -119,21 +128,35 @@ def search_dense_compressed(
     code_bytes: int = 96,
     width: int = MODEL_WIDTH,
     rebuild: bool = False,
+    max_passes: int = clustering.MAX_PASSES,
 ) -> DataFrame:
-    """Shortlist posts from short saved codes alone, which are learned if there are none."""
+    """Shortlist posts from short saved codes alone, which are learned if there are none.
+
+    Training covers all vectors and runs until it converges, for ``max_passes`` at most.
+    """
     folder = TableFolder(spark, out_dir)
     if rebuild or not folder.has(vector_codes.CODES):
         vectors = _distinct_vectors(spark, data_dir, width)
         with folder.commit() as commit:
-            vector_codes.save_codes(commit, vectors, width, code_bytes)
+            vector_codes.save_codes(commit, vectors, width, code_bytes, max_passes)
     return vector_codes.search_codes(folder, _queries(spark, data_dir, width), k)
 
 
 def related_posts_approx(
-    spark: SparkSession, data_dir: str, *, k: int = 5, width: int = MODEL_WIDTH
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = 5,
+    width: int = MODEL_WIDTH,
+    recall: float = Effort.recall,
+    max_passes: int = Effort.max_passes,
 ) -> DataFrame:
-    """For every post that has a vector, find about its ``k`` most similar other posts."""
-    return nearest_neighbours(_distinct_vectors(spark, data_dir, width), k)
+    """For every post that has a vector, find about its ``k`` most similar other posts.
+
+    The lists are improved pass by pass until they hold the share ``recall`` of the true ones.
+    """
+    effort = Effort(recall, max_passes=max_passes)
+    return nearest_neighbours(_distinct_vectors(spark, data_dir, width), k, effort)
 
 
 def cluster_post_vectors(

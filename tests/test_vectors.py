@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from postsift.operators import cell_index, neighbours, vector_search
+from postsift.operators import cell_index, clustering, neighbours, vector_search
+from postsift.operators.joins import measure
 from postsift.operators.transformer import TransformerEncoder
 from postsift.plans import embedding, vectors
 from postsift.session import settings
@@ -90,19 +91,87 @@ def test_related_posts_are_nearly_the_true_ones(spark, tables):
     assert share_as_good_as_exact(related, posts, posts, 5, skip_self=True) >= 0.8
 
 
+def test_related_posts_are_nearly_the_true_ones_among_thousands(spark, sample_dir):
+    posts = usable_vectors(sample_dir("sf0.1"), "post_vectors", "id")
+    related = vectors.related_posts_approx(spark, sample_dir("sf0.1"))
+    assert share_as_good_as_exact(related, posts, posts, 5, skip_self=True) >= 0.8
+
+
+@pytest.fixture
+def pairs_scored(monkeypatch):
+    """Lists how many pairs each of the neighbour search's products scores."""
+    counts = []
+
+    def counting(points, queries, *rest):
+        by = ["cell"] if "cell" in queries.columns else [F.lit("all")]
+        left, right = (dict(rows(side.groupBy(*by).count())) for side in (points, queries))
+        counts.append(sum(count * right.get(cell, 0) for cell, count in left.items()))
+        return vector_search.nearest(points, queries, *rest)
+
+    monkeypatch.setattr(neighbours, "nearest", counting)
+    return counts
+
+
+def share_of_neighbours_found(spark, points: np.ndarray, effort: neighbours.Effort) -> float:
+    points = points.astype(np.float32)
+    table = frame(spark, "id bigint, embedding array<float>", enumerate(points.tolist()))
+    posts = dict(enumerate(points.astype(float)))
+    found = neighbours.nearest_neighbours(table, 5, effort)
+    return share_as_good_as_exact(found, posts, posts, 5, skip_self=True)
+
+
 @pytest.mark.parametrize("fan_out", [1024, 12], ids=["one level", "two levels"])
-def test_neighbours_from_cells_with_a_third_of_all_vectors_equal(spark, fan_out, caplog):
+def test_neighbours_from_cells_with_a_third_of_all_vectors_equal(spark, fan_out, pairs_scored):
     chance = np.random.default_rng(0)
     points = chance.normal(size=(40, 16)).repeat(50, axis=0) + chance.normal(0, 0.2, (2000, 16))
-    points = np.vstack([points, points[[0] * 1000], np.zeros((3, 16))]).astype(np.float32)
-    table = frame(spark, "id bigint, embedding array<float>", enumerate(points.tolist()))
-    with caplog.at_level("INFO", logger=neighbours.__name__):
-        effort = neighbours.Effort(cell_size=16, fan_out=fan_out)
-        found = neighbours.nearest_neighbours(table, 5, effort)
-    probes, cells = caplog.records[-1].args
-    assert probes < cells / 4
-    posts = dict(enumerate(points.astype(float)))
-    assert share_as_good_as_exact(found, posts, posts, 5, skip_self=True) >= 0.9
+    points = np.vstack([points, points[[0] * 1000], np.zeros((3, 16))])
+    effort = neighbours.Effort(cell_size=16, fan_out=fan_out, audited=128)
+    assert share_of_neighbours_found(spark, points, effort) >= 0.9
+    assert sum(pairs_scored) < 2000**2 / 4
+
+
+def test_neighbours_of_unclustered_vectors_need_few_of_all_pairs(spark, pairs_scored):
+    points = np.random.default_rng(0).normal(size=(12_000, 16))
+    assert share_of_neighbours_found(spark, points, neighbours.Effort()) >= 0.85
+    assert max(pairs_scored) < 800 * len(points) and sum(pairs_scored) < len(points) ** 2 / 5
+
+
+def test_a_search_that_runs_out_of_passes_says_so(spark, pairs_scored, caplog):
+    points = np.random.default_rng(0).normal(size=(3000, 200))
+    effort = neighbours.Effort(cell_size=16, max_passes=1)
+    assert share_of_neighbours_found(spark, points, effort) < 0.9
+    assert "were found in 1 passes" in caplog.text and sum(pairs_scored) < len(points) ** 2 / 5
+
+
+def test_cells_stay_small_in_crowded_regions_and_among_copies(either):
+    chance = np.random.default_rng(0)
+    points = chance.normal(size=(30, 8)).repeat(60, axis=0) + chance.normal(0, 0.1, (1800, 8))
+    posts = dict(enumerate(np.vstack([points, points[[0] * 900]])))
+    queries = dict(enumerate(points[::100] + 0.05))
+    design = cell_index.Design(cell_size=10, shard_size=300, fan_out=3)
+    with TableFolder(either).commit() as commit:
+        table = frame(either, "id bigint, embedding array<double>", posts.items())
+        cell_index.build_cell_index(commit, table, 8, design)
+    sizes = [size for _, size in rows(commit.read("cell_members").groupBy("cell").count())]
+    assert sum(sizes) == len(posts) and max(sizes) <= 20
+    asked = frame(either, "query_id bigint, embedding array<double>", queries.items())
+    hits = cell_index.search_cell_index(commit, asked, 10).select("query_id", "rank", "id", "score")
+    assert share_as_good_as_exact(hits, queries, posts, 10) >= 0.9
+
+
+def test_rare_far_groups_get_clusters_of_their_own(spark, data):
+    chance = np.random.default_rng(0)
+    far = 380 * np.eye(32)[:15].repeat(2, axis=0)
+    points = np.vstack([chance.normal(size=(60_000, 32)), far])
+    data.add("post_vectors", enumerate(points))
+    total = vectors.cluster_post_vectors(spark, data.path, width=32).agg(F.sum("distance"))
+    assert total.first()[0] <= 0.35 * ((points - points.mean(axis=0)) ** 2).sum()
+
+
+def test_a_centre_without_vectors_starts_again(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "_seed", lambda *_: np.array([[0.0], [-1000.0]]))
+    table = frame(spark, "id bigint, embedding array<float>", enumerate([[0.0]] * 99 + [[500.0]]))
+    assert sorted(clustering.fit(measure(table), 1, 2).means.ravel()) == [0, 500]
 
 
 def test_clusters_are_tight_and_distances_are_to_their_means(spark, tables):
