@@ -75,15 +75,17 @@ def collect_until_size_cap(
     """Collect in whole chunks, and end the stream once the stored texts fill ``budget`` bytes.
 
     Without a budget, a new store gets half the text that is waiting, but at most 512 MiB, and an
-    existing store keeps the budget it has.
+    existing store keeps the budget it has. Posts count in delivery order, whatever the order of
+    their files; one that arrives too late for its place goes to the table ``late_deliveries``.
     """
     folder = TableFolder(spark, out_dir)
+    waiting = partial(read_table, spark, data_dir, "feed_posts", spread=True)
     if budget is None:
         budget = folder.facts.get("budget")
     if budget is None:
-        waiting = read_table(spark, data_dir, "feed_posts").agg(F.sum(F.length("text_bytes")))
-        budget = min(collector.SIZE_BUDGET, (waiting.first()[0] or 0) // 2)
-    capped = collector.CappedCollector(budget, chunk_size, rules)
+        total = waiting().agg(F.sum(F.length("text_bytes"))).first()[0]
+        budget = min(collector.SIZE_BUDGET, (total or 0) // 2)
+    capped = collector.CappedCollector(waiting, budget, chunk_size, rules)
     stream = stream_table(spark, data_dir, "feed_posts", pace.files_per_batch)
     consume(stream, folder, capped, "capped_collector", pace.follow, until=capped.is_full)
     return collector.stored_chunks(folder)

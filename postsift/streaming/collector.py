@@ -1,13 +1,14 @@
 """Consumers that put the accepted deliveries of a feed into a post store."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postsift.operators import feed
+from postsift.operators.joins import measure
 from postsift.operators.ranking import number_rows
 from postsift.session import checkpoint, side_by_side
 from postsift.sources.folder import Commit, Snapshot
@@ -16,7 +17,9 @@ from postsift.sources.post_store import append_to_store
 
 log = logging.getLogger(__name__)
 
+PLAN = "chunk_plan"
 LEDGER = "chunk_ledger"
+LATE = "late_deliveries"
 UNIQUE_POSTS = KeyedTable("unique_posts", ["id"], sums=["n_deliveries"], earliest="delivery_id")
 
 SIZE_BUDGET = 512 * 2**20
@@ -49,51 +52,77 @@ def collect_unique(commit: Commit, deliveries: DataFrame, rules: Sequence[str])
 class CappedCollector:
     """Stores posts in whole chunks until their texts fill ``budget`` bytes.
 
-    Batches count in the order in which they arrive, and their rows by ``delivery_id``. Whether a
-    chunk is stored is settled when it begins, so a chunk that spans batches needs no buffer: the
-    numbers of posts and bytes stored so far are all that has to be remembered. What arrives once
-    the store is full is not kept, as if the feed had been disconnected.
+    Posts count in the order of ``delivery_id``, in whichever batches they come. So before a batch
+    with new ids is stored, the chunks are planned over everything that is ``waiting`` in the feed.
+    A delivery that turns up only after a later one was planned can no longer have its place, and is
+    set aside in ``late_deliveries``. What comes after the last chunk is not kept, as if the feed had
+    been disconnected.
     """
 
+    waiting: Callable[[], DataFrame]
     budget: int = SIZE_BUDGET
     chunk_size: int = feed.CHUNK_SIZE
     rules: Sequence[str] = feed.DEFAULT_RULES
 
     def is_full(self, tables: Snapshot) -> bool:
-        """Whether the last chunk is complete and has taken the store to its budget."""
-        if not tables.has(LEDGER):
-            return False
-        whole_chunks = tables.count(LEDGER) % self.chunk_size == 0
-        return whole_chunks and tables.facts["stored_bytes"] >= self.budget
+        """Whether the planned chunks reach the budget, and all their posts are stored."""
+        return self._is_planned(tables) and tables.count(LEDGER) >= tables.count(PLAN)
 
     def __call__(self, commit: Commit, deliveries: DataFrame) -> None:
-        posts_before = commit.count(LEDGER) if commit.has(LEDGER) else 0
-        bytes_before = commit.facts.get("stored_bytes", 0)
-        accepted = feed.accepted_deliveries(deliveries.where(F.lit(self.budget > 0)), self.rules)
-        sizes = accepted.select("delivery_id", "id", F.octet_length("text").alias("bytes"))
-        ledger = checkpoint(
-            number_rows(checkpoint(sizes), ["delivery_id"], accumulate="bytes").select(
-                "delivery_id",
-                "id",
-                (F.col("ordinal") + posts_before).alias("ordinal"),
-                (F.col("running_total") + bytes_before).alias("running_bytes"),
-            )
+        accepted = feed.accepted_deliveries(deliveries, self.rules)
+        posts = measure(
+            feed.as_stored_posts(accepted, "delivery_id"),
+            least="min(delivery_id)",
+            greatest="max(delivery_id)",
         )
-        fills = (F.col("ordinal") % self.chunk_size == 0) & (F.col("running_bytes") >= self.budget)
-        end = F.struct("delivery_id", "running_bytes")
-        last = ledger.agg(F.coalesce(F.min(F.when(fills, end)), F.max(end))).first()[0]
-        stored = F.col("delivery_id") <= last["delivery_id"] if last else F.lit(False)
-        chunk = feed.chunk_number(self.chunk_size)
+        ids, planned = posts.totals, commit.facts.get("last_planned")
+        has_new = planned is None or (posts.rows > 0 and ids["greatest"] > planned)
+        if has_new and not self._is_planned(commit):
+            self._plan(commit)
+        plan = commit.read(PLAN).where(F.col("delivery_id").between(ids["least"], ids["greatest"]))
+        due = posts.frame.where(F.col("delivery_id") <= commit.facts.get("last_planned"))
+        placed = checkpoint(due.join(plan, "delivery_id", "left"))
+        stored, late = placed.where("chunk IS NOT NULL"), placed.where("chunk IS NULL")
         side_by_side(
             commit.spark,
-            lambda: append_to_store(commit, feed.as_stored_posts(accepted.where(stored))),
-            lambda: commit.append(LEDGER, ledger.where(stored).withColumn("chunk", chunk)),
+            lambda: append_to_store(commit, stored),
+            lambda: commit.append(LEDGER, stored.select("id", *plan.columns)),
+            lambda: commit.append(LATE, late.select(*posts.frame.columns)),
         )
-        commit.facts["stored_bytes"] = last["running_bytes"] if last else bytes_before
         commit.facts["budget"] = self.budget
         if self.is_full(commit):
             log.info("the store has reached its budget of %d bytes", self.budget)
 
+    def _is_planned(self, tables: Snapshot) -> bool:
+        """Whether the last planned chunk is complete and takes the store to its budget."""
+        if not tables.has(PLAN):
+            return False
+        whole_chunks = tables.count(PLAN) % self.chunk_size == 0
+        return whole_chunks and tables.facts.get("planned_bytes", 0) >= self.budget
+
+    def _plan(self, commit: Commit) -> None:
+        """Give a chunk to each waiting post after the last planned one, until the budget is met."""
+        posts_before = commit.count(PLAN) if commit.has(PLAN) else 0
+        bytes_before = commit.facts.get("planned_bytes", 0)
+        waiting = self.waiting().where(F.lit(self.budget > 0))
+        if posts_before:
+            waiting = waiting.where(F.col("delivery_id") > commit.facts["last_planned"])
+        accepted = feed.accepted_deliveries(waiting, self.rules)
+        sizes = checkpoint(accepted.select("delivery_id", F.octet_length("text").alias("bytes")))
+        numbered = checkpoint(
+            number_rows(sizes, ["delivery_id"], accumulate="bytes").select(
+                "delivery_id",
+                (F.col("ordinal") + posts_before).alias("ordinal"),
+                (F.col("running_total") + bytes_before).alias("running_bytes"),
+            )
+        )
+        fills = (F.col("ordinal") % self.chunk_size == 0) & (F.col("running_bytes") >= self.budget)
+        end = F.struct("delivery_id", "running_bytes")
+        if last := numbered.agg(F.coalesce(F.min(F.when(fills, end)), F.max(end))).first()[0]:
+            commit.facts["last_planned"], commit.facts["planned_bytes"] = last
+            numbered = numbered.where(F.col("delivery_id") <= last["delivery_id"])
+        commit.append(PLAN, numbered.withColumn("chunk", feed.chunk_number(self.chunk_size)))
+
 
 def stored_chunks(tables: Snapshot) -> DataFrame:
     """``delivery_id, id, chunk, stored_bytes``: the store's size once each post's chunk was in."""

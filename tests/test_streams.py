@@ -9,18 +9,20 @@ from pyspark.errors import StreamingQueryException
 
 from postsift.operators import keyword_search
 from postsift.operators.saved_index import load_index
-from postsift.plans import clouds, streams
+from postsift.plans import clouds, flows, streams
 from postsift.plans.streams import Pace
 from postsift.sources import files
 from postsift.sources.folder import TableFolder
+from tests import brute_force
 from tests.odd_tables import deliveries
 from tests.statements import STATEMENTS
-from tests.support import DataFolder, assert_agrees_with_sql, frame, records, rows
+from tests.support import DataFolder, assert_agrees_with_sql, assert_same_rows, frame, records, rows
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
 STREAMED_TABLES = {
     streams.collect_feed_stream: "feed_posts",
+    streams.collect_until_size_cap: "feed_posts",
     streams.stream_unique_posts: "feed_posts",
     streams.stream_index_updates: "feed_posts",
     streams.stream_embed_posts: "feed_posts",
@@ -53,7 +55,10 @@ def test_crashes_and_late_files_lose_and_double_nothing(spark, odd_dir, tmp_path
         table, root = STREAMED_TABLES[job], tmp_path / job.__name__
         shutil.copytree(odd_dir, root, ignore=shutil.ignore_patterns(f"{table}.parquet"))
         data, out, everything = DataFolder(root), str(root / "out"), records(odd_dir, table)
-        job(spark, data.add(table, everything[::3]).path, out_dir=out)
+        data.add(table, everything[::3])
+        # The capped collector sets its budget by what is waiting, so its files all come first.
+        if job is not streams.collect_until_size_cap:
+            job(spark, data.path, out_dir=out)
         data.add(table, everything[2::3]).add(table, everything[1::3])
         for moment in ("before", "after"):
             crash(out, moment)
@@ -77,6 +82,19 @@ def test_the_whole_chain_can_be_run_again_after_a_crash(spark, odd_dir, out, cra
     assert TableFolder(spark, out).count("rejected_deliveries") == 10
 
 
+def test_the_flow_from_archives_can_be_run_again_at_any_stage(spark, odd_dir, out, crash):
+    # These hit the repair twice, then the collector twice, and then the indexer.
+    stops = [(out, "before"), (out, "after")] * 2 + [(f"{out}/index", "after")]
+    for stop in stops:
+        crash(*stop)
+        with pytest.raises(Exception, match="the machine is gone"):
+            flows.collect_index_and_search(spark, odd_dir, out_dir=out)
+    hits = flows.collect_index_and_search(spark, odd_dir, out_dir=out)
+    assert_same_rows(hits, brute_force.store_hits(odd_dir))
+    reports = ("damaged_files", "archive_quarantine", "rejected_deliveries")
+    assert all(map(TableFolder(spark, out).count, reports))
+
+
 def test_a_store_without_its_checkpoint_is_not_resumed(spark, odd_dir, out, tmp_path):
     streams.collect_feed_stream(spark, odd_dir, out_dir=out)
     incomplete = shutil.copytree(out, tmp_path / "copy", ignore=shutil.ignore_patterns("_streams"))
@@ -118,3 +136,20 @@ def test_a_chunk_is_stored_only_if_it_starts_under_the_budget(spark, data, budge
     data.add("feed_posts", ten_byte_posts(range(20)))
     kept = streams.collect_until_size_cap(spark, data.path, budget=budget, chunk_size=4)
     assert kept.count() == stored
+
+
+@pytest.mark.parametrize("pace", [Pace(), FILE_BY_FILE], ids=["at once", "file by file"])
+def test_the_size_cap_follows_delivery_order_not_file_order(spark, data, out, pace):
+    for numbers in (range(20, 40), range(1, 20, 2), range(0, 20, 2)):
+        data.add("feed_posts", ten_byte_posts(numbers))
+    kept = streams.collect_until_size_cap(spark, data.path, out_dir=out, chunk_size=4, pace=pace)
+    assert rows(kept) == [(n, n, n // 4, 40 * (n // 4 + 1)) for n in range(20)]
+    assert rows(TableFolder(spark, out).read("posts").select("id")) == [(n,) for n in range(20)]
+
+
+def test_a_delivery_too_late_for_its_place_is_set_aside(spark, data, out):
+    for numbers in ([0, 2], [1, 3]):
+        data.add("feed_posts", ten_byte_posts(numbers))
+        kept = streams.collect_until_size_cap(spark, data.path, out_dir=out, budget=100)
+    assert rows(kept.select("id")) == [(0,), (2,), (3,)]
+    assert rows(TableFolder(spark, out).read("late_deliveries").select("id")) == [(1,)]
