@@ -8,7 +8,7 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from importlib import import_module
 
 from postsift import plans
@@ -43,11 +43,11 @@ def jobs() -> dict[str, Callable]:
     return found
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """One subcommand per job, described by its docstring."""
     parser = argparse.ArgumentParser(prog="postsift")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("data_dir", help="the folder of the input tables")
@@ -57,10 +57,16 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name, and show or write its result."""
-    settings = vars(build_parser().parse_args(arguments))
-    job, target = jobs()[settings.pop("job")], settings.pop("result")
+def main(
+    arguments: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None
+) -> None:
+    """Run the job that the arguments name, and show or write its result.
+
+    ``offered`` are the jobs to choose from, if not those of ``postsift.plans``.
+    """
+    offered = offered or jobs()
+    settings = vars(build_parser(offered).parse_args(arguments))
+    job, target = offered[settings.pop("job")], settings.pop("result")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("postsift").setLevel(logging.INFO)
     spark = create_session()
@@ -68,7 +74,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         settings["pace"] = Pace(settings.pop("files_per_batch"), settings.pop("follow"))
     if settings.get("encoder"):
         settings["encoder"] = TransformerEncoder(spark, settings["encoder"])
-    result = job(spark, **settings)
+    result = job(spark, settings.pop("data_dir"), **settings)
     if target:
         result.write.parquet(target)
     else:

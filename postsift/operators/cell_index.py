@@ -4,9 +4,9 @@ k-means over all vectors forms regions, whose centres go to every executor. A re
 shards of bounded size, and each shard is clustered into cells by one task. So cells stay small at
 any scale; their centres are a table like any other.
 
-A query opens every region, and in those reads every cell, whose centre scores within a margin of the
-best. A query on one subject reads a few cells, while a vague one, to which many look alike, reads
-many.
+A query opens every region, and in those reads every cell, whose centre scores within a margin of
+the best. A query on one subject reads a few cells, while a vague one, to which many look alike,
+reads many.
 """
 
 import math

@@ -29,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def least_reachable(count: int, ends: np.ndarray) -> np.ndarray:
-    """Inside a task: the root of each of ``count`` nodes, given links as the columns of ``ends``."""
+    """Inside a task: the root of each of ``count`` nodes, linked by the columns of ``ends``."""
     roots = np.arange(count)
     while (roots[ends[0]] != roots[ends[1]]).any():
         np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))

@@ -29,8 +29,8 @@ def top_k(
 ) -> DataFrame:
     """The first ``k`` rows of each group, with their ``rank`` from 1.
 
-    The column ``own_k`` may give a group a smaller number. At any depth, each task shuffles only its
-    own first rows of a group. Long lists are then merged by a sort that all tasks share.
+    The column ``own_k`` may give a group a smaller number. At any depth, each task shuffles only
+    its own first rows of a group. Long lists are then merged by a sort that all tasks share.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")

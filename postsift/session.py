@@ -17,6 +17,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from postsift.functions.literals import KEYS_PER_LIST
+from postsift.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -87,18 +88,25 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def written(frame: DataFrame) -> DataFrame:
+def written(frame: DataFrame, folder: str | None = None) -> DataFrame:
     """Like ``checkpoint``, but as a Parquet table: compressed, and readable column by column.
 
     It also suits loops that join a table with itself, where a checkpoint would keep a size estimate
     whose digits multiply. Spark frees the shuffle files behind the table as soon as it is written.
     """
-    path = new_work_folder(frame.sparkSession)
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else new_work_folder(frame.sparkSession)
     with settings(frame.sparkSession, {_FREE_SHUFFLE_FILES: "true"}):
         frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new shared folder for ``written`` tables that are needed only inside the block."""
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        yield folder
+
+
 def require_settings(spark: SparkSession) -> None:
     """Give ``REQUIRED_SETTINGS`` to a session that ``create_session`` did not start."""
     for key, value in REQUIRED_SETTINGS.items():

@@ -1,6 +1,8 @@
 """Listings and small files, on whichever file system Spark is configured to reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,3 +71,16 @@ def publish(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
     if system.exists(located) or not system.rename(draft, located):
         raise FileExistsError(f"another writer has created {path}")
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a random name in ``parent``, and remove that folder after the block."""
+    path = f"{parent.rstrip('/')}/postsift-scratch-{uuid.uuid4().hex}"
+    system, located = _locate(spark, path)
+    if system.exists(located) or not system.mkdirs(located):
+        raise OSError(f"could not make the new folder {path}")
+    try:
+        yield path
+    finally:
+        system.delete(located, True)

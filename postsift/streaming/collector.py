@@ -55,8 +55,8 @@ class CappedCollector:
     Posts count in the order of ``delivery_id``, in whichever batches they come. So before a batch
     with new ids is stored, the chunks are planned over everything that is ``waiting`` in the feed.
     A delivery that turns up only after a later one was planned can no longer have its place, and is
-    set aside in ``late_deliveries``. What comes after the last chunk is not kept, as if the feed had
-    been disconnected.
+    set aside in ``late_deliveries``. What comes after the last chunk is not kept, as if the feed
+    had been disconnected.
     """
 
     waiting: Callable[[], DataFrame]

@@ -19,7 +19,8 @@ from postsift.operators.saved_index import save_index
 from postsift.operators.synonyms import shortest_chains
 from postsift.operators.vector_search import nearest
 from postsift.plans import inputs, store, vectors
-from postsift.session import settings
+from postsift.session import scratch_folder, settings, written
+from postsift.sources import files
 from postsift.sources.folder import TableFolder
 from postsift.sources.tables import read_table
 from tests.support import assert_same_rows, frame, plan_of, rows
@@ -115,6 +116,13 @@ def test_overlapping_blocks_restore_a_setting(spark):
     assert spark.conf.get(BROADCAST_LIMIT, None) is None
 
 
+def test_a_scratch_folder_takes_only_its_own_tables_with_it(spark):
+    with scratch_folder(spark) as folder:
+        kept = written(written(spark.range(3), folder).where("id > 0"))
+        assert files.list_names(spark, folder)
+    assert not files.exists(spark, folder) and rows(kept) == [(1,), (2,)]
+
+
 def test_postings_are_built_without_a_shuffle_and_tokenised_once(spark, odd_dir):
     plan = plan_of(build_postings(read_table(spark, odd_dir, "posts").selectExpr("*", "id AS doc")))
     assert "Exchange" not in plan and "Python" not in plan
