@@ -8,16 +8,19 @@ tasks that it was running.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postsift import cli
+from postsift.llm import packing
 from postsift.llm.jaccard_join import JaccardJoin
-from postsift.llm.jobs import packing_plan, read_documents
+from postsift.llm.jobs import read_documents, with_checksums
 from postsift.llm.personal_data import redact_personal_data
 from postsift.llm.quality import keep_good_documents
 from postsift.llm.repeated_spans import remove_repeated_spans
+from postsift.llm.tokens import load_tokenizer
 from postsift.session import written
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the current quality policy rejects, null and empty ones among them."""
+    """Drop the documents that the quality policy rejects, null and empty ones among them."""
     return keep_good_documents(docs)
 
 
@@ -38,8 +41,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row in training sequences: one row per piece."""
-    return packing_plan(docs)
+    """Place the tokens of every row in training sequences: one row per piece, with its ids."""
+    return packing.pack(with_checksums(packing.cut_into_pieces(docs, load_tokenizer(spark))))
 
 
 STAGES = [
@@ -70,3 +73,7 @@ def _with_new_text(rewritten: DataFrame, docs: DataFrame) -> DataFrame:
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return rewritten.select(row.alias("row")).select("row.*")
+
+
+if __name__ == "__main__":
+    cli.main(offered={"run": run})

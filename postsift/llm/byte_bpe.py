@@ -88,7 +88,7 @@ class ByteBpe:
         return [m.span() for text in pairwise(offsets.tolist()) for m in find(data.data, *text)]
 
     def _word_boundaries(self, data: np.ndarray, edges: np.ndarray) -> np.ndarray:
-        """Where the word pattern splits: between runs of letters, numbers, signs and white space."""
+        """Where the word pattern splits: between runs of letters, numbers, signs and spaces."""
         classes = self._classes(bytes(range(128)).decode()).astype("i1").take(data, mode="clip")
         wide = np.flatnonzero(data >= 0x80)
         characters = np.cumsum(data[wide] >= 0xC0) - 1

@@ -100,6 +100,12 @@ def report_quality(
     )
 
 
+def report_rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every policy and rule: the documents that fail it, and those lost to it alone."""
+    ledger = quality.evaluate_rules(read_documents(spark, data_dir))
+    return quality.ablate(ledger, list(quality.POLICIES.values()))
+
+
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's component and number of links, at five words and a similarity of 0.8."""
     return JaccardJoin().components(_read(spark, data_dir, "documents"))
@@ -131,14 +137,15 @@ def plan_training_sequences(
     spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
 ) -> DataFrame:
     """Where each piece of each document lies among the training sequences."""
-    return packing_plan(read_documents(spark, data_dir), tokenizer_path)
+    tokenizer = tokens.load_tokenizer(spark, tokenizer_path)
+    pieces = packing.cut_into_pieces(read_documents(spark, data_dir), tokenizer)
+    return packing.pack(with_checksums(pieces).drop("ids"))
 
 
-def packing_plan(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """The packed pieces of ``docs``, with a checksum in place of their ids."""
-    pieces = packing.cut_into_pieces(docs, tokens.load_tokenizer(docs.sparkSession, tokenizer_path))
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """The pieces with ``ids_crc32``, by which a reader can verify their ids."""
     checksum = F.crc32("ids").alias("ids_crc32")
-    return packing.pack(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
 
 
 def report_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

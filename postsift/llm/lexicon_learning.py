@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postsift.llm.columns import per_row, whole_text, with_fields
+from postsift.llm.columns import per_row, whole_text
 from postsift.llm.folding import fold
 from postsift.llm.shingles import shingle_set
 from postsift.llm.toxicity import BIAS, ENGLISH, Lexicon, length_norm, score_toxicity
@@ -38,10 +38,10 @@ def learn_lexicon(
 ) -> Lexicon:
     """``start`` with fitted weights, and with up to ``max_new_terms`` terms that the labels reveal.
 
-    ``labels`` has ``doc_id`` and ``toxic``, which is 0 or 1; rows with a null in either are ignored,
-    and an id labelled both ways is toxic. At most ``max_examples`` labelled documents are used,
-    drawn by a hash of their ids, each with its whole text. Without examples of both classes there is
-    nothing to learn, and ``start`` is returned.
+    ``labels`` has ``doc_id`` and ``toxic``, which is 0 or 1; rows with a null in either are
+    ignored, and an id labelled both ways is toxic. At most ``max_examples`` labelled documents are
+    used, drawn by a hash of their ids, each with its whole text. Without examples of both classes
+    there is nothing to learn, and ``start`` is returned.
     """
     examples = _distinct_examples(docs, labels, max_examples)
     toxic_share = examples.agg(F.avg("toxic")).first()[0]
@@ -77,9 +77,7 @@ def _distinct_examples(docs: DataFrame, labels: DataFrame, max_examples: int) ->
         .groupBy("doc_id", "toxic")
         .agg(F.max("text").alias("text"))
     )
-    sketch = per_row(
-        lambda text: [shingle_set(text.encode(), 5)[:SKETCH_SIZE]], "sketch array<long>", F.col("text")
-    )
+    sketch = per_row(_sketch_of, "sketch array<long>", F.col("text"))
     is_first = F.col("doc_id") == F.min("doc_id").over(Window.partitionBy("toxic", "shingle"))
     copies = (
         examples.select("doc_id", "toxic", F.explode(sketch.sketch).alias("shingle"))
@@ -91,6 +89,10 @@ def _distinct_examples(docs: DataFrame, labels: DataFrame, max_examples: int) ->
     return written(examples.join(F.broadcast(copies), "doc_id", "left_anti"))
 
 
+def _sketch_of(text: str) -> list[np.ndarray]:
+    return [shingle_set(text.encode(), width=5)[:SKETCH_SIZE]]
+
+
 def _telling_terms(examples: DataFrame, toxic_share: float, count: int) -> list[str]:
     """The words and stems whose share of toxic examples is hardest to put down to chance."""
     terms = per_row(_terms_of, "terms array<string>", F.col("text")).terms

@@ -1,8 +1,8 @@
 """Signatures of licences and copyright notices, from the surest to the vaguest.
 
-A signature is a regular expression over a text's lower-cased words, joined by single spaces, so
-"CC BY-NC 4.0" reads ``cc by nc 4 0``. Each line below gives a label, a keyword without which the
-rule is not tried, and the signature. Keywords and first words may list alternatives. The label ``-``
+A signature is a regular expression over a text's lower-cased words, joined by single spaces, so "CC
+BY-NC 4.0" reads ``cc by nc 4 0``. Each line below gives a label, a keyword without which the rule
+is not tried, and the signature. Keywords and first words may list alternatives. The label ``-``
 marks a phrase that only looks like a licence. There are three shorthands:
 
 - ``LICENSE`` is either spelling of that word.
@@ -19,7 +19,7 @@ MAX_WORDS = 40
 
 @dataclass(frozen=True)
 class Rule:
-    """``pattern`` is tried at each of its ``first_words``, in texts that hold one of ``keywords``."""
+    """``pattern`` is tried at its ``first_words``, in texts that hold one of ``keywords``."""
 
     label: str | None
     score: float

@@ -32,8 +32,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     suppressed. Of those that are equal, or still overlap, the earlier rule wins. Rules without a
     label only suppress.
 
-    A null or empty text has no words and no matches. All rows stay, repeated ones too; columns named
-    like a result are replaced, and others pass through.
+    A null or empty text has no words and no matches. All rows stay, repeated ones too; columns
+    named like a result are replaced, and others pass through.
     """
 
     def findings(words: Column, matches: Column) -> Column:
@@ -125,7 +125,7 @@ def _resolve(matches: Column) -> Column:
 
 
 def _unbeaten(matches: Column, beats: Callable[[Column, Column], Column]) -> Column:
-    """Starts are distinct and sorted, so all that overlap a match lie within ``MAX_WORDS`` of it."""
+    """Starts are distinct and sorted, so overlapping matches lie within ``MAX_WORDS`` places."""
 
     def keep(found: Column) -> Column:
         def is_unbeaten(match: Column, n: Column) -> Column:

@@ -22,7 +22,7 @@ from postsift.session import written
 
 CAPACITY = 2048
 END_ID = 1
-GROUP_PIECES = 8192
+GROUP_PIECES = 4096
 
 # Ids are kept as little-endian unsigned 32-bit numbers, the form that training loaders map.
 ID_TYPE = np.dtype("<u4")
@@ -33,7 +33,7 @@ _PIECES = "pieces array<struct<start: bigint, length: bigint, doc_tokens: bigint
 def cut_into_pieces(
     docs: DataFrame, tokenizer: ByteBpe, capacity: int = CAPACITY, end_id: int = END_ID
 ) -> DataFrame:
-    """``doc_id, start, length, doc_tokens, ids``: each document's ids in pieces that fit a sequence.
+    """``doc_id, start, length, doc_tokens, ids``: the documents in pieces that fit a sequence.
 
     A document is the tokens of its whole text and then ``end_id``, so a null or empty text gives
     one piece of length 1. Repeated rows each give their pieces, a null ``doc_id`` stays null, and
@@ -64,8 +64,8 @@ def pack(
 
     ``pieces`` has ``doc_id``, ``start`` and a ``length`` of at most ``capacity``. Its other columns
     pass through, unless they are named like the two results. A group holds ``group_pieces`` pieces
-    on average, and equal lengths are placed by ``doc_id`` and ``start``. Where those two are unique,
-    the result depends on ``seed`` alone and not on how the input is partitioned.
+    on average, and equal lengths are placed by ``doc_id`` and ``start``. Where those two are
+    unique, the result depends on ``seed`` alone and not on how the input is partitioned.
     """
     piece = F.struct(*other_columns(pieces, "sequence_id", "offset")).alias("piece")
     stored = written(pieces.select(piece))
@@ -115,8 +115,9 @@ def first_fit(lengths: Sequence[int], capacity: int) -> list[tuple[int, int]]:
 def assemble(packed: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
     """``sequence_id, n_tokens, offsets, ids``: the sequences themselves, from pieces with ``ids``.
 
-    ``offsets`` are the starts of the pieces, for attention masks. ``ids`` is padded to ``capacity``,
-    unless the sequence's length is a power of two and so fits a shorter batch as it is.
+    ``offsets`` are the starts of the pieces, for attention masks. ``ids`` is padded to
+    ``capacity``, unless the sequence's length is a power of two and so fits a shorter batch as it
+    is.
     """
     sequences = packed.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"),

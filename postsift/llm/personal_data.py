@@ -33,10 +33,10 @@ Span = tuple[str, int, int, float]
 class Recognizer:
     """One kind of personal data.
 
-    Only texts that hold the cheap RE2 pattern ``hint`` are searched. The span is the group ``value``
-    of ``pattern`` or else its whole match, and is dropped unless ``confirms`` accepts it. Any of the
-    words in ``cues`` nearby raises ``score``, and any in ``doubts`` lowers it. Spans of a kind that
-    is ``always`` wanted are reported whatever their score.
+    Only texts that hold the cheap RE2 pattern ``hint`` are searched. The span is the group
+    ``value`` of ``pattern`` or else its whole match, and is dropped unless ``confirms`` accepts it.
+    Any of the words in ``cues`` nearby raises ``score``, and any in ``doubts`` lowers it. Spans of
+    a kind that is ``always`` wanted are reported whatever their score.
     """
 
     kind: str

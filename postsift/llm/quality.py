@@ -112,8 +112,9 @@ def ablate(ledger: DataFrame, policies: Sequence[Policy] = (CURRENT,)) -> DataFr
     """What each rule of each policy does: one row per ``policy_version`` and ``rule``.
 
     ``n_kept`` documents pass the policy and ``n_failed`` fail the rule. Without the rule,
-    ``n_regained`` more would be kept, holding ``words_regained`` words. ``always_with`` has the bits
-    of the other rules that every document failing this one fails too. An empty ledger gives no rows.
+    ``n_regained`` more would be kept, holding ``words_regained`` words. ``always_with`` has the
+    bits of the other rules that every document failing this one fails too. An empty ledger gives no
+    rows.
     """
     patterns = ledger.groupBy("failed_bits").agg(
         F.count("*").alias("documents"), F.sum("n_words").alias("words")

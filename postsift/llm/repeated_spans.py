@@ -71,9 +71,9 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     """Remove from ``text`` every sentence that lies in a span which has occurred before.
 
     Earlier means at a smaller ``doc_id``, or further ahead in the same text. Spans are equal if
-    their words are, which a 128-bit hash decides; white space does not matter. Adds ``n_sentences``,
-    ``n_removed_sentences``, ``n_removed_chars`` and the ``removed`` ranges of the old text, in code
-    points. What is not removed stays exactly as it was.
+    their words are, which a 128-bit hash decides; white space does not matter. Adds
+    ``n_sentences``, ``n_removed_sentences``, ``n_removed_chars`` and the ``removed`` ranges of the
+    old text, in code points. What is not removed stays exactly as it was.
 
     Every row stays, even if nothing is left of its text; null stays null, and texts of any length
     are handled whole. A null ``doc_id`` comes after all others. Rows that share an id, repeated

@@ -53,8 +53,8 @@ def ordered_sets(
     """One row per distinct text, as a written table.
 
     A text has a ``digest``, a number ``node``, ``copies`` rows of which ``first_id`` is the least
-    id, and a set of ``size`` shingles. If at least ``percent`` of these are in other texts too, they
-    are listed as ``shared``, rarest first. Any set that similar then has one of the first
+    id, and a set of ``size`` shingles. If at least ``percent`` of these are in other texts too,
+    they are listed as ``shared``, rarest first. Any set that similar then has one of the first
     ``prefix_length`` in its own prefix. ``anchor`` is a prefix shingle on which near copies agree.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -121,7 +121,8 @@ def _count_block(block: pa.Table, width: int, buckets: int) -> pa.Table:
 def _add_up_bucket(bucket: pa.Table) -> pa.Table:
     """Answer each block with those of its keys that several texts hold, and with their levels.
 
-    A level is the total's binary logarithm, rounded up: near copies then order their shingles alike.
+    A level is the total's binary logarithm, rounded up: near copies then order their shingles
+    alike.
     """
     keys, lengths = flat(bucket["keys"])
     distinct = pd.factorize(keys)[0]

@@ -36,8 +36,8 @@ class Tiling:
 def quantize(vectors: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id, vector``, where each component x of ``embedding`` has become floor(scale * x).
 
-    Integers make scores exact, whatever the order of their sums. Embeddings that are null, or hold a
-    null, NaN or infinity, are left out.
+    Integers make scores exact, whatever the order of their sums. Embeddings that are null, or hold
+    a null, NaN or infinity, are left out.
     """
 
     def is_finite(x: Column) -> Column:
@@ -52,11 +52,11 @@ def top_k(
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` best candidates, or all if fewer.
 
-    Both tables have a ``vec_id`` and an integer ``vector``; other columns are ignored. A query never
-    finds its own id, and ties go to the smaller id. Rows with a null id, vector or component take no
-    part, and of rows that share an id the least vector counts, once. A vector that is shorter than
-    another, or empty, counts as padded with zeros. Scores beyond 64 bits stop at the nearest bound.
-    If either table is empty, so is the result.
+    Both tables have a ``vec_id`` and an integer ``vector``; other columns are ignored. A query
+    never finds its own id, and ties go to the smaller id. Rows with a null id, vector or component
+    take no part, and of rows that share an id the least vector counts, once. A vector that is
+    shorter than another, or empty, counts as padded with zeros. Scores beyond 64 bits stop at the
+    nearest bound. If either table is empty, so is the result.
     """
     if k < 1 or tiling.fan_in < 2:
         raise ValueError(f"k must be at least 1 and fan_in at least 2, not {k} and {tiling.fan_in}")

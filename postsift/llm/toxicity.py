@@ -50,8 +50,8 @@ _SCORES = "score double, n_words bigint, hits array<struct<term: string, count:
 class Lexicon:
     """Terms with their weights, and phrases inside which no term counts.
 
-    An entry matches whole words; one that ends in ``*`` matches the start of its last word. An entry
-    without accents also matches accented spellings, but one with accents needs them.
+    An entry matches whole words; one that ends in ``*`` matches the start of its last word. An
+    entry without accents also matches accented spellings, but one with accents needs them.
     """
 
     weights: Mapping[str, float]
@@ -116,9 +116,9 @@ def length_norm(n_words: int) -> float:
 def score_toxicity(docs: DataFrame, lexicon: Lexicon = ENGLISH) -> DataFrame:
     """Add a ``score`` from 0 to 1 for each whole text, its ``n_words``, and the ``hits`` behind it.
 
-    The score is the logistic function of ``BIAS`` plus the weights of the hits over ``length_norm``;
-    from 0.5 on, a text is likelier toxic than not. It depends on the text alone, and a null or empty
-    text scores like any without hits. All rows stay, repeated ones too; columns named like a result
-    are replaced, and others pass through.
+    The score is the logistic function of ``BIAS`` plus the weights of the hits over
+    ``length_norm``; from 0.5 on, a text is likelier toxic than not. It depends on the text alone,
+    and a null or empty text scores like any without hits. All rows stay, repeated ones too; columns
+    named like a result are replaced, and others pass through.
     """
     return with_fields(docs, per_row(lexicon.assess, _SCORES, whole_text()))

@@ -22,7 +22,7 @@ def jaccard_components(docs: list[tuple], width: int = 5, percent: int = 80) ->
     return [(doc[0], len(s), name, n) for doc, s, name, n in zip(docs, sets, names, links)]
 
 
-def without_repeats(docs: list[list[str]], sentences: int, least: int, sure: int) -> list[list[str]]:
+def without_repeats(docs: list[list[str]], sentences: int, least: int, sure: int) -> list[list]:
     """Each document's sentences but those in any long enough run that has occurred before."""
     seen, results = set(), []
     for doc in docs:
@@ -47,10 +47,13 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
         doubled = [0, 2, 4, 6, 8, 1, 3, 5, 7, 9]
         return sum(doubled[d] if n % 2 else d for n, d in enumerate(reversed(numbers))) % 10 == 0
 
+    def is_card(value):
+        return 14 <= len(digits(value)) <= 19 and luhn(digits(value))
+
     kinds = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "@", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", ".", lambda v: all(int(p) <= 255 for p in v.split("."))),
-        "card": (r"[0-9]([ -]?[0-9])+", "", lambda v: 14 <= len(digits(v)) <= 19 and luhn(digits(v))),
+        "card": (r"[0-9]([ -]?[0-9])+", "", is_card),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", "+", lambda v: 10 <= len(digits(v)) <= 15),
     }
     found = [
@@ -78,8 +81,11 @@ def license_detections(text: str, rules) -> list[tuple[int, int, str]]:
         for a, b, p in matches
         if not any(c <= a and b <= d and (d - c, -q) > (b - a, -p) for c, d, q in matches)
     ]
-    kept = [(a, b, p) for a, b, p in outer if not any(c < b and a < d and q < p for c, d, q in outer)]
-    return [(a, b, rules[p].label) for a, b, p in kept if rules[p].label]
+    return [
+        (a, b, rules[p].label)
+        for a, b, p in outer
+        if rules[p].label and not any(c < b and a < d and q < p for c, d, q in outer)
+    ]
 
 
 def nearest(queries: dict, candidates: dict, k: int) -> list[tuple]:

@@ -7,7 +7,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from postsift import cli
 from postsift.llm import jobs, jobs_sql
+from postsift.llm.__main__ import COMMANDS
 from tests.llm import brute_force
 from tests.support import assert_same_rows, records, rows, run_sql
 
@@ -103,3 +105,8 @@ def test_every_document_gets_a_toxicity_score(spark, tables):
     for row in result:
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.5)
+
+
+def test_jobs_run_from_the_command_line(spark, sample_dir, out):
+    cli.main(["report_rule_ablations", sample_dir("sf0.001"), "--result", out], COMMANDS)
+    assert spark.read.parquet(out).where("rule = 'symbols' AND n_regained > 0").count() == 2

@@ -18,9 +18,8 @@ NOTICES = {
     "the GNU General Public License, version 3.": ["gpl-3.0"],
     "GNU Lesser General Public License v2.1": ["lgpl-2.1"],
     "the GNU Affero General Public License": ["agpl"],
-    "GNU General Public License as published by\n * the Free Software Foundation; either version 2": [
-        "gpl-2.0"
-    ],
+    """GNU General Public License as published by
+     * the Free Software Foundation; either version 2""": ["gpl-2.0"],
     "BSD-3-Clause or GPLv2. All Rights Reserved!": ["bsd-3-clause", "gpl-2.0", "reserved"],
     "Tous droits réservés. Alle Rechte vorbehalten.": ["reserved", "reserved"],
     "Send me a cc by email. I saw an MIT license plate.": [],

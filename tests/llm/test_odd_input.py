@@ -12,8 +12,9 @@ from tests.llm.corpus import documents, prose
 from tests.support import assert_same_rows, rows
 
 # Names that operators return or use on the way, and some that need quoting.
-CLASHING = """row key rest copy doc version cuts spans ids score Score n_words hits matches kept digest
-    detections failed_bits n_tokens removed original piece length start offset _salt a.b c`d""".split()
+CLASHING = """row key rest copy doc version cuts spans ids score n_words hits matches kept digest
+    detections failed_bits n_tokens removed original piece length start offset _salt a.b c`d
+    """.split()
 
 OPERATORS = {
     "encode": tokens.encode,
@@ -38,7 +39,7 @@ def plain(spark):
 
 @pytest.fixture(scope="module")
 def crowded(plain):
-    extras = (F.lit("mine").alias(name) for name in CLASHING if name != "Score")
+    extras = (F.lit("mine").alias(name) for name in CLASHING)
     return plain.select("*", *extras, F.create_map(F.lit(1), F.lit(2)).alias("N_SENTENCES"))
 
 
@@ -54,7 +55,7 @@ def test_other_columns_pass_through_or_are_replaced(plain, crowded, tokenizer, n
     assert len(expected) == 10
     assert len({column.lower() for column in result.column_names}) == result.num_columns
     assert_same_rows(result.select(expected.column_names), expected)
-    for column in {*CLASHING} & {*crowded.columns} - {*expected.column_names}:
+    for column in {*CLASHING} - {*expected.column_names}:
         assert set(result[column].to_pylist()) == {"mine"}
 
 

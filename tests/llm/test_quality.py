@@ -30,8 +30,8 @@ FAILING = {
 
 def test_each_rule_sets_its_own_bit(spark):
     assert list(FAILING) == list(quality.RULES)
-    texts = [*FAILING.values(), prose(0, 5), None, ""]
-    *failing, clean, null, empty = by_id(quality.evaluate_rules(documents(spark, texts)), "failed_bits")
+    docs = documents(spark, [*FAILING.values(), prose(0, 5), None, ""])
+    *failing, clean, null, empty = by_id(quality.evaluate_rules(docs), "failed_bits")
     assert all(bits >> place & 1 for place, bits in enumerate(failing))
     assert (clean, null, empty) == (0, 1, 1)
 
@@ -59,7 +59,8 @@ def test_ablation_equals_judging_again_without_each_rule(spark):
         assert row.words_regained == sum(after) - sum(before)
         failing = [bits for bits, _ in failures if bits & bit]
         implied = [b for b in quality.BITS.values() if all(bits & b & mask for bits in failing)]
-        assert (row.n_failed, row.always_with) == (len(failing), sum(implied) - bit if failing else None)
+        assert row.n_failed == len(failing)
+        assert row.always_with == (sum(implied) - bit if failing else None)
 
 
 def test_filtering_measures_once_and_agrees_with_the_labels(spark, sample_dir):

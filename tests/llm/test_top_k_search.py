@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from postsift.llm.top_k_search import Tiling, top_k
+from postsift.llm.top_k_search import Tiling, quantize, top_k
 from tests.llm import brute_force
 from tests.support import frame, plan_of, rows
 
@@ -29,6 +29,12 @@ def test_large_scores_are_exact_up_to_64_bits(spark):
 
 
 def test_null_and_repeated_rows(spark):
-    both = vectors(spark, [(1, [2]), (1, [2]), (2, [3]), (2, [5]), (None, [9]), (3, None), (4, [None])])
+    repeated = [(1, [2]), (1, [2]), (2, [3]), (2, [5])]
+    both = vectors(spark, [*repeated, (None, [9]), (3, None), (4, [None])])
     assert rows(top_k(both, both)) == [(1, 1, 2, 6), (2, 1, 1, 6)]
     assert rows(top_k(both, both.limit(0))) == rows(top_k(both.limit(0), both)) == []
+
+
+def test_quantizing_rounds_down_and_stops_at_64_bits(spark):
+    given = frame(spark, "vec_id bigint, embedding array<float>", [(1, [0.5, -0.001, 3e38, -3e38])])
+    assert rows(quantize(given)) == [(1, [128, -1, 2**63 - 1, -(2**63)])]

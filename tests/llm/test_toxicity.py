@@ -41,7 +41,8 @@ def test_exceptions_excuse_only_what_they_contain():
 
 
 def test_the_same_words_weigh_less_in_a_longer_text():
-    empty, short, long = (ENGLISH.assess(t)[0] for t in ("", "stupid idiot", "stupid idiot " + "a " * 900))
+    texts = ["", "stupid idiot", "stupid idiot " + "a " * 900]
+    empty, short, long = (ENGLISH.assess(text)[0] for text in texts)
     assert empty < long < 0.5 < short <= ENGLISH.assess("stupid idiot " * 50_000)[0] <= 1
 
 
@@ -70,6 +71,7 @@ def test_held_out_labels_change_no_score(spark, sample_dir, tmp_path):
     source = sample_dir("sf0.001")
     before = rows(jobs.report_toxicity(spark, source))
     held_out = {row[0] for row in before if row[1]}
-    labels = [r | {"toxic": r["toxic"] ^ (r["doc_id"] in held_out)} for r in records(source, "labels")]
+    given = records(source, "labels")
+    labels = [row | {"toxic": row["toxic"] ^ (row["doc_id"] in held_out)} for row in given]
     flipped = data_folder(tmp_path, documents=records(source, "documents"), labels=labels)
     assert rows(jobs.report_toxicity(spark, flipped)) == before
