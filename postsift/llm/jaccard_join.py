@@ -26,6 +26,7 @@ from postsift.operators.joins import hot_keys_of_counts, lookup_join, salted_joi
 from postsift.session import written
 
 _PRODUCT_COLUMNS = 2048
+_VERIFIED = "node bigint, root bigint, links bigint"
 
 
 @dataclass(frozen=True)
@@ -85,11 +86,12 @@ class JaccardJoin:
 
     def _classes(self, docs: DataFrame) -> DataFrame:
         """``digest, copies, size, links, component_id, is_leader`` for each distinct text."""
-        sets = ordered_sets(docs, self.width, self.percent, self.block_bytes)
+        percent = self.percent
+        sets = ordered_sets(docs, self.width, percent, self.block_bytes)
         verified = written(
             self.tiles(sets)
             .groupBy("low_cell", "high_cell")
-            .applyInArrow(lambda tile: self._verify(tile), "node bigint, root bigint, links bigint")
+            .applyInArrow(lambda tile: _verify(tile, percent), _VERIFIED)
         )
         roots = connected_components(verified.where("node != root").select("node", "root"))
         linked = written(
@@ -154,34 +156,36 @@ class JaccardJoin:
             *("node", "copies", "size", "shared"),
         )
 
-    def _verify(self, tile: pa.Table) -> pa.Table:
-        """``node, root, links`` for the sets of a tile that link with a set of its other cell."""
-        cells, nodes, copies = (tile[name].to_numpy() for name in ("cell", "node", "copies"))
-        low, high = (np.flatnonzero(cells == tile[c][0].as_py()) for c in ("low_cell", "high_cell"))
-        candidates = self._candidates(tile, low, high)
-        if tile["low_cell"][0] == tile["high_cell"][0]:
-            candidates = np.triu(candidates, 1)
-        rows, columns = candidates.any(axis=1), candidates.any(axis=0)
-        low, high, sizes = low[rows], high[columns], tile["size"].to_numpy()
-        common = _overlaps(tile["shared"].take(low), tile["shared"].take(high))
-        similar = 100 * common >= self.percent * (sizes[low, None] + sizes[high] - common)
-        left, right = np.nonzero(similar & candidates[rows][:, columns])
-        ends = np.stack([low[left], high[right]])
-        links = np.bincount(ends.ravel(), copies[ends[::-1]].ravel(), len(tile)).astype(np.int64)
-        roots = nodes[least_reachable(len(tile), ends)]
-        return pa.table({"node": nodes, "root": roots, "links": links}).filter(links > 0)
-
-    def _candidates(self, tile: pa.Table, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        """Filter the pairs of groups, and expand the outcome to their members."""
-        groups, sizes = tile["group"].to_numpy(), tile["size"].to_numpy()
-        (_, left, left_members), (_, right, right_members) = (
-            np.unique(groups[side], return_index=True, return_inverse=True) for side in (low, high)
-        )
-        left, right = low[left], high[right]
-        passed = _overlaps(tile["prefix"].take(left), tile["prefix"].take(right)) > 0
-        passed &= self.percent * sizes[left, None] <= 100 * sizes[right]
-        passed &= self.percent * sizes[right] <= 100 * sizes[left, None]
-        return passed[left_members][:, right_members]
+
+def _verify(tile: pa.Table, percent: int) -> pa.Table:
+    """``node, root, links`` for the sets of a tile that link with a set of its other cell."""
+    cells, nodes, copies = (tile[name].to_numpy() for name in ("cell", "node", "copies"))
+    low, high = (np.flatnonzero(cells == tile[c][0].as_py()) for c in ("low_cell", "high_cell"))
+    candidates = _candidates(tile, low, high, percent)
+    if tile["low_cell"][0] == tile["high_cell"][0]:
+        candidates = np.triu(candidates, 1)
+    rows, columns = candidates.any(axis=1), candidates.any(axis=0)
+    low, high, sizes = low[rows], high[columns], tile["size"].to_numpy()
+    common = _overlaps(tile["shared"].take(low), tile["shared"].take(high))
+    similar = 100 * common >= percent * (sizes[low, None] + sizes[high] - common)
+    left, right = np.nonzero(similar & candidates[rows][:, columns])
+    ends = np.stack([low[left], high[right]])
+    links = np.bincount(ends.ravel(), copies[ends[::-1]].ravel(), len(tile)).astype(np.int64)
+    roots = nodes[least_reachable(len(tile), ends)]
+    return pa.table({"node": nodes, "root": roots, "links": links}).filter(links > 0)
+
+
+def _candidates(tile: pa.Table, low: np.ndarray, high: np.ndarray, percent: int) -> np.ndarray:
+    """Filter the pairs of groups, and expand the outcome to their members."""
+    groups, sizes = tile["group"].to_numpy(), tile["size"].to_numpy()
+    (_, left, left_members), (_, right, right_members) = (
+        np.unique(groups[side], return_index=True, return_inverse=True) for side in (low, high)
+    )
+    left, right = low[left], high[right]
+    passed = _overlaps(tile["prefix"].take(left), tile["prefix"].take(right)) > 0
+    passed &= percent * sizes[left, None] <= 100 * sizes[right]
+    passed &= percent * sizes[right] <= 100 * sizes[left, None]
+    return passed[left_members][:, right_members]
 
 
 def _overlaps(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
