@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from postsift.llm.arrays import offsets_of, replace_ranges
 from postsift.llm.columns import per_row, whole_text, with_fields
 from postsift.operators.joins import hot_keys_of_counts, salted_join
-from postsift.session import written
+from postsift.session import scratch_folder, written
 
 # A sentence ends with its line, at a full-width stop, or at a stop that white space follows.
 _SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=[。！？\n])\s*|["'”’»)\]]*+\s+)""")
@@ -86,7 +86,10 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
         F.xxhash64(whole_text()).alias("version"),
     )
     cut = per_row(_cut, _RESULT, F.make_valid_utf8("row.text"), F.col("cuts"))
-    joined = keyed.join(_cuts(keyed, rule), ["doc", "version"], "left")
+    with scratch_folder(docs.sparkSession) as scratch:
+        cuts = written(_cuts(keyed, rule, scratch))
+    # The cuts grow with the corpus and their files understate their size, so none is broadcast.
+    joined = keyed.join(cuts.hint("merge"), ["doc", "version"], "left")
     results = with_fields(joined, cut).drop("doc", "version", "cuts")
     row = F.col("row")
     for name in results.columns[1:]:
@@ -94,19 +97,17 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     return results.select(row.alias("row")).select("row.*")
 
 
-def _cuts(keyed: DataFrame, rule: SpanRule) -> DataFrame:
+def _cuts(keyed: DataFrame, rule: SpanRule, scratch: str) -> DataFrame:
     """``doc, version, cuts``: the spans of each text that are not the first of their kind."""
     hashed = per_row(lambda text: [_hash_spans(text, rule)], _SPANS, whole_text("row.text"))
-    spans = written(with_fields(keyed, hashed).select("doc", "version", F.inline("spans")))
+    listed = with_fields(keyed, hashed).select("doc", "version", F.inline("spans"))
+    spans = written(listed, scratch)
     new_in_text = spans.where("NOT is_repeat")
-    shared = written(
-        new_in_text.groupBy("hash")
-        .agg(F.min("doc").alias("owner"), F.count("*").alias("copies"))
-        .where("copies > 1")
-    )
-    hot = hot_keys_of_counts(shared, ["hash"], "copies")
+    counted = new_in_text.groupBy("hash").agg(F.min("doc").alias("owner"), F.count("*").alias("n"))
+    shared = written(counted.where("n > 1"), scratch)
+    hot = hot_keys_of_counts(shared, ["hash"], "n")
     later = salted_join(new_in_text, shared, ["hash"], hot).where("doc > owner")
-    return written(
+    return (
         later.select(*spans.columns)
         .union(spans.where("is_repeat"))
         .groupBy("doc", "version")
