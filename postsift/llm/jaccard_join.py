@@ -8,6 +8,10 @@
 No step emits pairs of documents. Sets that look alike share a cell of bounded size, and a crowd of
 near copies is split over many cells. Step 3 first finds the pairs of cells that hold candidates.
 Each such tile is one small task, which returns only link counts and a spanning forest.
+
+Nor is a crowd compared pair by pair where that can be avoided. Its members are compared with one
+pivot, and all that are close enough to it provably link with each other. Such a clique is only
+counted, and meets in tiles just the sets outside it.
 """
 
 from dataclasses import dataclass
@@ -22,8 +26,8 @@ from postsift.llm.arrays import flat
 from postsift.llm.columns import other_columns, whole_text
 from postsift.llm.shingles import BLOCK_BYTES, ordered_sets, text_digest
 from postsift.operators.components import connected_components, least_reachable
-from postsift.operators.joins import hot_keys_of_counts, lookup_join, salted_join
-from postsift.session import written
+from postsift.operators.joins import Measured, hot_keys_of_counts, lookup_join, measure, salted_join
+from postsift.session import scratch_folder, written
 
 _PRODUCT_COLUMNS = 2048
 _VERIFIED = "node bigint, root bigint, links bigint"
@@ -86,53 +90,88 @@ class JaccardJoin:
 
     def _classes(self, docs: DataFrame) -> DataFrame:
         """``digest, copies, size, links, component_id, is_leader`` for each distinct text."""
-        percent = self.percent
-        sets = ordered_sets(docs, self.width, percent, self.block_bytes)
-        verified = written(
-            self.tiles(sets)
-            .groupBy("low_cell", "high_cell")
-            .applyInArrow(lambda tile: _verify(tile, percent), _VERIFIED)
+        with scratch_folder(docs.sparkSession) as scratch:
+            sets = written(ordered_sets(docs, self.width, self.percent, self.block_bytes), scratch)
+            verified = written(self._links(sets, scratch), scratch)
+            roots = connected_components(verified.where("node != root").select("node", "root"))
+            linked = written(
+                verified.groupBy("node")
+                .agg(F.sum("links").alias("links"))
+                .join(roots, "node", "left")
+                .join(sets.select("node", "first_id", "digest"), "node")
+                .withColumn("root", F.coalesce("root", "node")),
+                scratch,
+            )
+            first = F.min(F.struct(F.isnull("first_id").alias("is_nameless"), "first_id", "digest"))
+            leaders = linked.groupBy("root").agg(first.alias("leader"), F.count("*").alias("texts"))
+            hot = hot_keys_of_counts(leaders, ["root"], "texts")
+            led = salted_join(linked.select("node", "root", "links"), leaders, ["root"], hot)
+            return written(
+                sets.join(led, "node", "left").selectExpr(
+                    "digest",
+                    "copies",
+                    "size",
+                    "coalesce(links, 0) AS links",
+                    "coalesce(leader.first_id, first_id) AS component_id",
+                    "coalesce(leader.digest = digest, true) AS is_leader",
+                )
+            )
+
+    def _links(self, sets: DataFrame, scratch: str) -> DataFrame:
+        """``node, root, links`` from each tile or clique in which a set has links."""
+        members, percent = self.members(sets, scratch), self.percent
+        tiles = self.tiles(members).groupBy("low_cell", "high_cell")
+        inside = members.where("in_clique").select("party", "node", "copies")
+        cliques = inside.groupBy("party").agg(
+            F.min("node").alias("root"), F.sum("copies").alias("total")
         )
-        roots = connected_components(verified.where("node != root").select("node", "root"))
-        linked = written(
-            verified.groupBy("node")
-            .agg(F.sum("links").alias("links"))
-            .join(roots, "node", "left")
-            .join(sets.select("node", "first_id", "digest"), "node")
-            .withColumn("root", F.coalesce("root", "node"))
+        counted = lookup_join(inside, cliques, "party", count="total")
+        return tiles.applyInArrow(lambda tile: _verify(tile, percent), _VERIFIED).union(
+            counted.selectExpr("node", "root", "total - copies")
         )
-        first = F.min(F.struct(F.isnull("first_id").alias("is_nameless"), "first_id", "digest"))
-        leaders = linked.groupBy("root").agg(first.alias("leader"), F.count("*").alias("texts"))
-        hot = hot_keys_of_counts(leaders, ["root"], "texts")
-        led = salted_join(linked.select("node", "root", "links"), leaders, ["root"], hot)
-        return written(
-            sets.join(led, "node", "left").selectExpr(
-                "digest",
-                "copies",
-                "size",
-                "coalesce(links, 0) AS links",
-                "coalesce(leader.first_id, first_id) AS component_id",
-                "coalesce(leader.digest = digest, true) AS is_leader",
-            )
+
+    def members(self, sets: DataFrame, scratch: str | None = None) -> DataFrame:
+        """The sets that may have a partner, each in a ``cell`` of bounded size.
+
+        Those of one clique, or else of one anchor, share as few cells as will hold them. A
+        ``party`` is what looks for partners as one: a whole clique with its ``cells``, or any other
+        cell.
+        """
+        prefix = F.slice("shared", 1, F.col("prefix_length"))
+        possible = sets.where("anchor IS NOT NULL").withColumn("prefix", prefix)
+        homed = written(self._with_homes(possible), scratch)
+        cells = F.coalesce("cells", F.lit(1))
+        part, in_clique = F.pmod(F.xxhash64("digest"), cells), F.col("in_clique")
+        party = F.when(in_clique, F.col("home")).otherwise(F.xxhash64("home", part))
+        return lookup_join(homed, self._crowded(homed, "home"), "home", "left", "cells").select(
+            party.alias("party"),
+            F.when(in_clique, cells).otherwise(1).alias("cells"),
+            F.xxhash64(party, F.when(in_clique, part).otherwise(0)).alias("cell"),
+            *("in_clique", "node", "copies", "size", "prefix", "shared"),
         )
 
-    def tiles(self, sets: DataFrame) -> DataFrame:
-        """Each set that may have a partner, once for every pair of cells where it may meet one."""
-        members = self._in_cells(sets.where("anchor IS NOT NULL"))
-        groups = members.groupBy("cell", "size", F.size("shared").alias("held"), "prefix").count()
+    def tiles(self, members: DataFrame) -> DataFrame:
+        """Each member once for every pair of cells in which it may meet a partner."""
+        party = ["party", "cells", "in_clique"]
+        groups = members.groupBy(*party, "size", F.size("shared").alias("held"), "prefix").count()
         # If this shingle is the first that two sets share, the partner is at most this large.
-        reach = F.expr(f"(held - place) * {100 + self.percent}L DIV {self.percent} - size")
+        reach = F.expr(f"max((held - place) * {100 + self.percent}L DIV {self.percent} - size)")
         postings = (
             groups.select("*", F.posexplode("prefix").alias("place", "shingle"))
-            .groupBy("shingle", "cell")
-            .agg(F.min("size").alias("size"), F.max(reach).alias("reach"), F.sum("count").alias("n"))
+            .groupBy("shingle", *party)
+            .agg(F.min("size").alias("size"), reach.alias("reach"), F.sum("count").alias("n"))
         )
         meetings = (
             postings.alias("a")
             .join(postings.alias("b"), "shingle")
-            .where("a.size <= b.reach AND b.size <= a.reach AND (a.cell != b.cell OR a.n > 1)")
-            .groupBy("a.cell", F.col("b.cell").alias("other"))
+            .where("a.size <= b.reach AND b.size <= a.reach")
+            .where("a.party != b.party OR (a.n > 1 AND NOT a.in_clique)")
+            .groupBy(*(F.struct(f"{side}.party", f"{side}.cells").alias(side) for side in "ab"))
             .agg(F.collect_list("shingle").alias("common"))
+            .selectExpr("*", "explode(sequence(0, a.cells - 1)) AS a_part")
+            .selectExpr("*", "explode(sequence(0, b.cells - 1)) AS b_part")
+            .withColumn("cell", F.xxhash64("a.party", "a_part"))
+            .select("cell", F.xxhash64("b.party", "b_part").alias("other"), "common")
         )
         return (
             members.join(meetings, "cell")
@@ -141,20 +180,38 @@ class JaccardJoin:
                 F.least("cell", "other").alias("low_cell"),
                 F.greatest("cell", "other").alias("high_cell"),
                 F.xxhash64("size", "prefix").alias("group"),
-                *members.columns,
+                *("cell", "node", "copies", "size", "prefix", "shared"),
             )
         )
 
-    def _in_cells(self, sets: DataFrame) -> DataFrame:
-        """The sets of one anchor form a cell, or several if there are too many for one."""
-        load = F.greatest(F.count("*") / self.cell_sets, F.sum("size") / self.cell_shingles)
-        crowded = sets.groupBy("anchor").agg(F.ceil(load).alias("cells")).where("cells > 1")
-        salt = F.pmod(F.xxhash64("digest"), F.coalesce("cells", F.lit(1)))
-        return lookup_join(sets, crowded, "anchor", "left").select(
-            F.xxhash64("anchor", salt).alias("cell"),
-            F.slice("shared", 1, F.col("prefix_length")).alias("prefix"),
-            *("node", "copies", "size", "shared"),
+    def _with_homes(self, sets: DataFrame) -> DataFrame:
+        """Add ``in_clique``, and as ``home`` a name for the set's clique or else its anchor.
+
+        The pivot of a crowded anchor is its most typical set, and also serves the smaller anchors
+        in its prefix. Sets that keep a and b of its c shingles have at least a + b - c in common. A
+        set is in the clique if it brings its half of what that needs to be for a link.
+        """
+        crowded = lookup_join(sets, self._crowded(sets, "anchor"), "anchor", count="cells")
+        typical = F.max_by(F.struct("prefix", "shared"), F.struct("typicality", "digest"))
+        pivots = measure(
+            crowded.groupBy(F.col("anchor").alias("crowd"), "cells")
+            .agg(typical.alias("pivot"))
+            .selectExpr("crowd", "cells", "pivot.prefix AS served", "pivot.shared AS core")
         )
+        served = pivots.frame.withColumn("anchor", F.explode("served")).groupBy("anchor")
+        largest = served.agg(F.max_by("crowd", F.struct("cells", "crowd")).alias("crowd"))
+        cores = pivots.narrowed(lambda rows: rows.select("crowd", "core"))
+        compared = lookup_join(lookup_join(sets, largest, "anchor", "left"), cores, "crowd", "left")
+        assured = "2L * array_size(array_intersect(shared, core)) - array_size(core)"
+        in_clique = F.expr(f"{100 + self.percent} * ({assured}) >= {2 * self.percent} * size")
+        home = F.when(F.col("in_clique"), F.xxhash64("crowd")).otherwise(F.col("anchor"))
+        marked = compared.withColumn("in_clique", F.coalesce(in_clique, F.lit(False)))
+        return marked.select(*sets.columns, "in_clique", home.alias("home"))
+
+    def _crowded(self, sets: DataFrame, key: str) -> Measured:
+        """The values of ``key`` whose sets need several ``cells``."""
+        load = F.greatest(F.count("*") / self.cell_sets, F.sum("size") / self.cell_shingles)
+        return measure(sets.groupBy(key).agg(F.ceil(load).alias("cells")).where("cells > 1"))
 
 
 def _verify(tile: pa.Table, percent: int) -> pa.Table:

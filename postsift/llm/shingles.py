@@ -18,14 +18,13 @@ from pyspark.sql import functions as F
 
 from postsift.llm.arrays import flat, offsets_of, ragged
 from postsift.llm.columns import whole_text
-from postsift.session import written
 
 BLOCK_BYTES = 2**22
 
 _COUNTS = "block int, bucket int, keys array<int>, counts array<int>"
 _RARITIES = "block int, bucket int, keys array<int>, levels array<tinyint>"
 _SETS = """digest binary, first_id bigint, copies bigint, size bigint, shared array<bigint>,
-    prefix_length int, anchor bigint"""
+    prefix_length int, anchor bigint, typicality double"""
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -50,12 +49,13 @@ def shingle_set(text: bytes, width: int) -> np.ndarray:
 def ordered_sets(
     docs: DataFrame, width: int, percent: int, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """One row per distinct text, as a written table.
+    """One row per distinct text. Write the result before using it: its numbers arise as it runs.
 
     A text has a ``digest``, a number ``node``, ``copies`` rows of which ``first_id`` is the least
     id, and a set of ``size`` shingles. If at least ``percent`` of these are in other texts too,
     they are listed as ``shared``, rarest first. Any set that similar then has one of the first
-    ``prefix_length`` in its own prefix. ``anchor`` is a prefix shingle on which near copies agree.
+    ``prefix_length`` in its own prefix. ``anchor`` is a prefix shingle on which near copies agree,
+    and of several such copies the least edited has the highest ``typicality``.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = max(math.ceil(total / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
@@ -81,7 +81,7 @@ def ordered_sets(
     sets = blocks.cogroup(rarities.groupBy("block")).applyInArrow(
         lambda block, answers: _order_block(block, answers, width, count, percent), _SETS
     )
-    return written(sets.withColumn("node", F.monotonically_increasing_id()))
+    return sets.withColumn("node", F.monotonically_increasing_id())
 
 
 def _merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +146,7 @@ def _order_block(
     )
     all_levels = np.append(flat(answers["levels"])[0], np.int8(0))[found]
 
-    shared, prefix_lengths, anchors = ([None] * len(sets) for _ in range(3))
+    shared, prefix_lengths, anchors, typicality = ([None] * len(sets) for _ in range(4))
     for n, levels in enumerate(np.split(all_levels, np.cumsum(sizes)[:-1])):
         needed, held = -(-sizes[n] * percent // 100), np.count_nonzero(levels)
         if 0 < needed <= held:
@@ -154,6 +154,7 @@ def _order_block(
             shared[n], levels = sets[n][order], levels[order]
             prefix_lengths[n] = held - needed + 1
             anchors[n] = shared[n][levels.searchsorted(levels[held - needed])]
+            typicality[n] = levels.sum() / sizes[n]
     return pa.table(
         {
             **{name: block[name] for name in ("digest", "first_id", "copies")},
@@ -161,5 +162,6 @@ def _order_block(
             "shared": pa.array(shared, pa.list_(pa.int64())),
             "prefix_length": pa.array(prefix_lengths, pa.int32()),
             "anchor": pa.array(anchors, pa.int64()),
+            "typicality": pa.array(typicality, pa.float64()),
         }
     )

@@ -4,6 +4,7 @@ import pytest
 
 from postsift.llm.jaccard_join import JaccardJoin
 from postsift.llm.shingles import ordered_sets
+from postsift.session import written
 from tests.llm import brute_force
 from tests.llm.corpus import documents, prose, words
 from tests.support import assert_same_rows, rows
@@ -50,13 +51,35 @@ def test_a_similarity_of_exactly_the_threshold_links_and_links_chain(spark):
     assert rows(JaccardJoin().deduplicate(docs).select("doc_id")) == [(0,), (3,), (4,)]
 
 
-def test_crowds_are_split_and_common_passages_make_no_candidates(spark):
-    near = [f"{prose('crowd', 12)} ending{n}" for n in range(300)]
+def crowd(count: int, edits: int) -> list[str]:
+    """Near copies of one text of 200 words, each with its own words in a few places."""
+    draw, texts = random.Random(edits), []
+    for number in range(count):
+        text = words("crowd", 200)
+        for place in draw.sample(range(200), edits):
+            text[place] = f"edit{edits}of{number}"
+        texts.append(" ".join(text))
+    return texts
+
+
+def tiles_of(spark, join: JaccardJoin, texts: list[str]):
+    sets = written(ordered_sets(documents(spark, texts), join.width, join.percent))
+    return join.tiles(join.members(sets)).select("low_cell", "high_cell", "node").toPandas()
+
+
+def test_a_crowd_with_a_clique_and_a_fringe_equals_brute_force(spark):
+    docs = list(enumerate([*crowd(120, 1), *crowd(60, 3), *crowd(20, 5), *crowd(30, 1)]))
+    result = JaccardJoin(cell_sets=25).components(documents(spark, docs))
+    assert_same_rows(result, brute_force.jaccard_components(docs))
+
+
+def test_copies_cliques_and_common_passages_need_no_tiles(spark):
     loners = [f"{prose('footer', 4)} {prose(n, 6)}" for n in range(300)]
-    join, docs = JaccardJoin(cell_sets=50), documents(spark, [*near, *loners, *[prose("same")] * 600])
-    sets = ordered_sets(docs, join.width, join.percent)
-    assert sets.count() == 601
+    texts = [*crowd(3000, 1), *loners, *[prose("same")] * 1500]
+    assert tiles_of(spark, JaccardJoin(cell_sets=100), texts).empty
+
 
-    tiles = join.tiles(sets).select("low_cell", "high_cell", "node", "group").toPandas()
-    assert (tiles["node"].nunique(), tiles["group"].nunique()) == (300, 1)
-    assert tiles.groupby(["low_cell", "high_cell"]).size().max() < 3 * join.cell_sets
+def test_a_crowd_that_must_be_compared_is_split_into_bounded_tiles(spark):
+    tiles = tiles_of(spark, JaccardJoin(cell_sets=50), crowd(400, 3))
+    assert tiles["node"].nunique() == 400
+    assert tiles.groupby(["low_cell", "high_cell"]).size().max() < 3 * 50
