@@ -46,7 +46,7 @@ def _as_letters(run: re.Match) -> str:
 
 def _folded(character: str) -> int:
     category = unicodedata.category(character)
-    if category == "Cf" or "̀" <= character <= "ͯ":
+    if category == "Cf" or "\u0300" <= character <= "\u036f":
         return 0
     if category[0] not in "LMN":
         return ord(" ")

@@ -29,7 +29,8 @@ from postsift.operators.components import connected_components, least_reachable
 from postsift.operators.joins import Measured, hot_keys_of_counts, lookup_join, measure, salted_join
 from postsift.session import scratch_folder, written
 
-_PRODUCT_COLUMNS = 2048
+# The most entries of a matrix in one product; single precision counts exactly that far.
+_MATRIX_ENTRIES = 2**21
 _VERIFIED = "node bigint, root bigint, links bigint"
 
 
@@ -254,8 +255,9 @@ def _overlaps(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
         for values, lengths in sides
     ]
     total = np.zeros((len(left), len(right)), np.int64)
-    for start in range(0, len(both), _PRODUCT_COLUMNS):
-        stop, matrices = min(start + _PRODUCT_COLUMNS, len(both)), []
+    step = max(_MATRIX_ENTRIES // max(*total.shape, 1), 1)
+    for start in range(0, len(both), step):
+        stop, matrices = min(start + step, len(both)), []
         for rows, columns, height in entries:
             inside = (columns >= start) & (columns < stop)
             matrices.append(np.zeros((height, stop - start), np.float32))

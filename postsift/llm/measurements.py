@@ -67,7 +67,7 @@ def _measure(text: bytes) -> Measurements:
         n_digits=count_of(string.digits.encode()),
         n_braces=count_of(b"{}"),
         n_ellipses=sum(map(text.count, _ELLIPSES)),
-        n_replacements=text.count("�".encode()),
+        n_replacements=text.count("\ufffd".encode()),
         n_placeholders=text.lower().count(b"lorem ipsum"),
         n_lines=len(lines),
         line_bytes=sum(map(len, lines)),

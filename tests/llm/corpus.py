@@ -29,15 +29,15 @@ ODD_TEXTS = [
     "",
     "",
     " \t\r\n\x0b\x0c",
-    "  ",
+    "\u00a0\u2003",
     "one",
     "ONE ",
     "two words",
     "a b c d",
     "a b c d e",
     "same same same same same same same",
-    "\x00 nul \x1c \x7f and �",
-    "İstanbul ΣΑΣ Kelvin Straße é 漢字。かな！ 👩‍👩‍👧",
+    "\x00 nul \x1c \x7f and \ufffd",
+    "İstanbul ΣΑΣ \u212aelvin Straße e\u0301 漢字。かな！ 👩\u200d👩\u200d👧",
     "it's <|endoftext|> we'll  \n\n <|endoftext|><|endoftext|>'s",
     "line\nline\nline\r\n \n \nline",
     "CC BY cc-by-sa, GNU General\nPublic License v3; ALL RIGHTS RESERVED cc by",

@@ -18,7 +18,7 @@ FAILING = {
     "shouting": prose(0).upper(),
     "digits": "12345 ".join(words(0, 60)),
     "braces": "{} ".join(words(0, 60)),
-    "broken_encoding": prose(0).replace("a", "�"),
+    "broken_encoding": prose(0).replace("a", "\ufffd"),
     "placeholder_text": f"Lorem Ipsum {prose(0)}",
     "repeated_lines": "\nHome.\n".join(LINES),
     "repeated_line_text": "\n".join([prose(0)] * 2),

@@ -12,7 +12,8 @@ from postsift.llm.byte_bpe import ByteBpe
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.support import frame, plan_of, rows
 
-PIECES = [*"a s t re ll 1 ' ' ! é 漢 ² 😀 <|endoftext|> <|endo".split(), *"  \n\t\x1c\x85  "]
+PIECES = "a s t re ll 1 ' ' ! é 漢 ² 😀 <|endoftext|> <|endo".split()
+PIECES += "  \n\t\x1c\x85\u00a0\u2003"
 TEXTS = st.lists(st.sampled_from(PIECES), max_size=12).map("".join) | st.text(max_size=20)
 
 

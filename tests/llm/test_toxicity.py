@@ -16,8 +16,8 @@ def hits(text: str, lexicon: Lexicon = ENGLISH) -> dict[str, int]:
 
 @pytest.mark.parametrize(
     "spelling",
-    ["STUPID!!", "5tup1d", "$tup!d", "ѕtuрid", "ｓｔｕｐｉｄ", "𝐬𝐭𝐮𝐩𝐢𝐝", "stu​pid", "stúpïd"]
-    + ["s̶tupid", "@stupid", "stupid$$$", "stupid2024", "so_stupid"],
+    ["STUPID!!", "5tup1d", "$tup!d", "ѕtuрid", "ｓｔｕｐｉｄ", "𝐬𝐭𝐮𝐩𝐢𝐝", "stu\u200bpid", "stúpïd"]
+    + ["s\u0336tupid", "@stupid", "stupid$$$", "stupid2024", "so_stupid"],
 )
 def test_disguised_spellings_match(spelling):
     assert hits(f"How {spelling} that was") == {"stupid": 1}
