@@ -18,7 +18,7 @@ from postsift.llm.arrays import as_binary, flat, offsets_of, ragged
 from postsift.llm.byte_bpe import ByteBpe
 from postsift.llm.columns import other_columns, per_slice, whole_text, with_fields
 from postsift.operators.joins import hot_keys
-from postsift.session import written
+from postsift.session import shuffle_partitions, written
 
 CAPACITY = 2048
 END_ID = 1
@@ -84,7 +84,9 @@ def pack(
 
     schema = StructType([*stored.schema]).add("sequence_id", "long").add("offset", "long")
     return (
-        stored.withColumn("group", F.pmod(draw, F.lit(groups)))
+        stored.withColumn("group", F.pmod(draw, F.lit(groups)).cast("int"))
+        # Dealt in turn; a hash would give some tasks several groups and others none.
+        .repartitionById(min(groups, shuffle_partitions(pieces.sparkSession)), "group")
         .groupBy("group")
         .applyInArrow(pack_group, schema)
         .select("piece.*", "sequence_id", "offset")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from postsift.llm import packing
 from tests.llm import brute_force
 from tests.llm.corpus import documents, prose
-from tests.support import rows
+from tests.support import plan_of, rows
 
 
 @given(st.lists(st.integers(1, 20), max_size=70))
@@ -42,6 +42,7 @@ def test_many_copies_of_one_piece_are_spread_over_all_groups(spark):
     packed = packing.pack(copies, 64, group_pieces=100)
     sizes = packed.groupBy(F.shiftright("sequence_id", 32)).count().toArrow()["count"].to_pylist()
     assert len(sizes) == 10 and sum(sizes) == 1_000 and max(sizes) < 150
+    assert plan_of(packed).count("Exchange") == 1
 
 
 def test_assembled_sequences_hold_the_documents(spark, tokenizer, library_tokenizer):
