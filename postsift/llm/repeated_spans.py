@@ -11,6 +11,7 @@ from itertools import pairwise
 
 import numpy as np
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,12 @@ from postsift.session import scratch_folder, written
 
 # A sentence ends with its line, at a full-width stop, or at a stop that white space follows.
 _SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=[。！？\n])\s*|["'”’»)\]]*+\s+)""")
+_WORD = re.compile(r"\S+")
+
+# More words than this without a stop, as in a transcript, count as several sentences.
+RUN_ON_WORDS = 50
+# Each of those is at most this long, so a passage of 51 words holds 30 in whole ones.
+_PART_WORDS = 11
 
 _SPANS = "spans array<struct<hash: binary, first: int, stop: int, is_repeat: boolean>>"
 _RESULT = """text string, n_sentences bigint, n_removed_sentences bigint, n_removed_chars bigint,
@@ -63,17 +70,35 @@ class SpanRule:
 def sentence_bounds(text: str) -> list[int]:
     """Where each sentence starts, and where the last one ends. White space trails its sentence."""
     start = len(text) - len(text.lstrip())
-    bounds = [start, *(end.end() for end in _SENTENCE_END.finditer(text, start))]
-    return bounds if bounds[-1] == len(text) else [*bounds, len(text)]
+    bounds = [start]
+    for end in [*(stop.end() for stop in _SENTENCE_END.finditer(text, start)), len(text)]:
+        if end - start > 2 * RUN_ON_WORDS and len(text[start:end].split()) > RUN_ON_WORDS:
+            bounds += _run_on_breaks(text, start, end)
+        if end > start:
+            bounds.append(start := end)
+    return bounds
+
+
+def _run_on_breaks(text: str, start: int, end: int) -> list[int]:
+    """Break before the word of least hash in every window (Schleimer and others, 2003).
+
+    The words nearby decide alone, so a passage breaks alike wherever it is pasted.
+    """
+    places = np.fromiter((word.start() for word in _WORD.finditer(text, start, end)), np.int64)
+    hashes = map(xxhash.xxh32_intdigest, map(str.encode, text[start:end].split()))
+    windows = sliding_window_view(np.fromiter(hashes, np.uint32), _PART_WORDS)
+    chosen = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+    return places[chosen[chosen > 0]].tolist()
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """Remove from ``text`` every sentence that lies in a span which has occurred before.
 
     Earlier means at a smaller ``doc_id``, or further ahead in the same text. Spans are equal if
-    their words are, which a 128-bit hash decides; white space does not matter. Adds
-    ``n_sentences``, ``n_removed_sentences``, ``n_removed_chars`` and the ``removed`` ranges of the
-    old text, in code points. What is not removed stays exactly as it was.
+    their words are, which a 128-bit hash decides; white space does not matter. Text that runs on
+    without a stop is broken into short sentences by its words. Adds ``n_sentences``,
+    ``n_removed_sentences``, ``n_removed_chars`` and the ``removed`` ranges of the old text, in code
+    points. What is not removed stays exactly as it was.
 
     Every row stays, even if nothing is left of its text; null stays null, and texts of any length
     are handled whole. A null ``doc_id`` comes after all others. Rows that share an id, repeated
@@ -115,15 +140,20 @@ def _cuts(keyed: DataFrame, rule: SpanRule, scratch: str) -> DataFrame:
     )
 
 
-def _hash_spans(text: str, rule: SpanRule) -> list[tuple[bytes, int, int, bool]]:
+def _hash_spans(text: str, rule: SpanRule) -> list[tuple[bytes | None, int, int, bool]]:
+    """The spans that are new in a text, then the stretches in which it repeats itself."""
     sentences = [text[start:end].split() for start, end in pairwise(sentence_bounds(text))]
     plain = [" ".join(words).encode() for words in sentences]
-    spans, seen = [], set()
+    new, repeats = {}, []
     for first, stop in rule.spans([len(words) for words in sentences]):
         digest = xxhash.xxh3_128_digest(b" ".join(plain[first:stop]))
-        spans.append((digest, first, stop, digest in seen))
-        seen.add(digest)
-    return spans
+        if digest not in new:
+            new[digest] = digest, first, stop, False
+        elif repeats and first <= repeats[-1][1]:
+            repeats[-1][1] = max(repeats[-1][1], stop)
+        else:
+            repeats.append([first, stop])
+    return [*new.values(), *((None, first, stop, True) for first, stop in repeats)]
 
 
 def _cut(text: str | None, cuts: list[list[int]] | None) -> tuple:

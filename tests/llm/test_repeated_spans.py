@@ -5,7 +5,7 @@ import pytest
 
 from postsift.llm.repeated_spans import SpanRule, remove_repeated_spans, sentence_bounds
 from tests.llm import brute_force
-from tests.llm.corpus import by_id, documents, prose
+from tests.llm.corpus import by_id, documents, prose, words
 
 
 def test_sentences_end_at_stops_and_line_ends():
@@ -35,6 +35,25 @@ def test_a_passage_of_most_documents_stays_only_in_the_first(spark):
     assert result == [texts[0], *(f"{prose(n)}\n{prose(f'end{n}')}" for n in range(1, 200))]
 
 
+def test_passages_are_cut_from_text_without_stops(spark):
+    passages = [words(f"passage{n}", 51) for n in range(100)]
+    around = [([f"a{n}x{m}" for m in range(n % 40)], [f"b{n}"] * (n % 3)) for n in range(200)]
+    texts = [" ".join([*a, *passages[n % 100], *b]) for n, (a, b) in enumerate(around)]
+    result = by_id(remove_repeated_spans(documents(spark, texts)), "text")
+    assert result[:100] == texts[:100]
+    for text, rest, (before, after) in zip(texts[100:], result[100:], around[100:]):
+        assert len(rest.split()) <= len(text.split()) - 30
+        assert [word for word in rest.split() if not word.isalpha()] == before + after
+
+
+def test_a_text_that_loops_keeps_its_first_turn(spark):
+    turn = prose("turn", 5)
+    result = remove_repeated_spans(documents(spark, [f"{turn} " * 2_000 + prose("end")])).first()
+    assert result.text == f"{turn} {prose('end')}"
+    assert (result.n_removed_sentences, len(result.removed)) == (5 * 1_999, 1)
+
+
 def test_short_phrases_may_recur(spark):
     texts = [f"{prose(n)} Yes. No. Maybe so. Thank you." for n in range(3)]
+    texts += [" ".join([f"a{n}", *words("idiom", 19), *words(n, 60)]) for n in range(3, 30)]
     assert by_id(remove_repeated_spans(documents(spark, texts)), "text") == texts
