@@ -3,6 +3,9 @@
 Queries are dealt into blocks and candidates into shards. Each pair of a block and a shard is one
 tile: a matrix product followed by a partial selection of every query's best. The lists of a query
 are then merged in a tree, so no task sees more than a tile, or a few lists of one query.
+
+Every tile needs its own copy of both sides, so all tiles together would fill the disks. They run in
+waves of whole blocks instead, and a wave's shuffle files are freed once its answers are written.
 """
 
 import math
@@ -14,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsift.llm.arrays import flat, offsets_of, ragged
-from postsift.session import written
+from postsift.session import new_work_folder, scratch_folder, written
 
 _LISTS = "query_id bigint, branch int, hits array<struct<score: bigint, vec_id: bigint>>"
+_ANSWERS = "query_id bigint, rank int, vec_id bigint, score bigint"
 _SCORES_AT_ONCE = 2**20
 _LONG = np.iinfo(np.int64)
 
@@ -26,11 +30,23 @@ class Tiling:
     """How the work is cut up. None of it changes the result.
 
     A block of queries or a shard holds about ``side_values`` numbers. Larger ones mean fewer copies
-    in the shuffle. One step of the merge joins ``fan_in`` lists.
+    in the shuffle. One step of the merge joins ``fan_in`` lists. A wave takes the fewest blocks
+    that give each core ``tiles_per_core`` tiles; on a large table that is one, and the wave then
+    shuffles twice the size of the candidates.
     """
 
     side_values: int = 2**20
     fan_in: int = 32
+    tiles_per_core: int = 8
+
+    def __post_init__(self):
+        if min(self.side_values, self.fan_in - 1, self.tiles_per_core) < 1:
+            raise ValueError(f"all settings must be positive, and fan_in at least 2: {self}")
+
+    def waves(self, blocks: int, shards: int, cores: int) -> list[range]:
+        """The blocks of each wave."""
+        step = math.ceil(cores * self.tiles_per_core / shards)
+        return [range(blocks)[first : first + step] for first in range(0, blocks, step)]
 
 
 def quantize(vectors: DataFrame, scale: int = 256) -> DataFrame:
@@ -58,35 +74,53 @@ def top_k(
     shorter than another, or empty, counts as padded with zeros. Scores beyond 64 bits stop at the
     nearest bound. If either table is empty, so is the result.
     """
-    if k < 1 or tiling.fan_in < 2:
-        raise ValueError(f"k must be at least 1 and fan_in at least 2, not {k} and {tiling.fan_in}")
-    queries, blocks = _dealt(queries, "block", tiling)
-    candidates, shards = _dealt(candidates, "shard", tiling)
+    if k < 1:
+        raise ValueError(f"k must be at least 1, not {k}")
+    spark = queries.sparkSession
+    answers = new_work_folder(spark)
+    with scratch_folder(spark) as scratch:
+        queries, blocks = _dealt(queries, "block", tiling, scratch)
+        candidates, shards = _dealt(candidates, "shard", tiling, scratch)
+        for wave in tiling.waves(blocks, shards, spark.sparkContext.defaultParallelism):
+            lists = _search_tiles(queries, wave, candidates, range(shards), k)
+            written(_merged(lists, shards, k, tiling.fan_in), answers)
+    return spark.read.schema(_ANSWERS).parquet(answers, recursiveFileLookup=True)
+
+
+def _search_tiles(
+    queries: DataFrame, blocks: range, candidates: DataFrame, shards: range, k: int
+) -> DataFrame:
+    """For each query of ``blocks``, one list of ``hits`` from each of ``shards``."""
 
-    def for_each(side: DataFrame, name: str, count: int):
-        copied = side.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+    def for_each(side: DataFrame, name: str, parts: range):
+        copied = side.withColumn(name, F.explode(F.sequence(F.lit(parts[0]), F.lit(parts[-1]))))
         return copied.groupBy("block", "shard")
 
-    lists = (
-        for_each(queries, "shard", shards)
+    return (
+        for_each(queries.where(F.col("block").between(blocks[0], blocks[-1])), "shard", shards)
         .cogroup(for_each(candidates, "block", blocks))
         .applyInArrow(lambda block, shard: _search_tile(block, shard, k), _LISTS)
     )
-    while shards > 1:
-        shards = math.ceil(shards / tiling.fan_in)
+
+
+def _merged(lists: DataFrame, branches: int, k: int, fan_in: int) -> DataFrame:
+    """The ranked hits that remain when each query's lists are merged, ``fan_in`` at a time."""
+    while branches > 1:
+        branches = math.ceil(branches / fan_in)
         hits = F.array_sort(F.flatten(F.collect_list("hits")), _best_first)
-        parent = (F.col("branch") % shards).alias("branch")
+        parent = (F.col("branch") % branches).alias("branch")
         lists = lists.groupBy("query_id", parent).agg(F.slice(hits, 1, k).alias("hits"))
     ranked = lists.select("query_id", F.posexplode("hits").alias("place", "hit"))
     return ranked.selectExpr("query_id", "place + 1 AS rank", "hit.vec_id", "hit.score")
 
 
-def _dealt(vectors: DataFrame, name: str, tiling: Tiling) -> tuple[DataFrame, int]:
+def _dealt(vectors: DataFrame, name: str, tiling: Tiling, scratch: str) -> tuple[DataFrame, int]:
     """The usable vectors, with the number of their part as column ``name``; the number of parts."""
     usable = written(
         vectors.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))
         .groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
-        .agg(F.min(F.col("vector").cast("array<bigint>")).alias("vector"))
+        .agg(F.min(F.col("vector").cast("array<bigint>")).alias("vector")),
+        scratch,
     )
     count, width = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
     parts = max(min(math.ceil(count * max(width or 0, 1) / tiling.side_values), count), 1)

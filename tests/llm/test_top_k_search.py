@@ -2,7 +2,9 @@ import random
 
 import pytest
 
+from postsift.llm import top_k_search
 from postsift.llm.top_k_search import Tiling, quantize, top_k
+from postsift.session import written
 from tests.llm import brute_force
 from tests.support import frame, plan_of, rows
 
@@ -11,14 +13,37 @@ def vectors(spark, pairs):
     return frame(spark, "vec_id bigint, vector array<bigint>, shard string", list(pairs))
 
 
-@pytest.mark.parametrize("tiling", [Tiling(), Tiling(24, 3)], ids=["one tile", "deep tree"])
-def test_results_equal_brute_force_among_many_ties(spark, tiling):
+TILINGS = {"one tile": Tiling(), "deep tree": Tiling(24, 3), "many waves": Tiling(24, 32, 1)}
+
+
+@pytest.fixture
+def plans(monkeypatch):
+    """The plans of all tables that the search writes."""
+    seen = []
+
+    def record(table, folder):
+        seen.append(plan_of(table))
+        return written(table, folder)
+
+    monkeypatch.setattr(top_k_search, "written", record)
+    return seen
+
+
+@pytest.mark.parametrize("tiling", TILINGS.values(), ids=TILINGS)
+def test_results_equal_brute_force_among_many_ties(spark, tiling, plans):
     draw = random.Random(0)
     candidates = {n: [draw.randint(-2, 2) for _ in range(draw.randint(0, 3))] for n in range(150)}
     queries = {n: vector for n, vector in candidates.items() if n % 7 == 0}
     result = top_k(vectors(spark, queries.items()), vectors(spark, candidates.items()), 9, tiling)
     assert rows(result) == brute_force.nearest(queries, candidates, 9)
-    assert "Broadcast" not in plan_of(result) and "Cartesian" not in plan_of(result)
+    assert any("CoGroups" in plan for plan in plans)
+    assert not any("Broadcast" in plan or "Cartesian" in plan for plan in plans)
+
+
+def test_waves_fill_the_cores_and_copy_a_large_table_only_once():
+    tiling = Tiling(tiles_per_core=2)
+    assert tiling.waves(blocks=7, shards=3, cores=4) == [range(3), range(3, 6), range(6, 7)]
+    assert tiling.waves(blocks=2, shards=100, cores=4) == [range(1), range(1, 2)]
 
 
 def test_large_scores_are_exact_up_to_64_bits(spark):
