@@ -18,6 +18,7 @@ from postsift.session import checkpoint
 
 MAX_WORDS = 200
 COLLOCATION_THRESHOLD = 30.0
+HITS_PER_BAND = 2**14
 
 
 def count_spellings(texts: DataFrame, stop_words: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -29,11 +30,27 @@ def count_spellings(texts: DataFrame, stop_words: DataFrame, by: Sequence[str] =
     return _count(split, F.lit(None), stop_words, by)
 
 
-def count_hit_spellings(hits: DataFrame, stop_words: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``count_spellings`` as if each list of hits were joined into one text, in ``rank`` order."""
-    split = hits.select(*by, "rank", computed_once(words=cloud_words("text")))
-    next_hit = F.lead(F.get("words", 0)).over(Window.partitionBy(*by).orderBy("rank"))
-    linked = split.where(F.size("words") > 0).withColumn("next_hit", next_hit)
+def count_hit_spellings(
+    hits: DataFrame, stop_words: DataFrame, by: Sequence[str], hits_per_band: int = HITS_PER_BAND
+) -> DataFrame:
+    """``count_spellings`` as if each list of hits were joined into one text, in ``rank`` order.
+
+    A list is linked in bands of ranks, so that no task gets all of a long one. Each band hands its
+    opening word back to the band before it.
+    """
+    split = (
+        hits.select(*by, "rank", computed_once(words=cloud_words("text")))
+        .where(F.size("words") > 0)
+        .selectExpr("*", "words[0] AS opening", f"rank DIV {hits_per_band} AS band")
+    )
+    openings = (
+        split.groupBy(*by, "band")
+        .agg(F.min("rank").alias("rank"), F.min_by("opening", "rank").alias("opening"))
+        .withColumn("band", F.lag("band").over(Window.partitionBy(*by).orderBy("rank")))
+        .where(F.isnotnull("band"))
+    )
+    next_hit = F.lead("opening").over(Window.partitionBy(*by, "band").orderBy("rank"))
+    linked = split.unionByName(openings, allowMissingColumns=True).withColumn("next_hit", next_hit)
     return _count(linked, F.col("next_hit"), stop_words, by)
 
 

@@ -29,13 +29,14 @@ def test_a_significant_pair_takes_its_count_off_both_words(spark, data):
     assert rows(cloud) == [("cover letter", 20, 1.0), ("letter", 5, 0.25), ("w0", 1, 0.05)]
 
 
-def test_hits_count_as_one_joined_text(either):
+@pytest.mark.parametrize("hits_per_band", [1, 2, 4, word_clouds.HITS_PER_BAND])
+def test_hits_count_as_one_joined_text(either, hits_per_band):
     texts = ["night", None, "42", "shift and", "day shifts", "", "day"]
     stop_words = frame(either, "word string", [("AND",)])
     hits = frame(either, "page int, rank int, text string", [(1, *hit) for hit in enumerate(texts)])
     joined = frame(either, "page int, text string", [(1, " ".join(filter(None, texts)))])
     assert_same_rows(
-        word_clouds.count_hit_spellings(hits, stop_words, ["page"]),
+        word_clouds.count_hit_spellings(hits, stop_words, ["page"], hits_per_band),
         word_clouds.count_spellings(joined, stop_words, ["page"]),
     )
 
