@@ -124,8 +124,7 @@ def report_token_round_trips(
 ) -> DataFrame:
     """Encode and decode every document, and give digests by which both results can be checked."""
     tokenizer = tokens.load_tokenizer(spark, tokenizer_path)
-    encoded = tokens.encode(read_documents(spark, data_dir), tokenizer)
-    return tokens.decode(encoded, tokenizer).select(
+    return tokens.round_trip(read_documents(spark, data_dir), tokenizer).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

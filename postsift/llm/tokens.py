@@ -41,6 +41,17 @@ def decode(encoded: DataFrame, tokenizer: ByteBpe) -> DataFrame:
     return with_fields(encoded, text)
 
 
+def round_trip(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
+    """The result of ``encode`` and then ``decode``, with one Python worker per task and not two."""
+
+    def there_and_back(texts):
+        ids = tokenizer.encode(texts)
+        return [ids, tokenizer.decode(ids)]
+
+    both = per_slice(there_and_back, "ids array<int>, decoded string", whole_text())
+    return with_fields(docs, both)
+
+
 def count_tokens(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
     """Like ``encode``, but add only the number of ids, as ``n_tokens``."""
 

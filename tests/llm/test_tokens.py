@@ -52,6 +52,13 @@ def test_round_trip_over_several_slices_without_a_shuffle(spark, tokenizer):
     assert "Exchange" not in plan_of(decoded)
 
 
+def test_round_trip_in_one_worker_equals_the_two_steps(spark, tokenizer):
+    docs = documents(spark, ODD_TEXTS).selectExpr("*", "1 AS ids", "2 AS decoded")
+    together = tokens.round_trip(docs, tokenizer)
+    assert plan_of(together).count("ArrowEvalPython") == 1
+    assert rows(together) == rows(tokens.decode(tokens.encode(docs, tokenizer), tokenizer))
+
+
 def test_other_kinds_of_tokenizer_are_refused(library_tokenizer):
     lowering = json.loads(library_tokenizer.to_str()) | {"normalizer": {"type": "Lowercase"}}
     with pytest.raises(ValueError, match="byte-level"):
