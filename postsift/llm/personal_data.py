@@ -6,8 +6,10 @@ take linear time, even on long runs of letters or digits.
 """
 
 import re
+from bisect import bisect
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +38,8 @@ class Recognizer:
     Only texts that hold the cheap RE2 pattern ``hint`` are searched. The span is the group
     ``value`` of ``pattern`` or else its whole match, and is dropped unless ``confirms`` accepts it.
     Any of the words in ``cues`` nearby raises ``score``, and any in ``doubts`` lowers it. Spans of
-    a kind that is ``always`` wanted are reported whatever their score.
+    a kind that is ``always`` wanted are reported whatever their score. A recognizer that
+    ``backs_up`` an earlier kind reports only what no span of that kind covers.
     """
 
     kind: str
@@ -47,6 +50,7 @@ class Recognizer:
     cues: str = ""
     doubts: str = "order invoice serial sku isbn tracking"
     always: bool = False
+    backs_up: str | None = None
 
     def find(self, text: str) -> Iterator[Span]:
         """The confirmed ones among the leftmost matches that do not overlap."""
@@ -84,6 +88,7 @@ _IBAN = "|".join(
     for length, countries in _IBAN_LENGTHS.items()
 )
 _PHONE_CUES = "phone telephone tel mobile cell call fax whatsapp telefon téléphone teléfono"
+_CARD_CUES = "card credit debit visa mastercard amex cvv expires kreditkarte carte tarjeta"
 _ADDRESS_CUES = "ip address host client server login"
 
 # Spans that start at the same place are listed in this order.
@@ -115,7 +120,7 @@ RECOGNIZERS = (
         pattern=r"\d(?:[ -]?\d)+",
         score=0.7,
         confirms=checksums.is_card,
-        cues="card credit debit visa mastercard amex cvv expires kreditkarte carte tarjeta",
+        cues=_CARD_CUES,
         always=True,
     ),
     Recognizer(
@@ -127,6 +132,26 @@ RECOGNIZERS = (
         cues=_PHONE_CUES,
         always=True,
     ),
+    # The last two patterns run on into any digits nearby, such as an expiry date, and then fail
+    # their checks. The next two find such numbers by their usual layouts.
+    Recognizer(
+        "card_number",
+        hint=r"\d([ -]?\d){13}",
+        pattern=r"\b(?=(?P<value>(?:2[2-7]|[3-6]\d)\d\d(?P<gap>[ -]?)"
+        r"(?:\d{4}(?P=gap)\d{4}(?P=gap)\d{4}|\d{6}(?P=gap)\d{4,5}))\b)",
+        score=0.6,
+        confirms=checksums.is_card,
+        cues=_CARD_CUES,
+        backs_up="card",
+    ),
+    Recognizer(
+        "phone_number",
+        hint=r"\+\d",
+        pattern=r"(?<!\w)\+[1-9](?:[ ().-]{0,3}\d){9}\d{0,5}\b",
+        score=0.6,
+        cues=_PHONE_CUES,
+        backs_up="phone",
+    ),
     Recognizer(
         "iban",
         hint=r"[A-Z]{2}\d\d",
@@ -206,6 +231,15 @@ RECOGNIZERS = (
         cues="key token access secret",
         doubts="example",
     ),
+    Recognizer(
+        "private_key",
+        hint="PRIVATE KEY-----",
+        pattern=r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*+(?:[\w-]{1,20}: .{0,80}\s++){0,4}"
+        r"(?:[A-Za-z0-9+/]{40,}+\s*+)++"
+        r"(?:[A-Za-z0-9+/=]*+\s*+-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
+        score=0.9,
+        doubts="example",
+    ),
     Recognizer(
         "secret",
         hint="(?i)passw|secret|token|api[_-]?key",
@@ -251,8 +285,17 @@ def redact_personal_data(
 
 def _find(texts: pa.Array, recognizers: Sequence[Recognizer], min_score: float) -> list[list[Span]]:
     found = [[] for _ in range(len(texts))]
+    rows_with = cache(lambda hint: np.flatnonzero(pc.match_substring_regex(texts, hint)))
     for recognizer in recognizers:
         least = 0 if recognizer.always else min_score
-        for row in np.flatnonzero(pc.match_substring_regex(texts, recognizer.hint)):
-            found[row] += (span for span in recognizer.find(texts[row].as_py()) if span[3] >= least)
+        for row in rows_with(recognizer.hint):
+            known = [span for span in found[row] if span[0] == recognizer.backs_up]
+            proposed = recognizer.find(texts[row].as_py())
+            found[row] += (s for s in proposed if s[3] >= least and not _is_covered(s, known))
     return [sorted(spans, key=lambda span: span[1]) for spans in found]
+
+
+def _is_covered(span: Span, known: list[Span]) -> bool:
+    """Whether one of ``known``, which are in order and apart, holds all of ``span``."""
+    started = bisect(known, span[1], key=lambda other: other[1])
+    return started > 0 and known[started - 1][2] >= span[2]

@@ -16,6 +16,10 @@ EXAMPLES = {
     "4111-1111-1111-1111": ["card"],
     "4111-1111-1111-1112": [],
     "+44 20 7946 0958 and +1 555": ["phone"],
+    "4111 1111 1111 1111 12 29": ["card_number"],
+    "4111 1111 1111 1112 12 29": [],
+    "2001 2002 2003 2004 2005 2006 2007 2008 2009 2010 2011 2012": [],
+    "+1 (555) 010-0199 192.0.2.1": ["phone_number", "ip"],
     "GB82 WEST 1234 5698 7654 32 AND MORE": ["iban"],
     "GB82 WEST 1234 5698 7654 33": [],
     "2001:db8::8a2e:370:7334 at 12:30:45 in std::vector": ["ipv6"],
@@ -34,6 +38,7 @@ EXAMPLES = {
     "AKIA" + "MADEUP" * 2 + "0000": ["access_key"],
     'token = "made-up-0000", password: required': ["secret"],
 }
+KEY_START, KEY_END = "-----BEGIN PRIVATE KEY-----", "-----END PRIVATE KEY-----"
 PIECES = [*"a _ @ b.c . . - + ( 0 1 25 256 4111 1111 +1555 0.0 é".split(), " "]
 
 
@@ -56,7 +61,9 @@ def test_linear_patterns_equal_the_plain_ones(text):
     assert sorted(found, key=lambda span: span[1]) == brute_force.base_spans(text)
 
 
-@pytest.mark.parametrize("unit", ["a", "0", "1 ", "a.", "a@", "+1", "0.", "a:", "token="])
+@pytest.mark.parametrize(
+    "unit", ["a", "0", "1 ", "a.", "a@", "+1", "0.", "a:", "token=", "4000 ", KEY_START]
+)
 def test_long_runs_take_linear_time(unit):
     began = time.process_time()
     for recognizer in RECOGNIZERS:
@@ -64,6 +71,20 @@ def test_long_runs_take_linear_time(unit):
     assert time.process_time() - began < 5
 
 
+def test_numbers_beside_other_numbers_and_whole_keys_are_redacted(spark):
+    body = f"{'madeup00' * 8}\n" * 3
+    expected = {
+        "4111111111111111 5555555555554444": "[CARD_NUMBER] [CARD_NUMBER]",
+        "3003 4111 1111 1111 1111 123": "3003 [CARD_NUMBER] 123",
+        "3782 822463 10005 12 29 1234": "[CARD_NUMBER] 12 29 1234",
+        "+44 20 7946 0958. 2024 was busy": "[PHONE_NUMBER]. 2024 was busy",
+        f"a {KEY_START}\n{body}AA==\n{KEY_END} b": "a [PRIVATE_KEY] b",
+        f"{KEY_START}\n{body}was cut off": "[PRIVATE_KEY]was cut off",
+        f"{KEY_START} opens a key": f"{KEY_START} opens a key",
+    }
+    assert by_id(redact_personal_data(documents(spark, expected)), "text") == [*expected.values()]
+
+
 def test_redaction_marks_each_span_once(spark):
     texts = [None, "", "nothing", "é a@b.example, 192.0.2.1!", "x 192.0.2.1@b.example y"]
     expected = [None, "", "nothing", "é [EMAIL], [IP]!", "x [EMAIL] y"]
