@@ -139,7 +139,7 @@ class UnsavedIndex(Index):
         return saved, analysis.count_terms(saved)
 
 
-def fetch_by_id(hits: DataFrame, posts: DataFrame, *columns: str) -> DataFrame:
+def fetch_by_id(hits: DataFrame | Measured, posts: DataFrame, *columns: str) -> DataFrame:
     """Add columns of ``posts`` to hits. Copies of a post are merged before they meet them."""
     wanted = measure(hits)
     found = point_lookup(posts.select("id", *columns), wanted, "id", "left_semi")

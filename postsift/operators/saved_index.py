@@ -6,6 +6,7 @@ all files, and Parquet's statistics still let a search skip the pages without it
 """
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from postsift.operators.analysis import WHOLE_FIELD, Fields, build_postings, cou
 from postsift.operators.index import TERM_KEY, Index
 from postsift.operators.joins import lookup_join, measure
 from postsift.operators.progress import PROGRESS, save_build_progress
+from postsift.session import side_by_side
 from postsift.sources.folder import Commit, Snapshot
 from postsift.sources.keyed_table import KeyedTable
 
@@ -29,11 +31,26 @@ def load_index(tables: Snapshot) -> Index:
     return Index(tables.read(DOCUMENTS), tables.read(POSTINGS), tables.read(TERM_COUNTS.name))
 
 
-def save_index(commit: Commit, posts: DataFrame, fields: Fields | None = None) -> Index:
-    """Index every row of ``posts`` and store all its columns, in place of any earlier index."""
+def save_index(
+    commit: Commit,
+    posts: DataFrame,
+    fields: Fields | None = None,
+    meanwhile: Callable[[Commit], object] | None = None,
+) -> Index:
+    """Index every row of ``posts`` and store all its columns, in place of any earlier index.
+
+    ``meanwhile`` may derive further tables from the saved documents while the postings are made.
+    """
     documents = _write_documents(commit.replace, commit, posts, first_doc=0)
-    postings = commit.replace(POSTINGS, _by_term(build_postings(documents, fields)))
-    commit.replace(TERM_COUNTS.name, _by_term(count_terms(postings)))
+
+    def invert() -> None:
+        postings = commit.replace(POSTINGS, _by_term(build_postings(documents, fields)))
+        commit.replace(TERM_COUNTS.name, _by_term(count_terms(postings)))
+
+    if meanwhile:
+        side_by_side(commit.spark, invert, lambda: meanwhile(commit))
+    else:
+        invert()
     log.info("indexed %d documents", commit.count(DOCUMENTS))
     return load_index(commit)
 

@@ -12,13 +12,14 @@ from postsift.functions.vectors import can_pool, mask_total, mean_pool
 from postsift.operators import feed, vector_updates
 from postsift.operators.encoders import MAX_TOKENS, Encoder
 from postsift.operators.index import fetch_by_id
-from postsift.operators.joins import lookup_join
+from postsift.operators.joins import lookup_join, measure
 from postsift.operators.progress import VECTOR_PROGRESS, save_build_progress
 from postsift.operators.transformer import TransformerEncoder
 from postsift.operators.vector_search import MODEL_WIDTH, nearest
 from postsift.plans import inputs
 from postsift.plans.inputs import TOKEN_WIDTH
-from postsift.sources.folder import TableFolder
+from postsift.session import side_by_side
+from postsift.sources.folder import Commit, TableFolder
 from postsift.sources.tables import read_table
 from postsift.sources.vector_table import save_vectors
 
@@ -39,9 +40,8 @@ def build_dense_index(
     """
     started = time.time()
     encoder = encoder or inputs.token_encoder(spark, data_dir, width, max_tokens)
-    posts = read_table(spark, data_dir, "posts", spread=True).select("id", "text")
     with TableFolder(spark, out_dir).commit() as commit:
-        saved = save_vectors(commit, encoder.encode(posts, "text").drop("text"), encoder.width)
+        saved = _encode_posts(commit, data_dir, encoder)
         save_build_progress(commit, VECTOR_PROGRESS, saved, started)
     return saved
 
@@ -80,10 +80,20 @@ def embed_and_search(
     k: int = 5,
 ) -> DataFrame:
     """Encode and save the posts, then find each saved query's best ones by inner product."""
+    started = time.time()
     encoder = encoder or inputs.token_encoder(spark, data_dir)
-    vectors = build_dense_index(spark, data_dir, out_dir=out_dir, encoder=encoder)
-    queries = encoder.encode(inputs.saved_query_texts(spark, data_dir), "query_text")
-    hits = nearest(vectors.select("id", "embedding"), queries, k)
+    texts = inputs.saved_query_texts(spark, data_dir)
+    with TableFolder(spark, out_dir).commit() as commit:
+        vectors, queries = side_by_side(
+            spark,
+            lambda: _encode_posts(commit, data_dir, encoder),
+            lambda: measure(encoder.encode(texts, "query_text")),
+        )
+        hits, _ = side_by_side(
+            spark,
+            lambda: measure(nearest(vectors.select("id", "embedding"), queries, k)),
+            lambda: save_build_progress(commit, VECTOR_PROGRESS, vectors, started),
+        )
     found = fetch_by_id(hits, read_table(spark, data_dir, "posts"), "text")
     return found.select("query_id", "rank", "id", "score", "text")
 
@@ -122,3 +132,8 @@ def mean_pool_states(spark: SparkSession, data_dir: str, *, width: int = 32) ->
     )
     states = read_table(spark, data_dir, "encoder_states", spread=True)
     return states.select("id", F.inline(F.array(F.when(can_pool(hidden, mask, width), pooled))))
+
+
+def _encode_posts(commit: Commit, data_dir: str, encoder: Encoder) -> DataFrame:
+    posts = read_table(commit.spark, data_dir, "posts", spread=True).select("id", "text")
+    return save_vectors(commit, encoder.encode(posts, "text").drop("text"), encoder.width)

@@ -1,5 +1,8 @@
 """What several jobs derive from the input tables before they start on their own work."""
 
+from collections.abc import Callable
+from functools import cache
+
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +12,9 @@ from postsift.operators.encoders import MAX_TOKENS, Encoder, TokenMeanEncoder
 from postsift.operators.index import Index, UnsavedIndex
 from postsift.operators.keyword_search import query_terms
 from postsift.operators.serving import SearchService
-from postsift.operators.vector_updates import vectors_for_index
-from postsift.session import side_by_side
+from postsift.operators.vector_updates import encode_documents, vectors_for_index
 from postsift.sources import files
-from postsift.sources.folder import TableFolder
+from postsift.sources.folder import Commit, TableFolder
 from postsift.sources.tables import read_table, table_path
 
 # The width of the vectors in the table token_vectors.
@@ -26,13 +28,19 @@ def post_index(spark: SparkSession, data_dir: str, index_dir: str | None = None)
     return UnsavedIndex(read_table(spark, data_dir, "posts", spread=True))
 
 
-def saved_post_index(folder: TableFolder, data_dir: str, rebuild: bool = False) -> Index:
+def saved_post_index(
+    folder: TableFolder,
+    data_dir: str,
+    rebuild: bool = False,
+    meanwhile: Callable[[Commit], object] | None = None,
+) -> Index:
     """The index in ``folder``, built from ``posts`` if there is none or a new one is asked for."""
     if rebuild or not folder.has(saved_index.POSTINGS):
         posts = read_table(folder.spark, data_dir, "posts", spread=True).drop("place")
+        # Only posts that are added later from the feed have a delivery.
+        posts = posts.selectExpr("*", "bigint(NULL) AS delivery_id")
         with folder.commit() as commit:
-            # Only posts that are added later from the feed have a delivery.
-            saved_index.save_index(commit, posts.selectExpr("*", "bigint(NULL) AS delivery_id"))
+            saved_index.save_index(commit, posts, meanwhile=meanwhile)
     return saved_index.load_index(folder)
 
 
@@ -47,12 +55,9 @@ def search_service(
     folder: TableFolder, data_dir: str, encoder: Encoder | None, syntax: bool = False
 ) -> SearchService:
     """Both engines over the index in ``folder``; what is missing there is built first."""
-    index, encoder = side_by_side(
-        folder.spark,
-        lambda: saved_post_index(folder, data_dir),
-        lambda: encoder or token_encoder(folder.spark, data_dir),
-    )
-    return SearchService(index, vectors_for_index(folder, encoder), encoder, syntax)
+    model = cache(lambda: encoder or token_encoder(folder.spark, data_dir))
+    index = saved_post_index(folder, data_dir, meanwhile=lambda new: encode_documents(new, model()))
+    return SearchService(index, vectors_for_index(folder, model()), model(), syntax)
 
 
 def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
