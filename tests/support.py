@@ -3,7 +3,10 @@
 import datetime
 import math
 import os
+import threading
 import time
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
@@ -95,6 +98,33 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def losing_machines(spark, every: int = 3):
+    """During one in ``every`` Spark jobs of the block, lose all shuffle output made so far.
+
+    The scheduler gets the same news as when a machine dies, and has to run finished stages again.
+    """
+    context, finished, losses = spark.sparkContext, threading.Event(), []
+    host = context._jsc.sc().env().blockManager().blockManagerId().host()
+    scheduler, tracker = context._jsc.sc().dagScheduler(), context.statusTracker()
+
+    def strike():
+        while not finished.wait(0.02):
+            job = max(tracker.getActiveJobsIds(), default=None)
+            if job is not None and (not losses or job >= losses[-1] + every):
+                scheduler.workerRemoved("worker", host, "lost on purpose")
+                losses.append(job)
+
+    with ThreadPoolExecutor(1) as pool:
+        striking = pool.submit(strike)
+        try:
+            yield
+        finally:
+            finished.set()
+    striking.result()
+    assert losses, "no job ran long enough to lose anything"
+
+
 def _plain(value):
     if isinstance(value, datetime.datetime) and value.tzinfo:
         return value.astimezone(datetime.UTC).replace(tzinfo=None)
