@@ -21,7 +21,9 @@ from postsift.session import new_work_folder, scratch_folder, written
 
 _LISTS = "query_id bigint, branch int, hits array<struct<score: bigint, vec_id: bigint>>"
 _ANSWERS = "query_id bigint, rank int, vec_id bigint, score bigint"
-_SCORES_AT_ONCE = 2**20
+_SCORES_AT_ONCE = 2**21
+# A query's scores are first compared by the maxima of runs of this many.
+_RUN = 64
 _LONG = np.iinfo(np.int64)
 
 
@@ -140,9 +142,10 @@ def _search_tile(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     best = np.empty((len(block), min(k + 1, len(shard))), np.int64)
     scores, step = np.empty_like(best), max(_SCORES_AT_ONCE // max(len(shard), 1), 1)
     for at in range(0, len(block) if len(shard) else 0, step):
-        products = (queries[at : at + step] @ candidates.T).clip(_LONG.min, _LONG.max)
-        chosen = _select(products.astype(np.int64), best.shape[1])
-        best[at : at + step], scores[at : at + step] = chosen
+        products = candidates @ queries[at : at + step].T
+        if products.dtype == object:
+            products = products.clip(_LONG.min, _LONG.max).astype(np.int64)
+        best[at : at + step], scores[at : at + step] = _best_of_columns(products, best.shape[1])
     wanted = ids[best] != query_ids[:, None]
     wanted &= wanted.cumsum(axis=1) <= k
     hits = pa.StructArray.from_arrays([scores[wanted], ids[best][wanted]], ["score", "vec_id"])
@@ -151,19 +154,37 @@ def _search_tile(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
 
 
 def _exact_matrices(*sides: pa.ChunkedArray) -> list[np.ndarray]:
-    """Both sides at their common width: as doubles if no sum can round, else as Python integers."""
+    """Both sides at their common width, in the fastest type in which no sum can round."""
     matrices = []
     for values, lengths in map(flat, sides):
         matrices.append(np.zeros((len(lengths), lengths.max(initial=0)), np.int64))
         matrices[-1][np.arange(matrices[-1].shape[1]) < lengths[:, None]] = values
     width = min(matrix.shape[1] for matrix in matrices)
     largest = (max(int(m.max(initial=0)), -int(m.min(initial=0))) for m in matrices)
-    kind = np.float64 if width * math.prod(largest) < 2**53 else object
+    bound = width * math.prod(largest)
+    kind = np.float32 if bound < 2**24 else np.float64 if bound < 2**53 else object
     return [matrix[:, :width].astype(kind) for matrix in matrices]
 
 
+def _best_of_columns(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``_select`` for each column, but most scores are read only once.
+
+    The ``k`` highest lie in the ``k`` runs with the highest maxima, or behind the last whole run.
+    """
+    (count, queries), runs = scores.shape, len(scores) // _RUN
+    if runs <= k:
+        return _select(scores.T, k)
+    peaks = scores[: runs * _RUN].reshape(runs, _RUN, queries).max(axis=1)
+    starts = _RUN * np.sort(_select(peaks.T, k)[0])
+    inside = (starts[:, :, None] + np.arange(_RUN)).reshape(queries, -1)
+    shortlist = np.hstack([inside, np.tile(np.arange(runs * _RUN, count), (queries, 1))])
+    places, values = _select(np.take_along_axis(scores.T, shortlist, 1), k)
+    return np.take_along_axis(shortlist, places, 1), values
+
+
 def _select(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The places and values of the ``k`` highest of each row, best first, ties to the left."""
+    scores = np.ascontiguousarray(scores, np.int64)
     least = np.partition(scores, -k, axis=1)[:, [-k]]
     chosen, tied = scores > least, scores == least
     chosen |= tied & (tied.cumsum(axis=1) <= k - chosen.sum(axis=1, keepdims=True))

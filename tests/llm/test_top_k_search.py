@@ -40,6 +40,24 @@ def test_results_equal_brute_force_among_many_ties(spark, tiling, plans):
     assert not any("Broadcast" in plan or "Cartesian" in plan for plan in plans)
 
 
+@pytest.mark.parametrize("largest", [1, 300, 2**20, 2**40], ids=["ties", "small", "wide", "huge"])
+def test_selection_from_a_long_shard_equals_brute_force(spark, largest):
+    draw = random.Random(largest)
+    candidates = {n: [draw.randint(-largest, largest) for _ in range(3)] for n in range(1_000)}
+    # The best of one query lie side by side, and some of them behind the last whole run.
+    candidates |= {n: [largest] * 3 for n in range(957, 963)}
+    queries = {n: [draw.randint(-9, 9) * min(largest, 999) for _ in range(3)] for n in range(30)}
+    queries |= {958: [1, 1, 1], 2_000: [0, 0, 0]}
+    result = top_k(vectors(spark, queries.items()), vectors(spark, candidates.items()))
+    assert rows(result) == brute_force.nearest(queries, candidates, 5)
+
+
+def test_scores_just_beyond_single_precision_are_exact(spark):
+    queries, others = [(0, [2**12, 1])], [(1, [2**12, 0]), (2, [2**12, 1])]
+    result = top_k(vectors(spark, queries), vectors(spark, others))
+    assert rows(result) == [(0, 1, 2, 2**24 + 1), (0, 2, 1, 2**24)]
+
+
 def test_waves_fill_the_cores_and_copy_a_large_table_only_once():
     tiling = Tiling(tiles_per_core=2)
     assert tiling.waves(blocks=7, shards=3, cores=4) == [range(3), range(3, 6), range(6, 7)]
