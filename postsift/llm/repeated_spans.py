@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from postsift.llm.arrays import offsets_of, replace_ranges
 from postsift.llm.columns import per_row, whole_text, with_fields
-from postsift.operators.joins import hot_keys_of_counts, salted_join
+from postsift.operators.joins import hot_keys, hot_keys_of_counts, salted_join
 from postsift.session import scratch_folder, written
 
 # A sentence ends with its line, at a full-width stop, or at a stop that white space follows.
@@ -33,6 +33,7 @@ _SPANS = "spans array<struct<hash: binary, first: int, stop: int, is_repeat: boo
 _RESULT = """text string, n_sentences bigint, n_removed_sentences bigint, n_removed_chars bigint,
     removed array<struct<start: bigint, end: bigint>>"""
 _LAST_ID = 2**63 - 1
+_TEXT_KEY = ["doc", "version"]
 
 
 @dataclass(frozen=True)
@@ -114,8 +115,9 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     with scratch_folder(docs.sparkSession) as scratch:
         cuts = written(_cuts(keyed, rule, scratch))
     # The cuts grow with the corpus and their files understate their size, so none is broadcast.
-    joined = keyed.join(cuts.hint("merge"), ["doc", "version"], "left")
-    results = with_fields(joined, cut).drop("doc", "version", "cuts")
+    # Repeated rows, and copies without an id, share a key and are spread over all tasks.
+    joined = salted_join(keyed, cuts, _TEXT_KEY, hot_keys(keyed, _TEXT_KEY), "left")
+    results = with_fields(joined, cut).drop(*_TEXT_KEY, "cuts")
     row = F.col("row")
     for name in results.columns[1:]:
         row = row.withField(name, F.col(name))
@@ -125,7 +127,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 def _cuts(keyed: DataFrame, rule: SpanRule, scratch: str) -> DataFrame:
     """``doc, version, cuts``: the spans of each text that are not the first of their kind."""
     hashed = per_row(lambda text: [_hash_spans(text, rule)], _SPANS, whole_text("row.text"))
-    listed = with_fields(keyed, hashed).select("doc", "version", F.inline("spans"))
+    listed = with_fields(keyed, hashed).select(*_TEXT_KEY, F.inline("spans"))
     spans = written(listed, scratch)
     new_in_text = spans.where("NOT is_repeat")
     counted = new_in_text.groupBy("hash").agg(F.min("doc").alias("owner"), F.count("*").alias("n"))
@@ -135,7 +137,7 @@ def _cuts(keyed: DataFrame, rule: SpanRule, scratch: str) -> DataFrame:
     return (
         later.select(*spans.columns)
         .union(spans.where("is_repeat"))
-        .groupBy("doc", "version")
+        .groupBy(*_TEXT_KEY)
         .agg(F.collect_set(F.array("first", "stop")).alias("cuts"))
     )
 

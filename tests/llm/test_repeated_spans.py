@@ -2,8 +2,10 @@ import random
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from postsift.llm.repeated_spans import SpanRule, remove_repeated_spans, sentence_bounds
+from postsift.session import settings
 from tests.llm import brute_force
 from tests.llm.corpus import by_id, documents, prose, words
 
@@ -35,6 +37,19 @@ def test_a_passage_of_most_documents_stays_only_in_the_first(spark):
     assert result == [texts[0], *(f"{prose(n)}\n{prose(f'end{n}')}" for n in range(1, 200))]
 
 
+def test_many_copies_of_one_row_are_cut_in_many_tasks(spark):
+    passage, own = prose("passage", 4), prose("own", 4)
+    copy = F.lit(None).cast("bigint").alias("doc_id"), F.lit(f"{passage} {own}").alias("text")
+    docs = documents(spark, [passage]).union(spark.range(2_400, numPartitions=24).select(*copy))
+    changes = {"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, changes):
+        result = remove_repeated_spans(docs).where("doc_id IS NULL")
+        tasks = result.groupBy(F.spark_partition_id(), "text").count().collect()
+    sizes = [task["count"] for task in tasks]
+    assert {task.text for task in tasks} == {own}
+    assert sum(sizes) == 2_400 and max(sizes) <= 2_400 / 4
+
+
 def test_passages_are_cut_from_text_without_stops(spark):
     passages = [words(f"passage{n}", 51) for n in range(100)]
     around = [([f"a{n}x{m}" for m in range(n % 40)], [f"b{n}"] * (n % 3)) for n in range(200)]
