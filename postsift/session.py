@@ -88,7 +88,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def written(frame: DataFrame, folder: str | None = None) -> DataFrame:
+def written(frame: DataFrame, folder: str | None = None, **options: str) -> DataFrame:
     """Like ``checkpoint``, but as a Parquet table: compressed, and readable column by column.
 
     It also suits loops that join a table with itself, where a checkpoint would keep a size estimate
@@ -96,10 +96,19 @@ def written(frame: DataFrame, folder: str | None = None) -> DataFrame:
     """
     path = f"{folder}/{uuid.uuid4().hex}" if folder else new_work_folder(frame.sparkSession)
     with settings(frame.sparkSession, {_FREE_SHUFFLE_FILES: "true"}):
-        frame.write.parquet(path)
+        frame.write.options(**options).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def large_rows(per_group: int) -> dict[str, str]:
+    """Parquet options for rows of megabytes: writers and readers hold only so many at a time."""
+    return {
+        "parquet.block.row.count.limit": str(per_group),
+        "parquet.page.size.row.check.min": "1",
+        "parquet.enable.dictionary": "false",
+    }
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """A new shared folder for ``written`` tables that are needed only inside the block."""
