@@ -13,10 +13,13 @@ COMMANDS = {
         jobs.report_personal_data,
         jobs.group_near_duplicates,
         jobs.cut_repeated_passages,
+        jobs.collapse_repetitions,
         jobs.report_token_round_trips,
         jobs.report_token_lengths,
         jobs.plan_training_sequences,
+        jobs.store_token_ids,
         jobs.find_nearest_embeddings,
+        jobs.whiten_embeddings,
     )
 }
 

@@ -11,6 +11,12 @@ def offsets_of(lengths: Iterable[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def ranges_of(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each item of consecutive pieces of these lengths, its piece and its place in it."""
+    pieces = np.repeat(np.arange(len(lengths)), lengths)
+    return pieces, np.arange(len(pieces)) - offsets_of(lengths)[pieces]
+
+
 def ragged(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """``values`` cut into lists at ``offsets``."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

@@ -1,6 +1,6 @@
 """Adding computed columns to a table of documents, whichever other columns it has."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -35,6 +35,14 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.select(*other_columns(rows, *names), F.inline(F.array(struct)))
 
 
+def unpacked(results: DataFrame) -> DataFrame:
+    """The fields of the first column, ``row``, with the other columns added or in their place."""
+    row = F.col("row")
+    for name in results.columns[1:]:
+        row = row.withField(name, F.col(name))
+    return results.select(row.alias("row")).select("row.*")
+
+
 def per_slice(compute: Callable[..., Sequence], schema: str, *inputs: Column) -> Column:
     """A struct column made by ``compute``, which maps Arrow arrays to one array per field.
 
@@ -45,8 +53,8 @@ def per_slice(compute: Callable[..., Sequence], schema: str, *inputs: Column) ->
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in _slices(batch):
-                results = zip(compute(*part.flatten()), arrow_fields, strict=True)
+            for part in _slices(batch.field(0), SLICE_BYTES):
+                results = zip(compute(*batch[part].flatten()), arrow_fields, strict=True)
                 arrays = [pa.array(values, field.type) for values, field in results]
                 yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
 
@@ -62,9 +70,15 @@ def per_row(compute: Callable[..., tuple], schema: str, *inputs: Column) -> Colu
     )
 
 
-def _slices(batch: pa.StructArray) -> Iterator[pa.StructArray]:
-    first = batch.field(0)
-    measure = pc.list_value_length if pa.types.is_list(first.type) else pc.binary_length
-    filled = np.cumsum(measure(first).fill_null(0).to_numpy(), dtype=np.int64) // SLICE_BYTES
-    for start, end in pairwise([*np.flatnonzero(np.diff(filled, prepend=-1)), len(batch)]):
-        yield batch[start:end]
+def in_slices(
+    batches: Iterable[pa.RecordBatch], name: str, size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that the column ``name`` has about ``size`` bytes or items in each."""
+    return (batch[part] for batch in batches for part in _slices(batch[name], size))
+
+
+def _slices(values: pa.Array, size: int) -> Iterator[slice]:
+    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    filled = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64) // size
+    for start, end in pairwise([*np.flatnonzero(np.diff(filled, prepend=-1)), len(values)]):
+        yield slice(start, end)

@@ -10,9 +10,14 @@ from postsift.llm.jaccard_join import JaccardJoin
 from postsift.llm.lexicon_learning import MAX_EXAMPLES, learn_lexicon
 from postsift.llm.license_rules import BASE_RULES, RULES
 from postsift.llm.licenses import scan_licenses
+from postsift.llm.periodic_runs import RunSearch
 from postsift.llm.personal_data import RECOGNIZERS, find_personal_data
+from postsift.llm.planes import PlaneCodec
 from postsift.llm.repeated_spans import remove_repeated_spans
+from postsift.llm.token_store import TokenStore
 from postsift.llm.toxicity import score_toxicity
+from postsift.llm.whitening import Whitening, distinct_vectors
+from postsift.session import new_work_folder, scratch_folder
 from postsift.sources.tables import read_parquet, table_path
 
 SCHEMAS = {
@@ -31,6 +36,42 @@ def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_spans(read_documents(spark, data_dir).select("doc_id", "text"))
 
 
+def collapse_repetitions(
+    spark: SparkSession, data_dir: str, min_repeats: int = 4, min_words: int = 6
+) -> DataFrame:
+    """Each document's periodic runs, and its text with only the first period of each."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return RunSearch(min_repeats, min_words).collapse(docs).drop("text")
+
+
+def summarise_runs(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs, its longest, and digests of its runs and remaining words.
+
+    Of equally long runs the first counts, and then the one of least period. ``exponent_milli`` is
+    how many thousandths of its period it holds. A document without runs has nulls there.
+    """
+
+    def line(run: Column) -> Column:
+        return F.format_string("%d,%d,%d\n", run.start, run.length, run.period)
+
+    longest = F.get("runs", F.expr("int(array_position(runs.length, array_max(runs.length))) - 1"))
+    words = F.trim(F.regexp_replace("collapsed", r"[\t-\r ]{2,}+|[\t-\r]", " "))
+    return (
+        RunSearch()
+        .collapse(docs.select("doc_id", "text"))
+        .withColumn("longest", longest)
+        .select(
+            "doc_id",
+            F.size("runs").cast("bigint").alias("n_runs"),
+            *("longest.start", "longest.length", "longest.period"),
+            F.expr("1000 * longest.length DIV longest.period").alias("exponent_milli"),
+            F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+            F.sha2(words, 256).alias("collapsed_sha256"),
+            "n_dropped_words",
+        )
+    )
+
+
 def report_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document names.
 
@@ -119,6 +160,44 @@ def find_nearest_embeddings(
     return top_k_search.top_k(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
 
 
+def whiten_embeddings(spark: SparkSession, data_dir: str, components: int = 4) -> DataFrame:
+    """Each usable embedding's whitened coordinate on each of the leading components.
+
+    The fit covers the ``n`` distinct quantised vectors. ``deviation`` is a vector's squared distance
+    from their mean, times n squared; it is exact, or null beyond 64 bits. ``explained`` is the
+    component's share of the variance, and ``identity_error`` tells how white the result is.
+    """
+    vectors = top_k_search.quantize(_read(spark, data_dir, "embeddings"))
+    with scratch_folder(spark) as scratch:
+        distinct = distinct_vectors(vectors, scratch)
+        fitted = Whitening.fit(distinct, components)
+        error = fitted.identity_error(distinct)
+    sums = F.expr(f"try_cast(array({', '.join(map(str, fitted.sums))}) AS array<bigint>)")
+    n = F.lit(fitted.n).cast("bigint")
+
+    def centred(entry: Column, total: Column) -> Column:
+        return F.try_subtract(F.try_multiply(n, F.zeroifnull(entry)), total)
+
+    def add_square(squares: Column, entry: Column) -> Column:
+        return F.try_add(squares, F.try_multiply(entry, entry))
+
+    deviation = F.aggregate(F.zip_with("vector", sums, centred), F.expr("0L"), add_square)
+    explained = F.lit(fitted.explained.tolist()).cast("array<double>")
+    return (
+        fitted.transform(vectors.withColumn("deviation", deviation))
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            n.alias("n"),
+            "deviation",
+            "whitened",
+            explained[F.col("place")].alias("explained"),
+            F.lit(error).alias("identity_error"),
+        )
+    )
+
+
 def report_token_round_trips(
     spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
 ) -> DataFrame:
@@ -132,6 +211,20 @@ def report_token_round_trips(
     )
 
 
+def store_token_ids(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer_path: str | None = None,
+    out_dir: str | None = None,
+    plane_bits: int = PlaneCodec.plane_bits,
+) -> DataFrame:
+    """Write all documents' ids to a new store, and read back where each lies and its checksum."""
+    docs, tokenizer = _read(spark, data_dir, "documents"), tokens.load_tokenizer(spark, tokenizer_path)
+    path, codec = out_dir or new_work_folder(spark), PlaneCodec(plane_bits=plane_bits)
+    stored = TokenStore.write(docs, tokenizer, path, codec).documents()
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def plan_training_sequences(
     spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
 ) -> DataFrame:

@@ -3,6 +3,8 @@
 import re
 from itertools import combinations
 
+import numpy as np
+
 
 def jaccard_components(docs: list[tuple], width: int = 5, percent: int = 80) -> list[tuple]:
     """``doc_id, n_shingles, component_id, n_links`` from comparing all pairs."""
@@ -104,3 +106,29 @@ def first_fit(lengths: list[int], capacity: int) -> list[tuple[int, int]]:
         places.append((chosen, used[chosen]))
         used[chosen] += length
     return places
+
+
+def periodic_runs(words: list, min_repeats: int = 4, min_words: int = 6) -> list[tuple]:
+    """``start, period, length`` of every run, by comparing the words with each of their shifts."""
+    runs, codes = {}, np.unique(np.array(words, object), return_inverse=True)[1]
+    for period in range(1, len(words) // min_repeats + 1):
+        equal = np.concatenate([[False], codes[period:] == codes[:-period], [False]])
+        for start, stop in np.flatnonzero(np.diff(equal)).reshape(-1, 2).tolist():
+            if stop - start + period >= max(min_words, min_repeats * period):
+                runs.setdefault((start, stop - start + period), period)
+    return sorted((start, period, length) for (start, length), period in runs.items())
+
+
+def without_runs(words: list, runs: list[tuple]) -> list:
+    gone = {at for start, period, length in runs for at in range(start + period, start + length)}
+    return [word for at, word in enumerate(words) if at not in gone]
+
+
+def characteristic_polynomial(matrix: np.ndarray) -> list[int]:
+    """By the recurrence of Faddeev and LeVerrier, in Python's integers."""
+    identity = np.eye(len(matrix), dtype=int).astype(object)
+    coefficients, product = [1], 0 * identity
+    for step in range(1, len(matrix) + 1):
+        product = matrix @ (product + coefficients[-1] * identity)
+        coefficients.append(-product.trace() // step)
+    return coefficients

@@ -12,6 +12,9 @@ JOBS = [
     jobs.report_token_lengths,
     jobs.group_near_duplicates,
     jobs.find_nearest_embeddings,
+    jobs.collapse_repetitions,
+    jobs.store_token_ids,
+    jobs.whiten_embeddings,
     corpus_pipeline.run,
 ]
 

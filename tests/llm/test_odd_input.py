@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from postsift.llm import personal_data, quality, tokens
 from postsift.llm.licenses import scan_licenses
+from postsift.llm.periodic_runs import RunSearch
 from postsift.llm.repeated_spans import remove_repeated_spans
 from postsift.llm.toxicity import score_toxicity
 from tests.llm.corpus import documents, prose
@@ -14,7 +15,7 @@ from tests.support import assert_same_rows, rows
 # Names that operators return or use on the way, and some that need quoting.
 CLASHING = """row key rest copy doc version cuts spans ids score n_words hits matches kept digest
     detections failed_bits n_tokens removed original piece length start offset _salt a.b c`d
-    """.split()
+    runs collapsed""".split()
 
 OPERATORS = {
     "encode": tokens.encode,
@@ -25,6 +26,7 @@ OPERATORS = {
     "find_personal_data": lambda docs, _: personal_data.find_personal_data(docs),
     "redact_personal_data": lambda docs, _: personal_data.redact_personal_data(docs),
     "remove_repeated_spans": lambda docs, _: remove_repeated_spans(docs),
+    "collapse_runs": lambda docs, _: RunSearch().collapse(docs),
 }
 
 
