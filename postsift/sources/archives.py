@@ -1,11 +1,11 @@
 """Post archives: files that each hold one JSON array of posts, unless they are damaged.
 
 Spark's JSON reader would accept the first of two arrays, and a number where a text belongs, without
-notice. So each file is read whole and checked against the declared record type. A JSON array
-cannot be split, so one task cuts a file into its elements; all later work is done per element.
+notice, and it gives a whole array to one task. So files of any size are first cut into runs of
+elements (``array_splits``). Each run is parsed strictly and checked against the declared record
+type, and the outcomes of its runs then decide what a file yields.
 
-The stores that the collector and the repair job write are read as well. Their files hold one post
-per line, so they can be of any size.
+The stores that the collector and the repair job write, with one post per line, are read as well.
 """
 
 import json
@@ -13,14 +13,16 @@ import re
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type
 
 from postsift.functions import json_values
 from postsift.functions.binding import computed_once, let
-from postsift.session import checkpoint, few_listing_tasks, require_settings
-from postsift.sources import files
+from postsift.operators.joins import lookup_join, measure
+from postsift.session import checkpoint, few_listing_tasks, require_settings, scratch_folder
+from postsift.sources import array_splits, files
 from postsift.sources.folder import TableFolder
 from postsift.sources.post_store import STORE
 
@@ -42,11 +44,14 @@ DOCUMENT_COLUMNS = ("id", "created_at", "author_id", "text", "hashtags", "place_
 _LINES_GLOB = "{*.jsonl,part-*-c[0-9]*.json}"
 _LINES_NAME = r"^(.*\.jsonl|part-.*-c[0-9].*\.json)$"
 
-# What may stand before the first element of a file, and between two elements.
+# What may stand before the first element of a file, between two elements, and after the last.
 _SPACE = r"[ \t\r\n]*"
 _OPENING = rf"(?:{_SPACE}\[{_SPACE}\])*+{_SPACE}\[{_SPACE}"
 _BEFORE_FIRST = re.compile(_OPENING)
 _BETWEEN = re.compile(rf"{_SPACE}(?:,{_SPACE}|\]{_OPENING})")
+_AFTER_LAST = re.compile(rf"{_SPACE}\](?:{_SPACE}\[{_SPACE}\])*+{_SPACE}\Z")
+
+_SALVAGED = pa.struct({"elements": pa.list_(pa.string()), "intact": pa.bool_()})
 
 
 @dataclass(frozen=True)
@@ -57,11 +62,14 @@ class Archives:
 
     @classmethod
     def parse(cls, bodies: DataFrame, salvage: bool = False) -> "Archives":
-        """Parse ``bodies(file_id, body, ...)`` once.
+        """Parse ``bodies(file_id, body)`` once.
 
         With ``salvage``, a damaged file yields the elements that were complete before the damage.
         """
-        return cls(_judged(_array_elements(bodies, salvage)))
+        with scratch_folder(bodies.sparkSession) as scratch:
+            runs = array_splits.runs_of_bodies(bodies, scratch)
+            elements = _judged(_array_elements(runs.rows, salvage))
+        return cls(_by_file(elements, ["file_id"], runs.any_cut, salvage))
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, salvage: bool = False) -> "Archives":
@@ -72,17 +80,16 @@ class Archives:
         tables = TableFolder(spark, folder)
         paths = tables.paths(STORE) if tables.has(STORE) else [folder]
         with few_listing_tasks(spark):
-            every = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+            every = array_splits.read_stretches(spark, paths)
             lines = spark.read.text(paths, pathGlobFilter=_LINES_GLOB, recursiveFileLookup=True)
         arrays = every.where(~F.col("_metadata.file_name").rlike(_LINES_NAME))
-        # A file may be cut in the middle of a character.
-        body = F.make_valid_utf8(F.col("content").cast("string")).alias("body")
         labels = _labels(F.input_file_name())
-        elements = _judged(
-            _array_elements(arrays.select(*labels, body), salvage).unionByName(
-                _line_elements(lines.select(*labels, F.make_valid_utf8("value").alias("line")))
-            )
-        )
+        of_lines = _line_elements(lines.select(*labels, F.make_valid_utf8("value").alias("line")))
+        with scratch_folder(spark) as scratch:
+            runs = array_splits.runs_of_files(arrays, scratch)
+            named = runs.rows.select(*_labels(F.col("path")), "file", "run", "body")
+            of_arrays = _array_elements(named, salvage)
+            elements = _judged(of_arrays.unionByName(of_lines, allowMissingColumns=True))
         # Spark lists a file of no bytes but gives no row for it, and it must not vanish unreported.
         unseen = (
             files.listed_by(every)
@@ -90,7 +97,8 @@ class Archives:
             .join(elements.where("pos IS NULL OR pos = 0"), "path", "left_anti")
             .select(*_labels(F.col("path")), F.lit("empty file").alias("damage"))
         )
-        return cls(elements.unionByName(unseen, allowMissingColumns=True))
+        seen = _by_file(elements, ["file_id", "path"], runs.any_cut, salvage)
+        return cls(seen.unionByName(unseen, allowMissingColumns=True))
 
     def posts(self) -> DataFrame:
         """The good records: ``file_id, pos``, the post, and whether the file was ``repaired``."""
@@ -120,21 +128,54 @@ def _labels(path: Column) -> list[Column]:
     return [F.coalesce(named, F.xxhash64(path)).alias("file_id"), path.alias("path")]
 
 
-def _array_elements(bodies: DataFrame, salvage: bool) -> DataFrame:
+def _array_elements(runs: DataFrame, salvage: bool) -> DataFrame:
+    """Each run's elements and ``damage``. It is ``intact`` if it can be read to its end."""
     whole = json_values.parse_whole_array(F.col("body"))
-    parsed = bodies.select("*", computed_once(whole=whole))
-    elements = F.col("whole")
+    parsed = runs.select("*", computed_once(whole=whole))
+    elements, intact = F.col("whole"), F.isnotnull("whole")
     if salvage:
-        damaged_body = F.when(F.isnull("whole"), F.col("body"))
-        parsed = parsed.withColumn("salvaged", F.arrow_udf(_salvage, "array<string>")(damaged_body))
-        elements = F.coalesce("whole", F.transform("salvaged", lambda t: F.try_parse_json(t)))
+        salvaged = F.arrow_udf(_salvage, from_arrow_type(_SALVAGED))(F.when(~intact, F.col("body")))
+        parsed = parsed.withColumn("salvaged", salvaged)
+        elements = F.expr("coalesce(whole, transform(salvaged.elements, e -> try_parse_json(e)))")
+        intact |= F.col("salvaged.intact")
+    own = F.when(F.col("run") > 0, F.slice(elements, 2, 2**30)).otherwise(elements)
     damage = F.when(F.col("body").rlike(r"\S"), "not one JSON array").otherwise("empty file")
-    labels = [name for name in bodies.columns if name != "body"]
-    listed = parsed.select(
-        *labels, F.when(F.isnull("whole"), damage).alias("damage"), elements.alias("elements")
-    ).select(*labels, "damage", F.posexplode_outer("elements").alias("pos", "element"))
-    # One file may hold most of the records, so they are dealt out before they are checked.
-    return listed.hint("rebalance").withColumn("line", F.lit(None).cast("string"))
+    labels = [name for name in runs.columns if name != "body"]
+    outcome = computed_once(damage=F.when(F.isnull("whole"), damage), intact=intact, elements=own)
+    listed = parsed.select(*labels, outcome).select(
+        *labels, "damage", "intact", F.posexplode_outer("elements").alias("pos", "element")
+    )
+    return listed.withColumn("line", F.lit(None).cast("string"))
+
+
+def _by_file(elements: DataFrame, labels: list[str], any_cut: bool, salvage: bool) -> DataFrame:
+    """Give the elements of each run the ``pos`` and ``damage`` that they have in the whole file.
+
+    Damage anywhere costs a file all its runs or, with ``salvage``, those after the first error.
+    """
+    columns = [name for name in elements.columns if name not in ("file", "run", "intact")]
+    if not any_cut:
+        return elements.select(*columns)
+    file = Window.partitionBy("file")
+    earlier = file.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    damage = F.max("damage").over(file)
+    counts = F.count_if(~F.col("intact")).over(earlier) == 0 if salvage else damage.isNull()
+    verdicts = measure(
+        elements.where(F.isnotnull("run"))
+        .groupBy(*labels, "file", "run", "damage", "intact")
+        .agg(F.count("pos").alias("n"))
+        .withColumns({"verdict": damage, "counts": counts, "before": F.sum("n").over(earlier)})
+        .withColumn("yields", F.bool_or(F.col("counts") & (F.col("n") > 0)).over(file))
+    )
+    of_runs = verdicts.narrowed(lambda rows: rows.drop(*labels, "damage", "intact", "n", "yields"))
+    pos = (F.col("pos") + F.zeroifnull("before")).cast("int")
+    counted = (
+        lookup_join(elements, of_runs, ["file", "run"], "left")
+        .where("run IS NULL OR (counts AND pos IS NOT NULL)")
+        .withColumns({"pos": pos, "damage": F.coalesce("verdict", "damage")})
+    )
+    barren = verdicts.frame.where("run = 0 AND NOT yields").selectExpr(*labels, "verdict AS damage")
+    return counted.select(*columns).unionByName(barren, allowMissingColumns=True)
 
 
 def _line_elements(lines: DataFrame) -> DataFrame:
@@ -178,15 +219,17 @@ def _record(element: Column, is_line: Column) -> Column:
 
 
 def _salvage(bodies: pa.Array) -> pa.Array:
-    salvaged = (complete_elements(body) if body else None for body in bodies.to_pylist())
-    return pa.array(salvaged, pa.list_(pa.string()))
+    return pa.array((complete_elements(body or "") for body in bodies.to_pylist()), _SALVAGED)
+
 
+def complete_elements(body: str) -> tuple[list[str], bool]:
+    """The JSON text of each element of back-to-back arrays, up to the first syntax error.
 
-def complete_elements(body: str) -> list[str]:
-    """The JSON text of each element of back-to-back arrays, up to the first syntax error."""
+    Beside them stands whether there were any, and no error.
+    """
     # Numbers stay text, and int() rejects the NaN and Infinity that Python alone would accept.
     decoder = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=int)
-    elements, gap = [], _BEFORE_FIRST.match(body)
+    elements, end, gap = [], None, _BEFORE_FIRST.match(body)
     while gap:
         try:
             _, end = decoder.raw_decode(body, gap.end())
@@ -194,4 +237,4 @@ def complete_elements(body: str) -> list[str]:
             break
         elements.append(body[gap.end() : end])
         gap = _BETWEEN.match(body, end)
-    return elements
+    return elements, bool(elements and _AFTER_LAST.match(body, end))
