@@ -1,4 +1,4 @@
-"""Strict JSON reading.
+"""Strict JSON reading, and indented writing.
 
 Left to itself, ``from_json`` ignores whatever follows the first value and turns a number into a
 string on request. Telling damaged input from sound input needs both to be noticed.
@@ -10,6 +10,11 @@ from pyspark.sql import types as T
 
 from postsift.functions.binding import let
 
+INDENT = "    "
+
+# A string, an empty object or list, a sign, or any other value.
+_TOKEN = r""""(?:[^"\\]++|\\.)*+"|[{\[]\s*+[}\]]|[{}\[\],:]|[^\s{}\[\],:]++"""
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # The variant types that each declared scalar type accepts.
@@ -64,3 +69,27 @@ def typed(value: Column, declared: T.DataType) -> Column:
             lambda items: F.when(F.forall(items, F.isnotnull), items),
         )
     return F.when(F.schema_of_variant(value).rlike(_ACCEPTED[declared]), value.try_cast(declared))
+
+
+def as_json(value: Column) -> Column:
+    """Any value, null included, as JSON text in which non-ASCII characters stay as they are."""
+    return let(F.to_json(F.array(value)), lambda text: text.substr(F.lit(2), F.length(text) - 2))
+
+
+def new_line(depth: Column | int) -> Column:
+    return F.concat(F.lit("\n"), F.repeat(F.lit(INDENT), depth))
+
+
+def indented(text: Column, depth: int) -> Column:
+    """Valid JSON with one member per line, for a value at that depth. Values keep their spelling."""
+
+    def add(done: Column, token: Column) -> Column:
+        opens, closes = token.isin("{", "["), token.isin("}", "]")
+        level = done.level + opens.cast("int") - closes.cast("int")
+        before = F.when(closes, new_line(level))
+        after = F.when(opens | (token == ","), new_line(level)).when(token == ":", " ")
+        longer = F.concat_ws("", done.text, before, token, after)
+        return F.struct(longer.alias("text"), level.alias("level"))
+
+    start = F.struct(F.lit("").alias("text"), F.lit(depth).alias("level"))
+    return F.aggregate(F.regexp_extract_all(text, F.lit(_TOKEN), 0), start, add).text
