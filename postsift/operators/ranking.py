@@ -30,21 +30,23 @@ def top_k(
     """The first ``k`` rows of each group, with their ``rank`` from 1.
 
     The column ``own_k`` may give a group a smaller number. At any depth, each task shuffles only
-    its own first rows of a group. Long lists are then merged by a sort that all tasks share.
+    its own first rows of a group. Long lists are trimmed to each group's own number, and are then
+    merged by a sort that all tasks share.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
     limit = F.least(F.col(own_k), F.lit(k)) if own_k else F.lit(k)
-    if own_k or k > SHORT_LIST:
-        rows = first_in_each_task(rows, by, order, limit)
     if k <= SHORT_LIST and not (by or own_k):
         # Each task sends its own first k rows, and these are merged into one sorted partition.
         first = rows.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
         return first.withColumn("rank", (F.monotonically_increasing_id() + 1).cast("int"))
     if k <= SHORT_LIST:
         rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-        return rows.withColumn("rank", rank).where(F.col("rank") <= limit)
-    numbered, before = number_rows(checkpoint(rows), [*by, *order]), F.lit(0)
+        # Only a literal limit makes Spark trim each task's rows before the shuffle.
+        first = rows.withColumn("rank", rank).where(F.col("rank") <= k)
+        return first.where(F.col("rank") <= limit) if own_k else first
+    trimmed = checkpoint(first_in_each_task(rows, by, order, limit))
+    numbered, before = number_rows(trimmed, [*by, *order]), F.lit(0)
     if by:
         starts = numbered.groupBy(*by).agg((F.min("ordinal") - 1).alias("_before"))
         numbered, before = lookup_join(numbered, starts, by), F.col("_before")

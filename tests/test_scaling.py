@@ -90,6 +90,13 @@ def test_each_group_is_trimmed_to_its_own_depth_before_any_shuffle(spark):
         assert rows(trimmed.groupBy("part").count()) == [(0, 20), (1, 6000), (None, 20)]
 
 
+def test_short_lists_of_different_depths_are_trimmed_by_spark_itself(spark):
+    table = spark.range(100).selectExpr("id % 2 AS part", "id", "1 + id % 2 AS depth")
+    best = top_k(table, ["part"], ["id"], 50, own_k="depth").select("id")
+    assert re.search(r"WindowGroupLimit .* Partial", plan_of(best)) and "Arrow" not in plan_of(best)
+    assert rows(best) == [(0,), (1,), (3,)]
+
+
 @pytest.mark.parametrize("count", [20_000, 200_000])
 def test_a_deep_vector_search_sorts_as_many_rows_however_many_vectors(spark, monkeypatch, count):
     sorted_rows = []
