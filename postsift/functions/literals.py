@@ -1,6 +1,10 @@
-"""Lists of keys as filters that Parquet can use to skip pages."""
+"""Lists of keys in plans: as filters that let Parquet skip pages, and as tables to search."""
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Up to this many keys are put into a filter on a scan; more are found by a join alone.
 MAX_FILTER_KEYS = 5000
@@ -21,3 +25,19 @@ def is_one_of(name: str, keys: Iterable[str | int], per_list: int = KEYS_PER_LIS
     ]
     lists = (", ".join(literals[at : at + per_list]) for at in range(0, len(literals), per_list))
     return f"({' OR '.join(f'{name} IN ({listed})' for listed in lists) or 'false'})"
+
+
+def text_array(texts: Sequence[str]) -> Column:
+    """A literal list of texts, sent as one that Spark parses while it plans."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
+def place_among(sorted_texts: Sequence[str], text: Column) -> Column:
+    """How many of the texts do not sort after ``text``, by binary search; 0 if that is null."""
+
+    def advance(count: Column, step: Column) -> Column:
+        is_passed = F.get(text_array(sorted_texts), count + step - 1) <= text
+        return F.when(is_passed, count + step).otherwise(count)
+
+    steps = [1 << bit for bit in reversed(range(len(sorted_texts).bit_length() or 1))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)

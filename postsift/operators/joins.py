@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,8 +50,12 @@ def measure(frame: DataFrame | Measured, **totals: str) -> Measured:
     seen = Observation()
     pinned = checkpoint(frame.observe(seen, *(F.expr(f"{v} AS {k}") for k, v in wanted.items())))
     found = seen.get
-    limit = int(frame.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
-    return Measured(pinned, found["rows"], found["bytes"] <= limit, found)
+    is_small = found["bytes"] <= broadcast_limit(frame.sparkSession)
+    return Measured(pinned, found["rows"], is_small, found)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
 
 
 def lookup_join(

@@ -60,6 +60,10 @@ class Snapshot:
         """Small JSON values that belong to the tables, such as a running total."""
         return self._state["facts"]
 
+    def frozen(self) -> "Snapshot":
+        """The tables as they are now, whatever is committed later."""
+        return Snapshot(self.spark, self.path, copy.deepcopy(self._state))
+
     def has(self, name: str) -> bool:
         return name in self._state["tables"]
 

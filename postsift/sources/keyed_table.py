@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 class KeyedTable:
     """How the rows of one key combine, in whatever order and batches they arrive.
 
-    The columns in ``sums`` add up. All others come from the row with the largest ``latest``
-    column, or else the smallest ``earliest`` column. ``Commit.merge`` writes only the new rows,
-    so it costs the same however large the table has grown; reading combines them with the old.
+    The columns in ``sums`` add up, and those in ``maxima`` keep their largest value. All others
+    come from the row with the largest ``latest`` column, or else the smallest ``earliest`` column.
+    ``Commit.merge`` writes only the new rows, so it costs the same however large the table has
+    grown; reading combines them with the old.
     """
 
     name: str
     keys: Sequence[str]
     sums: Sequence[str] = ()
+    maxima: Sequence[str] = ()
     latest: str | None = None
     earliest: str | None = None
 
@@ -32,14 +34,16 @@ class KeyedTable:
     def combine(self, rows: DataFrame) -> DataFrame:
         """Reduce rows to one per key."""
         totals = [F.sum(name).alias(name) for name in self.sums]
-        others = [name for name in rows.columns if name not in (*self.keys, *self.sums)]
+        totals += [F.max(name).alias(name) for name in self.maxima]
+        combined = [*self.keys, *self.sums, *self.maxima]
+        others = [name for name in rows.columns if name not in combined]
         if not others:
             return rows.groupBy(*self.keys).agg(*totals).select(*rows.columns)
         pick = F.max_by if self.latest else F.min_by
         # Inside a struct a null sorts first; on its own it would hide the row from the aggregate.
         winner = pick(F.struct(*others), F.struct(self.latest or self.earliest)).alias("winner")
         grouped = rows.groupBy(*self.keys).agg(winner, *totals)
-        return grouped.select(*self.keys, *self.sums, "winner.*").select(*rows.columns)
+        return grouped.select(*combined, "winner.*").select(*rows.columns)
 
     def tidied(self, rows: DataFrame) -> DataFrame:
         """Combined and sorted, so that a reader of some keys can skip the pages of the others."""
