@@ -6,6 +6,37 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from postsift.functions.binding import let
+
+# Terms are indexed by their pieces of up to this many code points, with a mark at either end.
+GRAM_LENGTH = 3
+_START, _END = "\x02", "\x03"
+
+# Parts of a regular expression that stand for one unknown character: a class, or a simple escape.
+_CLASS = r"\[\^?+\]?+(?:\[:\^?\w+:\]|\\.|[^\]])*+\]"
+_ESCAPE = r"\\(?:[pP]\{[^}]*\}|[dDsSwW\p{Punct}])"
+_INNER_GROUP = r"\((?:\?:|(?!\?))[^()\\]*+\)"
+_NO_LITERAL = r"(?s).(?:[?*+]|\{[^}]*\})++|[.^$]"
+_GROUP_DEPTH = 3
+
+
+def grams(term: Column) -> Column:
+    """The distinct pieces under which a term is indexed."""
+    lengths = range(1, GRAM_LENGTH + 1)
+    return F.array_distinct(F.concat(*(_pieces(_marked(term), length) for length in lengths)))
+
+
+def required_grams(literals: Column) -> Column:
+    """Grams that a term has if it holds all the literals; at the least, one that every term has."""
+
+    def longest_pieces(literal: Column) -> Column:
+        is_long = F.length(literal) > GRAM_LENGTH
+        return F.when(is_long, _pieces(literal, GRAM_LENGTH)).otherwise(F.array(literal))
+
+    pieces = F.flatten(F.transform(literals, longest_pieces))
+    telling = F.array_except(pieces, F.lit(["", _START, _END]))
+    return let(telling, lambda known: F.when(F.size(known) == 0, F.lit([_START])).otherwise(known))
+
 
 def wildcard_regex(pattern: Column) -> Column:
     """A Java expression for a whole term: ``?`` is one code point and ``*`` any number.
@@ -18,15 +49,22 @@ def wildcard_regex(pattern: Column) -> Column:
     return F.concat(F.lit(r"(?s)\A"), F.replace(inner, F.lit("*"), F.lit(".*")), F.lit(r"\z"))
 
 
-def wildcard_start(pattern: Column) -> Column:
-    """Text with which every term that fits a wildcard pattern starts."""
-    return F.regexp_extract(pattern, r"\A[^*?]*", 0)
+def wildcard_literals(pattern: Column) -> Column:
+    """Texts that every term holds, its end marks included, if it fits a wildcard pattern."""
+    return F.split(_marked(pattern), r"[*?]")
+
 
+def regex_literals(pattern: Column) -> Column:
+    """Like ``wildcard_literals`` for a regular expression, which may give none.
 
-def regex_start(pattern: Column) -> Column:
-    """Text with which every term that fits a regular expression starts; often empty."""
-    unrepeated = F.regexp_extract(pattern, r"\A[\p{L}\p{N}_]*(?![?*{])", 0)
-    return F.when(pattern.contains("|"), "").otherwise(unrepeated)
+    They are what stands outside all groups and classes and is not repeated. An expression with
+    flags, other escapes or a choice at its top level is not looked into.
+    """
+    plain = F.regexp_replace(pattern, f"(?s){_ESCAPE}|{_CLASS}", ".")
+    for _ in range(_GROUP_DEPTH):
+        plain = F.regexp_replace(plain, _INNER_GROUP, ".")
+    understood = let(plain, lambda text: F.when(text.rlike(r"[\\()|]"), ".").otherwise(text))
+    return F.split(_marked(understood), _NO_LITERAL)
 
 
 def fits_regex(term: Column, pattern: Column) -> Column:
@@ -38,6 +76,14 @@ def fits_regex(term: Column, pattern: Column) -> Column:
     return F.arrow_udf(_fits_regex, "boolean")(term, pattern)
 
 
+def _marked(text: Column) -> Column:
+    return F.concat(F.lit(_START), text, F.lit(_END))
+
+
+def _pieces(text: Column, length: int) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))."), 1)
+
+
 def _fits_regex(terms: pa.Array, patterns: pa.Array) -> pa.Array:
     fits = np.zeros(len(terms), dtype=bool)
     rows = pa.table({"pattern": patterns, "row": np.arange(len(terms))})

@@ -1,9 +1,11 @@
 """What one term contributes to the score of one field of one document.
 
-A similarity is a Column over a matched posting: ``tf`` occurrences in a field of ``len`` tokens,
-``df`` documents holding the term, and ``n`` documents of ``avg_len`` tokens having that field.
+Scores are Columns over a matched posting: ``tf`` occurrences in a field of ``len`` tokens, ``df``
+documents holding the term, and ``n`` documents of ``avg_len`` tokens having that field.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,18 @@ _LENGTH_OFFSET = 24
 _LENGTH_BITS = 4
 
 
+class Similarity(NamedTuple):
+    """A posting's ``score``, and a ``ceiling`` that no posting of its term exceeds.
+
+    The ceiling is a Column over the term's statistics, among them its largest ``tf`` as ``max_tf``
+    and its largest ``tf / len`` as ``max_share``. Only a score that is never negative may have one,
+    and without one a search cannot be pruned.
+    """
+
+    score: Column
+    ceiling: Column | None = None
+
+
 def idf(df: Column, n: Column) -> Column:
     """The rarity of a term that ``df`` of ``n`` documents hold; never below 1."""
     return 1 + F.ln((n + 1) / (df + 1))
@@ -24,14 +38,23 @@ def one_byte_length(length: Column) -> Column:
     return F.when(rest < 2**_LENGTH_BITS, length).otherwise(length - rest % step)
 
 
-def tfidf(quantize: bool = False) -> Column:
+def tfidf(quantize: bool = False) -> Similarity:
     """Classic TF-IDF, optionally over one-byte lengths."""
     length = one_byte_length(F.col("len")) if quantize else F.col("len")
-    return F.sqrt(F.col("tf") / length) * idf(F.col("df"), F.col("n"))
+    least_kept = 1 - 2 / 2**_LENGTH_BITS if quantize else 1
+    rarity = idf(F.col("df"), F.col("n"))
+    ceiling = F.sqrt(F.col("max_share") / least_kept) * rarity
+    return Similarity(F.sqrt(F.col("tf") / length) * rarity, ceiling)
 
 
-def bm25(k1: float = 1.4, b: float = 0.4) -> Column:
+def bm25(k1: float = 1.4, b: float = 0.4) -> Similarity:
     """BM25 (Robertson and Zaragoza, 2009) with an inverse document frequency above zero."""
-    tf, df = F.col("tf"), F.col("df")
-    rarity = F.ln(1 + (F.col("n") - df + 0.5) / (df + 0.5))
-    return rarity * tf / (tf + k1 * (1 - b + b * F.col("len") / F.col("avg_len")))
+    rarity = F.ln(1 + (F.col("n") - F.col("df") + 0.5) / (F.col("df") + 0.5))
+
+    def score(tf: Column, length: Column) -> Column:
+        return rarity * tf / (tf + k1 * (1 - b + b * length / F.col("avg_len")))
+
+    # With the usual settings, the score rises with both tf and tf / len.
+    ceiling = score(F.col("max_tf"), F.col("max_tf") / F.col("max_share"))
+    is_usual = k1 >= 0 and 0 <= b <= 1
+    return Similarity(score(F.col("tf"), F.col("len")), ceiling if is_usual else None)

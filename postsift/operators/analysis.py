@@ -1,6 +1,6 @@
 """From posts to tokens and postings. Nothing here shuffles the posts."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,9 @@ Fields = Mapping[str, Column]
 # and "match every post" an ordinary term lookup.
 WHOLE_FIELD = ""
 
+# No analyzer leaves this in a token, so two neighbouring words joined by it can be a term too.
+PAIR_JOINT = "\x1f"
+
 
 def post_fields(analyzer: Callable[[Column], Column] = standard_tokens) -> dict[str, Column]:
     """The two searchable fields of a post. An analyzer turns a text into an array of tokens."""
@@ -46,13 +49,47 @@ def build_postings(
     A field's tokens are sorted inside its own row and cut into runs of equal terms, so no
     ``groupBy`` is needed. ``only`` restricts the terms; lengths and positions count all tokens.
     """
+    tokens = field_tokens(documents, "doc", "id", fields=fields)
+    if only is None:
+        return _inverted(tokens)
+    return _inverted(tokens, is_one_of("token.term", [WHOLE_FIELD, *only], MAX_FILTER_KEYS))
+
+
+def build_pair_postings(
+    documents: DataFrame, common_words: Collection[str], fields: Fields | None = None
+) -> DataFrame:
+    """Postings for all pairs of neighbouring words of which at least one is a common word.
+
+    A pair stands where its first word does. It is far rarer than the common word, so a phrase can
+    be found without reading that word's own postings (Williams and others, 2004).
+    """
+    is_common = (is_one_of(word, common_words) for word in ("word", "get(tokens, at + 1)"))
+    pair = f"IF({' OR '.join(is_common)}, concat(word, '{PAIR_JOINT}', get(tokens, at + 1)), NULL)"
+    tokens = field_tokens(documents, "doc", "id", fields=fields)
+    pairs = tokens.withColumn("tokens", F.expr(f"transform(tokens, (word, at) -> {pair})"))
+    return _inverted(pairs, "token.term IS NOT NULL").where(F.col("term") != WHOLE_FIELD)
+
+
+def count_terms(postings: DataFrame) -> DataFrame:
+    """``field, term, df, cf``: the documents holding each term, and its occurrences.
+
+    ``max_tf`` and ``max_share``, the largest ``tf`` and ``tf / len``, bound what it can score.
+    """
+    return postings.groupBy("field", "term").agg(
+        F.count_if(F.col("tf") > 0).alias("df"),
+        F.sum("tf").alias("cf"),
+        F.max("tf").alias("max_tf"),
+        F.max(F.try_divide("tf", "len")).alias("max_share"),
+    )
+
+
+def _inverted(tokens: DataFrame, wanted: str | None = None) -> DataFrame:
+    """The postings of ``field_tokens``, or of each ``token`` there that is ``wanted``."""
     placed = "arrays_zip(term, pos)"
-    if only is not None:
-        wanted = is_one_of("token.term", [WHOLE_FIELD, *only], per_list=MAX_FILTER_KEYS)
+    if wanted:
         placed = f"filter({placed}, token -> {wanted})"
     return (
-        field_tokens(documents, "doc", "id", fields=fields)
-        .selectExpr(
+        tokens.selectExpr(
             "field",
             "doc",
             "id",
@@ -79,10 +116,3 @@ def build_postings(
             "IF(run = 0, NULL, slice(places, cuts[run] + 1, stop - cuts[run])) AS positions",
         )
     )
-
-
-def count_terms(postings: DataFrame) -> DataFrame:
-    """``field, term, df, cf``: the documents holding each term, and its occurrences."""
-    return postings.groupBy("field", "term").agg(
-        F.count_if(F.col("tf") > 0).alias("df"), F.sum("tf").alias("cf")
-    )

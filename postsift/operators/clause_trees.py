@@ -8,13 +8,18 @@ the sum of its matching members.
 The whole tree is evaluated once per default field, a branch, and the branches are then added up
 by weight. So two required words must stand in the same field, and a word banned in the text does
 not undo a match in the hashtags.
+
+Trees are contracted path by path (``tree_paths``), not level by level. Each round is an aggregation
+on the matches' partitioning by document, so neither shuffles nor jobs grow with the depth.
 """
 
-from functools import reduce
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postsift.functions.tree_paths import STEP, place_clauses
+from postsift.operators import pruning
 from postsift.operators.clauses import score_leaves
 from postsift.operators.index import Index
 from postsift.operators.joins import lookup_join, measure
@@ -22,10 +27,8 @@ from postsift.operators.keyword_search import FIELD_WEIGHTS, Weights
 from postsift.operators.ranking import best_first, top_k
 from postsift.session import checkpoint
 
-# The plan of a very deep tree is cut after this many levels.
-_LEVELS_PER_PLAN = 8
-
 _DOCUMENT = ["search_id", "doc", "id"]
+_ON_PATH = ["place", "link", "gates_above", "gates_through"]
 
 
 def best_matches(index: Index, clauses: DataFrame, k: int) -> DataFrame:
@@ -35,82 +38,105 @@ def best_matches(index: Index, clauses: DataFrame, k: int) -> DataFrame:
 
 def score_searches(index: Index, clauses: DataFrame, weights: Weights = FIELD_WEIGHTS) -> DataFrame:
     """``search_id, doc, id, score`` for every document that a search matches."""
-    reachable, depth = _reachable(clauses)
-    nodes = measure(_with_required(reachable))
-    # A leaf's boost is part of its score already.
-    boost = "IF(kind = 'group', coalesce(boost, 1), 1) AS boost"
-    links = nodes.narrowed(
-        lambda rows: rows.selectExpr("clause_id", "parent_id", "depth", "occur", "required", boost)
+    nodes = measure(
+        _placed(clauses),
+        rounds="ifnull(max(round), 0)",
+        with_paths="bit_or(IF(link IS NOT NULL, shiftleft(1L, round), 0))",
+    )
+    links = nodes.narrowed(lambda rows: rows.select("clause_id", "occur", *STEP.names))
+    of_leaves = nodes.narrowed(
+        lambda rows: rows.where("kind != 'group'").select("clause_id", "search_id", "scale", "cover")
     )
-    searches = nodes.narrowed(lambda rows: rows.select("clause_id", "search_id"))
-    leaves = lookup_join(score_leaves(index, nodes.frame, weights), searches, "clause_id")
+    prune = partial(pruning.of_possible_matches, clauses=of_leaves)
+    matches = score_leaves(index, nodes.frame.select(*clauses.columns), weights, prune)
     # Each branch has a column of scores, which is null where the branch does not match.
     branches = {f"{field}_score": field for field in weights}
     in_branch = (
-        F.when(F.col("pinned") | (F.col("field") == field), F.col("score")).alias(branch)
+        F.when(F.col("pinned") | (F.col("field") == field), F.expr("scale * score")).alias(branch)
         for branch, field in branches.items()
     )
+    leaves = lookup_join(matches, of_leaves, "clause_id")
     scored = leaves.select(*_DOCUMENT, "clause_id", "nested", *in_branch)
 
-    def close(matches: DataFrame, level: int) -> DataFrame:
-        return _close_groups(lookup_join(matches, links, "clause_id"), list(branches), level)
+    def close(members: DataFrame, number: int) -> DataFrame:
+        any_paths = bool((nodes.totals["with_paths"] or 0) >> number & 1)
+        return _close(lookup_join(members, links, "clause_id"), list(branches), number, any_paths)
 
     top_level = scored.where("NOT nested").drop("nested")
-    if depth > 1:
+    if nodes.totals["rounds"]:
         inner = scored.where("nested").drop("nested")
-        for level in range(depth, 1, -1):
-            inner = close(inner, level)
-            if level % _LEVELS_PER_PLAN == 0 or not links.is_small:
-                inner = checkpoint(inner)
+        for number in range(1, nodes.totals["rounds"] + 1):
+            inner = close(inner, number) if links.is_small else checkpoint(close(inner, number))
         top_level = top_level.unionByName(inner)
     score = sum(weights[field] * F.zeroifnull(branch) for branch, field in branches.items())
-    return close(top_level, 1).select(*_DOCUMENT, score.alias("score"))
+    return close(top_level, 0).select(*_DOCUMENT, score.alias("score"))
 
 
-def _reachable(clauses: DataFrame) -> tuple[DataFrame, int]:
-    """The clauses that hang from the top of their search, with their ``depth``, and the largest."""
-    groups = "count_if(kind = 'group')"
-    levels = [measure(clauses.where(F.isnull("parent_id")), groups=groups)]
-    while levels[-1].totals["groups"]:
-        parents = levels[-1].narrowed(
-            lambda rows: rows.where("kind = 'group'").selectExpr("search_id", "clause_id parent_id")
-        )
-        members = lookup_join(clauses, parents, ["search_id", "parent_id"], "left_semi")
-        levels.append(measure(members, groups=groups))
-    numbered = (level.frame.withColumn("depth", F.lit(n)) for n, level in enumerate(levels, 1))
-    return reduce(DataFrame.unionByName, numbered), len(levels)
-
-
-def _with_required(reachable: DataFrame) -> DataFrame:
-    """Add to each clause the number of ``required`` members in the group that it belongs to."""
-    # A struct, because the null parent of the top level would not join with itself.
-    members = reachable.withColumn("group", F.struct("search_id", "parent_id"))
-    required = members.groupBy("group").agg(F.expr("count_if(occur = 'must') AS required"))
-    return lookup_join(members, required, "group").drop("group")
+def _placed(clauses: DataFrame) -> DataFrame:
+    """The clauses that hang from the top of their search, with their places in its tree."""
+    searches = clauses.groupBy("search_id").agg(F.collect_list(F.struct("*")).alias("clause"))
+    return (
+        searches.withColumn("placed", place_clauses(F.col("clause")))
+        .select(F.inline(F.arrays_zip("clause", "placed")))
+        .where(F.isnotnull("placed.step"))
+        .select("clause.*", "placed.scale", "placed.cover", "placed.step.*")
+    )
 
 
-def _close_groups(linked: DataFrame, branches: list[str], level: int) -> DataFrame:
-    """Replace the matching clauses at one depth by their groups, where those match.
+def _close(linked: DataFrame, branches: list[str], number: int, any_paths: bool) -> DataFrame:
+    """Replace the matching members of one round's paths by the tops of those paths that match.
 
-    Shallower clauses pass through as groups of one. That keeps all rows in a single chain of
-    aggregations, which reuse the partitioning by document instead of shuffling once per level.
+    Members of later paths pass through as groups of one, so all rows stay in one chain of steps.
     """
+    now = f"round = {number}"
     members = linked.selectExpr(
         *_DOCUMENT,
         *branches,
-        f"IF(depth = {level}, parent_id, clause_id) AS clause_id",
-        f"IF(depth = {level}, boost, 1) AS boost",
-        f"IF(depth = {level}, required, 0) AS required",
-        f"depth = {level} AND occur = 'must' AS must",
-        f"depth = {level} AND occur = 'must_not' AS banned",
+        f"IF({now}, top, clause_id) AS clause_id",
+        f"IF({now}, required, 0) AS required",
+        f"{now} AND occur = 'must' AS must",
+        f"{now} AND occur = 'must_not' AS banned",
+        *(f"IF({now}, {name}, NULL) AS {name}" for name in _ON_PATH),
     )
-    scores = (
-        F.expr(
-            f"""IF(count_if(must AND {branch} IS NOT NULL) = max(required)
-                   AND NOT bool_or(banned AND {branch} IS NOT NULL),
-                   sum(boost * {branch}), NULL) AS {branch}"""
+
+    def own_members(branch: str) -> Column:
+        agree = f"""count_if(must AND {branch} IS NOT NULL) = max(required)
+            AND NOT bool_or(banned AND {branch} IS NOT NULL)"""
+        return F.struct(F.expr(agree).alias("agree"), F.sum(branch).alias("score")).alias(branch)
+
+    path = [*_DOCUMENT, "clause_id"]
+    if any_paths:
+        groups = members.groupBy(*path, *_ON_PATH).agg(*map(own_members, branches))
+        upwards = F.sort_array(F.collect_list(F.struct(*_ON_PATH, *branches)), asc=False)
+        closed, score = groups.groupBy(*path).agg(upwards.alias("groups")), _up_the_path
+    else:
+        closed, score = members.groupBy(*path).agg(*map(own_members, branches)), _of_one_group
+    tops = closed.select(*path, *(score(branch).alias(branch) for branch in branches))
+    return tops if any_paths else tops.where(F.coalesce(*branches).isNotNull())
+
+
+def _of_one_group(branch: str) -> Column:
+    return F.when(F.col(branch).agree, F.col(branch).score)
+
+
+def _up_the_path(branch: str) -> Column:
+    """The score of a path's top, from those of its ``groups`` in which some other member matches.
+
+    The groups between these hand a score up unchanged, unless one of them is a gate.
+    """
+
+    def climb(below: Column, group: Column) -> Column:
+        own = group[branch]
+        handed = F.when(below.gates_above == group.gates_through, below.score)
+        link_agrees = (
+            F.when(group.link == "must", handed.isNotNull())
+            .when(group.link == "must_not", handed.isNull())
+            .otherwise(True)
         )
-        for branch in branches
+        score = F.when(own.agree & link_agrees, F.coalesce(own.score + handed, own.score, handed))
+        return F.struct(score.alias("score"), group.gates_above.alias("gates_above"))
+
+    start = F.expr("struct(double(NULL) AS score, int(NULL) AS gates_above)")
+    return F.aggregate(
+        "groups", start, climb, lambda top: F.when(F.zeroifnull(top.gates_above) == 0, top.score)
     )
-    groups = members.groupBy(*_DOCUMENT, "clause_id").agg(*scores)
-    return groups.where(F.coalesce(*branches).isNotNull())

@@ -8,6 +8,7 @@ tried once per distinct term, not once per occurrence, and all clauses share one
 postings.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,26 +17,28 @@ from pyspark.sql import functions as F
 from postsift.functions import patterns
 from postsift.functions.binding import computed_once
 from postsift.functions.edits import MAX_EDITS
+from postsift.functions.literals import text_array
 from postsift.functions.proximity import phrase_frequency, sloppy_frequency
 from postsift.functions.scoring import idf, tfidf
 from postsift.functions.text import standard_tokens
-from postsift.operators.analysis import WHOLE_FIELD
-from postsift.operators.index import Index, by_document
-from postsift.operators.joins import lookup_join, measure
+from postsift.operators import dictionary, pruning
+from postsift.operators.analysis import PAIR_JOINT, WHOLE_FIELD
+from postsift.operators.index import Index, Pruner, by_document
+from postsift.operators.joins import Measured, measure
 from postsift.operators.keyword_search import FIELD_WEIGHTS, Weights, weight_of
 from postsift.operators.ranking import top_k
 from postsift.operators.spelling import close_terms
 
 SCORED_KINDS = {"term", "fuzzy"}
 POSITIONAL_KINDS = {"phrase", "near"}
-PATTERN_KINDS = {"prefix", "wildcard", "regex", "range"}
-LEAF_KINDS = SCORED_KINDS | POSITIONAL_KINDS | PATTERN_KINDS | {"all"}
+RANGE_KINDS = {"prefix", "range"}
+PATTERN_KINDS = {"wildcard", "regex"}
+LEAF_KINDS = SCORED_KINDS | POSITIONAL_KINDS | RANGE_KINDS | PATTERN_KINDS | {"all"}
 
 # A fuzzy clause stands for this many of its closest terms in each field.
 FUZZY_VARIANTS = 50
 
-# Patterns are joined to the dictionary on up to this many code points of their literal start.
-_START_LENGTH = 3
+_LAST_CHARACTER = "\U0010ffff"
 
 _LEAF = ["clause_id", "nested", "kind", "pinned", "field", "boost"]
 _MATCH = ["doc", "id", "clause_id", "nested", "pinned", "field"]
@@ -48,7 +51,7 @@ def match_clauses(index: Index, clauses: DataFrame, weights: Weights = FIELD_WEI
     all field weights.
     """
     weight = F.when(F.col("pinned"), sum(weights.values())).otherwise(weight_of("field", weights))
-    leaves = score_leaves(index, clauses, weights).groupBy("clause_id", "doc", "id")
+    leaves = score_leaves(index, clauses, weights, _each_alone).groupBy("clause_id", "doc", "id")
     return once_per_post(leaves.agg(F.sum(weight * F.col("score")).alias("score")), "clause_id")
 
 
@@ -58,7 +61,9 @@ def once_per_post(scores: DataFrame, by: str) -> DataFrame:
     return scores.groupBy(by, "id").agg(*(F.max(name).alias(name) for name in values))
 
 
-def score_leaves(index: Index, clauses: DataFrame, weights: Weights = FIELD_WEIGHTS) -> DataFrame:
+def score_leaves(
+    index: Index, clauses: DataFrame, weights: Weights = FIELD_WEIGHTS, prune: Pruner | None = None
+) -> DataFrame:
     """``clause_id, nested, pinned, field, doc, id, score`` for every field that matches a clause.
 
     The score has the clause's boost but no field weight. ``pinned`` clauses name their field, and
@@ -68,7 +73,7 @@ def score_leaves(index: Index, clauses: DataFrame, weights: Weights = FIELD_WEIG
     leaves = measure(placed, kinds="concat_ws(' ', collect_set(kind))")
     # Only the kinds in use get a branch in the plan.
     kinds = set(leaves.totals["kinds"].split()) or {"term"}
-    matches = index.matches(_probes(index, leaves.frame, kinds))
+    matches = index.matches(_probes(index, leaves.frame, kinds), prune)
     # Most clauses are one plain word, whose postings need no grouping.
     one_word = F.expr("kind = 'term' AND words <=> 1")
     scored = []
@@ -77,10 +82,21 @@ def score_leaves(index: Index, clauses: DataFrame, weights: Weights = FIELD_WEIG
     if kinds - POSITIONAL_KINDS:
         scored.append(_term_scores(_of_kinds(matches.where(~one_word), kinds - POSITIONAL_KINDS)))
     if kinds & POSITIONAL_KINDS:
-        scored.append(_phrase_scores(_of_kinds(matches, POSITIONAL_KINDS), "near" in kinds))
+        words = _of_kinds(matches, POSITIONAL_KINDS)
+        if index.common_words:
+            moved = F.expr("IF(ends_pair, transform(positions, at -> at + 1), positions)")
+            words = words.withColumn("positions", moved)
+        scored.append(_phrase_scores(words, "near" in kinds))
     return reduce(DataFrame.unionByName, scored)
 
 
+def _each_alone(postings: DataFrame, probes: Measured) -> DataFrame:
+    """Prune as if every clause were a search of its own."""
+    alone = ["clause_id", "clause_id AS search_id", "0 AS cover"]
+    searches = probes.narrowed(lambda rows: rows.selectExpr(*alone).distinct())
+    return pruning.of_possible_matches(postings, probes, searches)
+
+
 def _of_kinds(rows: DataFrame, kinds: set[str]) -> DataFrame:
     return rows.where(F.col("kind").isin(sorted(kinds)))
 
@@ -97,24 +113,27 @@ def _in_each_field(clauses: DataFrame, weights: Weights) -> DataFrame:
 
 
 def _probes(index: Index, leaves: DataFrame, kinds: set[str]) -> DataFrame:
-    parts = [_token_probes(_of_kinds(leaves, {"term", "all"} | POSITIONAL_KINDS))]
-    if kinds & (PATTERN_KINDS | {"fuzzy"}):
-        vocabulary = index.vocabulary()
+    typed = _of_kinds(leaves, {"term", "all"} | POSITIONAL_KINDS)
+    parts = [_token_probes(typed, index.common_words)]
+    if kinds & (RANGE_KINDS | PATTERN_KINDS | {"fuzzy"}):
         lowered = leaves.withColumns({c: F.lower(c) for c in ("operand", "upper_bound")})
+        if kinds & RANGE_KINDS:
+            parts.append(_range_probes(index.vocabulary(), _of_kinds(lowered, RANGE_KINDS)))
         if kinds & PATTERN_KINDS:
-            parts.append(_pattern_probes(vocabulary, _of_kinds(lowered, PATTERN_KINDS), kinds))
+            parts.append(_pattern_probes(index.grams(), _of_kinds(lowered, PATTERN_KINDS), kinds))
         if "fuzzy" in kinds:
-            parts.append(_fuzzy_probes(vocabulary, _of_kinds(lowered, {"fuzzy"})))
+            parts.append(_fuzzy_probes(index.vocabulary(), _of_kinds(lowered, {"fuzzy"})))
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def _token_probes(leaves: DataFrame) -> DataFrame:
+def _token_probes(leaves: DataFrame, common_words: Sequence[str]) -> DataFrame:
     """One probe per token of the operand; ``word`` is its place among the ``words`` tokens."""
     everything = F.array(F.lit(WHOLE_FIELD))
     tokens = F.when(F.col("kind") == "all", everything).otherwise(standard_tokens("operand"))
     slop = F.when(F.col("kind") == "near", F.greatest("slop", F.lit(0))).otherwise(0)
-    return leaves.select("*", computed_once(tokens=tokens)).select(
+    probes = leaves.select("*", computed_once(tokens=tokens)).select(
         *_LEAF,
+        "tokens",
         F.posexplode("tokens").alias("word", "term"),
         F.size("tokens").alias("words"),
         slop.alias("slop"),
@@ -122,45 +141,48 @@ def _token_probes(leaves: DataFrame) -> DataFrame:
         F.lit(1.0).alias("weight"),
         F.lit(None).cast("bigint").alias("shared_df"),
     )
+    return (_with_pairs(probes, common_words) if common_words else probes).drop("tokens")
 
 
-def _pattern_probes(vocabulary: DataFrame, leaves: DataFrame, kinds: set[str]) -> DataFrame:
-    """The terms that fit each pattern. A pattern meets only the terms that start as it does."""
-    kind, term = F.col("kind"), F.col("term")
-    operand, upper = F.col("operand"), F.col("upper_bound")
-    start = (
-        F.when(kind == "prefix", operand)
-        .when(kind == "wildcard", patterns.wildcard_start(operand))
-        .when(kind == "regex", patterns.regex_start(operand))
-        .when(operand.isNull() | upper.isNull(), "")
-        .otherwise(F.array_max(F.array_intersect(_starts(operand), _starts(upper))))
-    )
-    keyed = leaves.withColumns(
-        {
-            "start": start.substr(1, _START_LENGTH),
-            "wildcard": F.when(kind == "wildcard", patterns.wildcard_regex(operand)),
-        }
-    )
-    candidates = lookup_join(
-        vocabulary.withColumn("start", F.explode(_starts(term))), keyed, ["field", "start"]
-    )
+def _with_pairs(probes: DataFrame, common_words: Sequence[str]) -> DataFrame:
+    """Give each common word of an exact phrase a ``pair`` with a neighbour, at best a rare one."""
+
+    def is_common(word: Column) -> Column:
+        return F.array_contains(text_array(common_words), word)
+
+    before, term, after = (F.get("tokens", F.col("word") + step) for step in (-1, 0, 1))
+    is_paired = F.expr("positional AND slop = 0 AND words > 1") & is_common(term)
+    looks_back = after.isNull() | (before.isNotNull() & is_common(after))
+    words = F.when(looks_back, F.array(before, term)).otherwise(F.array(term, after))
+    pair = F.when(is_paired, F.array_join(words, PAIR_JOINT))
+    return probes.withColumns({"pair": pair, "ends_pair": is_paired & looks_back})
+
+
+def _range_probes(vocabulary: DataFrame, leaves: DataFrame) -> DataFrame:
+    """The terms in each range. The terms with a prefix are a range too."""
+    term, operand, upper = F.col("term"), F.col("operand"), F.col("upper_bound")
+    is_prefix = F.col("kind") == "prefix"
+    high = F.when(is_prefix, F.concat(operand, F.lit(_LAST_CHARACTER))).otherwise(upper)
+    bounded = leaves.where(~is_prefix | operand.isNotNull())
     in_range = _beyond(term, operand, "include_lower") & _beyond(upper, term, "include_upper")
-    fits = (
-        F.when(kind == "prefix", term.startswith(operand))
-        .when(kind == "wildcard", F.regexp_like(term, "wildcard"))
-        .when(kind == "range", in_range)
-    )
-    found = candidates.where(fits)
+    fits = F.when(is_prefix, term.startswith(operand)).otherwise(in_range)
+    candidates = dictionary.in_cells_of_range(vocabulary, bounded, operand, high)
+    return candidates.where(fits).select(*_LEAF, "term")
+
+
+def _pattern_probes(grams: DataFrame, leaves: DataFrame, kinds: set[str]) -> DataFrame:
+    """The terms that fit each pattern, of those that have the rarest of its literal pieces."""
+    term, operand, is_regex = F.col("term"), F.col("operand"), F.col("kind") == "regex"
+    of_wildcard = patterns.wildcard_literals(operand)
+    literals = F.when(is_regex, patterns.regex_literals(operand)).otherwise(of_wildcard)
+    asked = leaves.withColumn("wildcard", F.when(~is_regex, patterns.wildcard_regex(operand)))
+    candidates = dictionary.sharing_rarest_gram(grams, asked, literals)
+    found = candidates.where(F.regexp_like(term, "wildcard"))
     if "regex" in kinds:
-        typed = candidates.where(kind == "regex")
-        found = found.unionByName(typed.where(patterns.fits_regex(term, operand)))
+        found = found.union(candidates.where(is_regex).where(patterns.fits_regex(term, operand)))
     return found.select(*_LEAF, "term")
 
 
-def _starts(text: Column) -> Column:
-    return F.array_distinct(F.array(*(text.substr(1, n) for n in range(_START_LENGTH + 1))))
-
-
 def _beyond(high: Column, low: Column, inclusive: str) -> Column:
     """One end of a range: a null end is open, and an end is included unless told otherwise."""
     touches = (high == low) & F.coalesce(inclusive, F.lit(True))
@@ -182,12 +204,12 @@ def _fuzzy_probes(vocabulary: DataFrame, leaves: DataFrame) -> DataFrame:
 
 
 def _word_scores(matches: DataFrame) -> DataFrame:
-    return matches.select(*_MATCH, (F.col("boost") * tfidf()).alias("score"))
+    return matches.select(*_MATCH, (F.col("boost") * tfidf().score).alias("score"))
 
 
 def _term_scores(matches: DataFrame) -> DataFrame:
     """Add up the scores of a clause's terms; a pattern scores the same however many terms fit."""
-    points = F.when(F.col("kind").isin(sorted(SCORED_KINDS)), F.col("weight") * tfidf())
+    points = F.when(F.col("kind").isin(sorted(SCORED_KINDS)), F.col("weight") * tfidf().score)
     score = F.coalesce(F.sum(points), F.lit(1.0)) * F.max("boost")
     shared = matches.withColumn("df", F.coalesce("shared_df", "df"))
     return shared.groupBy(*_MATCH).agg(score.alias("score"))

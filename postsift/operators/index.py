@@ -1,6 +1,9 @@
 """The positional index as searches see it, whether it is saved or derived on demand."""
 
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,93 +11,132 @@ from pyspark.sql import functions as F
 from postsift.functions.literals import MAX_FILTER_KEYS, is_one_of
 from postsift.operators import analysis
 from postsift.operators.analysis import WHOLE_FIELD, Fields
+from postsift.operators.dictionary import grams_of_terms
 from postsift.operators.joins import Measured, lookup_join, measure, point_lookup
 from postsift.session import checkpoint, shuffle_partitions, written
 
 TERM_KEY = ["field", "term"]
 
+# What a match knows about its term and its field.
+STATISTICS = ["df", "max_tf", "max_share", "n", "avg_len"]
 
-class Index:
+# The session setting for the postings that a search must have before pruning them pays.
+PRUNE_FROM = "spark.postsift.pruneFromPostings"
+DEFAULT_PRUNE_FROM = 2_000_000
+
+# Takes a search's postings and its probes with their statistics, and returns the postings it needs.
+Pruner = Callable[[DataFrame, Measured], DataFrame]
+
+
+class Found(NamedTuple):
+    """Postings that can be read again, counts that cover them, and a bound on their number."""
+
+    postings: DataFrame
+    counts: DataFrame
+    at_most: int
+
+
+class Index(ABC):
     """Three tables that describe a collection.
 
     - ``documents``: the stored columns, with a unique ``doc``. Posts may repeat an ``id``.
     - ``postings``: ``field, term, doc, id, tf, len, positions``.
-    - ``term_counts``: ``field, term, df, cf``.
+    - ``term_counts``: ``field, term, df, cf, max_tf, max_share``.
+
+    An index also knows where each of its ``common_words`` stands beside any other word.
     """
 
-    def __init__(self, documents: DataFrame, postings: DataFrame, term_counts: DataFrame):
-        self.documents = documents
-        self.postings = postings
-        self.term_counts = term_counts
+    documents: DataFrame
+    postings: DataFrame
+    term_counts: DataFrame
+    common_words: Sequence[str] = ()
 
     def dictionary(self) -> DataFrame:
-        """``field, term, df, cf`` for every term, with its field's ``n`` and ``avg_len``."""
+        """The counts of every term, with its field's ``n`` and ``avg_len``."""
         return _with_field_totals(self.term_counts).where(F.col("term") != WHOLE_FIELD)
 
     def vocabulary(self) -> DataFrame:
         """``field, term, df`` for every term."""
-        return self.term_counts.where(F.col("term") != WHOLE_FIELD).drop("cf")
+        return self.term_counts.where(F.col("term") != WHOLE_FIELD).select(*TERM_KEY, "df")
 
-    def matches(self, probes: DataFrame) -> DataFrame:
-        """Join ``probes(field, term, ...)`` with their postings, ``df``, ``n`` and ``avg_len``.
+    def grams(self) -> DataFrame:
+        """``gram, field, term`` for every term, and perhaps for some that are gone."""
+        return grams_of_terms(self.vocabulary())
+
+    def matches(self, probes: DataFrame, prune: Pruner | None = None) -> DataFrame:
+        """Join ``probes(field, term, ...)`` with their postings and ``STATISTICS``.
 
         The postings are shuffled by document before they meet the probes. That key is never hot,
         the shuffle does not grow with the number of queries that share a term, and grouping the
-        result by anything that includes ``doc`` needs no further shuffle.
+        result by anything that includes ``doc`` needs no further shuffle. If there are many,
+        ``prune`` first says which of them are needed.
 
-        ``positions`` may be null unless the probe is marked in a boolean column ``positional``.
+        ``positions`` may be null unless the probe is marked in a boolean column ``positional``. A
+        probe that names a ``pair`` gets that pair's postings, with the statistics of its own term.
         """
-        if "positional" not in probes.columns:
-            probes = probes.withColumn("positional", F.lit(False))
+        for name, default in (("positional", "false"), ("pair", "string(NULL)")):
+            if name not in probes.columns:
+                probes = probes.withColumn(name, F.expr(default))
         measured = measure(probes)
-        if measured.is_small and measured.rows <= MAX_FILTER_KEYS:
-            return self._matches_by_filter(measured.frame)
-        return self._matches_by_join(measured)
+        are_few = measured.is_small and measured.rows <= MAX_FILTER_KEYS
+        found, described = self._by_filter(measured) if are_few else self._by_join(measured)
+        postings = found.postings
+        many = int(probes.sparkSession.conf.get(PRUNE_FROM, str(DEFAULT_PRUNE_FROM)))
+        if prune and found.at_most >= many:
+            described = measure(described.frame, postings="ifnull(sum(df), 0)")
+            if described.totals["postings"] >= many:
+                postings = prune(postings, described)
+        if described.is_small:
+            return lookup_join(by_document(postings), described, TERM_KEY)
+        return by_document(lookup_join(postings, described, TERM_KEY))
 
     def fetch(self, hits: DataFrame, *columns: str) -> DataFrame:
         """Add stored columns to hits. Done after the top-k, this reads few texts and moves none."""
         return point_lookup(self.documents.select("doc", *columns), hits, "doc")
 
-    def _matches_by_filter(self, probes: DataFrame) -> DataFrame:
+    def _by_filter(self, probes: Measured) -> tuple[Found, Measured]:
         """For probes that measured few: their terms become a filter on the scan."""
-        asked = probes.select("term", "positional").collect()
+        named = probes.frame.select(F.col("term").alias("own"), "term", "pair", "positional")
+        asked = _listed(named).collect()
         terms = {row.term for row in asked}
         positional = is_one_of("term", (row.term for row in asked if row.positional))
-        needed = terms | {WHOLE_FIELD}
-        postings, counts = self._with_counts(_keep_positions(self._postings_of(needed), positional))
-        counts = counts.where(is_one_of("term", needed))
+        found = self._found(_keep_positions(self._postings_of(terms), positional))
+        counts = found.counts.where(is_one_of("term", [WHOLE_FIELD, *(row.own for row in asked)]))
         # The counts are as few as the probes. In each field the whole field's row sorts first.
         totals = counts.coalesce(1).selectExpr(
-            *TERM_KEY,
-            "df",
+            "* EXCEPT (cf)",
             "first(df) OVER (PARTITION BY field ORDER BY term) AS n",
             "first(try_divide(cf, df)) OVER (PARTITION BY field ORDER BY term) AS avg_len",
         )
         if WHOLE_FIELD not in terms:
-            postings = postings.where(F.col("term") > WHOLE_FIELD)
-        described = totals.join(F.broadcast(probes), TERM_KEY)
-        return by_document(postings).join(F.broadcast(described), TERM_KEY)
+            found = found._replace(postings=found.postings.where(F.col("term") > WHOLE_FIELD))
+        return found, probes.narrowed(lambda few: _listed(totals.join(F.broadcast(few), TERM_KEY)))
 
-    def _matches_by_join(self, probes: Measured) -> DataFrame:
+    def _by_join(self, probes: Measured) -> tuple[Found, Measured]:
         """For any number of probes."""
-        listed = probes.frame.withColumn("term", F.explode(F.array("term", F.lit(WHOLE_FIELD))))
+
+        def with_whole_field(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("term", F.explode(F.array("term", F.lit(WHOLE_FIELD))))
+
+        listed = with_whole_field(_listed(probes.frame))
         needed = measure(listed.groupBy("term").agg(F.max("positional").alias("placed")))
         # Document numbers must be final before a shuffle, or a repeated task could change them.
-        every = self.postings if needed.is_small else self._with_counts(self.postings)[0]
-        found = _keep_positions(lookup_join(every, needed, "term"), "placed")
-        postings, counts = self._with_counts(found.drop("placed"))
-        counts = lookup_join(counts, needed, "term", "left_semi")
-        described = measure(lookup_join(probes.frame, _with_field_totals(counts), TERM_KEY))
-        if described.is_small:
-            return lookup_join(by_document(postings), described, TERM_KEY)
-        return by_document(lookup_join(postings, described, TERM_KEY))
+        every = self._postings_of(None)
+        every = every if needed.is_small else self._found(every).postings
+        wanted = _keep_positions(lookup_join(every, needed, "term"), "placed")
+        found = self._found(wanted.drop("placed"))
+        if self.common_words:
+            needed = with_whole_field(probes.frame).select("term").distinct()
+        counts = _with_field_totals(lookup_join(found.counts, needed, "term", "left_semi"))
+        return found, measure(_listed(lookup_join(probes.frame, counts, TERM_KEY)))
 
-    def _postings_of(self, terms: set[str]) -> DataFrame:
-        return self.postings.where(is_one_of("term", terms))
+    @abstractmethod
+    def _postings_of(self, terms: set[str] | None) -> DataFrame:
+        """The postings of at least these words or pairs, or of all."""
 
-    def _with_counts(self, postings: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Some terms' postings, in a form that can be read again, and counts that cover them."""
-        return postings, self.term_counts
+    @abstractmethod
+    def _found(self, postings: DataFrame) -> Found:
+        """All postings of some terms, made ready for several passes."""
 
 
 class UnsavedIndex(Index):
@@ -118,6 +160,14 @@ class UnsavedIndex(Index):
         return checkpoint(analysis.count_terms(self.postings))
 
     def vocabulary(self) -> DataFrame:
+        return self._vocabulary
+
+    def fetch(self, hits: DataFrame, *columns: str) -> DataFrame:
+        # Document numbers last for one pass only, so posts are found by id.
+        return fetch_by_id(hits, self._posts, *columns)
+
+    @cached_property
+    def _vocabulary(self) -> DataFrame:
         # The postings of some of these terms are read next, so the tokens are kept for that pass.
         rows, fields = self._source
         rows = written(rows.select("doc", "id", *(fields[name].alias(name) for name in fields)))
@@ -127,16 +177,12 @@ class UnsavedIndex(Index):
         held = tokens.selectExpr("field", "explode(array_distinct(tokens)) AS term")
         return checkpoint(held.groupBy(*TERM_KEY).agg(F.count("*").alias("df")))
 
-    def fetch(self, hits: DataFrame, *columns: str) -> DataFrame:
-        # Document numbers last for one pass only, so posts are found by id.
-        return fetch_by_id(hits, self._posts, *columns)
-
-    def _postings_of(self, terms: set[str]) -> DataFrame:
+    def _postings_of(self, terms: set[str] | None) -> DataFrame:
         return analysis.build_postings(*self._source, only=terms)
 
-    def _with_counts(self, postings: DataFrame) -> tuple[DataFrame, DataFrame]:
-        saved = checkpoint(postings)
-        return saved, analysis.count_terms(saved)
+    def _found(self, postings: DataFrame) -> Found:
+        saved = measure(postings)
+        return Found(saved.frame, analysis.count_terms(saved.frame), saved.rows)
 
 
 def fetch_by_id(hits: DataFrame | Measured, posts: DataFrame, *columns: str) -> DataFrame:
@@ -152,6 +198,11 @@ def _with_field_totals(counts: DataFrame) -> DataFrame:
     return counts.join(F.broadcast(one_per_field), "field")
 
 
+def _listed(probes: DataFrame) -> DataFrame:
+    """The probes with the ``term`` under which their postings are listed."""
+    return probes.withColumn("term", F.coalesce("pair", "term")).drop("pair")
+
+
 def _keep_positions(postings: DataFrame, condition: str) -> DataFrame:
     return postings.withColumn("positions", F.expr(f"IF({condition}, positions, NULL)"))
 

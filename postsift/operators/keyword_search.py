@@ -1,18 +1,20 @@
 """Ranking posts for plain keyword queries, a whole table of them at a time."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from itertools import chain
 from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postsift.functions.scoring import tfidf
+from postsift.functions.scoring import Similarity, tfidf
 from postsift.functions.text import standard_tokens
+from postsift.operators import pruning
 from postsift.operators.analysis import WHOLE_FIELD
 from postsift.operators.index import Index
 from postsift.operators.joins import point_lookup
-from postsift.operators.ranking import best_first, top_k
+from postsift.operators.ranking import SHORT_LIST, best_first, top_k
 
 Weights = Mapping[str, float]
 
@@ -27,9 +29,11 @@ def weight_of(field: str, weights: Weights) -> Column:
     return F.create_map(*chain.from_iterable(pairs))[F.col(field)]
 
 
-def query_terms(queries: DataFrame) -> DataFrame:
+def query_terms(
+    queries: DataFrame, analyzer: Callable[[Column], Column] = standard_tokens
+) -> DataFrame:
     """``query_id, term, weight``: one row of weight 1 per token of ``query_text``."""
-    terms = F.explode(standard_tokens("query_text")).alias("term")
+    terms = F.explode(analyzer(F.col("query_text"))).alias("term")
     return queries.select("query_id", terms, F.lit(1.0).alias("weight"))
 
 
@@ -37,22 +41,29 @@ def score_documents(
     index: Index,
     terms: DataFrame,
     weights: Weights = FIELD_WEIGHTS,
-    similarity: Column | None = None,
+    similarity: Similarity | None = None,
+    depth: int | None = None,
 ) -> DataFrame:
     """Score each document that holds any term of a query, by TF-IDF unless told otherwise.
 
     The columns are ``query_id, doc, id``, an unweighted ``<field>_score`` per field, and ``score``.
+    With ``depth``, a document that can neither be among a query's so many best nor tie with them
+    may be missing, or score too low.
     """
+    similarity, prune = similarity or tfidf(), None
+    if depth and depth <= SHORT_LIST and similarity.ceiling is not None:
+        factor = F.col("weight") * weight_of("field", weights)
+        prune = partial(pruning.of_contenders, k=depth, similarity=similarity, factor=factor)
     probes = terms.where(F.col("term") != WHOLE_FIELD).select(
         "query_id", "term", "weight", F.explode(F.lit(list(weights))).alias("field")
     )
-    points = F.col("weight") * (tfidf() if similarity is None else similarity)
+    points = F.col("weight") * similarity.score
     per_field = (
         F.sum(F.when(F.col("field") == name, points).otherwise(0.0)).alias(f"{name}_score")
         for name in weights
     )
     total = sum(weight * F.col(f"{name}_score") for name, weight in weights.items())
-    scores = index.matches(probes).groupBy("query_id", "doc", "id").agg(*per_field)
+    scores = index.matches(probes, prune).groupBy("query_id", "doc", "id").agg(*per_field)
     return scores.withColumn("score", total)
 
 
@@ -61,10 +72,10 @@ def search(
     terms: DataFrame,
     k: int,
     weights: Weights = FIELD_WEIGHTS,
-    similarity: Column | None = None,
+    similarity: Similarity | None = None,
 ) -> DataFrame:
     """``query_id, doc, id, score, rank``: the ``k`` best documents of each query."""
-    scores = score_documents(index, terms, weights, similarity)
+    scores = score_documents(index, terms, weights, similarity, k)
     return top_k(scores.select("query_id", "doc", "id", "score"), ["query_id"], best_first(), k)
 
 
@@ -76,7 +87,7 @@ def search_by_content(
     Documents equal in score and id are ordered by ``ties``. A first ranking settles which ids
     make the list, so that only their documents have to be scored again and fetched.
     """
-    scores = score_documents(index, terms).select("query_id", "doc", "id", "score")
+    scores = score_documents(index, terms, depth=k).select("query_id", "doc", "id", "score")
     listed = top_k(scores, ["query_id"], best_first(), k).select("id")
     documents = point_lookup(index.documents, listed, "id", "left_semi")
     # Of many copies of one text, no more than k can be listed.

@@ -1,6 +1,6 @@
 """The series from which throughput is plotted: items done against seconds elapsed."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postsift.operators.ranking import number_rows
@@ -10,13 +10,21 @@ PROGRESS = "progress"
 VECTOR_PROGRESS = "vector_progress"
 
 
-def save_progress(commit: Commit, steps: DataFrame) -> DataFrame:
+def current_time() -> Column:
+    """The executor's clock as each row passes. ``current_timestamp`` is one value for all rows."""
+    millis = F.java_method(F.lit("java.lang.System"), F.lit("currentTimeMillis"))
+    return F.timestamp_millis(millis.cast("bigint"))
+
+
+def save_progress(commit: Commit, steps: DataFrame, started: float | None = None) -> DataFrame:
     """Replace the CSV table ``x, y``, sorted by ``x``, and return it read back.
 
-    Each row of ``steps`` is one item, done at the time ``at``. Seconds count from the first.
+    Each row of ``steps`` is one item, done at the time ``at``. Seconds count from ``started``, in
+    Unix time, or else from the first item.
     """
     micros = F.unix_micros("at")
-    seconds = F.greatest(micros - steps.agg(F.min(micros)).scalar(), F.lit(0)) / 1e6
+    origin = steps.agg(F.min(micros)).scalar() if started is None else round(started * 1e6)
+    seconds = F.greatest(micros - origin, F.lit(0)) / 1e6
     series = number_rows(steps, ["at"]).select(F.col("ordinal").alias("x"), seconds.alias("y"))
     return commit.replace(PROGRESS, series, CSV)
 

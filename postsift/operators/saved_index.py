@@ -1,21 +1,32 @@
 """Saving an index, adding to it and removing from it.
 
-The index is partitioned by document: each file of postings covers some documents and is sorted by
-term. Building it therefore shuffles nothing but the term counts, the commonest term is spread over
-all files, and Parquet's statistics still let a search skip the pages without its terms.
+A small index, and whatever is added to any, is partitioned by document: each file of postings
+covers some documents and is sorted by term. Writing it shuffles nothing but the term counts, and a
+search opens every file and skips the pages without its terms.
+
+A large index is worth arranging for its searches, at the price of one shuffle of its postings:
+
+- The postings are sorted by term and document across all files, and the table ``posting_files``
+  tells each file's range of terms. A rare term lies in one file, and a common one fills many.
+- The commonest words also get postings for their pairs with their neighbours, for phrases.
+- The table ``term_grams`` lists the terms by their short pieces, for patterns.
 """
 
 import logging
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from postsift.operators.analysis import WHOLE_FIELD, Fields, build_postings, count_terms
-from postsift.operators.index import TERM_KEY, Index
+from postsift.functions.literals import is_one_of, place_among, text_array
+from postsift.operators import analysis
+from postsift.operators.analysis import PAIR_JOINT, WHOLE_FIELD, Fields, build_postings, count_terms
+from postsift.operators.dictionary import grams_of_terms
+from postsift.operators.index import TERM_KEY, Found, Index
 from postsift.operators.joins import lookup_join, measure
-from postsift.operators.progress import PROGRESS, save_build_progress
-from postsift.session import side_by_side
+from postsift.operators.progress import current_time, save_progress
+from postsift.session import scratch_folder, shuffle_partitions, side_by_side, written
 from postsift.sources.folder import Commit, Snapshot
 from postsift.sources.keyed_table import KeyedTable
 
@@ -23,12 +34,60 @@ log = logging.getLogger(__name__)
 
 DOCUMENTS = "documents"
 POSTINGS = "postings"
-TERM_COUNTS = KeyedTable("term_counts", keys=TERM_KEY, sums=("df", "cf"))
+TERM_COUNTS = KeyedTable("term_counts", TERM_KEY, ("df", "cf"), maxima=("max_tf", "max_share"))
+POSTING_FILES = "posting_files"
+TERM_GRAMS = "term_grams"
+
+# The session setting for the number of documents from which a new index is arranged.
+ARRANGE_FROM = "spark.postsift.arrangeFromDocuments"
+DEFAULT_ARRANGE_FROM = 2_000_000
+
+# An arranged index has pairs for at most this many words, each in this share of the documents.
+COMMON_WORDS, COMMON_SHARE = 32, 0.05
+
+_POSTING = "field string, term string, doc bigint, id bigint, tf int, len int, positions array<int>"
+
+
+class SavedIndex(Index):
+    """The index in a folder at one moment. A search lists and opens only the files it needs."""
+
+    def __init__(self, tables: Snapshot):
+        self._tables = tables.frozen()
+        self.documents = tables.read(DOCUMENTS)
+        self.term_counts = tables.read(TERM_COUNTS.name)
+        self.is_arranged = tables.facts.get("is_arranged", False)
+        self.common_words = tables.facts.get("common_words", [])
+
+    @cached_property
+    def postings(self) -> DataFrame:
+        every = self._postings_of(None)
+        return _without_pairs(every) if self.common_words else every
+
+    def grams(self) -> DataFrame:
+        if not self.is_arranged:
+            return super().grams()
+        listed = self._tables.read(TERM_GRAMS)
+        return listed.distinct() if len(self._tables.paths(TERM_GRAMS)) > 1 else listed
 
+    def _postings_of(self, terms: set[str] | None) -> DataFrame:
+        paths = self._tables.paths(POSTINGS)
+        if self.is_arranged and terms is not None:
+            paths[:1] = [f"{paths[0]}/{name}" for name in self._files_holding(sorted(terms))]
+        postings = self._tables.spark.read.schema(_POSTING).parquet(*paths)
+        return postings if terms is None else postings.where(is_one_of("term", terms))
 
-def load_index(tables: Snapshot) -> Index:
+    def _files_holding(self, terms: list[str]) -> list[str]:
+        closest = F.get(text_array(terms), place_among(terms, F.col("last")) - 1)
+        holding = self._tables.read(POSTING_FILES).where(closest >= F.col("first"))
+        return [row.file for row in holding.select("file").collect()]
+
+    def _found(self, postings: DataFrame) -> Found:
+        return Found(postings, self.term_counts, self._tables.count(POSTINGS))
+
+
+def load_index(tables: Snapshot) -> SavedIndex:
     """Open the index of a folder. Nothing is read until it is searched."""
-    return Index(tables.read(DOCUMENTS), tables.read(POSTINGS), tables.read(TERM_COUNTS.name))
+    return SavedIndex(tables)
 
 
 def save_index(
@@ -36,30 +95,43 @@ def save_index(
     posts: DataFrame,
     fields: Fields | None = None,
     meanwhile: Callable[[Commit], object] | None = None,
-) -> Index:
+    started: float | None = None,
+) -> SavedIndex:
     """Index every row of ``posts`` and store all its columns, in place of any earlier index.
 
     ``meanwhile`` may derive further tables from the saved documents while the postings are made.
+    With ``started``, a Unix time, a CSV tells after how many seconds each document was inverted.
     """
     documents = _write_documents(commit.replace, commit, posts, first_doc=0)
-
-    def invert() -> None:
-        postings = commit.replace(POSTINGS, _by_term(build_postings(documents, fields)))
-        commit.replace(TERM_COUNTS.name, _by_term(count_terms(postings)))
-
+    large = int(commit.spark.conf.get(ARRANGE_FROM, str(DEFAULT_ARRANGE_FROM)))
+    save = _save_arranged if commit.count(DOCUMENTS) >= large else _save_by_document
+    steps = [lambda: save(commit, documents, fields, started)]
     if meanwhile:
-        side_by_side(commit.spark, invert, lambda: meanwhile(commit))
-    else:
-        invert()
+        steps.append(lambda: meanwhile(commit))
+    side_by_side(commit.spark, *steps)
     log.info("indexed %d documents", commit.count(DOCUMENTS))
     return load_index(commit)
 
 
+def arrange_index(commit: Commit, fields: Fields | None = None) -> SavedIndex:
+    """Rewrite an index of any size, with all that was added to it, as an arranged one.
+
+    The documents keep their numbers, so vectors that were made for them stay valid.
+    """
+    _save_arranged(commit, commit.read(DOCUMENTS), fields, started=None)
+    return load_index(commit)
+
+
 def add_to_index(commit: Commit, posts: DataFrame, fields: Fields | None = None) -> None:
     """Index more posts without reading the old ones."""
     documents = _write_documents(commit.append, commit, posts, commit.facts.get("next_doc", 0))
-    postings = commit.append(POSTINGS, _by_term(build_postings(documents, fields)), tidy=_by_term)
-    commit.merge(TERM_COUNTS, count_terms(postings))
+    postings = build_postings(documents, fields)
+    if common_words := commit.facts.get("common_words"):
+        postings = postings.union(analysis.build_pair_postings(documents, common_words, fields))
+    saved = commit.append(POSTINGS, _by_term(postings), tidy=_by_term)
+    counts = commit.merge(TERM_COUNTS, count_terms(_without_pairs(saved)))
+    if commit.facts.get("is_arranged"):
+        commit.append(TERM_GRAMS, _grams(counts).sortWithinPartitions("gram"), tidy=_by_gram)
     log.info("the index now holds %d documents", commit.count(DOCUMENTS))
 
 
@@ -71,14 +143,19 @@ def remove_from_index(commit: Commit, documents: DataFrame) -> int:
     index = load_index(commit)
     lost = count_terms(lookup_join(index.postings, gone, "doc", "left_semi"))
     negated = lost.withColumns({"df": -F.col("df"), "cf": -F.col("cf")})
+    # The maxima stay as they were, and still bound what is left.
     counts = TERM_COUNTS.combine(index.term_counts.unionByName(negated))
+    every = commit.read(POSTINGS).select(*index.postings.columns)
+    left = lookup_join(every, gone, "doc", "left_anti")
     commit.replace_all(
         {
             DOCUMENTS: lookup_join(index.documents, gone, "doc", "left_anti"),
-            POSTINGS: _by_term(lookup_join(index.postings, gone, "doc", "left_anti")),
+            POSTINGS: _in_ranges(left, "term", "doc") if index.is_arranged else _by_term(left),
             TERM_COUNTS.name: counts.where((F.col("df") > 0) | (F.col("term") == WHOLE_FIELD)),
         }
     )
+    if index.is_arranged:
+        _save_directories(commit)
     return gone.rows
 
 
@@ -87,10 +164,64 @@ def added_term_counts(tables: Snapshot) -> DataFrame:
     return TERM_COUNTS.combine(tables.read_parts(TERM_COUNTS.name, slice(1, None)))
 
 
-def save_indexing_progress(commit: Commit, started: float) -> None:
-    """Save when each file of postings was finished, and how many documents were done by then."""
-    one_per_document = (F.col("term") == WHOLE_FIELD) & (F.col("field") == "text")
-    save_build_progress(commit, PROGRESS, commit.read(POSTINGS).where(one_per_document), started)
+def _save_by_document(
+    commit: Commit, documents: DataFrame, fields: Fields | None, started: float | None
+) -> None:
+    postings = _inverted(documents, fields, is_timed=started is not None)
+    _save_totals(commit, commit.replace(POSTINGS, _by_term(postings)), _by_term, started)
+    commit.facts.update(is_arranged=False, common_words=[])
+
+
+def _save_arranged(
+    commit: Commit, documents: DataFrame, fields: Fields | None, started: float | None
+) -> None:
+    with scratch_folder(commit.spark) as scratch:
+        # Written first, since sorting in ranges reads its input twice.
+        words = written(_inverted(documents, fields, is_timed=started is not None), scratch)
+        _save_totals(commit, words, lambda counts: _in_ranges(counts, "term"), started)
+        common_words = _common_words(commit)
+        pairs = written(analysis.build_pair_postings(documents, common_words, fields), scratch)
+        commit.replace(POSTINGS, _in_ranges(words.drop("at").union(pairs), "term", "doc"))
+    _save_directories(commit)
+    commit.facts.update(is_arranged=True, common_words=common_words)
+
+
+def _inverted(documents: DataFrame, fields: Fields | None, is_timed: bool) -> DataFrame:
+    """The postings. If they are timed, one of each document tells ``at`` what time it was made."""
+    fields = fields or analysis.post_fields()
+    postings = build_postings(documents, fields)
+    is_one = (F.col("term") == WHOLE_FIELD) & (F.col("field") == [*fields][-1])
+    return postings.withColumn("at", F.when(is_one, current_time())) if is_timed else postings
+
+
+def _save_totals(
+    commit: Commit,
+    postings: DataFrame,
+    sort: Callable[[DataFrame], DataFrame],
+    started: float | None,
+) -> None:
+    steps = [lambda: commit.replace(TERM_COUNTS.name, sort(count_terms(postings)))]
+    if started is not None:
+        steps.append(lambda: save_progress(commit, postings.select("at").dropna(), started))
+    side_by_side(commit.spark, *steps)
+
+
+def _common_words(tables: Snapshot) -> list[str]:
+    is_common = F.col("df") >= COMMON_SHARE * tables.count(DOCUMENTS)
+    common = tables.read(TERM_COUNTS.name).where(is_common & (F.col("term") != WHOLE_FIELD))
+    return sorted({row.term for row in common.orderBy(F.desc("df"), "term").take(COMMON_WORDS)})
+
+
+def _save_directories(commit: Commit) -> None:
+    """The tables that lead from a term to its files, and from a gram to its terms."""
+    by_file = commit.read(POSTINGS).groupBy(F.col("_metadata.file_name").alias("file"))
+    ranges = by_file.agg(F.min("term").alias("first"), F.max("term").alias("last"))
+    grams = _in_ranges(_grams(commit.read(TERM_COUNTS.name)), "gram", "term")
+    commit.replace_all({POSTING_FILES: ranges, TERM_GRAMS: grams})
+
+
+def _grams(counts: DataFrame) -> DataFrame:
+    return grams_of_terms(counts.where(F.col("term") != WHOLE_FIELD))
 
 
 def _write_documents(write, commit: Commit, posts: DataFrame, first_doc: int) -> DataFrame:
@@ -104,3 +235,17 @@ def _write_documents(write, commit: Commit, posts: DataFrame, first_doc: int) ->
 
 def _by_term(postings: DataFrame) -> DataFrame:
     return postings.sortWithinPartitions("term")
+
+
+def _by_gram(grams: DataFrame) -> DataFrame:
+    return grams.distinct().sortWithinPartitions("gram")
+
+
+def _in_ranges(rows: DataFrame, *keys: str) -> DataFrame:
+    """Sorted across files of even size. The later keys let one value of the first fill several."""
+    files = shuffle_partitions(rows.sparkSession)
+    return rows.repartitionByRange(files, *keys).sortWithinPartitions(*keys)
+
+
+def _without_pairs(postings: DataFrame) -> DataFrame:
+    return postings.where(~F.col("term").contains(PAIR_JOINT))

@@ -83,7 +83,7 @@ class SearchService:
     def pages(self, requests: DataFrame) -> DataFrame:
         """``PAGE, rank, doc, id, score``: the hits of each distinct valid request.
 
-        Each search goes only as deep as its own largest ``top_k``, whatever others ask for.
+        One request for a very long list does not make the other searches go as deep.
         """
         distinct = valid_requests(requests).select(*PAGE).distinct()
         searches = measure(
@@ -110,7 +110,7 @@ class SearchService:
             clauses, _ = read_full_syntax(queries.withColumnRenamed("query_id", "search_id"))
             scores = score_searches(self.index, clauses).withColumnRenamed("search_id", "query_id")
         else:
-            scores = score_documents(self.index, query_terms(queries))
+            scores = score_documents(self.index, query_terms(queries), depth=deepest)
         depths = searches.narrowed(lambda rows: rows.select("query_id", "depth"))
         scores = lookup_join(scores.select("query_id", "doc", "id", "score"), depths, "query_id")
         return top_k(scores, ["query_id"], best_first(), deepest, "depth").drop("depth")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from postsift.functions.text import format_hashtags
 from postsift.operators import keyword_search
-from postsift.operators.saved_index import save_index, save_indexing_progress
+from postsift.operators.saved_index import save_index
 from postsift.session import side_by_side
 from postsift.sources.archives import Archives
 from postsift.sources.folder import TableFolder
@@ -59,20 +59,19 @@ def index_and_search_archives(
 ) -> DataFrame:
     """Index the archived posts afresh and return the best ones for one query.
 
-    Beside the index it saves the quarantine, and a CSV of documents indexed against time.
+    Beside the index it saves the quarantine, and a CSV of when each document was indexed.
     """
     started, archives = time.time(), _archives(spark, data_dir, input_dir)
     asked = spark.range(1, numPartitions=1).toDF("query_id").withColumn("query_text", F.lit(query))
     terms, shown_tags = keyword_search.query_terms(asked), format_hashtags("hashtags")
     with TableFolder(spark, out_dir).commit() as commit:
-        index = save_index(commit, archives.documents())
-        hits, *_ = side_by_side(
+        index = save_index(commit, archives.documents(), started=started)
+        hits, _ = side_by_side(
             spark,
             lambda: keyword_search.search_by_content(
                 index, terms, k, stored=["text", "hashtags"], ties=["text", shown_tags]
             ),
             lambda: commit.replace(QUARANTINE, archives.quarantine()),
-            lambda: save_indexing_progress(commit, started),
         )
     return hits.select("rank", "id", "score", shown_tags.alias("hashtags"), "text")
 

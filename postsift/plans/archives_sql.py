@@ -1,4 +1,4 @@
-"""What the jobs in ``archives`` return, in DuckDB SQL, where SQL can say it."""
+"""What the jobs on archive files return, in DuckDB SQL, where SQL can say it."""
 
 from postsift.plans.shared_sql import (
     BEST_FIRST,
@@ -8,6 +8,7 @@ from postsift.plans.shared_sql import (
     lexical,
     query_terms,
     strict_json,
+    tokens,
 )
 
 _ARCHIVED = f"""elements AS (
@@ -42,3 +43,10 @@ shown AS (
     FROM lexical JOIN docs USING (doc, id))
 SELECT rank, id, score, hashtags, text
 FROM {best("shown", 10, order=f"{BEST_FIRST}, text, hashtags")}"""
+
+POSTS_AFTER_ARCHIVING = f"""
+SELECT id, created_at, author_id, text, hashtags,
+    {json_string(strict_json("place") + " -> '$.place_id'")} AS place_id,
+    len({tokens("text")}) AS text_len,
+    coalesce(len({tokens("array_to_string(hashtags, ' ')")}), 0) AS hashtags_len
+FROM posts WHERE text IS NOT NULL AND list_count(hashtags) = len(hashtags)"""

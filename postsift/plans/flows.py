@@ -1,4 +1,4 @@
-"""Jobs that lead from damaged collector files to a collection that can be searched."""
+"""Jobs that lead from collector files, sound or damaged, to a collection that can be searched."""
 
 import time
 from collections.abc import Sequence
@@ -10,14 +10,17 @@ from postsift.operators import keyword_search, saved_index
 from postsift.operators.analysis import WHOLE_FIELD
 from postsift.operators.encoders import Encoder
 from postsift.operators.feed import DEFAULT_RULES
+from postsift.operators.index import Index
 from postsift.operators.progress import VECTOR_PROGRESS, save_build_progress
 from postsift.operators.vector_updates import DOCUMENT_VECTORS, encode_documents
 from postsift.plans import inputs
 from postsift.plans.archives import index_and_search_archives, repair_post_archives
 from postsift.plans.streams import ALL_AT_ONCE, Pace, collect_feed_stream
 from postsift.sources.archives import DOCUMENT_COLUMNS, Archives
+from postsift.sources.array_files import FILE_BYTES, save_archives
 from postsift.sources.folder import TableFolder
 from postsift.sources.post_store import STORE
+from postsift.sources.tables import read_table
 
 
 def collect_index_and_search(
@@ -70,8 +73,8 @@ def repair_and_build_indexes(
     repair_post_archives(spark, data_dir, input_dir=input_dir, out_dir=folder.path)
     with folder.commit() as commit:
         started = time.time()
-        index = saved_index.save_index(commit, Archives.read(spark, folder.path).documents())
-        saved_index.save_indexing_progress(commit, started)
+        documents = Archives.read(spark, folder.path).documents()
+        index = saved_index.save_index(commit, documents, started=started)
         started = time.time()
         vectors = encode_documents(commit, encoder)
         save_build_progress(commit, VECTOR_PROGRESS, vectors, started)
@@ -80,13 +83,34 @@ def repair_and_build_indexes(
             indexed=commit.count(saved_index.DOCUMENTS),
             encoded=commit.count(DOCUMENT_VECTORS),
         )
+    both = _with_lengths(index).join(vectors.drop("id"), "doc")
+    return both.select(*DOCUMENT_COLUMNS, "text_len", "hashtags_len", "n_tokens", "embedding")
+
+
+def index_full_size_collection(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, file_bytes: int = FILE_BYTES
+) -> DataFrame:
+    """Store all posts as indented JSON arrays of ``file_bytes`` each, and index those files.
+
+    Files and index replace any earlier ones; beside them go the quarantine and the CSV of the
+    indexing's progress. It returns each document as the saved index holds it.
+    """
+    folder, posts = TableFolder(spark, out_dir), read_table(spark, data_dir, "posts", spread=True)
+    with folder.commit() as commit:
+        files = save_archives(commit, posts, file_bytes)
+    index_and_search_archives(spark, data_dir, input_dir=files, out_dir=folder.path)
+    folder.refresh()
+    return _with_lengths(saved_index.load_index(folder)).drop("doc")
+
+
+def _with_lengths(index: Index) -> DataFrame:
+    """The documents with ``text_len`` and ``hashtags_len``, as their postings tell them."""
     fields = index.postings.where(F.col("term") == WHOLE_FIELD)
     lengths = fields.groupBy("doc").agg(
         F.sum(F.when(F.col("field") == "text", F.col("len"))).alias("text_len"),
         F.sum(F.when(F.col("field") == "hashtags", F.col("len"))).alias("hashtags_len"),
     )
-    both = index.documents.join(lengths, "doc").join(vectors.drop("id"), "doc")
-    return both.select(*DOCUMENT_COLUMNS, "text_len", "hashtags_len", "n_tokens", "embedding")
+    return index.documents.join(lengths, "doc")
 
 
 def _agreed(**counts: int) -> int:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from postsift.functions import text
 from postsift.functions.binding import computed_once
-from postsift.functions.scoring import idf, one_byte_length
+from postsift.functions.literals import is_one_of
+from postsift.functions.scoring import idf, one_byte_length, tfidf
 from postsift.functions.times import parse_created_at, utc_date
 from postsift.operators import analysis, feed, saved_index, sketches
 from postsift.operators.authors import without_known_author
@@ -89,6 +90,23 @@ def update_lexical_index(
     return dictionary.select(*TERM_KEY, "df", "cf", "n", "df_added").fillna({"df_added": 0})
 
 
+def arrange_lexical_index(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
+    """Rewrite the saved index, with all that was added to it, so that searches open few files.
+
+    An index that does not exist is first built from ``posts``. It returns every term of each field
+    with its ``df``, the highest TF-IDF score that it gives any post, and whether phrases find it
+    through its pairs with other words.
+    """
+    folder = TableFolder(spark, out_dir)
+    inputs.saved_post_index(folder, data_dir)
+    with folder.commit() as commit:
+        index = saved_index.arrange_index(commit)
+    is_paired = F.expr(is_one_of("term", index.common_words)).alias("is_paired")
+    return index.dictionary().select(*TERM_KEY, "df", tfidf().ceiling.alias("max_score"), is_paired)
+
+
 def purge_lexical_index(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the exact jobs in ``indexing`` return, in DuckDB SQL."""
 
-from postsift.plans.shared_sql import COLLECTED, ONE_BYTE_LEN, index
+from postsift.plans.shared_sql import COLLECTED, ONE_BYTE_LEN, TFIDF, index
 
 # The separators of the white space analyzer: no no-break space is among them.
 _NOT_SPACE = (
@@ -41,3 +41,10 @@ FROM postings JOIN docs USING (doc) GROUP BY ALL"""
 PURGED_DICTIONARY = f"""
 WITH {index("posts JOIN authors USING (author_id) WHERE screen_name IS NOT NULL")}
 SELECT field, term, df, sum(tf)::BIGINT AS cf, n FROM postings GROUP BY ALL"""
+
+SCORE_CEILINGS = f"""WITH {index()},
+terms AS (SELECT field, term, df, max({TFIDF}) AS max_score FROM postings GROUP BY ALL),
+common AS (
+    SELECT term FROM terms WHERE df >= 0.05 * (SELECT count(*) FROM docs)
+    ORDER BY df DESC, term LIMIT 32)
+SELECT *, term IN (FROM common) AS is_paired FROM terms"""

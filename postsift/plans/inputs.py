@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsift.operators import saved_index
+from postsift.operators.analysis import Fields
 from postsift.operators.encoders import MAX_TOKENS, Encoder, TokenMeanEncoder
 from postsift.operators.index import Index, UnsavedIndex
 from postsift.operators.keyword_search import query_terms
@@ -33,6 +34,7 @@ def saved_post_index(
     data_dir: str,
     rebuild: bool = False,
     meanwhile: Callable[[Commit], object] | None = None,
+    fields: Fields | None = None,
 ) -> Index:
     """The index in ``folder``, built from ``posts`` if there is none or a new one is asked for."""
     if rebuild or not folder.has(saved_index.POSTINGS):
@@ -40,7 +42,7 @@ def saved_post_index(
         # Only posts that are added later from the feed have a delivery.
         posts = posts.selectExpr("*", "bigint(NULL) AS delivery_id")
         with folder.commit() as commit:
-            saved_index.save_index(commit, posts, meanwhile=meanwhile)
+            saved_index.save_index(commit, posts, fields, meanwhile)
     return saved_index.load_index(folder)
 
 

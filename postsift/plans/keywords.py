@@ -7,16 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsift.functions.scoring import bm25, tfidf
+from postsift.functions.symbols import is_symbol, symbol_tokens
 from postsift.functions.text import standard_tokens
 from postsift.operators import spelling, synonyms, term_similarity
 from postsift.operators.analysis import post_fields
 from postsift.operators.authors import with_screen_names
 from postsift.operators.clauses import once_per_post
 from postsift.operators.index import UnsavedIndex
+from postsift.operators.joins import lookup_join
 from postsift.operators.keyword_search import (
     FIELD_WEIGHTS,
     SCREEN_NAME_WEIGHT,
     Weights,
+    query_terms,
     score_documents,
     search,
 )
@@ -43,6 +46,23 @@ def search_lexical(
     return index.fetch(hits, "text", "hashtags").select(*_HIT, "text", "hashtags")
 
 
+def search_emoji_and_han(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, k: int = 10
+) -> DataFrame:
+    """Search with emoji and single Han or Hiragana characters as tokens of their own.
+
+    It answers each saved query text, and each such symbol that any post holds. The index has other
+    tokens than the usual one, so it is kept in the subfolder ``symbols``, and built if need be.
+    """
+    folder = TableFolder(spark, out_dir and f"{out_dir}/symbols")
+    index = inputs.saved_post_index(folder, data_dir, fields=post_fields(symbol_tokens))
+    symbols = index.vocabulary().where(is_symbol(F.col("term"))).select("term")
+    texts = inputs.saved_query_texts(spark, data_dir).select("query_text").union(symbols)
+    queries = with_row_key(texts.distinct(), "query_id")
+    hits = index.fetch(search(index, query_terms(queries, symbol_tokens), k), "text")
+    return lookup_join(hits, queries, "query_id").select("query_text", *_HIT[1:], "text")
+
+
 def score_tfidf(spark: SparkSession, data_dir: str, *, index_dir: str | None = None) -> DataFrame:
     """Score every post that holds a word of a saved query, showing each field's part."""
     index = inputs.post_index(spark, data_dir, index_dir)

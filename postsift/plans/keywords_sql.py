@@ -1,12 +1,20 @@
 """What the jobs in ``keywords`` return, in DuckDB SQL, where SQL can say it."""
 
-from postsift.plans.shared_sql import ONE_BYTE_LEN, TFIDF, best, index, lexical, query_terms, tokens
+from postsift.plans.shared_sql import (
+    BM25,
+    ONE_BYTE_LEN,
+    TFIDF,
+    best,
+    index,
+    lexical,
+    query_terms,
+    tokens,
+)
 
 _TEN_BEST = f"SELECT query_id, rank, id, score FROM {best('lexical', 10)}"
 _LINKS = """links AS (
     SELECT DISTINCT lower(term) AS term, lower(synonym) AS synonym FROM term_synonyms
     WHERE lower(term) <> lower(synonym))"""
-_BM25 = "ln(1 + (n - df + 0.5) / (df + 0.5)) * tf / (tf + 1.4 * (0.6 + 0.4 * len / avg_len))"
 
 TFIDF_HITS = f"""WITH {index()}, {lexical()}
 SELECT query_id, rank, id, score, text, hashtags
@@ -24,7 +32,7 @@ FROM parts GROUP BY ALL"""
 ONE_BYTE_LENGTH_HITS = f"""
 WITH {index()}, {lexical(similarity=TFIDF.replace("len", ONE_BYTE_LEN))} {_TEN_BEST}"""
 
-BM25_HITS = f"WITH {index()}, {lexical(similarity=_BM25)} {_TEN_BEST}"
+BM25_HITS = f"WITH {index()}, {lexical(similarity=BM25)} {_TEN_BEST}"
 
 SYNONYM_HITS = f"""WITH {index()}, {_LINKS},
 widened AS (

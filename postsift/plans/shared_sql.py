@@ -4,6 +4,7 @@ TOKEN = r"(?:[\p{L}\p{M}]+(?:[''’.:][\p{L}\p{M}]+)*|\p{Nd}+(?:[''’.,;]\p{Nd}
 HASHTAG = r"#[\p{L}\p{N}_]+"
 BEST_FIRST = "round(score, 6) DESC, id"
 TFIDF = "sqrt(tf / len) * (1 + ln((n + 1) / (df + 1)))"
+BM25 = "ln(1 + (n - df + 0.5) / (df + 0.5)) * tf / (tf + 1.4 * (0.6 + 0.4 * len / avg_len))"
 FIELD_WEIGHT = "CASE field WHEN 'hashtags' THEN 2 WHEN 'name' THEN 2.5 ELSE 1 END::DOUBLE"
 ONE_BYTE_LEN = """CASE WHEN len <= 40 THEN len
     ELSE 24 + (((len - 24) >> (length(bin(len - 24)) - 4)) << (length(bin(len - 24)) - 4)) END"""
@@ -133,10 +134,10 @@ def encoded(name: str, rows: str, text: str) -> str:
     USING (row_no))"""
 
 
-def dense(queries: str = "saved_queries") -> str:
+def dense(queries: str = "saved_queries", posts: str = "posts") -> str:
     """``dense``: the score of every post for every query that has a text."""
     asked = f"(SELECT query_id, query_text FROM {queries} WHERE query_text IS NOT NULL)"
-    return f"""{encoded("post_means", "posts", "text")},
+    return f"""{encoded("post_means", posts, "text")},
 {encoded("query_means", asked, "query_text")},
 dense AS (
     SELECT query_id, id, {dot("p.embedding", "q.embedding")} AS score

@@ -18,6 +18,10 @@ from tests.support import records, run_sql
 TOKEN = regex.compile(
     r"(?:[\p{L}\p{M}]+(?:['’.:][\p{L}\p{M}]+)*|\p{Nd}+(?:['’.,;]\p{Nd}+)*|_+)+"
 )
+EMOJI = r"\p{Extended_Pictographic}[\ufe0f\p{Emoji_Modifier}]*"
+SYMBOL = regex.compile(
+    rf"(\p{{sc=Han}}|\p{{sc=Hiragana}}|\p{{Regional_Indicator}}{{2}}|{EMOJI}(?:\u200d{EMOJI})*)"
+)
 PIECE = r'([+-]?)(?:(text|hashtags):)?("[^"]*"|[\p{L}\p{N}_#]+\*?)(?:\^([0-9]+(?:\.[0-9]+)?))?'
 WEIGHTS = {"hashtags": 2, "text": 1}
 
@@ -26,6 +30,14 @@ def tokens(text: str | None) -> list[str]:
     return [token for token in TOKEN.findall((text or "").lower()) if token.strip("_")]
 
 
+def symbol_tokens(text: str | None) -> list[str]:
+    found = []
+    for place, part in enumerate(SYMBOL.split((text or "").lower())):
+        cut = [word[at : at + 255] for word in tokens(part) for at in range(0, len(word), 255)]
+        found += [part] if place % 2 else cut
+    return found
+
+
 def edit_distance(a: str, b: str) -> int:
     table = [[i + j for j in range(len(b) + 1)] for i in range(len(a) + 1)]
     for i, j in product(range(1, len(a) + 1), range(1, len(b) + 1)):
@@ -60,7 +72,8 @@ def boost(clause: dict) -> float:
 class Corpus:
     """Posts held in lists. Scores are dicts from a post's place in the list."""
 
-    def __init__(self, posts: list[dict]):
+    def __init__(self, posts: list[dict], tokens=tokens):
+        self.tokens = tokens
         self.ids = [post["id"] for post in posts]
         tags = [" ".join(tag for tag in post["hashtags"] or [] if tag) for post in posts]
         self.fields = {
@@ -88,7 +101,7 @@ class Corpus:
             return dict.fromkeys(range(len(self.ids)), 1.0)
         if field not in self.fields:
             return {}
-        df, words = self.df[field], tokens(clause.get("operand"))
+        df, words = self.df[field], self.tokens(clause.get("operand"))
         if kind == "term":
             return self._weighted(field, [(w, self.idf(field, df[w])) for w in words])
         if kind == "fuzzy":
@@ -357,6 +370,15 @@ def typed_pages(data_dir: str) -> list[tuple]:
     return [tuple(map(row.get, names)) for row in outcomes]
 
 
+def symbol_hits(data_dir: str) -> list[tuple]:
+    posts = records(data_dir, "posts")
+    corpus, texts = Corpus(posts, symbol_tokens), {post["id"]: post["text"] for post in posts}
+    asked = {query["query_text"] for query in records(data_dir, "saved_queries")} - {None}
+    asked |= {term for terms in corpus.df.values() for term in terms if SYMBOL.fullmatch(term)}
+    searches = {text: [{"kind": "term", "occur": "should", "operand": text}] for text in asked}
+    return [(*hit, texts[hit[2]]) for hit in corpus.ten_best(searches)]
+
+
 def spellings(data_dir: str) -> list[tuple]:
     return _corpus(data_dir).spelling_suggestions(_typed_texts(data_dir))
 

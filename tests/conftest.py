@@ -2,8 +2,11 @@ import os
 
 import pytest
 
+from postsift.operators.index import PRUNE_FROM
 from postsift.operators.joins import BROADCAST_LIMIT
+from postsift.operators.saved_index import ARRANGE_FROM
 from postsift.session import create_session
+from postsift.sources.array_splits import BLOCK_BYTES
 from tests.odd_tables import add_odd_tables
 from tests.support import DataFolder
 
@@ -59,6 +62,15 @@ def no_broadcast(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def at_scale(spark):
+    """A session that arranges every index, prunes every search and splits every archive file."""
+    session = spark.newSession()
+    for setting, value in {ARRANGE_FROM: "0", PRUNE_FROM: "0", BLOCK_BYTES: "40"}.items():
+        session.conf.set(setting, value)
+    return session
+
+
 @pytest.fixture(params=["spark", "no_broadcast"])
 def either(request):
     """Runs a test in both sessions."""

@@ -9,6 +9,8 @@ from postsift.plans import (
     clouds_sql,
     embedding,
     embedding_sql,
+    evaluation,
+    evaluation_sql,
     feed,
     feed_sql,
     flows,
@@ -47,6 +49,7 @@ STATEMENTS = {
     store.corpus_counts: store_sql.CORPUS_COUNTS,
     archives.load_post_archives: archives_sql.ARCHIVED_POSTS,
     archives.index_and_search_archives: archives_sql.BEST_ARCHIVED_POSTS,
+    flows.index_full_size_collection: archives_sql.POSTS_AFTER_ARCHIVING,
     indexing.index_fields: indexing_sql.FIELD_TEXTS,
     indexing.standard_tokens: indexing_sql.STANDARD_TOKENS,
     indexing.whitespace_tokens: indexing_sql.WHITESPACE_TOKENS,
@@ -54,6 +57,7 @@ STATEMENTS = {
     indexing.field_lengths: indexing_sql.FIELD_LENGTHS,
     indexing.build_lexical_index: indexing_sql.POSTINGS,
     indexing.update_lexical_index: indexing_sql.UPDATED_DICTIONARY,
+    indexing.arrange_lexical_index: indexing_sql.SCORE_CEILINGS,
     indexing.purge_lexical_index: indexing_sql.PURGED_DICTIONARY,
     keywords.search_lexical: keywords_sql.TFIDF_HITS,
     keywords.score_tfidf: keywords_sql.TFIDF_SCORES,
@@ -86,6 +90,7 @@ STATEMENTS = {
     serving.engine_overlap: serving_sql.ENGINE_OVERLAP,
     serving.search_hybrid: serving_sql.FUSED_HITS,
     serving.rerank_lexical_by_dense: serving_sql.RERANKED_HITS,
+    evaluation.evaluate_search_quality: evaluation_sql.SEARCH_QUALITY,
     clouds.word_frequencies: clouds_sql.WORD_FREQUENCIES,
     clouds.collocations: clouds_sql.COLLOCATIONS,
     clouds.corpus_word_cloud: clouds_sql.CORPUS_CLOUD,
@@ -110,6 +115,7 @@ MODELS = {
     archives.repair_post_archives: brute_force.repaired_archives,
     flows.collect_index_and_search: brute_force.store_hits,
     flows.repair_and_build_indexes: brute_force.indexed_records,
+    keywords.search_emoji_and_han: brute_force.symbol_hits,
     keywords.suggest_spellings: brute_force.spellings,
     serving.serve_typed_requests: brute_force.typed_request_hits,
     serving.typed_results_pages: brute_force.typed_pages,

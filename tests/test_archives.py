@@ -5,6 +5,8 @@ import json
 import random
 from pathlib import Path
 
+import pytest
+
 from postsift.plans import archives, flows, serving, streams
 from postsift.sources.folder import TableFolder
 from tests import brute_force
@@ -91,8 +93,9 @@ def test_a_file_cut_inside_a_character_is_salvaged(spark, tmp_path):
     assert rows(repaired.select("id", "repaired")) == [(1, True)]
 
 
-def test_randomly_damaged_files_are_judged_as_a_strict_parser_judges_them(spark, data):
-    chance = random.Random(0)
+@pytest.mark.parametrize("session", ["spark", "at_scale"])
+def test_randomly_damaged_files_are_judged_as_a_strict_parser_judges_them(request, session, data):
+    spark, chance = request.getfixturevalue(session), random.Random(0)
     sound = json.dumps([{"id": n, "text": 'a"]', "Hashtags": ["#b"], "place": {}} for n in (1, 20)])
     junk = [*'[]{},:"\'\\ \t\n\f\0/#-+.0e\u00a0\ufeff', "", "null", "NaN", "[]", "/**/", sound]
 

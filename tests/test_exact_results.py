@@ -1,7 +1,8 @@
 """Every job with an exact result agrees with SQL or with brute force.
 
 Each runs on the sample tables, on tables of edge cases, on those again with broadcasts forbidden,
-and on empty tables. The jobs are small and mostly wait for Spark, so several run at a time.
+and on empty tables. Those with further steps for large data also run with these forced on. The jobs
+are small and mostly wait for Spark, so several run at a time.
 """
 
 from concurrent.futures import ThreadPoolExecutor
@@ -12,6 +13,18 @@ from postsift.sources.tables import SCHEMAS
 from tests.statements import MODELS, STATEMENTS
 from tests.support import DataFolder, assert_agrees_with_sql, assert_same_rows
 
+WITH_STEPS_FOR_LARGE_DATA = """
+    load_post_archives repair_post_archives index_full_size_collection build_lexical_index
+    update_lexical_index purge_lexical_index search_lexical search_bm25 match_phrase
+    search_clause_trees serve_search_requests serve_typed_requests""".split()
+
+CASES = [
+    pytest.param(job, tables, id=f"{job.__name__}-{tables}")
+    for job in [*STATEMENTS, *MODELS]
+    for tables in ["sample", "odd", "odd_shuffled", "odd_at_scale", "empty"]
+    if tables != "odd_at_scale" or job.__name__ in WITH_STEPS_FOR_LARGE_DATA
+]
+
 
 def compare(spark, data_dir: str, job) -> int:
     result = job(spark, data_dir)
@@ -23,7 +36,7 @@ def compare(spark, data_dir: str, job) -> int:
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, no_broadcast, sample_dir, odd_dir, tmp_path_factory):
+def comparisons(request, spark, no_broadcast, at_scale, sample_dir, odd_dir, tmp_path_factory):
     """Starts the comparison for every selected test of this module."""
     empty = DataFolder(tmp_path_factory.mktemp("empty"))
     for name in SCHEMAS:
@@ -32,6 +45,7 @@ def comparisons(request, spark, no_broadcast, sample_dir, odd_dir, tmp_path_fact
         "sample": (spark, sample_dir("sf0.01")),
         "odd": (spark, odd_dir),
         "odd_shuffled": (no_broadcast, odd_dir),
+        "odd_at_scale": (at_scale, odd_dir),
         "empty": (spark, empty.path),
     }
     selected = [i.callspec.params for i in request.session.items if i.module is request.module]
@@ -43,8 +57,7 @@ def comparisons(request, spark, no_broadcast, sample_dir, odd_dir, tmp_path_fact
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sample", "odd", "odd_shuffled", "empty"])
-@pytest.mark.parametrize("job", [*STATEMENTS, *MODELS], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job, tables", CASES)
 def test_job_gives_the_exact_result(comparisons, job, tables):
     rows_compared = comparisons[job, tables].result()
     assert rows_compared > 0 or tables == "empty"

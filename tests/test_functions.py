@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from postsift.functions import edits, patterns, proximity, scoring, text, times, vectors
+from postsift.functions import edits, patterns, proximity, scoring, symbols, text, times, vectors
 from postsift.operators.feed import with_parsed_place
 from tests import brute_force
 from tests.support import frame, rows
@@ -134,13 +134,25 @@ def test_a_huge_slop_on_a_long_repetitive_post_takes_seconds(spark, fairs):
     assert tf > 5 and time.monotonic() - began < 10
 
 
+def has_grams(term, literals):
+    return F.size(F.array_except(patterns.required_grams(literals), patterns.grams(term))) == 0
+
+
+def test_symbols_are_tokens_and_other_long_tokens_are_cut(spark):
+    parts = [*"転ひカ_a1.' ℹ©#🚀👩🇩🇪\u200d\ufe0f\u0301\U0001f3fd", "É" * 130, "𝐇" * 130]
+    chance = random.Random(0)
+    cases = ["".join(chance.choices(parts, k=8)) for _ in range(3000)] + ["\u200d".join("🚀" * 200)]
+    found = evaluate(spark, "text string", ["転職 🚀🚀Job", *cases], symbols.symbol_tokens)
+    assert found == [["転", "職", "🚀", "🚀", "job"], *map(brute_force.symbol_tokens, cases)]
+
+
 def test_wildcards_agree_with_shell_patterns(spark):
     cases = list(product(words_up_to("a.𝐇", 4), words_up_to("a.*?", 4)))
     cases.append(("a" * 20_000, "*a*a*a*a*a*b"))
 
     def fits(term, pattern):
         whole = F.regexp_like(term, patterns.wildcard_regex(pattern))
-        return whole & term.startswith(patterns.wildcard_start(pattern))
+        return whole & has_grams(term, patterns.wildcard_literals(pattern))
 
     expected = [fnmatch.fnmatchcase(*case) for case in cases]
     assert evaluate(spark, "term string, pattern string", cases, fits) == expected
@@ -148,12 +160,15 @@ def test_wildcards_agree_with_shell_patterns(spark):
 
 def test_regular_expressions_match_whole_terms_and_never_fail(spark):
     sound = ["ab?", "ab*c", "ab{0,1}", "ab+", "a|bc", "(ab)?c", "[ab]+", "a.c", ""]
+    sound += ["a(b)|(c)a", "(a|b)c", "((a|b)c?)*", "(?i)AB", r"\x61b", "^ab$", "[|a]b", "[]a]b"]
+    sound += ["[^b]b{0}c", r"\w\p{L}c", "a+?b", "(?:ab){0,}c", r"a\.?b", "[[:alpha:]]b", "a()*"]
     cases = list(product(words_up_to("abc", 3), sound))
     expected = [bool(regex.fullmatch(pattern, term)) for term, pattern in cases]
     broken = [("ab", pattern) for pattern in ("a(b", "a)(b", "[b-a]", "*ab")]
 
     def fits(term, pattern):
-        return patterns.fits_regex(term, pattern) & term.startswith(patterns.regex_start(pattern))
+        is_candidate = has_grams(term, patterns.regex_literals(pattern))
+        return is_candidate & patterns.fits_regex(term, pattern)
 
     found = evaluate(spark, "term string, pattern string", cases + broken, fits)
     assert found == expected + [False] * len(broken)
