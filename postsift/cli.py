@@ -27,6 +27,8 @@ _OPTIONS = {
     str | None: {},
     bool: {"action": "store_true"},
     Sequence[str]: {"nargs": "+"},
+    Sequence[int]: {"nargs": "+", "type": int},
+    Sequence[float]: {"nargs": "+", "type": float},
     Weights: {"type": json.loads, "metavar": "JSON"},
 }
 
