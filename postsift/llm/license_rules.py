@@ -10,22 +10,35 @@ marks a phrase that only looks like a licence. There are three shorthands:
 - ``<2.0>`` is a version, as in "version 2.0", "v2" or "2.0".
 """
 
+import math
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-# No signature spans more words than this.
-MAX_WORDS = 40
+# One item of a regular expression, or the start of a group, and how often it may repeat.
+_ITEM = re.compile(
+    r"(\((?:\?(?:<?[=!]|<\w+>|[\w-]*:|>))?|\[(?:\\.|[^]\\])+]|\\\w\{\w+}|\\x..|\\u....|\\?.)"
+    r"(?:([*+?]|\{[\d,]+})[?+]?)?"
+)
 
 
 @dataclass(frozen=True)
 class Rule:
-    """``pattern`` is tried at its ``first_words``, in texts that hold one of ``keywords``."""
+    """``pattern`` is tried at its ``first_words``, in texts that hold one of ``keywords``.
+
+    It sees as many words as it can match, ``max_words``. One that can match any number is refused.
+    """
 
     label: str | None
     score: float
     keywords: tuple[str, ...]
     first_words: tuple[str, ...]
     pattern: str
+    max_words: int = field(init=False)
+
+    def __post_init__(self):
+        if (spaces := _most_spaces(self.pattern)) == math.inf:
+            raise ValueError(rf"give each gap a limit, as in ( \S+){{0,9}}: {self.pattern}")
+        object.__setattr__(self, "max_words", spaces + 1)
 
 
 def rules_of(score: float, table: str) -> tuple[Rule, ...]:
@@ -49,6 +62,32 @@ def _version(number: re.Match) -> str:
     return rf"( version| ver| v)? v?{words}"
 
 
+def _most_spaces(pattern: str) -> float:
+    """An upper bound on the spaces that a pattern reads."""
+    # For each open group, the spaces of its alternatives so far.
+    groups = [[0]]
+    for item, repeat in _ITEM.findall(pattern):
+        if item.startswith("("):
+            groups.append([0])
+        elif item == "|":
+            groups[-1].append(0)
+        elif spaces := max(groups.pop()) if item == ")" else _spaces_of(item):
+            is_open = repeat.endswith(("*", "+", ",}"))
+            times = max(map(int, re.findall(r"\d+", repeat)), default=1)
+            groups[-1][-1] += math.inf if is_open else spaces * times
+    return max(groups[0])
+
+
+def _spaces_of(item: str) -> float:
+    if re.fullmatch(r"\\[1-9k]", item):
+        return math.inf
+    try:
+        return int(re.fullmatch(item, " ") is not None)
+    except re.error:
+        # Only Java knows this class, so it may hold the space.
+        return 1
+
+
 _LOOK_ALIKES = """
 - plate|plates (mit|bsd|isc|apache) LICENSE plates?
 - email|mail|fax|post|mistake|default cc by (email|e mail|mail|fax|post|mistake|default)

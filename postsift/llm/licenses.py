@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from postsift.functions.binding import let
 from postsift.llm.columns import whole_text, with_fields
-from postsift.llm.license_rules import MAX_WORDS, RULES, Rule
+from postsift.llm.license_rules import RULES, Rule
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _RULE_TABLE = """array<struct<priority: int, label: string, score: double, keywords: array<string>,
-    first_words: array<string>, pattern: string>>"""
+    first_words: array<string>, pattern: string, max_words: int>>"""
 
 
 def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -37,10 +37,11 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """
 
     def findings(words: Column, matches: Column) -> Column:
+        resolved = _resolve(matches, max((rule.max_words for rule in rules), default=1))
         return F.struct(
             F.size(words).cast("bigint").alias("n_words"),
             matches.alias("matches"),
-            F.filter(_resolve(matches), lambda match: match.label.isNotNull()).alias("detections"),
+            F.filter(resolved, lambda match: match.label.isNotNull()).alias("detections"),
         )
 
     def scan(words: Column) -> Column:
@@ -78,7 +79,7 @@ def _matches(words: Column, rules: Column) -> Column:
         return F.filter(places, lambda at: F.array_contains(wanted, F.get(words, at)))
 
     def attempt(rule: Column, at: Column) -> Column:
-        ahead = F.concat(F.array_join(F.slice(words, at + 1, MAX_WORDS), " "), F.lit(" "))
+        ahead = F.concat(F.array_join(F.slice(words, at + 1, rule.max_words), " "), F.lit(" "))
         found = F.call_function("regexp_extract", ahead, rule.pattern, F.lit(0))
         shortness = 1 - F.size(F.split(found, " "))
         return F.struct(
@@ -109,7 +110,7 @@ def _matches(words: Column, rules: Column) -> Column:
     )
 
 
-def _resolve(matches: Column) -> Column:
+def _resolve(matches: Column, longest: int) -> Column:
     """Keep the best match of each start, then the outermost, then those of highest priority."""
 
     def best_of_each_start(found: Column) -> Column:
@@ -121,15 +122,16 @@ def _resolve(matches: Column) -> Column:
     def outranks(other: Column, match: Column) -> Column:
         return (other.rule < match.rule) & (other.start < match.end) & (match.start < other.end)
 
-    return _unbeaten(_unbeaten(let(matches, best_of_each_start), contains), outranks)
+    outermost = _unbeaten(let(matches, best_of_each_start), longest, contains)
+    return _unbeaten(outermost, longest, outranks)
 
 
-def _unbeaten(matches: Column, beats: Callable[[Column, Column], Column]) -> Column:
-    """Starts are distinct and sorted, so overlapping matches lie within ``MAX_WORDS`` places."""
+def _unbeaten(matches: Column, longest: int, beats: Callable[[Column, Column], Column]) -> Column:
+    """Starts are distinct and sorted, so overlapping matches lie within ``longest`` places."""
 
     def keep(found: Column) -> Column:
         def is_unbeaten(match: Column, n: Column) -> Column:
-            near = F.slice(found, F.greatest(n + 1 - MAX_WORDS, F.lit(1)), 2 * MAX_WORDS + 1)
+            near = F.slice(found, F.greatest(n + 1 - longest, F.lit(1)), 2 * longest + 1)
             return ~F.exists(near, lambda other: beats(other, match))
 
         return F.filter(found, is_unbeaten)

@@ -77,3 +77,24 @@ def test_a_text_of_nothing_but_notices_is_scanned_whole_and_natively(spark):
 def test_a_signature_must_start_with_a_word():
     with pytest.raises(ValueError, match="must start"):
         rules_of(1, "label key (the )?key")
+
+
+def test_a_rule_of_any_length_matches_and_suppresses_all_inside_it(spark):
+    rules = rules_of(1, "short a a\n long start start( \\S+){90,100} end")
+    texts = [f"start{' a' * count} end" for count in (100, 101)]
+    found = by_id(scan_licenses(documents(spark, texts), rules), "detections")
+    assert [[d["label"] for d in own] for own in found] == [["long"], ["short"] * 101]
+
+
+@pytest.mark.parametrize(
+    "signature, words",
+    [("a b", 2), ("(a|b c d)( e)?", 4), (r"a( \S+( x)?){2,3}", 7), (r"a b[ -]c\s.(?= d)", 6)],
+)
+def test_the_words_of_a_rule_are_counted_from_its_pattern(signature, words):
+    assert rules_of(1, f"label a {signature}")[0].max_words == words
+
+
+@pytest.mark.parametrize("signature", ["a .* b", r"a( \S+)+ b", "a [^x]{2,}", r"a (b c) \1"])
+def test_a_rule_without_a_limit_is_refused(signature):
+    with pytest.raises(ValueError, match="give each gap a limit"):
+        rules_of(1, f"label a {signature}")
