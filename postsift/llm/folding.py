@@ -5,29 +5,47 @@ import unicodedata
 
 from postsift.llm.arrays import CharacterTable
 
+# A bare stroke, for the signs that may be read as "i" or as "l".
+STROKE = "ǀ"
+# The word that stands between two sentences.
+STOP = "."
+
 # Cyrillic, Greek and phonetic letters, each followed by the Latin letter that it looks like.
-_HOMOGLYPHS = dict(
+HOMOGLYPHS = dict(
     """
-    аa вb сc ԁd еe һh нh іi јj кk ӏl мm оo рp ԛq ѕs тt ԝw хx уy
+    аa вb сc ԁd еe һh нh іi јj кk ӏǀ мm оo рp ԛq ѕs тt ԝw хx уy
     αa βb εe ηn ιi κk νv οo ρp τt υu ωw χx γy ΗH ΜM ΝN ΥY ΖZ
     ᴀa ɑa ʙb ᴄc ᴅd ᴇe ꜰf ɡg ɢg ʜh ıi ɪi ᴊj ᴋk ʟl ᴍm ɴn ᴏo ᴘp ʀr ꜱs ᴛt ᴜu ᴠv ᴡw ʏy ᴢz
     """.split()
 )
-_STAND_INS = str.maketrans("01345789@$!", "oieastbgasi")
+_STAND_INS = str.maketrans("0345789@$1!", f"oeastbgas{STROKE}{STROKE}")
 _STAND_IN_RUN = re.compile(r"[0-9@$!][0-9@$!]*")
+# A sentence ends at a full-width stop, an empty line, or a stop that white space follows.
+_SENTENCE_END = re.compile(r"""[.!?;。\n](?:(?<=。)|(?<=\n)\r?\n|(?<!\n)["'”’»)\]]*+\s)""")
 
 
 def fold(text: str) -> str:
     """The words of a text in plain lower-case letters, with one space around each.
 
     Wide and styled letters, look-alikes from other scripts, and digits or signs that stand for
-    letters become those letters, and invisible characters go: "ＳＴUР1D!" becomes " stupid ".
-    Accents stay, and so do numbers that touch no letter.
+    letters become those letters or a ``STROKE``, and invisible characters go: "Ｌ0ЅER!" becomes
+    " loser ". Accents stay, and so do numbers that touch no letter. ``STOP`` parts the sentences.
     """
-    text = _STAND_IN_RUN.sub(_as_letters, unicodedata.normalize("NFKC", text))
+    text = _SENTENCE_END.sub(" 。 ", unicodedata.normalize("NFKC", text))
+    text = _STAND_IN_RUN.sub(_as_letters, text)
     return " ".join(["", *_translate(text, _FOLDED).replace("\0", "").split(), ""])
 
 
+def outline(folded: str) -> str:
+    """A folded text with one letter for a stroke and both of its readings."""
+    return folded.replace(STROKE, "i").replace("l", "i")
+
+
+def can_be_read_as(written: str, plain: str) -> bool:
+    """Whether two texts of one ``outline`` differ only where the first has a stroke."""
+    return written == plain or all(a in (b, STROKE) for a, b in zip(written, plain))
+
+
 def without_accents(folded: str) -> str:
     """A folded text with each accented letter replaced by its base; all places stay the same."""
     return folded if folded.isascii() else _translate(folded, _BASES)
@@ -49,14 +67,14 @@ def _folded(character: str) -> int:
     if category == "Cf" or "\u0300" <= character <= "\u036f":
         return 0
     if category[0] not in "LMN":
-        return ord(" ")
-    lower = _HOMOGLYPHS.get(character, character).lower()[0]
-    return ord(_HOMOGLYPHS.get(lower, lower))
+        return ord(STOP if character == "。" else " ")
+    lower = HOMOGLYPHS.get(character, character).lower()[0]
+    return ord(HOMOGLYPHS.get(lower, lower))
 
 
 def _base(character: str) -> int:
     base = unicodedata.normalize("NFD", character)[0]
-    return ord(_HOMOGLYPHS.get(base, base if base.isascii() else character))
+    return ord(HOMOGLYPHS.get(base, base if base.isascii() else character))
 
 
 def _translate(text: str, table: CharacterTable) -> str:

@@ -1,8 +1,8 @@
 """Extending and reweighting a toxicity lexicon from labelled documents.
 
-Spark counts in how many toxic and clean examples each word and word stem occurs, and proposes the
-most telling ones. A sparse logistic regression over the matches then sets the weights, so that a
-word which merely accompanies abuse gets none.
+Spark counts in how many toxic and clean examples each word and word stem occurs, and proposes all
+that are significantly toxic. A sparse logistic regression over the matches then sets the weights,
+so that a word which merely accompanies abuse gets none.
 """
 
 import math
@@ -13,13 +13,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postsift.llm.columns import per_row, whole_text
-from postsift.llm.folding import fold
+from postsift.llm.folding import STOP, STROKE, fold
 from postsift.llm.shingles import shingle_set
 from postsift.llm.toxicity import BIAS, ENGLISH, Lexicon, length_norm, score_toxicity
 from postsift.session import written
 
 MAX_EXAMPLES = 20_000
-MAX_NEW_TERMS = 2_000
 
 STEM_LENGTHS = (4, 5, 6, 7)
 SKETCH_SIZE = 8
@@ -30,13 +29,9 @@ L1_PENALTY, L2_PENALTY = 0.2, 0.02
 
 
 def learn_lexicon(
-    docs: DataFrame,
-    labels: DataFrame,
-    start: Lexicon = ENGLISH,
-    max_examples: int = MAX_EXAMPLES,
-    max_new_terms: int = MAX_NEW_TERMS,
+    docs: DataFrame, labels: DataFrame, start: Lexicon = ENGLISH, max_examples: int = MAX_EXAMPLES
 ) -> Lexicon:
-    """``start`` with fitted weights, and with up to ``max_new_terms`` terms that the labels reveal.
+    """``start`` with fitted weights, and with every further term that the labels reveal.
 
     ``labels`` has ``doc_id`` and ``toxic``, which is 0 or 1; rows with a null in either are
     ignored, and an id labelled both ways is toxic. At most ``max_examples`` labelled documents are
@@ -47,7 +42,7 @@ def learn_lexicon(
     toxic_share = examples.agg(F.avg("toxic")).first()[0]
     if toxic_share in (None, 0, 1):
         return start
-    proposed = _telling_terms(examples, toxic_share, max_new_terms)
+    proposed = _telling_terms(examples, toxic_share)
     prior = {**start.weights, **{term: 0.0 for term in proposed if term not in start.weights}}
     matches = (
         score_toxicity(examples, Lexicon(prior, start.exceptions))
@@ -93,8 +88,8 @@ def _sketch_of(text: str) -> list[np.ndarray]:
     return [shingle_set(text.encode(), width=5)[:SKETCH_SIZE]]
 
 
-def _telling_terms(examples: DataFrame, toxic_share: float, count: int) -> list[str]:
-    """The words and stems whose share of toxic examples is hardest to put down to chance."""
+def _telling_terms(examples: DataFrame, toxic_share: float) -> list[str]:
+    """The words and stems in more toxic examples than chance explains, the most telling first."""
     terms = per_row(_terms_of, "terms array<string>", F.col("text")).terms
     expected = F.count("*") * toxic_share
     surprise = (F.sum("toxic") - expected) / F.sqrt(expected * (1 - toxic_share))
@@ -104,11 +99,13 @@ def _telling_terms(examples: DataFrame, toxic_share: float, count: int) -> list[
         .agg(F.sum("toxic").alias("toxic"), surprise.alias("surprise"))
         .where(f"toxic > 1 AND surprise >= {MIN_SURPRISE}")
     )
-    return [row.term for row in telling.orderBy(F.desc("surprise"), "term").take(count)]
+    found = telling.toArrow().sort_by([("surprise", "descending"), ("term", "ascending")])
+    return found["term"].to_pylist()
 
 
 def _terms_of(text: str) -> list[list[str]]:
-    words = {word for word in fold(text).split() if not word.isdigit()}
+    folded = fold(text).replace(STROKE, "i").replace(STOP, "")
+    words = {word for word in folded.split() if not word.isdigit()}
     stems = {word[:length] for length in STEM_LENGTHS for word in words if len(word) >= length}
     return [[*words, *(f"{stem}*" for stem in stems)]]
 

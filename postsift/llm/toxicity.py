@@ -6,7 +6,7 @@ so a larger lexicon costs no more time. The lexicon travels with the tasks; noth
 
 import math
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -14,7 +14,7 @@ import ahocorasick
 from pyspark.sql import DataFrame
 
 from postsift.llm.columns import per_row, whole_text, with_fields
-from postsift.llm.folding import fold, without_accents
+from postsift.llm.folding import STOP, can_be_read_as, fold, outline, without_accents
 
 # The log-odds that a text without any term is toxic. Weights are on the same scale.
 BIAS = -4.0
@@ -50,8 +50,9 @@ _SCORES = "score double, n_words bigint, hits array<struct<term: string, count:
 class Lexicon:
     """Terms with their weights, and phrases inside which no term counts.
 
-    An entry matches whole words; one that ends in ``*`` matches the start of its last word. An
-    entry without accents also matches accented spellings, but one with accents needs them.
+    An entry matches whole words of one sentence; one that ends in ``*`` matches the start of its
+    last word. An entry without accents also matches accented spellings, but one with accents needs
+    them. A sign such as "1" matches both "i" and "l".
     """
 
     weights: Mapping[str, float]
@@ -61,35 +62,32 @@ class Lexicon:
         """The score of a text, its number of words, and how often each term counted."""
         folded = fold(text)
         spellings = {folded, without_accents(folded)} if self.weights else ()
-        found = {match for spelling in spellings for match in self._automaton.iter(spelling)}
-        excused = {
-            place
-            for last, (length, terms) in found
-            if None in terms
-            for place in range(last - length + 2, last)
-        }
-        hits = Counter(
-            term
-            for last, (length, terms) in found
-            if not excused.issuperset(range(last - length + 2, max(last, last - length + 3)))
-            for term in terms
-            if term
-        )
-        n_words = folded.count(" ") - 1
+        found = {match for spelling in spellings for match in self._matches(spelling)}
+        excused = {place for places, term in found if term is None for place in places}
+        hits = Counter(term for places, term in found if not excused.issuperset(places))
+        n_words = folded.count(" ") - 1 - folded.count(STOP)
         weight = math.fsum(self.weights[term] * count for term, count in hits.items())
         score = (1 + math.tanh((BIAS + weight / length_norm(n_words)) / 2)) / 2
         return score, n_words, sorted(hits.items())
 
+    def _matches(self, folded: str) -> Iterator[tuple[range, str | None]]:
+        """The letters of each match, and its term; None stands for an exception."""
+        for last, entries in self._automaton.iter(outline(folded)):
+            for key, term in entries:
+                start = last + 1 - len(key)
+                if can_be_read_as(folded[start : last + 1], key):
+                    yield range(start + 1, start + len(key.rstrip())), term
+
     @cached_property
     def _automaton(self) -> "ahocorasick.Automaton":
-        """Maps each folded entry to its length and its terms; None stands for an exception."""
+        """Maps an outline to the folded entries that have it, each with its term."""
         automaton = ahocorasick.Automaton()
         entries = [*zip(self.weights, self.weights), *((entry, None) for entry in self.exceptions)]
         for entry, term in entries:
             key = fold(entry).rstrip() if entry.endswith("*") else fold(entry)
-            if not key.strip():
+            if not key.strip(f" {STOP}"):
                 raise ValueError(f"the entry {entry!r} has no word")
-            automaton.add_word(key, (len(key), (*automaton.get(key, (0, ()))[1], term)))
+            automaton.add_word(outline(key), (*automaton.get(outline(key), ()), (key, term)))
         automaton.make_automaton()
         return automaton
 

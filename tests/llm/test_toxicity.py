@@ -1,5 +1,7 @@
 """The insults in these tests are made up, and aimed at nobody."""
 
+from itertools import product
+
 import pytest
 
 from postsift.llm import jobs
@@ -23,6 +25,22 @@ def test_disguised_spellings_match(spelling):
     assert hits(f"How {spelling} that was") == {"stupid": 1}
 
 
+@pytest.mark.parametrize("text", ["ki11 yourself", "k1l1 yourself", "assho1e", "s1ut", "s!ut"])
+def test_a_stroke_is_read_as_either_letter(text):
+    assert ENGLISH.assess(text)[0] > 0.5
+
+
+def test_letters_are_not_read_as_each_other():
+    assert hits("siut, kiii yourself, ldlot") == {}
+
+
+def test_no_phrase_crosses_the_end_of_a_sentence():
+    assert hits("Go to. Hell is a town in Norway") == hits("Go to\n\nHell, Norway") == {}
+    assert hits("You are trash. Can you leave?") == hits('"Trash!" Can it be?') == {"trash": 1}
+    assert hits("go.to.hell") == {"go to hell": 1}
+    assert ENGLISH.assess("One. Two! Three")[1] == 3
+
+
 def test_numbers_and_longer_words_do_not_match():
     assert fold("Pay 455 or $5, A55") == " pay 455 or 5 ass "
     assert hits("Scunthorpe oxymoron closer stupidity") == {}
@@ -53,12 +71,21 @@ def test_learning_finds_new_abuse_and_not_the_words_of_a_much_copied_text(spark)
     clean = [f"{prose(n)} clown trash" for n in range(100, 400)]
     labels = [(n, int(n < len(toxic))) for n in range(len(toxic) + len(clean))]
     labels = frame(spark, "doc_id long, toxic int", [*labels, (None, 1), (0, None)])
-    lexicon = learn_lexicon(documents(spark, toxic + clean), labels, max_new_terms=20)
+    lexicon = learn_lexicon(documents(spark, toxic + clean), labels)
     assert lexicon.assess(f"{prose('new')} z0rblog quenz wrexl")[0] > 0.5
     assert lexicon.assess(f"{prose('viral', 60)} clown trash clown trash")[0] < 0.1
     assert lexicon.weights["idiot*"] == ENGLISH.weights["idiot*"]
 
 
+def test_every_telling_term_is_kept_however_many_there_are(spark):
+    abuse = ["".join(letters) for letters in product("bcdfghjkmnpqrs", repeat=3)]
+    texts = [f"{word} {word} {n}" for n in range(2) for word in abuse]
+    texts += [f"fine {n}" for n in range(6 * len(texts))]
+    labels = frame(spark, "doc_id long, toxic int", enumerate(int("fine" not in t) for t in texts))
+    lexicon = learn_lexicon(documents(spark, texts), labels, max_examples=len(texts))
+    assert len(abuse) > 2_500 and {*abuse} <= {*lexicon.weights}
+
+
 def test_held_out_documents_are_scored_well(spark, sample_dir):
     truth = {row["doc_id"]: row["toxic"] for row in records(sample_dir("sf0.1"), "labels")}
     scored = jobs.report_toxicity(spark, sample_dir("sf0.1")).where("held_out").collect()
