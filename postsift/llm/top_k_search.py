@@ -1,27 +1,28 @@
-"""Exact top-k search by inner product, for query sets too large to broadcast.
+"""Exact top-k search by inner product, for any number of queries.
 
-Queries are dealt into blocks and candidates into shards. Each pair of a block and a shard is one
-tile: a matrix product followed by a partial selection of every query's best. The lists of a query
-are then merged in a tree, so no task sees more than a tile, or a few lists of one query.
-
-Every tile needs its own copy of both sides, so all tiles together would fill the disks. They run in
-waves of whole blocks instead, and a wave's shuffle files are freed once its answers are written.
+The queries are broadcast in waves of a fixed size, and the stored candidates are scored where they
+lie. A task cuts its candidates into shards and the wave into blocks. Each pair of these is one
+tile: a matrix product followed by a partial selection of every query's best. A task merges the
+lists of its own tiles, and only those are shuffled, into a tree that merges a few at a time.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsift.llm.arrays import flat, offsets_of, ragged
+from postsift.llm.columns import in_slices
+from postsift.operators.ranking import number_rows
 from postsift.session import new_work_folder, scratch_folder, written
 
-_LISTS = "query_id bigint, branch int, hits array<struct<score: bigint, vec_id: bigint>>"
+_LISTS = "query_id bigint, hits array<struct<score: bigint, vec_id: bigint>>"
 _ANSWERS = "query_id bigint, rank int, vec_id bigint, score bigint"
-_SCORES_AT_ONCE = 2**21
 # A query's scores are first compared by the maxima of runs of this many.
 _RUN = 64
 _LONG = np.iinfo(np.int64)
@@ -31,24 +32,24 @@ _LONG = np.iinfo(np.int64)
 class Tiling:
     """How the work is cut up. None of it changes the result.
 
-    A block of queries or a shard holds about ``side_values`` numbers. Larger ones mean fewer copies
-    in the shuffle. One step of the merge joins ``fan_in`` lists. A wave takes the fewest blocks
-    that give each core ``tiles_per_core`` tiles; on a large table that is one, and the wave then
-    shuffles twice the size of the candidates.
+    A wave of queries, with their lists, holds at most ``wave_values`` numbers of 8 bytes, or else a
+    single query. A shard holds about ``shard_values`` numbers, and a tile ``tile_scores`` scores.
+    One step of the merge joins ``fan_in`` lists.
     """
 
-    side_values: int = 2**20
+    wave_values: int = 2**22
+    shard_values: int = 2**21
+    tile_scores: int = 2**21
     fan_in: int = 32
-    tiles_per_core: int = 8
 
     def __post_init__(self):
-        if min(self.side_values, self.fan_in - 1, self.tiles_per_core) < 1:
+        if min(self.wave_values, self.shard_values, self.tile_scores, self.fan_in - 1) < 1:
             raise ValueError(f"all settings must be positive, and fan_in at least 2: {self}")
 
-    def waves(self, blocks: int, shards: int, cores: int) -> list[range]:
-        """The blocks of each wave."""
-        step = math.ceil(cores * self.tiles_per_core / shards)
-        return [range(blocks)[first : first + step] for first in range(0, blocks, step)]
+    def waves(self, queries: int, width: int, k: int) -> list[range]:
+        """The ordinals, from 1, of the queries of each wave."""
+        step = max(self.wave_values // (1 + width + 2 * k), 1)
+        return [range(1, queries + 1)[first : first + step] for first in range(0, queries, step)]
 
 
 def quantize(vectors: DataFrame, scale: int = 256) -> DataFrame:
@@ -81,89 +82,102 @@ def top_k(
     spark = queries.sparkSession
     answers = new_work_folder(spark)
     with scratch_folder(spark) as scratch:
-        queries, blocks = _dealt(queries, "block", tiling, scratch)
-        candidates, shards = _dealt(candidates, "shard", tiling, scratch)
-        for wave in tiling.waves(blocks, shards, spark.sparkContext.defaultParallelism):
-            lists = _search_tiles(queries, wave, candidates, range(shards), k)
-            written(_merged(lists, shards, k, tiling.fan_in), answers)
+        candidates = written(_usable(candidates), scratch)
+        queries = written(number_rows(_usable(queries), ["vec_id"]), scratch)
+        tasks = candidates.select(F.spark_partition_id().alias("task")).distinct().count()
+        count, width = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
+        if not count:
+            return spark.createDataFrame([], _ANSWERS)
+        for ordinals in tiling.waves(count, width, k):
+            asked = queries.where(F.col("ordinal").between(ordinals[0], ordinals[-1]))
+            wave = spark.sparkContext.broadcast(asked.select("vec_id", "vector").toArrow())
+            written(_merged(_lists(wave, candidates, k, tiling), tasks, k, tiling.fan_in), answers)
+            wave.destroy()
     return spark.read.schema(_ANSWERS).parquet(answers, recursiveFileLookup=True)
 
 
-def _search_tiles(
-    queries: DataFrame, blocks: range, candidates: DataFrame, shards: range, k: int
-) -> DataFrame:
-    """For each query of ``blocks``, one list of ``hits`` from each of ``shards``."""
-
-    def for_each(side: DataFrame, name: str, parts: range):
-        copied = side.withColumn(name, F.explode(F.sequence(F.lit(parts[0]), F.lit(parts[-1]))))
-        return copied.groupBy("block", "shard")
-
+def _usable(vectors: DataFrame) -> DataFrame:
     return (
-        for_each(queries.where(F.col("block").between(blocks[0], blocks[-1])), "shard", shards)
-        .cogroup(for_each(candidates, "block", blocks))
-        .applyInArrow(lambda block, shard: _search_tile(block, shard, k), _LISTS)
+        vectors.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))
+        .groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
+        .agg(F.min(F.col("vector").cast("array<bigint>")).alias("vector"))
     )
 
 
+def _lists(wave: Broadcast, candidates: DataFrame, k: int, tiling: Tiling) -> DataFrame:
+    """For each query of the wave, one list of ``hits`` from each task, which is its ``branch``."""
+    lists = candidates.mapInArrow(lambda rows: _search_task(wave.value, rows, k, tiling), _LISTS)
+    return lists.withColumn("branch", F.spark_partition_id())
+
+
 def _merged(lists: DataFrame, branches: int, k: int, fan_in: int) -> DataFrame:
     """The ranked hits that remain when each query's lists are merged, ``fan_in`` at a time."""
-    while branches > 1:
-        branches = math.ceil(branches / fan_in)
-        hits = F.array_sort(F.flatten(F.collect_list("hits")), _best_first)
-        parent = (F.col("branch") % branches).alias("branch")
-        lists = lists.groupBy("query_id", parent).agg(F.slice(hits, 1, k).alias("hits"))
-    ranked = lists.select("query_id", F.posexplode("hits").alias("place", "hit"))
+    hits = F.slice(F.array_sort(F.flatten(F.collect_list("hits")), _best_first), 1, k).alias("hits")
+    while (branches := math.ceil(branches / fan_in)) > 1:
+        lists = lists.groupBy("query_id", (F.col("branch") % branches).alias("branch")).agg(hits)
+    best = lists.groupBy("query_id").agg(hits)
+    ranked = best.select("query_id", F.posexplode("hits").alias("place", "hit"))
     return ranked.selectExpr("query_id", "place + 1 AS rank", "hit.vec_id", "hit.score")
 
 
-def _dealt(vectors: DataFrame, name: str, tiling: Tiling, scratch: str) -> tuple[DataFrame, int]:
-    """The usable vectors, with the number of their part as column ``name``; the number of parts."""
-    usable = written(
-        vectors.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))
-        .groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
-        .agg(F.min(F.col("vector").cast("array<bigint>")).alias("vector")),
-        scratch,
-    )
-    count, width = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
-    parts = max(min(math.ceil(count * max(width or 0, 1) / tiling.side_values), count), 1)
-    return usable.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")), parts
-
-
 def _best_first(a: Column, b: Column) -> Column:
     is_ahead = (a.score > b.score) | ((a.score == b.score) & (a.vec_id < b.vec_id))
     return F.when(a == b, 0).when(is_ahead, -1).otherwise(1)
 
 
-def _search_tile(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
+class _Matrix:
+    """Integer vectors, padded with zeros to the longest."""
+
+    def __init__(self, vectors: pa.Array | pa.ChunkedArray):
+        values, lengths = flat(vectors)
+        self.width = int(lengths.max(initial=0))
+        self.largest = max(int(values.max(initial=0)), -int(values.min(initial=0)))
+        self._exact = self._latest = np.zeros((len(lengths), self.width), np.int64)
+        self._exact[np.arange(self.width) < lengths[:, None]] = values
+
+    def facing(self, other: "_Matrix") -> np.ndarray:
+        """The rows at the common width, in the fastest type in which no product can round."""
+        width = min(self.width, other.width)
+        bound = width * self.largest * other.largest
+        kind = np.float32 if bound < 2**24 else np.float64 if bound < 2**53 else object
+        if self._latest.dtype != kind:
+            self._latest = self._exact.astype(kind)
+        return self._latest[:, :width]
+
+
+def _search_task(
+    wave: pa.Table, batches: Iterable[pa.RecordBatch], k: int, tiling: Tiling
+) -> Iterator[pa.RecordBatch]:
+    query_ids, queries = wave["vec_id"].to_numpy(), _Matrix(wave["vector"])
+    ids = scores = np.empty((len(wave), 0), np.int64)
+    for shard in in_slices(batches, "vector", tiling.shard_values):
+        # One more than k, because one of them may be the query itself.
+        new_ids, new_scores = _search_shard(queries, shard, k + 1, tiling.tile_scores)
+        ids, scores = np.hstack([ids, new_ids]), np.hstack([scores, new_scores])
+        best = np.lexsort((ids, ~scores))[:, : k + 1]
+        ids, scores = np.take_along_axis(ids, best, 1), np.take_along_axis(scores, best, 1)
+    wanted = ids != query_ids[:, None]
+    wanted &= wanted.cumsum(axis=1) <= k
+    hits = pa.StructArray.from_arrays([scores[wanted], ids[wanted]], ["score", "vec_id"])
+    lists = ragged(hits, offsets_of(wanted.sum(axis=1)))
+    yield pa.record_batch({"query_id": query_ids, "hits": lists}).filter(wanted.any(axis=1))
+
+
+def _search_shard(
+    queries: _Matrix, shard: pa.RecordBatch, k: int, tile_scores: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and scores of every query's ``k`` best in a shard, found block by block."""
     shard = shard.sort_by("vec_id")
-    query_ids, ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
-    queries, candidates = _exact_matrices(block["vector"], shard["vector"])
-    # One more than k, because one of them may be the query itself.
-    best = np.empty((len(block), min(k + 1, len(shard))), np.int64)
-    scores, step = np.empty_like(best), max(_SCORES_AT_ONCE // max(len(shard), 1), 1)
-    for at in range(0, len(block) if len(shard) else 0, step):
-        products = candidates @ queries[at : at + step].T
+    candidates = _Matrix(shard["vector"])
+    left, right = candidates.facing(queries), queries.facing(candidates)
+    best = np.empty((len(right), min(k, len(shard))), np.int64)
+    scores, step = np.empty_like(best), max(tile_scores // len(shard), 1)
+    for at in range(0, len(right), step):
+        products = left @ right[at : at + step].T
         if products.dtype == object:
             products = products.clip(_LONG.min, _LONG.max).astype(np.int64)
         best[at : at + step], scores[at : at + step] = _best_of_columns(products, best.shape[1])
-    wanted = ids[best] != query_ids[:, None]
-    wanted &= wanted.cumsum(axis=1) <= k
-    hits = pa.StructArray.from_arrays([scores[wanted], ids[best][wanted]], ["score", "vec_id"])
-    lists = ragged(hits, offsets_of(wanted.sum(axis=1)))
-    return pa.table({"query_id": query_ids, "branch": block["shard"], "hits": lists})
-
-
-def _exact_matrices(*sides: pa.ChunkedArray) -> list[np.ndarray]:
-    """Both sides at their common width, in the fastest type in which no sum can round."""
-    matrices = []
-    for values, lengths in map(flat, sides):
-        matrices.append(np.zeros((len(lengths), lengths.max(initial=0)), np.int64))
-        matrices[-1][np.arange(matrices[-1].shape[1]) < lengths[:, None]] = values
-    width = min(matrix.shape[1] for matrix in matrices)
-    largest = (max(int(m.max(initial=0)), -int(m.min(initial=0))) for m in matrices)
-    bound = width * math.prod(largest)
-    kind = np.float32 if bound < 2**24 else np.float64 if bound < 2**53 else object
-    return [matrix[:, :width].astype(kind) for matrix in matrices]
+    return shard["vec_id"].to_numpy()[best], scores
 
 
 def _best_of_columns(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

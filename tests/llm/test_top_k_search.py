@@ -4,7 +4,7 @@ import pytest
 
 from postsift.llm import top_k_search
 from postsift.llm.top_k_search import Tiling, quantize, top_k
-from postsift.session import written
+from postsift.session import settings, written
 from tests.llm import brute_force
 from tests.support import frame, plan_of, rows
 
@@ -13,7 +13,12 @@ def vectors(spark, pairs):
     return frame(spark, "vec_id bigint, vector array<bigint>, shard string", list(pairs))
 
 
-TILINGS = {"one tile": Tiling(), "deep tree": Tiling(24, 3), "many waves": Tiling(24, 32, 1)}
+TILINGS = {
+    "one tile": Tiling(),
+    "deep tree": Tiling(shard_values=12, tile_scores=40, fan_in=2),
+    "many waves": Tiling(wave_values=150, shard_values=24),
+}
+MANY_TASKS = {"spark.sql.files.maxRecordsPerFile": "20"}
 
 
 @pytest.fixture
@@ -34,10 +39,16 @@ def test_results_equal_brute_force_among_many_ties(spark, tiling, plans):
     draw = random.Random(0)
     candidates = {n: [draw.randint(-2, 2) for _ in range(draw.randint(0, 3))] for n in range(150)}
     queries = {n: vector for n, vector in candidates.items() if n % 7 == 0}
-    result = top_k(vectors(spark, queries.items()), vectors(spark, candidates.items()), 9, tiling)
+    with settings(spark, MANY_TASKS):
+        result = top_k(*(vectors(spark, side.items()) for side in (queries, candidates)), 9, tiling)
     assert rows(result) == brute_force.nearest(queries, candidates, 9)
-    assert any("CoGroups" in plan for plan in plans)
-    assert not any("Broadcast" in plan or "Cartesian" in plan for plan in plans)
+
+    # The candidates are shuffled once, to merge repeated ids. Every wave reads them where they lie.
+    stored, _, *waves = plans
+    assert stored.count("Exchange") == 1 and len(waves) == len(tiling.waves(len(queries), 3, 9))
+    for merge, scan in (plan.split("MapInArrow") for plan in waves):
+        assert "Exchange" not in scan and "Join" not in merge + scan
+        assert (merge.count("Exchange") > 1) == (tiling.fan_in == 2)
 
 
 @pytest.mark.parametrize("largest", [1, 300, 2**20, 2**40], ids=["ties", "small", "wide", "huge"])
@@ -58,10 +69,10 @@ def test_scores_just_beyond_single_precision_are_exact(spark):
     assert rows(result) == [(0, 1, 2, 2**24 + 1), (0, 2, 1, 2**24)]
 
 
-def test_waves_fill_the_cores_and_copy_a_large_table_only_once():
-    tiling = Tiling(tiles_per_core=2)
-    assert tiling.waves(blocks=7, shards=3, cores=4) == [range(3), range(3, 6), range(6, 7)]
-    assert tiling.waves(blocks=2, shards=100, cores=4) == [range(1), range(1, 2)]
+def test_a_wave_holds_as_many_queries_as_its_size_allows():
+    tiling = Tiling(wave_values=100)
+    assert tiling.waves(queries=7, width=20, k=5) == [range(1, 4), range(4, 7), range(7, 8)]
+    assert tiling.waves(queries=2, width=500, k=5) == [range(1, 2), range(2, 3)]
 
 
 def test_large_scores_are_exact_up_to_64_bits(spark):
