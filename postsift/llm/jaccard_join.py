@@ -9,37 +9,40 @@ No step emits pairs of documents. Sets that look alike share a cell of bounded s
 near copies is split over many cells. Step 3 first finds the pairs of cells that hold candidates.
 Each such tile is one small task, which returns only link counts and a spanning forest.
 
-Nor is a crowd compared pair by pair where that can be avoided. Its members are compared with one
-pivot, and all that are close enough to it provably link with each other. Such a clique is only
-counted, and meets in tiles just the sets outside it.
+A crowd of near copies shares its prefix shingles, so it takes part in step 3 as one. Among
+themselves, its members are verified by their few differences from one pivot (``crowds``).
 """
 
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postsift.llm.arrays import flat
+from postsift.llm import crowds
 from postsift.llm.columns import other_columns, whole_text
+from postsift.llm.overlaps import LINKS, overlaps, tally_links
 from postsift.llm.shingles import BLOCK_BYTES, ordered_sets, text_digest
-from postsift.operators.components import connected_components, least_reachable
-from postsift.operators.joins import Measured, hot_keys_of_counts, lookup_join, measure, salted_join
+from postsift.operators.components import connected_components
+from postsift.operators.joins import (
+    Measured,
+    hot_keys,
+    hot_keys_of_counts,
+    lookup_join,
+    measure,
+    salted_join,
+)
 from postsift.session import scratch_folder, written
 
-# The most entries of a matrix in one product; single precision counts exactly that far.
-_MATRIX_ENTRIES = 2**21
-_VERIFIED = "node bigint, root bigint, links bigint"
-
 
 @dataclass(frozen=True)
 class JaccardJoin:
     """Documents link if their sets of ``width``-word shingles share ``percent`` of their union.
 
     Shingles are compared by 64-bit hashes. The other settings bound a task's memory, and do not
-    change the result: the text in a block, and the sets and shingles in a cell.
+    change the result: the text in a block, the sets and shingles in a cell, and the sets in a band
+    of a crowd, whose differences are as many as the shingles in a cell.
     """
 
     width: int = 5
@@ -47,6 +50,7 @@ class JaccardJoin:
     block_bytes: int = BLOCK_BYTES
     cell_sets: int = 1024
     cell_shingles: int = 2**19
+    band_sets: int = 2**14
 
     def __post_init__(self):
         if self.width < 1 or not 0 < self.percent <= 100:
@@ -121,52 +125,54 @@ class JaccardJoin:
     def _links(self, sets: DataFrame, scratch: str) -> DataFrame:
         """``node, root, links`` from each tile or clique in which a set has links."""
         members, percent = self.members(sets, scratch), self.percent
-        tiles = self.tiles(members).groupBy("low_cell", "high_cell")
-        inside = members.where("in_clique").select("party", "node", "copies")
-        cliques = inside.groupBy("party").agg(
-            F.min("node").alias("root"), F.sum("copies").alias("total")
-        )
-        counted = lookup_join(inside, cliques, "party", count="total")
-        return tiles.applyInArrow(lambda tile: _verify(tile, percent), _VERIFIED).union(
-            counted.selectExpr("node", "root", "total - copies")
+        tiles = self.tiles(members, scratch).groupBy("low_cell", "high_cell")
+        in_crowds = members.where("in_crowd")
+        fringe = crowds.fringe_tiles(in_crowds, self.band_sets, self.cell_shingles)
+        return (
+            tiles.applyInArrow(lambda tile: _verify(tile, percent), LINKS)
+            .union(crowds.fringe_links(fringe, percent))
+            .union(crowds.clique_links(in_crowds))
         )
 
     def members(self, sets: DataFrame, scratch: str | None = None) -> DataFrame:
         """The sets that may have a partner, each in a ``cell`` of bounded size.
 
-        Those of one clique, or else of one anchor, share as few cells as will hold them. A
-        ``party`` is what looks for partners as one: a whole clique with its ``cells``, or any other
+        Those of one crowd, or else of one anchor, share as few cells as will hold them. A
+        ``party`` is what looks for partners as one: a whole crowd with its ``cells``, or any other
         cell.
         """
         prefix = F.slice("shared", 1, F.col("prefix_length"))
         possible = sets.where("anchor IS NOT NULL").withColumn("prefix", prefix)
         homed = written(self._with_homes(possible), scratch)
         cells = F.coalesce("cells", F.lit(1))
-        part, in_clique = F.pmod(F.xxhash64("digest"), cells), F.col("in_clique")
-        party = F.when(in_clique, F.col("home")).otherwise(F.xxhash64("home", part))
+        part, in_crowd = F.pmod(F.xxhash64("digest"), cells), F.col("debt").isNotNull()
+        party = F.when(in_crowd, F.col("home")).otherwise(F.xxhash64("home", part))
         return lookup_join(homed, self._crowded(homed, "home"), "home", "left", "cells").select(
             party.alias("party"),
-            F.when(in_clique, cells).otherwise(1).alias("cells"),
-            F.xxhash64(party, F.when(in_clique, part).otherwise(0)).alias("cell"),
-            *("in_clique", "node", "copies", "size", "prefix", "shared"),
+            F.when(in_crowd, cells).otherwise(1).alias("cells"),
+            F.xxhash64(party, F.when(in_crowd, part).otherwise(0)).alias("cell"),
+            in_crowd.alias("in_crowd"),
+            *("node", "copies", "size", "prefix", "shared", "debt", "differences"),
         )
 
-    def tiles(self, members: DataFrame) -> DataFrame:
-        """Each member once for every pair of cells in which it may meet a partner."""
-        party = ["party", "cells", "in_clique"]
+    def tiles(self, members: DataFrame, scratch: str | None = None) -> DataFrame:
+        """Each member once per pair of cells in which it may meet a partner outside its crowd."""
+        party = ["party", "cells", "in_crowd"]
         groups = members.groupBy(*party, "size", F.size("shared").alias("held"), "prefix").count()
         # If this shingle is the first that two sets share, the partner is at most this large.
         reach = F.expr(f"max((held - place) * {100 + self.percent}L DIV {self.percent} - size)")
-        postings = (
+        postings = written(
             groups.select("*", F.posexplode("prefix").alias("place", "shingle"))
             .groupBy("shingle", *party)
-            .agg(F.min("size").alias("size"), reach.alias("reach"), F.sum("count").alias("n"))
+            .agg(F.min("size").alias("size"), reach.alias("reach"), F.sum("count").alias("n")),
+            scratch,
         )
+        posting = F.struct(*party, "size", "reach", "n")
+        sides = (postings.select("shingle", posting.alias(side)) for side in "ab")
         meetings = (
-            postings.alias("a")
-            .join(postings.alias("b"), "shingle")
+            salted_join(*sides, ["shingle"], hot_keys(postings, ["shingle"]))
             .where("a.size <= b.reach AND b.size <= a.reach")
-            .where("a.party != b.party OR (a.n > 1 AND NOT a.in_clique)")
+            .where("a.party != b.party OR (a.n > 1 AND NOT a.in_crowd)")
             .groupBy(*(F.struct(f"{side}.party", f"{side}.cells").alias(side) for side in "ab"))
             .agg(F.collect_list("shingle").alias("common"))
             .selectExpr("*", "explode(sequence(0, a.cells - 1)) AS a_part")
@@ -186,28 +192,27 @@ class JaccardJoin:
         )
 
     def _with_homes(self, sets: DataFrame) -> DataFrame:
-        """Add ``in_clique``, and as ``home`` a name for the set's clique or else its anchor.
+        """Add a set's differences from its pivot, and as ``home`` its crowd or else its anchor.
 
-        The pivot of a crowded anchor is its most typical set, and also serves the smaller anchors
-        in its prefix. Sets that keep a and b of its c shingles have at least a + b - c in common. A
-        set is in the clique if it brings its half of what that needs to be for a link.
+        The pivot of a crowded anchor is its most typical set. Any anchor follows the crowd in which
+        the most prefixes hold it, so copies that have lost the crowd's own anchor still join it.
         """
         crowded = lookup_join(sets, self._crowded(sets, "anchor"), "anchor", count="cells")
-        typical = F.max_by(F.struct("prefix", "shared"), F.struct("typicality", "digest"))
-        pivots = measure(
-            crowded.groupBy(F.col("anchor").alias("crowd"), "cells")
-            .agg(typical.alias("pivot"))
-            .selectExpr("crowd", "cells", "pivot.prefix AS served", "pivot.shared AS core")
+        crowded = crowded.withColumnRenamed("anchor", "crowd")
+        typical = F.max_by("shared", F.struct("typicality", "digest"))
+        cores = crowded.groupBy("crowd").agg(typical.alias("core"))
+        followed = (
+            crowded.select("crowd", F.explode("prefix").alias("anchor"))
+            .groupBy("crowd", "anchor")
+            .count()
+            .groupBy("anchor")
+            .agg(F.max_by("crowd", F.struct("count", "crowd")).alias("crowd"))
         )
-        served = pivots.frame.withColumn("anchor", F.explode("served")).groupBy("anchor")
-        largest = served.agg(F.max_by("crowd", F.struct("cells", "crowd")).alias("crowd"))
-        cores = pivots.narrowed(lambda rows: rows.select("crowd", "core"))
-        compared = lookup_join(lookup_join(sets, largest, "anchor", "left"), cores, "crowd", "left")
-        assured = "2L * array_size(array_intersect(shared, core)) - array_size(core)"
-        in_clique = F.expr(f"{100 + self.percent} * ({assured}) >= {2 * self.percent} * size")
-        home = F.when(F.col("in_clique"), F.xxhash64("crowd")).otherwise(F.col("anchor"))
-        marked = compared.withColumn("in_clique", F.coalesce(in_clique, F.lit(False)))
-        return marked.select(*sets.columns, "in_clique", home.alias("home"))
+        following = lookup_join(sets, followed, "anchor", "left")
+        compared = lookup_join(following, cores, "crowd", "left")
+        home = F.when(F.col("debt").isNotNull(), F.xxhash64("crowd")).otherwise(F.col("anchor"))
+        described = crowds.with_differences(compared, self.percent)
+        return described.select(*sets.columns, "debt", "differences", home.alias("home"))
 
     def _crowded(self, sets: DataFrame, key: str) -> Measured:
         """The values of ``key`` whose sets need several ``cells``."""
@@ -217,20 +222,17 @@ class JaccardJoin:
 
 def _verify(tile: pa.Table, percent: int) -> pa.Table:
     """``node, root, links`` for the sets of a tile that link with a set of its other cell."""
-    cells, nodes, copies = (tile[name].to_numpy() for name in ("cell", "node", "copies"))
+    cells = tile["cell"].to_numpy()
     low, high = (np.flatnonzero(cells == tile[c][0].as_py()) for c in ("low_cell", "high_cell"))
     candidates = _candidates(tile, low, high, percent)
     if tile["low_cell"][0] == tile["high_cell"][0]:
         candidates = np.triu(candidates, 1)
     rows, columns = candidates.any(axis=1), candidates.any(axis=0)
     low, high, sizes = low[rows], high[columns], tile["size"].to_numpy()
-    common = _overlaps(tile["shared"].take(low), tile["shared"].take(high))
+    common = overlaps(tile["shared"].take(low), tile["shared"].take(high))
     similar = 100 * common >= percent * (sizes[low, None] + sizes[high] - common)
     left, right = np.nonzero(similar & candidates[rows][:, columns])
-    ends = np.stack([low[left], high[right]])
-    links = np.bincount(ends.ravel(), copies[ends[::-1]].ravel(), len(tile)).astype(np.int64)
-    roots = nodes[least_reachable(len(tile), ends)]
-    return pa.table({"node": nodes, "root": roots, "links": links}).filter(links > 0)
+    return tally_links(tile, [np.stack([low[left], high[right]])])
 
 
 def _candidates(tile: pa.Table, low: np.ndarray, high: np.ndarray, percent: int) -> np.ndarray:
@@ -240,27 +242,7 @@ def _candidates(tile: pa.Table, low: np.ndarray, high: np.ndarray, percent: int)
         np.unique(groups[side], return_index=True, return_inverse=True) for side in (low, high)
     )
     left, right = low[left], high[right]
-    passed = _overlaps(tile["prefix"].take(left), tile["prefix"].take(right)) > 0
+    passed = overlaps(tile["prefix"].take(left), tile["prefix"].take(right)) > 0
     passed &= percent * sizes[left, None] <= 100 * sizes[right]
     passed &= percent * sizes[right] <= 100 * sizes[left, None]
     return passed[left_members][:, right_members]
-
-
-def _overlaps(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
-    """How many values each list of ``left`` shares with each of ``right``, by matrix products."""
-    sides = [flat(left), flat(right)]
-    both = pd.Index(pd.unique(sides[0][0])).intersection(pd.unique(sides[1][0]), sort=False)
-    entries = [
-        (np.repeat(np.arange(len(lengths)), lengths), both.get_indexer(values), len(lengths))
-        for values, lengths in sides
-    ]
-    total = np.zeros((len(left), len(right)), np.int64)
-    step = max(_MATRIX_ENTRIES // max(*total.shape, 1), 1)
-    for start in range(0, len(both), step):
-        stop, matrices = min(start + step, len(both)), []
-        for rows, columns, height in entries:
-            inside = (columns >= start) & (columns < stop)
-            matrices.append(np.zeros((height, stop - start), np.float32))
-            matrices[-1][rows[inside], columns[inside] - start] = 1
-        total += (matrices[0] @ matrices[1].T).astype(np.int64)
-    return total

@@ -1,12 +1,18 @@
 import random
+from collections import Counter
+from itertools import chain
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from postsift.llm import crowds
 from postsift.llm.jaccard_join import JaccardJoin
+from postsift.llm.overlaps import overlaps
 from postsift.llm.shingles import ordered_sets
 from postsift.session import written
 from tests.llm import brute_force
-from tests.llm.corpus import documents, prose, words
+from tests.llm.corpus import by_id, documents, prose, words
 from tests.support import assert_same_rows, rows
 
 
@@ -30,7 +36,7 @@ def edited_families(seed: int) -> list[tuple]:
     "join",
     [
         JaccardJoin(),
-        JaccardJoin(block_bytes=5_000, cell_sets=4, cell_shingles=400),
+        JaccardJoin(block_bytes=5_000, cell_sets=4, cell_shingles=400, band_sets=6),
         JaccardJoin(width=2, percent=55, cell_sets=16),
     ],
     ids=["default", "tiny parts", "other threshold"],
@@ -62,24 +68,57 @@ def crowd(count: int, edits: int) -> list[str]:
     return texts
 
 
-def tiles_of(spark, join: JaccardJoin, texts: list[str]):
-    sets = written(ordered_sets(documents(spark, texts), join.width, join.percent))
-    return join.tiles(join.members(sets)).select("low_cell", "high_cell", "node").toPandas()
+def members_of(spark, join: JaccardJoin, texts: list[str]):
+    return join.members(written(ordered_sets(documents(spark, texts), join.width, join.percent)))
+
+
+def fringe_of(members, join: JaccardJoin):
+    return crowds.fringe_tiles(members.where("in_crowd"), join.band_sets, join.cell_shingles)
 
 
 def test_a_crowd_with_a_clique_and_a_fringe_equals_brute_force(spark):
-    docs = list(enumerate([*crowd(120, 1), *crowd(60, 3), *crowd(20, 5), *crowd(30, 1)]))
-    result = JaccardJoin(cell_sets=25).components(documents(spark, docs))
+    docs = list(enumerate([*crowd(120, 1), *crowd(160, 3), *crowd(20, 5), *crowd(30, 1)]))
+    result = JaccardJoin(cell_sets=25, band_sets=50).components(documents(spark, docs))
     assert_same_rows(result, brute_force.jaccard_components(docs))
 
 
-def test_copies_cliques_and_common_passages_need_no_tiles(spark):
-    loners = [f"{prose('footer', 4)} {prose(n, 6)}" for n in range(300)]
-    texts = [*crowd(3000, 1), *loners, *[prose("same")] * 1500]
-    assert tiles_of(spark, JaccardJoin(cell_sets=100), texts).empty
+def test_a_fringe_of_several_blocks_has_the_links_of_all_pairs(spark):
+    texts = crowd(2_500, 3)
+    sets = [set(zip(*(text.split()[at:] for at in range(5)))) for text in texts]
+    shared = [shingle for shingle, n in Counter(chain(*sets)).items() if n > 1]
+    held = np.array([[shingle in own for shingle in shared] for own in sets], float)
+    common, sizes = held @ held.T, np.array([len(own) for own in sets])
+    linked = 100 * common >= 80 * (sizes[:, None] + sizes - common)
+    np.fill_diagonal(linked, False)
+    result = JaccardJoin().components(documents(spark, texts))
+    assert by_id(result, "n_links") == linked.sum(axis=1).tolist() and linked.any()
 
 
-def test_a_crowd_that_must_be_compared_is_split_into_bounded_tiles(spark):
-    tiles = tiles_of(spark, JaccardJoin(cell_sets=50), crowd(400, 3))
-    assert tiles["node"].nunique() == 400
-    assert tiles.groupby(["low_cell", "high_cell"]).size().max() < 3 * 50
+def test_copies_cliques_and_common_passages_need_no_tiles(spark):
+    loners = [f"{prose('footer', 4)} {prose(n, 6)}" for n in range(300)]
+    join = JaccardJoin(cell_sets=100)
+    members = members_of(spark, join, [*crowd(3000, 1), *loners, *[prose("same")] * 1500])
+    assert join.tiles(members).isEmpty() and fringe_of(members, join).isEmpty()
+
+
+def test_a_crowd_that_must_be_compared_moves_only_its_differences_in_bounded_tiles(spark):
+    join = JaccardJoin(cell_sets=50)
+    members = members_of(spark, join, crowd(2_000, 3))
+    assert join.tiles(members).isEmpty()
+    moved = fringe_of(members, join).selectExpr("count(*)", "max(size(differences))").first()
+    assert moved[0] <= 2 * 2_000 and moved[1] <= 30
+
+    tiles = fringe_of(members, JaccardJoin(band_sets=200)).drop("differences").toPandas()
+    assert tiles["node"].nunique() == 2_000
+    assert tiles.groupby(["low_band", "high_band"]).size().max() < 3 * 200
+
+
+@pytest.mark.parametrize("heights", [(0, 3), (1, 1), (5, 300), (200, 150)])
+def test_overlaps_count_rare_and_common_values_alike(heights):
+    draw = random.Random(0)
+    left, right = (
+        [{int(draw.paretovariate(0.3)) % 9_999 for _ in range(n % 30)} for n in range(height)]
+        for height in heights
+    )
+    found = overlaps(*(pa.array(side, pa.list_(pa.int64())) for side in (left, right)))
+    assert found.tolist() == [[len(a & b) for b in right] for a in left]
