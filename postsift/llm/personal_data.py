@@ -272,12 +272,16 @@ def redact_personal_data(
 ) -> DataFrame:
     """Like ``find_personal_data``, and replace each span in ``text`` by a mark such as ``[EMAIL]``.
 
+    A span that its context puts below ``min_score``, as in "version 1.2.3.4", is listed but stays.
     Overlapping spans give one mark, that of the first and longest. A null text stays null.
     """
 
     def redact(texts: pa.Array) -> tuple[list, list]:
         found = _find(texts.fill_null(""), recognizers, min_score)
-        marks = ([(a, b, f"[{kind.upper()}]") for kind, a, b, _ in spans] for spans in found)
+        marks = (
+            [(a, b, f"[{kind.upper()}]") for kind, a, b, score in spans if score >= min_score]
+            for spans in found
+        )
         return [t and replace_ranges(t, m) for t, m in zip(texts.to_pylist(), marks)], found
 
     return with_fields(docs, per_slice(redact, f"text string, {_SPANS}", F.make_valid_utf8("text")))

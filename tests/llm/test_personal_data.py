@@ -89,3 +89,10 @@ def test_redaction_marks_each_span_once(spark):
     texts = [None, "", "nothing", "é a@b.example, 192.0.2.1!", "x 192.0.2.1@b.example y"]
     expected = [None, "", "nothing", "é [EMAIL], [IP]!", "x [EMAIL] y"]
     assert by_id(redact_personal_data(documents(spark, texts)), "text") == expected
+
+
+def test_redaction_spares_what_the_context_speaks_against(spark):
+    texts = ["firmware version 1.2.3.4", "the server 1.2.3.4"]
+    redacted = redact_personal_data(documents(spark, texts))
+    assert by_id(redacted, "text") == [texts[0], "the server [IP]"]
+    assert [len(spans) for spans in by_id(redacted, "spans")] == [1, 1]
