@@ -56,7 +56,7 @@ def leading_eigenpairs(
 
 
 def characteristic_polynomial(spark: SparkSession, matrix: np.ndarray) -> list[int]:
-    """The exact coefficients of det(xI - matrix), highest power first, for a semidefinite matrix."""
+    """The coefficients of det(xI - matrix), highest power first, for a semidefinite matrix."""
     # By Hadamard's inequality, no principal minor exceeds the product of its diagonal.
     bound = math.prod(1 + entry for entry in matrix.diagonal())
     primes = list(islice(_primes(), (2 * bound).bit_length() // (_PRIME_BITS - 1) + 1))
@@ -123,12 +123,12 @@ def isolate_root(polynomial: list[int], number: int) -> tuple[Fraction, Fraction
 
 
 def null_space(matrix: np.ndarray, shift: Fraction, dimension: int) -> np.ndarray:
-    """Orthonormal rows that ``matrix`` less ``shift``, nearly an eigenvalue, sends nearest to zero."""
+    """Orthonormal rows that ``matrix`` less ``shift``, nearly an eigenvalue, all but annuls."""
     spread = math.ceil(matrix.trace() / shift).bit_length()
     with decimal.localcontext(prec=math.ceil((ROOT_BITS + spread + 64) * math.log10(2))):
         exact = np.vectorize(decimal.Decimal, otypes=[object])
-        shifted = exact(matrix)
-        shifted[np.diag_indices(len(matrix))] -= decimal.Decimal(shift.numerator) / shift.denominator
+        shifted, root = exact(matrix), decimal.Decimal(shift.numerator) / shift.denominator
+        shifted[np.diag_indices(len(matrix))] -= root
         factors, order = _factorised(shifted)
         vectors = exact(np.random.default_rng(0).normal(size=(dimension, len(matrix))))
         for _ in range(_MAX_ITERATIONS):

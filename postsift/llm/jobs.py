@@ -5,15 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsift.llm import packing, quality, token_counts, tokens, top_k_search
+from postsift.llm import quality, token_counts, tokens, top_k_search
 from postsift.llm.jaccard_join import JaccardJoin
 from postsift.llm.lexicon_learning import MAX_EXAMPLES, learn_lexicon
 from postsift.llm.license_rules import BASE_RULES, RULES
 from postsift.llm.licenses import scan_licenses
+from postsift.llm.packing import Packer
 from postsift.llm.periodic_runs import RunSearch
 from postsift.llm.personal_data import RECOGNIZERS, find_personal_data
 from postsift.llm.planes import PlaneCodec
-from postsift.llm.repeated_spans import remove_repeated_spans
+from postsift.llm.repeated_spans import SpanRule, remove_repeated_spans
 from postsift.llm.token_store import TokenStore
 from postsift.llm.toxicity import score_toxicity
 from postsift.llm.whitening import Whitening, distinct_vectors
@@ -31,9 +32,15 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "documents", spread=True)
 
 
-def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the passages that have occurred before, and what was removed."""
-    return remove_repeated_spans(read_documents(spark, data_dir).select("doc_id", "text"))
+def cut_repeated_passages(
+    spark: SparkSession, data_dir: str, run_on_words: int | None = None
+) -> DataFrame:
+    """Each document's text without the passages that have occurred before, and what was removed.
+
+    Only whole sentences go, unless ``run_on_words`` lets longer ones be cut in parts.
+    """
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return remove_repeated_spans(docs, SpanRule(run_on_words=run_on_words))
 
 
 def collapse_repetitions(
@@ -113,11 +120,17 @@ def report_toxicity(
 
 
 def report_token_lengths(
-    spark: SparkSession, data_dir: str, tokenizer_path: str | None = None, by: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer_path: str | None = None,
+    by: str | None = None,
+    limits: Sequence[int] = token_counts.CONTEXT_LIMITS,
+    shares: Sequence[float] = token_counts.SHARES,
 ) -> DataFrame:
-    """The histogram of encoded lengths, with totals, quantiles and what each length limit keeps."""
+    """The histogram of encoded lengths, what each of ``limits`` keeps, and each quantile asked."""
     tokenizer = tokens.load_tokenizer(spark, tokenizer_path)
-    return token_counts.length_histogram(read_documents(spark, data_dir), tokenizer, by)
+    histogram = token_counts.length_histogram(read_documents(spark, data_dir), tokenizer, by)
+    return token_counts.with_answers(histogram, limits, shares)
 
 
 def report_quality(
@@ -126,11 +139,12 @@ def report_quality(
     policy_version: int = quality.CURRENT.version,
     ledger_path: str | None = None,
 ) -> DataFrame:
-    """Store the ledger of rule failures, and judge every document by it.
+    """Judge every document by the ledger of rule failures in ``ledger_path``.
 
-    ``base_failed`` documents are too short or too repetitive for any policy.
+    The texts are read only if that ledger has yet to be stored. ``base_failed`` documents are too
+    short or too repetitive for any policy.
     """
-    ledger = quality.store_ledger(read_documents(spark, data_dir), ledger_path)
+    ledger = _ledger(spark, data_dir, ledger_path)
     return quality.apply_policy(ledger, quality.POLICIES[policy_version]).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         (~quality.MINIMAL.keeps()).alias("base_failed"),
@@ -141,10 +155,14 @@ def report_quality(
     )
 
 
-def report_rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every policy and rule: the documents that fail it, and those lost to it alone."""
-    ledger = quality.evaluate_rules(read_documents(spark, data_dir))
-    return quality.ablate(ledger, list(quality.POLICIES.values()))
+def report_rule_ablations(
+    spark: SparkSession, data_dir: str, ledger_path: str | None = None
+) -> DataFrame:
+    """For every policy and rule: the documents that fail it, and those lost to it alone.
+
+    It shares the ledger in ``ledger_path`` with ``report_quality``.
+    """
+    return quality.ablate(_ledger(spark, data_dir, ledger_path), list(quality.POLICIES.values()))
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,9 +181,9 @@ def find_nearest_embeddings(
 def whiten_embeddings(spark: SparkSession, data_dir: str, components: int = 4) -> DataFrame:
     """Each usable embedding's whitened coordinate on each of the leading components.
 
-    The fit covers the ``n`` distinct quantised vectors. ``deviation`` is a vector's squared distance
-    from their mean, times n squared; it is exact, or null beyond 64 bits. ``explained`` is the
-    component's share of the variance, and ``identity_error`` tells how white the result is.
+    The fit covers the ``n`` distinct quantised vectors. ``deviation`` is a vector's squared
+    distance from their mean, times n squared; it is exact, or null beyond 64 bits. ``explained`` is
+    the component's share of the variance, and ``identity_error`` tells how white the result is.
     """
     vectors = top_k_search.quantize(_read(spark, data_dir, "embeddings"))
     with scratch_folder(spark) as scratch:
@@ -219,25 +237,22 @@ def store_token_ids(
     plane_bits: int = PlaneCodec.plane_bits,
 ) -> DataFrame:
     """Write all documents' ids to a new store, and read back where each lies and its checksum."""
-    docs, tokenizer = _read(spark, data_dir, "documents"), tokens.load_tokenizer(spark, tokenizer_path)
+    docs = _read(spark, data_dir, "documents")
+    tokenizer = tokens.load_tokenizer(spark, tokenizer_path)
     path, codec = out_dir or new_work_folder(spark), PlaneCodec(plane_bits=plane_bits)
     stored = TokenStore.write(docs, tokenizer, path, codec).documents()
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def plan_training_sequences(
-    spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer_path: str | None = None,
+    capacity: int = Packer.capacity,
 ) -> DataFrame:
     """Where each piece of each document lies among the training sequences."""
     tokenizer = tokens.load_tokenizer(spark, tokenizer_path)
-    pieces = packing.cut_into_pieces(read_documents(spark, data_dir), tokenizer)
-    return packing.pack(with_checksums(pieces).drop("ids"))
-
-
-def with_checksums(pieces: DataFrame) -> DataFrame:
-    """The pieces with ``ids_crc32``, by which a reader can verify their ids."""
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
+    return Packer(capacity).pack(_read(spark, data_dir, "documents"), tokenizer).drop("ids")
 
 
 def report_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,5 +278,11 @@ def report_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _ledger(spark: SparkSession, data_dir: str, path: str | None) -> DataFrame:
+    if path and quality.has_ledger(spark, path):
+        return quality.open_ledger(spark, path)
+    return quality.store_ledger(read_documents(spark, data_dir), path)
+
+
 def _read(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), SCHEMAS[name], spread)

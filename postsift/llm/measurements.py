@@ -1,21 +1,24 @@
-"""The counts on which quality rules are based, all taken in one visit to each text."""
+"""The counts on which quality rules are based, taken by array operations on slices of texts."""
 
 import string
-from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from postsift.llm.columns import per_row, whole_text, with_fields
+from postsift.llm.arrays import as_bytes
+from postsift.llm.columns import per_slice, whole_text, with_fields
 
 _WHITE = string.whitespace.encode()
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 _SYMBOLS = b"#*$%&|<>"
-_NO_LETTERS = (string.digits + string.punctuation).encode()
-_BULLETS = tuple(mark.encode() for mark in "•‣◦●▪-*")
-_ELLIPSES = (b"...", "…".encode())
-_FINAL_MARKS = tuple(mark.encode() for mark in ".!?\"'”’»。！？")
+_LETTER = "[^[:digit:][:punct:]]"
+_BULLET = "[•‣◦●▪*-]"
+_ELLIPSIS = r"(\.\.\.|…)"
+_FINAL_MARK = """[.!?"'”’»。！？]"""
 
 
 class Measurements(NamedTuple):
@@ -45,42 +48,78 @@ class Measurements(NamedTuple):
 def measure(docs: DataFrame) -> DataFrame:
     """Add the ``Measurements`` of each whole text; they are all 0 for a null or empty one."""
     schema = ", ".join(f"{name} bigint" for name in Measurements._fields)
-    return with_fields(docs, per_row(_measure, schema, whole_text().cast("binary")))
+    return with_fields(docs, per_slice(_measure, schema, whole_text()))
 
 
-def _measure(text: bytes) -> Measurements:
-    def count_of(characters: bytes) -> int:
-        return len(text) - len(text.translate(None, characters))
+class _Pieces:
+    """The words or lines that texts were split into, but for those of nothing but white space."""
 
-    words = text.split()
-    lines = [line for line in text.split(b"\n") if line.strip()]
-    distinct, trimmed = set(lines), [line.strip() for line in lines]
+    def __init__(self, lists: pa.ListArray):
+        pieces, self._texts = lists.flatten().dictionary_encode(), len(lists)
+        self._trimmed = pc.ascii_trim_whitespace(pieces.dictionary)
+        codes = pieces.indices.to_numpy()
+        filled = pc.binary_length(self._trimmed).to_numpy()[codes] > 0
+        self._codes, self._owners = codes[filled], lists.value_parent_indices().to_numpy()[filled]
+        self.sizes = pc.binary_length(pieces.dictionary).to_numpy()[self._codes]
+        # Equal for the equal pieces of one text, and different between texts.
+        self.ids = _pair_ids(self._owners, self._codes)
+
+    def total(self, values: np.ndarray | None = None) -> np.ndarray:
+        """For each text, the sum of its pieces' values, or else their number."""
+        return np.bincount(self._owners, values, self._texts).astype(np.int64)
+
+    def greatest(self, values: np.ndarray) -> np.ndarray:
+        greatest = np.zeros(self._texts, np.int64)
+        np.maximum.at(greatest, self._owners, values)
+        return greatest
+
+    def matching(self, pattern: str) -> np.ndarray:
+        """For each text, the number of its trimmed pieces that hold a pattern."""
+        matches = pc.match_substring_regex(self._trimmed, pattern).to_numpy(zero_copy_only=False)
+        return self.total(matches[self._codes])
+
+
+def _measure(texts: pa.Array) -> Measurements:
+    """The measurements of a slice, each as an array."""
+
+    def count_of(characters: bytes) -> np.ndarray:
+        return byte_counts[:, list(characters)].sum(axis=1)
+
+    data, offsets = as_bytes(texts)
+    cells = np.repeat(256 * np.arange(len(texts)), np.diff(offsets)) + data
+    byte_counts = np.bincount(cells, minlength=256 * len(texts)).reshape(-1, 256)
+    words, lines = _Pieces(pc.ascii_split_whitespace(texts)), _Pieces(pc.split_pattern(texts, "\n"))
+    is_repeat = pd.Index(lines.ids).duplicated()
     return Measurements(
-        n_words=len(words),
-        word_chars=len(text) - count_of(_WHITE + _CONTINUATION_BYTES),
+        n_words=words.total(),
+        word_chars=np.diff(offsets) - count_of(_WHITE + _CONTINUATION_BYTES),
         n_symbols=count_of(_SYMBOLS),
-        n_dup_lines=len(lines) - len(distinct),
-        n_repeat_words=_words_in_repeated_windows(words),
-        top_word_count=max(Counter(words).values(), default=0),
-        n_letter_words=len(text.translate(None, _NO_LETTERS).split()),
+        n_dup_lines=lines.total(is_repeat),
+        n_repeat_words=words.total(_in_repeated_windows(words.ids)),
+        top_word_count=words.greatest(np.bincount(words.ids)[words.ids]),
+        n_letter_words=words.matching(_LETTER),
         n_upper=count_of(string.ascii_uppercase.encode()),
         n_digits=count_of(string.digits.encode()),
         n_braces=count_of(b"{}"),
-        n_ellipses=sum(map(text.count, _ELLIPSES)),
-        n_replacements=text.count("\ufffd".encode()),
-        n_placeholders=text.lower().count(b"lorem ipsum"),
-        n_lines=len(lines),
-        line_bytes=sum(map(len, lines)),
-        dup_line_bytes=sum(map(len, lines)) - sum(map(len, distinct)),
-        n_bullet_lines=sum(line.startswith(_BULLETS) for line in trimmed),
-        n_ellipsis_lines=sum(line.endswith(_ELLIPSES) for line in trimmed),
-        n_finished_lines=sum(line.endswith(_FINAL_MARKS) for line in trimmed),
+        n_ellipses=pc.count_substring_regex(texts, _ELLIPSIS).to_numpy(),
+        n_replacements=pc.count_substring_regex(texts, "�").to_numpy(),
+        n_placeholders=pc.count_substring_regex(pc.ascii_lower(texts), "lorem ipsum").to_numpy(),
+        n_lines=lines.total(),
+        line_bytes=lines.total(lines.sizes),
+        dup_line_bytes=lines.total(lines.sizes * is_repeat),
+        n_bullet_lines=lines.matching(f"^{_BULLET}"),
+        n_ellipsis_lines=lines.matching(f"{_ELLIPSIS}$"),
+        n_finished_lines=lines.matching(f"{_FINAL_MARK}$"),
     )
 
 
-def _words_in_repeated_windows(words: list[bytes]) -> int:
-    if len(words) < 3:
-        return 0
-    windows, first_places = zip(words, words[1:], words[2:]), {}
-    firsts = np.fromiter(map(first_places.setdefault, windows, range(len(words))), np.int64)
-    return int(np.count_nonzero(np.convolve(np.bincount(firsts)[firsts] > 1, [1, 1, 1])))
+def _pair_ids(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return pd.factorize(first.astype(np.int64) << 32 | second)[0]
+
+
+def _in_repeated_windows(ids: np.ndarray) -> np.ndarray:
+    """No two texts share an id, so a window that reaches into the next text never recurs."""
+    if len(ids) < 3:
+        return np.zeros(len(ids), bool)
+    windows = _pair_ids(_pair_ids(ids[:-2], ids[1:-1]), ids[2:])
+    return np.convolve(np.bincount(windows)[windows] > 1, [1.0, 1.0, 1.0]) > 0

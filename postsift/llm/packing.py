@@ -1,96 +1,133 @@
 """Packing documents into training sequences of a fixed capacity, with little padding.
 
-Only documents longer than a sequence are cut. The pieces are dealt at random into groups of bounded
-size, so every group has the corpus's mix of lengths, and each group is packed on its own by
-first-fit decreasing.
+The texts are dealt at random into groups of bounded size, so every group has the corpus's mix of
+lengths. Each group is then encoded and packed on its own, and nothing else is shuffled or stored:
+
+1. Only documents longer than a sequence are cut, and first-fit decreasing places the pieces.
+2. The emptiest sequences are dissolved, and their pieces are cut to fill the gaps of the others.
 """
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from postsift.llm.arrays import as_binary, flat, offsets_of, ragged
+from postsift.llm.arrays import as_binary, flat, offsets_of, ranges_of
 from postsift.llm.byte_bpe import ByteBpe
-from postsift.llm.columns import other_columns, per_slice, whole_text, with_fields
+from postsift.llm.columns import in_slices, whole_text
+from postsift.llm.planes import ID_TYPE
 from postsift.operators.joins import hot_keys
-from postsift.session import shuffle_partitions, written
+from postsift.session import shuffle_partitions
 
 CAPACITY = 2048
-END_ID = 1
-GROUP_PIECES = 4096
-
-# Ids are kept as little-endian unsigned 32-bit numbers, the form that training loaders map.
-ID_TYPE = np.dtype("<u4")
 
-_PIECES = "pieces array<struct<start: bigint, length: bigint, doc_tokens: bigint, ids: binary>>"
+# What a document weighs in its group beside its text, so that empty ones fill a group too.
+_ROW_BYTES = 128
+_PIECES = """doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint,
+    offset bigint, ids binary"""
 
 
-def cut_into_pieces(
-    docs: DataFrame, tokenizer: ByteBpe, capacity: int = CAPACITY, end_id: int = END_ID
-) -> DataFrame:
-    """``doc_id, start, length, doc_tokens, ids``: the documents in pieces that fit a sequence.
+@dataclass(frozen=True)
+class Packer:
+    """Sequences hold ``capacity`` ids, and a document is its tokens followed by ``end_id``.
 
-    A document is the tokens of its whole text and then ``end_id``, so a null or empty text gives
-    one piece of length 1. Repeated rows each give their pieces, a null ``doc_id`` stays null, and
-    other columns are left behind.
-    """
-    if capacity < 1:
-        raise ValueError(f"capacity must be at least 1, not {capacity}")
-
-    def cut(texts: pa.Array) -> list[pa.Array]:
-        ids, lengths = flat(tokenizer.encode(texts))
-        ids, lengths = np.insert(ids, np.cumsum(lengths), end_id).astype(ID_TYPE), lengths + 1
-        counts = -(-lengths // capacity)
-        doc = np.repeat(np.arange(len(texts)), counts)
-        start = (np.arange(len(doc)) - offsets_of(counts)[doc]) * capacity
-        length = np.minimum(lengths[doc] - start, capacity)
-        columns = [start, length, lengths[doc], as_binary(ids, ids.itemsize * offsets_of(length))]
-        pieces = pa.StructArray.from_arrays(columns, ["start", "length", "doc_tokens", "ids"])
-        return [ragged(pieces, offsets_of(counts))]
-
-    pieces = with_fields(docs.select("doc_id", "text"), per_slice(cut, _PIECES, whole_text()))
-    return pieces.select("doc_id", F.inline("pieces"))
-
-
-def pack(
-    pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_PIECES, seed: int = 0
-) -> DataFrame:
-    """Add each piece's ``sequence_id`` and its ``offset`` there; offsets run without gaps from 0.
-
-    ``pieces`` has ``doc_id``, ``start`` and a ``length`` of at most ``capacity``. Its other columns
-    pass through, unless they are named like the two results. A group holds ``group_pieces`` pieces
-    on average, and equal lengths are placed by ``doc_id`` and ``start``. Where those two are
-    unique, the result depends on ``seed`` alone and not on how the input is partitioned.
+    No document is cut for a gap of fewer than ``min_gap`` ids, and with ``min_gap = capacity`` none
+    is cut for any gap. A group takes about ``group_bytes`` of text, drawn by ``seed``.
     """
-    piece = F.struct(*other_columns(pieces, "sequence_id", "offset")).alias("piece")
-    stored = written(pieces.select(piece))
-    groups = max(math.ceil(stored.count() / group_pieces), 1)
-    key = F.xxhash64("piece.doc_id", "piece.start")
-    # Many copies of one piece would hash into one group, so their row numbers tell them apart.
-    is_hot = key.isin(hot_keys(stored, ["piece.doc_id", "piece.start"]))
-    draw = F.xxhash64(F.lit(seed), key, F.when(is_hot, F.monotonically_increasing_id()))
-
-    def pack_group(group: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        order = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
-        rows = pa.Table.from_struct_array(table["piece"]).sort_by(order)
-        bins, offsets = np.array(first_fit(rows["length"].to_pylist(), capacity), np.int64).T
-        sequences = group[0].as_py() << 32 | bins
-        return pa.table(dict(piece=rows.to_struct_array(), sequence_id=sequences, offset=offsets))
-
-    schema = StructType([*stored.schema]).add("sequence_id", "long").add("offset", "long")
-    return (
-        stored.withColumn("group", F.pmod(draw, F.lit(groups)).cast("int"))
-        # Dealt in turn; a hash would give some tasks several groups and others none.
-        .repartitionById(min(groups, shuffle_partitions(pieces.sparkSession)), "group")
-        .groupBy("group")
-        .applyInArrow(pack_group, schema)
-        .select("piece.*", "sequence_id", "offset")
-    )
+
+    capacity: int = CAPACITY
+    end_id: int = 1
+    min_gap: int = 16
+    group_bytes: int = 2**22
+    seed: int = 0
+
+    def __post_init__(self):
+        if min(self.capacity, self.min_gap, self.group_bytes) < 1:
+            raise ValueError(f"capacity, min_gap and group_bytes must be positive: {self}")
+
+    def pack(self, docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
+        """One row per piece of a document, so that each id lies in exactly one piece.
+
+        A piece is ``length`` of the ``doc_tokens`` ids of ``doc_id`` from ``start`` on, and lies at
+        ``offset`` in ``sequence_id``; offsets run without gaps from 0. Its ``ids`` are bytes of
+        ``ID_TYPE``, which a reader can verify by ``ids_crc32``.
+
+        Texts of any length are encoded whole, and a null or empty one is just the end id. Repeated
+        rows are each packed, a null ``doc_id`` stays null, other columns are left behind, and an
+        empty table gives no rows. Equal lengths are placed by ``doc_id``. Where that is unique, the
+        result does not depend on how the input is partitioned.
+        """
+        texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+        load = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)).first()[0]
+        groups = math.ceil((load or 1) / self.group_bytes)
+        key = F.xxhash64("doc_id")
+        # Many rows of one id would hash into one group, so their row numbers tell them apart.
+        row = F.when(key.isin(hot_keys(texts, ["doc_id"])), F.monotonically_increasing_id())
+        group = F.pmod(F.xxhash64(F.lit(self.seed), key, row), F.lit(groups))
+        return (
+            texts.withColumn("group", group.cast("int"))
+            # Dealt in turn; a hash would give some tasks several groups and others none.
+            .repartitionById(min(groups, shuffle_partitions(docs.sparkSession)), "group")
+            .groupBy("group")
+            .applyInArrow(lambda members: self._pack_group(members, tokenizer), _PIECES)
+            .select(
+                *("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"),
+                *("sequence_id", "offset", "ids"),
+            )
+        )
+
+    def place(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The length, sequence and offset of each piece of documents that stand end to end."""
+        doc, number = ranges_of(-(-sizes // self.capacity))
+        lengths = np.minimum(sizes[doc] - number * self.capacity, self.capacity)
+        longest_first = np.argsort(-lengths, kind="stable")
+        places = np.empty((len(lengths), 2), np.int64)
+        places[longest_first] = first_fit(lengths[longest_first].tolist(), self.capacity)
+        return self._gaps_filled(lengths, *places.T)
+
+    def _gaps_filled(
+        self, lengths: np.ndarray, bins: np.ndarray, offsets: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pour as many of the emptiest bins as will go into the others' gaps, the widest first."""
+        used = np.bincount(bins, lengths).astype(np.int64)
+        gaps = np.where(self.capacity - used >= self.min_gap, self.capacity - used, 0)
+        emptiest = np.argsort(used, kind="stable")
+        dissolved = np.count_nonzero(np.cumsum((used + gaps)[emptiest]) <= gaps.sum())
+        givers, takers = np.split(emptiest, [dissolved])
+        moves = np.isin(bins, givers)
+        # Laid end to end, the moved pieces are cut wherever a gap ends.
+        piece_starts, gap_starts = offsets_of(lengths * moves), offsets_of(gaps[takers])
+        cuts = np.union1d(piece_starts, gap_starts[gap_starts < piece_starts[-1]])
+        source, gap = (at.searchsorted(cuts[:-1], "right") - 1 for at in (piece_starts, gap_starts))
+        poured = source, np.diff(cuts), takers[gap], used[takers[gap]] + cuts[:-1] - gap_starts[gap]
+        stayed = np.stack([np.arange(len(lengths)), lengths, bins, offsets])[:, ~moves]
+        pieces = np.hstack([stayed, poured])
+        return tuple(pieces[1:, pieces[0].argsort(kind="stable")])
+
+    def _pack_group(self, docs: pa.Table, tokenizer: ByteBpe) -> pa.Table:
+        docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        encoded = [tokenizer.encode(part["text"]) for part in in_slices(docs.to_batches(), "text")]
+        ids, sizes = flat(pa.concat_arrays(encoded))
+        ids = np.insert(ids.astype(ID_TYPE), np.cumsum(sizes), self.end_id)
+        doc_starts = offsets_of(sizes + 1)
+        lengths, bins, offsets = self.place(np.diff(doc_starts))
+        starts = offsets_of(lengths)
+        doc = doc_starts.searchsorted(starts[:-1], "right") - 1
+        return pa.table(
+            {
+                "doc_id": docs["doc_id"].take(doc),
+                "start": starts[:-1] - doc_starts[doc],
+                "length": lengths,
+                "doc_tokens": np.diff(doc_starts)[doc],
+                "sequence_id": docs["group"][0].as_py() << 32 | bins,
+                "offset": offsets,
+                "ids": as_binary(ids, ids.itemsize * starts).cast(pa.binary()),
+            }
+        )
 
 
 def first_fit(lengths: Sequence[int], capacity: int) -> list[tuple[int, int]]:
@@ -115,11 +152,12 @@ def first_fit(lengths: Sequence[int], capacity: int) -> list[tuple[int, int]]:
 
 
 def assemble(packed: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
-    """``sequence_id, n_tokens, offsets, ids``: the sequences themselves, from pieces with ``ids``.
+    """``sequence_id, n_tokens, offsets, ids``: the sequences themselves, from ``Packer.pack``.
 
     ``offsets`` are the starts of the pieces, for attention masks. ``ids`` is padded to
     ``capacity``, unless the sequence's length is a power of two and so fits a shorter batch as it
-    is.
+    is. Only the pieces' places and ids are read, so null or repeated document ids and any other
+    columns make no difference. An empty table gives no sequences.
     """
     sequences = packed.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"),

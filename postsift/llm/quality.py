@@ -10,11 +10,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsift.llm.measurements import measure
-from postsift.session import written
+from postsift.session import new_work_folder
+from postsift.sources import files
 
 # When a document fails each rule, as SQL over its measurements. A rule's place is its bit in stored
 # ledgers: add new rules, and changed thresholds, at the end. Most follow Rae and others (2021).
@@ -74,24 +75,38 @@ def evaluate_rules(docs: DataFrame) -> DataFrame:
     A null or empty text fails just ``too_few_words``, and a value exactly on a threshold passes.
     All rows stay, repeated ones too; columns named like a result are replaced, others pass through.
     """
-    bits = (F.expr(f"IF({fails}, {BITS[name]}L, 0L)") for name, fails in RULES.items())
-    return measure(docs).withColumn("failed_bits", reduce(operator.add, bits))
+    return measure(docs).withColumn("failed_bits", _failed_bits())
 
 
 def store_ledger(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """Write ``doc_id``, measurements and ``failed_bits`` to a new Parquet table, and read it back.
+    """Write ``doc_id``, measurements and ``failed_bits`` to a new Parquet table, and open it.
 
-    Without ``path`` the table goes to the session's shared folder.
+    ``n_rules`` records how many rules there were. Without ``path`` the table goes to the session's
+    shared folder.
     """
+    path = path or new_work_folder(docs.sparkSession)
     ledger = evaluate_rules(docs.select("doc_id", "text")).drop("text")
-    if path is None:
-        return written(ledger)
-    ledger.write.parquet(path)
-    return docs.sparkSession.read.schema(ledger.schema).parquet(path)
+    ledger.withColumn("n_rules", F.lit(len(RULES))).write.parquet(path)
+    return open_ledger(docs.sparkSession, path)
+
+
+def has_ledger(spark: SparkSession, path: str) -> bool:
+    """Whether a ledger has been written to its end in ``path``."""
+    return files.exists(spark, f"{path}/_SUCCESS")
+
+
+def open_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """A stored ledger. Rules that were added since get their bits from its measurements."""
+    bits = F.col("failed_bits").bitwiseOR(_failed_bits(first="n_rules"))
+    return spark.read.parquet(path).withColumn("failed_bits", bits)
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = CURRENT) -> DataFrame:
-    """Add ``kept``, the names of the policy's ``failed_rules``, and ``policy_version``."""
+    """Add ``kept``, the names of the policy's ``failed_rules``, and ``policy_version``.
+
+    Only ``failed_bits`` is read; where that is null, so is ``kept``. All rows stay, repeated ones
+    too; columns named like a result are replaced, and an empty ledger stays empty.
+    """
     names = [F.when(policy.failures().bitwiseAND(bit) != 0, name) for name, bit in BITS.items()]
     return ledger.withColumns(
         {
@@ -136,3 +151,12 @@ def ablate(ledger: DataFrame, policies: Sequence[Policy] = (CURRENT,)) -> DataFr
         .groupBy("policy_version", "rule")
         .agg(*(F.expr(total).alias(name) for name, total in totals.items()))
     )
+
+
+def _failed_bits(first: str = "0") -> Column:
+    """The bits of the failed rules, from the place that the SQL ``first`` gives."""
+    bits = (
+        F.expr(f"IF({first} <= {place} AND ({fails}), {1 << place}L, 0L)")
+        for place, fails in enumerate(RULES.values())
+    )
+    return reduce(operator.add, bits)

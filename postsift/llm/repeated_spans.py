@@ -7,6 +7,7 @@ passage that a third of the corpus shares is never gathered. The texts then meet
 
 import re
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsift.llm.arrays import offsets_of, replace_ranges
-from postsift.llm.columns import per_row, whole_text, with_fields
+from postsift.llm.columns import per_row, unpacked, whole_text, with_fields
 from postsift.operators.joins import hot_keys, hot_keys_of_counts, salted_join
 from postsift.session import scratch_folder, written
 
@@ -24,9 +25,7 @@ from postsift.session import scratch_folder, written
 _SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=[。！？\n])\s*|["'”’»)\]]*+\s+)""")
 _WORD = re.compile(r"\S+")
 
-# More words than this without a stop, as in a transcript, count as several sentences.
-RUN_ON_WORDS = 50
-# Each of those is at most this long, so a passage of 51 words holds 30 in whole ones.
+# The parts of a run-on sentence are at most this long, so 51 words hold 30 in whole parts.
 _PART_WORDS = 11
 
 _SPANS = "spans array<struct<hash: binary, first: int, stop: int, is_repeat: boolean>>"
@@ -42,11 +41,15 @@ class SpanRule:
 
     A run needs ``sentences`` sentences and ``min_words`` words, since "Yes. No. Maybe." recurs by
     chance. Fewer sentences will do if they hold ``sure_words`` words.
+
+    Only whole sentences are removed, however long they are. For text without stops, such as
+    transcripts, set ``run_on_words``: a longer sentence then counts as several short ones.
     """
 
     sentences: int = 3
     min_words: int = 20
     sure_words: int = 30
+    run_on_words: int | None = None
 
     def __post_init__(self):
         if min(self.sentences, self.min_words, self.sure_words) < 1:
@@ -68,12 +71,12 @@ class SpanRule:
         return list(enumerate(stops[stops < len(before)].tolist()))
 
 
-def sentence_bounds(text: str) -> list[int]:
+def sentence_bounds(text: str, run_on_words: int | None = None) -> list[int]:
     """Where each sentence starts, and where the last one ends. White space trails its sentence."""
     start = len(text) - len(text.lstrip())
     bounds = [start]
     for end in [*(stop.end() for stop in _SENTENCE_END.finditer(text, start)), len(text)]:
-        if end - start > 2 * RUN_ON_WORDS and len(text[start:end].split()) > RUN_ON_WORDS:
+        if run_on_words and len(text[start:end].split()) > max(run_on_words, _PART_WORDS):
             bounds += _run_on_breaks(text, start, end)
         if end > start:
             bounds.append(start := end)
@@ -96,10 +99,9 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     """Remove from ``text`` every sentence that lies in a span which has occurred before.
 
     Earlier means at a smaller ``doc_id``, or further ahead in the same text. Spans are equal if
-    their words are, which a 128-bit hash decides; white space does not matter. Text that runs on
-    without a stop is broken into short sentences by its words. Adds ``n_sentences``,
-    ``n_removed_sentences``, ``n_removed_chars`` and the ``removed`` ranges of the old text, in code
-    points. What is not removed stays exactly as it was.
+    their words are, which a 128-bit hash decides; white space does not matter. Adds
+    ``n_sentences``, ``n_removed_sentences``, ``n_removed_chars`` and the ``removed`` ranges of the
+    old text, in code points. What is not removed stays exactly as it was.
 
     Every row stays, even if nothing is left of its text; null stays null, and texts of any length
     are handled whole. A null ``doc_id`` comes after all others. Rows that share an id, repeated
@@ -111,17 +113,13 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
         F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID)).alias("doc"),
         F.xxhash64(whole_text()).alias("version"),
     )
-    cut = per_row(_cut, _RESULT, F.make_valid_utf8("row.text"), F.col("cuts"))
+    cut = per_row(partial(_cut, rule), _RESULT, F.make_valid_utf8("row.text"), F.col("cuts"))
     with scratch_folder(docs.sparkSession) as scratch:
         cuts = written(_cuts(keyed, rule, scratch))
     # The cuts grow with the corpus and their files understate their size, so none is broadcast.
     # Repeated rows, and copies without an id, share a key and are spread over all tasks.
     joined = salted_join(keyed, cuts, _TEXT_KEY, hot_keys(keyed, _TEXT_KEY), "left")
-    results = with_fields(joined, cut).drop(*_TEXT_KEY, "cuts")
-    row = F.col("row")
-    for name in results.columns[1:]:
-        row = row.withField(name, F.col(name))
-    return results.select(row.alias("row")).select("row.*")
+    return unpacked(with_fields(joined, cut).drop(*_TEXT_KEY, "cuts"))
 
 
 def _cuts(keyed: DataFrame, rule: SpanRule, scratch: str) -> DataFrame:
@@ -144,7 +142,8 @@ def _cuts(keyed: DataFrame, rule: SpanRule, scratch: str) -> DataFrame:
 
 def _hash_spans(text: str, rule: SpanRule) -> list[tuple[bytes | None, int, int, bool]]:
     """The spans that are new in a text, then the stretches in which it repeats itself."""
-    sentences = [text[start:end].split() for start, end in pairwise(sentence_bounds(text))]
+    bounds = sentence_bounds(text, rule.run_on_words)
+    sentences = [text[start:end].split() for start, end in pairwise(bounds)]
     plain = [" ".join(words).encode() for words in sentences]
     new, repeats = {}, []
     for first, stop in rule.spans([len(words) for words in sentences]):
@@ -158,8 +157,8 @@ def _hash_spans(text: str, rule: SpanRule) -> list[tuple[bytes | None, int, int,
     return [*new.values(), *((None, first, stop, True) for first, stop in repeats)]
 
 
-def _cut(text: str | None, cuts: list[list[int]] | None) -> tuple:
-    bounds = np.array(sentence_bounds(text or ""))
+def _cut(rule: SpanRule, text: str | None, cuts: list[list[int]] | None) -> tuple:
+    bounds = np.array(sentence_bounds(text or "", rule.run_on_words))
     goes = np.zeros(len(bounds), bool)
     for first, stop in cuts or []:
         goes[first:stop] = True

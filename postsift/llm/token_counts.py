@@ -18,6 +18,9 @@ from postsift.session import checkpoint
 # Suffix sums are taken inside bands of this many lengths, and then over the bands.
 BAND = 4096
 
+CONTEXT_LIMITS = tuple(2**power for power in range(9, 18))
+SHARES = (0.5, 0.9, 0.99, 0.999)
+
 
 def length_histogram(docs: DataFrame, tokenizer: ByteBpe, by: str | None = None) -> DataFrame:
     """One row per ``group`` and encoded length ``n_tokens`` that occurs in it.
@@ -70,6 +73,25 @@ def length_histogram(docs: DataFrame, tokenizer: ByteBpe, by: str | None = None)
     )
 
 
+def with_answers(histogram: DataFrame, limits: Sequence[int], shares: Sequence[float]) -> DataFrame:
+    """The histogram's rows, of the ``kind`` "length", and for each group two other kinds of row:
+
+    - "limit": the ``truncated_tokens``, ``documents_cut`` and ``tokens_lost`` at ``n_tokens``.
+    - "share": the least ``n_tokens`` that this ``share`` of the documents does not exceed.
+
+    Columns that do not belong to a row's kind are null.
+    """
+    histogram = checkpoint(histogram)
+    at_limits = truncated_totals(histogram, limits).withColumnsRenamed(
+        {"context_limit": "n_tokens", "tokens_kept": "truncated_tokens"}
+    )
+    answers = histogram.withColumn("kind", F.lit("length"))
+    for kind, rows in {"limit": at_limits, "share": length_quantiles(histogram, shares)}.items():
+        marked = rows.withColumn("kind", F.lit(kind))
+        answers = answers.unionByName(marked, allowMissingColumns=True)
+    return answers
+
+
 def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
     """``group, context_limit, documents_cut, tokens_kept, tokens_lost`` for any context limits."""
     limit = F.col("context_limit")

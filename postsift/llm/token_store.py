@@ -37,6 +37,7 @@ _CHUNKS = """offset bigint, n_ids bigint, block_ids bigint, plane_bits bigint, n
 _INDEX = """shard int, offset bigint, start bigint, n_ids bigint, n_bytes bigint, n_documents int,
     first_doc_id bigint, last_doc_id bigint, file string"""
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
+_PIECES = "start bigint, ids binary"
 
 
 @dataclass(frozen=True)
@@ -56,7 +57,7 @@ class TokenStore:
         end_id: int = END_ID,
         chunk_bytes: int = CHUNK_BYTES,
     ) -> "TokenStore":
-        """Store the ids of each whole ``text``, followed by ``end_id``, in a folder without a store.
+        """Store the ids of each whole ``text``, and ``end_id``, in a folder without a store.
 
         A chunk takes about ``chunk_bytes`` of text, or one longer document. A null or empty text is
         just the end id. Rows with a null ``doc_id`` come last; rows that share one are all stored,
@@ -85,7 +86,7 @@ class TokenStore:
         return self.spark.read.schema(_INDEX).parquet(f"{self.path}/index")
 
     def documents(self) -> DataFrame:
-        """``doc_id, start, n_tokens, ids`` of every document; the end id is counted and included."""
+        """``doc_id, start, n_tokens, ids`` of every document, with its end id."""
         shards = self.index().where("offset = 0").selectExpr("shard", "start AS shard_start")
         return lookup_join(self._read_chunks(), shards, "shard").mapInArrow(_documents, _DOCUMENTS)
 
@@ -100,7 +101,7 @@ class TokenStore:
         names = [row.file for row in needed.select("file").distinct().collect()]
         starts = needed.select("shard", "offset", "start")
         chunks = lookup_join(self._read_chunks(names), starts, ["shard", "offset"])
-        return chunks.mapInArrow(lambda rows: _pieces(rows, start, stop), "start bigint, ids binary")
+        return chunks.mapInArrow(lambda rows: _pieces(rows, start, stop), _PIECES)
 
     def _read_chunks(self, names: Iterable[str] = ("",)) -> DataFrame:
         paths = [f"{self.path}/chunks/{name}" for name in names]

@@ -30,8 +30,8 @@ _DIGIT_BITS = 62
 class Whitening:
     """What was learned from ``n`` distinct vectors whose components add up to ``sums``.
 
-    The rows of ``axes`` are unit eigenvectors of their covariance, with divisor ``n``. They have the
-    falling eigenvalues ``variances``, which are the shares ``explained`` of the total variance.
+    The rows of ``axes`` are unit eigenvectors of their covariance, with divisor ``n``. They have
+    the falling eigenvalues ``variances``, which are the shares ``explained`` of the total variance.
     """
 
     n: int
@@ -57,7 +57,7 @@ class Whitening:
         return cls(n, sums.tolist(), axes, values / float(n * n), values / float(scatter.trace()))
 
     def transform(self, vectors: DataFrame) -> DataFrame:
-        """Add ``whitened``: each ``vector``'s distance from the mean along every axis, in deviations.
+        """Add ``whitened``: each ``vector``'s distance from the mean on each axis, in deviations.
 
         A vector is cut, or padded with zeros, to the fitted width. One that is null or holds a null
         gives null. Every row stays, repeated ones too, with its other columns; a ``whitened``

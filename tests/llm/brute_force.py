@@ -1,7 +1,12 @@
 """Slow, literal versions of the operators, which share no code with them."""
 
+import math
 import re
-from itertools import combinations
+import string
+import unicodedata
+from collections import Counter
+from functools import cache
+from itertools import combinations, groupby
 
 import numpy as np
 
@@ -39,6 +44,167 @@ def without_repeats(docs: list[list[str]], sentences: int, least: int, sure: int
     return results
 
 
+def sentences_of(text: str) -> list[str]:
+    """Each sentence with the white space after it, by reading the text character by character."""
+    sentences, has_ended, after_stop = [], True, False
+    for character in text.lstrip():
+        if has_ended and not character.isspace():
+            sentences.append([])
+            has_ended = False
+        sentences[-1].append(character)
+        has_ended |= character in "。！？\n" or (after_stop and character.isspace())
+        after_stop = character in ".!?…" or (after_stop and character in "\"'”’»)]")
+    return ["".join(sentence) for sentence in sentences]
+
+
+def without_repeated_passages(texts: list[str]) -> list[str]:
+    """Like ``without_repeats`` at the usual lengths, for whole texts of any size.
+
+    A run is looked up among the earlier ones that start with the same words.
+    """
+    openings, results = {}, []
+    for text in texts:
+        sentences, words, starts, gone = sentences_of(text), [], [0], set()
+        for sentence in sentences:
+            words += sentence.split()
+            starts.append(len(words))
+        numbers = {start: n for n, start in enumerate(starts)}
+        for first, start in enumerate(starts):
+            earlier = openings.setdefault(tuple(words[start : start + 20]), [])
+            # Thirty sentences are always enough, so longer runs add nothing.
+            for stop, end in enumerate(starts[first : first + 31], first):
+                if (size := end - start) >= 20 and any(
+                    at + size in bounds
+                    and (size >= 30 or min(stop - first, bounds[at + size] - bounds[at]) >= 3)
+                    and others[at : at + size] == words[start:end]
+                    for others, bounds, at in earlier
+                ):
+                    gone.update(range(first, stop))
+            earlier.append((words, numbers, start))
+        kept = (sentence for n, sentence in enumerate(sentences) if n not in gone)
+        results.append(text[: len(text) - len(text.lstrip())] + "".join(kept))
+    return results
+
+
+def measurements(text: str) -> dict[str, int]:
+    def in_bytes(lines):
+        return sum(len(line.encode()) for line in lines)
+
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    lines = [line for line in text.split("\n") if line.strip(string.whitespace)]
+    trimmed = [line.strip(string.whitespace) for line in lines]
+    windows = Counter(zip(words, words[1:], words[2:]))
+    repeated = [at for at in range(len(words)) if windows[tuple(words[at : at + 3])] > 1]
+    return {
+        "n_words": len(words),
+        "word_chars": sum(map(len, words)),
+        "n_symbols": len(re.findall("[#*$%&|<>]", text)),
+        "n_dup_lines": len(lines) - len(set(lines)),
+        "n_repeat_words": len({at + step for at in repeated for step in range(3)}),
+        "top_word_count": max(Counter(words).values(), default=0),
+        "n_letter_words": sum(bool(w.strip(string.digits + string.punctuation)) for w in words),
+        "n_upper": len(re.findall("[A-Z]", text)),
+        "n_digits": len(re.findall("[0-9]", text)),
+        "n_braces": text.count("{") + text.count("}"),
+        "n_ellipses": text.count("...") + text.count("…"),
+        "n_replacements": text.count("�"),
+        "n_placeholders": len(re.findall("(?ai)lorem ipsum", text)),
+        "n_lines": len(lines),
+        "line_bytes": in_bytes(lines),
+        "dup_line_bytes": in_bytes(lines) - in_bytes(set(lines)),
+        "n_bullet_lines": sum(line[0] in "•‣◦●▪-*" for line in trimmed),
+        "n_ellipsis_lines": sum(line.endswith(("...", "…")) for line in trimmed),
+        "n_finished_lines": sum(line[-1] in ".!?\"'”’»。！？" for line in trimmed),
+    }
+
+
+class Toxicity:
+    """Tries the entries of a lexicon at every word. A "|" stands for either "i" or "l"."""
+
+    def __init__(self, weights: dict, exceptions: list, look_alikes: dict):
+        self.weights, self.look_alikes = weights, look_alikes
+        self.entries = []
+        for entry, term in [*zip(weights, weights), *((entry, None) for entry in exceptions)]:
+            *first, last = self.words_of(entry)
+            self.entries.append(([*first, last + "*" * entry.endswith("*")], term))
+
+    @cache
+    def plain(self, character: str) -> str:
+        kind = unicodedata.category(character)
+        if kind == "Cf" or 0x300 <= ord(character) <= 0x36F:
+            return ""
+        lower = self.look_alikes.get(character, character).lower()[0]
+        return self.look_alikes.get(lower, lower).replace("ǀ", "|") if kind[0] in "LMN" else " "
+
+    def words_of(self, sentence: str) -> list[str]:
+        letters = dict(zip("0123456789@$!", "oǀ2eas6tbgasǀ"))
+        runs = [" ", *("".join(run) for _, run in groupby(sentence, letters.__contains__)), " "]
+        read = []
+        for before, run, after in zip(runs, runs[1:], runs[2:]):
+            touches = [before[-1].isalpha(), after[0].isalpha()]
+            if run[0] in letters:
+                signs = run.lstrip("@!" * (not touches[0])).rstrip("@!" * (not touches[1]))
+                is_disguise = all(touches) or (any(touches) and len(signs) <= 2)
+                run = "".join(map(letters.get, signs)) if is_disguise else f" {run} "
+            read.append(run)
+        return "".join(map(self.plain, "".join(read))).split()
+
+    def fits(self, word: str, wanted: str) -> bool:
+        word = word[: len(wanted) - 1] + "*" if wanted.endswith("*") else word
+        return len(word) == len(wanted) and any(
+            all(a == b or (a == "|" and b in "il") for a, b in zip(spelling, wanted))
+            for spelling in (word, map(self.unaccented, word))
+        )
+
+    def unaccented(self, letter: str) -> str:
+        base = unicodedata.normalize("NFD", letter)[0]
+        return self.look_alikes.get(base, base if base.isascii() else letter)
+
+    @cache
+    def starting_with(self, word: str) -> list[tuple]:
+        return [entry for entry in self.with_initial(word[0]) if self.fits(word, entry[0][0])]
+
+    @cache
+    def with_initial(self, letter: str) -> list[tuple]:
+        return [entry for entry in self.entries if self.fits(letter, entry[0][0][0])]
+
+    def assess(self, text: str) -> tuple[float, list[str]]:
+        """The score of a text, and the terms that count in it."""
+        hits, n_words = [], 0
+        ends = r"""[.!?;]["'”’»)\]]*\s|。|\n\r?\n"""
+        for words in map(self.words_of, re.split(ends, unicodedata.normalize("NFKC", text))):
+            found = [
+                ({*range(at, at + len(entry))}, term)
+                for at, word in enumerate(words)
+                for entry, term in self.starting_with(word)
+                if sum(map(self.fits, words[at : at + len(entry)], entry)) == len(entry)
+            ]
+            excused = set().union(*(places for places, term in found if term is None))
+            hits += [term for places, term in found if places - excused]
+            n_words += len(words)
+        odds = sum(map(self.weights.get, hits)) / math.sqrt(max(n_words / 100, 1)) - 4
+        return 1 / (1 + math.exp(-odds)), sorted(set(hits))
+
+
+def license_report(text: str, rules) -> tuple:
+    """The words, the places and labels of the commonest notices, all labels and the best score."""
+    notices = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+    words = _license_words(text)
+    base = [
+        (at, notices[phrase])
+        for at in range(len(words))
+        for phrase in {" ".join(words[at : at + 2]), " ".join(words[at : at + 3])} & notices.keys()
+    ]
+    starts, labels = [at for at, _ in base], {label for _, label in base}
+    detected = [rule for _, _, rule in _detected_rules(words, rules)]
+    return (
+        *(len(words), len(base), min(starts, default=None), max(starts, default=None)),
+        ",".join(sorted(labels)),
+        ",".join(sorted(labels | {rule.label for rule in detected})),
+        max([0.7 * bool(base), *(rule.score for rule in detected)]),
+    )
+
+
 def base_spans(text: str) -> list[tuple[str, int, int]]:
     """Addresses, cards and phone numbers by the plain, backtracking patterns."""
 
@@ -69,22 +235,28 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def license_detections(text: str, rules) -> list[tuple[int, int, str]]:
+    return [(a, b, rule.label) for a, b, rule in _detected_rules(_license_words(text), rules)]
+
+
+def _license_words(text: str) -> list[str]:
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.encode().lower().decode())
+
+
+def _detected_rules(words: list[str], rules) -> list[tuple]:
     """Every rule at every word, without keywords, and every match against every other."""
-    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.encode().lower().decode())
-    patterns = [re.compile(f"(?:{rule.pattern}) ", re.ASCII) for rule in rules]
-    matches = [
-        (start, start + len(match[0].split()), place)
-        for start, rest in enumerate(" ".join(words[at:]) + " " for at in range(len(words)))
-        for place, pattern in enumerate(patterns)
-        if (match := pattern.match(rest))
-    ]
+    joined = " ".join(["", *words, ""])
+    matches = sorted(
+        (start := joined.count(" ", 0, match.start()), start + len(match[1].split()), place)
+        for place, rule in enumerate(rules)
+        for match in re.finditer(f" (?=({rule.pattern}) )", joined, re.ASCII)
+    )
     outer = [
         (a, b, p)
         for a, b, p in matches
         if not any(c <= a and b <= d and (d - c, -q) > (b - a, -p) for c, d, q in matches)
     ]
     return [
-        (a, b, rules[p].label)
+        (a, b, rules[p])
         for a, b, p in outer
         if rules[p].label and not any(c < b and a < d and q < p for c, d, q in outer)
     ]

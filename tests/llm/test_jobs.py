@@ -1,6 +1,7 @@
 """Every job against SQL, brute force or the tokenizer library, on sample, odd and empty tables."""
 
 import hashlib
+import math
 import struct
 import zlib
 from collections import Counter, defaultdict
@@ -8,8 +9,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from postsift import cli
-from postsift.llm import jobs, jobs_sql
+from postsift.llm import folding, jobs, jobs_sql, quality
 from postsift.llm.__main__ import COMMANDS
+from postsift.llm.license_rules import RULES
 from tests.llm import brute_force
 from tests.support import assert_same_rows, records, rows, run_sql
 
@@ -62,7 +64,19 @@ def test_histogram_agrees_with_the_lengths(spark, tables, ids):
         )
         for limit, count in Counter(lengths).items()
     ]
-    assert_same_rows(jobs.report_token_lengths(spark, tables), expected)
+    limits, shares = [0, 7, 2048, 10**9], [0.25, 1.0]
+    report = jobs.report_token_lengths(spark, tables, limits=limits, shares=shares)
+    assert_same_rows(report.where("kind = 'length'").select(report.columns[:9]), expected)
+
+    at_limits = report.where("kind = 'limit'")
+    assert rows(at_limits.select("n_tokens", "truncated_tokens", "documents_cut")) == [
+        (limit, sum(min(n, limit) for n in lengths), sum(n > limit for n in lengths))
+        for limit in limits
+        if lengths
+    ]
+    assert rows(report.where("kind = 'share'").select("share", "n_tokens")) == [
+        (share, sorted(lengths)[math.ceil(share * len(lengths)) - 1]) for share in shares if lengths
+    ]
 
 
 def test_packing_places_every_id_once(spark, tables, ids):
@@ -99,10 +113,57 @@ def test_cut_texts_are_the_old_ones_without_the_removed_ranges(spark, tables):
         assert (row.text or "", row.n_removed_chars) == (rest, len(gone))
 
 
-def test_every_document_gets_a_toxicity_score(spark, tables):
-    result = jobs.report_toxicity(spark, tables).collect()
-    assert sorted(row.doc_id for row in result) == sorted(texts_of(tables))
+def test_cut_texts_equal_a_search_of_all_earlier_runs(spark, tables):
+    texts = dict(sorted(texts_of(tables).items()))
+    expected = brute_force.without_repeated_passages(list(texts.values()))
+    assert not texts or expected != list(texts.values())
+    result = jobs.cut_repeated_passages(spark, tables).selectExpr("doc_id", "coalesce(text, '')")
+    assert_same_rows(result, zip(texts, expected))
+
+
+def test_licences_equal_trying_every_rule_everywhere(spark, tables):
+    expected = [(n, *brute_force.license_report(t, RULES)) for n, t in texts_of(tables).items()]
+    assert_same_rows(jobs.report_licenses(spark, tables), expected)
+
+
+def test_one_ledger_equals_plain_counting_and_serves_all_policies(spark, tables, out):
+    measured = {n: brute_force.measurements(text) for n, text in texts_of(tables).items()}
+    # The rules are arithmetic that SQL and Python read alike.
+    failed = {
+        n: {name for name, fails in quality.RULES.items() if eval(fails, {}, counts)}
+        for n, counts in measured.items()
+    }
+    # Only the first job is given any texts.
+    for policy, folder in [(quality.CURRENT, tables), (quality.STRICT, "nowhere")]:
+        expected = [
+            (
+                *(n, *list(counts.values())[:5]),
+                counts["n_words"] < 50 or 2 * counts["n_repeat_words"] > counts["n_words"],
+                not failed[n] & policy.rules,
+            )
+            for n, counts in measured.items()
+        ]
+        report = jobs.report_quality(spark, folder, policy.version, out)
+        assert [row[:8] for row in rows(report)] == sorted(expected)
+    stored = spark.read.parquet(out).drop("failed_bits", "n_rules")
+    assert_same_rows(stored, [(n, *counts.values()) for n, counts in measured.items()])
+
+    ablations = jobs.report_rule_ablations(spark, "nowhere", out).collect()
+    assert bool(ablations) == bool(measured)
+    for row in ablations:
+        rules = quality.POLICIES[row.policy_version].rules
+        assert row.n_regained == sum(names & rules == {row.rule} for names in failed.values())
+
+
+def test_toxicity_equals_trying_every_entry_at_every_word(spark, tables, monkeypatch):
+    learned, score = [], jobs.score_toxicity
+    monkeypatch.setattr(jobs, "score_toxicity", lambda *a: learned.append(a[1]) or score(*a))
+    texts, result = texts_of(tables), jobs.report_toxicity(spark, tables).collect()
+    plain = brute_force.Toxicity(learned[0].weights, learned[0].exceptions, folding.HOMOGLYPHS)
+    assert sorted(row.doc_id for row in result) == sorted(texts)
     for row in result:
+        expected, terms = plain.assess(texts[row.doc_id])
+        assert (row.score, row.terms) == (pytest.approx(expected), ",".join(terms))
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.5)
 

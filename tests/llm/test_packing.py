@@ -1,3 +1,6 @@
+import math
+from collections import Counter
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -5,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from postsift.llm import packing
+from postsift.llm.packing import Packer
 from tests.llm import brute_force
 from tests.llm.corpus import documents, prose
 from tests.support import plan_of, rows
@@ -21,34 +25,56 @@ def test_a_piece_longer_than_a_sequence_is_refused():
         packing.first_fit([3, 21], 20)
 
 
-def test_pieces_are_placed_longest_first_with_ties_by_id(spark):
-    pieces = spark.createDataFrame(enumerate([3, 7, 3, 5, 2]), "doc_id long, length long")
-    packed = packing.pack(pieces.withColumn("start", F.lit(0)), capacity=10)
-    expected = [(0, 0, 7), (1, 0, 0), (2, 1, 5), (3, 1, 0), (4, 1, 8)]
-    assert rows(packed.select("doc_id", "sequence_id", "offset")) == expected
+def test_pieces_are_placed_longest_first_with_ties_in_order():
+    lengths, sequences, offsets = Packer(capacity=10).place(np.array([3, 7, 3, 5, 2]))
+    assert lengths.tolist() == [3, 7, 3, 5, 2]
+    assert list(zip(sequences, offsets)) == [(0, 7), (0, 0), (1, 5), (1, 0), (1, 8)]
+
+
+@given(st.lists(st.integers(1, 70), min_size=1, max_size=60), st.sampled_from([1, 4, 20]))
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+def test_pieces_cover_their_documents_and_sequences_without_gaps(sizes, min_gap):
+    lengths, sequences, offsets = Packer(capacity=20, min_gap=min_gap).place(np.array(sizes))
+    assert lengths.min() > 0 and lengths.sum() == sum(sizes)
+    assert {*np.cumsum(sizes)} <= {*lengths.cumsum()}
+    filled = Counter()
+    for offset, sequence, length in sorted(zip(offsets, sequences, lengths)):
+        assert offset == filled[sequence] <= 20 - length
+        filled[sequence] += length
+    if min_gap == 1:
+        assert len(filled) == math.ceil(sum(sizes) / 20)
+    if min_gap == 20:
+        assert len(lengths) == sum(math.ceil(size / 20) for size in sizes)
+
+
+@pytest.mark.parametrize("least, most", [(1050, 1150), (690, 700), (1025, 1025), (2030, 2047)])
+def test_lengths_that_fit_badly_leave_little_padding(least, most):
+    sizes = np.random.default_rng(0).integers(least, most + 1, 1_500)
+    _, sequences, _ = Packer().place(sizes)
+    assert sizes.sum() > 0.99 * len(set(sequences)) * packing.CAPACITY
 
 
-def test_groups_depend_on_the_seed_and_not_on_partitioning(spark):
-    pieces = spark.range(600).selectExpr("id AS doc_id", "0 AS start", "id * 37 % 50 + 1 AS length")
+def test_groups_depend_on_the_seed_and_not_on_partitioning(spark, tokenizer):
+    docs = documents(spark, [prose(n, n % 7, 2) for n in range(600)])
     one, other, reseeded = (
-        rows(packing.pack(pieces.repartition(partitions), 64, group_pieces=100, seed=seed))
-        for partitions, seed in [(1, 0), (5, 0), (5, 1)]
+        rows(Packer(64, group_bytes=20_000, seed=seed).pack(docs.repartition(parts), tokenizer))
+        for parts, seed in [(1, 0), (5, 0), (5, 1)]
     )
     assert one == other != reseeded
 
 
-def test_many_copies_of_one_piece_are_spread_over_all_groups(spark):
-    copies = spark.range(1_000).selectExpr("bigint(NULL) AS doc_id", "0 AS start", "4 AS length")
-    packed = packing.pack(copies, 64, group_pieces=100)
+def test_many_copies_of_one_row_are_spread_over_all_groups(spark, tokenizer):
+    copies = spark.range(1_000).selectExpr("bigint(NULL) AS doc_id", "'same' AS text")
+    packed = Packer(64, group_bytes=13_200).pack(copies, tokenizer)
     sizes = packed.groupBy(F.shiftright("sequence_id", 32)).count().toArrow()["count"].to_pylist()
     assert len(sizes) == 10 and sum(sizes) == 1_000 and max(sizes) < 150
     assert plan_of(packed).count("Exchange") == 1
 
 
 def test_assembled_sequences_hold_the_documents(spark, tokenizer, library_tokenizer):
-    texts = [None, "", *(prose(n, n % 5 + 1, 3) for n in range(40))]
-    pieces = packing.cut_into_pieces(documents(spark, texts), tokenizer, capacity=32)
-    packed = packing.pack(pieces, capacity=32, group_pieces=10)
+    texts = [None, "", *(prose(n, n % 5 + 1, 3) for n in range(40)), *[" a" * 17] * 40]
+    packed = Packer(32, min_gap=2, group_bytes=2_000).pack(documents(spark, texts), tokenizer)
+    assert packed.where("start % 32 > 0").count() > 0
     sequences = {row.sequence_id: row for row in packing.assemble(packed, 32, pad_id=9).collect()}
 
     found = [[] for _ in texts]

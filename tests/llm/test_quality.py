@@ -47,6 +47,13 @@ def test_policies_judge_a_stored_ledger_without_the_texts(spark, out):
     assert named == [[], [], ["shouting"], ["too_few_words", "dominant_word"]]
 
 
+def test_a_rule_added_later_gets_its_bit_from_the_stored_measurements(spark, out, monkeypatch):
+    quality.store_ledger(documents(spark, [prose(0, 5), prose(0, 6)]), out)
+    new_bit = 1 << len(quality.RULES)
+    monkeypatch.setitem(quality.RULES, "under_sixty_words", "n_words < 60")
+    assert by_id(quality.open_ledger(spark, out), "failed_bits") == [new_bit, 0]
+
+
 def test_ablation_equals_judging_again_without_each_rule(spark):
     failures = [(n * 2_654_435_761 >> 7 & n * 40_503 & n * 97 & 0x4227, n) for n in range(300)]
     ledger = frame(spark, "failed_bits long, n_words long", failures)

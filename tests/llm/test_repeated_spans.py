@@ -50,11 +50,19 @@ def test_many_copies_of_one_row_are_cut_in_many_tasks(spark):
     assert sum(sizes) == 2_400 and max(sizes) <= 2_400 / 4
 
 
-def test_passages_are_cut_from_text_without_stops(spark):
+def test_a_long_sentence_stays_or_goes_as_a_whole(spark):
+    clause = words("clause", 35)
+    sentences = [" ".join([*words(n, n - 35), *clause]) + "." for n in (49, 50, 51, 400)]
+    result = by_id(remove_repeated_spans(documents(spark, sentences * 2)), "text")
+    assert result == [*sentences, "", "", "", ""]
+
+
+def test_passages_are_cut_from_text_without_stops_on_request(spark):
     passages = [words(f"passage{n}", 51) for n in range(100)]
     around = [([f"a{n}x{m}" for m in range(n % 40)], [f"b{n}"] * (n % 3)) for n in range(200)]
     texts = [" ".join([*a, *passages[n % 100], *b]) for n, (a, b) in enumerate(around)]
-    result = by_id(remove_repeated_spans(documents(spark, texts)), "text")
+    rule = SpanRule(run_on_words=50)
+    result = by_id(remove_repeated_spans(documents(spark, texts), rule), "text")
     assert result[:100] == texts[:100]
     for text, rest, (before, after) in zip(texts[100:], result[100:], around[100:]):
         assert len(rest.split()) <= len(text.split()) - 30

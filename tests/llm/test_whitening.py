@@ -71,7 +71,8 @@ def test_a_tiny_variance_beside_a_huge_one_is_whitened_too(spark):
 def test_there_are_as_many_components_as_the_exact_rank(spark, vectors, n, rank):
     whitening, error = fitted(spark, vectors)
     assert (whitening.n, len(whitening.axes)) == (n, rank) and error < 1e-12
-    sizes = whitening.transform(table_of(spark, vectors)).selectExpr("vec_id", "array_size(whitened)")
+    whitened = whitening.transform(table_of(spark, vectors))
+    sizes = whitened.selectExpr("vec_id", "array_size(whitened)")
     usable = [vector is not None and None not in vector for vector in vectors]
     assert rows(sizes) == [(n, rank if counts else None) for n, counts in enumerate(usable)]
 
