@@ -5,44 +5,69 @@ the session's shared folder before the next one starts. A lost executor therefor
 tasks that it was running.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsift import cli
-from postsift.llm import packing
 from postsift.llm.jaccard_join import JaccardJoin
-from postsift.llm.jobs import read_documents, with_checksums
+from postsift.llm.jobs import read_documents
+from postsift.llm.packing import Packer
 from postsift.llm.personal_data import redact_personal_data
 from postsift.llm.quality import keep_good_documents
 from postsift.llm.repeated_spans import remove_repeated_spans
 from postsift.llm.tokens import load_tokenizer
-from postsift.session import written
+from postsift.session import scratch_folder, written
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality policy rejects, null and empty ones among them."""
+    """Drop the documents that the quality policy rejects, null and empty ones among them.
+
+    Texts of any length are judged whole, and repeated rows alike. Kept rows are unchanged, whatever
+    their other columns are called or hold, and an empty table stays empty.
+    """
     return keep_good_documents(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies or repeated rows, keep one row: that with the least id."""
+    """Of each group of near copies or repeated rows, keep one row: that with the least id.
+
+    Null ids come last, and a tie goes by the rows' content. Texts of any length are compared whole;
+    null and empty ones are no copies unless they share an id. Kept rows are unchanged, whatever
+    their other columns are called or hold, and an empty table stays empty.
+    """
     return JaccardJoin().deduplicate(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that have occurred before, and drop documents that consisted of them."""
+    """Cut the passages that have occurred before, and drop documents that consisted of them.
+
+    Null ids come last, and rows that share an id do not cut each other. Texts of any length are
+    searched whole; null and empty ones stay. Only ``text`` and ``n_chars`` change, whatever the
+    other columns are called or hold, and an empty table stays empty.
+    """
     cut = remove_repeated_spans(_set_aside(docs))
     return _with_new_text(cut.where("n_removed_sentences < greatest(n_sentences, 1)"), docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as ``[EMAIL]``. Every row stays."""
+    """Replace personal data by marks such as ``[EMAIL]``. Every row stays, repeated ones too.
+
+    Texts of any length are searched whole; null and empty ones stay as they are. Only ``text`` and
+    ``n_chars`` change, whatever the other columns are called or hold. An empty table stays empty.
+    """
     return _with_new_text(redact_personal_data(_set_aside(docs)), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row in training sequences: one row per piece, with its ids."""
-    return packing.pack(with_checksums(packing.cut_into_pieces(docs, load_tokenizer(spark))))
+    """Place the tokens of every row in training sequences: one row per piece, with its ids.
+
+    A long text gives many pieces, and a null or empty one just the end id. Repeated rows are each
+    packed. Of the documents' columns only ``doc_id`` is left, null or not, so none can clash. An
+    empty table gives no pieces.
+    """
+    return Packer().pack(docs, load_tokenizer(spark))
 
 
 STAGES = [
@@ -55,11 +80,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder."""
+    """Apply all stages to the ``documents`` of a data folder. Only the last table is kept."""
+    *cleaning, last = (stage for _, stage in STAGES)
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir))
-    return docs
+    with ExitStack() as held:
+        for stage in cleaning:
+            # Leaving this block frees the table that the stage has read.
+            with held.pop_all():
+                folder = held.enter_context(scratch_folder(spark))
+                docs = written(stage(spark, docs, sf_dir), folder)
+        return written(last(spark, docs, sf_dir))
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:
