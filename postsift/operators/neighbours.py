@@ -35,9 +35,10 @@ _LIST = ("query_id", "id", "score")
 class Effort:
     """How hard to look.
 
-    The search goes on until it has the share ``recall`` of those true neighbours of ``audited``
-    vectors that score at least ``min_score``. If ``max_passes`` are not enough, as for very many
-    vectors without any structure, it warns with the share it has reached.
+    The search goes on until ``audited`` vectors show, with two standard errors to spare, that it
+    has the share ``recall`` of the true neighbours that score at least ``min_score``. It never
+    settles for less. Vectors without any structure may not get there in ``passes`` passes, and are
+    then searched exactly, in tiles. A ``recall`` of 1 does that from the start.
 
     In a pass, a vector visits its ``probes`` closest cells of about ``cell_size`` members, and the
     cells of as many neighbours. At most ``fan_out`` leaders are broadcast.
@@ -49,7 +50,11 @@ class Effort:
     probes: int = 4
     fan_out: int = 1024
     audited: int = 256
-    max_passes: int = 50
+    passes: int = 50
+
+    def __post_init__(self):
+        if not 0 < self.recall <= 1:
+            raise ValueError(f"recall must be above 0 and at most 1, not {self.recall}")
 
 
 def nearest_neighbours(vectors: DataFrame, k: int, effort: Effort = Effort()) -> DataFrame:
@@ -66,7 +71,9 @@ def nearest_neighbours(vectors: DataFrame, k: int, effort: Effort = Effort()) ->
     points = measure(copies.withColumn("asks", F.col("rank") == 1).drop("rank"))
     # Drawn by id, so that a vector with very many copies is all but sure to be answered exactly.
     audited = _draw(members, effort.audited, seed=0).select("fingerprint")
-    lists = _improved_lists(points, audited, k + 1, effort)
+    lists = _improved_lists(points, audited, k + 1, effort) if effort.recall < 1 else None
+    if lists is None:
+        lists = nearest(points.frame.select("id", "embedding"), _askers(points.frame), k + 1)
     named = lists.join(_askers(points.frame).select("query_id", "fingerprint"), "query_id")
     related = named.select("fingerprint", F.col("id").alias("related_id"), "score")
     others = lookup_join(members, related, "fingerprint").where("id != related_id")
@@ -83,8 +90,13 @@ def _askers(points: DataFrame) -> DataFrame:
     return points.where("asks").withColumnRenamed("id", "query_id")
 
 
-def _improved_lists(points: Measured, audited: DataFrame, k: int, effort: Effort) -> DataFrame:
-    """``query_id, id, score``: a full list of ``k`` points for each asker, possibly with itself."""
+def _improved_lists(
+    points: Measured, audited: DataFrame, k: int, effort: Effort
+) -> DataFrame | None:
+    """``query_id, id, score``: a full list of ``k`` points for each asker, possibly with itself.
+
+    There are none if the passes do not reach the recall.
+    """
     everything, askers = points.frame.select("id", "embedding"), _askers(points.frame)
     trial = askers.join(F.broadcast(audited), "fingerprint", "left_semi")
     truth = checkpoint(nearest(everything, trial, k))
@@ -92,18 +104,17 @@ def _improved_lists(points: Measured, audited: DataFrame, k: int, effort: Effort
     longest = checkpoint(everything.withColumn("length", norm("embedding")).drop("embedding"))
     first = F.broadcast(longest.orderBy(F.desc("length"), "id").limit(max(k, effort.cell_size)))
     lists = written(nearest(checkpoint(everything.join(first, "id", "left_semi")), askers, k))
-    leaders, recall = math.ceil(points.rows / effort.cell_size), 1.0
-    for number in range(1, effort.max_passes + 1 if leaders else 0):
+    leaders = math.ceil(points.rows / effort.cell_size)
+    for number in range(1, effort.passes + 1 if leaders else 0):
         routed = _with_closest_leaders(points, leaders, effort, seed=number)
         found = nearest(_at_home(routed), _visiting(routed, lists, effort.probes), k)
         lists = written(_merged(lists, found, k))
-        recall = _recall(lists, truth, effort.min_score)
-        log.info("pass %d has found %.3f of the audited neighbours", number, recall)
-        if recall >= effort.recall:
-            break
-    if recall < effort.recall:
-        log.warning("only %.3f of neighbours were found in %d passes", recall, effort.max_passes)
-    return _merged(lists, truth, k)
+        recall, error = _recall(lists, truth, effort.min_score)
+        log.info("pass %d has found %.3f ± %.3f of the neighbours", number, recall, error)
+        if recall - 2 * error >= effort.recall:
+            return _merged(lists, truth, k)
+    log.info("the passes have not reached a recall of %s, so the search is exact", effort.recall)
+    return None
 
 
 def _merged(lists: DataFrame, more: DataFrame, k: int) -> DataFrame:
@@ -112,8 +123,11 @@ def _merged(lists: DataFrame, more: DataFrame, k: int) -> DataFrame:
     return top_k(distinct, ["query_id"], best_first(), k)
 
 
-def _recall(lists: DataFrame, truth: DataFrame, min_score: float) -> float:
-    """The share of the audited askers' true neighbours that are listed, or replaced by as good."""
+def _recall(lists: DataFrame, truth: DataFrame, min_score: float) -> tuple[float, float]:
+    """The share of the audited askers' true neighbours that are listed, and its standard error.
+
+    A neighbour that is replaced by one as good counts as listed.
+    """
     counts = (F.col("id") != F.col("query_id")) & (F.col("score") >= min_score)
     bars = truth.where(counts).groupBy("query_id").agg(
         F.min("score").alias("bar"), F.count("*").alias("wanted")
@@ -121,7 +135,10 @@ def _recall(lists: DataFrame, truth: DataFrame, min_score: float) -> float:
     # There is one bar per audited asker at most.
     reached = lists.join(F.broadcast(bars), "query_id").groupBy("query_id", "wanted")
     good = reached.agg(F.count_if(counts & (F.col("score") >= F.col("bar") - 1e-9)).alias("good"))
-    return good.selectExpr("coalesce(sum(least(good, wanted)) / sum(wanted), 1.0D)").first()[0]
+    return good.selectExpr(
+        "coalesce(sum(least(good, wanted)) / sum(wanted), 1.0D)",
+        "coalesce(try_divide(stddev(least(good / wanted, 1)), sqrt(count(*))), 0.0D)",
+    ).first()
 
 
 def _with_closest_leaders(points: Measured, leaders: int, effort: Effort, seed: int) -> DataFrame:

@@ -10,6 +10,7 @@ from postsift.operators.joins import lookup_join, measure
 from postsift.operators.neighbours import Effort, nearest_neighbours
 from postsift.operators.ranking import best_first, top_k, with_row_key
 from postsift.operators.synonyms import synonym_links
+from postsift.operators.vector_search import nearest
 from postsift.session import checkpoint
 
 # The places, relative to a term, that make up its context.
@@ -72,6 +73,7 @@ def propose_synonyms(
     min_count: int,
     min_similarity: float,
     with_numbers: bool = False,
+    recall: float = Effort.recall,
 ) -> DataFrame:
     """``term, rank, synonym, similarity``: the ``k`` most alike of each word's unlisted terms.
 
@@ -86,14 +88,26 @@ def propose_synonyms(
         promising &= F.col("term").rlike(r"\p{L}")
     words = lookup_join(vectors.where(promising), stops, "term", "left_anti")
     numbered = with_row_key(checkpoint(words).orderBy("term"), "id")
-    # The lists must be long enough to leave k when all of a word's listed synonyms are in them.
     listed = measure(synonym_links(synonyms))
-    most_listed = listed.frame.groupBy("term").count().agg(F.max("count")).first()[0] or 0
-    alike = nearest_neighbours(numbered, k + most_listed, Effort(min_score=min_similarity))
+    # A word's list must leave k when all of its listed synonyms are in it. The few words that have
+    # any are searched exactly, each to its own depth, so that no other list grows for their sake.
+    depths = listed.frame.groupBy("term").agg((F.count("*") + k + 1).alias("depth"))
+    deep = measure(
+        lookup_join(numbered, depths, "term").selectExpr("id AS query_id", "embedding", "depth"),
+        deepest="max(depth)",
+    )
+    points = numbered.select("id", "embedding")
+    long_lists = nearest(points, deep, deep.totals["deepest"] or k, own_k="depth")
+    short_lists = nearest_neighbours(points, k, Effort(recall, min_score=min_similarity))
+    alike = (
+        lookup_join(short_lists, deep.frame.selectExpr("query_id AS id"), "id", "left_anti")
+        .select("id", "related_id", "score")
+        .union(long_lists.where("id != query_id").select("query_id", "id", "score"))
+    )
     close = alike.where(F.col("score") >= min_similarity)
     names = measure(numbered.select("id", "term"))
     others = names.renamed("related_id", "synonym")
     named = lookup_join(lookup_join(close, names, "id"), others, "related_id")
     new = lookup_join(named, listed, ["term", "synonym"], "left_anti")
-    ranked = top_k(new.drop("rank"), ["term"], best_first("synonym"), k)
+    ranked = top_k(new, ["term"], best_first("synonym"), k)
     return ranked.select("term", "rank", "synonym", F.col("score").alias("similarity"))

@@ -23,6 +23,7 @@ from postsift.operators.keyword_search import (
     score_documents,
     search,
 )
+from postsift.operators.neighbours import Effort
 from postsift.operators.ranking import with_row_key
 from postsift.operators.word_matching import having_any_word, tokens_of_both_fields
 from postsift.plans import inputs
@@ -174,13 +175,15 @@ def learn_synonyms(
     min_count: int = 10,
     min_similarity: float = 0.6,
     with_numbers: bool = False,
+    recall: float = Effort.recall,
 ) -> DataFrame:
     """Propose additions to the synonym list: words that the posts use in the same contexts.
 
-    Such words are not always equal in meaning, so the proposals are for a person to accept.
+    Such words are not always equal in meaning, so the proposals are for a person to accept. At
+    least the share ``recall`` of the most alike words is found, and all of them if it is 1.
     """
     posts, listed = (read_table(spark, data_dir, name) for name in ("posts", "term_synonyms"))
     stop_words = inputs.stop_words(spark, data_dir)
     return term_similarity.propose_synonyms(
-        posts, listed, stop_words, k, min_count, min_similarity, with_numbers
+        posts, listed, stop_words, k, min_count, min_similarity, with_numbers, recall
     )

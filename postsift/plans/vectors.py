@@ -149,14 +149,13 @@ def related_posts_approx(
     k: int = 5,
     width: int = MODEL_WIDTH,
     recall: float = Effort.recall,
-    max_passes: int = Effort.max_passes,
 ) -> DataFrame:
     """For every post that has a vector, find about its ``k`` most similar other posts.
 
-    The lists are improved pass by pass until they hold the share ``recall`` of the true ones.
+    The lists are improved pass by pass until they hold the share ``recall`` of the true ones. A
+    ``recall`` of 1 asks for the exact lists, at the cost of scoring all pairs.
     """
-    effort = Effort(recall, max_passes=max_passes)
-    return nearest_neighbours(_distinct_vectors(spark, data_dir, width), k, effort)
+    return nearest_neighbours(_distinct_vectors(spark, data_dir, width), k, Effort(recall))
 
 
 def cluster_post_vectors(

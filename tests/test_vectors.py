@@ -88,13 +88,13 @@ def test_codes_shortlist_the_true_best(spark, tables, out, data):
 def test_related_posts_are_nearly_the_true_ones(spark, tables):
     data_dir, _, posts = tables
     related = vectors.related_posts_approx(spark, data_dir)
-    assert share_as_good_as_exact(related, posts, posts, 5, skip_self=True) >= 0.8
+    assert share_as_good_as_exact(related, posts, posts, 5, skip_self=True) >= 0.9
 
 
 def test_related_posts_are_nearly_the_true_ones_among_thousands(spark, sample_dir):
     posts = usable_vectors(sample_dir("sf0.1"), "post_vectors", "id")
     related = vectors.related_posts_approx(spark, sample_dir("sf0.1"))
-    assert share_as_good_as_exact(related, posts, posts, 5, skip_self=True) >= 0.8
+    assert share_as_good_as_exact(related, posts, posts, 5, skip_self=True) >= 0.9
 
 
 @pytest.fixture
@@ -132,15 +132,14 @@ def test_neighbours_from_cells_with_a_third_of_all_vectors_equal(spark, fan_out,
 
 def test_neighbours_of_unclustered_vectors_need_few_of_all_pairs(spark, pairs_scored):
     points = np.random.default_rng(0).normal(size=(12_000, 16))
-    assert share_of_neighbours_found(spark, points, neighbours.Effort()) >= 0.85
+    assert share_of_neighbours_found(spark, points, neighbours.Effort()) >= 0.9
     assert max(pairs_scored) < 800 * len(points) and sum(pairs_scored) < len(points) ** 2 / 5
 
 
-def test_a_search_that_runs_out_of_passes_says_so(spark, pairs_scored, caplog):
+@pytest.mark.parametrize("effort", [{"passes": 1}, {"recall": 1}], ids=["out of passes", "asked"])
+def test_neighbours_are_exact_rather_than_short_of_the_recall(spark, effort):
     points = np.random.default_rng(0).normal(size=(3000, 200))
-    effort = neighbours.Effort(cell_size=16, max_passes=1)
-    assert share_of_neighbours_found(spark, points, effort) < 0.9
-    assert "were found in 1 passes" in caplog.text and sum(pairs_scored) < len(points) ** 2 / 5
+    assert share_of_neighbours_found(spark, points, neighbours.Effort(cell_size=16, **effort)) == 1
 
 
 def test_cells_stay_small_in_crowded_regions_and_among_copies(either):
