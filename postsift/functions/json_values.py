@@ -81,7 +81,7 @@ def new_line(depth: Column | int) -> Column:
 
 
 def indented(text: Column, depth: int) -> Column:
-    """Valid JSON with one member per line, for a value at that depth. Values keep their spelling."""
+    """Valid JSON with one member per line, indented to that depth. Values keep their spelling."""
 
     def add(done: Column, token: Column) -> Column:
         opens, closes = token.isin("{", "["), token.isin("}", "]")

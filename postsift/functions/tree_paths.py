@@ -89,7 +89,7 @@ def placements(clauses: list[dict]) -> list[tuple]:
 
 def _step_of(group: _Node) -> dict:
     is_continued = group.round > 0 and group.step["round"] == group.round
-    above = group.step if is_continued else {"top": group.clause_id, "place": -1, "gates_through": 0}
+    above = group.step if is_continued else dict(top=group.clause_id, place=-1, gates_through=0)
     link = next((member.occur for member in group.members if member.round == group.round > 0), None)
     required = sum(member.occur == "must" for member in group.members) - (link == "must")
     return {

@@ -28,6 +28,7 @@ from postsift.operators.ranking import best_first, top_k
 from postsift.session import checkpoint
 
 _DOCUMENT = ["search_id", "doc", "id"]
+_LEAF = ["clause_id", "search_id", "scale", "cover"]
 _ON_PATH = ["place", "link", "gates_above", "gates_through"]
 
 
@@ -44,9 +45,7 @@ def score_searches(index: Index, clauses: DataFrame, weights: Weights = FIELD_WE
         with_paths="bit_or(IF(link IS NOT NULL, shiftleft(1L, round), 0))",
     )
     links = nodes.narrowed(lambda rows: rows.select("clause_id", "occur", *STEP.names))
-    of_leaves = nodes.narrowed(
-        lambda rows: rows.where("kind != 'group'").select("clause_id", "search_id", "scale", "cover")
-    )
+    of_leaves = nodes.narrowed(lambda rows: rows.where("kind != 'group'").select(*_LEAF))
     prune = partial(pruning.of_possible_matches, clauses=of_leaves)
     matches = score_leaves(index, nodes.frame.select(*clauses.columns), weights, prune)
     # Each branch has a column of scores, which is null where the branch does not match.

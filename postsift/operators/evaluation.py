@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def ranking_quality(lists: DataFrame, found: DataFrame, by: Sequence[str], k: int) -> DataFrame:
-    """Add ``n_found``, ``reciprocal_rank`` and ``ndcg`` at depth ``k`` to ``lists(by, n_relevant)``.
+    """Add ``n_found``, ``reciprocal_rank`` and ``ndcg`` at ``k`` to ``lists(by, n_relevant)``.
 
     ``found(by, rank)`` are the relevant hits, and each list has at least one relevant document to
     find. A list without relevant hits gets zeros. The gain of a hit is 1 / log2(rank + 1), and

@@ -26,7 +26,8 @@ def of_contenders(
     among the query's terms, the commonest first and none getting more than its ceiling. A hit must
     then exceed its share in some term (after Turtle and Flood, 1995).
     """
-    merged = probes.frame.groupBy("query_id", *TERM_KEY, *STATISTICS).agg(F.sum(factor).alias("factor"))
+    by_term = probes.frame.groupBy("query_id", *TERM_KEY, *STATISTICS)
+    merged = by_term.agg(F.sum(factor).alias("factor"))
     lists = measure(merged.withColumn("ceiling", F.col("factor") * similarity.ceiling)).frame
     seeded = lookup_join(lists, _kth_best(postings, lists, k, similarity.score), TERM_KEY, "left")
     terms = measure(
@@ -62,7 +63,8 @@ def of_possible_matches(postings: DataFrame, probes: Measured, clauses: Measured
         .agg(F.min(F.struct("cost", "cover")).alias("best"))
     )
     totals = asked.groupBy("search_id").agg(F.sum("df").alias("total"))
-    worthwhile = totals.join(cheapest, "search_id", "left").where("2 * ifnull(best.cost, 0) < total")
+    priced = totals.join(cheapest, "search_id", "left")
+    worthwhile = priced.where("2 * ifnull(best.cost, 0) < total")
     narrowed = measure(worthwhile.select("search_id", "best.*", "total"), cost="sum(cost)")
     if narrowed.rows == 0:
         return postings
@@ -101,7 +103,7 @@ def _with_shares(lists: DataFrame) -> DataFrame:
 
 
 def _anchors(probes: DataFrame) -> DataFrame:
-    """The probes of which a match of their clause has at least one: of a phrase, its rarest word."""
+    """The probes of which every match of their clause has one: of a phrase, its rarest word."""
     columns = ["search_id", "cover", *TERM_KEY, "df"]
     phrases = (
         probes.where("positional")

@@ -40,7 +40,8 @@ def evaluate_search_quality(
     with TableFolder(spark).commit() as commit:
         index = save_index(commit, labelled, {"text": standard_tokens("text")})
     terms, in_text = query_terms(queries), {"text": 1.0}
-    vectors = encoder.encode(index.documents.drop("tokens"), "text").select("doc", "id", "embedding")
+    encoded = encoder.encode(index.documents.drop("tokens"), "text")
+    vectors = encoded.select("doc", "id", "embedding")
     engines = {
         "tfidf": lambda: search(index, terms, k, in_text),
         "bm25": lambda: search(index, terms, k, in_text, bm25()),

@@ -7,7 +7,8 @@ _BLIND = f"""(SELECT id, regexp_replace(coalesce(text, ''), '{HASHTAG}', ' ', 'g
 
 
 def _hits(engine: str, tables: str, scores: str) -> str:
-    return f"(WITH {tables} SELECT query_id, '{engine}' AS engine, rank, id FROM {best(scores, 10)})"
+    columns = f"query_id, '{engine}' AS engine, rank, id"
+    return f"(WITH {tables} SELECT {columns} FROM {best(scores, 10)})"
 
 
 SEARCH_QUALITY = f"""WITH unique_posts AS (SELECT DISTINCT id, text, hashtags FROM posts),
