@@ -54,6 +54,12 @@ _CLAUSE = re.compile(
     re.VERBOSE | re.DOTALL,
 )
 _LARGEST_INT = 2**31 - 1
+_PLAIN_WORDS = r"\A *+(?:(?!(?:AND|OR|NOT)(?: |\z))[\p{L}\p{M}\p{N}_#@'’.,]++ *+)*+\z"
+
+
+def is_plain(text: Column | str) -> Column:
+    """True only for a query without any operator, which means the same as its bare tokens."""
+    return F.regexp_like(text, F.lit(_PLAIN_WORDS))
 
 
 def read_query(text: Column | str) -> Column:

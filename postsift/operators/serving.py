@@ -11,7 +11,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postsift.functions.query_syntax import read_query
+from postsift.functions.query_syntax import is_plain, read_query
 from postsift.operators.clause_trees import score_searches
 from postsift.operators.encoders import Encoder
 from postsift.operators.index import Index
@@ -27,6 +27,9 @@ PAGE = ["query_text", "engine", "top_k"]
 
 ENGINES = ("lexical", "dense")
 
+# How a search is run: as bare words, as a tree of clauses or as a vector.
+_ROUTES = ("words", "clauses", "vector")
+
 
 def rejection_reason() -> Column:
     """Why a request cannot be answered, or null if it can."""
@@ -66,8 +69,9 @@ def for_each_request(requests: DataFrame, per_page: DataFrame, how: str = "inner
 class SearchService:
     """Both engines over one collection; ``vectors`` has the ``doc`` numbers of the index.
 
-    With ``syntax``, the lexical engine obeys operators and refuses a broken query.
-    Without it, a query is just its words. Lexical requests need no vectors and no encoder.
+    With ``syntax``, the lexical engine obeys operators and refuses a broken query. Without it, or
+    if it has no operator, a query is just its words, and is pruned by their score ceilings. Lexical
+    requests need no vectors and no encoder.
     """
 
     index: Index
@@ -89,24 +93,28 @@ class SearchService:
         searches = measure(
             distinct.groupBy("query_text", "engine")
             .agg(F.collect_list("top_k").alias("sizes"), F.max("top_k").alias("depth"))
-            .withColumn("query_id", F.monotonically_increasing_id()),
-            **{engine: f"max(IF(engine = '{engine}', depth, 0))" for engine in ENGINES},
+            .withColumns({"query_id": F.monotonically_increasing_id(), "route": self._route()}),
+            **{route: f"max(IF(route = '{route}', depth, 0))" for route in _ROUTES},
         )
-        engines = [engine for engine in ENGINES if searches.totals[engine]] or ["lexical"]
-        runs = (partial(self._search, searches, engine) for engine in engines)
+        routes = [route for route in _ROUTES if searches.totals[route]] or ["words"]
+        runs = (partial(self._search, searches, route) for route in routes)
         found = side_by_side(requests.sparkSession, *runs)
         wanted = searches.frame.withColumn("top_k", F.explode("sizes")).select("query_id", *PAGE)
         hits = lookup_join(reduce(DataFrame.unionByName, found), wanted, "query_id")
         return hits.where("rank <= top_k").select(*PAGE, "rank", "doc", "id", "score")
 
-    def _search(self, searches: Measured, engine: str) -> DataFrame:
-        queries = searches.frame.where(F.col("engine") == engine)
-        deepest = searches.totals[engine] or 1
-        if engine == "dense":
+    def _route(self) -> Column:
+        lexical = F.when(F.lit(self.syntax) & ~is_plain("query_text"), "clauses").otherwise("words")
+        return F.when(F.col("engine") == "dense", "vector").otherwise(lexical)
+
+    def _search(self, searches: Measured, route: str) -> DataFrame:
+        queries = searches.frame.where(F.col("route") == route)
+        deepest = searches.totals[route] or 1
+        if route == "vector":
             encoded = self.encoder.encode(queries, "query_text")
             asked = encoded.select("query_id", "embedding", "depth")
             return nearest(self.vectors, asked, deepest, own_k="depth")
-        if self.syntax:
+        if route == "clauses":
             clauses, _ = read_full_syntax(queries.withColumnRenamed("query_id", "search_id"))
             scores = score_searches(self.index, clauses).withColumnRenamed("search_id", "query_id")
         else:

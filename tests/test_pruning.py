@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postsift.functions import patterns
+from postsift.functions.query_syntax import clauses_of, is_plain
 from postsift.functions.scoring import bm25, tfidf
 from postsift.functions.tree_paths import placements
 from postsift.operators import dictionary, keyword_search, saved_index
@@ -17,6 +18,7 @@ from postsift.operators.clause_trees import score_searches
 from postsift.operators.clauses import match_clauses
 from postsift.operators.index import PRUNE_FROM
 from postsift.operators.joins import BROADCAST_LIMIT
+from postsift.operators.serving import SearchService
 from postsift.session import settings
 from postsift.sources.folder import TableFolder
 from postsift.sources.tables import SCHEMAS
@@ -112,6 +114,37 @@ def test_pruning_changes_no_hit(at_scale, index, k, similarity, weights):
     assert_same_rows(best(at_scale, index, texts, k, **options), exhaustive)
 
 
+def served(spark, index, texts):
+    """The ten best hits of typed requests, and those that brute force finds."""
+    schema = "query_text string, engine string, top_k int"
+    requests = frame(spark, schema, [(text, "lexical", 10) for text in texts])
+    pages = SearchService(index, syntax=True).pages(requests)
+    expected = CORPUS.ten_best({text: brute_force.typed_clauses(text) for text in texts})
+    return pages.select("query_text", "rank", "id", "score"), expected
+
+
+def test_typed_words_without_operators_are_pruned_by_their_ceilings(at_scale, index, shuffled):
+    assert_same_rows(*served(at_scale, index, ["Zebra  the", "#okapi, the "]))
+    assert len(shuffled) == 1
+    assert shuffled[0].where("term = 'the'").count() < CORPUS.df["text"]["the"] / 5
+
+
+def test_plain_and_operator_queries_are_served_together(at_scale, index):
+    texts = ["zebra of", "zebra AND of", "zebra and of", "zebra -of", "of of okapi", "w9,w8", " "]
+    assert_same_rows(*served(at_scale, index, texts))
+
+
+def test_a_plain_query_is_read_as_nothing_but_its_words(spark):
+    chance = random.Random(0)
+    pieces = ["AND", "OR", "NOT", "&&", "job", "é", "#a", "1.5", *" " * 8, *"+-!(:^[\"~*?/\\\t\n"]
+    texts = ["".join(chance.choices(pieces, k=chance.randint(0, 5))) for _ in range(5000)]
+    plain = rows(frame(spark, "text string", zip(texts)).where(is_plain("text")).distinct())
+    assert len(plain) > 100
+    for (text,) in plain:
+        read = [(c["occur"], c["kind"], c["field"], c["operand"]) for c in clauses_of(text)]
+        assert read == [("should", "term", None, word) for word in text.split()]
+
+
 def test_the_rows_shuffled_follow_the_rarest_required_clause(at_scale, index, shuffled):
     texts = ["+zebra +the", "+zebra -of", "+(okapi zebra) +(the w1) of", '+"okapi w1"~9 the']
     assert assert_matches_agree(at_scale, index, CORPUS, typed(*texts, "+absent +the", "-the")) > 50
