@@ -9,7 +9,7 @@ postings.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ from postsift.operators.joins import Measured, measure
 from postsift.operators.keyword_search import FIELD_WEIGHTS, Weights, weight_of
 from postsift.operators.ranking import top_k
 from postsift.operators.spelling import close_terms
+from postsift.session import side_by_side
 
 SCORED_KINDS = {"term", "fuzzy"}
 POSITIONAL_KINDS = {"phrase", "near"}
@@ -113,16 +114,21 @@ def _in_each_field(clauses: DataFrame, weights: Weights) -> DataFrame:
 
 
 def _probes(index: Index, leaves: DataFrame, kinds: set[str]) -> DataFrame:
+    """The probes of all leaves. Ranges, patterns and typing errors are looked up side by side."""
+
+    def lowered(wanted: set[str]) -> DataFrame:
+        texts = {name: F.lower(name) for name in ("operand", "upper_bound")}
+        return _of_kinds(leaves, wanted).withColumns(texts)
+
     typed = _of_kinds(leaves, {"term", "all"} | POSITIONAL_KINDS)
-    parts = [_token_probes(typed, index.common_words)]
-    if kinds & (RANGE_KINDS | PATTERN_KINDS | {"fuzzy"}):
-        lowered = leaves.withColumns({c: F.lower(c) for c in ("operand", "upper_bound")})
-        if kinds & RANGE_KINDS:
-            parts.append(_range_probes(index.vocabulary(), _of_kinds(lowered, RANGE_KINDS)))
-        if kinds & PATTERN_KINDS:
-            parts.append(_pattern_probes(index.grams(), _of_kinds(lowered, PATTERN_KINDS), kinds))
-        if "fuzzy" in kinds:
-            parts.append(_fuzzy_probes(index.vocabulary(), _of_kinds(lowered, {"fuzzy"})))
+    steps = [partial(_token_probes, typed, index.common_words)]
+    if kinds & RANGE_KINDS:
+        steps.append(partial(_range_probes, index.vocabulary(), lowered(RANGE_KINDS)))
+    if kinds & PATTERN_KINDS:
+        steps.append(partial(_pattern_probes, index.grams(), lowered(PATTERN_KINDS), kinds))
+    if "fuzzy" in kinds:
+        steps.append(partial(_fuzzy_probes, index.vocabulary(), lowered({"fuzzy"})))
+    parts = side_by_side(leaves.sparkSession, *steps)
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
