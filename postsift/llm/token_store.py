@@ -24,7 +24,7 @@ from postsift.llm.arrays import as_binary, flat, offsets_of, ragged
 from postsift.llm.byte_bpe import ByteBpe
 from postsift.llm.columns import in_slices, whole_text
 from postsift.llm.planes import ID_TYPE, PlaneCodec
-from postsift.operators.joins import lookup_join
+from postsift.operators.joins import lookup_join, measure
 from postsift.operators.ranking import number_rows
 from postsift.session import large_rows, shuffle_partitions
 
@@ -38,6 +38,7 @@ _INDEX = """shard int, offset bigint, start bigint, n_ids bigint, n_bytes bigint
     first_doc_id bigint, last_doc_id bigint, file string"""
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 _PIECES = "start bigint, ids binary"
+_CHUNK_KEY = ["shard", "offset"]
 
 
 @dataclass(frozen=True)
@@ -90,6 +91,21 @@ class TokenStore:
         shards = self.index().where("offset = 0").selectExpr("shard", "start AS shard_start")
         return lookup_join(self._read_chunks(), shards, "shard").mapInArrow(_documents, _DOCUMENTS)
 
+    def fetch(self, wanted: DataFrame) -> DataFrame:
+        """The rows of ``documents`` whose ``doc_id`` is in ``wanted``, a table of any size.
+
+        Only the chunks' lists of document ids are scanned; blocks are read from just the files that
+        hold a wanted document. A null or unknown id finds nothing, a repeated one counts once,
+        other columns are ignored, and an empty table gives no rows.
+        """
+        asked = wanted.select(F.col("doc_id").cast("bigint")).distinct()
+        members = F.posexplode("doc_ids").alias("place", "doc_id")
+        listed = self._read_chunks().select(*_CHUNK_KEY, members)
+        found = lookup_join(listed, asked, "doc_id", "left_semi")
+        places = found.groupBy(*_CHUNK_KEY).agg(F.collect_list("place").alias("places"))
+        needed = self.index().join(places, _CHUNK_KEY)
+        return self._chunks_of(needed, "places").mapInArrow(_fetched, _DOCUMENTS)
+
     def id_range(self, start: int, stop: int) -> DataFrame:
         """``start, ids``: the stream from ``start`` to before ``stop``, one piece per chunk.
 
@@ -97,12 +113,15 @@ class TokenStore:
         lies beyond either end of the stream is left out.
         """
         overlaps = F.expr(f"greatest(start, {start:d}) < least(start + n_ids, {stop:d})")
-        needed = self.index().where(overlaps)
-        names = [row.file for row in needed.select("file").distinct().collect()]
-        starts = needed.select("shard", "offset", "start")
-        chunks = lookup_join(self._read_chunks(names), starts, ["shard", "offset"])
+        chunks = self._chunks_of(self.index().where(overlaps))
         return chunks.mapInArrow(lambda rows: _pieces(rows, start, stop), _PIECES)
 
+    def _chunks_of(self, entries: DataFrame, *columns: str) -> DataFrame:
+        """The chunks of some entries of the index, with their ``start`` and further columns."""
+        needed = measure(entries.select(*_CHUNK_KEY, "start", "file", *columns))
+        names = [row.file for row in needed.frame.select("file").distinct().collect()]
+        return lookup_join(self._read_chunks(names), needed, _CHUNK_KEY)
+
     def _read_chunks(self, names: Iterable[str] = ("",)) -> DataFrame:
         paths = [f"{self.path}/chunks/{name}" for name in names]
         return self.spark.read.schema(f"{_CHUNKS}, shard int").parquet(*paths)
@@ -159,6 +178,23 @@ def _documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _fetched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents at each chunk's ``places``, decompressed from the first to the last."""
+    for chunk in _one_by_one(batches):
+        places, edges = np.sort(chunk["places"]), offsets_of(chunk["lengths"]).astype(np.int64)
+        first = edges[places[0]]
+        starts, stops = edges[places] - first, edges[places + 1] - first
+        ids = _ids(chunk, first, first + stops[-1])
+        yield pa.record_batch(
+            {
+                "doc_id": pa.array(chunk["doc_ids"], pa.int64()).take(places),
+                "start": chunk["start"] + first + starts,
+                "n_tokens": stops - starts,
+                "ids": [ids[start:stop].tobytes() for start, stop in zip(starts, stops)],
+            }
+        )
+
+
 def _pieces(batches: Iterable[pa.RecordBatch], start: int, stop: int) -> Iterator[pa.RecordBatch]:
     for chunk in _one_by_one(batches):
         first, last = max(start - chunk["start"], 0), min(stop - chunk["start"], chunk["n_ids"])

@@ -18,7 +18,7 @@ from postsift.llm.planes import ID_TYPE, PlaneCodec
 from postsift.llm.token_store import TokenStore
 from postsift.session import settings
 from tests.llm.corpus import ODD_TEXTS, documents, prose
-from tests.support import assert_same_rows, plan_of, records, rows
+from tests.support import assert_same_rows, frame, plan_of, records, rows
 
 TEXTS = [*ODD_TEXTS, *map(prose, range(100, 160))]
 
@@ -93,6 +93,18 @@ def test_a_range_is_read_from_its_own_files(store, ids_of):
     assert len([name for name in store.id_range(7, 8).inputFiles() if "/chunks/" in name]) == 1
 
 
+def test_any_documents_are_fetched_from_their_own_files(either, store, ids_of):
+    def fetched(*doc_ids):
+        wanted = frame(either, "doc_id int, places string", [(n, "mine") for n in doc_ids])
+        return TokenStore(either, store.path).fetch(wanted)
+
+    every, last = placed(range(len(TEXTS)), [*map(ids_of, TEXTS)]), len(TEXTS) - 1
+    chosen = {*range(0, last, 3), 1, last}
+    assert_same_rows(fetched(*chosen, 1, None, -9), [every[n] for n in chosen])
+    assert len([name for name in fetched(last).inputFiles() if "/chunks/" in name]) == 1
+    assert fetched().isEmpty()
+
+
 def test_null_ids_come_last_and_copies_spread_over_shards(spark, tokenizer, ids_of, out):
     copies = spark.range(600, numPartitions=6).selectExpr("7L AS doc_id", "'a copy' AS text")
     clashing = (F.lit("mine").alias(name) for name in ("origin", "shard", "offset", "ids", "a.b"))
