@@ -20,6 +20,7 @@ COMMANDS = {
         jobs.store_token_ids,
         jobs.find_nearest_embeddings,
         jobs.whiten_embeddings,
+        jobs.project_embeddings,
     )
 }
 

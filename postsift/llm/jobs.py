@@ -19,6 +19,7 @@ from postsift.llm.token_store import TokenStore
 from postsift.llm.toxicity import score_toxicity
 from postsift.llm.whitening import Whitening, distinct_vectors
 from postsift.session import new_work_folder, scratch_folder
+from postsift.sources import files
 from postsift.sources.tables import read_parquet, table_path
 
 SCHEMAS = {
@@ -216,6 +217,20 @@ def whiten_embeddings(spark: SparkSession, data_dir: str, components: int = 4) -
     )
 
 
+def project_embeddings(
+    spark: SparkSession, data_dir: str, *, model_path: str, components: int = 4
+) -> DataFrame:
+    """Each usable embedding as one ``whitened`` vector, by the model in the file ``model_path``.
+
+    If there is none, one with up to ``components`` is first fitted to these embeddings and saved.
+    """
+    vectors = top_k_search.quantize(_read(spark, data_dir, "embeddings"))
+    if not files.exists(spark, model_path):
+        with scratch_folder(spark) as scratch:
+            Whitening.fit(distinct_vectors(vectors, scratch), components).save(spark, model_path)
+    return Whitening.load(spark, model_path).transform(vectors).drop("vector")
+
+
 def report_token_round_trips(
     spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
 ) -> DataFrame:

@@ -5,12 +5,13 @@ exact, and its size depends on the width alone. Its components come from ``exact
 them is one matrix product per batch, without a shuffle.
 """
 
+import json
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsift.functions.matrices import as_lists
@@ -18,6 +19,7 @@ from postsift.llm.arrays import flat
 from postsift.llm.columns import in_slices, per_slice, with_fields
 from postsift.llm.exact_eigen import leading_eigenpairs
 from postsift.session import written
+from postsift.sources import files
 
 # The matrices that go to the driver and to every executor have at most this many rows and columns.
 MAX_WIDTH = 2048
@@ -56,6 +58,18 @@ class Whitening:
         values, axes = leading_eigenpairs(distinct.sparkSession, scatter, components)
         return cls(n, sums.tolist(), axes, values / float(n * n), values / float(scatter.trace()))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """What ``save`` has written, to the last bit."""
+        saved = json.loads(files.read_bytes(spark, path))
+        variances, explained = np.array(saved["variances"]), np.array(saved["explained"])
+        axes = np.array(saved["axes"]).reshape(len(variances), len(saved["sums"]))
+        return cls(saved["n"], saved["sums"], axes, variances, explained)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new JSON file, so that later vectors and queries get the same coordinates."""
+        files.publish(spark, path, json.dumps(asdict(self), default=np.ndarray.tolist).encode())
+
     def transform(self, vectors: DataFrame) -> DataFrame:
         """Add ``whitened``: each ``vector``'s distance from the mean on each axis, in deviations.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from postsift.llm import exact_eigen, jobs
 from postsift.llm.whitening import Whitening, distinct_vectors
 from tests.llm import brute_force
+from tests.llm.corpus import data_folder
 from tests.support import frame, plan_of, records, rows
 
 
@@ -87,6 +88,25 @@ def test_transforming_keeps_all_rows_and_columns_and_shuffles_nothing(spark):
     assert found == [("mine", pytest.approx(whitened)) for whitened in expected]
 
 
+@pytest.mark.parametrize("vectors", [[], [[1, 2]], [[2**62, n, n * n] for n in range(7)]])
+def test_a_saved_model_comes_back_exactly_and_is_never_overwritten(spark, vectors, out):
+    whitening, _ = fitted(spark, vectors)
+    whitening.save(spark, out)
+    loaded = Whitening.load(spark, out)
+    np.testing.assert_equal(vars(loaded), vars(whitening))
+    with pytest.raises(FileExistsError):
+        whitening.save(spark, out)
+
+
+def test_later_embeddings_are_projected_by_the_model_of_the_first(spark, tmp_path_factory, out):
+    def projected(name: str, *embeddings) -> list[tuple]:
+        data_dir = data_folder(tmp_path_factory.mktemp(name), embeddings=[*enumerate(embeddings)])
+        return rows(jobs.project_embeddings(spark, data_dir, model_path=out))
+
+    assert projected("first", [0.0, 1.0], [4.0, 1.0], None) == rows([(0, [-1.0]), (1, [1.0])])
+    assert projected("later", [8.0, 7.0], [math.nan, 0.0]) == rows([(0, [3.0])])
+
+
 def test_the_job_agrees_with_numpy(spark, tables):
     usable = {
         row["vec_id"]: [math.floor(256 * entry) for entry in row["embedding"]]
