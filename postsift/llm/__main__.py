@@ -18,6 +18,7 @@ COMMANDS = {
         jobs.report_token_lengths,
         jobs.plan_training_sequences,
         jobs.store_token_ids,
+        jobs.read_token_sequences,
         jobs.find_nearest_embeddings,
         jobs.whiten_embeddings,
         jobs.project_embeddings,

@@ -259,6 +259,13 @@ def store_token_ids(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def read_token_sequences(
+    spark: SparkSession, data_dir: str, length: int = Packer.capacity
+) -> DataFrame:
+    """The token store in ``data_dir`` as consecutive sequences of ``length`` ids, unpadded."""
+    return TokenStore(spark, data_dir).sequences(length)
+
+
 def plan_training_sequences(
     spark: SparkSession,
     data_dir: str,

@@ -38,6 +38,7 @@ _INDEX = """shard int, offset bigint, start bigint, n_ids bigint, n_bytes bigint
     first_doc_id bigint, last_doc_id bigint, file string"""
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 _PIECES = "start bigint, ids binary"
+_SEQUENCES = "sequence_id bigint, ids binary"
 _CHUNK_KEY = ["shard", "offset"]
 
 
@@ -88,8 +89,26 @@ class TokenStore:
 
     def documents(self) -> DataFrame:
         """``doc_id, start, n_tokens, ids`` of every document, with its end id."""
-        shards = self.index().where("offset = 0").selectExpr("shard", "start AS shard_start")
-        return lookup_join(self._read_chunks(), shards, "shard").mapInArrow(_documents, _DOCUMENTS)
+        return self._placed_chunks().mapInArrow(_documents, _DOCUMENTS)
+
+    def sequences(self, length: int) -> DataFrame:
+        """``sequence_id, ids``: the whole stream cut every ``length`` ids, as training reads it.
+
+        Sequences are numbered from 0 and run across documents. Only the last may be short, and an
+        empty store has none. Those inside a chunk stay where they are read, and only the one that
+        straddles each border between chunks is shuffled together.
+        """
+        if length < 1:
+            raise ValueError(f"length must be at least 1, not {length}")
+        chunks = self._placed_chunks().drop("doc_ids", "lengths")
+        inside = chunks.mapInArrow(lambda rows: _inner_sequences(rows, length), _SEQUENCES)
+        in_order = F.sort_array(F.collect_list(F.struct("start", "ids")))["ids"]
+        across = (
+            chunks.mapInArrow(lambda rows: _loose_ends(rows, length), _PIECES)
+            .groupBy(F.expr(f"start DIV {length:d}").alias("sequence_id"))
+            .agg(F.aggregate(in_order, F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"))
+        )
+        return inside.union(across)
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
         """The rows of ``documents`` whose ``doc_id`` is in ``wanted``, a table of any size.
@@ -116,6 +135,11 @@ class TokenStore:
         chunks = self._chunks_of(self.index().where(overlaps))
         return chunks.mapInArrow(lambda rows: _pieces(rows, start, stop), _PIECES)
 
+    def _placed_chunks(self) -> DataFrame:
+        """All chunks, each with the ``shard_start`` of its shard in the stream."""
+        shards = self.index().where("offset = 0").selectExpr("shard", "start AS shard_start")
+        return lookup_join(self._read_chunks(), shards, "shard")
+
     def _chunks_of(self, entries: DataFrame, *columns: str) -> DataFrame:
         """The chunks of some entries of the index, with their ``start`` and further columns."""
         needed = measure(entries.select(*_CHUNK_KEY, "start", "file", *columns))
@@ -202,6 +226,36 @@ def _pieces(batches: Iterable[pa.RecordBatch], start: int, stop: int) -> Iterato
         yield pa.record_batch({"start": [chunk["start"] + first], "ids": [ids]})
 
 
+def _inner_sequences(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    for chunk in _one_by_one(batches):
+        start, first, last = _sequence_borders(chunk, length)
+        if first < last:
+            ids, cuts = _ids(chunk, first, last), np.arange(0, last - first + 1, length)
+            yield pa.record_batch(
+                {
+                    "sequence_id": (start + first + cuts[:-1]) // length,
+                    "ids": as_binary(ids, ids.itemsize * cuts).cast(pa.binary()),
+                }
+            )
+
+
+def _loose_ends(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """What lies before and after each chunk's whole sequences, from just the blocks at its ends."""
+    for chunk in _one_by_one(batches):
+        start, first, last = _sequence_borders(chunk, length)
+        for low, high in ((0, first), (last, chunk["n_ids"])):
+            if low < high:
+                ids = _ids(chunk, low, high).tobytes()
+                yield pa.record_batch({"start": [start + low], "ids": [ids]})
+
+
+def _sequence_borders(chunk: dict, length: int) -> tuple[int, int, int]:
+    """A chunk's start in the stream, and the places in it where whole sequences begin and end."""
+    start = chunk["shard_start"] + chunk["offset"]
+    first = min(-start % length, chunk["n_ids"])
+    return start, first, chunk["n_ids"] - (chunk["n_ids"] - first) % length
+
+
 def _one_by_one(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     return (row.as_py() for batch in batches for row in batch.to_struct_array())
 

@@ -123,3 +123,18 @@ def test_the_job_agrees_with_the_library(either, tables, ids_of):
     expected = placed([doc["doc_id"] for doc in docs], [ids_of(doc["text"]) for doc in docs])
     checked = [(*row[:3], zlib.crc32(row[3])) for row in expected]
     assert_same_rows(jobs.store_token_ids(either, tables), checked)
+
+
+@pytest.mark.parametrize("length", [1, 64, 1001, 3000, 10**9])
+def test_sequences_are_the_stream_cut_at_equal_distances(store, ids_of, length):
+    stream, size = b"".join(map(ids_of, TEXTS)), length * ID_TYPE.itemsize
+    expected = [stream[at : at + size] for at in range(0, len(stream), size)]
+    sequences = jobs.read_token_sequences(store.spark, store.path, length)
+    assert rows(sequences) == [*enumerate(expected)]
+
+
+def test_an_empty_store_has_no_sequences(spark, tokenizer, out):
+    empty = TokenStore.write(documents(spark, []), tokenizer, out)
+    assert empty.sequences(8).isEmpty()
+    with pytest.raises(ValueError, match="at least 1"):
+        empty.sequences(0)
