@@ -15,7 +15,7 @@ import decimal
 import math
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
-from itertools import accumulate, islice, pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,6 @@ from pyspark.sql import functions as F
 # Roots are enclosed to this many bits. Those that still share an enclosure count as one multiple.
 ROOT_BITS = 160
 
-# Primes stay below 2^31, so that a product of two residues fits 64 bits.
-_PRIME_BITS = 31
 _MAX_ITERATIONS = 64
 
 
@@ -59,7 +57,10 @@ def characteristic_polynomial(spark: SparkSession, matrix: np.ndarray) -> list[i
     """The coefficients of det(xI - matrix), highest power first, for a semidefinite matrix."""
     # By Hadamard's inequality, no principal minor exceeds the product of its diagonal.
     bound = math.prod(1 + entry for entry in matrix.diagonal())
-    primes = list(islice(_primes(), (2 * bound).bit_length() // (_PRIME_BITS - 1) + 1))
+    supply, primes, modulus = _primes(len(matrix)), [], 1
+    while modulus <= 2 * bound:
+        primes.append(next(supply))
+        modulus *= primes[-1]
     shared = spark.sparkContext.broadcast(matrix)
 
     def reduce(numbers: pa.Array) -> pa.Array:
@@ -76,17 +77,18 @@ def characteristic_polynomial(spark: SparkSession, matrix: np.ndarray) -> list[i
 
 def polynomial_modulo(matrix: np.ndarray, prime: int) -> np.ndarray:
     """The coefficients of the characteristic polynomial modulo a prime, highest power first."""
-    reduced, size = _hessenberg((matrix % prime).astype(np.int64), prime), len(matrix)
+    size = len(matrix)
+    kind = float if prime <= _largest_modulus(size) else object
+    reduced = _hessenberg((matrix % prime).astype(kind), prime)
     # Row n is the polynomial of the leading n by n block, lowest power first.
-    minors = np.zeros((size + 1, size + 1), np.int64)
+    minors = np.zeros((size + 1, size + 1), kind)
     minors[0, 0] = 1
-    below = np.ones(size, np.int64)
+    below = np.ones(size, kind)
     for n in range(size):
         below[:n] = below[:n] * reduced[n, n - 1] % prime
-        factors = below[: n + 1] * reduced[: n + 1, n] % prime
-        expansion = (factors[:, None] * minors[: n + 1] % prime).sum(axis=0)
-        minors[n + 1] = (np.roll(minors[n], 1) - expansion) % prime
-    return minors[size, ::-1]
+        factors, known = below[: n + 1] * reduced[: n + 1, n] % prime, minors[: n + 1, : n + 2]
+        minors[n + 1, : n + 2] = (np.roll(known[n], 1) - factors @ known) % prime
+    return minors[size, ::-1].astype(np.int64)
 
 
 def chinese_remainders(residues: Sequence[Sequence[int]], primes: Sequence[int]) -> list[int]:
@@ -108,7 +110,8 @@ def isolate_root(polynomial: list[int], number: int) -> tuple[Fraction, Fraction
     above_low, above_high = len(polynomial) - 1, 0
     while (high - low) * 2**ROOT_BITS > low:
         middle = (low + high) / 2
-        scaled = [c * middle.denominator**power for power, c in enumerate(polynomial)]
+        halvings = middle.denominator.bit_length() - 1
+        scaled = [c << power * halvings for power, c in enumerate(polynomial)]
         if above_low - above_high > 1:
             above = _roots_above(scaled, middle.numerator)
         else:
@@ -149,24 +152,40 @@ def _eigenpairs(matrix: np.ndarray, polynomial: list[int], number: int, count: i
     return [[float(high), *vector] for vector in vectors]
 
 
-def _primes() -> Iterator[int]:
-    """The primes below 2^31, from the largest down."""
-    divisors = np.arange(3, math.isqrt(2**_PRIME_BITS) + 1, 2)
-    return (n for n in range(2**_PRIME_BITS - 1, 0, -2) if (n % divisors).all())
+def _largest_modulus(size: int) -> int:
+    """Up to this, doubles add up ``size`` products of residues without any rounding."""
+    return math.isqrt(2**53 // (size + 1))
+
+
+def _primes(size: int) -> Iterator[int]:
+    """The primes whose residues doubles can handle at this size, from the largest down."""
+    largest = _largest_modulus(size)
+    divisors = np.arange(2, math.isqrt(largest) + 1)
+    return (n for n in range(largest, 1, -1) if (n % divisors).all())
 
 
 def _hessenberg(matrix: np.ndarray, prime: int) -> np.ndarray:
-    """Clear the matrix below its subdiagonal, in place, by steps that keep its polynomial."""
-    for n in range(1, len(matrix) - 1):
-        if len(filled := n + np.flatnonzero(matrix[n:, n - 1])) == 0:
-            continue
-        matrix[[n, filled[0]]] = matrix[[filled[0], n]]
-        matrix[:, [n, filled[0]]] = matrix[:, [filled[0], n]]
-        factors = matrix[n + 1 :, n - 1] * pow(int(matrix[n, n - 1]), -1, prime) % prime
-        rest = matrix[n + 1 :, n - 1 :]
-        rest[:] = (rest - factors[:, None] * matrix[n, n - 1 :]) % prime
-        matrix[:, n] = (matrix[:, n] + (matrix[:, n + 1 :] * factors % prime).sum(axis=1)) % prime
-    return matrix
+    """The Hessenberg H with ``matrix @ L = L @ H`` for a unit lower triangular L.
+
+    Both grow by one column at a time, from products of a matrix and a vector. So only vectors are
+    ever reduced by the prime. Pivoting reorders the axes of ``matrix`` in place.
+    """
+    size, reduced = len(matrix), np.zeros_like(matrix)
+    lower, inverse = np.eye(size, dtype=matrix.dtype), np.eye(size, dtype=matrix.dtype)
+    for n in range(size):
+        done, rest = slice(n + 1), slice(n + 1, size)
+        inverse[n, :n] = -lower[n, :n] @ inverse[:n, :n] % prime
+        # Copied, because a product with a strided vector takes several times as long.
+        image = matrix[:, n:] @ lower[n:, n].copy() % prime
+        reduced[done, n] = column = inverse[done, done] @ image[done] % prime
+        left = (image[rest] - lower[rest, done] @ column) % prime
+        if len(filled := np.flatnonzero(left)):
+            left[[0, filled[0]]] = left[[filled[0], 0]]
+            for rows in (matrix, matrix.T, lower[:, done]):
+                rows[[n + 1, n + 1 + filled[0]]] = rows[[n + 1 + filled[0], n + 1]]
+            reduced[n + 1, n] = left[0]
+            lower[rest, n + 1] = left * pow(int(left[0]), -1, prime) % prime
+    return reduced
 
 
 def _divided(polynomial: list[int], point: int) -> list[int]:

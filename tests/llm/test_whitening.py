@@ -130,3 +130,18 @@ def test_the_job_agrees_with_numpy(spark, tables):
     assert np.allclose(whitened, expected * np.sign((whitened * expected).sum(axis=0)), 0, 1e-7)
     assert np.allclose(explained, variances[leading] / variances.sum(), 1e-7, 0)
     assert len(np.unique(error)) == 1 and error.max() < 1e-10
+
+
+@pytest.mark.parametrize("prime", [2, 3, 7_723_361, 2**31 - 1])
+def test_a_wide_matrix_with_known_roots_has_their_polynomial_modulo_any_prime(prime):
+    chance, size = np.random.default_rng(prime), 150
+    roots = chance.integers(0, 2**62, size).tolist()
+    matrix, expected = np.diag(np.array(roots, object)), np.array([1], object)
+    # Adding one row to another, and undoing that on the columns, keeps the polynomial.
+    for _ in range(4 * size):
+        source, target = chance.choice(size, 2, replace=False)
+        matrix[target] += matrix[source]
+        matrix[:, source] -= matrix[:, target]
+    for root in roots:
+        expected = np.append(expected, 0) - root * np.insert(expected, 0, 0)
+    assert exact_eigen.polynomial_modulo(matrix, prime).tolist() == (expected % prime).tolist()
