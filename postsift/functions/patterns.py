@@ -19,6 +19,10 @@ _INNER_GROUP = r"\((?:\?:|(?!\?))[^()\\]*+\)"
 _NO_LITERAL = r"(?s).(?:[?*+]|\{[^}]*\})++|[.^$]"
 _GROUP_DEPTH = 3
 
+# Groups are multiplied out this often, into at most so many forms. Any that remain stand for an
+# unknown character, which admits more candidates and loses none.
+_GROUPS_OPENED, _MAX_FORMS = 6, 64
+
 
 def grams(term: Column) -> Column:
     """The distinct pieces under which a term is indexed."""
@@ -54,17 +58,22 @@ def wildcard_literals(pattern: Column) -> Column:
     return F.split(_marked(pattern), r"[*?]")
 
 
-def regex_literals(pattern: Column) -> Column:
-    """Like ``wildcard_literals`` for a regular expression, which may give none.
+def regex_choices(pattern: Column) -> Column:
+    """Lists like ``wildcard_literals``, of which a term that fits an expression holds one in full.
 
-    They are what stands outside all groups and classes and is not repeated. An expression with
-    flags, other escapes or a choice at its top level is not looked into.
+    Groups are multiplied out, so ``hir(e|ing)|recruit.*`` has three choices. The literals of each
+    are what stands outside all classes and is not repeated, and may be none. An expression with
+    flags or other escapes is not looked into.
     """
+
+    def open_groups(forms: Column, _: Column) -> Column:
+        room = _MAX_FORMS / F.size(forms)
+        return F.flatten(F.transform(forms, lambda form: _with_group_opened(form, room)))
+
     plain = F.regexp_replace(pattern, f"(?s){_ESCAPE}|{_CLASS}", ".")
-    for _ in range(_GROUP_DEPTH):
-        plain = F.regexp_replace(plain, _INNER_GROUP, ".")
-    understood = let(plain, lambda text: F.when(text.rlike(r"[\\()|]"), ".").otherwise(text))
-    return F.split(_marked(understood), _NO_LITERAL)
+    forms = F.aggregate(F.lit([*range(_GROUPS_OPENED)]), F.array(plain), open_groups)
+    choices = F.array_distinct(F.flatten(F.transform(forms, _top_choices)))
+    return F.transform(choices, lambda choice: F.split(_marked(choice), _NO_LITERAL))
 
 
 def fits_regex(term: Column, pattern: Column) -> Column:
@@ -76,6 +85,28 @@ def fits_regex(term: Column, pattern: Column) -> Column:
     return F.arrow_udf(_fits_regex, "boolean")(term, pattern)
 
 
+def _with_group_opened(form: Column, room: Column) -> Column:
+    """One form for each choice of the first inner group that is not repeated, if there is room."""
+
+    def opened(text: Column) -> Column:
+        parts = rf"(?s)\A(.*?)({_INNER_GROUP})(.*)"
+        before, group, after = (F.regexp_extract(text, parts, number) for number in (1, 2, 3))
+        choices = F.split(F.regexp_replace(group, r"\A\((?:\?:)?|\)\z", ""), r"\|")
+        forms = F.transform(choices, lambda choice: F.concat(before, choice, after))
+        can_open = (group != "") & ~after.rlike(r"\A[?*+{]") & (F.size(choices) <= room)
+        return F.when(can_open, forms).otherwise(F.array(text))
+
+    return let(F.regexp_replace(form, _INNER_GROUP + "(?=[?*+{])", "."), opened)
+
+
+def _top_choices(form: Column) -> Column:
+    """What stands between the bars outside all groups, with each group as an unknown character."""
+    for _ in range(_GROUP_DEPTH):
+        form = F.regexp_replace(form, _INNER_GROUP, ".")
+    understood = let(form, lambda text: F.when(text.rlike(r"[\\()]"), ".").otherwise(text))
+    return F.split(understood, r"\|")
+
+
 def _marked(text: Column) -> Column:
     return F.concat(F.lit(_START), text, F.lit(_END))
 

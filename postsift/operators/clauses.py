@@ -177,16 +177,17 @@ def _range_probes(vocabulary: DataFrame, leaves: DataFrame) -> DataFrame:
 
 
 def _pattern_probes(grams: DataFrame, leaves: DataFrame, kinds: set[str]) -> DataFrame:
-    """The terms that fit each pattern, of those that have the rarest of its literal pieces."""
+    """The terms that fit each pattern, of those that have the rarest piece of a choice of it."""
     term, operand, is_regex = F.col("term"), F.col("operand"), F.col("kind") == "regex"
-    of_wildcard = patterns.wildcard_literals(operand)
-    literals = F.when(is_regex, patterns.regex_literals(operand)).otherwise(of_wildcard)
+    of_wildcard = F.array(patterns.wildcard_literals(operand))
+    choices = F.when(is_regex, patterns.regex_choices(operand)).otherwise(of_wildcard)
     asked = leaves.withColumn("wildcard", F.when(~is_regex, patterns.wildcard_regex(operand)))
-    candidates = dictionary.sharing_rarest_gram(grams, asked, literals)
-    found = candidates.where(F.regexp_like(term, "wildcard"))
+    candidates = dictionary.sharing_rarest_gram(grams, asked, choices)
+    found = candidates.where(F.regexp_like(term, "wildcard")).select(*_LEAF, "term")
     if "regex" in kinds:
-        found = found.union(candidates.where(is_regex).where(patterns.fits_regex(term, operand)))
-    return found.select(*_LEAF, "term")
+        fitting = candidates.where(is_regex).where(patterns.fits_regex(term, operand))
+        found = found.union(fitting.select(*_LEAF, "term").distinct())
+    return found
 
 
 def _beyond(high: Column, low: Column, inclusive: str) -> Column:

@@ -24,18 +24,22 @@ def grams_of_terms(terms: DataFrame) -> DataFrame:
     return terms.select(F.explode(patterns.grams(F.col("term"))).alias("gram"), "field", "term")
 
 
-def sharing_rarest_gram(grams: DataFrame, asked: DataFrame, literals: Column) -> DataFrame:
-    """The terms that have the rarest of the grams that a pattern's ``literals`` call for.
+def sharing_rarest_gram(grams: DataFrame, asked: DataFrame, choices: Column) -> DataFrame:
+    """The terms that have the rarest gram of any of a pattern's ``choices``, lists of literals.
 
-    ``asked`` has one row per ``clause_id`` and field. One without any literal meets every term.
+    ``asked`` has one row per ``clause_id`` and field. A choice without any literal meets every
+    term, and a term comes once for each of these grams that it has.
     """
     key = ["field", "gram"]
-    needed = measure(asked.withColumn("gram", F.explode(patterns.required_grams(literals))))
+    listed = asked.select("*", F.posexplode(choices).alias("choice", "literals"))
+    gram = F.explode(patterns.required_grams(F.col("literals")))
+    needed = measure(listed.withColumn("gram", gram).drop("literals"))
     holders = checkpoint(point_lookup(grams, needed, "gram", "left_semi"))
     sizes = holders.groupBy(*key).agg(F.count("*").alias("holders"))
     # A gram that no term has comes first, and leaves its pattern without candidates.
-    order = [F.asc_nulls_first("holders"), "gram"]
-    rarest = top_k(needed.frame.join(sizes, key, "left"), ["clause_id", "field"], order, 1)
+    order, pattern = [F.asc_nulls_first("holders"), "gram"], ["clause_id", "field"]
+    sized = needed.frame.join(sizes, key, "left").repartition(*pattern)
+    rarest = top_k(sized, [*pattern, "choice"], order, 1).dropDuplicates([*pattern, "gram"])
     return lookup_join(holders, rarest, key, count="holders").select(*asked.columns, "term")
 
 

@@ -25,6 +25,7 @@ PRUNE_FROM = "spark.postsift.pruneFromPostings"
 DEFAULT_PRUNE_FROM = 2_000_000
 
 # Takes a search's postings and its probes with their statistics, and returns the postings it needs.
+# The probes' total ``postings`` adds up their ``df``.
 Pruner = Callable[[DataFrame, Measured], DataFrame]
 
 

@@ -4,17 +4,24 @@ Most of a search's postings belong to its commonest words, and most of those are
 have no chance. Both ways of pruning find a small set of candidate documents that provably holds all
 answers. A Bloom filter then drops the postings of other documents as they are read. In a batch, the
 terms of any search that cannot be narrowed keep all their postings, and the others still gain.
+
+If the candidates are few, they become a filter on the scan instead. An arranged index keeps each
+term's postings in the order of their documents, so Parquet skips the pages between the candidates.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postsift.functions.literals import KEYS_PER_LIST, MAX_FILTER_KEYS, is_one_of
 from postsift.functions.scoring import Similarity
 from postsift.operators.bloom import bloom_semi_join
 from postsift.operators.index import STATISTICS, TERM_KEY
 from postsift.operators.joins import Measured, lookup_join, measure
 from postsift.operators.ranking import SCORE_SCALE, top_k
 
+# The rows of a Parquet page. A long filter pays only if there are more pages than candidates.
+_PAGE_ROWS = 20_000
+
 
 def of_contenders(
     postings: DataFrame, probes: Measured, k: int, similarity: Similarity, factor: Column
@@ -43,7 +50,7 @@ def of_contenders(
         return postings
     scored = lookup_join(postings, terms, TERM_KEY)
     candidates = measure(scored.where(similarity.score >= F.col("cutoff")).select("doc"))
-    return _of_documents(postings, terms, candidates.frame, candidates.rows)
+    return _of_documents(postings, probes, terms, candidates.frame, candidates.rows)
 
 
 def of_possible_matches(postings: DataFrame, probes: Measured, clauses: Measured) -> DataFrame:
@@ -72,7 +79,7 @@ def of_possible_matches(postings: DataFrame, probes: Measured, clauses: Measured
     terms = measure(marked.groupBy(*TERM_KEY).agg(F.bool_or(F.isnull("total")).alias("is_whole")))
     leading = lookup_join(anchors, narrowed, cover, "left_semi").select(*TERM_KEY)
     candidates = lookup_join(postings, leading, TERM_KEY, "left_semi")
-    return _of_documents(postings, terms, candidates, narrowed.totals["cost"] or 0)
+    return _of_documents(postings, probes, terms, candidates, narrowed.totals["cost"] or 0)
 
 
 def _kth_best(postings: DataFrame, lists: DataFrame, k: int, score: Column) -> DataFrame:
@@ -115,8 +122,23 @@ def _anchors(probes: DataFrame) -> DataFrame:
     return probes.where("positional IS NOT TRUE").select(*columns).union(phrases.select(*columns))
 
 
-def _of_documents(postings: DataFrame, terms: Measured, docs: DataFrame, count: int) -> DataFrame:
-    """The postings of about ``count`` documents, and all those of the terms marked ``is_whole``."""
+def _of_documents(
+    postings: DataFrame, probes: Measured, terms: Measured, docs: DataFrame, count: int
+) -> DataFrame:
+    """The postings of at most ``count`` documents, and all those of terms marked ``is_whole``."""
+    are_sparse = count <= max(KEYS_PER_LIST, probes.totals["postings"] // _PAGE_ROWS)
+    if are_sparse and terms.is_small and terms.rows + count <= MAX_FILTER_KEYS:
+        return postings.where(_scan_filter(terms.frame.where("is_whole"), docs))
     marks = terms.narrowed(lambda rows: rows.select(*TERM_KEY, "is_whole"))
     marked = lookup_join(postings, marks, TERM_KEY)
     return bloom_semi_join(marked, docs, "doc", count, F.col("is_whole")).drop("is_whole")
+
+
+def _scan_filter(terms: DataFrame, docs: DataFrame) -> str:
+    """SQL for the postings of any of a few documents, or of any of a few terms in their fields."""
+    whole = terms.select(*TERM_KEY).collect()
+    wanted = [is_one_of("doc", (doc for doc, in docs.select("doc").collect()))]
+    for field in sorted({row.field for row in whole}):
+        own = (row.term for row in whole if row.field == field)
+        wanted.append(f"{is_one_of('field', [field])} AND {is_one_of('term', own)}")
+    return " OR ".join(wanted)

@@ -1,13 +1,14 @@
 """Saving an index, adding to it and removing from it.
 
-A small index, and whatever is added to any, is partitioned by document: each file of postings
-covers some documents and is sorted by term. Writing it shuffles nothing but the term counts, and a
-search opens every file and skips the pages without its terms.
+A small index is partitioned by document: each file of postings covers some documents and is sorted
+by term. Writing it or adding to it shuffles nothing but the term counts, and a search opens every
+file and skips the pages without its terms.
 
 A large index is worth arranging for its searches, at the price of one shuffle of its postings:
 
 - The postings are sorted by term and document across all files, and the table ``posting_files``
   tells each file's range of terms. A rare term lies in one file, and a common one fills many.
+  Each addition is sorted and listed in the same way, so it costs a rare term one more file.
 - The commonest words also get postings for their pairs with their neighbours, for phrases.
 - The table ``term_grams`` lists the terms by their short pieces, for patterns.
 """
@@ -72,14 +73,17 @@ class SavedIndex(Index):
     def _postings_of(self, terms: set[str] | None) -> DataFrame:
         paths = self._tables.paths(POSTINGS)
         if self.is_arranged and terms is not None:
-            paths[:1] = [f"{paths[0]}/{name}" for name in self._files_holding(sorted(terms))]
+            paths = self._files_holding(sorted(terms))
         postings = self._tables.spark.read.schema(_POSTING).parquet(*paths)
         return postings if terms is None else postings.where(is_one_of("term", terms))
 
     def _files_holding(self, terms: list[str]) -> list[str]:
         closest = F.get(text_array(terms), place_among(terms, F.col("last")) - 1)
-        holding = self._tables.read(POSTING_FILES).where(closest >= F.col("first"))
-        return [row.file for row in holding.select("file").collect()]
+        parts = {path.rpartition("/")[2]: path for path in self._tables.paths(POSTINGS)}
+        # Additions that have since been combined are still listed.
+        current = self._tables.read(POSTING_FILES).where(is_one_of("part", parts))
+        holding = current.where(closest >= F.col("first")).select("part", "file")
+        return [f"{parts[part]}/{file}" for part, file in holding.collect()]
 
     def _found(self, postings: DataFrame) -> Found:
         return Found(postings, self.term_counts, self._tables.count(POSTINGS))
@@ -128,9 +132,13 @@ def add_to_index(commit: Commit, posts: DataFrame, fields: Fields | None = None)
     postings = build_postings(documents, fields)
     if common_words := commit.facts.get("common_words"):
         postings = postings.union(analysis.build_pair_postings(documents, common_words, fields))
-    saved = commit.append(POSTINGS, _by_term(postings), tidy=_by_term)
+    is_arranged = commit.facts.get("is_arranged", False)
+    sort = _across_files if is_arranged else _by_term
+    saved = commit.append(POSTINGS, sort(postings), tidy=sort)
     counts = commit.merge(TERM_COUNTS, count_terms(_without_pairs(saved)))
-    if commit.facts.get("is_arranged"):
+    if is_arranged:
+        # The newest part is this addition, or else the one that it was just combined into.
+        commit.append(POSTING_FILES, _file_ranges(commit.read_parts(POSTINGS, slice(-1, None))))
         commit.append(TERM_GRAMS, _grams(counts).sortWithinPartitions("gram"), tidy=_by_gram)
     log.info("the index now holds %d documents", commit.count(DOCUMENTS))
 
@@ -214,10 +222,16 @@ def _common_words(tables: Snapshot) -> list[str]:
 
 def _save_directories(commit: Commit) -> None:
     """The tables that lead from a term to its files, and from a gram to its terms."""
-    by_file = commit.read(POSTINGS).groupBy(F.col("_metadata.file_name").alias("file"))
-    ranges = by_file.agg(F.min("term").alias("first"), F.max("term").alias("last"))
     grams = _in_ranges(_grams(commit.read(TERM_COUNTS.name)), "gram", "term")
-    commit.replace_all({POSTING_FILES: ranges, TERM_GRAMS: grams})
+    commit.replace_all({POSTING_FILES: _file_ranges(commit.read(POSTINGS)), TERM_GRAMS: grams})
+
+
+def _file_ranges(postings: DataFrame) -> DataFrame:
+    """``part, file, first, last``: the range of terms in each file of saved postings."""
+    by_file = postings.groupBy(F.col("_metadata.file_path").alias("path"))
+    return by_file.agg(F.min("term").alias("first"), F.max("term").alias("last")).selectExpr(
+        "split_part(path, '/', -2) AS part", "split_part(path, '/', -1) AS file", "first", "last"
+    )
 
 
 def _grams(counts: DataFrame) -> DataFrame:
@@ -237,6 +251,11 @@ def _by_term(postings: DataFrame) -> DataFrame:
     return postings.sortWithinPartitions("term")
 
 
+def _across_files(postings: DataFrame) -> DataFrame:
+    """Like ``_in_ranges``, but Spark may merge small ranges, so few postings make few files."""
+    return postings.repartitionByRange("term", "doc").sortWithinPartitions("term", "doc")
+
+
 def _by_gram(grams: DataFrame) -> DataFrame:
     return grams.distinct().sortWithinPartitions("gram")
 

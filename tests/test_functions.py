@@ -138,6 +138,10 @@ def has_grams(term, literals):
     return F.size(F.array_except(patterns.required_grams(literals), patterns.grams(term))) == 0
 
 
+def has_a_choice(term, pattern):
+    return F.exists(patterns.regex_choices(pattern), lambda literals: has_grams(term, literals))
+
+
 def test_symbols_are_tokens_and_other_long_tokens_are_cut(spark):
     parts = [*"転ひカ_a1.' ℹ©#🚀👩🇩🇪\u200d\ufe0f\u0301\U0001f3fd", "É" * 130, "𝐇" * 130]
     chance = random.Random(0)
@@ -167,8 +171,38 @@ def test_regular_expressions_match_whole_terms_and_never_fail(spark):
     broken = [("ab", pattern) for pattern in ("a(b", "a)(b", "[b-a]", "*ab")]
 
     def fits(term, pattern):
-        is_candidate = has_grams(term, patterns.regex_literals(pattern))
-        return is_candidate & patterns.fits_regex(term, pattern)
+        return has_a_choice(term, pattern) & patterns.fits_regex(term, pattern)
 
     found = evaluate(spark, "term string, pattern string", cases + broken, fits)
     assert found == expected + [False] * len(broken)
+
+
+def test_no_term_that_fits_a_nested_expression_lacks_the_grams_of_all_its_choices(spark):
+    chance = random.Random(3)
+    atoms = {"a": "a", "b": "b", "c": "c", "é": "é", ".": "z", "[|(]": "(", r"\|": "|", r"\d": "7"}
+    repeats = {"": (1, 1), "?": (0, 1), "*": (0, 2), "+?": (1, 2), "{2}": (2, 2), "{0,2}": (0, 2)}
+
+    def expression(depth: int) -> tuple[str, list[str]]:
+        """A pattern, and some terms that fit it."""
+        choices = [sequence(depth) for _ in range(chance.randint(1, 3))]
+        return "|".join(text for text, _ in choices), [t for _, terms in choices for t in terms]
+
+    def sequence(depth: int) -> tuple[str, list[str]]:
+        whole, terms = "", [""] * 2
+        for _ in range(chance.randint(0, 3)):
+            text, fitting = chance.choice([*atoms.items()])
+            if depth and chance.random() < 0.5:
+                text, fitting = expression(depth - 1)
+                text = chance.choice(["(", "(?:"]) + text + ")"
+            repeat = chance.choice([*repeats, *[""] * 9])
+            whole += text + repeat
+            times = (chance.randint(*repeats[repeat]) for _ in terms)
+            terms = [term + "".join(chance.choices(fitting, k=n)) for term, n in zip(terms, times)]
+        return whole, terms
+
+    drawn = [expression(depth % 5) for depth in range(1000)]
+    drawn += [("(a|b|c)" * 12, ["abc" * 4]), (f"x({'|'.join(map(str, range(99)))})", ["x42"])]
+    cases = [(term, pattern) for pattern, terms in drawn for term in terms]
+    for holds in (patterns.fits_regex, has_a_choice):
+        found = evaluate(spark, "term string, pattern string", cases, holds)
+        assert [case for case, is_found in zip(cases, found) if not is_found] == []

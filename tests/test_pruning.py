@@ -11,7 +11,7 @@ from postsift.functions import patterns
 from postsift.functions.query_syntax import clauses_of, is_plain
 from postsift.functions.scoring import bm25, tfidf
 from postsift.functions.tree_paths import placements
-from postsift.operators import dictionary, keyword_search, saved_index
+from postsift.operators import dictionary, keyword_search, pruning, saved_index
 from postsift.operators import index as index_module
 from postsift.operators.bloom import bloom_semi_join
 from postsift.operators.clause_trees import score_searches
@@ -20,12 +20,14 @@ from postsift.operators.index import PRUNE_FROM
 from postsift.operators.joins import BROADCAST_LIMIT
 from postsift.operators.serving import SearchService
 from postsift.session import settings
+from postsift.sources import folder as folder_module
 from postsift.sources.folder import TableFolder
 from postsift.sources.tables import SCHEMAS
 from tests import brute_force
 from tests.support import assert_same_rows, frame, plan_of, rows
 
 NEVER = {PRUNE_FROM: str(10**18)}
+SMALL_PAGES = {"parquet.page.row.count.limit": "20", "parquet.page.size.row.check.min": "1"}
 
 
 def made_up_posts(first: int, count: int) -> list[dict]:
@@ -46,7 +48,7 @@ CORPUS = brute_force.Corpus(POSTS)
 
 @pytest.fixture(scope="module")
 def index(at_scale):
-    with settings(at_scale, {"spark.sql.shuffle.partitions": "48"}):
+    with settings(at_scale, {"spark.sql.shuffle.partitions": "48", **SMALL_PAGES}):
         with TableFolder(at_scale).commit() as commit:
             return saved_index.save_index(commit, frame(at_scale, SCHEMAS["posts"], POSTS))
 
@@ -59,6 +61,20 @@ def shuffled(monkeypatch):
     return seen
 
 
+@pytest.fixture(params=["few candidates", "many candidates"])
+def either_filter(request, monkeypatch):
+    """Runs a test with the candidates in a filter on the scan, and in a Bloom filter."""
+    if request.param == "many candidates":
+        monkeypatch.setattr(pruning, "MAX_FILTER_KEYS", 0)
+
+
+def rows_scanned(table) -> int:
+    """How many rows the Parquet reader hands to a plan of one scan, before any filter."""
+    table.collect()
+    scan = table._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def best(spark, index, texts, k=10, **options):
     queries = frame(spark, "query_id bigint, query_text string", enumerate(texts))
     hits = keyword_search.search(index, keyword_search.query_terms(queries), k, **options)
@@ -91,6 +107,7 @@ def test_a_bloom_filter_keeps_all_wanted_rows_and_few_others(spark):
         assert bloom_semi_join(table, wanted, "id", 2000) is table
 
 
+@pytest.mark.usefixtures("either_filter")
 @pytest.mark.parametrize("texts", [["zebra the"], ["okapi the", "the", "of the zebra"]])
 def test_few_postings_of_a_common_word_are_shuffled(at_scale, index, shuffled, texts):
     searches = {n: [{"kind": "term", "occur": "should", "operand": t}] for n, t in enumerate(texts)}
@@ -98,6 +115,19 @@ def test_few_postings_of_a_common_word_are_shuffled(at_scale, index, shuffled, t
     assert shuffled[0].where("term = 'the'").count() < CORPUS.df["text"]["the"] / 5
 
 
+def test_the_pages_of_a_common_word_between_few_candidates_are_not_read(at_scale, index, shuffled):
+    # In the text alone: as a hashtag "the" is rare, and would add many candidates of its own.
+    best_hit = partial(best, at_scale, index, ["okapi the"], k=1, weights={"text": 1})
+    with settings(at_scale, NEVER):
+        exhaustive = best_hit()
+    assert rows_scanned(shuffled.pop()) >= CORPUS.df["text"]["the"]
+    assert_same_rows(best_hit(), exhaustive)
+    assert_matches_agree(at_scale, index, CORPUS, typed("+okapi +the", '"okapi the"~40'))
+    for postings in shuffled:
+        assert 0 < rows_scanned(postings) < CORPUS.df["text"]["the"] / 10
+
+
+@pytest.mark.usefixtures("either_filter")
 @pytest.mark.parametrize(
     "k, similarity, weights",
     [
@@ -145,12 +175,14 @@ def test_a_plain_query_is_read_as_nothing_but_its_words(spark):
         assert read == [("should", "term", None, word) for word in text.split()]
 
 
+@pytest.mark.usefixtures("either_filter")
 def test_the_rows_shuffled_follow_the_rarest_required_clause(at_scale, index, shuffled):
     texts = ["+zebra +the", "+zebra -of", "+(okapi zebra) +(the w1) of", '+"okapi w1"~9 the']
     assert assert_matches_agree(at_scale, index, CORPUS, typed(*texts, "+absent +the", "-the")) > 50
     assert shuffled[0].count() < 8 * CORPUS.df["text"]["zebra"]
 
 
+@pytest.mark.usefixtures("either_filter")
 def test_a_broad_search_does_not_stop_others_being_pruned(at_scale, index, shuffled):
     assert_matches_agree(at_scale, index, CORPUS, typed("of w2", "+okapi +the -of", "*:* -w3"))
     assert shuffled[0].where("term = 'the'").count() < 20
@@ -186,16 +218,53 @@ def test_an_arranged_index_stays_right_through_additions_and_removals(at_scale,
     assert before.postings.select("id").distinct().count() == 150
 
 
+def test_a_rare_term_costs_one_file_of_each_addition(at_scale, out, shuffled, monkeypatch):
+    monkeypatch.setattr(folder_module, "PARTS_PER_GENERATION", 3)
+    folder, schema = TableFolder(at_scale, out), SCHEMAS["posts"]
+    many_files = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(at_scale, many_files), folder.commit() as commit:
+        saved_index.save_index(commit, frame(at_scale, schema, POSTS[:100]))
+        for added in (POSTS[100:200], [], POSTS[200:300], POSTS[300:400]):
+            saved_index.add_to_index(commit, frame(at_scale, schema, added))
+    grown, corpus = saved_index.load_index(folder), brute_force.Corpus(POSTS[:400])
+    assert assert_matches_agree(at_scale, grown, corpus, typed("zebra")) == 4
+    assert len(shuffled[0].inputFiles()) == len(folder.paths(saved_index.POSTINGS)) == 3
+    assert len(grown.postings.inputFiles()) == 24
+    assert_matches_agree(at_scale, grown, corpus, typed('"of the"', "*:*", "/oka.*|w(12|21).?/"))
+
+
 def test_a_pattern_is_tried_only_on_terms_with_its_rarest_gram(either):
     words = [f"{n}{ending}" for n in range(1000) for ending in ("a", "ings")] + ["hiring", "ring"]
     terms = frame(either, "field string, term string", [("text", word) for word in words])
     grams = dictionary.grams_of_terms(terms)
     asked = [(n, "text", p) for n, p in enumerate(["*ing", "*r*", "*999ing?", "*ix*", "??"])]
     asked = frame(either, "clause_id bigint, field string, operand string", asked)
-    tried = dictionary.sharing_rarest_gram(grams, asked, patterns.wildcard_literals(asked.operand))
+    choices = F.array(patterns.wildcard_literals(asked.operand))
+    tried = dictionary.sharing_rarest_gram(grams, asked, choices)
     assert rows(tried.groupBy("clause_id").count()) == [(0, 2), (1, 2), (2, 2), (4, 2002)]
 
 
+def test_each_choice_of_an_expression_brings_its_own_few_candidates(either):
+    words = [*map(str, range(1000)), "hire", "hiring", "recruiter", "remote", "hybrid"]
+    terms = frame(either, "field string, term string", [("text", word) for word in words])
+    expected = {
+        "remote|hybrid": 2,
+        "(?:remote|hybrid|absent)": 2,
+        ".*(r(e|ing)|uiter)": 3,
+        "hybrid(s|ly)?|hybrid.+": 1,
+        "remote|.+|..": len(words) + 1,
+        "(?i)REMOTE|hybrid": len(words),
+    }
+    asked = [(n, "text", pattern) for n, pattern in enumerate([*expected, None])]
+    asked = frame(either, "clause_id bigint, field string, operand string", asked)
+    choices = patterns.regex_choices(asked.operand)
+    tried = dictionary.sharing_rarest_gram(dictionary.grams_of_terms(terms), asked, choices)
+    assert dict(rows(tried.groupBy("operand").count())) == expected
+
+
 @pytest.mark.parametrize("count, waste", [(20, 0), (3000, 20)])
 def test_a_range_meets_about_as_many_terms_as_it_holds(spark, count, waste):
     terms = spark.range(20_000).selectExpr("'text' AS field", "lpad(id, 5, '0') AS term")
