@@ -159,6 +159,11 @@ def test_typed_words_without_operators_are_pruned_by_their_ceilings(at_scale, in
     assert shuffled[0].where("term = 'the'").count() < CORPUS.df["text"]["the"] / 5
 
 
+def test_requests_without_any_candidate_are_served_empty(at_scale, index, shuffled):
+    assert_same_rows(*served(at_scale, index, ["+absent +the"]))
+    assert shuffled[0].isEmpty()
+
+
 def test_plain_and_operator_queries_are_served_together(at_scale, index):
     texts = ["zebra of", "zebra AND of", "zebra and of", "zebra -of", "of of okapi", "w9,w8", " "]
     assert_same_rows(*served(at_scale, index, texts))
