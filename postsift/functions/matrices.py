@@ -1,5 +1,7 @@
 """Conversions between Arrow list columns and NumPy matrices, for use inside tasks."""
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 
@@ -23,3 +25,26 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as a list column of the matrix's element type."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def pack(vectors: pa.Array) -> pa.Array:
+    """Each of equally wide, null-free vectors as one compressed value, without any loss.
+
+    Like bytes of all elements are put together, since signs and exponents vary little. A first byte
+    names the type of the elements.
+    """
+    values = vectors.flatten().to_numpy()
+    shape = (len(vectors), len(values) // max(len(vectors), 1), values.itemsize)
+    kind, rows = values.dtype.char.encode(), values.view(np.uint8).reshape(shape)
+    return pa.array([kind + zlib.compress(row.T.copy(), 1) for row in rows], pa.binary())
+
+
+def unpack(packed: pa.Array | pa.ChunkedArray) -> pa.ListArray:
+    """The vectors that ``pack`` was given."""
+    rows = packed.to_pylist()
+    if not rows:
+        return as_lists(np.empty((0, 0)))
+    kind = np.dtype(chr(rows[0][0]))
+    content = np.frombuffer(b"".join(zlib.decompress(row[1:]) for row in rows), np.uint8)
+    planes = content.reshape(len(rows), kind.itemsize, -1).swapaxes(0, 1)
+    return as_lists(np.stack(list(planes), axis=2).view(kind)[:, :, 0])

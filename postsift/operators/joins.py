@@ -38,17 +38,20 @@ class Measured:
         return replace(self, frame=self.frame.toDF(*columns))
 
 
-def measure(frame: DataFrame | Measured, **totals: str) -> Measured:
+def measure(
+    frame: DataFrame | Measured, pin: Callable[[DataFrame], DataFrame] = checkpoint, **totals: str
+) -> Measured:
     """Compute a table once, adding up its size on the executors as it is checkpointed.
 
-    ``totals`` are further SQL aggregates, of bounded size, to take in the same pass.
+    ``totals`` are further SQL aggregates, of bounded size, to take in the same pass. ``pin`` may
+    store the table in another way than by a checkpoint.
     """
     if isinstance(frame, Measured):
         return frame
     row_size = " + ".join(["8L", *map(_size_of, frame.schema)])
     wanted = {"rows": "count(*)", "bytes": f"coalesce(sum({row_size}), 0)", **totals}
     seen = Observation()
-    pinned = checkpoint(frame.observe(seen, *(F.expr(f"{v} AS {k}") for k, v in wanted.items())))
+    pinned = pin(frame.observe(seen, *(F.expr(f"{v} AS {k}") for k, v in wanted.items())))
     found = seen.get
     is_small = found["bytes"] <= broadcast_limit(frame.sparkSession)
     return Measured(pinned, found["rows"], is_small, found)

@@ -5,31 +5,37 @@ leaders, and every vector joins the cell of its closest one (Chierichetti and ot
 then compared with the members of its few closest cells, and with those of the cells of its best
 neighbours so far, since a neighbour's neighbour is likely to be one too (Dong and others, 2011).
 
-A crowded region draws more leaders, so a pass scores about the same number of pairs per vector
-however many there are. When there are too many leaders to broadcast, the closest ones are found
-among leaders of leaders. Exact lists for a few vectors tell when enough has been found.
+A crowded region draws more leaders, so the pairs that a pass scores per vector are bounded however
+many there are. When there are too many leaders to broadcast, the closest ones are found among
+leaders of leaders. Exact lists for a few vectors tell when enough has been found.
+
+Vectors are stored and shuffled in packed form, and a pass leaves nothing on disk but its lists.
 """
 
 import logging
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsift.functions.matrices import as_lists, as_matrix, as_unit_matrix
-from postsift.functions.vectors import norm
+from postsift.functions.matrices import as_lists, as_matrix, as_unit_matrix, pack, unpack
 from postsift.operators.joins import Measured, lookup_join, measure
 from postsift.operators.ranking import best_first, top_k
-from postsift.operators.vector_search import COSINE, nearest
-from postsift.session import checkpoint, written
+from postsift.operators.vector_search import COSINE, INNER_PRODUCT, Metric, nearest
+from postsift.session import checkpoint, scratch_folder, written
 
 log = logging.getLogger(__name__)
 
 _LIST = ("query_id", "id", "score")
 
+# Moving a wide vector to a cell costs as much as scoring thousands there, and larger cells need
+# fewer passes. So beyond this many cells they grow, up to this many members for each element.
+_FEW_CELLS, _MEMBERS_PER_ELEMENT = 128, 4
+
 
 @dataclass(frozen=True)
 class Effort:
@@ -40,8 +46,8 @@ class Effort:
     settles for less. Vectors without any structure may not get there in ``passes`` passes, and are
     then searched exactly, in tiles. A ``recall`` of 1 does that from the start.
 
-    In a pass, a vector visits its ``probes`` closest cells of about ``cell_size`` members, and the
-    cells of as many neighbours. At most ``fan_out`` leaders are broadcast.
+    In a pass, a vector visits its ``probes`` closest cells of ``cell_size`` members or more on
+    average, and the cells of as many neighbours. At most ``fan_out`` leaders are broadcast.
     """
 
     recall: float = 0.9
@@ -63,22 +69,46 @@ def nearest_neighbours(vectors: DataFrame, k: int, effort: Effort = Effort()) ->
     ``vectors(id, embedding)`` has unique ids. Scores are exact; only the choice is approximate.
     """
     fingerprint = F.concat_ws(":", F.xxhash64("embedding"), F.hash("embedding"))
-    marked = checkpoint(vectors.select("id", "embedding", fingerprint.alias("fingerprint")))
-    members = marked.select("id", "fingerprint")
-    # Equal vectors have equal neighbours, so one of them asks for all. And only their k + 1
-    # smallest ids can be listed as anyone's neighbours.
-    copies = top_k(marked, ["fingerprint"], ["id"], k + 1)
-    points = measure(copies.withColumn("asks", F.col("rank") == 1).drop("rank"))
-    # Drawn by id, so that a vector with very many copies is all but sure to be answered exactly.
-    audited = _draw(members, effort.audited, seed=0).select("fingerprint")
-    lists = _improved_lists(points, audited, k + 1, effort) if effort.recall < 1 else None
-    if lists is None:
-        lists = nearest(points.frame.select("id", "embedding"), _askers(points.frame), k + 1)
-    named = lists.join(_askers(points.frame).select("query_id", "fingerprint"), "query_id")
-    related = named.select("fingerprint", F.col("id").alias("related_id"), "score")
-    others = lookup_join(members, related, "fingerprint").where("id != related_id")
-    ranked = top_k(others, ["id"], best_first("related_id"), k)
-    return ranked.select("id", "rank", "related_id", "score")
+    with scratch_folder(vectors.sparkSession) as scratch:
+        stored = partial(written, folder=scratch)
+        described = vectors.select("id", fingerprint.alias("fingerprint"), _packed().alias("own"))
+        marked = stored(described.select("id", "fingerprint", "own.*"))
+        members = marked.select("id", "fingerprint")
+        # Equal vectors have equal neighbours, so one of them asks for all. And only their k + 1
+        # smallest ids can be listed as anyone's neighbours.
+        copies = top_k(marked, ["fingerprint"], ["id"], k + 1)
+        asking = copies.withColumn("asks", F.col("rank") == 1).drop("rank")
+        points = measure(asking, stored, width="ifnull(max(width), 0)")
+        # Drawn by id, so that a vector with very many copies is all but sure to get an exact list.
+        audited = _draw(members, effort.audited, seed=0).select("fingerprint")
+        lists = _improved_lists(points, audited, k + 1, effort) if effort.recall < 1 else None
+        if lists is None:
+            everything = points.frame.select("id", "embedding")
+            lists = _nearest(everything, _askers(points.frame), k + 1, not points.is_small)
+        named = lists.join(_askers(points.frame).select("query_id", "fingerprint"), "query_id")
+        related = named.select("fingerprint", F.col("id").alias("related_id"), "score")
+        others = lookup_join(members, measure(related, stored), "fingerprint")
+        ranked = top_k(others.where("id != related_id"), ["id"], best_first("related_id"), k)
+        return written(ranked.select("id", "rank", "related_id", "score"))
+
+
+def _packed() -> Column:
+    """The ``embedding`` in packed form, with its ``width`` and its ``length``."""
+
+    def describe(embeddings: pa.Array) -> pa.Array:
+        lengths = np.linalg.norm(as_matrix(embeddings), axis=1)
+        columns = [pack(embeddings), embeddings.value_lengths(), lengths]
+        return pa.StructArray.from_arrays(columns, ["embedding", "width", "length"])
+
+    return F.arrow_udf(describe, "embedding binary, width int, length double")("embedding")
+
+
+def _nearest(
+    points: DataFrame, askers: DataFrame, k: int, are_many: bool, metric: Metric = INNER_PRODUCT
+) -> DataFrame:
+    """``nearest`` for packed vectors."""
+    packed = Metric(lambda v: metric.vectors(unpack(v)), lambda q: metric.queries(unpack(q)))
+    return nearest(points, askers, k, packed, None, are_many)
 
 
 def _draw(rows: DataFrame, count: int, seed: int) -> DataFrame:
@@ -99,16 +129,19 @@ def _improved_lists(
     """
     everything, askers = points.frame.select("id", "embedding"), _askers(points.frame)
     trial = askers.join(F.broadcast(audited), "fingerprint", "left_semi")
-    truth = checkpoint(nearest(everything, trial, k))
+    truth = checkpoint(_nearest(everything, trial, k, are_many=False))
     # The longest vectors have large products with many others, and they fill every list at once.
-    longest = checkpoint(everything.withColumn("length", norm("embedding")).drop("embedding"))
-    first = F.broadcast(longest.orderBy(F.desc("length"), "id").limit(max(k, effort.cell_size)))
-    lists = written(nearest(checkpoint(everything.join(first, "id", "left_semi")), askers, k))
-    leaders = math.ceil(points.rows / effort.cell_size)
+    by_length = points.frame.select("id", "length").orderBy(F.desc("length"), "id")
+    first = F.broadcast(by_length.limit(max(k, effort.cell_size)))
+    longest, are_many = checkpoint(everything.join(first, "id", "left_semi")), not points.is_small
+    lists = written(_nearest(longest, askers, k, are_many))
+    grown = min(points.rows // _FEW_CELLS, _MEMBERS_PER_ELEMENT * points.totals["width"])
+    leaders = math.ceil(points.rows / max(effort.cell_size, grown))
     for number in range(1, effort.passes + 1 if leaders else 0):
-        routed = _with_closest_leaders(points, leaders, effort, seed=number)
-        found = nearest(_at_home(routed), _visiting(routed, lists, effort.probes), k)
-        lists = written(_merged(lists, found, k))
+        with scratch_folder(everything.sparkSession) as scratch:
+            routed = _with_closest_leaders(points, leaders, effort, number, scratch)
+            visiting = _visiting(routed, lists, effort.probes)
+            lists = written(_merged(lists, _nearest(_at_home(routed), visiting, k, are_many), k))
         recall, error = _recall(lists, truth, effort.min_score)
         log.info("pass %d has found %.3f ± %.3f of the neighbours", number, recall, error)
         if recall - 2 * error >= effort.recall:
@@ -141,19 +174,22 @@ def _recall(lists: DataFrame, truth: DataFrame, min_score: float) -> tuple[float
     ).first()
 
 
-def _with_closest_leaders(points: Measured, leaders: int, effort: Effort, seed: int) -> DataFrame:
+def _with_closest_leaders(
+    points: Measured, leaders: int, effort: Effort, seed: int, folder: str
+) -> DataFrame:
     """The points with ``cells``: the closest of about that many leaders, closest first."""
     if leaders <= effort.fan_out:
-        top = as_unit_matrix(_draw(points.frame, leaders, seed).toArrow()["embedding"])
+        top = as_unit_matrix(unpack(_draw(points.frame, leaders, seed).toArrow()["embedding"]))
         closest = _closest_rows(points.frame.sparkSession, top, effort.probes)
-        return checkpoint(points.frame.withColumn("cells", closest))
+        return written(points.frame.withColumn("cells", closest), folder)
     fewer = max(math.isqrt(leaders), leaders // effort.fan_out)
-    above = _with_closest_leaders(points, fewer, effort, seed)
+    above = _with_closest_leaders(points, fewer, effort, seed, folder)
     drawn = above.where(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(points.rows)) < leaders)
-    routes = nearest(_at_home(drawn), _in_each_cell(above), effort.probes, COSINE)
+    are_many = not points.is_small
+    routes = _nearest(_at_home(drawn), _in_each_cell(above), effort.probes, are_many, COSINE)
     in_order = F.sort_array(F.collect_list(F.struct("rank", "id")))["id"]
     closest = routes.groupBy("query_id").agg(in_order.alias("cells"))
-    return checkpoint(points.frame.join(closest.withColumnRenamed("query_id", "id"), "id"))
+    return written(points.frame.join(closest.withColumnRenamed("query_id", "id"), "id"), folder)
 
 
 def _closest_rows(spark: SparkSession, directions: np.ndarray, count: int) -> Column:
@@ -161,7 +197,7 @@ def _closest_rows(spark: SparkSession, directions: np.ndarray, count: int) -> Co
     shared = spark.sparkContext.broadcast(directions)
 
     def route(embeddings: pa.Array) -> pa.Array:
-        order = np.argsort(as_matrix(embeddings) @ -shared.value.T, axis=1, kind="stable")
+        order = np.argsort(as_matrix(unpack(embeddings)) @ -shared.value.T, axis=1, kind="stable")
         return as_lists(order[:, :count].astype(np.int32))
 
     return F.arrow_udf(route, "array<int>")("embedding")

@@ -73,14 +73,16 @@ def nearest(
     k: int,
     metric: Metric = INNER_PRODUCT,
     own_k: str | None = None,
+    in_tiles: bool = False,
 ) -> DataFrame:
     """The ``k`` best vectors of each query, exactly, with ``score`` and ``rank``.
 
-    The column ``own_k`` of the queries may give each of them a smaller number.
+    The column ``own_k`` of the queries may give each of them a smaller number. ``in_tiles`` is for
+    queries that are known to be many and can be read again, and spares them a checkpoint.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    candidates = _score(vectors, queries, F.col(own_k) if own_k else F.lit(k), metric)
+    candidates = _score(vectors, queries, F.col(own_k) if own_k else F.lit(k), metric, in_tiles)
     return top_k(candidates, ["query_id"], best_first(), k, own_k and "_k").drop("_k")
 
 
@@ -112,16 +114,21 @@ def nearest_with_feedback(
 
 
 def _score(
-    vectors: DataFrame, queries: DataFrame | Measured, k: Column, metric: Metric
+    vectors: DataFrame,
+    queries: DataFrame | Measured,
+    k: Column,
+    metric: Metric,
+    in_tiles: bool = False,
 ) -> DataFrame:
-    measured = measure(queries)
-    by_cell = "cell" in measured.frame.columns
-    cell = F.col("cell") if by_cell else F.lit(0)
-    queries = measured.frame.select("query_id", "embedding", cell.alias("_cell"), k.alias("_k"))
+    if isinstance(queries, Measured) or not in_tiles:
+        measured = measure(queries)
+        queries, in_tiles = measured.frame, not measured.is_small
+    cell = F.col("cell") if "cell" in queries.columns else F.lit(0)
+    queries = queries.select("query_id", "embedding", cell.alias("_cell"), k.alias("_k"))
     schema = StructType([field for field in vectors.schema if field.name != "embedding"])
     schema = schema.add("query_id", "long").add("score", "double").add("_k", "long").toNullable()
     vectors = vectors.withColumn("_cell", cell)
-    if measured.is_small:
+    if not in_tiles:
         shared = vectors.sparkSession.sparkContext.broadcast(queries.toArrow())
         return vectors.mapInArrow(lambda rows: _products(rows, shared.value, metric), schema)
 
