@@ -83,6 +83,13 @@ def count_terms(postings: DataFrame) -> DataFrame:
     )
 
 
+def count_holders(documents: DataFrame, fields: Fields | None = None) -> DataFrame:
+    """``field, term, df`` straight from the tokens, which costs far less than making postings."""
+    tokens = field_tokens(documents, fields=fields)
+    held = tokens.selectExpr("field", "explode(array_distinct(tokens)) AS term")
+    return held.groupBy("field", "term").agg(F.count("*").alias("df"))
+
+
 def _inverted(tokens: DataFrame, wanted: str | None = None) -> DataFrame:
     """The postings of ``field_tokens``, or of each ``token`` there that is ``wanted``."""
     placed = "arrays_zip(term, pos)"

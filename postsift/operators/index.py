@@ -174,9 +174,7 @@ class UnsavedIndex(Index):
         rows = written(rows.select("doc", "id", *(fields[name].alias(name) for name in fields)))
         fields = {name: F.col(name) for name in fields}
         self._source = (rows, fields)
-        tokens = analysis.field_tokens(rows, fields=fields)
-        held = tokens.selectExpr("field", "explode(array_distinct(tokens)) AS term")
-        return checkpoint(held.groupBy(*TERM_KEY).agg(F.count("*").alias("df")))
+        return checkpoint(analysis.count_holders(rows, fields))
 
     def _postings_of(self, terms: set[str] | None) -> DataFrame:
         return analysis.build_postings(*self._source, only=terms)

@@ -15,6 +15,7 @@ A large index is worth arranging for its searches, at the price of one shuffle o
 
 import logging
 from collections.abc import Callable
+from contextlib import nullcontext
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation
@@ -25,10 +26,11 @@ from postsift.operators import analysis
 from postsift.operators.analysis import PAIR_JOINT, WHOLE_FIELD, Fields, build_postings, count_terms
 from postsift.operators.dictionary import grams_of_terms
 from postsift.operators.index import TERM_KEY, Found, Index
-from postsift.operators.joins import lookup_join, measure
+from postsift.operators.joins import Measured, lookup_join, measure
 from postsift.operators.progress import current_time, save_progress
-from postsift.session import scratch_folder, shuffle_partitions, side_by_side, written
-from postsift.sources.folder import Commit, Snapshot
+from postsift.operators.sorting import sorted_in_ranges
+from postsift.session import files_apart, shuffle_partitions, side_by_side
+from postsift.sources.folder import PARQUET, Commit, Snapshot
 from postsift.sources.keyed_table import KeyedTable
 
 log = logging.getLogger(__name__)
@@ -47,6 +49,15 @@ DEFAULT_ARRANGE_FROM = 2_000_000
 COMMON_WORDS, COMMON_SHARE = 32, 0.05
 
 _POSTING = "field string, term string, doc bigint, id bigint, tf int, len int, positions array<int>"
+_ORDER = ("term", "doc")
+
+# The sorted tables of an arranged index. Documents hardly repeat within a page of one term.
+_COMPACT = {
+    **PARQUET,
+    "compression": "zstd",
+    "parquet.enable.dictionary#doc": "false",
+    "parquet.enable.dictionary#id": "false",
+}
 
 
 class SavedIndex(Index):
@@ -145,26 +156,39 @@ def add_to_index(commit: Commit, posts: DataFrame, fields: Fields | None = None)
 
 def remove_from_index(commit: Commit, documents: DataFrame) -> int:
     """Remove the given rows of the index's ``documents``, and return how many there were."""
-    gone = measure(documents.select("doc"))
+    # One bit for each document, so that even a large share of them can be broadcast.
+    bits = F.expr("bit_or(shiftleft(1L, int(doc % 64))) AS bits")
+    words = documents.groupBy(F.expr("doc DIV 64 AS word")).agg(bits, F.count("*").alias("n"))
+    gone = measure(words, documents="sum(n)")
     if gone.rows == 0:
         return 0
     index = load_index(commit)
-    lost = count_terms(lookup_join(index.postings, gone, "doc", "left_semi"))
+    lost = count_terms(_with_bit(index.postings, gone, 1))
     negated = lost.withColumns({"df": -F.col("df"), "cf": -F.col("cf")})
     # The maxima stay as they were, and still bound what is left.
     counts = TERM_COUNTS.combine(index.term_counts.unionByName(negated))
     every = commit.read(POSTINGS).select(*index.postings.columns)
-    left = lookup_join(every, gone, "doc", "left_anti")
-    commit.replace_all(
-        {
-            DOCUMENTS: lookup_join(index.documents, gone, "doc", "left_anti"),
-            POSTINGS: _in_ranges(left, "term", "doc") if index.is_arranged else _by_term(left),
-            TERM_COUNTS.name: counts.where((F.col("df") > 0) | (F.col("term") == WHOLE_FIELD)),
-        }
-    )
+    # Files whose ranges do not overlap stay arranged if each is filtered on its own.
+    in_place = index.is_arranged and gone.is_small and len(commit.paths(POSTINGS)) == 1
+    if in_place:
+        left = _with_bit(every, gone, 0)
+    elif index.is_arranged:
+        left = sorted_in_ranges(every, _ORDER, lambda rows: _with_bit(rows, gone, 0))
+    else:
+        left = _by_term(_with_bit(every, gone, 0))
+    others = {
+        DOCUMENTS: _with_bit(index.documents, gone, 0),
+        TERM_COUNTS.name: counts.where((F.col("df") > 0) | (F.col("term") == WHOLE_FIELD)),
+    }
+    with files_apart(commit.spark) if in_place else nullcontext():
+        side_by_side(
+            commit.spark,
+            lambda: commit.replace(POSTINGS, left, _COMPACT if index.is_arranged else PARQUET),
+            lambda: commit.replace_all(others),
+        )
     if index.is_arranged:
         _save_directories(commit)
-    return gone.rows
+    return gone.totals["documents"]
 
 
 def added_term_counts(tables: Snapshot) -> DataFrame:
@@ -172,6 +196,17 @@ def added_term_counts(tables: Snapshot) -> DataFrame:
     return TERM_COUNTS.combine(tables.read_parts(TERM_COUNTS.name, slice(1, None)))
 
 
+def _with_bit(rows: DataFrame, bitmap: Measured, bit: int) -> DataFrame:
+    """The rows whose ``doc`` has that bit in ``bitmap(word, bits)``, where a missing word is 0."""
+    marked = lookup_join(
+        rows.withColumn("_word", F.expr("doc DIV 64")),
+        bitmap.renamed("_word", "_bits", "_n"),
+        "_word",
+        "left",
+    )
+    return marked.where(f"getbit(ifnull(_bits, 0), int(doc % 64)) = {bit}").select(*rows.columns)
+
+
 def _save_by_document(
     commit: Commit, documents: DataFrame, fields: Fields | None, started: float | None
 ) -> None:
@@ -183,13 +218,15 @@ def _save_by_document(
 def _save_arranged(
     commit: Commit, documents: DataFrame, fields: Fields | None, started: float | None
 ) -> None:
-    with scratch_folder(commit.spark) as scratch:
-        # Written first, since sorting in ranges reads its input twice.
-        words = written(_inverted(documents, fields, is_timed=started is not None), scratch)
-        _save_totals(commit, words, lambda counts: _in_ranges(counts, "term"), started)
-        common_words = _common_words(commit)
-        pairs = written(analysis.build_pair_postings(documents, common_words, fields), scratch)
-        commit.replace(POSTINGS, _in_ranges(words.drop("at").union(pairs), "term", "doc"))
+    common_words = _common_words(analysis.count_holders(documents, fields), commit.count(DOCUMENTS))
+
+    def words_and_pairs(rows: DataFrame) -> DataFrame:
+        words = _inverted(rows, fields, is_timed=started is not None)
+        pairs = analysis.build_pair_postings(rows, common_words, fields)
+        return words.unionByName(pairs, allowMissingColumns=True)
+
+    saved = commit.replace(POSTINGS, sorted_in_ranges(documents, _ORDER, words_and_pairs), _COMPACT)
+    _save_totals(commit, _without_pairs(saved), lambda counts: _in_ranges(counts, "term"), started)
     _save_directories(commit)
     commit.facts.update(is_arranged=True, common_words=common_words)
 
@@ -214,16 +251,20 @@ def _save_totals(
     side_by_side(commit.spark, *steps)
 
 
-def _common_words(tables: Snapshot) -> list[str]:
-    is_common = F.col("df") >= COMMON_SHARE * tables.count(DOCUMENTS)
-    common = tables.read(TERM_COUNTS.name).where(is_common & (F.col("term") != WHOLE_FIELD))
+def _common_words(counts: DataFrame, documents: int) -> list[str]:
+    is_common = F.col("df") >= COMMON_SHARE * documents
+    common = counts.where(is_common & (F.col("term") != WHOLE_FIELD))
     return sorted({row.term for row in common.orderBy(F.desc("df"), "term").take(COMMON_WORDS)})
 
 
 def _save_directories(commit: Commit) -> None:
     """The tables that lead from a term to its files, and from a gram to its terms."""
-    grams = _in_ranges(_grams(commit.read(TERM_COUNTS.name)), "gram", "term")
-    commit.replace_all({POSTING_FILES: _file_ranges(commit.read(POSTINGS)), TERM_GRAMS: grams})
+    grams = sorted_in_ranges(commit.read(TERM_COUNTS.name), ["gram", "term"], _grams)
+    side_by_side(
+        commit.spark,
+        lambda: commit.replace(POSTING_FILES, _file_ranges(commit.read(POSTINGS))),
+        lambda: commit.replace(TERM_GRAMS, grams, _COMPACT),
+    )
 
 
 def _file_ranges(postings: DataFrame) -> DataFrame:

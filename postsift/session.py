@@ -1,7 +1,7 @@
 """The Spark session and the shared folder in which jobs keep intermediate results.
 
 This is also the only module that changes a running session's settings: ``REQUIRED_SETTINGS`` for
-good, and the two that ``written`` and ``few_listing_tasks`` need while their blocks run.
+good, and those that ``written``, ``few_listing_tasks`` and ``files_apart`` need for their blocks.
 """
 
 import tempfile
@@ -22,6 +22,7 @@ from postsift.sources import files
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_FILE_OPEN_COST = "spark.sql.files.openCostInBytes"
 
 # Results depend on these, and Spark reads them only when a result is computed.
 REQUIRED_SETTINGS = {
@@ -127,6 +128,11 @@ def few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
     return settings(spark, {_LISTING_TASKS: str(2 * spark.sparkContext.defaultParallelism)})
 
 
+def files_apart(spark: SparkSession) -> AbstractContextManager:
+    """Left alone, Spark gives one task several small files, which mixes their sorted rows."""
+    return settings(spark, {_FILE_OPEN_COST: str(2**40)})
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block.

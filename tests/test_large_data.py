@@ -3,13 +3,17 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from postsift.functions import matrices
-from postsift.operators import neighbours
+from postsift.operators import neighbours, saved_index, sorting
 from postsift.operators.joins import BROADCAST_LIMIT
 from postsift.session import settings, shared_folder
-from tests.support import frame
+from postsift.sources.folder import Commit, TableFolder
+from postsift.sources.tables import SCHEMAS
+from tests.support import frame, plan_of
+from tests.test_pruning import POSTS
 from tests.test_vectors import share_as_good_as_exact
 
 
@@ -29,3 +33,36 @@ def test_a_neighbour_search_leaves_no_copies_of_the_vectors_on_disk(spark):
         found = neighbours.nearest_neighbours(table, 5, neighbours.Effort(audited=64))
     assert sum(file.stat().st_size for file in set(folder.rglob("*")) - before) < points.nbytes
     assert share_as_good_as_exact(found, posts, posts, 5, skip_self=True) >= 0.9
+
+
+@pytest.fixture
+def plans(monkeypatch):
+    """The plan by which each table was last written."""
+    seen, write = {}, Commit._write
+
+    def recording(commit, name, table, *rest, **options):
+        seen[name] = plan_of(table)
+        return write(commit, name, table, *rest, **options)
+
+    monkeypatch.setattr(Commit, "_write", recording)
+    return seen
+
+
+def newest_postings(tables) -> list[list[tuple]]:
+    """The ``term, doc, id`` of each file in the newest part, as they lie there."""
+    part = Path(tables.paths(saved_index.POSTINGS)[-1])
+    files = (pq.read_table(file, columns=["term", "doc", "id"]) for file in part.glob("*.parquet"))
+    return sorted(list(zip(*file.to_pydict().values())) for file in files)
+
+
+def test_an_index_is_arranged_in_bounded_files_and_purged_in_place(
+    at_scale, out, plans, monkeypatch
+):
+    monkeypatch.setattr(sorting, "ROWS_PER_RANGE", 500)
+    with TableFolder(at_scale, out).commit() as commit:
+        index = saved_index.save_index(commit, frame(at_scale, SCHEMAS["posts"], POSTS[:200]))
+        before = newest_postings(commit)
+        assert saved_index.remove_from_index(commit, index.documents.where("id % 3 = 0")) == 67
+    assert sum(before, []) == sorted(sum(before, [])) and max(map(len, before)) < 1000
+    assert newest_postings(commit) == [[row for row in file if row[2] % 3] for file in before]
+    assert " Exchange " not in plans[saved_index.POSTINGS]
