@@ -16,7 +16,7 @@ A large index is worth arranging for its searches, at the price of one shuffle o
 import logging
 from collections.abc import Callable
 from contextlib import nullcontext
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -140,17 +140,25 @@ def arrange_index(commit: Commit, fields: Fields | None = None) -> SavedIndex:
 def add_to_index(commit: Commit, posts: DataFrame, fields: Fields | None = None) -> None:
     """Index more posts without reading the old ones."""
     documents = _write_documents(commit.append, commit, posts, commit.facts.get("next_doc", 0))
-    postings = build_postings(documents, fields)
-    if common_words := commit.facts.get("common_words"):
-        postings = postings.union(analysis.build_pair_postings(documents, common_words, fields))
     is_arranged = commit.facts.get("is_arranged", False)
-    sort = _across_files if is_arranged else _by_term
-    saved = commit.append(POSTINGS, sort(postings), tidy=sort)
+
+    def invert(rows: DataFrame) -> DataFrame:
+        postings = build_postings(rows, fields)
+        if common_words := commit.facts.get("common_words"):
+            return postings.union(analysis.build_pair_postings(rows, common_words, fields))
+        return postings
+
+    if is_arranged:
+        sort = partial(sorted_in_ranges, keys=_ORDER, merge_small=True)
+        saved = commit.append(POSTINGS, sort(documents, derive=invert), _COMPACT, tidy=sort)
+    else:
+        saved = commit.append(POSTINGS, _by_term(invert(documents)), tidy=_by_term)
     counts = commit.merge(TERM_COUNTS, count_terms(_without_pairs(saved)))
     if is_arranged:
         # The newest part is this addition, or else the one that it was just combined into.
         commit.append(POSTING_FILES, _file_ranges(commit.read_parts(POSTINGS, slice(-1, None))))
-        commit.append(TERM_GRAMS, _grams(counts).sortWithinPartitions("gram"), tidy=_by_gram)
+        grams = _grams(counts).sortWithinPartitions("gram")
+        commit.append(TERM_GRAMS, grams, _COMPACT, tidy=_by_gram)
     log.info("the index now holds %d documents", commit.count(DOCUMENTS))
 
 
@@ -292,11 +300,6 @@ def _by_term(postings: DataFrame) -> DataFrame:
     return postings.sortWithinPartitions("term")
 
 
-def _across_files(postings: DataFrame) -> DataFrame:
-    """Like ``_in_ranges``, but Spark may merge small ranges, so few postings make few files."""
-    return postings.repartitionByRange("term", "doc").sortWithinPartitions("term", "doc")
-
-
 def _by_gram(grams: DataFrame) -> DataFrame:
     return grams.distinct().sortWithinPartitions("gram")
 

@@ -32,15 +32,19 @@ def sorted_in_ranges(
     source: DataFrame,
     keys: Sequence[str],
     derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    merge_small: bool = False,
 ) -> DataFrame:
     """``derive(source)``, sorted by one or two null-free keys across partitions of bounded size.
 
     ``source`` must be cheap to count, as a saved table is, and ``derive`` must treat each of its
     rows alone. The ranges are found from a sample of the source, so all rows are derived only once.
+    With ``merge_small``, rows that fit one range are left to Spark, which may make a single file.
     """
     rows, share = derive(source), max(_SAMPLED_SHARE, _share(_LEAST_SAMPLED, source.count()))
     sample = measure(derive(source.sample(share, seed=0)).select(*keys))
     ranges = math.ceil(sample.rows / share / ROWS_PER_RANGE)
+    if merge_small and ranges <= 1:
+        return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
     ranges = max(ranges, shuffle_partitions(source.sparkSession))
     cuts, schema = _cuts(sample, ranges), rows.schema.toNullable()
     columns = to_arrow_schema(schema)

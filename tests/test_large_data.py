@@ -66,3 +66,14 @@ def test_an_index_is_arranged_in_bounded_files_and_purged_in_place(
     assert sum(before, []) == sorted(sum(before, [])) and max(map(len, before)) < 1000
     assert newest_postings(commit) == [[row for row in file if row[2] % 3] for file in before]
     assert " Exchange " not in plans[saved_index.POSTINGS]
+
+
+def test_a_large_addition_is_sorted_in_bounded_files(at_scale, out, plans, monkeypatch):
+    with TableFolder(at_scale, out).commit() as commit:
+        saved_index.save_index(commit, frame(at_scale, SCHEMAS["posts"], POSTS[:20]), started=0)
+        monkeypatch.setattr(sorting, "ROWS_PER_RANGE", 500)
+        saved_index.add_to_index(commit, frame(at_scale, SCHEMAS["posts"], POSTS[20:200]))
+    added = newest_postings(commit)
+    assert sum(added, []) == sorted(sum(added, [])) and max(map(len, added)) < 1000
+    assert {row[2] for file in added for row in file} == set(range(20, 200))
+    assert "rangepartitioning" not in plans[saved_index.POSTINGS]
