@@ -48,8 +48,7 @@ def measure(
     """
     if isinstance(frame, Measured):
         return frame
-    row_size = " + ".join(["8L", *map(_size_of, frame.schema)])
-    wanted = {"rows": "count(*)", "bytes": f"coalesce(sum({row_size}), 0)", **totals}
+    wanted = {"rows": "count(*)", "bytes": _total_size(frame), **totals}
     seen = Observation()
     pinned = pin(frame.observe(seen, *(F.expr(f"{v} AS {k}") for k, v in wanted.items())))
     found = seen.get
@@ -85,6 +84,37 @@ def lookup_join(
     return salted_join(rows, lookup.frame, keys, hot, how)
 
 
+def common_first_join(
+    rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], count: str
+) -> DataFrame:
+    """An inner ``lookup_join`` for keys as uneven as words, which reads ``rows`` up to twice.
+
+    The lookup has one row per key, and ``count`` tells how common that is. Rows of the commonest
+    keys stay where they are however large the lookup is, and only the others are shuffled.
+    """
+    lookup = measure(lookup)
+    if lookup.is_small:
+        return lookup_join(rows, lookup, keys)
+    common, rare = split_by_count(lookup, count)
+    others = rows.join(F.broadcast(common.select(*keys)), list(keys), "left_anti")
+    in_place = rows.join(F.broadcast(common), list(keys))
+    return in_place.unionByName(lookup_join(others, rare, keys, count=count))
+
+
+def split_by_count(lookup: DataFrame | Measured, count: str) -> tuple[DataFrame, DataFrame]:
+    """Rows with the highest ``count`` that together measure small, and all the other rows."""
+    frame = measure(lookup).frame
+    # There are at most 64 bands.
+    band = F.floor(F.log2(F.greatest(F.col(count), F.lit(1))))
+    sizes = frame.groupBy(band).agg(F.expr(_total_size(frame))).collect()
+    room, lowest = broadcast_limit(frame.sparkSession), 64
+    for number, size in sorted(sizes, reverse=True):
+        if size > room:
+            break
+        room, lowest = room - size, number
+    return frame.where(band >= lowest), frame.where(band < lowest)
+
+
 def point_lookup(
     table: DataFrame, wanted: DataFrame | Measured, key: str, how: str = "inner"
 ) -> DataFrame:
@@ -124,6 +154,11 @@ def salted_join(
     return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def _total_size(frame: DataFrame) -> str:
+    """SQL for the bytes of a group of rows."""
+    return f"coalesce(sum({' + '.join(['8L', *map(_size_of, frame.schema)])}), 0)"
+
+
 def _size_of(field: T.StructField) -> str:
     """SQL for the bytes that a column takes in a row, erring on the high side."""
     fixed = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)

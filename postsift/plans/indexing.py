@@ -13,7 +13,7 @@ from postsift.functions.times import parse_created_at, utc_date
 from postsift.operators import analysis, feed, saved_index, sketches
 from postsift.operators.authors import without_known_author
 from postsift.operators.index import TERM_KEY, UnsavedIndex
-from postsift.operators.joins import lookup_join, measure
+from postsift.operators.joins import common_first_join, measure
 from postsift.plans import inputs
 from postsift.session import checkpoint
 from postsift.sources.folder import TableFolder
@@ -63,7 +63,7 @@ def build_lexical_index(
     """Save the positional index in place of any earlier one, and return its postings."""
     index = inputs.saved_post_index(TableFolder(spark, out_dir), data_dir, rebuild=True)
     entries = index.dictionary().select(*TERM_KEY, "df", "n")
-    postings = lookup_join(index.postings, entries, TERM_KEY)
+    postings = common_first_join(index.postings, entries, TERM_KEY, count="df")
     return postings.selectExpr(
         *TERM_KEY, "id", "bigint(tf) AS tf", "positions", "bigint(len) AS len", "df", "n"
     )

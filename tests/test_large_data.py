@@ -7,12 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from postsift.functions import matrices
-from postsift.operators import neighbours, saved_index, sorting
+from postsift.operators import joins, neighbours, saved_index, sorting
 from postsift.operators.joins import BROADCAST_LIMIT
+from postsift.plans import indexing, indexing_sql
 from postsift.session import settings, shared_folder
 from postsift.sources.folder import Commit, TableFolder
 from postsift.sources.tables import SCHEMAS
-from tests.support import frame, plan_of
+from tests.support import assert_agrees_with_sql, frame, plan_of
 from tests.test_pruning import POSTS
 from tests.test_vectors import share_as_good_as_exact
 
@@ -77,3 +78,19 @@ def test_a_large_addition_is_sorted_in_bounded_files(at_scale, out, plans, monke
     assert sum(added, []) == sorted(sum(added, [])) and max(map(len, added)) < 1000
     assert {row[2] for file in added for row in file} == set(range(20, 200))
     assert "rangepartitioning" not in plans[saved_index.POSTINGS]
+
+
+@pytest.fixture
+def salted(monkeypatch):
+    """The tables of rows that shuffled joins have moved so far."""
+    seen, join = [], joins.salted_join
+    monkeypatch.setattr(joins, "salted_join", lambda *args: seen.append(args[0]) or join(*args))
+    return seen
+
+
+def test_a_large_dictionary_moves_only_the_postings_of_rare_terms(spark, data, salted):
+    data.add("posts", POSTS[:300])
+    with settings(spark, {BROADCAST_LIMIT: "12000"}):
+        postings = indexing.build_lexical_index(spark, data.path)
+    count = assert_agrees_with_sql(postings, data.path, indexing_sql.POSTINGS)
+    assert 0 < salted[0].count() <= postings.where("df < 8").count() < count / 2
