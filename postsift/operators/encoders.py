@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from postsift.functions.matrices import as_lists, as_matrix
 from postsift.functions.text import standard_tokens
 from postsift.functions.vectors import is_usable
-from postsift.operators.joins import lookup_join, measure
+from postsift.operators.joins import lookup_join, measure, split_by_count
 from postsift.operators.ranking import with_row_key
+from postsift.session import checkpoint
 
 # The longest input of a sentence model, in tokens.
 MAX_TOKENS = 512
@@ -35,8 +36,8 @@ class TokenMeanEncoder:
     """The mean of the vectors that a table ``token, embedding`` has for a text's tokens.
 
     Tokens without a sound vector are skipped, and a text without any gives zeros. A table that
-    measures small goes to the executors, and the texts are then encoded where they lie. A larger
-    one is joined with the tokens instead.
+    measures small goes to the executors, and the texts are then encoded where they lie. Of a larger
+    one only the most used tokens go there, and a join brings each text the vectors of its others.
     """
 
     def __init__(
@@ -79,19 +80,28 @@ class TokenMeanEncoder:
 
     def _encode_by_join(self, rows: DataFrame, tokens: Column) -> DataFrame:
         keyed = with_row_key(rows, "_row")
-        exploded = keyed.select("_row", F.explode(tokens).alias("token"))
-        mean = F.array(*(F.expr(f"sum(vector[{i}]) / count(*)") for i in range(self.width)))
-        pooled = (
-            lookup_join(exploded, self._table, "token")
+        held = keyed.select("_row", F.explode(F.array_distinct(tokens)).alias("token"))
+        uses = held.groupBy("token").agg(F.count("*").alias("uses"))
+        common, rare = split_by_count(self._table.frame.join(uses, "token"), "uses")
+        others = checkpoint(held.join(F.broadcast(common.select("token")), "token", "left_anti"))
+        brought = (
+            lookup_join(others, rare, "token")
             .groupBy("_row")
-            .agg(F.count("*").alias("_count"), mean.alias("_mean"))
-        )
-        zeros = F.array_repeat(F.lit(0.0), self.width)
-        return keyed.join(pooled, "_row", "left").select(
-            *rows.columns,
-            F.zeroifnull("_count").cast("int").alias("n_tokens"),
-            F.coalesce("_mean", zeros).cast("array<float>").alias("embedding"),
+            .agg(F.collect_list(F.struct("token", "vector")).alias("_rare"))
         )
+        context, width = rows.sparkSession.sparkContext, self.width
+        shared = context.broadcast(common.select("token", "vector").toArrow())
+
+        def pool(texts: pa.Array, lists: pa.Array) -> pa.Array:
+            known, own = shared.value, lists.flatten()
+            vocabulary = pa.concat_arrays([*known["token"].chunks, own.field("token")])
+            parts = (known["vector"], own.field("vector"))
+            vectors = np.vstack([as_matrix(part).reshape(-1, width) for part in parts])
+            return _mean_vectors(texts, vocabulary, vectors.T.copy())
+
+        pooled = F.arrow_udf(pool, ENCODED)(tokens, "_rare")
+        encoded = keyed.join(brought, "_row", "left").withColumn("_encoded", pooled)
+        return encoded.select(*rows.columns, "_encoded.*")
 
 
 def as_encoded(counts: np.ndarray, vectors: np.ndarray) -> pa.StructArray:

@@ -8,12 +8,13 @@ import pytest
 
 from postsift.functions import matrices
 from postsift.operators import joins, neighbours, saved_index, sorting
+from postsift.operators.encoders import TokenMeanEncoder
 from postsift.operators.joins import BROADCAST_LIMIT
 from postsift.plans import indexing, indexing_sql
 from postsift.session import settings, shared_folder
 from postsift.sources.folder import Commit, TableFolder
 from postsift.sources.tables import SCHEMAS
-from tests.support import assert_agrees_with_sql, frame, plan_of
+from tests.support import assert_agrees_with_sql, frame, plan_of, rows
 from tests.test_pruning import POSTS
 from tests.test_vectors import share_as_good_as_exact
 
@@ -94,3 +95,14 @@ def test_a_large_dictionary_moves_only_the_postings_of_rare_terms(spark, data, s
         postings = indexing.build_lexical_index(spark, data.path)
     count = assert_agrees_with_sql(postings, data.path, indexing_sql.POSTINGS)
     assert 0 < salted[0].count() <= postings.where("df < 8").count() < count / 2
+
+
+def test_a_large_vocabulary_moves_only_rare_tokens_and_gives_the_same_vectors(spark, salted):
+    vectors = np.random.default_rng(0).normal(size=(5000, 8)).tolist()
+    entries = zip(["the", *(f"w{n}" for n in range(4999))], vectors)
+    table = frame(spark, SCHEMAS["token_vectors"], entries)
+    posts = frame(spark, "id bigint, text string", [*POSTS[:300], (-1, None), (-2, "w4001 w4001")])
+    expected = rows(TokenMeanEncoder(table, 8).encode(posts, "text"))
+    with settings(spark, {BROADCAST_LIMIT: "10000"}):
+        assert rows(TokenMeanEncoder(table, 8).encode(posts, "text")) == expected
+    assert 0 < salted[0].count() < sum(n_tokens for _, _, n_tokens, _ in expected) / 5
