@@ -74,7 +74,7 @@ def score_leaves(
     leaves = measure(placed, kinds="concat_ws(' ', collect_set(kind))")
     # Only the kinds in use get a branch in the plan.
     kinds = set(leaves.totals["kinds"].split()) or {"term"}
-    matches = index.matches(_probes(index, leaves.frame, kinds), prune)
+    matches, partitions = index.matches(_probes(index, leaves.frame, kinds), prune)
     # Most clauses are one plain word, whose postings need no grouping.
     one_word = F.expr("kind = 'term' AND words <=> 1")
     scored = []
@@ -87,7 +87,9 @@ def score_leaves(
         if index.common_words:
             moved = F.expr("IF(ends_pair, transform(positions, at -> at + 1), positions)")
             words = words.withColumn("positions", moved)
-        scored.append(_phrase_scores(words, "near" in kinds))
+        phrases = _phrase_scores(words, "near" in kinds)
+        # Spark forgets the partitioning after a Python step, and would shuffle all other matches.
+        scored.append(by_document(phrases, partitions) if "near" in kinds else phrases)
     return reduce(DataFrame.unionByName, scored)
 
 
@@ -237,11 +239,9 @@ def _phrase_scores(matches: DataFrame, any_slop: bool) -> DataFrame:
     tf = F.when(slop == 0, phrase_frequency(positions))
     if any_slop:
         tf = tf.otherwise(sloppy_frequency(F.when(slop > 0, positions), slop))
-    scores = (
+    return (
         gathered.where("word = 0")
         .select(*_MATCH, "boost", "len", "idf", computed_once(tf=tf))
         .where(F.col("tf") > 0)
         .selectExpr(*_MATCH, "boost * sqrt(tf / len) * idf AS score")
     )
-    # Spark forgets the partitioning after a Python step, and would shuffle all other matches too.
-    return by_document(scores) if any_slop else scores

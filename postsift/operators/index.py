@@ -1,8 +1,9 @@
 """The positional index as searches see it, whether it is saved or derived on demand."""
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -24,6 +25,9 @@ STATISTICS = ["df", "max_tf", "max_share", "n", "avg_len"]
 PRUNE_FROM = "spark.postsift.pruneFromPostings"
 DEFAULT_PRUNE_FROM = 2_000_000
 
+# About the most matches that one task scores and ranks.
+MATCHES_PER_TASK = 2_000_000
+
 # Takes a search's postings and its probes with their statistics, and returns the postings it needs.
 # The probes' total ``postings`` adds up their ``df``.
 Pruner = Callable[[DataFrame, Measured], DataFrame]
@@ -37,6 +41,13 @@ class Found(NamedTuple):
     at_most: int
 
 
+class Matches(NamedTuple):
+    """Postings joined with their probes, in so many partitions by document."""
+
+    rows: DataFrame
+    partitions: int
+
+
 class Index(ABC):
     """Three tables that describe a collection.
 
@@ -64,13 +75,13 @@ class Index(ABC):
         """``gram, field, term`` for every term, and perhaps for some that are gone."""
         return grams_of_terms(self.vocabulary())
 
-    def matches(self, probes: DataFrame, prune: Pruner | None = None) -> DataFrame:
+    def matches(self, probes: DataFrame, prune: Pruner | None = None) -> Matches:
         """Join ``probes(field, term, ...)`` with their postings and ``STATISTICS``.
 
         The postings are shuffled by document before they meet the probes. That key is never hot,
         the shuffle does not grow with the number of queries that share a term, and grouping the
         result by anything that includes ``doc`` needs no further shuffle. If there are many,
-        ``prune`` first says which of them are needed.
+        ``prune`` first says which of them are needed, and the tasks grow in number with them.
 
         ``positions`` may be null unless the probe is marked in a boolean column ``positional``. A
         probe that names a ``pair`` gets that pair's postings, with the statistics of its own term.
@@ -81,15 +92,19 @@ class Index(ABC):
         measured = measure(probes)
         are_few = measured.is_small and measured.rows <= MAX_FILTER_KEYS
         found, described = self._by_filter(measured) if are_few else self._by_join(measured)
-        postings = found.postings
-        many = int(probes.sparkSession.conf.get(PRUNE_FROM, str(DEFAULT_PRUNE_FROM)))
-        if prune and found.at_most >= many:
+        postings, spark, deal = found.postings, probes.sparkSession, by_document
+        partitions = shuffle_partitions(spark)
+        many = int(spark.conf.get(PRUNE_FROM, str(DEFAULT_PRUNE_FROM)))
+        if (prune and found.at_most >= many) or found.at_most >= MATCHES_PER_TASK:
             described = measure(described.frame, postings="ifnull(sum(df), 0)")
-            if described.totals["postings"] >= many:
+            if prune and min(found.at_most, described.totals["postings"]) >= many:
                 postings = prune(postings, described)
+            tasks = math.ceil(described.totals["postings"] / MATCHES_PER_TASK)
+            if tasks > partitions:
+                partitions, deal = tasks, partial(by_document, partitions=tasks)
         if described.is_small:
-            return lookup_join(by_document(postings), described, TERM_KEY)
-        return by_document(lookup_join(postings, described, TERM_KEY))
+            return Matches(lookup_join(deal(postings), described, TERM_KEY), partitions)
+        return Matches(deal(lookup_join(postings, described, TERM_KEY)), partitions)
 
     def fetch(self, hits: DataFrame, *columns: str) -> DataFrame:
         """Add stored columns to hits. Done after the top-k, this reads few texts and moves none."""
@@ -206,7 +221,7 @@ def _keep_positions(postings: DataFrame, condition: str) -> DataFrame:
     return postings.withColumn("positions", F.expr(f"IF({condition}, positions, NULL)"))
 
 
-def by_document(rows: DataFrame) -> DataFrame:
+def by_document(rows: DataFrame, partitions: int | None = None) -> DataFrame:
     """The partitioning that all matches have."""
     # With the number given, Spark will not merge partitions that the join is about to multiply.
-    return rows.repartition(shuffle_partitions(rows.sparkSession), "doc")
+    return rows.repartition(partitions or shuffle_partitions(rows.sparkSession), "doc")

@@ -63,7 +63,7 @@ def score_documents(
         for name in weights
     )
     total = sum(weight * F.col(f"{name}_score") for name, weight in weights.items())
-    scores = index.matches(probes, prune).groupBy("query_id", "doc", "id").agg(*per_field)
+    scores = index.matches(probes, prune).rows.groupBy("query_id", "doc", "id").agg(*per_field)
     return scores.withColumn("score", total)
 
 

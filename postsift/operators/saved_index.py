@@ -278,9 +278,11 @@ def _save_directories(commit: Commit) -> None:
 def _file_ranges(postings: DataFrame) -> DataFrame:
     """``part, file, first, last``: the range of terms in each file of saved postings."""
     by_file = postings.groupBy(F.col("_metadata.file_path").alias("path"))
-    return by_file.agg(F.min("term").alias("first"), F.max("term").alias("last")).selectExpr(
-        "split_part(path, '/', -2) AS part", "split_part(path, '/', -1) AS file", "first", "last"
-    )
+    # With a mode among them, Spark takes the aggregates by hashing. For the least and the greatest
+    # text alone it would sort all of a task's postings, each with the path of its file.
+    name = F.mode("_metadata.file_name").alias("file")
+    ranges = by_file.agg(name, F.min("term").alias("first"), F.max("term").alias("last"))
+    return ranges.selectExpr("split_part(path, '/', -2) AS part", "file", "first", "last")
 
 
 def _grams(counts: DataFrame) -> DataFrame:

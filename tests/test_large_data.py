@@ -7,15 +7,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from postsift.functions import matrices
-from postsift.operators import joins, neighbours, saved_index, sorting
+from postsift.operators import index as index_module
+from postsift.operators import joins, keyword_search, neighbours, saved_index, sorting
+from postsift.operators.clause_trees import score_searches
 from postsift.operators.encoders import TokenMeanEncoder
 from postsift.operators.joins import BROADCAST_LIMIT
 from postsift.plans import indexing, indexing_sql
 from postsift.session import settings, shared_folder
 from postsift.sources.folder import Commit, TableFolder
 from postsift.sources.tables import SCHEMAS
-from tests.support import assert_agrees_with_sql, frame, plan_of, rows
-from tests.test_pruning import POSTS
+from tests.support import assert_agrees_with_sql, assert_same_rows, frame, plan_of, rows
+from tests.test_pruning import POSTS, typed
+from tests.test_scaling import largest_partition, shuffle_keys
 from tests.test_vectors import share_as_good_as_exact
 
 
@@ -106,3 +109,16 @@ def test_a_large_vocabulary_moves_only_rare_tokens_and_gives_the_same_vectors(sp
     with settings(spark, {BROADCAST_LIMIT: "10000"}):
         assert rows(TokenMeanEncoder(table, 8).encode(posts, "text")) == expected
     assert 0 < salted[0].count() < sum(n_tokens for _, _, n_tokens, _ in expected) / 5
+
+
+def test_more_matches_are_scored_by_more_tasks(spark, monkeypatch):
+    with TableFolder(spark).commit() as commit:
+        index = saved_index.save_index(commit, frame(spark, SCHEMAS["posts"], POSTS[:300]))
+    queries = frame(spark, "query_id bigint, query_text string", enumerate(["the"] * 20))
+    expected = rows(keyword_search.score_documents(index, keyword_search.query_terms(queries)))
+    monkeypatch.setattr(index_module, "MATCHES_PER_TASK", 400)
+    scores = keyword_search.score_documents(index, keyword_search.query_terms(queries))
+    assert largest_partition(scores) < 800
+    assert_same_rows(scores, expected)
+    clauses = frame(spark, SCHEMAS["query_clauses"], typed(*['the "of w1"~3'] * 4))
+    assert set(shuffle_keys(score_searches(index, clauses))) == {"doc"}
