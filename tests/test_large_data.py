@@ -122,3 +122,11 @@ def test_more_matches_are_scored_by_more_tasks(spark, monkeypatch):
     assert_same_rows(scores, expected)
     clauses = frame(spark, SCHEMAS["query_clauses"], typed(*['the "of w1"~3'] * 4))
     assert set(shuffle_keys(score_searches(index, clauses))) == {"doc"}
+
+
+def test_the_terms_of_each_file_are_listed_without_sorting_the_postings(at_scale, out, plans):
+    with TableFolder(at_scale, out).commit() as commit:
+        saved_index.save_index(commit, frame(at_scale, SCHEMAS["posts"], POSTS[:50]))
+    ranges = rows(commit.read(saved_index.POSTING_FILES).select("first", "last"))
+    assert ranges == [(file[0][0], file[-1][0]) for file in newest_postings(commit)]
+    assert "Sort" not in plans[saved_index.POSTING_FILES]
