@@ -34,6 +34,9 @@ TILE_ROWS = 8192
 # The queries in one matrix product, which bounds the size of the score matrix.
 _QUERY_BLOCK = 256
 
+# The bytes of vectors that are decoded at a time, since a task holds several copies of those.
+_DECODED_BYTES = 4 * 2**20
+
 # The most scores that a task remembers between batches. Lists too long for their share of these
 # are trimmed batch by batch instead.
 _REMEMBERED_SCORES = 2**24
@@ -178,7 +181,7 @@ def _products(
     query_ids, depths = (queries[name].to_numpy().astype(np.int64) for name in ("query_id", "_k"))
     query_matrix = metric.queries(queries["embedding"])
     cell_queries, best_keys = _rows_by_cell(queries["_cell"].to_numpy(), depths), {}
-    for batch in batches:
+    for batch in _slices(batches):
         for cell, rows in _rows_by_cell(batch["_cell"].to_numpy(), batch["id"].to_numpy()).items():
             if cell not in cell_queries:
                 continue
@@ -199,6 +202,13 @@ def _products(
                 )
 
 
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, with batches of wide vectors cut into views of bounded size."""
+    for batch in filter(len, batches):
+        step = max(len(batch) * _DECODED_BYTES // batch["embedding"].nbytes, 1)
+        yield from (batch.slice(start, step) for start in range(0, len(batch), step))
+
+
 def _rows_by_cell(cells: np.ndarray, order_by: np.ndarray) -> dict[int, np.ndarray]:
     """The row numbers of each cell, in ascending order of ``order_by``."""
     order = np.lexsort((order_by, cells))

@@ -12,6 +12,7 @@ from postsift.operators import joins, keyword_search, neighbours, saved_index, s
 from postsift.operators.clause_trees import score_searches
 from postsift.operators.encoders import TokenMeanEncoder
 from postsift.operators.joins import BROADCAST_LIMIT
+from postsift.operators.vector_search import Metric, nearest
 from postsift.plans import indexing, indexing_sql
 from postsift.session import settings, shared_folder
 from postsift.sources.folder import Commit, TableFolder
@@ -130,3 +131,22 @@ def test_the_terms_of_each_file_are_listed_without_sorting_the_postings(at_scale
     ranges = rows(commit.read(saved_index.POSTING_FILES).select("first", "last"))
     assert ranges == [(file[0][0], file[-1][0]) for file in newest_postings(commit)]
     assert "Sort" not in plans[saved_index.POSTING_FILES]
+
+
+@pytest.fixture
+def wide(spark):
+    """One batch of wide vectors, a query, and a metric that refuses to decode many at once."""
+
+    def decode(vectors):
+        assert len(vectors) <= 1500
+        return matrices.as_matrix(vectors)
+
+    vector = "array_repeat(float(id % 2000), 768) AS embedding"
+    query = frame(spark, "query_id bigint, embedding array<float>", [(1, [1.0] * 768)])
+    return spark.range(4000, numPartitions=1).selectExpr("id", vector), query, Metric(decode)
+
+
+def test_wide_vectors_are_searched_a_few_at_a_time(wide):
+    vectors, query, metric = wide
+    best = nearest(vectors, query, 3, metric).select("rank", "id")
+    assert rows(best) == [(1, 1999), (2, 3999), (3, 1998)]
