@@ -12,7 +12,7 @@ from postsift.operators import joins, keyword_search, neighbours, saved_index, s
 from postsift.operators.clause_trees import score_searches
 from postsift.operators.encoders import TokenMeanEncoder
 from postsift.operators.joins import BROADCAST_LIMIT
-from postsift.operators.vector_search import Metric, nearest
+from postsift.operators.vector_search import Metric, all_scores, nearest
 from postsift.plans import indexing, indexing_sql
 from postsift.session import settings, shared_folder
 from postsift.sources.folder import Commit, TableFolder
@@ -150,3 +150,8 @@ def test_wide_vectors_are_searched_a_few_at_a_time(wide):
     vectors, query, metric = wide
     best = nearest(vectors, query, 3, metric).select("rank", "id")
     assert rows(best) == [(1, 1999), (2, 3999), (3, 1998)]
+
+
+def test_wide_vectors_are_all_scored_a_few_at_a_time(wide):
+    scores = all_scores(*wide).select("id", "score")
+    assert rows(scores) == [(n, n % 2000 * 768.0) for n in range(4000)]
