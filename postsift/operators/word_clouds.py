@@ -75,22 +75,33 @@ def fold_spellings(spellings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ``term`` the form that is shown, and ``word`` its commonest spelling.
     """
     forms = spellings.withColumn("form", F.lower("word")).withColumn("stem", _stem(F.col("form")))
-    entry = ["stem", *by]
-    singular = F.col("form") == F.col("stem")
-    marked = forms.withColumn("folds", F.max(singular).over(Window.partitionBy(*entry)) & ~singular)
-    word = F.col("word")
-    respelled = marked.select(
+    entry, word, singular = ["stem", *by], F.col("word"), F.col("form") == F.col("stem")
+    split = forms.select(
         *entry,
-        F.when(F.col("folds"), F.col("stem")).otherwise(F.col("form")).alias("term"),
-        F.when(F.col("folds"), _less_last(word)).otherwise(word).alias("word"),
+        F.when(singular, word).otherwise(_less_last(word)).alias("base"),
+        F.when(~singular, word.endswith("S")).alias("capital_s"),
         "n",
     )
-    return (
-        respelled.groupBy(*entry, "term", "word")
-        .agg(F.sum("n").alias("n"))
-        .groupBy(*entry, "term")
-        .agg(F.min(F.struct(-F.col("n"), "word"))["word"].alias("word"), F.sum("n").alias("freq"))
+    bases = (
+        split.repartition(*entry)
+        .groupBy(*entry, "base")
+        .agg(
+            F.sum("n").alias("n"),
+            F.expr("sum(IF(capital_s, n, 0)) AS capitals"),
+            F.expr("bool_or(capital_s IS NULL) AS has_singular"),
+        )
+    )
+    plural = """struct(-greatest(capitals, n - capitals) AS rarity,
+        concat(base, IF(2 * capitals >= n, 'S', 's')) AS word)"""
+    # Spark sorts these groups. With a hash in front it hardly ever has to compare their texts.
+    entries = bases.groupBy(F.xxhash64(*entry), *entry).agg(
+        F.expr("bool_or(has_singular) AS folds"),
+        F.expr("min(struct(-n, base)).base AS singular"),
+        F.expr(f"min(IF(has_singular, NULL, {plural})).word AS plural"),
+        F.sum("n").alias("freq"),
     )
+    shown = ("IF(folds, stem, concat(stem, 's')) AS term", "IF(folds, singular, plural) AS word")
+    return entries.selectExpr(*entry, *shown, "freq")
 
 
 def word_frequencies(spellings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -150,14 +161,19 @@ def _significant_pairs(entries: DataFrame, by: Sequence[str], threshold: float)
     # both as common, as they can be; in a small cloud even that is too little, so none is joined.
     extremes = ", ".join(_likelihood_ratio("1", count, count) for count in ("1", "most"))
     hopeless = f"IF(2 * most < total, greatest({extremes}) < {threshold - 1e-3}, false)"
-    sizes = sizes.selectExpr(*by, f"struct(total, IF({hopeless}, 2, 1) AS needed) AS cloud")
-    pairs = entries.where(is_pair)
+    sizes = sizes.selectExpr(*by, "total", f"IF({hopeless}, 2, 1) AS needed")
+    # A word is at least as frequent as its pairs, so the same bar leaves out most words too.
     if by:
-        pairs = lookup_join(pairs, sizes, by, count="cloud.total")
+        sizes = measure(sizes)
+        lenient = sizes.narrowed(lambda rows: rows.where("needed = 1"))
+        marked = lookup_join(entries, lenient, by, "left", count="total")
+        kept = checkpoint(marked.where("freq >= ifnull(needed, 2)").select(*entries.columns))
+        pairs = lookup_join(kept.where(is_pair), sizes, by, count="total")
     else:
-        pairs = pairs.withColumn("cloud", sizes.scalar())
-    pairs = pairs.where("freq >= cloud.needed").select("*", "cloud.total")
-    counts = measure(words)
+        marked = entries.withColumn("cloud", sizes.select(F.struct("total", "needed")).scalar())
+        kept = marked.where("freq >= cloud.needed").select("*", "cloud.total")
+        pairs = kept.where(is_pair)
+    counts = measure(kept.where(~is_pair).select(*words.columns))
     for key, place in (("first", 1), ("second", -1)):
         keyed = pairs.withColumn(key, _stem(F.substring_index("term", " ", place)))
         freq = f"{key}_freq"

@@ -13,6 +13,7 @@ from postsift.operators.clause_trees import score_searches
 from postsift.operators.encoders import TokenMeanEncoder
 from postsift.operators.joins import BROADCAST_LIMIT
 from postsift.operators.vector_search import Metric, all_scores, nearest
+from postsift.operators.word_clouds import collocations, count_spellings, fold_spellings
 from postsift.plans import indexing, indexing_sql
 from postsift.session import settings, shared_folder
 from postsift.sources.folder import Commit, TableFolder
@@ -155,3 +156,21 @@ def test_wide_vectors_are_searched_a_few_at_a_time(wide):
 def test_wide_vectors_are_all_scored_a_few_at_a_time(wide):
     scores = all_scores(*wide).select("id", "score")
     assert rows(scores) == [(n, n % 2000 * 768.0) for n in range(4000)]
+
+
+def test_pairs_that_small_clouds_hold_once_are_never_shuffled(spark, salted):
+    texts = [(n, f"a{n} b{n} c{n} d{n}") for n in range(500)]
+    texts += [(-1, text) for n in range(20) for text in ("cover letter", f"w{n}")]
+    posts = frame(spark, "author int, text string", texts)
+    no_stops = frame(spark, "word string", [])
+    with settings(spark, {BROADCAST_LIMIT: "2000"}):
+        found = collocations(count_spellings(posts, no_stops, ["author"]), ["author"])
+    assert rows(found.select("author", "term", "freq")) == [(-1, "cover letter", 20)]
+    assert [table.count() for table in salted] == [1]
+
+
+def test_spellings_fold_without_a_window(spark):
+    counts = dict(TipS=2, Tips=2, tips=1, CVs=3, CVS=1, cvs=2, Job=1, JobS=1, Jobs=1, job=2)
+    folded = fold_spellings(frame(spark, "word string, n bigint", counts.items()))
+    expected = [("cv", "cvs", "CVs", 6), ("job", "job", "Job", 5), ("tip", "tips", "TipS", 5)]
+    assert rows(folded) == expected and "Window" not in plan_of(folded)
