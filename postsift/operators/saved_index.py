@@ -1,8 +1,8 @@
 """Saving an index, adding to it and removing from it.
 
 A small index is partitioned by document: each file of postings covers some documents and is sorted
-by term. Writing it or adding to it shuffles nothing but the term counts, and a search opens every
-file and skips the pages without its terms.
+by term. Writing it or adding to it shuffles no postings, and a search opens every file and skips
+the pages without its terms.
 
 A large index is worth arranging for its searches, at the price of one shuffle of its postings:
 
@@ -14,6 +14,7 @@ A large index is worth arranging for its searches, at the price of one shuffle o
 """
 
 import logging
+import math
 from collections.abc import Callable
 from contextlib import nullcontext
 from functools import cached_property, partial
@@ -45,6 +46,9 @@ TERM_GRAMS = "term_grams"
 ARRANGE_FROM = "spark.postsift.arrangeFromDocuments"
 DEFAULT_ARRANGE_FROM = 2_000_000
 
+# Unless the index is arranged, one task sorts the postings of about this many documents at most.
+DOCUMENTS_PER_SORT = 2**16
+
 # An arranged index has pairs for at most this many words, each in this share of the documents.
 COMMON_WORDS, COMMON_SHARE = 32, 0.05
 
@@ -152,7 +156,7 @@ def add_to_index(commit: Commit, posts: DataFrame, fields: Fields | None = None)
         sort = partial(sorted_in_ranges, keys=_ORDER, merge_small=True)
         saved = commit.append(POSTINGS, sort(documents, derive=invert), _COMPACT, tidy=sort)
     else:
-        saved = commit.append(POSTINGS, _by_term(invert(documents)), tidy=_by_term)
+        saved = commit.append(POSTINGS, _by_term(invert(_in_pieces(documents))), tidy=_by_term)
     counts = commit.merge(TERM_COUNTS, count_terms(_without_pairs(saved)))
     if is_arranged:
         # The newest part is this addition, or else the one that it was just combined into.
@@ -218,7 +222,7 @@ def _with_bit(rows: DataFrame, bitmap: Measured, bit: int) -> DataFrame:
 def _save_by_document(
     commit: Commit, documents: DataFrame, fields: Fields | None, started: float | None
 ) -> None:
-    postings = _inverted(documents, fields, is_timed=started is not None)
+    postings = _inverted(_in_pieces(documents), fields, is_timed=started is not None)
     _save_totals(commit, commit.replace(POSTINGS, _by_term(postings)), _by_term, started)
     commit.facts.update(is_arranged=False, common_words=[])
 
@@ -298,6 +302,13 @@ def _write_documents(write, commit: Commit, posts: DataFrame, first_doc: int) ->
     return saved
 
 
+def _in_pieces(documents: DataFrame) -> DataFrame:
+    """Saved documents in even runs of bounded length, however few or uneven their files are."""
+    pieces = math.ceil(documents.count() / DOCUMENTS_PER_SORT)
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    return documents.repartitionByRange(max(pieces, cores), "doc") if pieces > 1 else documents
+
+
 def _by_term(postings: DataFrame) -> DataFrame:
     return postings.sortWithinPartitions("term")
 

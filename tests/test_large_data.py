@@ -174,3 +174,12 @@ def test_spellings_fold_without_a_window(spark):
     folded = fold_spellings(frame(spark, "word string, n bigint", counts.items()))
     expected = [("cv", "cvs", "CVs", 6), ("job", "job", "Job", 5), ("tip", "tips", "TipS", 5)]
     assert rows(folded) == expected and "Window" not in plan_of(folded)
+
+
+def test_one_large_file_of_documents_is_inverted_by_many_tasks(spark, out, monkeypatch):
+    monkeypatch.setattr(saved_index, "DOCUMENTS_PER_SORT", 20)
+    with TableFolder(spark, out).commit() as commit:
+        posts = frame(spark, SCHEMAS["posts"], POSTS[:200]).coalesce(1)
+        saved_index.save_index(commit, posts, started=0)
+    sizes = [len({doc for _, doc, _ in file}) for file in newest_postings(commit)]
+    assert sum(sizes) == commit.count("progress") == 200 and max(sizes) < 40
