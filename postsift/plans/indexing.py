@@ -63,7 +63,8 @@ def build_lexical_index(
     """Save the positional index in place of any earlier one, and return its postings."""
     index = inputs.saved_post_index(TableFolder(spark, out_dir), data_dir, rebuild=True)
     entries = index.dictionary().select(*TERM_KEY, "df", "n")
-    postings = common_first_join(index.postings, entries, TERM_KEY, count="df")
+    words = index.postings.where(F.col("term") != analysis.WHOLE_FIELD)
+    postings = common_first_join(words, entries, TERM_KEY, count="df")
     return postings.selectExpr(
         *TERM_KEY, "id", "bigint(tf) AS tf", "positions", "bigint(len) AS len", "df", "n"
     )
