@@ -27,6 +27,9 @@ _KEYS_PER_RANGE = 100
 # A task deals out this many bytes of rows at a time.
 _CHUNK_BYTES = 32 * 2**20
 
+# The type of a column that holds the steps between long numbers. No column of Spark's has it.
+_STEPS = pa.uint64()
+
 
 def sorted_in_ranges(
     source: DataFrame,
@@ -51,8 +54,7 @@ def sorted_in_ranges(
 
     def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (block for batch in batches for block in batch["block"]):
-            table = pq.ParquetFile(block.as_buffer()).read(use_threads=False)
-            yield from table.cast(columns).to_batches()
+            yield from _expanded(block.as_buffer()).cast(columns).to_batches()
 
     return (
         rows.mapInArrow(lambda batches: _blocks(batches, cuts), "range int, block binary")
@@ -107,13 +109,19 @@ def _ranges_of(rows: pa.Table, cuts: pa.Table) -> np.ndarray:
 
 
 def _compressed(rows: pa.Table, keys: Sequence[str]) -> bytes:
-    """The rows as Parquet. Long numbers are too various for a dictionary, but often lie close."""
+    """The rows as Parquet. They are in the order of their source, so neighbours are much alike."""
     encodings, repetitive = {}, []
-    for name, kind in zip(rows.column_names, rows.schema.types):
-        if kind == pa.int64():
-            encodings[name] = "DELTA_BINARY_PACKED" if name in keys else "BYTE_STREAM_SPLIT"
+    for place, (name, kind) in enumerate(zip(rows.column_names, rows.schema.types)):
+        path = f"{name}.list.element" if pa.types.is_list(kind) else name
+        if kind == pa.int64() and name in keys:
+            encodings[path] = "DELTA_BINARY_PACKED"
+        elif pa.types.is_integer(kind.value_type if pa.types.is_list(kind) else kind):
+            # Bytes of like significance compress better than the packed codes of a dictionary.
+            encodings[path] = "BYTE_STREAM_SPLIT"
+            if kind == pa.int64() and not rows[name].null_count:
+                rows = rows.set_column(place, name, _steps(rows[name]))
         else:
-            repetitive.append(f"{name}.list.element" if pa.types.is_list(kind) else name)
+            repetitive.append(path)
     sink = pa.BufferOutputStream()
     pq.write_table(
         rows,
@@ -125,3 +133,19 @@ def _compressed(rows: pa.Table, keys: Sequence[str]) -> bytes:
         store_schema=False,
     )
     return sink.getvalue().to_pybytes()
+
+
+def _expanded(block: pa.Buffer) -> pa.Table:
+    """The rows that ``_compressed`` was given."""
+    rows = pq.ParquetFile(block).read(use_threads=False)
+    for place, field in enumerate(rows.schema):
+        if field.type == _STEPS:
+            numbers = rows[place].fill_null(0).to_numpy().cumsum().view(np.int64)
+            rows = rows.set_column(place, field.name, pa.array(numbers))
+    return rows
+
+
+def _steps(numbers: pa.ChunkedArray) -> pa.Array:
+    """Each number less the one before it, modulo 2**64. A repeat is a null, which takes a bit."""
+    steps = np.diff(numbers.to_numpy(), prepend=0).view(np.uint64)
+    return pa.array(steps, _STEPS, mask=steps == 0)

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -183,3 +184,21 @@ def test_one_large_file_of_documents_is_inverted_by_many_tasks(spark, out, monke
         saved_index.save_index(commit, posts, started=0)
     sizes = [len({doc for _, doc, _ in file}) for file in newest_postings(commit)]
     assert sum(sizes) == commit.count("progress") == 200 and max(sizes) < 40
+
+
+def test_an_id_travels_once_for_neighbouring_postings_and_as_a_step_from_the_last():
+    chance = np.random.default_rng(0)
+    ids, docs = 2**60 + chance.integers(2**24, size=5000).cumsum(), np.arange(5000)
+    docs = docs.repeat(chance.integers(1, 4, 5000))
+    postings = pa.table({"doc": docs, "id": ids[docs]})
+    block = sorting._compressed(postings, ["doc"])
+    assert len(block) < 4.2 * len(ids)
+    assert sorting._expanded(pa.py_buffer(block)).equals(postings)
+
+
+@pytest.mark.parametrize("ids", [[0, 0, 2**63 - 1, -(2**63), -(2**63), -1, 0], [5, None, None, 5]])
+def test_sorting_in_ranges_returns_extreme_and_missing_numbers_unchanged(spark, ids):
+    given = [("a", n, id, [None, [], [n, None]][n % 3]) for n, id in enumerate(ids * 9)]
+    table = frame(spark, "term string, doc bigint, id bigint, positions array<int>", given)
+    ordered = sorting.sorted_in_ranges(table.coalesce(1), ["term", "doc"])
+    assert [tuple(row) for row in ordered.collect()] == given
