@@ -63,6 +63,13 @@ _COMPACT = {
     "parquet.enable.dictionary#id": "false",
 }
 
+# Nor do terms within a gram. They are in order, so each is stored as what it adds to the last.
+_FRONT_CODED = {
+    **_COMPACT,
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary#term": "false",
+}
+
 
 class SavedIndex(Index):
     """The index in a folder at one moment. A search lists and opens only the files it needs."""
@@ -162,7 +169,7 @@ def add_to_index(commit: Commit, posts: DataFrame, fields: Fields | None = None)
         # The newest part is this addition, or else the one that it was just combined into.
         commit.append(POSTING_FILES, _file_ranges(commit.read_parts(POSTINGS, slice(-1, None))))
         grams = _grams(counts).sortWithinPartitions("gram")
-        commit.append(TERM_GRAMS, grams, _COMPACT, tidy=_by_gram)
+        commit.append(TERM_GRAMS, grams, _FRONT_CODED, tidy=_by_gram)
     log.info("the index now holds %d documents", commit.count(DOCUMENTS))
 
 
@@ -275,7 +282,7 @@ def _save_directories(commit: Commit) -> None:
     side_by_side(
         commit.spark,
         lambda: commit.replace(POSTING_FILES, _file_ranges(commit.read(POSTINGS))),
-        lambda: commit.replace(TERM_GRAMS, grams, _COMPACT),
+        lambda: commit.replace(TERM_GRAMS, grams, _FRONT_CODED),
     )
 
 

@@ -115,6 +115,8 @@ def _compressed(rows: pa.Table, keys: Sequence[str]) -> bytes:
         path = f"{name}.list.element" if pa.types.is_list(kind) else name
         if kind == pa.int64() and name in keys:
             encodings[path] = "DELTA_BINARY_PACKED"
+        elif kind == pa.string() and name in keys[1:]:
+            encodings[path] = "DELTA_BYTE_ARRAY"
         elif pa.types.is_integer(kind.value_type if pa.types.is_list(kind) else kind):
             # Bytes of like significance compress better than the packed codes of a dictionary.
             encodings[path] = "BYTE_STREAM_SPLIT"

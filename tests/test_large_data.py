@@ -20,7 +20,7 @@ from postsift.session import settings, shared_folder
 from postsift.sources.folder import Commit, TableFolder
 from postsift.sources.tables import SCHEMAS
 from tests.support import assert_agrees_with_sql, assert_same_rows, frame, plan_of, rows
-from tests.test_pruning import POSTS, typed
+from tests.test_pruning import POSTS, SMALL_PAGES, typed
 from tests.test_scaling import largest_partition, shuffle_keys
 from tests.test_vectors import share_as_good_as_exact
 
@@ -202,3 +202,14 @@ def test_sorting_in_ranges_returns_extreme_and_missing_numbers_unchanged(spark,
     table = frame(spark, "term string, doc bigint, id bigint, positions array<int>", given)
     ordered = sorting.sorted_in_ranges(table.coalesce(1), ["term", "doc"])
     assert [tuple(row) for row in ordered.collect()] == given
+
+
+def test_the_terms_of_a_gram_are_stored_without_their_shared_starts(at_scale, out):
+    words = [f"{ending}{n * 7919 % 1000}" for n in range(300) for ending in ("job", "職")]
+    posts = frame(at_scale, SCHEMAS["posts"], [{"id": 1, "text": " ".join(words)}])
+    with settings(at_scale, SMALL_PAGES), TableFolder(at_scale, out).commit() as commit:
+        grams = saved_index.save_index(commit, posts).grams()
+    for file in Path(commit.paths(saved_index.TERM_GRAMS)[0]).glob("*.parquet"):
+        assert "DELTA_BYTE_ARRAY" in pq.read_metadata(file).row_group(0).column(2).encodings
+    found = grams.where("gram IN ('b7', '職41')").select("term")
+    assert rows(found) == sorted((word,) for word in words if "b7" in word or "職41" in word)
