@@ -122,15 +122,18 @@ def save_index(
     fields: Fields | None = None,
     meanwhile: Callable[[Commit], object] | None = None,
     started: float | None = None,
+    arranged_next: bool = False,
 ) -> SavedIndex:
     """Index every row of ``posts`` and store all its columns, in place of any earlier index.
 
     ``meanwhile`` may derive further tables from the saved documents while the postings are made.
     With ``started``, a Unix time, a CSV tells after how many seconds each document was inverted.
+    A caller that goes on to ``arrange_index`` says ``arranged_next``, so the sort is made once.
     """
     documents = _write_documents(commit.replace, commit, posts, first_doc=0)
     large = int(commit.spark.conf.get(ARRANGE_FROM, str(DEFAULT_ARRANGE_FROM)))
-    save = _save_arranged if commit.count(DOCUMENTS) >= large else _save_by_document
+    is_due = commit.count(DOCUMENTS) >= large and not arranged_next
+    save = _save_arranged if is_due else _save_by_document
     steps = [lambda: save(commit, documents, fields, started)]
     if meanwhile:
         steps.append(lambda: meanwhile(commit))

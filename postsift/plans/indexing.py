@@ -101,7 +101,7 @@ def arrange_lexical_index(
     through its pairs with other words.
     """
     folder = TableFolder(spark, out_dir)
-    inputs.saved_post_index(folder, data_dir)
+    inputs.saved_post_index(folder, data_dir, arranged_next=True)
     with folder.commit() as commit:
         index = saved_index.arrange_index(commit)
     is_paired = F.expr(is_one_of("term", index.common_words)).alias("is_paired")

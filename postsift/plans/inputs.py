@@ -35,6 +35,7 @@ def saved_post_index(
     rebuild: bool = False,
     meanwhile: Callable[[Commit], object] | None = None,
     fields: Fields | None = None,
+    arranged_next: bool = False,
 ) -> Index:
     """The index in ``folder``, built from ``posts`` if there is none or a new one is asked for."""
     if rebuild or not folder.has(saved_index.POSTINGS):
@@ -42,7 +43,7 @@ def saved_post_index(
         # Only posts that are added later from the feed have a delivery.
         posts = posts.selectExpr("*", "bigint(NULL) AS delivery_id")
         with folder.commit() as commit:
-            saved_index.save_index(commit, posts, fields, meanwhile)
+            saved_index.save_index(commit, posts, fields, meanwhile, arranged_next=arranged_next)
     return saved_index.load_index(folder)
 
 

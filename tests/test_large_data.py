@@ -213,3 +213,17 @@ def test_the_terms_of_a_gram_are_stored_without_their_shared_starts(at_scale, ou
         assert "DELTA_BYTE_ARRAY" in pq.read_metadata(file).row_group(0).column(2).encodings
     found = grams.where("gram IN ('b7', '職41')").select("term")
     assert rows(found) == sorted((word,) for word in words if "b7" in word or "職41" in word)
+
+
+def test_a_large_index_that_is_built_to_be_arranged_is_sorted_once(
+    at_scale, data, out, monkeypatch
+):
+    data.add("posts", POSTS[:100])
+    sorts, sort = [], saved_index.sorted_in_ranges
+    monkeypatch.setattr(
+        saved_index, "sorted_in_ranges", lambda *args: sorts.append(args[1]) or sort(*args)
+    )
+    ceilings = indexing.arrange_lexical_index(at_scale, data.path, out_dir=out)
+    assert [list(keys) for keys in sorts] == [["term", "doc"], ["gram", "term"]]
+    assert saved_index.load_index(TableFolder(at_scale, out)).is_arranged
+    assert assert_agrees_with_sql(ceilings, data.path, indexing_sql.SCORE_CEILINGS) > 100
