@@ -1,5 +1,6 @@
 """The job that measures the search engines against each other."""
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +16,13 @@ from postsift.operators.saved_index import save_index
 from postsift.operators.vector_search import nearest
 from postsift.operators.word_matching import having_any_word
 from postsift.plans import inputs
-from postsift.session import side_by_side
+from postsift.session import shuffle_partitions, side_by_side
 from postsift.sources.folder import TableFolder
 from postsift.sources.tables import read_table
 
+# About the most distinct posts that one task holds while it drops their copies.
+POSTS_PER_TASK = 2**18
+
 
 def evaluate_search_quality(
     spark: SparkSession, data_dir: str, *, k: int = 10, encoder: Encoder | None = None
@@ -31,7 +35,7 @@ def evaluate_search_quality(
     """
     encoder = encoder or inputs.token_encoder(spark, data_dir)
     queries = inputs.saved_query_texts(spark, data_dir)
-    distinct = read_table(spark, data_dir, "posts").select("id", "text", "hashtags").distinct()
+    distinct = _without_copies(read_table(spark, data_dir, "posts"), "id", "text", "hashtags")
     labelled = distinct.select(
         "id",
         blank_hashtags(F.coalesce("text", F.lit(""))).alias("text"),
@@ -59,3 +63,11 @@ def evaluate_search_quality(
     totals = relevant.groupBy("query_id").agg(F.count("*").alias("n_relevant"))
     lists = totals.withColumn("engine", F.explode(F.lit(list(engines))))
     return ranking_quality(lists, found, ["query_id", "engine"], k)
+
+
+def _without_copies(posts: DataFrame, *columns: str) -> DataFrame:
+    """The distinct rows of these columns, found by tasks that grow in number with the posts."""
+    rows, tasks = posts.select(*columns), math.ceil(posts.count() / POSTS_PER_TASK)
+    if tasks > shuffle_partitions(posts.sparkSession):
+        rows = rows.repartition(tasks, *columns)
+    return rows.distinct()

@@ -15,7 +15,7 @@ from postsift.operators.encoders import TokenMeanEncoder
 from postsift.operators.joins import BROADCAST_LIMIT
 from postsift.operators.vector_search import Metric, all_scores, nearest
 from postsift.operators.word_clouds import collocations, count_spellings, fold_spellings
-from postsift.plans import indexing, indexing_sql
+from postsift.plans import evaluation, evaluation_sql, indexing, indexing_sql
 from postsift.session import settings, shared_folder
 from postsift.sources.folder import Commit, TableFolder
 from postsift.sources.tables import SCHEMAS
@@ -227,3 +227,17 @@ def test_a_large_index_that_is_built_to_be_arranged_is_sorted_once(
     assert [list(keys) for keys in sorts] == [["term", "doc"], ["gram", "term"]]
     assert saved_index.load_index(TableFolder(at_scale, out)).is_arranged
     assert assert_agrees_with_sql(ceilings, data.path, indexing_sql.SCORE_CEILINGS) > 100
+
+
+def test_more_posts_to_evaluate_are_freed_of_copies_by_more_tasks(spark, data, monkeypatch):
+    data.add("posts", POSTS[:300] + POSTS[:40])
+    data.add("saved_queries", [{"query_id": 1, "query_text": "w1 the"}])
+    data.add("token_vectors", [{"token": "the", "embedding": [1.0] * 32}])
+    indexed, save = [], evaluation.save_index
+    monkeypatch.setattr(evaluation, "POSTS_PER_TASK", 30)
+    monkeypatch.setattr(
+        evaluation, "save_index", lambda *args: indexed.append(args[1]) or save(*args)
+    )
+    quality = evaluation.evaluate_search_quality(spark, data.path)
+    assert largest_partition(indexed[0]) < 60 and indexed[0].count() == 300
+    assert assert_agrees_with_sql(quality, data.path, evaluation_sql.SEARCH_QUALITY) == 3
