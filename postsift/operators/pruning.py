@@ -17,7 +17,7 @@ from postsift.functions.scoring import Similarity
 from postsift.operators.bloom import bloom_semi_join
 from postsift.operators.index import STATISTICS, TERM_KEY
 from postsift.operators.joins import Measured, lookup_join, measure
-from postsift.operators.ranking import SCORE_SCALE, top_k
+from postsift.operators.ranking import SCORE_SCALE
 
 # The rows of a Parquet page. A long filter pays only if there are more pages than candidates.
 _PAGE_ROWS = 20_000
@@ -91,8 +91,11 @@ def _kth_best(postings: DataFrame, lists: DataFrame, k: int, score: Column) -> D
     is_seed = is_first(F.asc("df")) | is_first(F.desc("ceiling"))
     seeds = lists.where(F.col("df") >= k).withColumn("is_seed", is_seed).where("is_seed")
     found = lookup_join(postings, seeds.select(*TERM_KEY, *STATISTICS).distinct(), TERM_KEY)
-    best = top_k(found.select(*TERM_KEY, score.alias("kth")), TERM_KEY, [F.desc("kth")], k)
-    return best.where(F.col("rank") == k).drop("rank")
+    # A term has few different scores however common it is, so they are counted and not sorted.
+    counts = found.groupBy(*TERM_KEY, score.alias("kth")).count()
+    as_good = F.sum("count").over(Window.partitionBy(*TERM_KEY).orderBy(F.desc("kth")))
+    reached = counts.withColumn("as_good", as_good).where(F.col("as_good") >= k)
+    return reached.groupBy(*TERM_KEY).agg(F.max("kth").alias("kth"))
 
 
 def _with_shares(lists: DataFrame) -> DataFrame:

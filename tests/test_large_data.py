@@ -6,10 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from postsift.functions import matrices
 from postsift.operators import index as index_module
-from postsift.operators import joins, keyword_search, neighbours, saved_index, sorting
+from postsift.operators import joins, keyword_search, neighbours, pruning, saved_index, sorting
 from postsift.operators.clause_trees import score_searches
 from postsift.operators.encoders import TokenMeanEncoder
 from postsift.operators.joins import BROADCAST_LIMIT
@@ -241,3 +242,14 @@ def test_more_posts_to_evaluate_are_freed_of_copies_by_more_tasks(spark, data, m
     quality = evaluation.evaluate_search_quality(spark, data.path)
     assert largest_partition(indexed[0]) < 60 and indexed[0].count() == 300
     assert assert_agrees_with_sql(quality, data.path, evaluation_sql.SEARCH_QUALITY) == 3
+
+
+@pytest.mark.parametrize("k, kth", [(1, 9), (100, 9), (101, 8), (1000, 0)])
+def test_the_threshold_of_a_common_word_is_found_without_sorting_its_postings(spark, k, kth):
+    postings = spark.range(1000).selectExpr("'text' AS field", "'job' AS term", "id % 10 AS tf")
+    lists = postings.limit(1).selectExpr("field", "term", "1 AS query_id", "1.0 AS ceiling")
+    lists = lists.withColumns({name: F.lit(1000) for name in index_module.STATISTICS})
+    found = pruning._kth_best(postings, lists, k, F.col("tf"))
+    before_the_shuffle = plan_of(found).partition("Exchange hashpartitioning")[2]
+    assert "partial_count" in before_the_shuffle and "Sort" not in before_the_shuffle
+    assert rows(found) == [("text", "job", kth)]
