@@ -1,11 +1,12 @@
 """From posts to tokens and postings. Nothing here shuffles the posts."""
 
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postsift.functions.literals import MAX_FILTER_KEYS, is_one_of
+from postsift.functions.binding import computed_once
+from postsift.functions.literals import MAX_FILTER_KEYS, is_one_of, text_array
 from postsift.functions.text import format_hashtags, standard_tokens
 
 # Each searchable field, with the expression that gives its tokens.
@@ -19,6 +20,11 @@ WHOLE_FIELD = ""
 # No analyzer leaves this in a token, so two neighbouring words joined by it can be a term too.
 PAIR_JOINT = "\x1f"
 
+# A token's neighbours are one number: that of the word before it times this, plus that of the next.
+NEIGHBOUR_BASE = 256
+
+_FIELD = ("field", "doc", "id", "size(tokens) AS len")
+
 
 def post_fields(analyzer: Callable[[Column], Column] = standard_tokens) -> dict[str, Column]:
     """The two searchable fields of a post. An analyzer turns a text into an array of tokens."""
@@ -49,25 +55,48 @@ def build_postings(
     A field's tokens are sorted inside its own row and cut into runs of equal terms, so no
     ``groupBy`` is needed. ``only`` restricts the terms; lengths and positions count all tokens.
     """
-    tokens = field_tokens(documents, "doc", "id", fields=fields)
+    tokens = field_tokens(documents, "doc", "id", fields=fields).selectExpr(
+        *_FIELD,
+        f"concat(array('{WHOLE_FIELD}'), tokens) AS term",
+        "sequence(-1, size(tokens) - 1) AS pos",
+    )
     if only is None:
         return _inverted(tokens)
     return _inverted(tokens, is_one_of("token.term", [WHOLE_FIELD, *only], MAX_FILTER_KEYS))
 
 
-def build_pair_postings(
-    documents: DataFrame, common_words: Collection[str], fields: Fields | None = None
+def build_phrase_postings(
+    documents: DataFrame, common_words: Sequence[str], fields: Fields | None = None
 ) -> DataFrame:
-    """Postings for all pairs of neighbouring words of which at least one is a common word.
+    """``build_postings``, and what finds a phrase without the postings of its common words.
 
-    A pair stands where its first word does. It is far rarer than the common word, so a phrase can
-    be found without reading that word's own postings (Williams and others, 2004).
+    Two common words in a row get a posting as a pair, which stands where the first does and is far
+    rarer than either (Williams and others, 2004). Any other word tells in ``neighbours`` which
+    common words stand beside each of its positions, or has a null there if none ever does.
     """
-    is_common = (is_one_of(word, common_words) for word in ("word", "get(tokens, at + 1)"))
-    pair = f"IF({' OR '.join(is_common)}, concat(word, '{PAIR_JOINT}', get(tokens, at + 1)), NULL)"
-    tokens = field_tokens(documents, "doc", "id", fields=fields)
-    pairs = tokens.withColumn("tokens", F.expr(f"transform(tokens, (word, at) -> {pair})"))
-    return _inverted(pairs, "token.term IS NOT NULL").where(F.col("term") != WHOLE_FIELD)
+    numbers = F.transform("tokens", lambda word: common_number(common_words, word))
+    before, after = (f"ifnull(get(numbers, at {step}), 0)" for step in ("- 1", "+ 1"))
+    joined = f"concat(tokens[at], '{PAIR_JOINT}', get(tokens, at + 1))"
+    pairs = f"transform(numbers, (own, at) -> IF(own > 0 AND {after} > 0, {joined}, NULL))"
+    beside = f"IF(own > 0, 0, {before} * {NEIGHBOUR_BASE} + {after})"
+    tokens = (
+        field_tokens(documents, "doc", "id", fields=fields)
+        .select("*", computed_once(numbers=numbers))
+        .selectExpr(
+            *_FIELD,
+            f"concat(array('{WHOLE_FIELD}'), tokens, {pairs}) AS term",
+            "concat(sequence(-1, size(tokens) - 1), sequence(0, size(tokens))) AS pos",
+            f"concat(array(0), transform(numbers, (own, at) -> {beside})) AS neighbours",
+        )
+    )
+    postings = _inverted(tokens, "token.term IS NOT NULL", ["neighbours"])
+    telling = F.when(F.array_max("neighbours") > 0, F.col("neighbours"))
+    return postings.withColumn("neighbours", telling)
+
+
+def common_number(common_words: Sequence[str], word: Column) -> Column:
+    """A word's place among fewer than ``NEIGHBOUR_BASE`` common ones, from 1, or else 0."""
+    return F.array_position(text_array(common_words), word).cast("int")
 
 
 def count_terms(postings: DataFrame) -> DataFrame:
@@ -90,25 +119,22 @@ def count_holders(documents: DataFrame, fields: Fields | None = None) -> DataFra
     return held.groupBy("field", "term").agg(F.count("*").alias("df"))
 
 
-def _inverted(tokens: DataFrame, wanted: str | None = None) -> DataFrame:
-    """The postings of ``field_tokens``, or of each ``token`` there that is ``wanted``."""
-    placed = "arrays_zip(term, pos)"
+def _inverted(tokens: DataFrame, wanted: str | None = None, more: Sequence[str] = ()) -> DataFrame:
+    """The postings of the lists ``term`` and ``pos``, or of each ``wanted`` ``token`` in them.
+
+    ``more`` names further lists with one entry per token, which are cut up like the positions.
+    """
+    lists = ", ".join(["term", "pos", *more])
+    placed = f"arrays_zip({lists})"
     if wanted:
         placed = f"filter({placed}, token -> {wanted})"
     return (
-        tokens.selectExpr(
-            "field",
-            "doc",
-            "id",
-            "size(tokens) AS len",
-            f"concat(array('{WHOLE_FIELD}'), tokens) AS term",
-            "sequence(-1, size(tokens) - 1) AS pos",
-        )
-        .selectExpr("* EXCEPT (term, pos)", f"sort_array({placed}) AS sorted")
+        tokens.selectExpr(f"* EXCEPT ({lists})", f"sort_array({placed}) AS sorted")
         .selectExpr(
             "* EXCEPT (sorted)",
             "sorted.term AS terms",
             "sorted.pos AS places",
+            *(f"sorted.{name} AS {name}" for name in more),
             """filter(sequence(0, size(sorted)),
                       i -> NOT get(sorted, i).term <=> get(sorted, i - 1).term) AS cuts""",
         )
@@ -121,5 +147,6 @@ def _inverted(tokens: DataFrame, wanted: str | None = None) -> DataFrame:
             "IF(run = 0, len, stop - cuts[run]) AS tf",
             "len",
             "IF(run = 0, NULL, slice(places, cuts[run] + 1, stop - cuts[run])) AS positions",
+            *(f"slice({name}, cuts[run] + 1, stop - cuts[run]) AS {name}" for name in more),
         )
     )

@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 from postsift.functions import patterns
 from postsift.functions.binding import computed_once
 from postsift.functions.edits import MAX_EDITS
-from postsift.functions.literals import text_array
 from postsift.functions.proximity import phrase_frequency, sloppy_frequency
 from postsift.functions.scoring import idf, tfidf
 from postsift.functions.text import standard_tokens
 from postsift.operators import dictionary, pruning
-from postsift.operators.analysis import PAIR_JOINT, WHOLE_FIELD
+from postsift.operators.analysis import NEIGHBOUR_BASE, PAIR_JOINT, WHOLE_FIELD, common_number
 from postsift.operators.index import Index, Pruner, by_document
 from postsift.operators.joins import Measured, measure
 from postsift.operators.keyword_search import FIELD_WEIGHTS, Weights, weight_of
@@ -85,8 +84,7 @@ def score_leaves(
     if kinds & POSITIONAL_KINDS:
         words = _of_kinds(matches, POSITIONAL_KINDS)
         if index.common_words:
-            moved = F.expr("IF(ends_pair, transform(positions, at -> at + 1), positions)")
-            words = words.withColumn("positions", moved)
+            words = _at_own_positions(words)
         phrases = _phrase_scores(words, "near" in kinds)
         # Spark forgets the partitioning after a Python step, and would shuffle all other matches.
         scored.append(by_document(phrases, partitions) if "near" in kinds else phrases)
@@ -153,17 +151,37 @@ def _token_probes(leaves: DataFrame, common_words: Sequence[str]) -> DataFrame:
 
 
 def _with_pairs(probes: DataFrame, common_words: Sequence[str]) -> DataFrame:
-    """Give each common word of an exact phrase a ``pair`` with a neighbour, at best a rare one."""
+    """Give each common word of an exact phrase a ``pair`` with a neighbour, at best a rare one.
+
+    A rare neighbour's own postings serve as the pair's, and have the word as their ``neighbour``.
+    """
 
     def is_common(word: Column) -> Column:
-        return F.array_contains(text_array(common_words), word)
+        return common_number(common_words, word) > 0
 
     before, term, after = (F.get("tokens", F.col("word") + step) for step in (-1, 0, 1))
     is_paired = F.expr("positional AND slop = 0 AND words > 1") & is_common(term)
     looks_back = after.isNull() | (before.isNotNull() & is_common(after))
     words = F.when(looks_back, F.array(before, term)).otherwise(F.array(term, after))
-    pair = F.when(is_paired, F.array_join(words, PAIR_JOINT))
-    return probes.withColumns({"pair": pair, "ends_pair": is_paired & looks_back})
+    other = F.when(looks_back, before).otherwise(after)
+    pair = F.when(is_common(other), F.array_join(words, PAIR_JOINT)).otherwise(other)
+    return probes.withColumns(
+        {
+            "pair": F.when(is_paired, pair),
+            "ends_pair": is_paired & looks_back,
+            "neighbour": F.when(is_paired & ~is_common(other), common_number(common_words, term)),
+        }
+    )
+
+
+def _at_own_positions(words: DataFrame) -> DataFrame:
+    """Matches of the words of phrases, where those found through a pair get their own positions."""
+    sides = f"get(neighbours, n) % {NEIGHBOUR_BASE}, get(neighbours, n) DIV {NEIGHBOUR_BASE}"
+    beside = f"filter(positions, (at, n) -> IF(ends_pair, {sides}) = neighbour)"
+    own = f"""CASE WHEN neighbour > 0 THEN transform({beside}, at -> at + IF(ends_pair, 1, -1))
+                   WHEN ends_pair THEN transform(positions, at -> at + 1)
+                   ELSE positions END"""
+    return words.withColumn("positions", F.expr(own)).where("size(positions) > 0")
 
 
 def _range_probes(vocabulary: DataFrame, leaves: DataFrame) -> DataFrame:

@@ -84,7 +84,8 @@ class Index(ABC):
         ``prune`` first says which of them are needed, and the tasks grow in number with them.
 
         ``positions`` may be null unless the probe is marked in a boolean column ``positional``. A
-        probe that names a ``pair`` gets that pair's postings, with the statistics of its own term.
+        probe that names a ``pair``, or another word, gets the postings of that, with the statistics
+        of its own term. If there are ``common_words``, ``neighbours`` come with the positions.
         """
         for name, default in (("positional", "false"), ("pair", "string(NULL)")):
             if name not in probes.columns:
@@ -218,7 +219,8 @@ def _listed(probes: DataFrame) -> DataFrame:
 
 
 def _keep_positions(postings: DataFrame, condition: str) -> DataFrame:
-    return postings.withColumn("positions", F.expr(f"IF({condition}, positions, NULL)"))
+    lists = (name for name in ("positions", "neighbours") if name in postings.columns)
+    return postings.withColumns({name: F.expr(f"IF({condition}, {name}, NULL)") for name in lists})
 
 
 def by_document(rows: DataFrame, partitions: int | None = None) -> DataFrame:

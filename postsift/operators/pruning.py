@@ -115,10 +115,13 @@ def _with_shares(lists: DataFrame) -> DataFrame:
 def _anchors(probes: DataFrame) -> DataFrame:
     """The probes of which every match of their clause has one: of a phrase, its rarest word."""
     columns = ["search_id", "cover", *TERM_KEY, "df"]
+    # A word that is found in a neighbour's postings does not tell how many those are.
+    is_counted = F.isnull("neighbour") if "neighbour" in probes.columns else F.lit(True)
+    rarest = F.min(F.when(is_counted, F.struct("df", "term")))
     phrases = (
         probes.where("positional")
         .groupBy("search_id", "cover", "clause_id", "field", "words")
-        .agg(F.min(F.struct("df", "term")).alias("rarest"), F.count("*").alias("known"))
+        .agg(rarest.alias("rarest"), F.count("*").alias("known"))
         .where("known = words")
         .select("*", "rarest.*")
     )

@@ -9,13 +9,14 @@ A large index is worth arranging for its searches, at the price of one shuffle o
 - The postings are sorted by term and document across all files, and the table ``posting_files``
   tells each file's range of terms. A rare term lies in one file, and a common one fills many.
   Each addition is sorted and listed in the same way, so it costs a rare term one more file.
-- The commonest words also get postings for their pairs with their neighbours, for phrases.
+- For phrases, the commonest words get postings for their pairs with each other, and the postings
+  of all other words tell which of the commonest stand beside them.
 - The table ``term_grams`` lists the terms by their short pieces, for patterns.
 """
 
 import logging
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from functools import cached_property, partial
 
@@ -31,7 +32,7 @@ from postsift.operators.joins import Measured, lookup_join, measure
 from postsift.operators.progress import current_time, save_progress
 from postsift.operators.sorting import sorted_in_ranges
 from postsift.session import files_apart, shuffle_partitions, side_by_side
-from postsift.sources.folder import PARQUET, Commit, Snapshot
+from postsift.sources.folder import PARQUET, ZSTD_PARQUET, Commit, Snapshot
 from postsift.sources.keyed_table import KeyedTable
 
 log = logging.getLogger(__name__)
@@ -52,13 +53,15 @@ DOCUMENTS_PER_SORT = 2**16
 # An arranged index has pairs for at most this many words, each in this share of the documents.
 COMMON_WORDS, COMMON_SHARE = 32, 0.05
 
+# The fact that lists those words. An index without it finds phrases by their single words.
+_NUMBERED = "numbered_words"
+
 _POSTING = "field string, term string, doc bigint, id bigint, tf int, len int, positions array<int>"
 _ORDER = ("term", "doc")
 
 # The sorted tables of an arranged index. Documents hardly repeat within a page of one term.
 _COMPACT = {
-    **PARQUET,
-    "compression": "zstd",
+    **ZSTD_PARQUET,
     "parquet.enable.dictionary#doc": "false",
     "parquet.enable.dictionary#id": "false",
 }
@@ -79,12 +82,12 @@ class SavedIndex(Index):
         self.documents = tables.read(DOCUMENTS)
         self.term_counts = tables.read(TERM_COUNTS.name)
         self.is_arranged = tables.facts.get("is_arranged", False)
-        self.common_words = tables.facts.get("common_words", [])
+        self.common_words = tables.facts.get(_NUMBERED, [])
 
     @cached_property
     def postings(self) -> DataFrame:
         every = self._postings_of(None)
-        return _without_pairs(every) if self.common_words else every
+        return _without_pairs(every).drop("neighbours") if self.is_arranged else every
 
     def grams(self) -> DataFrame:
         if not self.is_arranged:
@@ -96,7 +99,8 @@ class SavedIndex(Index):
         paths = self._tables.paths(POSTINGS)
         if self.is_arranged and terms is not None:
             paths = self._files_holding(sorted(terms))
-        postings = self._tables.spark.read.schema(_POSTING).parquet(*paths)
+        schema = f"{_POSTING}, neighbours array<int>" if self.common_words else _POSTING
+        postings = self._tables.spark.read.schema(schema).parquet(*paths)
         return postings if terms is None else postings.where(is_one_of("term", terms))
 
     def _files_holding(self, terms: list[str]) -> list[str]:
@@ -155,13 +159,7 @@ def add_to_index(commit: Commit, posts: DataFrame, fields: Fields | None = None)
     """Index more posts without reading the old ones."""
     documents = _write_documents(commit.append, commit, posts, commit.facts.get("next_doc", 0))
     is_arranged = commit.facts.get("is_arranged", False)
-
-    def invert(rows: DataFrame) -> DataFrame:
-        postings = build_postings(rows, fields)
-        if common_words := commit.facts.get("common_words"):
-            return postings.union(analysis.build_pair_postings(rows, common_words, fields))
-        return postings
-
+    invert = partial(_inverted, fields=fields, common_words=commit.facts.get(_NUMBERED, []))
     if is_arranged:
         sort = partial(sorted_in_ranges, keys=_ORDER, merge_small=True)
         saved = commit.append(POSTINGS, sort(documents, derive=invert), _COMPACT, tidy=sort)
@@ -189,7 +187,7 @@ def remove_from_index(commit: Commit, documents: DataFrame) -> int:
     negated = lost.withColumns({"df": -F.col("df"), "cf": -F.col("cf")})
     # The maxima stay as they were, and still bound what is left.
     counts = TERM_COUNTS.combine(index.term_counts.unionByName(negated))
-    every = commit.read(POSTINGS).select(*index.postings.columns)
+    every = commit.read(POSTINGS).drop("at")
     # Files whose ranges do not overlap stay arranged if each is filtered on its own.
     in_place = index.is_arranged and gone.is_small and len(commit.paths(POSTINGS)) == 1
     if in_place:
@@ -234,29 +232,33 @@ def _save_by_document(
 ) -> None:
     postings = _inverted(_in_pieces(documents), fields, is_timed=started is not None)
     _save_totals(commit, commit.replace(POSTINGS, _by_term(postings)), _by_term, started)
-    commit.facts.update(is_arranged=False, common_words=[])
+    commit.facts.update({"is_arranged": False, _NUMBERED: []})
 
 
 def _save_arranged(
     commit: Commit, documents: DataFrame, fields: Fields | None, started: float | None
 ) -> None:
     common_words = _common_words(analysis.count_holders(documents, fields), commit.count(DOCUMENTS))
-
-    def words_and_pairs(rows: DataFrame) -> DataFrame:
-        words = _inverted(rows, fields, is_timed=started is not None)
-        pairs = analysis.build_pair_postings(rows, common_words, fields)
-        return words.unionByName(pairs, allowMissingColumns=True)
-
-    saved = commit.replace(POSTINGS, sorted_in_ranges(documents, _ORDER, words_and_pairs), _COMPACT)
+    is_timed = started is not None
+    invert = partial(_inverted, fields=fields, common_words=common_words, is_timed=is_timed)
+    saved = commit.replace(POSTINGS, sorted_in_ranges(documents, _ORDER, invert), _COMPACT)
     _save_totals(commit, _without_pairs(saved), lambda counts: _in_ranges(counts, "term"), started)
     _save_directories(commit)
-    commit.facts.update(is_arranged=True, common_words=common_words)
+    commit.facts.update({"is_arranged": True, _NUMBERED: common_words})
 
 
-def _inverted(documents: DataFrame, fields: Fields | None, is_timed: bool) -> DataFrame:
+def _inverted(
+    documents: DataFrame,
+    fields: Fields | None,
+    common_words: Sequence[str] = (),
+    is_timed: bool = False,
+) -> DataFrame:
     """The postings. If they are timed, one of each document tells ``at`` what time it was made."""
     fields = fields or analysis.post_fields()
-    postings = build_postings(documents, fields)
+    if common_words:
+        postings = analysis.build_phrase_postings(documents, common_words, fields)
+    else:
+        postings = build_postings(documents, fields)
     is_one = (F.col("term") == WHOLE_FIELD) & (F.col("field") == [*fields][-1])
     return postings.withColumn("at", F.when(is_one, current_time())) if is_timed else postings
 
@@ -307,7 +309,8 @@ def _write_documents(write, commit: Commit, posts: DataFrame, first_doc: int) ->
     """Number and save the posts. Postings come from the saved rows, whose numbers are final."""
     seen = Observation()
     numbered = posts.withColumn("doc", F.monotonically_increasing_id() + first_doc)
-    saved = write(DOCUMENTS, numbered.observe(seen, (F.max("doc") + 1).alias("next_doc")))
+    observed = numbered.observe(seen, (F.max("doc") + 1).alias("next_doc"))
+    saved = write(DOCUMENTS, observed, ZSTD_PARQUET)
     commit.facts["next_doc"] = seen.get["next_doc"] or first_doc
     return saved
 

@@ -90,7 +90,7 @@ def _end_to_end(records: DataFrame, scratch: str) -> tuple[DataFrame, int]:
     size = F.octet_length("record") + len(",\n")
     within = F.arrow_udf(running_total, "bigint").asNondeterministic()(size)
     counted = records.withColumns({"within": within, "task": F.spark_partition_id()})
-    counted = written(counted, scratch)
+    counted = written(counted, scratch, compression="zstd")
     tasks = counted.groupBy("task").agg(F.max("within").alias("size"))
     tasks = measure(number_rows(tasks, ["task"], accumulate="size"), total="sum(size)")
     stop = F.col("running_total") - F.col("size") + F.col("within")

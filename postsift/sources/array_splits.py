@@ -99,7 +99,8 @@ def _runs(stretches: DataFrame, scratch: str) -> Runs:
     described = keyed.mapInArrow(lambda batches: _blocks(batches, size), schema)
     # Written, because a second scan might split the files elsewhere or find them changed.
     numbered = described.withColumn("block", F.monotonically_increasing_id())
-    blocks = written(numbered, scratch, **large_rows(per_group=max(2**24 // size, 1)))
+    options = large_rows(per_group=max(2**24 // size, 1))
+    blocks = written(numbered, scratch, compression="zstd", **options)
     cuts = measure(_cuts(blocks.where(F.isnotnull("quotes"))))
     if cuts.rows:
         placed = lookup_join(blocks, cuts, "block", "left")

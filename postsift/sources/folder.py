@@ -32,6 +32,7 @@ log = logging.getLogger(__name__)
 # A layout holds the arguments of DataFrameWriter.save, less the path.
 Layout = Mapping[str, Any]
 PARQUET: Layout = {"format": "parquet"}
+ZSTD_PARQUET: Layout = {**PARQUET, "compression": "zstd"}
 CSV: Layout = {"format": "csv", "header": True}
 JSON_LINES: Layout = {"format": "json", "ignoreNullFields": False}
 

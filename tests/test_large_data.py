@@ -1,5 +1,6 @@
 """What jobs move, keep on disk and hold in one task stays in bounds as their tables grow."""
 
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -11,17 +12,20 @@ from pyspark.sql import functions as F
 from postsift.functions import matrices
 from postsift.operators import index as index_module
 from postsift.operators import joins, keyword_search, neighbours, pruning, saved_index, sorting
+from postsift.operators.analysis import PAIR_JOINT
 from postsift.operators.clause_trees import score_searches
 from postsift.operators.encoders import TokenMeanEncoder
 from postsift.operators.joins import BROADCAST_LIMIT
 from postsift.operators.vector_search import Metric, all_scores, nearest
 from postsift.operators.word_clouds import collocations, count_spellings, fold_spellings
-from postsift.plans import evaluation, evaluation_sql, indexing, indexing_sql
+from postsift.plans import evaluation, evaluation_sql, flows, indexing, indexing_sql
 from postsift.session import settings, shared_folder
+from postsift.sources import array_files, array_splits
 from postsift.sources.folder import Commit, TableFolder
 from postsift.sources.tables import SCHEMAS
+from tests import brute_force
 from tests.support import assert_agrees_with_sql, assert_same_rows, frame, plan_of, rows
-from tests.test_pruning import POSTS, SMALL_PAGES, typed
+from tests.test_pruning import POSTS, SMALL_PAGES, assert_matches_agree, typed
 from tests.test_scaling import largest_partition, shuffle_keys
 from tests.test_vectors import share_as_good_as_exact
 
@@ -253,3 +257,51 @@ def test_the_threshold_of_a_common_word_is_found_without_sorting_its_postings(sp
     before_the_shuffle = plan_of(found).partition("Exchange hashpartitioning")[2]
     assert "partial_count" in before_the_shuffle and "Sort" not in before_the_shuffle
     assert rows(found) == [("text", "job", kth)]
+
+
+def codecs(folder: str) -> set[str]:
+    """How the Parquet files in a folder are compressed."""
+    found = map(pq.read_metadata, Path(folder.removeprefix("file:")).glob("*.parquet"))
+    return {file.row_group(0).column(0).compression for file in found if file.num_row_groups}
+
+
+def test_a_full_size_collection_keeps_texts_compact_and_pairs_only_common_words(
+    at_scale, data, out, monkeypatch
+):
+    data.add("posts", POSTS[:60])
+    scratch, write = [], array_files.written
+
+    def recording(*args, **options):
+        table = write(*args, **options)
+        scratch.append(codecs(table.inputFiles()[0].rpartition("/")[0]))
+        return table
+
+    for module in (array_files, array_splits):
+        monkeypatch.setattr(module, "written", recording)
+    assert flows.index_full_size_collection(at_scale, data.path, out_dir=out).count() == 60
+    tables = TableFolder(at_scale, out)
+    terms = {term for file in newest_postings(tables) for term, _, _ in file}
+    paired = {word for term in terms if PAIR_JOINT in term for word in term.split(PAIR_JOINT)}
+    assert paired and paired <= {*saved_index.load_index(tables).common_words}
+    assert [*scratch, codecs(tables.paths(saved_index.DOCUMENTS)[0])] == [{"ZSTD"}] * 3
+
+
+@pytest.mark.parametrize("filter_keys", [0, 5000])
+def test_phrases_find_common_words_in_the_postings_of_their_neighbours(
+    at_scale, out, monkeypatch, filter_keys
+):
+    monkeypatch.setattr(saved_index, "COMMON_WORDS", 2)
+    monkeypatch.setattr(index_module, "MAX_FILTER_KEYS", filter_keys)
+    chance, words = np.random.default_rng(0), ["the", "of"] * 3 + ["cat", "dog"]
+    texts = [chance.choice(words, n % 12).tolist() for n in range(120)]
+    posts = [{"id": n, "text": " ".join(t), "hashtags": t[:3]} for n, t in enumerate(texts)]
+    with TableFolder(at_scale, out).commit() as commit:
+        first = saved_index.save_index(commit, frame(at_scale, SCHEMAS["posts"], posts[:80]))
+        saved_index.remove_from_index(commit, first.documents.where("id < 10"))
+        saved_index.add_to_index(commit, frame(at_scale, SCHEMAS["posts"], posts[80:]))
+    terms = {term for term, in commit.read(saved_index.POSTINGS).select("term").collect()}
+    assert {f"the{PAIR_JOINT}of", "cat"} <= terms and f"the{PAIR_JOINT}cat" not in terms
+    phrases = [" ".join(p) for n in (2, 3) for p in product(["the", "of", "cat", "dog"], repeat=n)]
+    clauses = typed(*(f'"{phrase}"' for phrase in phrases), '"the cat"~2', '"the absent"', "cat")
+    index, corpus = saved_index.load_index(commit), brute_force.Corpus(posts[10:])
+    assert assert_matches_agree(at_scale, index, corpus, clauses) > 500
