@@ -181,7 +181,9 @@ def _at_own_positions(words: DataFrame) -> DataFrame:
     own = f"""CASE WHEN neighbour > 0 THEN transform({beside}, at -> at + IF(ends_pair, 1, -1))
                    WHEN ends_pair THEN transform(positions, at -> at + 1)
                    ELSE positions END"""
-    return words.withColumn("positions", F.expr(own)).where("size(positions) > 0")
+    # Spark applies this filter before the shuffle, which it cannot do with one on the result.
+    placed = words.where(F.isnotnull("positions"))
+    return placed.withColumn("positions", F.expr(own)).where("size(positions) > 0")
 
 
 def _range_probes(vocabulary: DataFrame, leaves: DataFrame) -> DataFrame:

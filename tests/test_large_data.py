@@ -305,3 +305,13 @@ def test_phrases_find_common_words_in_the_postings_of_their_neighbours(
     clauses = typed(*(f'"{phrase}"' for phrase in phrases), '"the cat"~2', '"the absent"', "cat")
     index, corpus = saved_index.load_index(commit), brute_force.Corpus(posts[10:])
     assert assert_matches_agree(at_scale, index, corpus, clauses) > 500
+
+
+def test_phrases_do_not_shuffle_the_postings_of_plain_words_a_second_time(at_scale, out):
+    with TableFolder(at_scale, out).commit() as commit:
+        index = saved_index.save_index(commit, frame(at_scale, SCHEMAS["posts"], POSTS[:50]))
+    clauses = frame(at_scale, SCHEMAS["query_clauses"], typed('"the zebra" w1'))
+    with settings(at_scale, {index_module.PRUNE_FROM: str(10**18)}):
+        steps = plan_of(score_searches(index, clauses)).splitlines()
+    on_postings = (step for step in steps if " Filter " in step and "term#" in step)
+    assert any("positions#" in step and "ends_pair" not in step for step in on_postings)
