@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from postsift.operators.encoders import Encoder
 from postsift.operators.joins import lookup_join, measure
 from postsift.operators.saved_index import DOCUMENTS
-from postsift.sources.folder import Commit, TableFolder
+from postsift.sources.folder import ZSTD_PARQUET, Commit, TableFolder
 from postsift.sources.keyed_table import KeyedTable
 from postsift.sources.vector_table import checked, require_same_encoder
 
@@ -36,7 +36,7 @@ def encode_documents(commit: Commit, encoder: Encoder) -> DataFrame:
         documents = commit.read_parts(DOCUMENTS, slice(len(done) - 1 if extends else 0, None))
         encoded = encoder.encode(documents.select("doc", "id", "text"), "text")
         write = commit.append if extends else commit.replace
-        write(DOCUMENT_VECTORS, checked(encoded, encoder.width).drop("text"))
+        write(DOCUMENT_VECTORS, checked(encoded, encoder.width).drop("text"), ZSTD_PARQUET)
         commit.facts[DOCUMENT_VECTORS] = wanted
     return commit.read(DOCUMENT_VECTORS)
 

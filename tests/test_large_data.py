@@ -17,8 +17,9 @@ from postsift.operators.clause_trees import score_searches
 from postsift.operators.encoders import TokenMeanEncoder
 from postsift.operators.joins import BROADCAST_LIMIT
 from postsift.operators.vector_search import Metric, all_scores, nearest
+from postsift.operators.vector_updates import DOCUMENT_VECTORS
 from postsift.operators.word_clouds import collocations, count_spellings, fold_spellings
-from postsift.plans import evaluation, evaluation_sql, flows, indexing, indexing_sql
+from postsift.plans import evaluation, evaluation_sql, flows, indexing, indexing_sql, streams
 from postsift.session import settings, shared_folder
 from postsift.sources import array_files, array_splits
 from postsift.sources.folder import Commit, TableFolder
@@ -315,3 +316,18 @@ def test_phrases_do_not_shuffle_the_postings_of_plain_words_a_second_time(at_sca
         steps = plan_of(score_searches(index, clauses)).splitlines()
     on_postings = (step for step in steps if " Filter " in step and "term#" in step)
     assert any("positions#" in step and "ends_pair" not in step for step in on_postings)
+
+
+@pytest.fixture
+def one_request(data):
+    """Two posts, of which a phrase that is asked for finds the first."""
+    data.add("posts", [{"id": 1, "text": "the the zebra"}, {"id": 2, "text": "zebra the okapi"}])
+    data.add("token_vectors", [{"token": "the", "embedding": [1.0] * 32}])
+    asked = {"request_id": 1, "query_text": '"the zebra"', "top_k": 1, "engine": "lexical"}
+    return data.add("search_requests", [asked]).add("stop_words", [("the",)]).path
+
+
+def test_a_stream_of_requests_is_served_from_compact_vectors(spark, one_request, out):
+    answers = streams.stream_search_requests(spark, one_request, out_dir=out)
+    assert rows(answers.select("status", "hit_ids")) == [("ok", [1])]
+    assert codecs(TableFolder(spark, out).paths(DOCUMENT_VECTORS)[0]) == {"ZSTD"}
