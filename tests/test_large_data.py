@@ -19,7 +19,15 @@ from postsift.operators.joins import BROADCAST_LIMIT
 from postsift.operators.vector_search import Metric, all_scores, nearest
 from postsift.operators.vector_updates import DOCUMENT_VECTORS
 from postsift.operators.word_clouds import collocations, count_spellings, fold_spellings
-from postsift.plans import evaluation, evaluation_sql, flows, indexing, indexing_sql, streams
+from postsift.plans import (
+    evaluation,
+    evaluation_sql,
+    flows,
+    indexing,
+    indexing_sql,
+    serving,
+    streams,
+)
 from postsift.session import settings, shared_folder
 from postsift.sources import array_files, array_splits
 from postsift.sources.folder import Commit, TableFolder
@@ -331,3 +339,11 @@ def test_a_stream_of_requests_is_served_from_compact_vectors(spark, one_request,
     answers = streams.stream_search_requests(spark, one_request, out_dir=out)
     assert rows(answers.select("status", "hit_ids")) == [("ok", [1])]
     assert codecs(TableFolder(spark, out).paths(DOCUMENT_VECTORS)[0]) == {"ZSTD"}
+
+
+def test_results_pages_need_no_pairs_with_rare_words(at_scale, one_request, out, monkeypatch):
+    monkeypatch.setattr(saved_index, "COMMON_WORDS", 1)
+    pages = serving.typed_results_pages(at_scale, one_request, out_dir=out)
+    assert rows(pages.select("kind", "id", "term")) == [("hit", 1, None), ("word", None, "zebra")]
+    # Four whole fields, five words and the pair "the the".
+    assert TableFolder(at_scale, out).count(saved_index.POSTINGS) == 10
