@@ -347,3 +347,10 @@ def test_results_pages_need_no_pairs_with_rare_words(at_scale, one_request, out,
     assert rows(pages.select("kind", "id", "term")) == [("hit", 1, None), ("word", None, "zebra")]
     # Four whole fields, five words and the pair "the the".
     assert TableFolder(at_scale, out).count(saved_index.POSTINGS) == 10
+
+
+def test_request_clouds_need_no_pairs_with_rare_words(at_scale, one_request, out, monkeypatch):
+    monkeypatch.setattr(saved_index, "COMMON_WORDS", 1)
+    clouds = serving.request_word_clouds(at_scale, one_request, out_dir=out)
+    assert rows(clouds) == [(1, "zebra", "zebra", 1, 1.0)]
+    assert TableFolder(at_scale, out).count(saved_index.POSTINGS) == 10
