@@ -33,7 +33,9 @@ def bloom_semi_join(
         word: F.expr(f"shiftleft(1L, int(shiftright(xxhash64({key}), {6 * number}) & 63))")
         for number, word in enumerate(_WORDS)
     }
-    table = wanted.groupBy(block.alias("_block")).agg(*(F.bit_or(bits[w]).alias(w) for w in bits))
+    # Among many tasks, each has hardly two keys of one block, and would send eight words for a key.
+    dealt = wanted.select(key).repartition(block)
+    table = dealt.groupBy(block.alias("_block")).agg(*(F.bit_or(bits[w]).alias(w) for w in bits))
     has_all = F.least(*(F.zeroifnull(word).bitwiseAND(bits[word]) != 0 for word in bits))
     probed = rows.withColumn("_block", block).join(F.broadcast(table), "_block", "left")
     return probed.where(has_all if unless is None else unless | has_all).drop("_block", *_WORDS)

@@ -13,6 +13,7 @@ from postsift.functions import matrices
 from postsift.operators import index as index_module
 from postsift.operators import joins, keyword_search, neighbours, pruning, saved_index, sorting
 from postsift.operators.analysis import PAIR_JOINT
+from postsift.operators.bloom import bloom_semi_join
 from postsift.operators.clause_trees import score_searches
 from postsift.operators.encoders import TokenMeanEncoder
 from postsift.operators.joins import BROADCAST_LIMIT
@@ -354,3 +355,11 @@ def test_request_clouds_need_no_pairs_with_rare_words(at_scale, one_request, out
     clouds = serving.request_word_clouds(at_scale, one_request, out_dir=out)
     assert rows(clouds) == [(1, "zebra", "zebra", 1, 1.0)]
     assert TableFolder(at_scale, out).count(saved_index.POSTINGS) == 10
+
+
+def test_a_bloom_filter_is_built_from_shuffled_keys_and_not_from_every_tasks_blocks(spark):
+    wanted = spark.range(0, 100_000, 50, numPartitions=40)
+    kept = bloom_semi_join(spark.range(100_000), wanted, "id", 2000)
+    _, shuffle, before_it = plan_of(kept).partition("Exchange hashpartitioning")
+    assert shuffle and "bit_or" not in before_it and "Exchange" not in before_it
+    assert {*range(0, 100_000, 50)} <= {n for n, in rows(kept)} and kept.count() < 2300
