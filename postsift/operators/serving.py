@@ -11,6 +11,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postsift.functions.binding import computed_once
 from postsift.functions.query_syntax import is_plain, read_query
 from postsift.operators.clause_trees import score_searches
 from postsift.operators.encoders import Encoder
@@ -61,8 +62,17 @@ def malformed_requests(requests: DataFrame) -> DataFrame:
 
 
 def for_each_request(requests: DataFrame, per_page: DataFrame, how: str = "inner") -> DataFrame:
-    """Hand rows that were computed per page to every valid request for that page."""
-    return lookup_join(valid_requests(requests).select("request_id", *PAGE), per_page, PAGE, how)
+    """Hand rows that were computed per page to every valid request for that page.
+
+    In each task the requests for one page follow each other. A file of these rows thus compresses
+    their repeated texts, even if there are too many different ones for Parquet's dictionary.
+    """
+    asking, per_page = valid_requests(requests).select("request_id", *PAGE), measure(per_page)
+    if per_page.is_small:
+        # Only a shuffled join sorts by itself. Spark would drop this sort but for the generator.
+        own = computed_once(request_id=F.col("request_id"))
+        asking = asking.sortWithinPartitions(*PAGE).select(own, *PAGE)
+    return lookup_join(asking, per_page, PAGE, how)
 
 
 @dataclass(frozen=True)

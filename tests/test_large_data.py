@@ -17,6 +17,7 @@ from postsift.operators.bloom import bloom_semi_join
 from postsift.operators.clause_trees import score_searches
 from postsift.operators.encoders import TokenMeanEncoder
 from postsift.operators.joins import BROADCAST_LIMIT
+from postsift.operators.serving import PAGE, for_each_request
 from postsift.operators.vector_search import Metric, all_scores, nearest
 from postsift.operators.vector_updates import DOCUMENT_VECTORS
 from postsift.operators.word_clouds import collocations, count_spellings, fold_spellings
@@ -357,6 +358,18 @@ def test_request_clouds_need_no_pairs_with_rare_words(at_scale, one_request, out
     assert TableFolder(at_scale, out).count(saved_index.POSTINGS) == 10
 
 
+def test_the_text_of_a_hit_is_not_stored_again_for_every_request(either, out):
+    # Made-up texts that do not compress, and together overflow Parquet's dictionary.
+    chance, page = np.random.default_rng(0), "query_text string, engine string, top_k int"
+    hits = [(f"q{n}", "lexical", 1, chance.bytes(500).hex()) for n in range(2000)]
+    asked = [(n, *hits[n % 2000][:3]) for n in range(20_000)]
+    requests = frame(either, f"request_id bigint, {page}", asked).coalesce(1)
+    handed = for_each_request(requests, frame(either, f"{page}, text string", hits))
+    saved = TableFolder(either, out).replace(serving.HITS, handed.drop(*PAGE))
+    assert rows(saved) == [(n, hits[n % 2000][3]) for n in range(20_000)]
+    assert sum(file.stat().st_size for file in Path(out).rglob("*.parquet")) < 2 * 2000 * 1000
+
+
 def test_a_bloom_filter_is_built_from_shuffled_keys_and_not_from_every_tasks_blocks(spark):
     wanted = spark.range(0, 100_000, 50, numPartitions=40)
     kept = bloom_semi_join(spark.range(100_000), wanted, "id", 2000)
